@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "streaming", "quality", "analytics")
+_PACKAGES = ("plans", "streaming", "quality", "analytics", "models")
 
 
 def named_queries() -> dict[str, Query]:

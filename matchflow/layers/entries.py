@@ -41,7 +41,7 @@ def scored_entries(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataF
 
     Each set's last entry credits the set, so a running count gives the set score without a join.
     """
-    ends_set = f"NOT lead(set_number) OVER ({PLAYING_ORDER}) <=> set_number"
+    ends_set = f"lead(set_number) OVER ({PLAYING_ORDER}) > set_number"
     credited = f"if({ends_set}, {scores.set_winner('game_score_start', 'point_score_start')}, 0)"
     with_sets = (
         latest_entries(points)

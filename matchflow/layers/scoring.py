@@ -84,7 +84,8 @@ def decide_sets(
     """One row per set: its `last` row's scores, its `winner`, the sets won before it, and any `aggregates`.
 
     Every task reduces its rows to one per set before the shuffle, so a match that was loaded a million
-    times weighs no more than any other. Every match starts at 0-0.
+    times weighs no more than any other. Every match starts at 0-0, and a set without a number is
+    neither before nor after any other.
 
     Args:
         match_key: The columns that tell one match from another.
@@ -96,7 +97,7 @@ def decide_sets(
         points.groupBy(*match_key, "set_number")
         .agg(*named(last=last, **aggregates))
         .select("*", *named(winner=scores.set_winner("last.game_score_start", "last.point_score_start")))
-        .select("*", *named(**sets_won("winner", earlier)))
+        .select("*", *named(**sets_won("if(set_number IS NULL, 0, winner)", earlier)))
     )
 
 

@@ -8,7 +8,8 @@ WITH last_rows AS (
     FROM (
         SELECT * FROM sheets
         QUALIFY row_number() OVER (
-            PARTITION BY sheet, set_number ORDER BY game_number DESC, point_number DESC, arrival DESC) = 1
+            PARTITION BY sheet, set_number
+            ORDER BY game_number DESC, point_number DESC, arrival DESC, game_score_start DESC, point_score_start DESC) = 1
     )
 ), winners AS (
     SELECT *, CASE WHEN games[1] IS NULL OR games[2] IS NULL THEN 0
@@ -16,7 +17,6 @@ WITH last_rows AS (
                    WHEN points[1] > points[2] THEN 1 WHEN points[2] > points[1] THEN 2 ELSE 0 END AS winner
     FROM last_rows
 )
-SELECT *, (count(*) FILTER (winner = 1) OVER earlier)::INT AS sets_1,
-          (count(*) FILTER (winner = 2) OVER earlier)::INT AS sets_2
-FROM winners
-WINDOW earlier AS (PARTITION BY sheet ORDER BY set_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+SELECT w.*, (count(*) FILTER (earlier.winner = 1))::INT AS sets_1, (count(*) FILTER (earlier.winner = 2))::INT AS sets_2
+FROM winners w LEFT JOIN winners earlier ON earlier.sheet = w.sheet AND earlier.set_number < w.set_number
+GROUP BY ALL

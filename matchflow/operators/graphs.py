@@ -5,10 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
-from matchflow.operators.checkpoints import checkpoint, checkpoint_step
+from matchflow.operators.checkpoints import checkpoint, checkpoint_step, checkpoint_with
 from matchflow.operators.joins import LookupJoin, lookup_join, size_in_bytes
 
 
+def number_nodes(links: DataFrame, **aggregates: str) -> tuple[DataFrame, DataFrame]:
+    """Swap the names in the `node` and `other` columns for numbers, which are cheaper to shuffle in a loop.
+
+    Every name must occur as a `node`. Returns the nodes (`name`, the `aggregates` over each node's
+    links, and its number `node`) and the links with numbers.
+    """
+    links = checkpoint(links)
+    nodes = links.groupBy(*named(name="node")).agg(*named(**aggregates))
+    nodes = nodes.select("*", *named(node="monotonically_increasing_id()"))
+    nodes, figures = checkpoint_with(nodes, size=size_in_bytes(nodes))
+    numbered = links
+    for end in ("node", "other"):
+        join = LookupJoin.choose(links.select(end), figures["size"])
+        numbered = join(numbered, nodes.selectExpr(f"name AS {end}", "node AS number"), [end])
+        numbered = numbered.drop(end).withColumnRenamed("number", end)
+    return nodes, numbered
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the undirected two-column `links` with a `label` shared by exactly its component.
 

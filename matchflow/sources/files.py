@@ -58,7 +58,7 @@ def file_stream(reader: DataStreamReader, files_per_batch: int | None) -> DataSt
 
 
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging_area(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Yield a function that stores rows as Parquet in the shared folder and returns the stored copy.
 
     It suits wide rows that are costly to compute and that several steps read a few columns of. The
@@ -66,9 +66,9 @@ def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
     """
     path = scratch_path(spark, "staging")
 
-    def stage(rows: DataFrame) -> DataFrame:
+    def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
         target = f"{path}/{uuid.uuid4().hex}"
-        rows.write.parquet(target)
+        rows.write.partitionBy(*partition_by).parquet(target)
         return spark.read.schema(rows.schema).parquet(target)
 
     try:

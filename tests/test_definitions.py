@@ -4,13 +4,27 @@ import pytest
 
 from matchflow.catalog import named_queries
 from matchflow.definitions import has_definition
-from tests.compare import assert_as_defined
+from tests.compare import assert_as_defined, defined_rows
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_as_defined(QUERIES[name](spark, data_dir), data_dir, name)
+def test_on_sample_data(spark, sample_dir, name):
+    assert_as_defined(QUERIES[name](spark, sample_dir), sample_dir, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcast, name):
+    assert defined_rows(odd_dir, name), "the odd rows give this query nothing to do"
+    assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if has_definition(name):
+        assert_as_defined(result, empty_dir, name)
+    else:
+        assert result.collect() == []
