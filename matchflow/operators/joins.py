@@ -75,9 +75,10 @@ class LookupJoin:
             return rows.join(F.broadcast(lookup), keys, how)
         hot = F.broadcast(self.hot.toDF(*keys, "_slices"))
         # The task number spreads identical copies, and unlike a random salt it is the same on a retry.
-        salted = rows.join(hot, keys, "left").select(
-            "*", *named(_salt="if(_slices IS NULL, 0, int(pmod(xxhash64(spark_partition_id(), *), _slices)))")
-        )
+        scatter = "hash(spark_partition_id(), *)"
+        joins_nothing = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+        salt = f"CASE WHEN {joins_nothing} THEN {scatter} WHEN _slices > 1 THEN pmod({scatter}, _slices) ELSE 0 END"
+        salted = rows.join(hot, keys, "left").select("*", *named(_salt=salt))
         copies = lookup.join(hot, keys, "left").select(
             "*", *named(_salt="explode(sequence(0, coalesce(_slices, 1) - 1))")
         )

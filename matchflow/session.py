@@ -56,12 +56,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a SQL setting for the actions inside the block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -83,6 +83,10 @@ class Table:
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._read_files(draft.schema, draft.files)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows from elsewhere, with the declared column order and types if the table has any."""
+        return rows.to(StructType.fromDDL(self._declared_schema)) if self._declared_schema else rows
+
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"

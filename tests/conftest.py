@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from matchflow.session import build_session, session_setting
+from matchflow.sources.tables import Table
 from matchflow.sources.warehouse import Warehouse
 from tests.builders import write_tables
 from tests.oddities import odd_tables
@@ -56,3 +58,23 @@ def no_broadcast(spark):
     """Make every lookup take the way meant for tables too large to broadcast."""
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Within the block, a job dies just before it would publish a change to the table with this name."""
+
+    @contextmanager
+    def stop(table_name: str):
+        publish = Table._publish
+
+        def publish_or_stop(table, version):
+            if table.path.endswith(table_name):
+                raise RuntimeError("stopped for the test")
+            publish(table, version)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Table, "_publish", publish_or_stop)
+            yield
+
+    return stop
