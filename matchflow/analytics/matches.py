@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from matchflow.functions.columns import named
+from matchflow.functions.columns import named, totals
 from matchflow.functions.scores import TEAMS
 from matchflow.functions.teams import player_ids, winning_team
 from matchflow.functions.times import duration_minutes, match_day, month_of
 from matchflow.layers.bronze import current_documents, current_matches
-from matchflow.layers.entries import latest_entries
+from matchflow.layers.entries import scored_entries
 from matchflow.layers.results import outcomes
-from matchflow.layers.scoring import count_flags_by_set
+from matchflow.layers.scoring import FLAGS
 from matchflow.schemas import GAME_KEY
 
 DURATION_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -21,37 +21,31 @@ _QUANTILE_ACCURACY = 2000
 
 def match_facts(matches: DataFrame, points: DataFrame) -> DataFrame:
     """One wide row per match: its details and its numbers of entries, sets, games and key points."""
-    counts = {
-        "entries": "sum(point_count)",
-        "set_count": "count(*)",
-        "game_count": "sum(size(game_numbers))",
-        "tiebreak_points": "sum(tiebreak)",
-        "deuce_points": "sum(deuce)",
-        "game_points": "sum(game_point)",
-        "set_points": "sum(set_point)",
-        "match_points": "sum(match_point)",
-    }
-    sets = count_flags_by_set(latest_entries(points), game_numbers="collect_set(game_number)")
+    flagged = {f"{flag.removesuffix('_point')}_points": f"count_if(is_{flag})" for flag in FLAGS}
+    sizes = {"entries": "sum(entries)", "set_count": "count(DISTINCT set_number)", "game_count": "count(*)"}
+    by_match = (
+        scored_entries(points)
+        .groupBy(*GAME_KEY)
+        .agg(*named(entries="count(*)", **flagged))
+        .groupBy(*named(id="match_id"))
+        .agg(*named(**sizes), *totals(*flagged))
+    )
     details = ("played_at", "category", "round_name", "winner")
     return (
         current_matches(matches, *details, "duration")
         .select("id", *details, *named(duration_minutes=duration_minutes()))
-        .join(sets.groupBy(*named(id="match_id")).agg(*named(**counts)), "id", "left")
-        .fillna(0, list(counts))
+        .join(by_match, "id", "left")
+        .fillna(0, by_match.columns)
     )
 
 
 def comeback_wins(matches: DataFrame, points: DataFrame) -> DataFrame:
     """The matches whose reported winner lost the first set or faced a match point."""
+    held = {f"held_{team}": f"count_if(is_match_point AND leader = {team})" for team in TEAMS}
     course = (
-        count_flags_by_set(latest_entries(points))
+        scored_entries(points)
         .groupBy(*named(id="match_id"))
-        .agg(
-            *named(
-                first_set_winner="max(if(set_number = 1, winner, 0))",
-                **{f"held_{team}": f"sum(match_point_{team})" for team in TEAMS},
-            )
-        )
+        .agg(*named(first_set_winner="max(if(set_number = 1, set_goes_to, 0))", **held))
     )
     return (
         current_matches(matches, "played_at", "winner")

@@ -32,13 +32,17 @@ def games_of(game_score: str, team: int) -> str:
 
 
 def two_sided(text: str) -> str:
-    """A point score with `:` between its sides; null unless one `:` or `-` parts two non-empty sides."""
-    return f"if({matches_whole(text, '[^:-]++[:-][^:-]++')}, replace({text}, '-', ':'), NULL)"
+    """A point score as its trimmed sides around `:`; null unless one `:` or `-` parts two non-empty sides."""
+    with_colon = f"replace({text}, '-', ':')"
+    sides = ", ':', ".join(trimmed(_side(with_colon, ":", team)) for team in TEAMS)
+    # Trimming is slow and few scores need it.
+    is_tidy, has_two_sides = (matches_whole(text, f"{side}[:-]{side}") for side in (r"\w++", "[^:-]++"))
+    return f"CASE WHEN {is_tidy} THEN {with_colon} WHEN {has_two_sides} THEN concat({sides}) END"
 
 
 def call_of(point_score: str, team: int) -> str:
-    """A team's trimmed side of a `two_sided` score; null if it is blank or `nan`."""
-    return f"nullif(nullif({trimmed(_side(point_score, ':', team))}, ''), 'nan')"
+    """A team's side of a `two_sided` score; null if it is blank or `nan`."""
+    return f"nullif(nullif({_side(point_score, ':', team)}, ''), 'nan')"
 
 
 def is_tiebreak(games_1: str, games_2: str) -> str:
@@ -89,9 +93,12 @@ def set_winner(game_score: str, point_score: str) -> str:
     to the team ahead in points.
     """
     standing = set_standing(game_score, point_score)
-    by_games = team_ahead(standing["games_1"], standing["games_2"])
-    by_points = team_ahead(standing["points_1"], standing["points_2"])
-    return f"coalesce(if({standing['games_1']} = {standing['games_2']}, {by_points}, {by_games}), 0)"
+
+    # Each field is named once; a CASE would repeat them until the generated code is too long to compile well.
+    def ahead_in(kind: str, if_level: str) -> str:
+        return f"get(array(2, {if_level}, 1), int(sign({standing[f'{kind}_1']} - {standing[f'{kind}_2']})) + 1)"
+
+    return f"coalesce({ahead_in('games', ahead_in('points', '0'))}, 0)"
 
 
 def point_count(sets: str) -> str:

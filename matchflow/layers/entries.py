@@ -1,31 +1,44 @@
 """A match's point record without what repeated loads piled up: its entries, and the rallies among them.
 
-An entry is the newest row at a position. Reducing rows to entries is an aggregation, so it absorbs a
-match that was loaded over and over. What is left of a match is as long as the match was, a few hundred
-rows, and only then do windows run over it.
+An entry is the newest row at a position. However often a match was loaded, its entries are as many as
+the match was long, a few hundred, so windows and lists over one match's entries are safe.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from matchflow.functions import scores
 from matchflow.functions.columns import named
-from matchflow.functions.scores import ADVANTAGE, FORTY, TEAMS, opponent
+from matchflow.functions.scores import ADVANTAGE, FORTY, TEAMS, opponent, set_winner
 from matchflow.layers.scoring import flag_match_points, read_scores, sets_won
+from matchflow.operators.joins import hot_keys
 from matchflow.operators.latest import latest
 from matchflow.schemas import POINT_KEY
 from matchflow.settings import BEST_OF_THREE
 
 PLAYING_ORDER = "PARTITION BY match_id ORDER BY set_number, game_number, point_number"
-EARLIER_IN_MATCH = f"{PLAYING_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 SCORE_STATE = ("sets_1", "sets_2", "games_1", "games_2", "value_1", "value_2")
 HAS_VALUES = "value_1 IS NOT NULL AND value_2 IS NOT NULL"
 
+_EARLIER_IN_MATCH = f"{PLAYING_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_MOST_ROWS_OF_AN_ORDINARY_MATCH = 1000
 
-def latest_entries(points: DataFrame, **aggregates: str) -> DataFrame:
-    """The most recently loaded bronze row at each position, with any `aggregates` over all rows there."""
-    return latest(points, POINT_KEY, ["created_at"], **aggregates)
+
+def latest_entries(points: DataFrame) -> DataFrame:
+    """The most recently loaded bronze row at each position, and whether it `ends_set`.
+
+    Matches that repeated loads have swollen are first thinned by an aggregation, which spreads over all
+    tasks. Everything then takes one shuffle and one sort, which later steps by match, set or game reuse.
+    """
+    swollen = hot_keys(points.select("match_id"), _MOST_ROWS_OF_AN_ORDINARY_MATCH)["match_id"].drop_null()
+    if len(swollen):
+        is_swollen = f"match_id IN ({', '.join(map(str, swollen))})"
+        thinned = latest(points.where(is_swollen), POINT_KEY, ["created_at"])
+        points = points.where(f"NOT {is_swollen}").unionByName(thinned)
+    by_age = f"{PLAYING_ORDER}, created_at, game_score_start, point_score_start"
+    same_set, same_game, same_point = (f"lead({number}) OVER ({by_age}) <=> {number}" for number in POINT_KEY[1:])
+    edges = named(is_superseded=f"{same_set} AND {same_game} AND {same_point}", ends_set=f"NOT {same_set}")
+    return points.select("*", *edges).where("NOT is_superseded").drop("is_superseded")
 
 
 def neighbour_in_game(direction: str, value: str) -> str:
@@ -36,44 +49,44 @@ def neighbour_in_game(direction: str, value: str) -> str:
     return f"if({same_game}, {direction}({value}) OVER ({PLAYING_ORDER}), NULL)"
 
 
-def scored_entries(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
+def scored_entries(points: DataFrame, sets_to_win: int = BEST_OF_THREE, **so_far: str) -> DataFrame:
     """The entries, with all the columns that `matchflow.layers.scoring` describes.
 
-    Each set's last entry credits the set, so a running count gives the set score without a join.
+    A set's last entry names the team that the `set_goes_to`, so a running count gives the set score
+    without a join. Each keyword adds an aggregate over the match's earlier entries in the same pass.
     """
-    ends_set = f"lead(set_number) OVER ({PLAYING_ORDER}) > set_number"
-    credited = f"if({ends_set}, {scores.set_winner('game_score_start', 'point_score_start')}, 0)"
+    credited = f"if(ends_set AND set_number IS NOT NULL, {set_winner('game_score_start', 'point_score_start')}, 0)"
+    running = {name: f"{aggregate} OVER ({_EARLIER_IN_MATCH})" for name, aggregate in so_far.items()}
     with_sets = (
-        latest_entries(points)
-        .select("*", *named(_credited=credited))
-        .select(*points.columns, *named(**sets_won("_credited", EARLIER_IN_MATCH)))
+        read_scores(latest_entries(points))
+        .select("*", *named(set_goes_to=credited))
+        .select("*", *named(**sets_won("set_goes_to", _EARLIER_IN_MATCH), **running))
     )
-    return flag_match_points(read_scores(with_sets), sets_to_win)
+    return flag_match_points(with_sets, sets_to_win)
 
 
 def rallies(points: DataFrame) -> DataFrame:
-    """The scored entries that are readable and do not repeat the score before them in their game.
+    """The scored entries that are readable and do not repeat the readable score before them in their game.
 
     Adds `rally_number`, counted through the match, and the `winner` that the next score implies. A
     game's last rally goes to its leader if it is a game point. Where the feed skips, the winner is null.
     """
-    repeats = " AND ".join(f"{neighbour_in_game('lag', f'value_{team}')} = value_{team}" for team in TEAMS)
-    gains = {f"_gain_{team}": f"{neighbour_in_game('lead', f'value_{team}')} - value_{team}" for team in TEAMS}
+    standing = ("set_number", "game_number", "value_1", "value_2")
+    this_rally = f"struct({', '.join(standing)})"
+    following = {f"next_{name}": f"lead({name}) OVER ({PLAYING_ORDER})" for name in standing}
+    ends_game = "(next_set_number = set_number AND next_game_number = game_number) IS NOT TRUE"
     by_next_score = " ".join(f"WHEN {_next_score_favours(team)} THEN {team}" for team in TEAMS)
-    winner = f"CASE WHEN _gain_1 IS NULL THEN if(is_game_point, leader, NULL) {by_next_score} END"
     return (
-        scored_entries(points)
-        .where(HAS_VALUES)
-        .select("*", *named(_repeats=repeats))
-        .where("_repeats IS NOT TRUE")
-        .select("*", *named(rally_number=f"row_number() OVER ({PLAYING_ORDER})", **gains))
-        .select("*", *named(winner=winner))
-        .drop("_repeats", *gains)
+        scored_entries(points, rally_before=f"last(if({HAS_VALUES}, {this_rally}, NULL), true)")
+        .where(f"{HAS_VALUES} AND NOT rally_before <=> {this_rally}")
+        .select("*", *named(rally_number=f"row_number() OVER ({PLAYING_ORDER})", **following))
+        .select("*", *named(winner=f"CASE WHEN {ends_game} THEN if(is_game_point, leader, NULL) {by_next_score} END"))
+        .drop("rally_before", *following)
     )
 
 
 def _next_score_favours(team: int) -> str:
-    own, other = team, opponent(team)
-    moves_up = f"_gain_{own} = 1 AND _gain_{other} = 0"
-    against_advantage = f"NOT is_tiebreak AND value_{own} = {FORTY} AND value_{other} = {ADVANTAGE}"
-    return f"({moves_up}) OR ({against_advantage} AND _gain_{own} = 0 AND _gain_{other} = -1)"
+    own, other = f"value_{team}", f"value_{opponent(team)}"
+    moves_up = f"next_{own} - {own} = 1 AND next_{other} = {other}"
+    against_advantage = f"NOT is_tiebreak AND {own} = {FORTY} AND {other} = {ADVANTAGE}"
+    return f"({moves_up}) OR ({against_advantage} AND next_{own} = {FORTY} AND next_{other} = {FORTY})"

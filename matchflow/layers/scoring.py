@@ -40,8 +40,7 @@ def read_scores(points: DataFrame) -> DataFrame:
         .select("*", *named(**games, **calls))
         .select("*", *named(is_tiebreak=scores.is_tiebreak("games_1", "games_2")))
         .select("*", *named(**values))
-        # A filter pushed below this generator would repeat the parsing for every use of a parsed column.
-        .selectExpr(*points.columns, f"inline(array(struct({listed([*games, *calls, *values])}, is_tiebreak)))")
+        .drop(*checked)
     )
 
     at_game_point = scores.game_point_value("is_tiebreak")
@@ -106,26 +105,26 @@ def score_points(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFra
     # Sets that begin at 0-0 are left out of the lookup, which makes it two fifths smaller.
     set_scores = decide_sets(points).where("sets_1 + sets_2 > 0").select(*SET_KEY, "sets_1", "sets_2")
     with_sets = lookup_join(points, set_scores, SET_KEY, "left").fillna(0, ["sets_1", "sets_2"])
-    return flag_match_points(read_scores(with_sets), sets_to_win)
+    scored = read_scores(with_sets)
+    # Spark would push a filter on a flag below the parsing, and parse again for every use of a parsed
+    # column. Passing those columns through a generator keeps such filters above it.
+    parsed = scored.columns[len(with_sets.columns) :]
+    fenced = scored.selectExpr(*with_sets.columns, f"inline(array(struct({listed(parsed)})))")
+    return flag_match_points(fenced, sets_to_win)
 
 
-def count_flags_by_set(points: DataFrame, sets_to_win: int = BEST_OF_THREE, **aggregates: str) -> DataFrame:
-    """`decide_sets`, with `point_count` and, under each name in `FLAGS`, the rows that `score_points` flags.
+def count_flags_by_match(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
+    """Per `match_id`: `point_count` and, under each name in `FLAGS`, the rows that `score_points` flags.
 
-    This takes one scan and no join: set points are counted per leader, and become that team's
-    `match_point_N` once the sets before are known.
+    This takes one scan and no join: set points are counted per set and leader, and become match points
+    once the sets before are known.
     """
+    own_flags = [flag for flag in FLAGS if flag != "match_point"]
     sets = decide_sets(
         read_scores(points),
         point_count="count(*)",
-        **{flag: f"count_if(is_{flag})" for flag in FLAGS if flag != "match_point"},
+        **{flag: f"count_if(is_{flag})" for flag in own_flags},
         **{f"set_point_{team}": f"count_if(is_set_point AND leader = {team})" for team in TEAMS},
-        **aggregates,
     )
-    held = {f"match_point_{team}": f"if(sets_{team} >= {sets_to_win - 1}, set_point_{team}, 0)" for team in TEAMS}
-    return sets.select("*", *named(**held, match_point=" + ".join(held.values())))
-
-
-def count_flags_by_match(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
-    """`point_count` and the counts of `FLAGS` per `match_id`."""
-    return count_flags_by_set(points, sets_to_win).groupBy("match_id").agg(*totals("point_count", *FLAGS))
+    match_points = " + ".join(f"if(sets_{team} >= {sets_to_win - 1}, set_point_{team}, 0)" for team in TEAMS)
+    return sets.groupBy("match_id").agg(*totals("point_count", *own_flags), *named(match_point=f"sum({match_points})"))

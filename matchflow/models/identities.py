@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
 from matchflow.functions.names import folded_name
-from matchflow.layers.bronze import current_documents, current_matches
+from matchflow.layers.bronze import current_documents, current_matches, stack_batches
 from matchflow.layers.results import appearances
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.graphs import find_roots
@@ -39,25 +39,21 @@ def resolve_identities(matches: DataFrame, match_docs: DataFrame, player_docs: D
         unregistered  no player owns it
     """
     sightings = _respell(_sightings(matches, match_docs, player_docs))
-    identified = sightings.where("player_id IS NOT NULL")
-    owners = (
-        identified.groupBy("spelling", "player_id")
-        .count()
-        .groupBy("spelling")
-        .agg(*named(owners="count(*)", most_seen="max_by(player_id, struct(count, player_id))"))
+    seen_as = checkpoint(sightings.where("player_id IS NOT NULL").groupBy("spelling", "player_id").count())
+    owners = seen_as.groupBy("spelling").agg(
+        *named(owners="count(*)", most_seen="max_by(player_id, struct(count, player_id))")
     )
-    seats = checkpoint(lookup_join(sightings.where("source = 'stored'").drop("player_id"), owners, ["spelling"], "left"))
-
-    shared = owners.where("owners > 1").select("spelling")
-    clues = _clues(sightings).unionByName(_crawled_partners(identified, player_docs), allowMissingColumns=True)
-    choices = _choose_namesakes(checkpoint(lookup_join(clues, shared, ["spelling"], "semi")))
+    sightings = checkpoint(lookup_join(sightings, owners, ["spelling"], "left"))
+    clues = checkpoint(stack_batches(_clues(sightings), _crawled_partners(seen_as, player_docs)))
 
     player_id = "coalesce(chosen, most_seen)"
     method = """CASE WHEN owners IS NULL THEN 'unregistered' WHEN chosen IS NOT NULL THEN 'company'
                      WHEN owners > 1 THEN 'guess' WHEN spelling = folded THEN 'name' ELSE 'spelling' END"""
     person = f"coalesce(concat('player:', {player_id}), concat('name:', spelling))"
-    return seats.join(choices, list(_SEAT), "left").select(
-        *_SEAT, "name", *named(person=person, player_id=player_id, method=method)
+    return (
+        sightings.where("source = 'stored'")
+        .join(_choose_namesakes(clues), list(_SEAT), "left")
+        .select(*_SEAT, "name", *named(person=person, player_id=player_id, method=method))
     )
 
 
@@ -73,19 +69,17 @@ def _sightings(matches: DataFrame, match_docs: DataFrame, player_docs: DataFrame
         .selectExpr("'documented' AS source", "id", "team", "category", "member.name", "member.id AS player_id")
     )
     crawled = player_docs.selectExpr("'crawled' AS source", "category", "name", "id AS player_id").distinct()
-    seen = checkpoint(stored.unionByName(documented, True).unionByName(crawled, True).where("name IS NOT NULL"))
+    seen = checkpoint(stack_batches(stored, documented, crawled).where("name IS NOT NULL"))
     return lookup_join(seen, seen.select("name").distinct().withColumn("folded", folded_name("name")), ["name"])
 
 
-def _with_company(sightings: DataFrame, name: str) -> DataFrame:
-    """One row per sighting in a match and other `name` on that court: `other` and `is_partner`."""
-    on_court = f"collect_list(struct(team AS other_team, {name} AS other)) OVER (PARTITION BY source, id)"
+def _with_company(subjects: DataFrame, sightings: DataFrame, name: str) -> DataFrame:
+    """Each of the `subjects` with the `other` names in its match's line-up, and whether each `is_partner`."""
+    on_court = sightings.selectExpr("source", "id", "team AS other_team", f"{name} AS other")
     return (
-        sightings.where("id IS NOT NULL")
-        .select("*", *named(on_court=on_court))
-        .selectExpr(*sightings.columns, "inline(on_court)")
+        subjects.join(on_court, ["source", "id"])
         .where(f"other <> {name}")
-        .selectExpr(*sightings.columns, "other", "other_team = team AS is_partner")
+        .selectExpr(*subjects.columns, "other", "other_team = team AS is_partner")
     )
 
 
@@ -103,7 +97,9 @@ def _respell(sightings: DataFrame) -> DataFrame:
         .join(names.toDF("known", "known_standing"), "known")
         .where("known_standing > standing")
     )
-    met = checkpoint(_with_company(sightings.select("source", "id", "team", "folded"), "folded").select("folded", "other").distinct())
+    in_question = near.selectExpr("explode(array(text, known)) AS folded").distinct()
+    subjects = lookup_join(sightings, in_question, ["folded"], "semi")
+    met = checkpoint(_with_company(subjects, sightings, "folded").select("folded", "other").distinct())
     shared_company = (
         lookup_join(met.toDF("text", "other"), near.select("text", "known"), ["text"])
         .join(met.toDF("known", "other"), ["known", "other"], "semi")
@@ -120,23 +116,24 @@ def _respell(sightings: DataFrame) -> DataFrame:
         .agg(*named(parent="max(parent)"))
     )
     respelt = lookup_join(sightings, find_roots(slips).selectExpr("node AS folded", "root"), ["folded"], "left")
-    return checkpoint(respelt.select(*sightings.columns, *named(spelling="coalesce(root, folded)")))
+    return respelt.select(*sightings.columns, *named(spelling="coalesce(root, folded)"))
 
 
 def _clues(sightings: DataFrame) -> DataFrame:
-    """What each sighting says about its bearer: a `kind` of `CLUE_WEIGHTS` and its `value`."""
-    about = ("source", *_SEAT, "spelling", "player_id")
-    own = sightings.selectExpr(*about, "stack(2, 'match', string(id), 'category', lower(trim(category))) AS (kind, value)")
-    company = _with_company(sightings, "spelling").selectExpr(
+    """What each sighting of a shared spelling says about its bearer: a `kind` of `CLUE_WEIGHTS` and its `value`."""
+    namesakes, about = sightings.where("owners > 1"), ("source", *_SEAT, "spelling", "player_id")
+    own = namesakes.selectExpr(
+        *about, "stack(2, 'match', string(id), 'category', lower(trim(category))) AS (kind, value)"
+    )
+    company = _with_company(namesakes, sightings, "spelling").selectExpr(
         *about, "stack(2, 'met', other, 'partner', if(is_partner, other, NULL)) AS (kind, value)"
     )
     return own.union(company).where("value IS NOT NULL")
 
 
-def _crawled_partners(identified: DataFrame, player_docs: DataFrame) -> DataFrame:
+def _crawled_partners(seen_as: DataFrame, player_docs: DataFrame) -> DataFrame:
     """Partner clues from the crawls, whose pair paths end in the two players' ids."""
-    usual = identified.groupBy("player_id", "spelling").count().groupBy("player_id")
-    usual = checkpoint(usual.agg(*named(spelling="max_by(spelling, struct(count, spelling))")))
+    usual = seen_as.groupBy("player_id").agg(*named(spelling="max_by(spelling, struct(count, spelling))"))
     pairs = (
         player_docs.selectExpr(
             "id AS player_id", "explode(split(substring_index(connections.pair, '/', -1), '-')) AS member"

@@ -1,28 +1,20 @@
 """Rebuilding a legal rally-by-rally record of best-of-three matches from gappy, garbled entries.
 
-The games of a set and the points of a game are both a climb from 0-0 in which one side gains at a time.
-On both levels the readable scores that fit such a climb are kept as anchors, and the steps between
-anchors are filled in. An anchor is a struct of `a` and `b`, the two teams' counts, and the `entry` that
-showed it, or null.
+It works from the outside in. The recorded games and the reported score fix each set's course, which gives
+every game its winner; each game's recorded points are then completed up to that winner.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from matchflow.functions import scores
 from matchflow.functions.columns import named
-from matchflow.functions.scores import (
-    ADVANTAGE,
-    FORTY,
-    GAMES_TO_WIN_SET,
-    POINT_CALLS,
-    POINTS_TO_WIN_TIEBREAK,
-    point_value,
-    team_ahead,
-)
+from matchflow.functions.scores import ADVANTAGE, FORTY, GAMES_TO_WIN_SET, POINT_CALLS, POINTS_TO_WIN_TIEBREAK
 from matchflow.layers.bronze import current_matches
 from matchflow.layers.entries import latest_entries
 from matchflow.layers.scoring import read_scores
+from matchflow.models.climbs import ONLY_THE_START, anchor, anchors_among, extend, fill_steps, finish, with_anchors
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.schemas import GAME_KEY, SET_KEY
 
@@ -33,7 +25,7 @@ _IMPLAUSIBLE_TIEBREAK_POINTS = 30
 
 _IS_TIEBREAK = f"(game_number = {TIEBREAK_GAME})"
 _POINTS_TO_WIN = f"if({_IS_TIEBREAK}, {POINTS_TO_WIN_TIEBREAK}, {FORTY + 1})"
-_LEAD_TO_WIN = f"if(no_advantage AND NOT {_IS_TIEBREAK}, 1, 2)"
+_LEADER = scores.team_ahead("last.a", "last.b")
 
 
 def repair_score_sheets(matches: DataFrame, points: DataFrame) -> DataFrame:
@@ -43,129 +35,122 @@ def repair_score_sheets(matches: DataFrame, points: DataFrame) -> DataFrame:
     and `filled` for one that had to be inferred; `entry_number` is the entry that shows its points.
     Missing games and sets are filled up to the reported score. A match whose end nothing tells stays
     unfinished, and its last rally may have no winner. `no_advantage` marks matches whose games end
-    straight from 40-all.
+    straight from 40-all. Entries at positions that no legal match has are left out.
     """
     recorded = checkpoint(_recorded_games(points))
-    games = _fill_steps(_set_anchors(recorded, matches)).select(
-        *SET_KEY, "is_complete", *named(game_number="a + b + 1", games_1="a", games_2="b", game_winner="winner")
-    )
-    # After a set's last anchor comes no game, unless the record breaks off in the middle of one.
+    sets = _settle_sets(_end_sets(_played_sets(recorded, matches)))
     games = (
-        games.join(recorded, list(GAME_KEY), "left")
-        .where("game_winner IS NOT NULL OR (NOT is_complete AND anchors IS NOT NULL)")
-        .select(
-            *(*GAME_KEY, "games_1", "games_2", "game_winner", "entries"),
-            *named(
-                anchors=f"coalesce(anchors, array({_anchor(0, 0)}))",
-                no_advantage="bool_or(no_advantage) OVER (PARTITION BY match_id) IS TRUE",
-            ),
-        )
-        .select("*", *named(last="element_at(anchors, -1)"))
+        fill_steps(sets.select(*SET_KEY, "anchors", "no_advantage", *named(is_over=_is_set_over("last.a", "last.b"))))
+        .select(*SET_KEY, "is_over", "no_advantage", *named(game_number="a + b + 1", games_1="a", taker="winner"))
+        .join(recorded, list(GAME_KEY), "left")
+        # After a set's last anchor comes no game, unless the record breaks off in the middle of one.
+        .where("taker IS NOT NULL OR (NOT is_over AND anchors IS NOT NULL)")
     )
-    end = _won_by("game_winner", f"greatest({_POINTS_TO_WIN}, {{}} + {_LEAD_TO_WIN})")
-    return _describe_rallies(_fill_steps(_end_with(games, end)).where("winner IS NOT NULL OR game_winner IS NULL"))
+    lead = f"if(no_advantage AND NOT {_IS_TIEBREAK}, 1, 2)"
+    games = with_anchors(games, f"coalesce(anchors, {ONLY_THE_START})")
+    games = finish(games, "taker", lambda other: f"greatest({_POINTS_TO_WIN}, {other} + {lead})")
+    return _describe_rallies(fill_steps(games).where("next IS NOT NULL OR taker IS NULL"))
 
 
 def _recorded_games(points: DataFrame) -> DataFrame:
-    """Per recorded game: its `entries`, their `anchors`, team 1's games before it, and who evidently won it."""
-    entries = (
-        read_scores(latest_entries(points))
-        .where(f"set_number BETWEEN 1 AND {MOST_SETS} AND game_number BETWEEN 1 AND {TIEBREAK_GAME}")
-        .select("*", *named(a=point_value("call_1", _IS_TIEBREAK), b=point_value("call_2", _IS_TIEBREAK)))
-    )
-    is_possible = f"(greatest(a, b) < {_POINTS_TO_WIN} OR abs(a - b) < 2) AND " + (
-        f"if({_IS_TIEBREAK}, greatest(a, b) < {_IMPLAUSIBLE_TIEBREAK_POINTS}, least(a, b) < {ADVANTAGE})"
-    )
+    """Per recorded game: its `entries` and their anchors, team 1's games at its `start`, and its evident winner."""
+    is_open = f"greatest(a, b) < {_POINTS_TO_WIN} OR abs(a - b) < 2"
+    is_plausible = f"if({_IS_TIEBREAK}, greatest(a, b) < {_IMPLAUSIBLE_TIEBREAK_POINTS}, least(a, b) < {ADVANTAGE})"
     # The game's number is a checksum for its score.
     games_fit = f"games_1 = game_number - 1L - games_2 AND NOT {_is_set_over('games_1', 'games_2')}"
-    entry = f"struct(point_number AS entry, if({is_possible}, a, NULL) AS a, b, if({games_fit}, games_1, NULL) AS games_1)"
-    votes = "transform(entries, e -> struct(size(filter(entries, o -> o.games_1 = e.games_1)) AS votes, e.games_1))"
+    entry = f"""struct(point_number AS entry, if(({is_open}) AND {is_plausible}, a, NULL) AS a, b,
+                       if({games_fit}, games_1, NULL) AS games_1)"""
     games = (
-        entries.groupBy(*GAME_KEY)
-        .agg(*named(entries=f"sort_array(collect_list({entry}))"))
-        .select("*", *named(anchors=_climb("entries", may_loop=f"NOT {_IS_TIEBREAK}"), start=f"array_max({votes}).games_1"))
-        .select("*", *named(last="element_at(anchors, -1)"))
+        read_scores(latest_entries(points))
+        .where(f"set_number BETWEEN 1 AND {MOST_SETS} AND game_number BETWEEN 1 AND {TIEBREAK_GAME}")
+        .select("*", *named(a=scores.point_value("call_1", _IS_TIEBREAK), b=scores.point_value("call_2", _IS_TIEBREAK)))
+        .select(*GAME_KEY, *named(entry=entry))
+        .groupBy(*GAME_KEY)
+        .agg(*named(entries="sort_array(collect_list(entry))"))
     )
-
-    ends_at_deuce = f"NOT {_IS_TIEBREAK} AND last.a = {FORTY} AND last.b = {FORTY}"
-    goes_past_deuce = f"NOT {_IS_TIEBREAK} AND greatest(last.a, last.b) > {FORTY}"
-    in_match = "OVER (PARTITION BY match_id)"
-    at_game_point = f"greatest(last.a, last.b) >= {_POINTS_TO_WIN} - 1"
-    return games.select(
-        *(*GAME_KEY, "entries", "anchors", "start"),
+    votes = "struct(size(filter(entries, e -> e.games_1 = start)) AS votes, start AS start)"
+    return with_anchors(games, anchors_among("entries", may_loop=f"NOT {_IS_TIEBREAK}")).select(
+        "*",
         *named(
-            evident_winner=f"if({at_game_point}, {team_ahead('last.a', 'last.b')}, NULL)",
-            no_advantage=f"count_if({ends_at_deuce}) {in_match} > 1 AND count_if({goes_past_deuce}) {in_match} = 0",
+            start=f"array_max(transform(array_distinct(entries.games_1), start -> {votes})).start",
+            evident_winner=f"if(greatest(last.a, last.b) >= {_POINTS_TO_WIN} - 1, {_LEADER}, NULL)",
         ),
     )
 
 
-def _set_anchors(recorded: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per set that was played, recorded or not: the `anchors` of its games, and whether it `is_complete`."""
-    starts = "struct(game_number AS entry, start AS a, game_number - 1 - start AS b, evident_winner)"
-    sets = recorded.groupBy(*SET_KEY).agg(*named(starts=f"sort_array(collect_list({starts}))"))
-    set_score = _anchor("int(left(text, 1))", "int(right(text, 1))")
+def _played_sets(recorded: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per set that was played, recorded or not: its games' `starts` and their anchors, and the score `told`."""
+    start = "struct(game_number AS entry, start AS a, game_number - 1 - start AS b, evident_winner, set_number)"
+    ends_at_deuce = f"NOT {_IS_TIEBREAK} AND last.a = {FORTY} AND last.b = {FORTY}"
+    goes_past_deuce = f"NOT {_IS_TIEBREAK} AND greatest(last.a, last.b) > {FORTY}"
+    by_match = recorded.groupBy("match_id").agg(
+        *named(
+            starts=f"sort_array(collect_list({start}))",
+            no_advantage=f"count_if({ends_at_deuce}) > 1 AND count_if({goes_past_deuce}) = 0",
+        )
+    )
+    set_score = anchor("int(left(text, 1))", "int(right(text, 1))")
     reported = current_matches(matches, "score").select(
-        *named(match_id="id", reported=rf"transform(regexp_extract_all(score, r'\b[0-7]-[0-7]\b', 0), text -> {set_score})")
+        *named(match_id="id", told=rf"transform(regexp_extract_all(score, r'\b[0-7]-[0-7]\b', 0), text -> {set_score})")
     )
-    played = f"least({MOST_SETS}, greatest(array_max(map_keys(sets)), array_size(reported)))"
+    played = f"least({MOST_SETS}, greatest(array_max(starts.set_number), array_size(told)))"
     sets = (
-        sets.groupBy("match_id")
-        .agg(*named(sets="map_from_entries(collect_list(struct(set_number, starts)))"))
-        .join(reported, "match_id", "left")
+        by_match.join(reported, "match_id", "left")
         .select("*", *named(played=played, set_number=f"explode(sequence(1, {played}))"))
-        .selectExpr(*SET_KEY, "played", "coalesce(sets[set_number], array()) AS starts", "get(reported, set_number - 1) AS told")
-        .select("*", *named(anchors=_climb("starts")))
-        .select("*", *named(last="element_at(anchors, -1)"))
+        .select(
+            *(*SET_KEY, "played", "no_advantage"),
+            *named(starts="filter(starts, s -> s.set_number = set_number)", told="get(told, set_number - 1)"),
+        )
     )
+    return with_anchors(sets, anchors_among("starts"))
+
 
-    # The points decide the set's last recorded game, and the reported score then takes over if it fits.
+def _end_sets(sets: DataFrame) -> DataFrame:
+    """Let its points decide each set's last recorded game, and the reported score take over if it fits."""
     evident_winner = "get(filter(starts, s -> s.entry = last.entry), 0).evident_winner"
-    after_last = _anchor(f"last.a + int({evident_winner} = 1)", f"last.b + int({evident_winner} = 2)")
+    after_last = anchor(f"last.a + int({evident_winner} = 1)", f"last.b + int({evident_winner} = 2)")
     told_is_possible = f"greatest(told.a, told.b) <= {GAMES_TO_WIN_SET} OR abs(told.a - told.b) IN (1, 2)"
     told_fits = f"({told_is_possible}) AND told.a >= last.a AND told.b >= last.b"
-    contradicts_told = f"{told_fits} AND (told.a < {after_last}.a OR told.b < {after_last}.b)"
-    sets = _end_with(sets, f"if({evident_winner} IS NULL OR {contradicts_told}, NULL, {after_last})")
-    is_over = _is_set_over("last.a", "last.b")
-    sets = _end_with(sets, f"if({told_fits} AND NOT {is_over} AND told.a + told.b > last.a + last.b, told, NULL)")
-    return _settle_sets(sets).select(*SET_KEY, "anchors", *named(is_complete=is_over))
+    contradicts_told = f"{told_fits} AND (told.a < after_last.a OR told.b < after_last.b)"
+    sets = sets.select("*", *named(after_last=after_last))
+    sets = extend(sets, f"if(after_last.a IS NULL OR {contradicts_told}, NULL, after_last)")
+    goes_further = f"NOT {_is_set_over('last.a', 'last.b')} AND told.a + told.b > last.a + last.b"
+    return extend(sets, f"if({told_fits} AND {goes_further}, told, NULL)")
 
 
 def _settle_sets(sets: DataFrame) -> DataFrame:
     """Finish the open sets that another set follows, and drop a third set that follows a 2-0."""
-    leader = team_ahead("last.a", "last.b")
     is_over = _is_set_over("last.a", "last.b")
 
     def of_set(number: int, value: str) -> str:
         return f"max(if(set_number = {number}, {value}, NULL)) OVER (PARTITION BY match_id)"
 
-    first, second = (of_set(number, f"if({is_over}, {leader}, NULL)") for number in (1, 2))
+    first, second = (of_set(number, f"if({is_over}, {_LEADER}, NULL)") for number in (1, 2))
     # A third set means that the first two were shared.
-    first_winner = f"coalesce({first}, if(played = {MOST_SETS}, 3 - {second}, NULL), {of_set(1, leader)}, 1)"
-    settled = sets.select(
-        "*",
-        *named(
-            is_surplus=f"set_number = {MOST_SETS} AND {first} = {second}",
-            taker=f"if({is_over} OR set_number = played, NULL, if(set_number = 1, {first_winner}, 3 - {first_winner}))",
-        ),
-    ).where("is_surplus IS NOT TRUE")
-    return _end_with(settled, _won_by("taker", f"{GAMES_TO_WIN_SET} + int({{}} >= {GAMES_TO_WIN_SET - 1})"))
+    first_winner = f"coalesce({first}, if(played = {MOST_SETS}, 3 - {second}, NULL), {of_set(1, _LEADER)}, 1)"
+    taker = f"if({is_over} OR set_number = played, NULL, if(set_number = 1, {first_winner}, 3 - {first_winner}))"
+    settled = sets.select("*", *named(taker=taker, is_surplus=f"set_number = {MOST_SETS} AND {first} = {second}"))
+    return finish(
+        settled.where("is_surplus IS NOT TRUE"),
+        "taker",
+        lambda other: f"{GAMES_TO_WIN_SET} + int({other} >= {GAMES_TO_WIN_SET - 1})",
+    )
 
 
 def _describe_rallies(steps: DataFrame) -> DataFrame:
     calls = f"array({', '.join(repr(call) for call in POINT_CALLS)})"
-    laps = f"greatest(least(a, b) - {FORTY}, 0)"
-    shown = "get(filter(entries, e -> e.entry = here.entry), 0)"
+    call_1, call_2 = (f"{calls}[{count} - greatest(least(a, b) - {FORTY}, 0)]" for count in "ab")
+    # A filled step counts as corrected while there are unused entries between its anchors to stand for.
     lies_between = "(e.entry > here.entry) IS NOT FALSE AND (e.entry < next.entry) IS NOT FALSE"
-    garbled_between = f"array_size(filter(entries, e -> {lies_between} AND (e.a = shown.a AND e.b = shown.b) IS NOT TRUE))"
+    unused = f"array_size(filter(entries, e -> {lies_between} AND (e.a = shown.a AND e.b = shown.b) IS NOT TRUE))"
     source = f"""CASE WHEN step = 0 AND shown IS NOT NULL THEN if(shown.games_1 = games_1, 'recorded', 'corrected')
-                      WHEN step + int(shown IS NULL) <= {garbled_between} THEN 'corrected' ELSE 'filled' END"""
-    return steps.select("*", *named(shown=shown)).select(
+                      WHEN step + int(shown IS NULL) <= {unused} THEN 'corrected' ELSE 'filled' END"""
+    return steps.select("*", *named(shown="get(filter(entries, e -> e.entry = here.entry), 0)")).select(
         *GAME_KEY,
         *named(
             point_number="a + b + 1",
-            game_score_start="concat(games_1, ' - ', games_2)",
-            point_score_start=f"if({_IS_TIEBREAK}, concat(a, '-', b), concat({calls}[a - {laps}], ':', {calls}[b - {laps}]))",
+            game_score_start="concat(games_1, ' - ', game_number - 1 - games_1)",
+            point_score_start=f"if({_IS_TIEBREAK}, concat(a, '-', b), concat({call_1}, ':', {call_2}))",
         ),
         "winner",
         *named(source=source, entry_number="if(step = 0, here.entry, NULL)"),
@@ -173,70 +158,6 @@ def _describe_rallies(steps: DataFrame) -> DataFrame:
     )
 
 
-def _climb(scores: str, may_loop: str = "false") -> str:
-    """SQL for the anchors among an ordered array of scores, starting with 0-0.
-
-    A score that runs ahead of both of the next two is a misprint, and one that falls behind the last
-    anchor is too. Where a game `may_loop` through deuce, a score that seems to fall back has gone a lap on.
-    """
-
-    def laps(earlier: str, later: str) -> str:
-        lost_ground = f"greatest({earlier}.a - {later}.a, {earlier}.b - {later}.b, 0)"
-        return f"if({may_loop} AND least({later}.a, {later}.b) >= {FORTY}, {lost_ground}, 0)"
-
-    def falls_back(earlier: str, later: str) -> str:
-        return f"({laps(earlier, later)} = 0 AND ({later}.a < {earlier}.a OR {later}.b < {earlier}.b))"
-
-    runs_ahead = " AND ".join(falls_back("s", f"get({scores}, i + {ahead})") for ahead in (1, 2))
-    believable = f"filter({scores}, (s, i) -> s.a IS NOT NULL AND s.b IS NOT NULL AND ({runs_ahead}) IS NOT TRUE)"
-    top = "element_at(kept, -1)"
-    lifted = _anchor(f"s.a + {laps(top, 's')}", f"s.b + {laps(top, 's')}", "s.entry")
-    step = f"""CASE WHEN {falls_back(top, "s")} THEN kept
-                    WHEN s.a + s.b + 2 * {laps(top, "s")} > {top}.a + {top}.b THEN array_append(kept, {lifted})
-                    WHEN {top}.entry IS NULL THEN array({lifted}) ELSE kept END"""
-    return f"aggregate({believable}, array({_anchor(0, 0)}), (kept, s) -> {step})"
-
-
-def _fill_steps(climbs: DataFrame) -> DataFrame:
-    """One row per score `a`, `b` along the `anchors`, `step` steps after the anchor `here` on the way to `next`.
-
-    `winner` is the team that gains next, and null at the last anchor. Between anchors the score stays
-    as level as they allow, and so never passes through one that would already have ended the climb.
-    """
-
-    def team_1_count(total: str) -> str:
-        return f"greatest(here.a, {total} - next.b, least(next.a, {total} - here.b, shiftright({total} + 1, 1)))"
-
-    total = "(here.a + here.b + step)"
-    return (
-        climbs.selectExpr("*", "posexplode(anchors) AS (place, here)")
-        .selectExpr("*", "get(anchors, place + 1) AS next")
-        .drop("anchors")
-        .select("*", *named(step="explode(sequence(0, coalesce(next.a + next.b - here.a - here.b - 1, 0)))"))
-        .select("*", *named(a=team_1_count(total), b=f"{total} - {team_1_count(total)}"))
-        .select("*", *named(winner=f"if(next IS NULL, NULL, if({team_1_count(f'({total} + 1)')} > a, 1, 2))"))
-    )
-
-
-def _end_with(climbs: DataFrame, anchor: str) -> DataFrame:
-    """Add an anchor to `anchors` and make it the `last`, where it is not null."""
-    others = [name for name in climbs.columns if name not in ("anchors", "last")]
-    return climbs.select("*", *named(_end=anchor)).select(
-        *others, *named(anchors="if(_end IS NULL, anchors, array_append(anchors, _end))", last="coalesce(_end, last)")
-    )
-
-
-def _won_by(team: str, winning_count: str) -> str:
-    """SQL for the anchor at which `team` wins without the loser gaining; `{}` in the count is the loser's."""
-    team_1_wins = _anchor(winning_count.format("last.b"), "last.b")
-    team_2_wins = _anchor("last.a", winning_count.format("last.a"))
-    return f"CASE {team} WHEN 1 THEN {team_1_wins} WHEN 2 THEN {team_2_wins} END"
-
-
-def _anchor(a: str | int, b: str | int, entry: str = "int(NULL)") -> str:
-    return f"named_struct('a', {a}, 'b', {b}, 'entry', {entry})"
-
-
 def _is_set_over(a: str, b: str) -> str:
     most = f"greatest({a}, {b})"
     return f"({most} > {GAMES_TO_WIN_SET} OR ({most} = {GAMES_TO_WIN_SET} AND abs({a} - {b}) >= 2))"

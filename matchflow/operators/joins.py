@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -43,36 +45,40 @@ def size_in_bytes(rows: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
-def hot_keys(key_rows: DataFrame) -> DataFrame:
-    """The keys that overfill one slice of a shuffle, with the `_slices` that each needs.
+def hot_keys(key_rows: DataFrame, least_rows: int = 100) -> pa.Table:
+    """The keys with more rows than one slice of a shuffle should get, and the `_slices` that each needs.
 
-    The shuffle has a fixed number of slices, so fewer keys than that can overfill one: the result is
-    bounded by the session's partition count, whatever the size of the data.
+    The shuffle has a fixed number of slices, and fewer keys than that can overfill one. The result is
+    thus complete, and bounded by the session's partition count whatever the size of the data.
     """
     slices = _SLICES_PER_PARTITION * int(key_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = key_rows.groupBy(*key_rows.columns).agg(*named(_rows="count(*)"))
-    counted, figures = checkpoint_with(counted, total="coalesce(sum(_rows), 0)")
-    slice_rows = figures["total"] // slices + 1
-    hot = counted.where(f"_rows > {slice_rows}")
-    return hot.select(*key_rows.columns, *named(_slices=f"int(ceil(_rows / {slice_rows}))")).checkpoint()
+    counted, seen = key_rows.groupBy(*key_rows.columns).agg(*named(_rows="count(*)")), Observation()
+    largest = counted.observe(seen, *named(rows="sum(_rows)")).orderBy(F.desc("_rows")).limit(slices).toArrow()
+    slice_rows = max(seen.get["rows"] / slices, least_rows) if len(largest) else least_rows
+    needed = np.ceil(largest["_rows"].to_numpy() / slice_rows).astype("int32")
+    return largest.drop_columns("_rows").append_column("_slices", pa.array(needed)).filter(needed > 1)
 
 
 @dataclass(frozen=True)
 class LookupJoin:
     """A join strategy, chosen once so that a loop can apply it to each new version of its lookup."""
 
-    hot: DataFrame | None
+    is_small: bool
+    hot: DataFrame | None = None
 
     @classmethod
     def choose(cls, key_rows: DataFrame, lookup_bytes: int) -> LookupJoin:
         """Choose for a lookup of the measured size; `key_rows` holds the large side's key columns."""
-        fits = lookup_bytes <= broadcast_limit(key_rows.sparkSession)
-        return cls(None if fits else hot_keys(key_rows))
+        spark = key_rows.sparkSession
+        if lookup_bytes <= broadcast_limit(spark):
+            return cls(is_small=True)
+        hot = hot_keys(key_rows)
+        return cls(is_small=False, hot=spark.createDataFrame(hot) if len(hot) else None)
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         keys = list(keys)
         if self.hot is None:
-            return rows.join(F.broadcast(lookup), keys, how)
+            return rows.join(F.broadcast(lookup) if self.is_small else lookup, keys, how)
         hot = F.broadcast(self.hot.toDF(*keys, "_slices"))
         # The task number spreads identical copies, and unlike a random salt it is the same on a retry.
         scatter = "hash(spark_partition_id(), *)"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
-from matchflow.layers.entries import latest_entries
 from matchflow.operators.joins import lookup_join
+from matchflow.operators.latest import latest
 from matchflow.operators.sequences import number_marked, sort_and_mark
 from matchflow.schemas import POINT_KEY
 from matchflow.sources.warehouse import Warehouse
@@ -15,7 +15,8 @@ from matchflow.sources.warehouse import Warehouse
 def compact_points(warehouse: Warehouse) -> None:
     """Keep only the newest bronze row of each point position, with the number of `copies` it had."""
     table = warehouse.bronze_points
-    table.replace(latest_entries(table.read().drop("copies"), copies="count(*)"), table.version().progress)
+    compacted = latest(table.read().drop("copies"), POINT_KEY, ["created_at"], copies="count(*)")
+    table.replace(compacted, table.version().progress)
 
 
 def store_in_playing_order(warehouse: Warehouse, points: DataFrame) -> DataFrame:

@@ -62,9 +62,13 @@ def log_new_points(warehouse: Warehouse, score_docs: DataFrame, batch_id: int) -
 
 def raise_alerts(warehouse: Warehouse, score_docs: DataFrame, batch_id: int, sets_to_win: int = BEST_OF_THREE) -> None:
     """Append one alert per match point. Each snapshot is scored alone, and no alert is ever withdrawn."""
-    entries = unnest_points(score_docs, doc_seq="doc_seq", set_index="set_index", game_index="game_index")
+    entries = unnest_points(
+        score_docs, doc_seq="doc_seq", set_index="set_index", game_index="game_index", game_length="size(game.points)"
+    )
+    # Only a game's last entry can decide a set, and there is no set point before five games.
+    may_matter = r"point_number = game_length OR game_score_start RLIKE r'[5-9]|\d\d'"
     sets = decide_sets(
-        read_scores(entries.dropna(subset=["set_number", "game_number"])),
+        read_scores(entries.dropna(subset=["set_number", "game_number"]).where(may_matter)),
         match_key=["match_id", "doc_seq"],
         tie_break=["set_index", "game_index"],
         set_points="collect_list(if(is_set_point, struct(game_number, point_number, leader, is_set_point), NULL))",

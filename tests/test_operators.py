@@ -50,7 +50,7 @@ def test_lookup_join_spreads_identical_copies(spark, skewed, no_broadcast, tasks
     lookup = spark.range(997).selectExpr("id AS key", "id AS detail")
     assert largest_task_share(rows.join(lookup, "key", "left")) > 0.5
     assert largest_task_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
-    assert hot_keys(rows.select("key")).count() == 1
+    assert len(hot_keys(rows.select("key"))) == 1
 
 
 def test_sorting_spreads_identical_copies(skewed, tasks_kept_apart):
