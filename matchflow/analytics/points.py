@@ -97,7 +97,7 @@ def longest_point_runs(points: DataFrame) -> DataFrame:
         *named(
             rallies_won="sum(length)",
             longest_run="max(length)",
-            start_rally="min_by(start_rally, struct(-length, start_rally))",
+            start_rally="max_by(start_rally, shiftleft(length, 32) - start_rally)",
         )
     )
 

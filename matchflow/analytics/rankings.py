@@ -39,7 +39,7 @@ def points_before(player_days: DataFrame, player_docs: DataFrame) -> DataFrame:
 def ranking_upsets(match_docs: DataFrame, player_docs: DataFrame) -> DataFrame:
     """Each decided match of two full teams, with both teams' ranking points and whether the lower won."""
     current = current_documents(
-        match_docs, f"{match_day()} AS played_on", "winner", *(f"players.team_{team}.id AS ids_{team}" for team in TEAMS)
+        match_docs, f"{match_day()} AS played_on", "winner", "players.team_1.id AS ids_1", "players.team_2.id AS ids_2"
     )
     seats = checkpoint(
         current.where(f"{winning_team()} IS NOT NULL AND played_on IS NOT NULL")

@@ -1,5 +1,6 @@
 -- uses: appearances
-SELECT category, month, (row_number() OVER (PARTITION BY category, month ORDER BY wins DESC, losses, player))::INT AS place,
+SELECT category, month,
+       (row_number() OVER (PARTITION BY category, month ORDER BY wins DESC, losses, player))::INT AS place,
        player, wins, losses
 FROM (
     SELECT category, strftime(played_on, '%Y-%m') AS month, player,

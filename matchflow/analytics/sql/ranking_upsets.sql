@@ -3,7 +3,8 @@ WITH seats AS (
     SELECT id, played_on, winner, unnest([p.id FOR p IN players.team_1 || players.team_2]) AS player_id,
            unnest([1, 2, 3, 4]) AS seat
     FROM current_documents
-    WHERE winner IN ('team_1', 'team_2') AND played_on IS NOT NULL AND len(players.team_1) = 2 AND len(players.team_2) = 2
+    WHERE winner IN ('team_1', 'team_2') AND played_on IS NOT NULL
+        AND len(players.team_1) = 2 AND len(players.team_2) = 2
 ), known AS (
     SELECT seats.*, p.ranking.points
     FROM seats LEFT JOIN player_docs p ON p.id = player_id AND p.ranking.points IS NOT NULL AND p.fetched_at < played_on

@@ -12,7 +12,7 @@ from matchflow.catalog import named_queries
 from matchflow.cli.options import Command, Invocation
 from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, summarise, upserts
 from matchflow.settings import SettingsError
-from matchflow.sources.feeds import MATCH_FEED, PLAYER_FEED, SCORE_FEED
+from matchflow.sources.feeds import ALL_FEEDS
 from matchflow.sources.warehouse import Warehouse
 from matchflow.streaming import loading, matches, monitoring, scores
 from matchflow.streaming.runner import BatchMerge, run_stream
@@ -62,7 +62,7 @@ def load_players(job: Invocation) -> None:
 @command("validate", *_FEEDS, "--player-files")
 def validate(job: Invocation) -> None:
     """Check the landed files of all three feeds, and count the verdicts."""
-    files = {feed: job.read(f"{feed.name}_files") for feed in (MATCH_FEED, SCORE_FEED, PLAYER_FEED)}
+    files = {feed: job.read(f"{feed.name}_files") for feed in ALL_FEEDS}
     ingest.validate_files(job.warehouse, files, job.settings()).groupBy("feed", "verdict").count().show()
 
 
@@ -142,6 +142,12 @@ def compact(job: Invocation) -> None:
     maintenance.compact_points(job.warehouse)
 
 
+@command("repack", "--warehouse", "--table")
+def repack(job: Invocation) -> None:
+    """Rewrite a table's many small files as few large ones."""
+    maintenance.repack(job.warehouse.table(job.options.table))
+
+
 @command("to-database", "--warehouse", "--table", "--append")
 def to_database(job: Invocation) -> None:
     """Copy a warehouse table into the relational database."""
@@ -152,7 +158,7 @@ def to_database(job: Invocation) -> None:
 def from_database(job: Invocation) -> None:
     """Copy a database table, or the result of a query, into the warehouse."""
     source, options = job.database_table(), job.options
-    rows = source.query(job.spark, options.sql) if options.sql else source.read(job.spark, options.split_by)
+    rows = source.query(job.spark, options.sql or f"SELECT * FROM {source.full_name}", options.split_by)
     table = job.warehouse.table(options.table)
     table.load(table.conform(rows), append=options.append)
 

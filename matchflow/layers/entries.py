@@ -30,9 +30,9 @@ def latest_entries(points: DataFrame) -> DataFrame:
     Matches that repeated loads have swollen are first thinned by an aggregation, which spreads over all
     tasks. Everything then takes one shuffle and one sort, which later steps by match, set or game reuse.
     """
-    swollen = hot_keys(points.select("match_id"), _MOST_ROWS_OF_AN_ORDINARY_MATCH)["match_id"].drop_null()
-    if len(swollen):
-        is_swollen = f"match_id IN ({', '.join(map(str, swollen))})"
+    swollen = hot_keys(points.select("match_id"), _MOST_ROWS_OF_AN_ORDINARY_MATCH)
+    if swollen is not None:
+        is_swollen = f"match_id IN ({', '.join(str(row.match_id) for row in swollen.collect())})"
         thinned = latest(points.where(is_swollen), POINT_KEY, ["created_at"])
         points = points.where(f"NOT {is_swollen}").unionByName(thinned)
     by_age = f"{PLAYING_ORDER}, created_at, game_score_start, point_score_start"

@@ -9,7 +9,8 @@ WITH last_rows AS (
         SELECT * FROM sheets
         QUALIFY row_number() OVER (
             PARTITION BY sheet, set_number
-            ORDER BY game_number DESC, point_number DESC, arrival DESC, game_score_start DESC, point_score_start DESC) = 1
+            ORDER BY game_number DESC, point_number DESC, arrival DESC, game_score_start DESC, point_score_start DESC
+        ) = 1
     )
 ), winners AS (
     SELECT *, CASE WHEN games[1] IS NULL OR games[2] IS NULL THEN 0

@@ -6,9 +6,10 @@ WITH changed AS (
     QUALIFY [value_1, value_2] IS DISTINCT FROM
         lag([value_1, value_2]) OVER (PARTITION BY match_id, set_number, game_number ORDER BY point_number)
 ), followed AS (
-    SELECT *, lead([value_1, value_2]) OVER (PARTITION BY match_id, set_number, game_number ORDER BY point_number) AS next,
-           (row_number() OVER (PARTITION BY match_id ORDER BY set_number, game_number, point_number))::INT AS rally_number
+    SELECT *, lead([value_1, value_2]) OVER in_game AS next, (row_number() OVER in_match)::INT AS rally_number
     FROM changed
+    WINDOW in_game AS (PARTITION BY match_id, set_number, game_number ORDER BY point_number),
+           in_match AS (PARTITION BY match_id ORDER BY set_number, game_number, point_number)
 )
 SELECT *, CASE WHEN next IS NULL THEN CASE WHEN is_game_point THEN leader END
                WHEN next = [value_1::BIGINT + 1, value_2] THEN 1

@@ -23,9 +23,11 @@ WITH parts AS (
 SELECT * EXCLUDE (games, sides, calls, v),
        games[1] AS games_1, games[2] AS games_2, calls[1] AS call_1, calls[2] AS call_2,
        v[1] AS value_1, v[2] AS value_2,
-       coalesce((call_1 = '40' AND call_2 = '40') OR (is_tiebreak AND call_1 = call_2 AND v[1] >= 6), false) AS is_deuce,
+       coalesce((call_1 = '40' AND call_2 = '40') OR (is_tiebreak AND call_1 = call_2 AND v[1] >= 6), false)
+           AS is_deuce,
        coalesce(v[leader] >= if(is_tiebreak, 6, 3), false) AS is_game_point,
        coalesce(is_game_point AND (games[leader]::BIGINT + 1 = 7 OR (
-           games[leader]::BIGINT + 1 >= 6 AND games[leader]::BIGINT + 1 - games[3 - leader] >= 2)), false) AS is_set_point,
+           games[leader]::BIGINT + 1 >= 6 AND games[leader]::BIGINT + 1 - games[3 - leader] >= 2
+       )), false) AS is_set_point,
        coalesce(is_set_point AND [sets_1, sets_2][leader] >= 1, false) AS is_match_point
 FROM led

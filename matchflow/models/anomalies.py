@@ -38,40 +38,35 @@ def suspicious_matches(matches: DataFrame, points: DataFrame) -> DataFrame:
     Each sign is rescaled by its mean and deviation over all matches, so that what is usual in this data
     scores zero. The suspicion is the length of the vector of signs; an unusually even match is no swing.
     """
+    sizes = {sign: "greatest(swing_z, 0)" if sign == "swing" else f"abs({sign}_z)" for sign in SIGNS}
+    squares = " + ".join(f"pow({size}, 2)" for size in sizes.values())
+    reasons = ", ".join(f"struct({size} AS size, '{sign}' AS sign)" for sign, size in sizes.items())
+    signs = _rescale(_signs(matches, points))
+    scored = signs.select("*", *named(suspicion=f"round(sqrt({squares}), 6)", reason=f"greatest({reasons}).sign"))
+    ordered = sort_and_mark(scored.select("*", *named(standing="-suspicion")), ["standing", "match_id"])
+    ranked, _ = number_marked(checkpoint(ordered), "rank")
+    return ranked.select("rank", "match_id", "suspicion", "reason", *signs.drop("match_id").columns)
+
+
+def _signs(matches: DataFrame, points: DataFrame) -> DataFrame:
     courses = checkpoint(_courses(points))
     described = checkpoint(courses.join(_strength_leads(matches, courses), "match_id", "left").fillna(0))
     expected = fit_linear(described, ["rally_lead", "record_lead"], "share", penalty=1e-4) or "0.5D"
-    signed = described.select(
-        "*",
-        *named(expected_share=f"greatest(0.1D, least(0.9D, {expected}))", spread="greatest(share * (1 - share), 0.01D)"),
-    ).select("match_id", *named(rallies="n", team_1_share="share"), "expected_share", *named(**SIGNS))
-
-    moments = {
-        **{f"mean_{sign}": f"coalesce(avg({sign}), 0)" for sign in SIGNS},
-        **{f"deviation_{sign}": f"greatest(stddev_pop({sign}), 1)" for sign in SIGNS},
-    }
-    signed, usual = checkpoint_with(signed, **moments)
+    basis = named(expected_share=f"greatest(0.1, least(0.9, {expected}))", spread="greatest(share * (1 - share), 0.01)")
+    return described.select("*", *basis).select(
+        "match_id", *named(rallies="n", team_1_share="share"), "expected_share", *named(**SIGNS)
+    )
+
+
+def _rescale(signs: DataFrame) -> DataFrame:
+    means = {f"mean_{sign}": f"coalesce(avg({sign}), 0)" for sign in SIGNS}
+    deviations = {f"deviation_{sign}": f"greatest(stddev_pop({sign}), 1)" for sign in SIGNS}
+    signs, usual = checkpoint_with(signs, **means, **deviations)
     rescaled = {
         f"{sign}_z": f"coalesce(({sign} - {usual[f'mean_{sign}']}D) / {usual[f'deviation_{sign}']}D, 0)"
         for sign in SIGNS
     }
-    sizes = {sign: "greatest(swing_z, 0)" if sign == "swing" else f"abs({sign}_z)" for sign in SIGNS}
-    scored = (
-        signed.select("*", *named(**rescaled))
-        .drop(*SIGNS)
-        .select(
-            "*",
-            *named(
-                suspicion=f"round(sqrt({' + '.join(f'pow({size}, 2)' for size in sizes.values())}), 6)",
-                reason="greatest({}).sign".format(
-                    ", ".join(f"struct({size} AS size, '{sign}' AS sign)" for sign, size in sizes.items())
-                ),
-            ),
-        )
-    )
-    ordered = sort_and_mark(scored.select("*", *named(standing="-suspicion")), ["standing", "match_id"])
-    ranked, _ = number_marked(checkpoint(ordered), "rank")
-    return ranked.select("rank", "match_id", "suspicion", "reason", "rallies", "team_1_share", "expected_share", *rescaled)
+    return signs.select("*", *named(**rescaled)).drop(*SIGNS)
 
 
 def _courses(points: DataFrame) -> DataFrame:
@@ -112,13 +107,8 @@ def _strength_leads(matches: DataFrame, courses: DataFrame) -> DataFrame:
     played = lineups(matches).withColumnRenamed("id", "match_id").join(courses, "match_id", "left")
     seats = checkpoint(appearances(played).select("match_id", "player", "team", *named(**own)))
     careers = seats.groupBy("player").agg(*named(**{f"all_{name}": f"sum({name})" for name in own}))
-    return (
-        lookup_join(seats.where("rallies > 0"), careers, ["player"])
-        .groupBy("match_id")
-        .agg(
-            *named(
-                rally_lead=f"sum({sign} * (all_net_rallies - net_rallies) / (all_rallies - rallies + {_PRIOR_RALLIES}))",
-                record_lead=f"sum({sign} * (all_net_wins - net_wins) / (all_decided - decided + {_PRIOR_MATCHES}))",
-            )
-        )
+    leads = named(
+        rally_lead=f"sum({sign} * (all_net_rallies - net_rallies) / (all_rallies - rallies + {_PRIOR_RALLIES}))",
+        record_lead=f"sum({sign} * (all_net_wins - net_wins) / (all_decided - decided + {_PRIOR_MATCHES}))",
     )
+    return lookup_join(seats.where("rallies > 0"), careers, ["player"]).groupBy("match_id").agg(*leads)

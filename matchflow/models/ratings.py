@@ -23,7 +23,7 @@ ELO_SCALE = 400
 ELO_STEP = 64
 FOLLOW_CHANCE = 0.85
 
-_SEATS = {"winner_a": "winners.first", "winner_b": "winners.second", "loser_a": "losers.first", "loser_b": "losers.second"}
+_SEATS = ("winner_a", "winner_b", "loser_a", "loser_b")
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     ratings = results.limit(0).select(*named(player="winners.first", matches="0L", rating_before="0D", rating="0D"))
     history, size = [ratings.select("*", *named(month="''"))], 0
     with staging_area(matches.sparkSession) as stage:
-        by_month = stage(results.select(*named(**_SEATS), "month"), "month")
+        by_month = stage(results.select("winners.*", "losers.*", "month").toDF(*_SEATS, "month"), "month")
         for month in sorted(row.month for row in by_month.select("month").distinct().collect()):
             ratings = _rate_month(by_month.where(f"month = '{month}'"), ratings.select("player", "rating"), size)
             ratings, figures = checkpoint_step(ratings, size=size_in_bytes(ratings))
@@ -88,27 +88,33 @@ def pair_strengths(matches: DataFrame, tolerance: float = 0.008) -> DataFrame:
     meetings = checkpoint(meetings)
     numbers = pairs.selectExpr("node", "0D AS x")
     join = LookupJoin.choose(meetings.select("node"), numbers.selectExpr(size_in_bytes(numbers)).first()[0])
+    with join.pinned(meetings, ["other"]) as meetings_with:
 
-    def evaluate(state: DataFrame) -> DataFrame:
-        strengths = state.select("node", "x")
-        evidence = (
-            join(join(meetings, strengths, ["node"]), strengths.toDF("other", "other_x"), ["other"])
-            .selectExpr("*", "1 / (1 + exp(other_x - x)) AS chance")
-            .groupBy("node")
-            .agg(
-                *named(
-                    misfit="sum(wins * (greatest(other_x - x, 0) + log1p(exp(-abs(other_x - x)))))",
-                    excess_wins="sum(wins - matches * chance)",
-                    information="sum(matches * chance * (1 - chance))",
-                )
+        def evaluate(state: DataFrame) -> DataFrame:
+            strengths = state.select("node", "x")
+            return _log_posterior(state, join(meetings_with(strengths.toDF("other", "other_x")), strengths, ["node"]))
+
+        best = maximise(pairs, evaluate, tolerance=tolerance)
+    return pairs.join(best, "node").selectExpr(
+        "name.first AS first_player", "name.second AS second_player", "matches", "wins", "exp(x) AS strength"
+    )
+
+
+def _log_posterior(state: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Add each pair's part of the log-posterior, and its derivatives, given both log-strengths of each meeting."""
+    evidence = (
+        meetings.selectExpr("*", "1 / (1 + exp(other_x - x)) AS chance")
+        .groupBy("node")
+        .agg(
+            *named(
+                misfit="sum(wins * (greatest(other_x - x, 0) + log1p(exp(-abs(other_x - x)))))",
+                excess_wins="sum(wins - matches * chance)",
+                information="sum(matches * chance * (1 - chance))",
             )
         )
-        return state.join(evidence, "node").selectExpr(
-            "*", "-misfit - x * x / 2 AS gain", "excess_wins - x AS slope", "information + 1 AS bend"
-        )
-
-    return pairs.join(maximise(pairs, evaluate, tolerance=tolerance), "node").select(
-        *named(first_player="name.first", second_player="name.second"), "matches", "wins", *named(strength="exp(x)")
+    )
+    return state.join(evidence, "node").selectExpr(
+        "*", "-misfit - x * x / 2 AS gain", "excess_wins - x AS slope", "information + 1 AS bend"
     )
 
 

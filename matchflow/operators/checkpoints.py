@@ -16,7 +16,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, also returning aggregates over all rows that are gathered in the same pass."""
     if not aggregates:
         return checkpoint(rows), {}
@@ -25,7 +25,7 @@ def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     return stored, observation.get
 
 
-def checkpoint_step(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_step(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint_with` for the state of a loop.
 
     A checkpoint inherits its plan's size estimate, and joins multiply estimates. Where the state is

@@ -81,9 +81,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     known = lookup_join(links, links.selectExpr("node AS parent", "true AS has_parent"), ["parent"], "left")
     walks = known.select(
         "node",
-        *named(
-            reached="if(has_parent, parent, node)", depth="if(has_parent, 1L, 0L)", at_root="has_parent IS NULL"
-        ),
+        *named(reached="if(has_parent, parent, node)", depth="if(has_parent, 1L, 0L)", at_root="has_parent IS NULL"),
     )
     measures = {"walking": "count_if(NOT at_root)", "size": size_in_bytes(walks)}
     walks, figures = checkpoint_step(walks, **measures)
@@ -91,11 +89,10 @@ def find_roots(links: DataFrame) -> DataFrame:
     walking_before = None
     while figures["walking"] not in (0, walking_before):
         walking_before = figures["walking"]
-        walking = walks.where("NOT at_root")
-        join = LookupJoin.choose(walking.select("reached"), figures["size"])
-        onward = walks.toDF("reached", "next_reached", "next_depth", "next_at_root")
-        jumped = join(walking, onward, ["reached"]).selectExpr(
-            "node", "next_reached", "depth + next_depth", "next_at_root"
+        # A root has reached itself at no distance, so a finished walk stays where it is.
+        join = LookupJoin.choose(walks.select("reached"), figures["size"])
+        jumped = join(walks, walks.toDF("reached", "onward", "further", "ends"), ["reached"]).selectExpr(
+            "node", "onward AS reached", "depth + further AS depth", "ends AS at_root"
         )
-        walks, figures = checkpoint_step(walks.where("at_root").union(jumped), **measures)
+        walks, figures = checkpoint_step(jumped, **measures)
     return walks.select("node", *named(root="if(at_root, reached, NULL)", depth="if(at_root, depth, NULL)"))

@@ -7,12 +7,11 @@ explicitly: a lookup that is measured to be small is broadcast, and otherwise th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -45,18 +44,20 @@ def size_in_bytes(rows: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
-def hot_keys(key_rows: DataFrame, least_rows: int = 100) -> pa.Table:
-    """The keys with more rows than one slice of a shuffle should get, and the `_slices` that each needs.
+def hot_keys(key_rows: DataFrame, least_rows: int = 100) -> DataFrame | None:
+    """The keys with more rows than one slice of a shuffle should get, with the `_slices` each needs; or None.
 
     The shuffle has a fixed number of slices, and fewer keys than that can overfill one. The result is
-    thus complete, and bounded by the session's partition count whatever the size of the data.
+    thus bounded by the session's partition count, whatever the size of the data.
     """
-    slices = _SLICES_PER_PARTITION * int(key_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted, seen = key_rows.groupBy(*key_rows.columns).agg(*named(_rows="count(*)")), Observation()
-    largest = counted.observe(seen, *named(rows="sum(_rows)")).orderBy(F.desc("_rows")).limit(slices).toArrow()
-    slice_rows = max(seen.get["rows"] / slices, least_rows) if len(largest) else least_rows
-    needed = np.ceil(largest["_rows"].to_numpy() / slice_rows).astype("int32")
-    return largest.drop_columns("_rows").append_column("_slices", pa.array(needed)).filter(needed > 1)
+    slices = _SLICES_PER_PARTITION * _shuffle_partitions(key_rows.sparkSession)
+    counted = key_rows.groupBy(*key_rows.columns).agg(*named(_rows="count(*)"))
+    counted, figures = checkpoint_with(counted, total="coalesce(sum(_rows), 0)", most="coalesce(max(_rows), 0)")
+    slice_rows = max(figures["total"] // slices, least_rows)
+    if figures["most"] <= slice_rows:
+        return None
+    hot = counted.where(f"_rows > {slice_rows}")
+    return hot.select(*key_rows.columns, *named(_slices=f"int(ceil(_rows / {slice_rows}))"))
 
 
 @dataclass(frozen=True)
@@ -69,26 +70,50 @@ class LookupJoin:
     @classmethod
     def choose(cls, key_rows: DataFrame, lookup_bytes: int) -> LookupJoin:
         """Choose for a lookup of the measured size; `key_rows` holds the large side's key columns."""
-        spark = key_rows.sparkSession
-        if lookup_bytes <= broadcast_limit(spark):
-            return cls(is_small=True)
-        hot = hot_keys(key_rows)
-        return cls(is_small=False, hot=spark.createDataFrame(hot) if len(hot) else None)
+        is_small = lookup_bytes <= broadcast_limit(key_rows.sparkSession)
+        return cls(is_small, None if is_small else hot_keys(key_rows))
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        keys = list(keys)
+        return self._join(self._salted(rows, keys), lookup, keys, how)
+
+    @contextmanager
+    def pinned(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield an inner join of checkpointed `rows` to any lookup, for which only the lookup moves.
+
+        The rows are partitioned once and cached. What a lost executor held is rebuilt from the checkpoint.
+        """
+        if not self.is_small:
+            placement = self._join_columns(keys)
+            rows = self._salted(rows, keys).repartition(_shuffle_partitions(rows.sparkSession), *placement)
+            rows = rows.sortWithinPartitions(*placement)
+        # Spark trusts a cache's partitioning only once the cache is filled.
+        rows.persist().count()
+        try:
+            yield lambda lookup: self._join(rows, lookup, keys, "inner")
+        finally:
+            rows.unpersist()
+
+    def _join_columns(self, keys: Sequence[str]) -> list[str]:
+        return list(keys) if self.hot is None else [*keys, "_salt"]
+
+    def _with_salt(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
         if self.hot is None:
-            return rows.join(F.broadcast(lookup) if self.is_small else lookup, keys, how)
-        hot = F.broadcast(self.hot.toDF(*keys, "_slices"))
+            return rows
+        sliced = rows.join(F.broadcast(self.hot.toDF(*keys, "_slices")), list(keys), "left")
+        return sliced.select("*", *named(_salt=salt)).drop("_slices")
+
+    def _salted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         # The task number spreads identical copies, and unlike a random salt it is the same on a retry.
         scatter = "hash(spark_partition_id(), *)"
         joins_nothing = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
         salt = f"CASE WHEN {joins_nothing} THEN {scatter} WHEN _slices > 1 THEN pmod({scatter}, _slices) ELSE 0 END"
-        salted = rows.join(hot, keys, "left").select("*", *named(_salt=salt))
-        copies = lookup.join(hot, keys, "left").select(
-            "*", *named(_salt="explode(sequence(0, coalesce(_slices, 1) - 1))")
-        )
-        return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+        return self._with_salt(rows, keys, salt)
+
+    def _join(self, salted: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        if self.is_small:
+            return salted.join(F.broadcast(lookup), list(keys), how)
+        copies = self._with_salt(lookup, keys, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+        return salted.join(copies, self._join_columns(keys), how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -98,3 +123,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     lookup, figures = checkpoint_with(lookup, size=size_in_bytes(lookup))
     return LookupJoin.choose(rows.select(*keys), figures["size"])(rows, lookup, keys, how)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -37,17 +37,17 @@ def propagate(
     values, figures = checkpoint_step(values, size=size_in_bytes(values))
     # A weightless link to itself keeps every node in the result and hands it its own last values.
     links = checkpoint(links.select("node", "other", "weight").union(values.selectExpr("node", "node", "0D")))
-    join = LookupJoin.choose(links.select("other"), figures["size"])
     update = named(
         **{name: f"{offset}D + sum(weight * {name})" for name in columns},
         **{f"{name}_before": f"max(if(node = other, {name}, NULL))" for name in columns},
     )
-    for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            values = join(links, values.selectExpr("node AS other", *columns), ["other"]).groupBy("node").agg(*update)
-        values, figures = checkpoint_step(values, error=f"coalesce({error}, 0D)")
-        if figures["error"] <= tolerance:
-            return values.select("node", *columns)
+    with LookupJoin.choose(links.select("other"), figures["size"]).pinned(links, ["other"]) as links_with:
+        for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                values = links_with(values.selectExpr("node AS other", *columns)).groupBy("node").agg(*update)
+            values, figures = checkpoint_step(values, error=f"coalesce({error}, 0D)")
+            if figures["error"] <= tolerance:
+                return values.select("node", *columns)
     raise NotConverged(f"The error is still {figures['error']} after {max_steps} steps")
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from matchflow.functions.columns import timestamp_literal
 from matchflow.layers.bronze import flatten_matches, last_scores_of, unnest_points
 from matchflow.sources.tables import Table
 from matchflow.sources.warehouse import Warehouse
@@ -36,7 +38,8 @@ def yearly_writes(warehouse: Warehouse, match_docs: DataFrame, score_docs: DataF
     years = match_docs.selectExpr("year(fetched_at) AS year").distinct().collect()
     for year in sorted(row.year for row in years):
         # Bounds on the column itself reach the Parquet scan; a filter on year() would not.
-        in_year = f"fetched_at >= TIMESTAMP_NTZ '{year:04d}-01-01' AND fetched_at < TIMESTAMP_NTZ '{year + 1:04d}-01-01'"
+        start = timestamp_literal(datetime(year, 1, 1))
+        in_year = f"fetched_at >= {start} AND fetched_at < {start} + INTERVAL 1 YEAR"
         matches = match_docs.where(in_year)
         scores = last_scores_of(matches, score_docs.where(in_year), ["doc_seq"], "fetched_at")
         batch = f"fetched_in_{year}"

@@ -1,4 +1,4 @@
-"""Rewriting the point table: without its repeats, or in playing order."""
+"""Rewriting tables: in fewer files, without repeated points, or in playing order."""
 
 from __future__ import annotations
 
@@ -9,9 +9,16 @@ from matchflow.operators.joins import lookup_join
 from matchflow.operators.latest import latest
 from matchflow.operators.sequences import number_marked, sort_and_mark
 from matchflow.schemas import POINT_KEY
+from matchflow.sources.tables import Table
 from matchflow.sources.warehouse import Warehouse
 
 
+def repack(table: Table) -> None:
+    """Rewrite the small files that appends and streams leave as evenly sized ones. Rows and progress stay."""
+    current = table.version()
+    table.replace(table.read(current).hint("rebalance"), current.progress)
+
+
 def compact_points(warehouse: Warehouse) -> None:
     """Keep only the newest bronze row of each point position, with the number of `copies` it had."""
     table = warehouse.bronze_points

@@ -23,7 +23,7 @@ from matchflow.session import run_together
 from matchflow.settings import FIXED_RUN, DateWindow, RunSettings
 from matchflow.sources.database import DatabaseTable
 from matchflow.sources.datasets import read_bronze, read_dataset, read_datasets
-from matchflow.sources.feeds import MATCH_FEED, PLAYER_FEED, SCORE_FEED
+from matchflow.sources.feeds import ALL_FEEDS, MATCH_FEED, SCORE_FEED
 from matchflow.sources.players import player_profiles
 from matchflow.sources.reports import read_report
 from matchflow.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def players_load(spark: SparkSession, data_dir: str, settings: RunSettings = FIX
 
 def validate_payloads(spark: SparkSession, data_dir: str, settings: RunSettings = FIXED_RUN) -> DataFrame:
     """Check every landed file of the three feeds; one verdict per file."""
-    files = {feed: read_dataset(spark, data_dir, f"{feed.name}_files") for feed in (MATCH_FEED, SCORE_FEED, PLAYER_FEED)}
+    files = {feed: read_dataset(spark, data_dir, f"{feed.name}_files") for feed in ALL_FEEDS}
     return ingest.validate_files(Warehouse.scratch(spark), files, settings)
 
 
@@ -245,7 +245,8 @@ def database_round_trip(spark: SparkSession, data_dir: str, cut: datetime = NEW_
     early, late = _split_by_load_time(read_dataset(spark, data_dir, "bronze_matches"), cut)
     table.write(early)
     table.write(late, append=True)
-    as_table, by_query = table.read(spark, split_by="id"), table.query(spark, f"SELECT * FROM {table.full_name}")
+    as_table = table.read(spark, split_by="id")
+    by_query = table.query(spark, f"SELECT * FROM {table.full_name}", split_by="id")
     checksums = run_together(spark, lambda: _checksum(as_table), lambda: _checksum(by_query))
     if checksums[0] != checksums[1]:
         raise RuntimeError(f"{table.full_name} reads differently as a table and by query")
@@ -267,4 +268,4 @@ def _count_rows(**keys: DataFrame) -> DataFrame:
 
 
 def _checksum(rows: DataFrame) -> tuple:
-    return tuple(rows.selectExpr("count(*)", "sum(decimal(hash(to_json(struct(*)))))").first())
+    return tuple(rows.selectExpr("count(*)", "sum(hash(to_json(struct(*))))").first())

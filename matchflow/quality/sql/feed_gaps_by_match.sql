@@ -1,6 +1,7 @@
 -- uses: entries
 WITH compared AS (
-    SELECT *, lag(point_score_start) OVER (PARTITION BY match_id, set_number, game_number ORDER BY point_number) AS before
+    SELECT *,
+           lag(point_score_start) OVER (PARTITION BY match_id, set_number, game_number ORDER BY point_number) AS before
     FROM entries
 ), sets AS (
     SELECT match_id, set_number, count(*) AS n, count(*) FILTER (point_score_start = before) AS repeated,

@@ -41,7 +41,7 @@ def quality_report(matches: DataFrame, points: DataFrame) -> DataFrame:
         .groupBy("match_id")
         .agg(*totals("point_rows", *point_checks))
     )
-    checked = {**dict.fromkeys(match_checks, "match_rows"), **dict.fromkeys([*point_checks, "orphan_point"], "point_rows")}
+    checked = dict.fromkeys(match_checks, "match_rows") | dict.fromkeys([*point_checks, "orphan_point"], "point_rows")
     lines = ", ".join(f"'{check}', {rows}, {check}" for check, rows in checked.items())
     return (
         by_match.join(points_by_match, "match_id", "full")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from matchflow.functions.columns import named
 from matchflow.settings import SettingsError
@@ -83,28 +83,23 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
         """The whole table, read over several connections if `split_by` names an integer column."""
-        reader = self._reader(spark).option("dbtable", self.full_name)
-        if split_by:
-            bounds = f'SELECT min("{split_by}") AS low, max("{split_by}") AS high FROM {self.full_name}'
-            low, high = self.query(spark, bounds).first()
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
-                )
-        return reader.load()
-
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a query that the database runs itself."""
-        return self._reader(spark).option("query", sql).load()
+        return self._scan(spark, self.full_name, split_by)
+
+    def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
+        """The result of a query that the database runs itself; `split_by` is as for `read`."""
+        return self._scan(spark, f"({sql}) selected", split_by)
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
+    def _scan(self, spark: SparkSession, source: str, split_by: str | None = None) -> DataFrame:
+        # Ids come in clumps, so equal ranges would leave nearly all rows to one connection.
+        shares = [f'ABS(MOD(COALESCE("{split_by}", 0), {self.connections})) = {n}' for n in range(self.connections)]
         # Derby stores text as CLOB, which it cannot compare.
-        return spark.read.format("jdbc").options(
-            url=self.url, preferTimestampNTZ=True, fetchsize=10_000, pushDownPredicate=not self._is_derby, **self.login
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": str(not self._is_derby)}
+        return spark.read.jdbc(
+            self.url, source, predicates=shares if split_by else None, properties={**options, **self.login}
         )
 
     def _move_statements(self, spark: SparkSession, side_table: str, append: bool) -> list[str]:
@@ -113,7 +108,7 @@ class DatabaseTable:
             return [rename.format(side_table, self.name)]
         if not append:
             return [f"DROP TABLE {self.full_name}", rename.format(side_table, self.name)]
-        names = self._reader(spark).option("dbtable", side_table).load().columns
+        names = self._scan(spark, side_table).columns
         columns = ", ".join('"' + name.replace('"', '""') + '"' for name in names)
         return [f"INSERT INTO {self.full_name} ({columns}) SELECT {columns} FROM {side_table}"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from matchflow import schemas
 from matchflow.functions.columns import named
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw')"
+_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw'"
 _END_MARK = '{"end_of_landed_body":true}'
 _FAULTS_NAMED = 20
 
@@ -32,6 +32,7 @@ class Feed:
 MATCH_FEED = Feed("match", ("matches", "data"), f"STRUCT<{schemas.MATCH_DOCUMENT}>")
 SCORE_FEED = Feed("score", ("matches", "data"), f"STRUCT<{schemas.SCORE_DOCUMENT}>")
 PLAYER_FEED = Feed("player", ("data",), "VARIANT")
+ALL_FEEDS = (MATCH_FEED, SCORE_FEED, PLAYER_FEED)
 
 
 def open_files(files: DataFrame, feed: Feed) -> DataFrame:
@@ -115,7 +116,7 @@ def _spread(files: DataFrame) -> DataFrame:
 
 
 def _from_json(text: str, schema: str) -> str:
-    return f"from_json({text}, '{schema}', {_STRICT_JSON})"
+    return f"from_json({text}, '{schema}', map({_STRICT_JSON}))"
 
 
 def _array_fields(feed: Feed, element_type: str) -> str:
@@ -127,7 +128,8 @@ def _first_array(feed: Feed, envelope: str) -> str:
 
 
 def _documents_one_by_one(feed: Feed) -> str:
-    texts, values = (_first_array(feed, _from_json("body", _array_fields(feed, kind))) for kind in ("STRING", "VARIANT"))
+    texts = _first_array(feed, _from_json("body", _array_fields(feed, "STRING")))
+    values = _first_array(feed, _from_json("body", _array_fields(feed, "VARIANT")))
     if feed.document_type == "VARIANT":
         return values
     # As text, a JSON string that spells out an object looks like that object; the typed value tells.

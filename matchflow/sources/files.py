@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -23,12 +24,13 @@ class Folder:
     def exists(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def last_name(self, suffix: str) -> str | None:
-        """The greatest file name with the suffix, if there is one."""
-        if not self.exists():
-            return None
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return max((name for name in names if name.endswith(suffix)), default=None)
+    def names(self) -> Iterator[str]:
+        """The names in the folder, greatest first; if the path is a file, its own name."""
+        if self._system.exists(self._path):
+            # Unlike a plain listing, a glob comes sorted, so only the names asked for leave the JVM.
+            literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+            statuses = self._system.globStatus(self._new_path(f"{literal_path}/*" if self.exists() else literal_path))
+            yield from (statuses[place].getPath().getName() for place in reversed(range(len(statuses))))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from matchflow.functions.columns import named, quoted
+from matchflow.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
+_PART_OF_A_REPORT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 _CSV_FORMAT = {
     "header": "true",
     "escape": '"',
@@ -23,7 +26,10 @@ _CSV_FORMAT = {
 
 
 def write_report(rows: DataFrame, folder: str) -> None:
-    """Replace the report in `folder`. Null and NaN both become an empty cell."""
+    """Replace the report in `folder`, which must hold nothing else. Null and NaN become an empty cell."""
+    for name in Folder(rows.sparkSession, folder).names():
+        if not _PART_OF_A_REPORT.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of a report")
     cells = {
         column.name: f"nanvl({quoted(column.name)}, NULL)"
         if isinstance(column.dataType, DoubleType | FloatType)

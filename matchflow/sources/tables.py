@@ -66,8 +66,10 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the current one."""
-        name = self._versions.last_name(".json") if number is None else _version_name(number)
-        return Version() if name is None or number == 0 else Version(**json.loads(self._versions.read_text(name)))
+        if number is None:
+            published = (name for name in self._versions.names() if name.endswith(".json"))
+            number = int(next(published, "0").removesuffix(".json"))
+        return Version(**json.loads(self._versions.read_text(_version_name(number)))) if number else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -130,7 +132,8 @@ class Table:
             return
         dropped = _files_of(self.read(current).where(condition).select("_metadata.file_path"))
         kept = self._read_files(self._schema_of(current), dropped).where(f"({condition}) IS NOT TRUE")
-        self._publish_change(current, self.write_draft(kept.unionByName(rows, True)), dropped, None)
+        draft = self.write_draft(kept.unionByName(rows, allowMissingColumns=True))
+        self._publish_change(current, draft, dropped, progress=None)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
         """Swap all stored rows of the distinct, non-null `keys` for `rows`, rewriting only their files."""
@@ -143,7 +146,8 @@ class Table:
         join = LookupJoin.choose(stored.select(*keys.columns), figures["size"])
         dropped = _files_of(join(stored.select(*keys.columns, "_metadata.file_path"), keys, keys.columns, "semi"))
         kept = join(self._read_files(stored.schema, dropped), keys, keys.columns, "anti")
-        self._publish_change(current, self.write_draft(kept.unionByName(rows, True)), dropped, progress)
+        draft = self.write_draft(kept.unionByName(rows, allowMissingColumns=True))
+        self._publish_change(current, draft, dropped, progress)
 
     def _publish_change(self, base: Version, draft: Draft, dropped: Iterable[str], progress: Progress | None) -> None:
         schema = StructType.fromJson(base.schema) if base.schema else draft.schema

@@ -23,7 +23,8 @@ CALLS = ["0", "15", "30", "40", "A"]
 
 def arrow_table(ddl: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -66,7 +67,8 @@ def file_rows(*bodies, first_id: int = 1) -> list[dict]:
     rows = []
     for file_id, body in enumerate(bodies, first_id):
         body = {"data": body} if isinstance(body, list) else body
-        rows.append({"file_id": file_id, "landed_at": LOADED, "body": json.dumps(body) if isinstance(body, dict) else body})
+        text = json.dumps(body) if isinstance(body, dict) else body
+        rows.append({"file_id": file_id, "landed_at": LOADED, "body": text})
     return rows
 
 

@@ -24,7 +24,8 @@ GAME_SCORES = [
     *["5 - 3 - 0", "4 -", "+5-4", "5 – 4", "3:2", "", None],
 ]
 POINT_SCORES = [
-    *["40:0", "0:40", "40:40", "A:40", "40:A", "A:A", "A:0", "30-40", " 40 : 15\n", "6-5", "5:6", "6-6", "06-6", "9:10"],
+    *["40:0", "0:40", "40:40", "A:40", "40:A", "A:A", "A:0", "30-40", " 40 : 15\n", "6-5", "5:6", "6-6"],
+    *["06-6", "9:10"],
     *["40:", "40: ", ":", "nan:15", "a:40", "１５:０", "15:0:0", "+7-0", "40 :0", "40:0 ", "x" * 3000, "", None],
 ]
 MOMENTS = [
@@ -85,7 +86,7 @@ def _bronze_matches(rng: random.Random) -> list[dict]:
     rows = [
         match_row(
             _match_id(rng) if rng.random() < 0.4 else rng.randrange(900),
-            rng.choice([rng.sample(NAMES, 4), rng.choices(NAMES, k=4), rng.sample(NAMES[:7], 4), ["Bo", "Cy", "Di", "Ed"]]),
+            rng.choice([rng.sample(NAMES, 4), rng.choices(NAMES, k=4), rng.sample(NAMES[:7], 4), NAMES[4:8]]),
             played_at=rng.choice(DAYS),
             category=rng.choice(CATEGORIES),
             round_name=rng.choice(["Finals", "finals", "League", None]),
@@ -107,7 +108,7 @@ def _bronze_points(rng: random.Random) -> list[dict]:
         rows += play_match(match_id, random.Random(0))[0]
     rows.append(point_row(5002, 1, 1, 1, None, "0:0", MOMENTS[-1]))
     for _ in range(2500):
-        place = rng.choice([-1, 0, 1, 1, 2, 2, 3, 5]), rng.choice([-3, 1, 2, 13, 2**31 - 1]), rng.choice([-1, 1, 2, 3, 65])
+        place = [*map(rng.choice, ([-1, 0, 1, 1, 2, 2, 3, 5], [-3, 1, 2, 13, 2**31 - 1], [-1, 1, 2, 3, 65]))]
         rows.append(point_row(_match_id(rng), *place, rng.choice(GAME_SCORES), rng.choice(POINT_SCORES), _moment(rng)))
     return _with_copies(rng, rows, ("match_id", "set_number", "game_number", "point_number", "created_at"))
 
@@ -118,7 +119,9 @@ def _match_document(rng: random.Random) -> dict:
         player_id = rng.randrange(8) if rng.random() < 0.6 else rng.randrange(5000)
         return {"id": _sometimes_none(rng, player_id), "name": rng.choice(NAMES), "side": side}
 
-    previous = rng.choice([f"/v1/matches/{rng.randrange(-2, 125)}"] * 12 + ["/v1/matches/07", "/v1/matches/ 7", "7", None])
+    broken_links = ["/v1/matches/07", "/v1/matches/ 7", "7", None]
+    previous = rng.choice([f"/v1/matches/{rng.randrange(-2, 125)}"] * 12 + broken_links)
+    team_sizes = (0, 1, 3, *[2] * 12)
     return {
         "id": _match_id(rng),
         "category": rng.choice(CATEGORIES),
@@ -130,7 +133,7 @@ def _match_document(rng: random.Random) -> dict:
         "winner": rng.choice(["team_1", "team_1", "team_2", "team_2", "withheld", None]),
         "started_time": rng.choice(["10:00", "10:00", "11:00", "11:30", "23:59", "00:00", "24:00", "9:00", None]),
         "duration": rng.choice(DURATIONS),
-        "players": _sometimes_none(rng, {team: _some(rng, player, (0, 1, 3, *[2] * 12)) for team in ("team_1", "team_2")}),
+        "players": _sometimes_none(rng, {team: _some(rng, player, team_sizes) for team in ("team_1", "team_2")}),
         "connections": _sometimes_none(rng, {"tournament": rng.choice([*"aaaaab", "", None]), "prev": previous}),
     }
 
@@ -155,8 +158,9 @@ def _player_document(rng: random.Random) -> dict:
 
 
 def _crawled_player(rng: random.Random) -> dict:
+    profile = {"height_cm": rng.choice([170, 1.7, "tall", None]), "origin": {"town": "Å/B"}}
     extras = {
-        "profile": rng.choice([{"height_cm": rng.choice([170, 1.7, "tall", None]), "origin": {"town": "Å/B"}}, {}, "none"]),
+        "profile": rng.choice([profile, {}, "none"]),
         "aliases": rng.choice([["x", None], [], None]),
         "Name": "other case",
         'odd "key" `[0]?': {"a": {"b": {"c": {"d": {"e": {"f": {"g": {"h": rng.choice([True, [{"i": 1}]])}}}}}}}},
@@ -165,14 +169,14 @@ def _crawled_player(rng: random.Random) -> dict:
 
 
 def _delivered(rng: random.Random, make, count: int) -> list[dict]:
-    return [{"doc_seq": doc_seq, "fetched_at": _moment(rng), **make(rng)} for doc_seq in rng.sample(range(-9, 9999), count)]
+    return [{"doc_seq": seq, "fetched_at": _moment(rng), **make(rng)} for seq in rng.sample(range(-9, 9999), count)]
 
 
 def _files(rng: random.Random, make, keys: list[str]) -> list[dict]:
-    bodies = [
-        json.dumps({rng.choice(keys): [make(rng) for _ in range(10)]}, indent=rng.choice([None, 1]), ensure_ascii=ascii_only)
-        for ascii_only in [True, False] * 15
-    ]
+    bodies = []
+    for ascii_only in [True, False] * 15:
+        envelope = {rng.choice(keys): [make(rng) for _ in range(10)]}
+        bodies.append(json.dumps(envelope, indent=rng.choice([None, 1]), ensure_ascii=ascii_only))
     if "matches" in keys:
         bodies.append('{"matches": [{"id": "7"}, {"id": 1.5}, {"id": true}, {"round": "x", "sets": "x", "id": 8}]}')
     bodies += BAD_BODIES

@@ -18,7 +18,7 @@ OPTIONS = {command.name: command.options for command in COMMANDS}
 def run(spark, warehouse, tmp_path):
     """Run a command with whichever of the usual paths it takes."""
     match = {"id": 1, "category": "men", "played_at": "2024-12-31", "status": "finished", "duration": "01:10"}
-    documents = {"match": match, "score": {"id": 1, "sets": one_game("0:0", "15:0")}, "player": {"id": 5, "name": "Ana"}}
+    documents = {"match": match, "score": {"id": 1, "sets": one_game("0:0", "15:0")}, "player": {"id": 5}}
     usual = {"--warehouse": warehouse.root, "--run-time": "2025-01-01", "--data-dir": str(tmp_path)}
     for feed, document in documents.items():
         (tmp_path / feed).mkdir()
@@ -72,10 +72,17 @@ def test_a_table_goes_to_the_database_and_comes_back(run, warehouse, monkeypatch
     assert run("ingest") == run("to-database", "--table=bronze/fact_point") == SUCCEEDED
     stored = warehouse.bronze_points.read()
     assert run("from-database", "--table=bronze/fact_point", "--split-by=match_id") == SUCCEEDED
-    assert run("from-database", "--table=bronze/fact_point", "--append", "--sql=SELECT * FROM bronze.fact_point") == SUCCEEDED
+    by_query = "--sql=SELECT * FROM bronze.fact_point"
+    assert run("from-database", "--table=bronze/fact_point", "--append", by_query) == SUCCEEDED
     assert_rows(warehouse.bronze_points.read(), stored.union(stored))
 
 
+def test_repacking_keeps_rows_and_progress(run, warehouse):
+    assert run("ingest") == run("load-archive") == run("repack", "--table=bronze/fact_point") == SUCCEEDED
+    assert run("load-archive") == SUCCEEDED
+    assert len(warehouse.bronze_points.version().files) == 1 and warehouse.bronze_points.read().count() == 4
+
+
 def test_a_query_writes_its_result_but_never_over_another(spark, run, tmp_path):
     arguments = "query", "--name=set_results", f"--output={tmp_path}/result"
     assert (run(*arguments), run(*arguments)) == (SUCCEEDED, FAILED)

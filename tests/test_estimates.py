@@ -34,7 +34,8 @@ def test_active_players(spark, data_dir):
 
 def test_active_players_beyond_what_a_sketch_counts_exactly(spark):
     names = (f"concat('{column}', id) AS {column}" for column in NAME_COLUMNS)
-    matches = spark.range(100_000).selectExpr("'men' AS category", "concat('2024-0', id % 2 + 1, '-01') AS played_at", *names)
+    day = "concat('2024-0', id % 2 + 1, '-01') AS played_at"
+    matches = spark.range(100_000).selectExpr("'men' AS category", day, *names)
     january, february = sorted(rows_of(players.active_players(matches)))
     assert math.isclose(january[2], 200_000, rel_tol=0.03) and math.isclose(february[3], 400_000, rel_tol=0.03)
 

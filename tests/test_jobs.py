@@ -23,7 +23,8 @@ LATER = datetime(2024, 9, 1)
 
 @pytest.fixture
 def clean_files(spark):
-    matches = [{"id": 1, "category": "men", "played_at": "2024-12-31"}, {"id": 2, "category": "men", "played_at": "2024-12-30"}]
+    days = {1: "2024-12-31", 2: "2024-12-30"}
+    matches = [{"id": match_id, "category": "men", "played_at": day} for match_id, day in days.items()]
     scores = [{"id": 1, "sets": one_game("0:0", "15:0")}, {"id": 2, "sets": one_game("0:0")}]
     return landed(spark, matches), landed(spark, scores)
 
@@ -139,7 +140,8 @@ def test_catch_up_rebuilds_only_changed_matches(spark, warehouse, stop_before_pu
     expected = [(1, LATER, False), (1, LATER, True), (2, FIXED_RUN.run_time, False)]
     assert_rows(silver.read().select("match_id", "created_at", "is_match_point"), expected)
 
-    upserts.merge_points(warehouse, frame(spark, "score_docs", [{"doc_seq": 1, "fetched_at": LATER, "id": 2, "sets": []}]))
+    withdrawal = {"doc_seq": 1, "fetched_at": LATER, "id": 2, "sets": []}
+    upserts.merge_points(warehouse, frame(spark, "score_docs", [withdrawal]))
     refine.catch_up_points(warehouse, second_run)
     assert_rows(silver.read(), refine_points(bronze.read(), second_run))
 
@@ -148,7 +150,8 @@ def test_backfill_leaves_other_days_and_files_alone_and_can_be_repeated(spark, w
     days = ["2024-04-30", "2024-05-09", "2024-05-10", "2024-05-31", "2024-05-32", "2024-06-01", "2024-07-01", None]
     matches = frame(spark, "bronze_matches", [match_row(number, played_at=day) for number, day in enumerate(days)])
     refine.load_silver_matches(warehouse, matches, replace(FIXED_RUN, run_time=LOADED))
-    outside = {name for name in warehouse.silver_matches.version().files if "2024-05" not in name and "2024-06" not in name}
+    files = warehouse.silver_matches.version().files
+    outside = {name for name in files if "2024-05" not in name and "2024-06" not in name}
     for _ in range(2):
         window = DateWindow(date(2024, 5, 10), date(2024, 6, 1))
         refine.backfill_matches(warehouse, matches.where("id <> 5"), window, replace(FIXED_RUN, run_time=LATER))

@@ -108,7 +108,8 @@ def test_every_stored_name_gets_one_person(spark, data_dir):
 def test_identities_of_held_out_documents(spark, sample_dir):
     documents, players = read_datasets(spark, sample_dir, "match_docs", "player_docs")
     held_out = documents.where("pmod(hash(id), 2) = 0")
-    truth = held_out.selectExpr("id AS match_id", "inline(flatten(array_compact(array(players.team_1, players.team_2))))")
+    listed = "flatten(array_compact(array(players.team_1, players.team_2)))"
+    truth = held_out.selectExpr("id AS match_id", f"inline({listed})")
     true_ids = {(row.match_id, row.name): row.id for row in truth.collect() if row.id}
     resolved = resolve_identities(
         flatten_matches(held_out, created_at="fetched_at"), documents.where("pmod(hash(id), 2) = 1"), players

@@ -50,7 +50,7 @@ def test_lookup_join_spreads_identical_copies(spark, skewed, no_broadcast, tasks
     lookup = spark.range(997).selectExpr("id AS key", "id AS detail")
     assert largest_task_share(rows.join(lookup, "key", "left")) > 0.5
     assert largest_task_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
-    assert len(hot_keys(rows.select("key"))) == 1
+    assert hot_keys(rows.select("key")).count() == 1
 
 
 def test_sorting_spreads_identical_copies(skewed, tasks_kept_apart):
@@ -99,6 +99,7 @@ def test_roots_of_long_chains_loops_and_dangling_links(spark):
     found = find_roots(frame(spark, "node BIGINT, parent BIGINT", [*chain, *loops, (3000, None)]))
     expected = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in loops]
     assert_rows(found, [*expected, (3000, 3000, 0)])
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
 
 def test_overlapping_pairs_equal_brute_force(spark):

@@ -33,9 +33,9 @@ def test_imputed_durations_cover_every_match_with_points(spark, data_dir):
     with_points = {row["match_id"] for row in defined_rows(data_dir, "set_results")}
     expected = []
     for match in defined_rows(data_dir, "current_matches"):
-        plausible = 1 <= (match["duration_minutes"] or 0) <= 300
+        recorded = match["duration_minutes"] if 1 <= (match["duration_minutes"] or 0) <= 300 else None
         if match["id"] in with_points:
-            expected.append((match["id"], match["duration_minutes"] if plausible else None, plausible and is_early(match)))
+            expected.append((match["id"], recorded, recorded is not None and is_early(match)))
     result = queries.impute_durations(spark, data_dir)
     assert_rows(result.select("id", "recorded_minutes", "is_training"), expected)
     rows = result.toPandas()
@@ -53,7 +53,7 @@ def test_imputed_durations_beat_the_mean_and_ignore_later_durations(spark, sampl
 
     altered = matches.withColumn("duration", F.expr("if(played_at >= '2024-07-01', '04:44', duration)"))
     blind = predictions.impute_durations(altered, points, TRAINING_CUT)
-    assert_rows(blind.selectExpr("id", "round(predicted_minutes, 3)"), result.selectExpr("id", "round(predicted_minutes, 3)"))
+    assert_rows(*(run.selectExpr("id", "round(predicted_minutes, 3)") for run in (blind, result)))
 
 
 @pytest.mark.parametrize(("cut", "predicted"), [(date(2020, 1, 1), None), (TRAINING_CUT, 60.0)])
@@ -61,7 +61,8 @@ def test_durations_with_one_training_match_or_none(spark, cut, predicted):
     matches = frame(spark, "bronze_matches", [match_row(1, duration="1:00"), match_row(2)])
     points = frame(spark, "bronze_points", [point_row(match_id, 1, 1, 1, None, None) for match_id in (1, 2)])
     result = predictions.impute_durations(matches, points, cut)
-    assert_rows(result.select("id", "predicted_minutes", "filled_minutes"), [(1, predicted, 60.0), (2, predicted, predicted)])
+    expected = [(1, predicted, 60.0), (2, predicted, predicted)]
+    assert_rows(result.select("id", "predicted_minutes", "filled_minutes"), expected)
 
 
 def test_live_probability_covers_every_entry(spark, data_dir):
@@ -151,7 +152,8 @@ def test_planted_matches_rank_as_most_suspicious(spark):
         rows, result = play_match(match_id, rng, planted or (lambda set_number, usual=usual: usual))
         matches.append(match_row(match_id, [f"a{one}", f"b{one}", f"a{two}", f"b{two}"], **result))
         points += rows
-    ranked = anomalies.suspicious_matches(frame(spark, "bronze_matches", matches), frame(spark, "bronze_points", points))
+    bronze = frame(spark, "bronze_matches", matches), frame(spark, "bronze_points", points)
+    ranked = anomalies.suspicious_matches(*bronze)
     top = {row.match_id: row for row in ranked.where("rank <= 2").collect()}
     assert set(top) == {150, 151}
     assert top[150].reason == "strength" and top[150].expected_share > 0.6 and top[151].reason == "swing"

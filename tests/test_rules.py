@@ -79,16 +79,13 @@ def after_sets(match_id, sets, games, points):
 
 
 def test_team_sides(spark):
-    documents = [
-        {
-            "id": number,
-            "players": {"team_1": [{"name": p.split("/")[0] or None, "side": p.split("/")[1] or None} for p in team.split()]},
-        }
-        for number, team in enumerate(TEAMS)
-    ]
+    def players(team: str) -> list[dict]:
+        return [{"name": name or None, "side": side or None} for name, side in (p.split("/") for p in team.split())]
+
+    documents = [{"id": number, "players": {"team_1": players(team)}} for number, team in enumerate(TEAMS)]
     flat = flatten_matches(frame(spark, "match_docs", [*documents, {"id": -1}]))
-    expected = [(number, *names, None) for number, names in enumerate(TEAMS.values())]
-    assert_rows(flat.select("id", "team_1_backhand", "team_1_drive", "team_2_drive"), [*expected, (-1, None, None, None)])
+    expected = [(number, *names, None) for number, names in enumerate(TEAMS.values())] + [(-1, None, None, None)]
+    assert_rows(flat.select("id", "team_1_backhand", "team_1_drive", "team_2_drive"), expected)
 
 
 def test_durations(spark):
@@ -110,10 +107,9 @@ def test_set_winners(spark):
 def test_flags_and_that_every_match_starts_level(spark):
     rows = [row for match_id, case in enumerate(POINTS) for row in after_sets(match_id, *case[:3])]
     refined = refine_points(frame(spark, "bronze_points", rows), FIXED_RUN).where("set_number = 9").orderBy("match_id")
-    assert [
-        ((row.set_score_team_1, row.set_score_team_2), "".join(flag[0] for flag in FLAGS if row[f"is_{flag}"] is not False))
-        for row in refined.collect()
-    ] == [(sets, flags) for sets, _, _, flags in POINTS]
+    for row, (sets, _, _, flags) in zip(refined.collect(), POINTS, strict=True):
+        assert (row.set_score_team_1, row.set_score_team_2) == sets
+        assert [row[f"is_{flag}"] for flag in FLAGS] == [flag[0] in flags for flag in FLAGS], row
 
 
 def test_best_of_five_needs_two_sets_in_hand(spark):

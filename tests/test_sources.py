@@ -18,7 +18,7 @@ from tests.builders import frame, landed
 from tests.compare import assert_rows
 
 ROWS = "id BIGINT, text STRING"
-AWKWARD_TEXTS = [" padded ", "a,b", 'say "so"', '"', "two\nlines", "a\r\nb", "\r", "back\\slash\\", "#é😀", "null", "nan"]
+AWKWARD_TEXTS = [" padded ", "a,b", 'say "so"', '"', "a\nb", "a\r\nb", "\r", "back\\slash\\", "#é😀", "null", "nan"]
 
 
 def failing_rows(spark):
@@ -95,6 +95,14 @@ def test_report_keeps_text_blanks_missing_values_and_replaces_the_last(spark, tm
     assert text.startswith("text,number\n") and text.endswith("\n,1.0\nx,\ny,\n")
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_a_report_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_report(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_database_replaces_whatever_was_there_and_appends(spark):
     table = DatabaseTable.from_session(spark, "layer", "texts")
     schema, moment = f"{ROWS}, moment TIMESTAMP_NTZ", datetime(2024, 3, 10, 2, 30, 0, 123456)
@@ -127,7 +135,8 @@ def test_database_settings_are_checked_first_and_never_shown():
 
 
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
-    documents = [{"round": "one", "players": 5, "id": 1, "score": {"sets": [6, 4]}}, {"id": "2"}, 7, {"id": 3, "round": 2}]
+    mistyped = {"round": "one", "players": 5, "id": 1, "score": {"sets": [6, 4]}}
+    documents = [mistyped, {"id": "2"}, 7, {"id": 3, "round": 2}]
     decoded = feeds.decode(landed(spark, documents, '{"data": [{"id": 4, "round": NaN}]}'), feeds.MATCH_FEED)
     accepted = feeds.documents_of(decoded).select("position", "id", "round", "score")
     assert_rows(accepted, [(1, 1, None, '{"sets":[6,4]}'), (4, 3, 2, None)])
@@ -154,7 +163,8 @@ def test_undeclared_records_get_a_typed_column_for_every_leaf(spark):
     }
     expected = [(1, "1", [1, 2], None), (2, "x", None, ['{"k":1}']), (3, None, None, None)]
     assert_rows(flat.select("id", "mixed", "`a.b.c`", "list"), expected)
-    assert_rows(player_profiles(flat).select("id", "name", "aliases"), [(1, None, None), (2, None, ["Al"]), (3, None, None)])
+    profiles = player_profiles(flat).select("id", "name", "aliases")
+    assert_rows(profiles, [(1, None, None), (2, None, ["Al"]), (3, None, None)])
 
 
 def test_records_with_data_in_their_keys_are_refused(spark, monkeypatch):
