@@ -15,7 +15,7 @@ from matchflow.layers.results import dated_results, decided_matches, winners_and
 from matchflow.operators.checkpoints import checkpoint, checkpoint_step
 from matchflow.operators.graphs import connected_components, describe_groups, number_nodes
 from matchflow.operators.joins import LookupJoin, lookup_join, size_in_bytes
-from matchflow.operators.solvers import maximise, propagate
+from matchflow.operators.solvers import STATE_ROW_BYTES, maximise, propagate
 from matchflow.sources.files import staging_area
 
 ELO_START = 1500.0
@@ -86,13 +86,13 @@ def pair_strengths(matches: DataFrame, tolerance: float = 0.008) -> DataFrame:
     )
     pairs, meetings = number_nodes(meetings, matches="sum(matches)", wins="sum(wins)")
     meetings = checkpoint(meetings)
-    numbers = pairs.selectExpr("node", "0D AS x")
-    join = LookupJoin.choose(meetings.select("node"), numbers.selectExpr(size_in_bytes(numbers)).first()[0])
-    with join.pinned(meetings, ["other"]) as meetings_with:
+    join = LookupJoin.choose(meetings.select("node"), pairs.count() * STATE_ROW_BYTES)
+    with join.pinned(meetings, "other", "node") as meetings_with:
 
         def evaluate(state: DataFrame) -> DataFrame:
             strengths = state.select("node", "x")
-            return _log_posterior(state, join(meetings_with(strengths.toDF("other", "other_x")), strengths, ["node"]))
+            rated = join(meetings_with(strengths.toDF("other", "other_x")), strengths, ["node"])
+            return join(_log_posterior(rated), state, ["node"])
 
         best = maximise(pairs, evaluate, tolerance=tolerance)
     return pairs.join(best, "node").selectExpr(
@@ -100,22 +100,20 @@ def pair_strengths(matches: DataFrame, tolerance: float = 0.008) -> DataFrame:
     )
 
 
-def _log_posterior(state: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Add each pair's part of the log-posterior, and its derivatives, given both log-strengths of each meeting."""
-    evidence = (
+def _log_posterior(meetings: DataFrame) -> DataFrame:
+    """Each pair's part of the log-posterior, and its derivatives, given both log-strengths of each meeting."""
+    log_chance = "least(x - other_x, 0) - log1p(exp(-abs(x - other_x)))"
+    return (
         meetings.selectExpr("*", "1 / (1 + exp(other_x - x)) AS chance")
         .groupBy("node")
         .agg(
             *named(
-                misfit="sum(wins * (greatest(other_x - x, 0) + log1p(exp(-abs(other_x - x)))))",
-                excess_wins="sum(wins - matches * chance)",
-                information="sum(matches * chance * (1 - chance))",
+                gain=f"sum(wins * ({log_chance})) - max(x * x) / 2",
+                slope="sum(wins - matches * chance) - max(x)",
+                bend="sum(matches * chance * (1 - chance)) + 1",
             )
         )
     )
-    return state.join(evidence, "node").selectExpr(
-        "*", "-misfit - x * x / 2 AS gain", "excess_wins - x AS slope", "information + 1 AS bend"
-    )
 
 
 def player_prestige(matches: DataFrame, tolerance: float = 0.0009) -> DataFrame:

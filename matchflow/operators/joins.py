@@ -24,6 +24,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A hot key is cut into slices this many times smaller than an average shuffle partition, so that a
 # few slices may land together without making a straggler.
 _SLICES_PER_PARTITION = 4
+_LEAST_ROWS_PER_TASK = 25_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -77,21 +78,22 @@ class LookupJoin:
         return self._join(self._salted(rows, keys), lookup, keys, how)
 
     @contextmanager
-    def pinned(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """Yield an inner join of checkpointed `rows` to any lookup, for which only the lookup moves.
+    def pinned(self, links: DataFrame, key: str, group_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield an inner join of a graph's checkpointed `links` to any lookup, for which only the lookup moves.
 
-        The rows are partitioned once and cached. What a lost executor held is rebuilt from the checkpoint.
+        The links are partitioned once and cached; what a lost executor held is rebuilt from the checkpoint.
+        If the lookup is small, so is every node's neighbourhood, and the links are placed for the
+        aggregation by their other end instead.
         """
-        if not self.is_small:
-            placement = self._join_columns(keys)
-            rows = self._salted(rows, keys).repartition(_shuffle_partitions(rows.sparkSession), *placement)
-            rows = rows.sortWithinPartitions(*placement)
+        placement = [group_by] if self.is_small else self._join_columns([key])
+        tasks = min(_shuffle_partitions(links.sparkSession), links.count() // _LEAST_ROWS_PER_TASK + 1)
+        placed = self._salted(links, [key]).repartition(tasks, *placement).sortWithinPartitions(*placement)
         # Spark trusts a cache's partitioning only once the cache is filled.
-        rows.persist().count()
+        placed.persist().count()
         try:
-            yield lambda lookup: self._join(rows, lookup, keys, "inner")
+            yield lambda lookup: self._join(placed, lookup, [key], "inner")
         finally:
-            rows.unpersist()
+            placed.unpersist()
 
     def _join_columns(self, keys: Sequence[str]) -> list[str]:
         return list(keys) if self.hot is None else [*keys, "_salt"]

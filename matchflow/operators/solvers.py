@@ -17,6 +17,9 @@ _REMEMBERED_STEPS = 3
 # Sums of many doubles differ by about this share from one order of addition to the next.
 _ROUNDING_NOISE = 1e-12
 
+# The most memory that one node takes in the rows that `maximise` hands to its function.
+STATE_ROW_BYTES = 8 * (12 + 2 * _REMEMBERED_STEPS)
+
 
 class NotConverged(RuntimeError):
     """A solver used up its steps. It fails rather than return values that are less exact than promised."""
@@ -41,7 +44,7 @@ def propagate(
         **{name: f"{offset}D + sum(weight * {name})" for name in columns},
         **{f"{name}_before": f"max(if(node = other, {name}, NULL))" for name in columns},
     )
-    with LookupJoin.choose(links.select("other"), figures["size"]).pinned(links, ["other"]) as links_with:
+    with LookupJoin.choose(links.select("other"), figures["size"]).pinned(links, "other", "node") as links_with:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             for _ in range(_STEPS_PER_CHECKPOINT):
                 values = links_with(values.selectExpr("node AS other", *columns)).groupBy("node").agg(*update)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from matchflow import schemas
 from matchflow.functions.columns import named
+from matchflow.sources.files import spread
 
 _STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw'"
 _END_MARK = '{"end_of_landed_body":true}'
@@ -53,7 +54,7 @@ def open_files(files: DataFrame, feed: Feed) -> DataFrame:
     documents = f"""CASE WHEN is_flawless THEN {_first_array(feed, "get(parsed.items, 0)")}
                          WHEN is_json THEN {_documents_one_by_one(feed)} END"""
     return (
-        _spread(files.select("file_id", "body"))
+        spread(files.select("file_id", "body"), "file_id")
         .select("*", *named(parsed=in_one_pass))
         .select("*", *named(is_flawless=f"({is_flawless}) IS TRUE"))
         .select("*", *named(is_json=f"is_flawless OR ({is_one_value}) IS TRUE"))
@@ -109,12 +110,6 @@ def refuse_faults(faults: DataFrame) -> None:
         raise FeedError(f"{faults.count()} faults in the feed, starting with {'; '.join(first)}")
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal the files out to all cores if the scan has too few tasks: JSON packs small but parses slowly."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
-
-
 def _from_json(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', map({_STRICT_JSON}))"
 

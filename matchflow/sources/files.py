@@ -1,4 +1,4 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""Helpers around Spark's file readers and writers, for any Hadoop file system."""
 
 from __future__ import annotations
 
@@ -53,6 +53,15 @@ class Folder:
             raise FileExistsError(f"Another writer has already published {target.toString()}")
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan's rows out by `keys` if it would leave most cores idle; a large scan is left as it is.
+
+    Spark splits files by their size, and this data packs small but takes long to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def file_stream(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
     """Set a file stream to take every file once. By default Spark skips those that look a week late."""
     reader = reader.option("maxFileAge", "36500d")

@@ -10,6 +10,7 @@ from matchflow.layers.bronze import unnest_points
 from matchflow.layers.scoring import decide_sets, read_scores, wins_match
 from matchflow.schemas import FETCH_ORDER, POINT_KEY
 from matchflow.settings import BEST_OF_THREE
+from matchflow.sources.files import spread
 from matchflow.sources.merging import append_unseen, keep_latest
 from matchflow.sources.tables import Table
 from matchflow.sources.warehouse import Warehouse
@@ -57,13 +58,14 @@ def update_scoreboard(warehouse: Warehouse, score_docs: DataFrame, batch_id: int
 
 def log_new_points(warehouse: Warehouse, score_docs: DataFrame, batch_id: int) -> None:
     """Append each entry the first time any snapshot shows it; a corrected score is a new entry."""
-    append_unseen(point_log(warehouse), unnest_points(score_docs), "match_id")
+    append_unseen(point_log(warehouse), unnest_points(spread(score_docs, "doc_seq")), "match_id")
 
 
 def raise_alerts(warehouse: Warehouse, score_docs: DataFrame, batch_id: int, sets_to_win: int = BEST_OF_THREE) -> None:
     """Append one alert per match point. Each snapshot is scored alone, and no alert is ever withdrawn."""
+    documents = spread(score_docs, "doc_seq")
     entries = unnest_points(
-        score_docs, doc_seq="doc_seq", set_index="set_index", game_index="game_index", game_length="size(game.points)"
+        documents, doc_seq="doc_seq", set_index="set_index", game_index="game_index", game_length="size(game.points)"
     )
     # Only a game's last entry can decide a set, and there is no set point before five games.
     may_matter = r"point_number = game_length OR game_score_start RLIKE r'[5-9]|\d\d'"

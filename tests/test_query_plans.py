@@ -16,6 +16,7 @@ from matchflow.sources.datasets import read_bronze, read_dataset
 
 # The JVM does not compile longer methods, and interprets them many times more slowly.
 LONGEST_COMPILED_METHOD = 8000
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
@@ -79,10 +80,13 @@ def test_a_flawless_file_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(decoded).count('{"items":') == 1
 
 
-def test_pinned_rows_are_not_shuffled_again(spark, no_broadcast, plan_of):
-    rows = spark.range(10_000).selectExpr("if(id % 2 = 0, 0, id) AS key").checkpoint()
-    with LookupJoin.choose(rows, lookup_bytes=0).pinned(rows, ["key"]) as join:
-        joined = join(spark.range(10_000).toDF("key"))
-        above_the_cache = plan_of(joined, "simple").partition("InMemoryTableScan")[0]
-        assert joined.count() == 10_000
-    assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+@pytest.mark.parametrize(("lookup_bytes", "strategy"), [(0, "BroadcastHashJoin"), (2**40, "SortMergeJoin")])
+def test_pinned_links_are_not_shuffled_again(spark, plan_of, lookup_bytes, strategy):
+    links = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, id) AS other", "id AS node").checkpoint()
+    join = LookupJoin.choose(links.select("other"), lookup_bytes)
+    with join.pinned(links, "other", "node") as links_with, session_setting(spark, BROADCAST_THRESHOLD, "-1"):
+        joined = links_with(spark.range(200_000).toDF("other"))
+        step = joined.groupBy("node").count() if join.is_small else joined
+        above_the_cache = plan_of(step, "simple").partition("InMemoryTableScan")[0]
+        assert step.count() == 200_000
+    assert strategy in above_the_cache and "Exchange" not in above_the_cache
