@@ -15,7 +15,7 @@ from matchflow.layers.bronze import current_documents, current_matches, stack_ba
 from matchflow.layers.results import appearances
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.graphs import find_roots
-from matchflow.operators.joins import lookup_join
+from matchflow.operators.joins import lookup_join, never_broadcast
 from matchflow.operators.spelling import one_edit_apart
 from matchflow.schemas import NAME_COLUMNS
 
@@ -77,7 +77,7 @@ def _with_company(subjects: DataFrame, sightings: DataFrame, name: str) -> DataF
     """Each of the `subjects` with the `other` names in its match's line-up, and whether each `is_partner`."""
     on_court = sightings.selectExpr("source", "id", "team AS other_team", f"{name} AS other")
     return (
-        subjects.join(on_court, ["source", "id"])
+        subjects.join(never_broadcast(on_court), ["source", "id"])
         .where(f"other <> {name}")
         .selectExpr(*subjects.columns, "other", "other_team = team AS is_partner")
     )

@@ -16,6 +16,7 @@ from matchflow.layers.entries import latest_entries
 from matchflow.layers.scoring import read_scores
 from matchflow.models.climbs import ONLY_THE_START, anchor, anchors_among, extend, fill_steps, finish, with_anchors
 from matchflow.operators.checkpoints import checkpoint
+from matchflow.operators.joins import never_broadcast
 from matchflow.schemas import GAME_KEY, SET_KEY
 
 MOST_SETS = 3
@@ -42,7 +43,7 @@ def repair_score_sheets(matches: DataFrame, points: DataFrame) -> DataFrame:
     games = (
         fill_steps(sets.select(*SET_KEY, "anchors", "no_advantage", *named(is_over=_is_set_over("last.a", "last.b"))))
         .select(*SET_KEY, "is_over", "no_advantage", *named(game_number="a + b + 1", games_1="a", taker="winner"))
-        .join(recorded, list(GAME_KEY), "left")
+        .join(never_broadcast(recorded), list(GAME_KEY), "left")
         # After a set's last anchor comes no game, unless the record breaks off in the middle of one.
         .where("taker IS NOT NULL OR (NOT is_over AND anchors IS NOT NULL)")
     )

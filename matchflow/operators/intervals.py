@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
 from matchflow.operators.checkpoints import checkpoint_with
+from matchflow.operators.joins import never_broadcast
 
 # No two starts are further apart than this, so longer intervals need no coarser grid.
 _LONGEST_REACH = 2**50
@@ -34,7 +35,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys, *named(later_id="id", later_start="start", later_length="length", width=f"explode(array({widths}))")
     ).select("*", *named(cell="floor(later_start / width)"))
     return (
-        covered.join(starts, [*keys, "width", "cell"])
+        covered.join(never_broadcast(starts), [*keys, "width", "cell"])
         .where("(start < later_start OR (start = later_start AND id < later_id)) AND later_start - start < length")
         .select(
             *named(id_a="least(id, later_id)", id_b="greatest(id, later_id)"),

@@ -45,6 +45,11 @@ def size_in_bytes(rows: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join input that Spark would underrate: it goes by file sizes, blind to compression and explodes."""
+    return rows.hint("merge")
+
+
 def hot_keys(key_rows: DataFrame, least_rows: int = 100) -> DataFrame | None:
     """The keys with more rows than one slice of a shuffle should get, with the `_slices` each needs; or None.
 

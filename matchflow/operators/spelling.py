@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
+from matchflow.operators.joins import never_broadcast
 
 # Texts up to this length are masked one character at a time; longer ones in this many stretches.
 _STRETCHES = 32
@@ -24,7 +25,7 @@ def one_edit_apart(texts: DataFrame, known: DataFrame) -> DataFrame:
         )
     )
     return (
-        text_keys.join(known_keys.withColumnRenamed("text", "known"), "key")
+        text_keys.join(never_broadcast(known_keys.withColumnRenamed("text", "known")), "key")
         .where("levenshtein(text, known, 1) = 1")
         .select("text", "known")
         .distinct()

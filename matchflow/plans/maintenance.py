@@ -15,15 +15,14 @@ from matchflow.sources.warehouse import Warehouse
 
 def repack(table: Table) -> None:
     """Rewrite the small files that appends and streams leave as evenly sized ones. Rows and progress stay."""
-    current = table.version()
-    table.replace(table.read(current).hint("rebalance"), current.progress)
+    table.rewrite(lambda rows: rows.hint("rebalance"))
 
 
 def compact_points(warehouse: Warehouse) -> None:
     """Keep only the newest bronze row of each point position, with the number of `copies` it had."""
-    table = warehouse.bronze_points
-    compacted = latest(table.read().drop("copies"), POINT_KEY, ["created_at"], copies="count(*)")
-    table.replace(compacted, table.version().progress)
+    warehouse.bronze_points.rewrite(
+        lambda points: latest(points.drop("copies"), POINT_KEY, ["created_at"], copies="count(*)")
+    )
 
 
 def store_in_playing_order(warehouse: Warehouse, points: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from matchflow.functions.columns import listed, named
 from matchflow.functions.scores import point_count
 from matchflow.functions.teams import SIDES, name_by_position, name_by_side, name_on_side
+from matchflow.operators.joins import never_broadcast
 from matchflow.operators.sequences import Timeline
 from matchflow.schemas import FETCH_ORDER
 
@@ -76,13 +77,14 @@ def score_revisions(score_docs: DataFrame) -> DataFrame:
     that is polled without end spreads over all tasks.
     """
     order = Timeline.of(score_docs.select("id", *FETCH_ORDER), ["id"], FETCH_ORDER)
+    contents = never_broadcast(score_docs.select("doc_seq", "sets"))
     pairs = (
         order.look_back(1, previous_doc_seq="last(doc_seq)")
         .rows()
         # A first document is paired with itself, or all of them would share one null join key.
         .select("*", *named(compared_with="coalesce(previous_doc_seq, doc_seq)"))
-        .join(score_docs.selectExpr("doc_seq AS compared_with", "sets AS old_sets"), "compared_with")
-        .join(score_docs.select("doc_seq", "sets"), "doc_seq")
+        .join(contents.toDF("compared_with", "old_sets"), "compared_with")
+        .join(contents, "doc_seq")
         .select("*", *named(is_first="previous_doc_seq IS NULL", is_equal="sets <=> old_sets"))
     )
     change = """CASE WHEN previous_doc_seq IS NULL THEN 'first' WHEN removed > 0 THEN 'rewritten'

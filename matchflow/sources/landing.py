@@ -1,7 +1,7 @@
 """A folder of downloaded JSON files as a table of `file_id`, `landed_at` and `body`.
 
-`file_id` gives the order of arrival. It is the digits in the file's name, such as a sequence number or
-`matches-20250101T0300.json`, and for a name without digits the modification time in microseconds.
+`file_id` gives the order of arrival. It is the file's modification time in milliseconds, followed by the
+last six digits in its name, which order files that landed together and help to find a rejected one.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ def wrap_bare_documents(files: DataFrame) -> DataFrame:
 
 
 def _as_landed(files: DataFrame) -> DataFrame:
-    name_digits = r"regexp_replace(substring_index(path, '/', -1), r'\D', '')"
+    name_digits = r"right(concat('0', regexp_replace(substring_index(path, '/', -1), r'\D', '')), 6)"
     return files.select(
         *named(
-            file_id=f"coalesce(try_cast({name_digits} AS BIGINT), unix_micros(modificationTime))",
+            file_id=f"unix_millis(modificationTime) * 1000000 + int({name_digits})",
             landed_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
             body="string(content)",
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -124,6 +124,12 @@ class Table:
             logger.warning("No rows for %s; the table is left as it is", self.path)
         return self.read_draft(draft)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by a function of themselves, keeping the progress. Fails if they change meanwhile."""
+        current = self.version()
+        draft = self.write_draft(change(self.read(current)))
+        self._publish(Version(current.number + 1, draft.schema.jsonValue(), draft.files, current.progress))
+
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Swap the stored rows that meet a SQL condition for `rows`, rewriting only their files."""
         current = self.version()

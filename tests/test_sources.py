@@ -1,5 +1,6 @@
 """Tables, reports, databases and landed files. Texts, logins and broken payloads are made up for the test."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -63,6 +64,22 @@ def test_rows_of_another_type_cannot_be_appended(spark, warehouse):
         table.append(frame(spark, "id BIGINT, text INT", [(2, 2)]))
 
 
+def test_a_rewrite_does_not_lose_rows_that_were_appended_meanwhile(spark, warehouse):
+    table = warehouse.table("layer/rows")
+    table.replace(spark.range(2))
+    with pytest.raises(FileExistsError):
+        table.rewrite(lambda rows: table.append(spark.range(1)) or rows)
+    assert table.read().count() == 3
+
+
+def test_the_current_version_is_found_among_many(spark, warehouse):
+    table = warehouse.table("layer/rows")
+    draft = table.write_draft(spark.range(1))
+    for _ in range(25):
+        table.publish(draft)
+    assert table.version().number == 25
+
+
 def test_a_version_is_published_only_once(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")
@@ -147,9 +164,11 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
 def test_bare_documents_and_json_lines_from_a_folder(spark, tmp_path):
     (tmp_path / "match-001.json").write_text('{\n "id": 1,\n "name": "é}\\n{"\n}', encoding="utf-8")
     (tmp_path / "match-002.json").write_text('{"id": 2}\r\n\n{"id": 3}\n')
+    for path, seconds in zip(sorted(tmp_path.iterdir()), (9, 8)):
+        os.utime(path, (seconds, seconds))
     files = landing.wrap_bare_documents(landing.read_json_folder(spark, str(tmp_path)))
     documents = feeds.documents_of(feeds.decode(files, feeds.MATCH_FEED)).select("file_id", "position", "id", "name")
-    assert_rows(documents, [(1, 1, 1, "é}\n{"), (2, 1, 2, None), (2, 2, 3, None)])
+    assert_rows(documents, [(9_000_000_001, 1, 1, "é}\n{"), (8_000_000_002, 1, 2, None), (8_000_000_002, 2, 3, None)])
 
 
 def test_undeclared_records_get_a_typed_column_for_every_leaf(spark):
