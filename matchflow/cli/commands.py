@@ -148,6 +148,20 @@ def repack(job: Invocation) -> None:
     maintenance.repack(job.warehouse.table(job.options.table))
 
 
+@command("unused-files", "--warehouse", "--table")
+def unused_files(job: Invocation) -> None:
+    """List the data files that a table's current version does not need."""
+    for path in job.warehouse.table(job.options.table).unused_files():
+        print(path)
+
+
+@command("from-parquet", "--warehouse", "--table", "--append", "--input")
+def from_parquet(job: Invocation) -> None:
+    """Copy existing Parquet data into a warehouse table."""
+    table = job.warehouse.table(job.options.table)
+    table.load(table.conform(job.spark.read.parquet(job.options.input)), append=job.options.append)
+
+
 @command("to-database", "--warehouse", "--table", "--append")
 def to_database(job: Invocation) -> None:
     """Copy a warehouse table into the relational database."""

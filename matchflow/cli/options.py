@@ -40,7 +40,8 @@ _OPTIONS = {
     "--sql": {"help": "query that selects the input rows"},
     "--split-by": {"help": "integer column by which to read over several connections"},
     "--name": {"required": True, "help": "name of the query"},
-    "--data-dir": {"required": True, "help": "folder of the input tables"},
+    "--data-dir": {"required": True, "help": "folder of the input tables, or a warehouse"},
+    "--input": {"required": True, "help": "Parquet file or folder to read"},
     "--output": {"help": "new folder for the result as Parquet; default: show the first rows"},
 }
 

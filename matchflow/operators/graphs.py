@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     all_edges, figures = checkpoint_step(both_ways.toDF("node", "other").distinct(), edges="count_if(node <> other)")
     edges = all_edges.where("node <> other")
 
-    merges: list[tuple[DataFrame, int]] = []
+    # Each merge maps a step's nodes to their labels, and comes with its size. At first all are alone.
+    merges = [(all_edges.selectExpr("node", "node AS label").distinct(), 0)]
     while figures["edges"]:
         own_hash, other_hash = (f"xxhash64({end}, {len(merges)})" for end in ("node", "other"))
         choice = f"if(min({other_hash}) < {own_hash}, min_by(other, {other_hash}), node)"
@@ -52,9 +53,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, figures = checkpoint_step(both_ends.where("node <> other").distinct(), edges="count(*)")
 
     # Going back through the merges from the last, each join is as small as the graph was at that step.
-    nodes = all_edges.selectExpr("node", "node AS label").distinct()
-    labels, size = merges.pop() if merges else (nodes, 0)
-    for earlier, earlier_size in [*reversed(merges), (nodes, 0)] if size else []:
+    labels, size = merges.pop()
+    for earlier, earlier_size in reversed(merges):
         join = LookupJoin.choose(earlier.select("label"), size)
         followed = join(earlier, labels.toDF("label", "final"), ["label"], "left")
         labels, size = followed.selectExpr("node", "coalesce(final, label) AS label"), earlier_size

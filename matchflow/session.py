@@ -21,6 +21,8 @@ _SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of a stream needs more compiled plans than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

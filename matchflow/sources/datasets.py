@@ -1,4 +1,7 @@
-"""The input tables of the named queries: `<folder>/<name>.parquet`, each a file or a folder of files."""
+"""The input tables of the named queries: `<folder>/<name>.parquet`, each a file or a folder of files.
+
+If the folder is a warehouse, its own bronze tables serve as `bronze_matches` and `bronze_points`.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchflow import schemas
 from matchflow.sources.files import Folder, file_stream
+from matchflow.sources.warehouse import Warehouse
 
 DATASET_SCHEMAS = {
     "match_files": schemas.LANDED_FILE,
@@ -17,6 +21,7 @@ DATASET_SCHEMAS = {
     "bronze_matches": schemas.BRONZE_MATCH,
     "bronze_points": schemas.BRONZE_POINT,
 }
+_WAREHOUSE_TABLES = {"bronze_matches": "bronze/fact_match", "bronze_points": "bronze/fact_point"}
 
 
 def read_parquet(spark: SparkSession, path: str, dataset: str) -> DataFrame:
@@ -32,6 +37,8 @@ def stream_parquet(spark: SparkSession, path: str, dataset: str, files_per_batch
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name in _WAREHOUSE_TABLES and (table := Warehouse(spark, str(data_dir)).table(_WAREHOUSE_TABLES[name])).exists():
+        return table.conform(table.read())
     return read_parquet(spark, _dataset_path(data_dir, name), name)
 
 

@@ -85,6 +85,12 @@ class Table:
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._read_files(draft.schema, draft.files)
 
+    def unused_files(self) -> list[str]:
+        """The data files that only older versions, failed writes or a write in progress refer to."""
+        in_use = set(self.version().files)
+        everything = self.spark.read.format("binaryFile").load(f"{self.path}/data", recursiveFileLookup=True)
+        return sorted(f"{self.path}/data/{name}" for name in set(map(_relative, everything.inputFiles())) - in_use)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows from elsewhere, with the declared column order and types if the table has any."""
         return rows.to(StructType.fromDDL(self._declared_schema)) if self._declared_schema else rows

@@ -83,6 +83,19 @@ def test_repacking_keeps_rows_and_progress(run, warehouse):
     assert len(warehouse.bronze_points.version().files) == 1 and warehouse.bronze_points.read().count() == 4
 
 
+def test_files_of_replaced_versions_are_listed_as_unused(run, warehouse, tmp_path, capsys):
+    copy = "from-parquet", "--table=bronze/fact_point", f"--input={tmp_path}/bronze_points.parquet"
+    assert run(*copy) == run(*copy) == run("unused-files", "--table=bronze/fact_point") == SUCCEEDED
+    table = warehouse.bronze_points
+    assert capsys.readouterr().out.splitlines() == [f"{table.path}/data/{name}" for name in table.version(1).files]
+
+
+def test_a_query_can_read_the_warehouse(spark, run, warehouse, tmp_path):
+    query = "query", "--name=load_counts", f"--data-dir={warehouse.root}", f"--output={tmp_path}/result"
+    assert run("ingest") == run("compact") == run(*query) == SUCCEEDED
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [(1, 1, 1, 2)])
+
+
 def test_a_query_writes_its_result_but_never_over_another(spark, run, tmp_path):
     arguments = "query", "--name=set_results", f"--output={tmp_path}/result"
     assert (run(*arguments), run(*arguments)) == (SUCCEEDED, FAILED)
