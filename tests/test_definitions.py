@@ -1,4 +1,10 @@
-"""Every query that has a SQL definition returns exactly what the definition does."""
+"""Every query that has a SQL definition returns exactly what the definition does.
+
+The queries mostly wait for small Spark jobs, so those of one class are started together, each in a
+session of its own, and a test picks up its query's result.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,21 +16,46 @@ QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_as_defined(QUERIES[name](spark, sample_dir), sample_dir, name)
+@pytest.fixture(scope="class")
+def result_of(request, spark):
+    data_dir = request.getfixturevalue(request.cls.tables)
+
+    def run(name):
+        session = spark.newSession()
+        for key, value in request.cls.settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dir).checkpoint()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    runs = {name: pool.submit(run, name) for name in selected}
+    yield lambda name: runs[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleData:
+    tables, settings = "sample_dir", {}
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_query(self, result_of, sample_dir, name):
+        assert_as_defined(result_of(name), sample_dir, name)
+
+
+class TestOnOddRowsWithoutBroadcasts:
+    tables, settings = "odd_dir", {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_query(self, result_of, odd_dir, name):
+        assert defined_rows(odd_dir, name), "the odd rows give this query nothing to do"
+        assert_as_defined(result_of(name), odd_dir, name)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcast, name):
-    assert defined_rows(odd_dir, name), "the odd rows give this query nothing to do"
-    assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
 
+class TestOnEmptyTables:
+    tables, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_definition(name):
-        assert_as_defined(result, empty_dir, name)
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, result_of, empty_dir, name):
+        if has_definition(name):
+            assert_as_defined(result_of(name), empty_dir, name)
+        else:
+            assert result_of(name).collect() == []
