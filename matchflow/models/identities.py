@@ -2,7 +2,8 @@
 
 Stored matches have names only. Match documents and player crawls have names with ids, and say who plays
 with and against whom. Spellings are first joined into one usual spelling. A spelling that one player
-owns settles the matter; among namesakes, the company that the name keeps in the match decides.
+owns settles the matter; among namesakes, the company that the name keeps in the match decides. A spelling
+that nobody owns is as many people as it has separate circles of partners and opponents.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from matchflow.functions.names import folded_name
 from matchflow.layers.bronze import current_documents, current_matches, stack_batches
 from matchflow.layers.results import appearances
 from matchflow.operators.checkpoints import checkpoint
-from matchflow.operators.graphs import find_roots
+from matchflow.operators.graphs import connected_components, find_roots
 from matchflow.operators.joins import lookup_join, never_broadcast
 from matchflow.operators.spelling import one_edit_apart
 from matchflow.schemas import NAME_COLUMNS
@@ -23,14 +24,17 @@ from matchflow.schemas import NAME_COLUMNS
 # partner, in this category, or on one court with this player.
 CLUE_WEIGHTS = {"match": 100, "partner": 8, "category": 6, "met": 3}
 
+# A circle with fewer matches than this is an outing, not another person.
+LEAST_MATCHES_OF_A_CIRCLE = 3
+
 _SEAT = ("id", "team", "side")
 
 
 def resolve_identities(matches: DataFrame, match_docs: DataFrame, player_docs: DataFrame) -> DataFrame:
     """One row per name in each current match: `id`, `team`, `side`, `name`, `person`, `player_id`, `method`.
 
-    `person` is never null. It is `player:<id>`, or `name:<usual spelling>` for someone whom no document
-    knows; such people cannot be told from their namesakes. `method` is one of
+    `person` is never null. It is `player:<id>`, or `name:<usual spelling>:<a match of theirs>` for
+    someone whom no document knows. `method` is one of
 
         name          one player owns the spelling
         spelling      one player owns the spelling of which this is a slip
@@ -49,10 +53,11 @@ def resolve_identities(matches: DataFrame, match_docs: DataFrame, player_docs: D
     player_id = "coalesce(chosen, most_seen)"
     method = """CASE WHEN owners IS NULL THEN 'unregistered' WHEN chosen IS NOT NULL THEN 'company'
                      WHEN owners > 1 THEN 'guess' WHEN spelling = folded THEN 'name' ELSE 'spelling' END"""
-    person = f"coalesce(concat('player:', {player_id}), concat('name:', spelling))"
+    person = f"coalesce(concat('player:', {player_id}), concat('name:', spelling, ':', circle))"
+    stored = sightings.where("source = 'stored'")
     return (
-        sightings.where("source = 'stored'")
-        .join(_choose_namesakes(clues), list(_SEAT), "left")
+        stored.join(_choose_namesakes(clues), list(_SEAT), "left")
+        .join(_circles(stored), list(_SEAT), "left")
         .select(*_SEAT, "name", *named(person=person, player_id=player_id, method=method))
     )
 
@@ -119,6 +124,20 @@ def _respell(sightings: DataFrame) -> DataFrame:
     return respelt.select(*sightings.columns, *named(spelling="coalesce(root, folded)"))
 
 
+def _circles(stored: DataFrame) -> DataFrame:
+    """The `circle` of each stored seat that has no owner: the first match of those that shared company links it to."""
+    unowned = stored.where("owners IS NULL").select("*", *named(node="xxhash64(spelling, id, 'match')"))
+    company = _with_company(unowned, stored, "spelling").selectExpr("node", "xxhash64(spelling, other, 'company')")
+    components = connected_components(company.union(unowned.select("node", "node")))
+    seats = checkpoint(unowned.join(components, "node").select(*_SEAT, "spelling", "label"))
+    circles = seats.groupBy("spelling", "label").agg(*named(matches="count(DISTINCT id)", first_match="min(id)"))
+    largest = circles.groupBy("spelling").agg(*named(usual="max_by(first_match, struct(matches, first_match))"))
+    kept = lookup_join(circles, largest, ["spelling"]).select(
+        "label", *named(circle=f"if(matches >= {LEAST_MATCHES_OF_A_CIRCLE}, first_match, usual)")
+    )
+    return lookup_join(seats, kept, ["label"]).select(*_SEAT, "circle")
+
+
 def _clues(sightings: DataFrame) -> DataFrame:
     """What each sighting of a shared spelling says about its bearer: a `kind` of `CLUE_WEIGHTS` and its `value`."""
     namesakes, about = sightings.where("owners > 1"), ("source", *_SEAT, "spelling", "player_id")

@@ -48,6 +48,16 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_counts(*read_bronze(spark, data_dir))
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the match day rows are still being loaded, to size backfills."""
+    return tables.load_delays(read_dataset(spark, data_dir, "bronze_matches"))
+
+
+def reload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point positions that were stored again with another score."""
+    return tables.reload_conflicts(read_dataset(spark, data_dir, "bronze_points"))
+
+
 def approx_heavy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that repeated loads have let swell the point table."""
     return tables.heavy_matches(read_dataset(spark, data_dir, "bronze_points"))

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from matchflow.functions.columns import named, totals
 from matchflow.functions.scores import TEAMS, is_game_score, opponent, set_winner
 from matchflow.functions.teams import has_full_lineup, winning_team
-from matchflow.functions.times import duration_minutes, match_day
+from matchflow.functions.times import duration_minutes, match_day, month_of
 from matchflow.layers.bronze import current_matches
 from matchflow.layers.entries import HAS_VALUES, latest_entries, neighbour_in_game
 from matchflow.layers.scoring import decide_sets, read_scores
-from matchflow.schemas import GAME_KEY, SET_KEY
+from matchflow.schemas import GAME_KEY, POINT_KEY, SET_KEY
 from matchflow.settings import BEST_OF_THREE
 
 logger = logging.getLogger(__name__)
 
+DELAY_DAYS = (1, 7, 30)
+
 
 def quality_report(matches: DataFrame, points: DataFrame) -> DataFrame:
     """One row per expectation, with the rows checked and the rows that break it. Each table is read once."""
@@ -82,6 +84,45 @@ def load_counts(matches: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(matches: DataFrame) -> DataFrame:
+    """Per month of play, how many loads came within each of `DELAY_DAYS` after the match day, and the latest.
+
+    It shows how far back a daily load or a backfill has to reach. A load is an id and a load time.
+    """
+    within = {f"within_{days}_days": f"count_if(delay <= {days})" for days in DELAY_DAYS}
+    return (
+        matches.select("id", "created_at", *named(played_on=match_day()))
+        .where("played_on IS NOT NULL")
+        .distinct()
+        .select(*named(month=month_of("played_on"), delay="datediff(CAST(created_at AS DATE), played_on)"))
+        .groupBy("month")
+        .agg(*named(loads="count(*)", **within, longest_delay_days="max(delay)"))
+    )
+
+
+def reload_conflicts(points: DataFrame) -> DataFrame:
+    """The point positions whose loads disagree, with the first and the newest scores. Compaction keeps the newest."""
+    scores = "game_score_start, point_score_start"
+    return (
+        points.groupBy(*POINT_KEY)
+        .agg(
+            *named(
+                copies="count(*)",
+                differs=f"min(struct({scores})) <> max(struct({scores}))",
+                first=f"min(struct(created_at, {scores}))",
+                newest=f"max(struct(created_at, {scores}))",
+            )
+        )
+        .where("differs")
+        .select(
+            *POINT_KEY,
+            "copies",
+            *named(first_game_score="first.game_score_start", first_point_score="first.point_score_start"),
+            *named(newest_game_score="newest.game_score_start", newest_point_score="newest.point_score_start"),
+        )
+    )
+
+
 def heavy_matches(points: DataFrame, least_share: float = 0.004) -> DataFrame:
     """The matches that hold at least a share of all point rows, and so at most 1 / `least_share` of them.
 

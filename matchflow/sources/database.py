@@ -17,6 +17,7 @@ from matchflow.settings import SettingsError
 logger = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.matchflow.database."
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -63,23 +64,25 @@ class DatabaseTable:
     def write(self, rows: DataFrame, *, append: bool = False) -> None:
         """Replace the table, whatever it held, or append to it: all rows or none.
 
-        Tasks commit on their own and may be retried, so they fill a new side table. Only if that holds
-        exactly the rows sent does one transaction move them into place.
+        Tasks commit on their own, and one whose executor is lost just afterwards runs again and doubles
+        its rows. They therefore fill a new side table, which one transaction moves into place only if
+        it holds exactly as many rows as were sent. Otherwise the load starts over.
         """
         spark = rows.sparkSession
-        side_table = f"{self.schema}.load_{uuid.uuid4().hex[:16]}"
-        sent = Observation()
-        try:
-            counted = rows.repartition(self.connections).observe(sent, *named(rows="count(*)"))
-            counted.write.format("jdbc").options(url=self.url, dbtable=side_table, **self.login).save()
-            arrived = self.query(spark, f"SELECT count(*) AS row_count FROM {side_table}").first()[0]
-            if arrived != sent.get["rows"]:
-                raise RuntimeError(f"Sent {sent.get['rows']} rows for {self.full_name} but {arrived} arrived")
-            self._transact(spark, *self._move_statements(spark, side_table, append))
-        finally:
-            if self._has_table(spark, side_table):
-                self._transact(spark, f"DROP TABLE {side_table}")
-        logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", self.full_name, arrived)
+        for _ in range(_LOAD_ATTEMPTS):
+            side_table = f"{self.schema}.load_{uuid.uuid4().hex[:16]}"
+            try:
+                sent = self._send(rows, side_table)
+                arrived = self.query(spark, f"SELECT count(*) AS row_count FROM {side_table}").first()[0]
+                if arrived == sent:
+                    self._transact(spark, *self._move_statements(spark, side_table, append))
+                    logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", self.full_name, sent)
+                    return
+                logger.warning("Sent %d rows for %s, but %d arrived", sent, self.full_name, arrived)
+            finally:
+                if self._has_table(spark, side_table):
+                    self._transact(spark, f"DROP TABLE {side_table}")
+        raise RuntimeError(f"No load of {self.full_name} arrived intact in {_LOAD_ATTEMPTS} attempts")
 
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
         """The whole table, read over several connections if `split_by` names an integer column."""
@@ -93,6 +96,12 @@ class DatabaseTable:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _send(self, rows: DataFrame, side_table: str) -> int:
+        sent = Observation()
+        counted = rows.repartition(self.connections).observe(sent, *named(rows="count(*)"))
+        counted.write.jdbc(self.url, side_table, "append", dict(self.login))
+        return sent.get["rows"]
+
     def _scan(self, spark: SparkSession, source: str, split_by: str | None = None) -> DataFrame:
         # Ids come in clumps, so equal ranges would leave nearly all rows to one connection.
         shares = [f'ABS(MOD(COALESCE("{split_by}", 0), {self.connections})) = {n}' for n in range(self.connections)]

@@ -94,6 +94,16 @@ def test_namesakes_and_spellings_are_resolved_by_company(spark):
     assert found[5, "North Ona"] != found[1, "North One"]
 
 
+def test_unregistered_namesakes_are_told_apart_by_their_circles(spark):
+    north = [["Kim Lee", partner, "Astrid", "Birger"] for partner in ("Otto", "Otto", "Nils", "Nils")]
+    south = [["Kim Lee", "Paco", *opponents] for opponents in (("Ximo", "Ruy"), ("Luz", "Ruy"), ("Ines", "Teo"))]
+    outing = [["Kim Lee", None, "Guest", "Visitor"]]
+    matches = frame(spark, "bronze_matches", [match_row(*numbered) for numbered in enumerate(north + south + outing)])
+    resolved = resolve_identities(matches, frame(spark, "match_docs", []), crawl(spark))
+    people = [row.person for row in resolved.where("name = 'Kim Lee'").orderBy("id").collect()]
+    assert people == ["name:kim lee:0"] * 4 + ["name:kim lee:4"] * 3 + ["name:kim lee:0"]
+
+
 def test_every_stored_name_gets_one_person(spark, data_dir):
     expected = [
         (match["id"], int(column[5]), column[7:], match[column])

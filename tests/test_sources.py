@@ -143,6 +143,20 @@ def test_a_failed_database_write_changes_nothing(spark, append):
     assert table.query(spark, "SELECT tablename FROM sys.systables WHERE tablename LIKE 'LOAD%'").isEmpty()
 
 
+def test_rows_that_a_retried_task_doubled_are_loaded_again(spark, monkeypatch):
+    send = DatabaseTable._send
+
+    def send_twice_the_first_time(*arguments):
+        monkeypatch.undo()
+        send(*arguments)
+        return send(*arguments)
+
+    monkeypatch.setattr(DatabaseTable, "_send", send_twice_the_first_time)
+    table = DatabaseTable.from_session(spark, "layer", "retried")
+    table.write(frame(spark, ROWS, [(1, "once")]))
+    assert_rows(table.read(spark), [(1, "once")])
+
+
 def test_database_settings_are_checked_first_and_never_shown():
     with pytest.raises(SettingsError, match="url, name"):
         DatabaseTable("", "bronze", "")
