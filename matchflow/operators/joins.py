@@ -132,5 +132,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return LookupJoin.choose(rows.select(*keys), figures["size"])(rows, lookup, keys, how)
 
 
+class KeyFilter:
+    """A table of distinct keys, computed and measured once, by which to keep or discard rows."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.columns = keys.columns
+        self._ranged = {key.name: key.dataType for key in keys.schema if not isinstance(key.dataType, StringType)}
+        bounds = {f"{end}_{name}": f"string({end}({quoted(name)}))" for name in self._ranged for end in ("min", "max")}
+        self._keys, self._figures = checkpoint_with(keys, size=size_in_bytes(keys), **bounds)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys. The range of ids and times reaches the scan, so Parquet can skip the rest."""
+        for name, key_type in self._ranged.items():
+            least, most = (F.lit(self._figures[f"{end}_{name}"]).cast(key_type) for end in ("min", "max"))
+            rows = rows.where(F.col(name).between(least, most))
+        return self._join(rows, "semi")
+
+    def discard(self, rows: DataFrame) -> DataFrame:
+        """The rows with none of the keys."""
+        return self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        join = LookupJoin.choose(rows.select(*self.columns), self._figures["size"])
+        return join(rows, self._keys, self.columns, how).select(*map(quoted, rows.columns))
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

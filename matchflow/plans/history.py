@@ -9,7 +9,7 @@ from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.latest import latest
 from matchflow.operators.sequences import Timeline
 from matchflow.schemas import FETCH_ORDER
-from matchflow.sources.merging import append_unseen, rows_for
+from matchflow.sources.merging import append_unseen
 from matchflow.sources.warehouse import Warehouse
 
 VERSIONED_FIELDS = ("name", "side", "pair")
@@ -42,7 +42,7 @@ def merge_player_history(warehouse: Warehouse, player_docs: DataFrame) -> DataFr
     append_unseen(sightings, arrived, "player_id")
     if history.exists():
         touched = arrived.select("player_id").distinct()
-        history.replace_keys(touched, player_versions(rows_for(sightings, touched)))
+        history.replace_keys(touched, player_versions(sightings.read_keys(touched)))
     else:
         history.replace(player_versions(sightings.read()))
     return history.read()

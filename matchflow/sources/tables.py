@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from matchflow.functions.columns import named
-from matchflow.operators.checkpoints import checkpoint_with
-from matchflow.operators.joins import LookupJoin, size_in_bytes
+from matchflow.operators.joins import KeyFilter
 from matchflow.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
 Progress = Mapping[str, Any]
 
+_FILES_WORTH_SEARCHING = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -78,6 +79,17 @@ class Table:
         version = version or self.version()
         return self._read_files(self._schema_of(version), version.files)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct `keys`. Of a large table, only their files are read in full."""
+        current = self.version()
+        stored = self.read(current)
+        if not current.files:
+            return stored
+        wanted = KeyFilter(keys)
+        if len(current.files) > _FILES_WORTH_SEARCHING:
+            stored = self._read_files(stored.schema, _files_holding(stored, wanted))
+        return wanted.keep(stored)
+
     def read_changes(self, earlier: Version, later: Version) -> DataFrame:
         """The rows of all files that were added or dropped between two versions."""
         return self._read_files(self._schema_of(later), sorted(set(earlier.files) ^ set(later.files)))
@@ -153,11 +165,9 @@ class Table:
         if not current.files:
             self.append(rows, progress)
             return
-        keys, figures = checkpoint_with(keys, size=size_in_bytes(keys))
-        stored = self.read(current)
-        join = LookupJoin.choose(stored.select(*keys.columns), figures["size"])
-        dropped = _files_of(join(stored.select(*keys.columns, "_metadata.file_path"), keys, keys.columns, "semi"))
-        kept = join(self._read_files(stored.schema, dropped), keys, keys.columns, "anti")
+        stored, replaced = self.read(current), KeyFilter(keys)
+        dropped = _files_holding(stored, replaced)
+        kept = replaced.discard(self._read_files(stored.schema, dropped))
         draft = self.write_draft(kept.unionByName(rows, allowMissingColumns=True))
         self._publish_change(current, draft, dropped, progress)
 
@@ -196,5 +206,9 @@ def _files_of(rows: DataFrame) -> list[str]:
     return sorted(_relative(row.file_path) for row in rows.select("file_path").distinct().collect())
 
 
+def _files_holding(stored: DataFrame, keys: KeyFilter) -> list[str]:
+    return _files_of(keys.keep(stored.select(*keys.columns, "_metadata.file_path")))
+
+
 def _typed_names(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}

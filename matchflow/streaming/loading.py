@@ -14,7 +14,7 @@ from matchflow.settings import RunSettings
 from matchflow.sources import feeds
 from matchflow.sources.feeds import MATCH_FEED, SCORE_FEED
 from matchflow.sources.files import staging_area
-from matchflow.sources.merging import keep_latest, rows_for
+from matchflow.sources.merging import keep_latest
 from matchflow.sources.warehouse import Warehouse
 from matchflow.streaming.runner import batch_mark, has_batch
 
@@ -51,8 +51,8 @@ def load_files(warehouse: Warehouse, files: DataFrame, batch_id: int, settings:
             lambda: _quarantine_once(warehouse, rejects, batch_id),
         )
 
-    current = checkpoint(rows_for(last_matches, mentioned).drop(*FILE_ORDER))
-    _rebuild_matches(warehouse, current, rows_for(last_scores, current.select("id")), settings)
+    current = checkpoint(last_matches.read_keys(mentioned).drop(*FILE_ORDER))
+    _rebuild_matches(warehouse, current, last_scores.read_keys(current.select("id")), settings)
 
 
 def _quarantine_once(warehouse: Warehouse, rejects: DataFrame, batch_id: int) -> None:

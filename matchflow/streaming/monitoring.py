@@ -8,7 +8,7 @@ from matchflow.functions.columns import named, totals
 from matchflow.functions.scores import is_game_score
 from matchflow.functions.times import hour_start
 from matchflow.operators.checkpoints import checkpoint
-from matchflow.sources.merging import append_unseen, rows_for
+from matchflow.sources.merging import append_unseen
 from matchflow.sources.tables import Table
 from matchflow.sources.warehouse import Warehouse
 from matchflow.streaming.runner import batch_mark, has_batch
@@ -45,9 +45,9 @@ def update_load_rates(warehouse: Warehouse, points: DataFrame, batch_id: int) ->
     )
     if not has_batch(hours, batch_id):
         touched = arrived.select("hour_start").distinct()
-        counted = rows_for(counted_matches, touched).select("*", *named(matches="0L"))
+        counted = counted_matches.read_keys(touched).select("*", *named(matches="0L"))
         additions = arrived.join(counted, ["hour_start", "match_id"], "left").fillna(1, ["matches"])
-        stored = rows_for(hours, touched)
+        stored = hours.read_keys(touched)
         merged = stored.unionByName(additions.drop("match_id")).groupBy("hour_start").agg(*totals(*stored.columns[1:]))
         hours.replace_keys(touched, merged, batch_mark(batch_id))
     # Only now are the batch's matches noted as counted, or a replay would find none of them new.
@@ -70,7 +70,7 @@ def update_poll_sessions(warehouse: Warehouse, score_docs: DataFrame, batch_id:
         .drop("day", "slot")
     )
     touched = arrived.select("match_id").distinct()
-    sessions.replace_keys(touched, _join_spans(rows_for(sessions, touched).unionByName(arrived)), batch_mark(batch_id))
+    sessions.replace_keys(touched, _join_spans(sessions.read_keys(touched).unionByName(arrived)), batch_mark(batch_id))
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:

@@ -57,6 +57,14 @@ def test_replacing_keys_rewrites_only_their_files(spark, warehouse):
     assert untouched in table.version().files
 
 
+def test_reading_keys_opens_only_their_files(spark, warehouse):
+    table = warehouse.table("layer/rows")
+    table.replace(spark.range(0, 200, 1, 20).selectExpr("id", "string(id) AS text"))
+    found = table.read_keys(frame(spark, "id BIGINT", [(5,), (7,), (150,), (999,)]))
+    assert_rows(found, [(5, "5"), (7, "7"), (150, "150")])
+    assert len(found.inputFiles()) == 2 and table.read_keys(spark.range(0)).isEmpty()
+
+
 def test_rows_of_another_type_cannot_be_appended(spark, warehouse):
     table = warehouse.table("layer/rows")
     table.replace(frame(spark, ROWS, [(1, "a")]))
