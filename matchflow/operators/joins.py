@@ -120,7 +120,7 @@ class LookupJoin:
         if self.is_small:
             return salted.join(F.broadcast(lookup), list(keys), how)
         copies = self._with_salt(lookup, keys, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-        return salted.join(copies, self._join_columns(keys), how).drop("_salt")
+        return salted.join(never_broadcast(copies), self._join_columns(keys), how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
