@@ -14,19 +14,17 @@ from matchflow.operators.graphs import number_nodes
 from matchflow.operators.joins import lookup_join
 from matchflow.operators.solvers import propagate
 
-# The rules allow a few thousand scores, so the table of distinct moves stops growing long before the
-# data does. Up to this size it is solved in memory; garbled scores beyond it are solved on the cluster.
+# The rules allow about a thousand scores within a set, so the table of distinct moves stops growing long
+# before the data does. Within these bounds it is solved in memory, and beyond them on the cluster.
 MAX_MOVES_IN_MEMORY = 1_000_000
+MAX_SCORES_IN_A_SET = 4000
 _RELATIVE_ERROR = 2e-4
 _ABSOLUTE_ERROR = 2e-10
 
 
 def score_win_chances(matches: DataFrame, points: DataFrame, max_in_memory: int = MAX_MOVES_IN_MEMORY) -> DataFrame:
-    """Each score with the `moves` seen to leave it, and the chance that such moves end in a win of team 1.
-
-    The chances are approached from below and from above at once, so their error is known.
-    """
-    # A node is a score, or an end of the match, which has a result and no score.
+    """Each score with the `moves` seen to leave it, and the chance that such moves end in a win of team 1."""
+    # A node is a score, or an end of the match, which has a result instead and moves only to itself.
     this_score = f"struct({listed(SCORE_STATE)}, 0 AS result)"
     the_end = f"struct({', '.join(f'0 AS {name}' for name in SCORE_STATE)}, winning_team AS result)"
     moves = (
@@ -34,34 +32,44 @@ def score_win_chances(matches: DataFrame, points: DataFrame, max_in_memory: int
         .select(*named(node=this_score, other=f"coalesce(lead({this_score}) OVER ({PLAYING_ORDER}), {the_end})"))
         .selectExpr("other", "explode(if(other.result = 0, array(node), array(node, other))) AS node")
         .groupBy("node", "other")
-        .agg(*named(moves="count(*)"))
-    )
-    # A score that repeats itself only delays the chain, so those moves carry no weight.
-    counts = "node <> other OR node.result > 0"
-    nodes, moves = number_nodes(
-        moves.select("*", *named(onward=f"if({counts}, moves, 0)")), moves="sum(moves)", all_onward="sum(onward)"
+        # A score that repeats itself only delays the chain, so those moves carry no weight.
+        .agg(*named(moves="count(*)", onward="count_if(node <> other OR node.result > 0)"))
     )
+    nodes, moves = number_nodes(moves, moves="sum(moves)", all_onward="sum(onward)")
     links = lookup_join(moves.where("onward > 0"), nodes.select("node", "all_onward"), ["node"])
     links, figures = checkpoint_with(links.selectExpr("node", "other", "onward / all_onward AS weight"), n="count(*)")
 
-    bounds = nodes.selectExpr("node", "double(name.result = 1) AS low", "double(name.result <> 2) AS high")
-    solve = _solve_in_memory if figures["n"] <= max_in_memory else _solve_on_cluster
+    nodes = nodes.select("node", "name.*", "moves")
+    crowded_sets = nodes.groupBy("sets_1", "sets_2").count().where(f"count > {MAX_SCORES_IN_A_SET}")
+    solve = _solve_in_memory if figures["n"] <= max_in_memory and crowded_sets.isEmpty() else _solve_on_cluster
     return (
-        nodes.where("name.result = 0")
-        .join(solve(links, bounds), "node")
-        .selectExpr(*(f"name.{name}" for name in SCORE_STATE), "moves", "least(low, 1) AS win_chance")
+        nodes.where("result = 0")
+        .join(solve(nodes, links), "node")
+        .selectExpr(*SCORE_STATE, "moves", "greatest(0, least(chance, 1)) AS win_chance")
     )
 
 
-def _solve_on_cluster(links: DataFrame, bounds: DataFrame) -> DataFrame:
-    widest_gap = f"max((high - low) / ({_RELATIVE_ERROR}D * low + {_ABSOLUTE_ERROR}D))"
+def _solve_on_cluster(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Approach the chances from below and from above at once, so that their error is known."""
+    bounds = nodes.selectExpr("node", "double(result = 1) AS chance", "double(result <> 2) AS at_most")
+    widest_gap = f"max((at_most - chance) / ({_RELATIVE_ERROR}D * chance + {_ABSOLUTE_ERROR}D))"
     return propagate(links, bounds, offset=0.0, error=widest_gap, tolerance=1.0)
 
 
-def _solve_in_memory(links: DataFrame, bounds: DataFrame) -> DataFrame:
-    nodes, low, high = (column.to_numpy() for column in bounds.toArrow().sort_by("node").columns)
-    node, other, weight = (column.to_numpy() for column in links.toArrow().columns)
-    node, other = np.searchsorted(nodes, node), np.searchsorted(nodes, other)
-    while np.any(high - low > _ABSOLUTE_ERROR):
-        low, high = (np.bincount(node, weight * bound[other], len(nodes)) for bound in (low, high))
-    return bounds.sparkSession.createDataFrame(pa.table({"node": nodes, "low": low}))
+def _solve_in_memory(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Solve one linear system per set score, the latest first: no move leads back to an earlier one."""
+    scores = nodes.toArrow().sort_by("node").to_pandas()
+    moves = links.toArrow().to_pandas()
+    origin, target = (np.searchsorted(scores.node, moves[end]) for end in ("node", "other"))
+    weight, chance = moves.weight.to_numpy(), (scores.result == 1).to_numpy(float)
+
+    moves_by_set = scores.iloc[origin].groupby(["sets_1", "sets_2", "result"]).indices
+    for (_, _, result), leaving in sorted(moves_by_set.items(), reverse=True):
+        if result:
+            continue
+        unknown, row = np.unique(origin[leaving], return_inverse=True)
+        stays = np.isin(target[leaving], unknown)
+        equations = np.eye(len(unknown))
+        equations[row[stays], np.searchsorted(unknown, target[leaving][stays])] -= weight[leaving][stays]
+        chance[unknown] = np.linalg.solve(equations, np.bincount(row, weight[leaving] * chance[target[leaving]]))
+    return nodes.sparkSession.createDataFrame(pa.table({"node": scores.node, "chance": chance}))

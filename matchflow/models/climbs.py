@@ -2,7 +2,7 @@
 
 The games of a set and the points of a game are both climbs. A row holds its climb as `anchors`, the
 scores known to have occurred, and the `last` of them. An anchor is a struct of the two teams' counts `a`
-and `b`, and the number of the `entry` that showed it, or null.
+and `b`, and the `place` among the observed scores of the one that showed it, or null.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from matchflow.functions.columns import named
 from matchflow.functions.scores import FORTY
 
 
-def anchor(a: str, b: str, entry: str = "int(NULL)") -> str:
-    return f"named_struct('a', {a}, 'b', {b}, 'entry', {entry})"
+def anchor(a: str, b: str, place: str = "int(NULL)") -> str:
+    return f"named_struct('a', {a}, 'b', {b}, 'place', {place})"
 
 
 ONLY_THE_START = f"array({anchor('0', '0')})"
@@ -29,7 +29,7 @@ def with_anchors(rows: DataFrame, anchors: str) -> DataFrame:
 
 
 def anchors_among(scores: str, may_loop: str = "false") -> str:
-    """SQL for the anchors in an ordered array of observed `entry`, `a` and `b`.
+    """SQL for the anchors in an ordered array of observed scores `a` and `b`.
 
     A score that runs ahead of both of the next two is a misprint, and so is one that falls behind the
     last anchor. Where a game `may_loop` through deuce, a score that seems to fall back has gone a lap on.
@@ -40,14 +40,15 @@ def anchors_among(scores: str, may_loop: str = "false") -> str:
         return f"(({later}.a < {earlier}.a OR {later}.b < {earlier}.b) AND NOT ({has_lapped}))"
 
     runs_ahead = " AND ".join(falls_back("s", f"get({scores}, i + {ahead})") for ahead in (1, 2))
-    believable = f"filter({scores}, (s, i) -> s.a IS NOT NULL AND s.b IS NOT NULL AND ({runs_ahead}) IS NOT TRUE)"
+    placed = f"transform({scores}, (s, i) -> {anchor('s.a', 's.b', 'i')})"
+    believable = f"filter({placed}, (s, i) -> s.a IS NOT NULL AND s.b IS NOT NULL AND ({runs_ahead}) IS NOT TRUE)"
 
     # The anchors are gathered newest first.
     laps = "greatest(kept[0].a - s.a, kept[0].b - s.b, 0)"
-    lifted = anchor(f"s.a + {laps}", f"s.b + {laps}", "s.entry")
+    lifted = anchor(f"s.a + {laps}", f"s.b + {laps}", "s.place")
     step = f"""CASE WHEN {falls_back("kept[0]", "s")} THEN kept
                     WHEN s.a - s.b <> kept[0].a - kept[0].b OR s.a > kept[0].a THEN concat(array({lifted}), kept)
-                    WHEN kept[0].entry IS NULL THEN array({lifted}) ELSE kept END"""
+                    WHEN kept[0].place IS NULL THEN array({lifted}) ELSE kept END"""
     return f"reverse(aggregate({believable}, {ONLY_THE_START}, (kept, s) -> {step}))"
 
 
@@ -63,22 +64,25 @@ def finish(climbs: DataFrame, winner: str, needed_against: Callable[[str], str])
     return extend(climbs, f"CASE {winner} WHEN 1 THEN {team_1_wins} WHEN 2 THEN {team_2_wins} END")
 
 
-def fill_steps(climbs: DataFrame) -> DataFrame:
+def fill_steps(climbs: DataFrame, *columns: str, **per_anchor: str) -> DataFrame:
     """One row per score `a`, `b` of the climb, `step` steps after the anchor `here` on the way to `next`.
 
     `winner` is the team that gains next, and null at the last anchor. Between anchors the score stays
     as level as they allow, and so never passes through one that would already have ended the climb.
+    The rows keep the given `columns`. Each keyword adds SQL over `here` and `next`, worked out before the
+    rows multiply so that no array is copied along.
     """
 
     def team_1_count(total: str) -> str:
         return f"greatest(here.a, {total} - next.b, least(next.a, {total} - here.b, shiftright({total} + 1, 1)))"
 
+    leg = ", ".join(f"{sql} AS {name}" for name, sql in {"here": "here", "next": "next", **per_anchor}.items())
+    legs = f"zip_with(anchors, slice(anchors, 2, size(anchors)), (here, next) -> struct({leg}))"
     return (
-        climbs.selectExpr("*", "posexplode(anchors) AS (place, here)")
-        .selectExpr("*", "get(anchors, place + 1) AS next")
+        climbs.selectExpr(*columns, f"inline({legs})")
         .select("*", *named(step="explode(sequence(0, coalesce(next.a + next.b - here.a - here.b - 1, 0)))"))
         .select("*", *named(total="here.a + here.b + step"))
         .select("*", *named(a=team_1_count("total"), a_after=team_1_count("total + 1")))
         .select("*", *named(b="total - a", winner="if(next IS NULL, NULL, if(a_after > a, 1, 2))"))
-        .drop("anchors", "last", "place", "total", "a_after")
+        .drop("total", "a_after")
     )

@@ -41,7 +41,7 @@ def repair_score_sheets(matches: DataFrame, points: DataFrame) -> DataFrame:
     recorded = checkpoint(_recorded_games(points))
     sets = _settle_sets(_end_sets(_played_sets(recorded, matches)))
     games = (
-        fill_steps(sets.select(*SET_KEY, "anchors", "no_advantage", *named(is_over=_is_set_over("last.a", "last.b"))))
+        fill_steps(sets, *SET_KEY, "no_advantage", is_over=_is_set_over("here.a", "here.b"))
         .select(*SET_KEY, "is_over", "no_advantage", *named(game_number="a + b + 1", games_1="a", taker="winner"))
         .join(never_broadcast(recorded), list(GAME_KEY), "left")
         # After a set's last anchor comes no game, unless the record breaks off in the middle of one.
@@ -50,7 +50,7 @@ def repair_score_sheets(matches: DataFrame, points: DataFrame) -> DataFrame:
     lead = f"if(no_advantage AND NOT {_IS_TIEBREAK}, 1, 2)"
     games = with_anchors(games, f"coalesce(anchors, {ONLY_THE_START})")
     games = finish(games, "taker", lambda other: f"greatest({_POINTS_TO_WIN}, {other} + {lead})")
-    return _describe_rallies(fill_steps(games).where("next IS NOT NULL OR taker IS NULL"))
+    return _rallies_of(games)
 
 
 def _recorded_games(points: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _recorded_games(points: DataFrame) -> DataFrame:
     is_plausible = f"if({_IS_TIEBREAK}, greatest(a, b) < {_IMPLAUSIBLE_TIEBREAK_POINTS}, least(a, b) < {ADVANTAGE})"
     # The game's number is a checksum for its score.
     games_fit = f"games_1 = game_number - 1L - games_2 AND NOT {_is_set_over('games_1', 'games_2')}"
-    entry = f"""struct(point_number AS entry, if(({is_open}) AND {is_plausible}, a, NULL) AS a, b,
+    entry = f"""struct(point_number, if(({is_open}) AND {is_plausible}, a, NULL) AS a, b,
                        if({games_fit}, games_1, NULL) AS games_1)"""
     games = (
         read_scores(latest_entries(points))
@@ -81,7 +81,7 @@ def _recorded_games(points: DataFrame) -> DataFrame:
 
 def _played_sets(recorded: DataFrame, matches: DataFrame) -> DataFrame:
     """Per set that was played, recorded or not: its games' `starts` and their anchors, and the score `told`."""
-    start = "struct(game_number AS entry, start AS a, game_number - 1 - start AS b, evident_winner, set_number)"
+    start = "struct(game_number, start AS a, game_number - 1 - start AS b, evident_winner, set_number)"
     ends_at_deuce = f"NOT {_IS_TIEBREAK} AND last.a = {FORTY} AND last.b = {FORTY}"
     goes_past_deuce = f"NOT {_IS_TIEBREAK} AND greatest(last.a, last.b) > {FORTY}"
     by_match = recorded.groupBy("match_id").agg(
@@ -108,7 +108,7 @@ def _played_sets(recorded: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _end_sets(sets: DataFrame) -> DataFrame:
     """Let its points decide each set's last recorded game, and the reported score take over if it fits."""
-    evident_winner = "get(filter(starts, s -> s.entry = last.entry), 0).evident_winner"
+    evident_winner = "get(starts, last.place).evident_winner"
     after_last = anchor(f"last.a + int({evident_winner} = 1)", f"last.b + int({evident_winner} = 2)")
     told_is_possible = f"greatest(told.a, told.b) <= {GAMES_TO_WIN_SET} OR abs(told.a - told.b) IN (1, 2)"
     told_fits = f"({told_is_possible}) AND told.a >= last.a AND told.b >= last.b"
@@ -138,15 +138,18 @@ def _settle_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _describe_rallies(steps: DataFrame) -> DataFrame:
+def _rallies_of(games: DataFrame) -> DataFrame:
+    shown, after_here = "get(entries, here.place)", "coalesce(here.place + 1, 0)"
+    between = f"slice(entries, {after_here} + 1, coalesce(next.place, size(entries)) - {after_here})"
+    unused = f"array_size(filter({between}, e -> (e.a = {shown}.a AND e.b = {shown}.b) IS NOT TRUE))"
+    steps = fill_steps(games, *GAME_KEY, "games_1", "taker", "no_advantage", shown=shown, unused=unused)
+
     calls = f"array({', '.join(repr(call) for call in POINT_CALLS)})"
     call_1, call_2 = (f"{calls}[{count} - greatest(least(a, b) - {FORTY}, 0)]" for count in "ab")
     # A filled step counts as corrected while there are unused entries between its anchors to stand for.
-    lies_between = "(e.entry > here.entry) IS NOT FALSE AND (e.entry < next.entry) IS NOT FALSE"
-    unused = f"array_size(filter(entries, e -> {lies_between} AND (e.a = shown.a AND e.b = shown.b) IS NOT TRUE))"
-    source = f"""CASE WHEN step = 0 AND shown IS NOT NULL THEN if(shown.games_1 = games_1, 'recorded', 'corrected')
-                      WHEN step + int(shown IS NULL) <= {unused} THEN 'corrected' ELSE 'filled' END"""
-    return steps.select("*", *named(shown="get(filter(entries, e -> e.entry = here.entry), 0)")).select(
+    source = """CASE WHEN step = 0 AND shown IS NOT NULL THEN if(shown.games_1 = games_1, 'recorded', 'corrected')
+                     WHEN step + int(shown IS NULL) <= unused THEN 'corrected' ELSE 'filled' END"""
+    return steps.where("next IS NOT NULL OR taker IS NULL").select(
         *GAME_KEY,
         *named(
             point_number="a + b + 1",
@@ -154,7 +157,7 @@ def _describe_rallies(steps: DataFrame) -> DataFrame:
             point_score_start=f"if({_IS_TIEBREAK}, concat(a, '-', b), concat({call_1}, ':', {call_2}))",
         ),
         "winner",
-        *named(source=source, entry_number="if(step = 0, here.entry, NULL)"),
+        *named(source=source, entry_number="if(step = 0, shown.point_number, NULL)"),
         "no_advantage",
     )
 

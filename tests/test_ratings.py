@@ -127,6 +127,12 @@ def test_score_win_chances(spark, data_dir):
     assert {row[:6]: row[7] for row in found} == pytest.approx(exact, rel=1e-3, abs=1e-9)
 
 
+def test_win_chances_along_a_match_of_thousands_of_sets(spark):
+    points = [point_row(1, set_number, 1, 1, "5-0", "40:0") for set_number in range(5000)]
+    found = score_win_chances(frame(spark, "bronze_matches", [match_row(1)]), frame(spark, "bronze_points", points))
+    assert_rows(found.select("moves", "win_chance"), [(1, 1.0)] * 5000)
+
+
 @pytest.mark.parametrize("max_in_memory", [0, 1000])
 def test_win_chances_through_a_deuce_loop(spark, max_in_memory):
     courses = {1: ["40:40", "A:40", "40:40", "40:40", "40:A"], 2: ["40:40", "A:40"]}
