@@ -140,6 +140,7 @@ class KeyFilter:
         self._ranged = {key.name: key.dataType for key in keys.schema if not isinstance(key.dataType, StringType)}
         bounds = {f"{end}_{name}": f"string({end}({quoted(name)}))" for name in self._ranged for end in ("min", "max")}
         self._keys, self._figures = checkpoint_with(keys, size=size_in_bytes(keys), **bounds)
+        self.is_small = self._figures["size"] <= broadcast_limit(keys.sparkSession)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys. The range of ids and times reaches the scan, so Parquet can skip the rest."""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from matchflow.functions.columns import named
+from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import KeyFilter
 from matchflow.sources.files import Folder
 
@@ -88,7 +89,8 @@ class Table:
         wanted = KeyFilter(keys)
         if len(current.files) > _FILES_WORTH_SEARCHING:
             stored = self._read_files(stored.schema, _files_holding(stored, wanted))
-        return wanted.keep(stored)
+        # Callers read the rows more than once, which must not repeat a shuffle.
+        return wanted.keep(stored) if wanted.is_small else checkpoint(wanted.keep(stored))
 
     def read_changes(self, earlier: Version, later: Version) -> DataFrame:
         """The rows of all files that were added or dropped between two versions."""
