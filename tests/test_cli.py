@@ -8,6 +8,7 @@ import pytest
 from matchflow.cli import BAD_SETTINGS, FAILED, SUCCEEDED, main
 from matchflow.cli.commands import COMMANDS
 from matchflow.session import session_setting
+from matchflow.sources.database import DatabaseTable
 from tests.builders import LOADED, one_game, point_row, write_tables
 from tests.compare import assert_rows
 
@@ -67,8 +68,8 @@ def test_failures_and_bad_settings_have_their_own_exit_codes(run, warehouse, tmp
     assert not Path(warehouse.root).exists()
 
 
-def test_a_table_goes_to_the_database_and_comes_back(run, warehouse, monkeypatch):
-    monkeypatch.setenv("MATCHFLOW_DB_URL", "jdbc:derby:memory:command_line;create=true")
+def test_a_table_goes_to_the_database_and_comes_back(spark, run, warehouse, monkeypatch):
+    monkeypatch.setenv("MATCHFLOW_DB_URL", DatabaseTable.from_session(spark, "bronze", "fact_point").url)
     assert run("ingest") == run("to-database", "--table=bronze/fact_point") == SUCCEEDED
     stored = warehouse.bronze_points.read()
     assert run("from-database", "--table=bronze/fact_point", "--split-by=match_id") == SUCCEEDED
