@@ -75,8 +75,8 @@ def refine_all(job: Invocation) -> None:
 
 @command("catch-up", "--warehouse", "--run-time", "--sets-to-win")
 def catch_up(job: Invocation) -> None:
-    """Refine only the points of matches whose bronze rows have changed."""
-    refine.catch_up_points(job.warehouse, job.settings())
+    """Refine only the matches and points whose bronze rows have changed; made to run daily."""
+    refine.catch_up(job.warehouse, job.settings())
 
 
 @command("backfill", "--warehouse", "--run-time", *_DAYS)
@@ -148,10 +148,10 @@ def repack(job: Invocation) -> None:
     maintenance.repack(job.warehouse.table(job.options.table))
 
 
-@command("unused-files", "--warehouse", "--table")
-def unused_files(job: Invocation) -> None:
-    """List the data files that a table's current version does not need."""
-    for path in job.warehouse.table(job.options.table).unused_files():
+@command("folders", "--warehouse", "--table")
+def folders(job: Invocation) -> None:
+    """List the Parquet folders that hold a table's current rows, for other tools to read."""
+    for path in job.warehouse.table(job.options.table).folders():
         print(path)
 
 

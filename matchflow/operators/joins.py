@@ -139,7 +139,7 @@ class KeyFilter:
         self.columns = keys.columns
         self._ranged = {key.name: key.dataType for key in keys.schema if not isinstance(key.dataType, StringType)}
         bounds = {f"{end}_{name}": f"string({end}({quoted(name)}))" for name in self._ranged for end in ("min", "max")}
-        self._keys, self._figures = checkpoint_with(keys, size=size_in_bytes(keys), **bounds)
+        self.keys, self._figures = checkpoint_with(keys, size=size_in_bytes(keys), **bounds)
         self.is_small = self._figures["size"] <= broadcast_limit(keys.sparkSession)
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ class KeyFilter:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         join = LookupJoin.choose(rows.select(*self.columns), self._figures["size"])
-        return join(rows, self._keys, self.columns, how).select(*map(quoted, rows.columns))
+        return join(rows, self.keys, self.columns, how).select(*map(quoted, rows.columns))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

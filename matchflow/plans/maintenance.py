@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
+from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import lookup_join
 from matchflow.operators.latest import latest
 from matchflow.operators.sequences import number_marked, sort_and_mark
@@ -15,14 +16,20 @@ from matchflow.sources.warehouse import Warehouse
 
 def repack(table: Table) -> None:
     """Rewrite the small files that appends and streams leave as evenly sized ones. Rows and progress stay."""
-    table.rewrite(lambda rows: rows.hint("rebalance"))
+    table.rearrange(lambda rows: rows.hint("rebalance"))
 
 
-def compact_points(warehouse: Warehouse) -> None:
-    """Keep only the newest bronze row of each point position, with the number of `copies` it had."""
-    warehouse.bronze_points.rewrite(
-        lambda points: latest(points.drop("copies"), POINT_KEY, ["created_at"], copies="count(*)")
-    )
+def compact_points(warehouse: Warehouse) -> DataFrame:
+    """Keep only the newest bronze row of each point position. Returns the positions that had several `copies`.
+
+    Matches without a repeat are left as they are, and do not count as changed.
+    """
+    table = warehouse.bronze_points
+    repeated = checkpoint(table.read().groupBy(*POINT_KEY).agg(*named(copies="count(*)")).where("copies > 1"))
+    if not repeated.isEmpty():
+        swollen = repeated.select("match_id").distinct()
+        table.replace_keys(swollen, latest(table.read_keys(swollen), POINT_KEY, ["created_at"]))
+    return repeated
 
 
 def store_in_playing_order(warehouse: Warehouse, points: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ shows a job's effect without touching any live table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,7 @@ from matchflow.sources.warehouse import Warehouse
 
 NEW_YEAR = datetime(2024, 1, 1)
 MID_YEAR = datetime(2024, 7, 1)
+DAILY_RUNS = (datetime(2024, 12, 1), datetime(2024, 12, 31), FIXED_RUN.run_time)
 BACKFILL_DAYS = DateWindow(date(2024, 5, 1), date(2024, 8, 31))
 
 
@@ -54,14 +57,14 @@ def daily_append_load(spark: SparkSession, data_dir: str, settings: RunSettings
     match_table, point_table = warehouse.bronze_matches, warehouse.bronze_points
     matches, points = read_bronze(spark, data_dir)
     run_together(spark, lambda: match_table.replace(matches), lambda: point_table.replace(points))
-    matches_before, points_before = match_table.version(), point_table.version()
+    matches_before, points_before = match_table.version().number, point_table.version().number
 
     ingest.ingest(warehouse, *_landed_files(spark, data_dir), replace(settings, append=True), settings.window())
     return _count_rows(
         match_rows=match_table.read().selectExpr("id AS match_id"),
         point_rows=point_table.read().select("match_id"),
-        added_match_rows=match_table.read_changes(matches_before, match_table.version()).selectExpr("id AS match_id"),
-        added_point_rows=point_table.read_changes(points_before, point_table.version()).select("match_id"),
+        added_match_rows=match_table.changed_ids(matches_before, match_table.version()).toDF("match_id"),
+        added_point_rows=point_table.changed_ids(points_before, point_table.version()),
     )
 
 
@@ -128,6 +131,25 @@ def silver_catch_up(spark: SparkSession, data_dir: str, cut: datetime = MID_YEAR
     return count_key_points(warehouse.silver_points.read()).join(rebuilt, "match_id", "left").fillna(False)
 
 
+def daily_refine(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_RUNS) -> DataFrame:
+    """Refine both tables at each run time as bronze grows; each match's silver rows and when they were made."""
+    warehouse = Warehouse.scratch(spark)
+    waiting = dict(zip((warehouse.bronze_matches, warehouse.bronze_points), read_bronze(spark, data_dir)))
+    for run_time in run_times:
+        arrived = dict(waiting)
+        if run_time != run_times[-1]:
+            for table, rows in waiting.items():
+                arrived[table], waiting[table] = _split_by_load_time(rows, run_time)
+        run_together(spark, *(partial(table.load, rows, append=True) for table, rows in arrived.items()))
+        refine.catch_up(warehouse, replace(FIXED_RUN, run_time=run_time))
+
+    about_matches = named(match_rows="count(*)", minutes="sum(duration_minutes)", match_refined_at="max(created_at)")
+    matches = warehouse.silver_matches.read().groupBy(*named(match_id="id")).agg(*about_matches)
+    points = count_key_points(warehouse.silver_points.read(), points_refined_at="max(created_at)")
+    both = matches.join(points.withColumnRenamed("point_count", "point_rows"), "match_id", "full")
+    return both.fillna(0, ["match_rows", "point_rows", "game_points", "set_points", "match_points"])
+
+
 def backfill_date_window(
     spark: SparkSession, data_dir: str, window: DateWindow = BACKFILL_DAYS, cut: datetime = MID_YEAR
 ) -> DataFrame:
@@ -229,8 +251,8 @@ def compact_bronze_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a stored copy of the points; one row per position, with the copies it stood for."""
     warehouse = Warehouse.scratch(spark)
     warehouse.bronze_points.replace(read_dataset(spark, data_dir, "bronze_points"))
-    maintenance.compact_points(warehouse)
-    return warehouse.bronze_points.read()
+    repeated, stored = maintenance.compact_points(warehouse), warehouse.bronze_points.read()
+    return stored.join(repeated, list(POINT_KEY), "left").select(*stored.columns, *named(copies="coalesce(copies, 1)"))
 
 
 def order_points(spark: SparkSession, data_dir: str) -> DataFrame:

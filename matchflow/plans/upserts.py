@@ -21,7 +21,7 @@ def merge_matches(warehouse: Warehouse, match_docs: DataFrame) -> DataFrame:
     table = warehouse.bronze_matches
     flat = flatten_matches(match_docs, created_at="fetched_at", doc_seq="doc_seq")
     source = latest(flat, ["id"], ["created_at", "doc_seq"]).drop("doc_seq")
-    loaded = table.read().groupBy("id").agg(*named(created_at="max(created_at)"))
+    loaded = table.read_keys(match_docs.select("id").distinct()).groupBy("id").agg(*named(created_at="max(created_at)"))
     compared, figures = checkpoint_with(
         compare_versions(source, loaded, ["id"], ["created_at"]), newer="count_if(is_newer)"
     )
@@ -44,7 +44,9 @@ def merge_points(warehouse: Warehouse, score_docs: DataFrame) -> None:
     append_unseen(warehouse.quarantine("merge_points"), rejects, "source_id")
 
     table = warehouse.bronze_points
-    loaded = table.read().groupBy(*named(id="match_id")).agg(*named(loaded_at="max(created_at)"))
+    stored = table.read_keys(score_docs.selectExpr("id AS match_id").distinct())
+    loaded = stored.groupBy(*named(id="match_id")).agg(*named(loaded_at="max(created_at)"))
     newest = latest(score_docs.where("sets IS NOT NULL").select("id", *FETCH_ORDER, "sets"), ["id"], FETCH_ORDER)
     applying = checkpoint(newest.join(loaded, "id", "left").where("loaded_at IS NULL OR fetched_at > loaded_at"))
-    table.replace_keys(applying.selectExpr("id AS match_id"), unnest_points(applying, created_at="fetched_at"))
+    if not applying.isEmpty():
+        table.replace_keys(applying.selectExpr("id AS match_id"), unnest_points(applying, created_at="fetched_at"))

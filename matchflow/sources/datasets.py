@@ -38,7 +38,7 @@ def stream_parquet(spark: SparkSession, path: str, dataset: str, files_per_batch
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in _WAREHOUSE_TABLES and (table := Warehouse(spark, str(data_dir)).table(_WAREHOUSE_TABLES[name])).exists():
-        return table.conform(table.read())
+        return table.read()
     return read_parquet(spark, _dataset_path(data_dir, name), name)
 
 

@@ -1,10 +1,10 @@
-"""Parquet tables whose changes are all or nothing.
+"""Partitioned Parquet tables whose changes are all or nothing.
 
-Spark's own overwrite deletes the old files before the new ones exist. Here every change writes new
-files under `data/` and then publishes one small JSON file under `versions/` that lists the table's
-files. A job that fails before that step leaves the table as it was, and a reader keeps the version it
-opened. A version also carries the writer's `progress`, so rows and the record of having loaded them
-become visible together. A table has one writer at a time.
+Spark's own overwrite deletes the old files before the new ones exist. Here every change is an ordinary
+partitioned write to a new folder under `data/`, followed by one small JSON file under `versions/` that points
+each partition to its current folders. A job that fails before that step leaves the table as it was, and a
+reader keeps the version it opened. A version also carries the writer's `progress`, so rows and the record of
+having loaded them become visible together. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -23,21 +23,27 @@ from matchflow.functions.columns import named
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import KeyFilter
 from matchflow.sources.files import Folder
+from matchflow.sources.partitions import PARTITION, Partitioning
 
 logger = logging.getLogger(__name__)
 
 Progress = Mapping[str, Any]
 
-_FILES_WORTH_SEARCHING = 16
-
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that was never written."""
+    """One published state of a table. Number 0 stands for a table that was never written.
+
+    Attributes:
+        writes: For each partition, the writes that hold its rows.
+        changed: The writes that name the ids which this version changed; None if it may have changed any.
+    """
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    files: Sequence[str] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    writes: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    changed: Sequence[str] | None = None
     progress: Progress = field(default_factory=dict)
 
 
@@ -45,8 +51,10 @@ class Version:
 class Draft:
     """Rows that are written but not yet part of their table."""
 
+    write: str
     schema: StructType
-    files: Sequence[str]
+    partitioning: Partitioning
+    partitions: Sequence[str]
     row_count: int
 
 
@@ -55,15 +63,23 @@ class Table:
 
     Args:
         schema: What `read` returns, without rows, before the first write.
-        folder_by: SQL for a plain label, such as a month. Rows with different labels never share a
-            file, so a change to some labels leaves the files of the others alone.
+        partitioning: How the table is partitioned when it is first written.
+        tracked_id: The column by which writes note what they changed, for `changed_ids`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, folder_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partitioning: Partitioning = Partitioning(),
+        tracked_id: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.tracked_id = tracked_id
         self._declared_schema = schema
-        self._folder_by = folder_by
+        self._declared_partitioning = partitioning
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -71,39 +87,47 @@ class Table:
         if number is None:
             published = (name for name in self._versions.names() if name.endswith(".json"))
             number = int(next(published, "0").removesuffix(".json"))
-        return Version(**json.loads(self._versions.read_text(_version_name(number)))) if number else Version()
+        if not number:
+            return Version(partition_by=self._declared_partitioning.labels)
+        return Version(**json.loads(self._versions.read_text(_version_name(number))))
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, version: Version | None = None) -> DataFrame:
+    def folders(self, version: Version | None = None, partitions: Iterable[str] | None = None) -> list[str]:
+        """The plain Parquet folders that hold the rows of all partitions, or of some, for any reader."""
+        writes = (version or self.version()).writes
+        chosen = writes if partitions is None else partitions
+        return sorted(self._folder(write, partition) for partition in chosen for write in writes[partition])
+
+    def read(self, version: Version | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
         version = version or self.version()
-        return self._read_files(self._schema_of(version), version.files)
+        return self._read_folders(self._schema_of(version), self.folders(version, partitions))
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of the distinct `keys`. Of a large table, only their files are read in full."""
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """All rows of the partitions where rows with these keys would lie."""
         current = self.version()
-        stored = self.read(current)
-        if not current.files:
-            return stored
+        return self.read(current, Partitioning(current.partition_by).select(current.writes, keys))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct `keys`. Other partitions than theirs are not opened."""
+        if not self.version().writes:
+            return self.read()
         wanted = KeyFilter(keys)
-        if len(current.files) > _FILES_WORTH_SEARCHING:
-            stored = self._read_files(stored.schema, _files_holding(stored, wanted))
+        rows = wanted.keep(self.read_near(wanted.keys))
         # Callers read the rows more than once, which must not repeat a shuffle.
-        return wanted.keep(stored) if wanted.is_small else checkpoint(wanted.keep(stored))
-
-    def read_changes(self, earlier: Version, later: Version) -> DataFrame:
-        """The rows of all files that were added or dropped between two versions."""
-        return self._read_files(self._schema_of(later), sorted(set(earlier.files) ^ set(later.files)))
+        return rows if wanted.is_small else checkpoint(rows)
 
     def read_draft(self, draft: Draft) -> DataFrame:
-        return self._read_files(draft.schema, draft.files)
+        return self._read_folders(draft.schema, [self._folder(draft.write, name) for name in draft.partitions])
 
-    def unused_files(self) -> list[str]:
-        """The data files that only older versions, failed writes or a write in progress refer to."""
-        in_use = set(self.version().files)
-        everything = self.spark.read.format("binaryFile").load(f"{self.path}/data", recursiveFileLookup=True)
-        return sorted(f"{self.path}/data/{name}" for name in set(map(_relative, everything.inputFiles())) - in_use)
+    def changed_ids(self, after: int, until: Version) -> DataFrame | None:
+        """The `tracked_id` of every row appended and every id replaced since version `after`; None if all was."""
+        changes = [self.version(number).changed for number in range(after + 1, until.number + 1)]
+        if None in changes:
+            return None
+        schema = StructType([self._schema_of(until)[self.tracked_id]])
+        return self._read_folders(schema, [f"{self.path}/data/{write}" for writes in changes for write in writes])
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows from elsewhere, with the declared column order and types if the table has any."""
@@ -111,22 +135,20 @@ class Table:
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        labels = ["_folder"] if self._folder_by else []
-        laid_out = rows.select("*", *named(_folder=self._folder_by)).hint("rebalance", *labels) if labels else rows
-        written = Observation()
-        laid_out.observe(written, *named(rows="count(*)")).write.partitionBy(*labels).parquet(folder)
-        row_count = written.get["rows"]
-        files = self.spark.read.schema(rows.schema).parquet(folder).inputFiles() if row_count else []
-        return Draft(rows.schema, sorted(_relative(name) for name in files), row_count)
+        write, partitioning, written = uuid.uuid4().hex, Partitioning(self.version().partition_by), Observation()
+        counted = partitioning.lay_out(rows).observe(written, *named(rows="count(*)"))
+        counted.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{write}")
+        names = (name.partition("=") for name in Folder(self.spark, f"{self.path}/data/{write}").names())
+        partitions = [label for column, _, label in names if column == PARTITION]
+        return Draft(write, rows.schema, partitioning, partitions, written.get["rows"] if partitions else 0)
 
     def publish(self, draft: Draft, *, append: bool = False, progress: Progress | None = None) -> None:
         """Make a draft the table's content, or add it. Replacing the rows forgets earlier progress."""
         current = self.version()
         if append:
-            self._publish_change(current, draft, dropped=(), progress=progress)
+            self._publish_change(current, draft, (), [draft.write], progress)
         else:
-            self._publish(Version(current.number + 1, draft.schema.jsonValue(), draft.files, dict(progress or {})))
+            self._publish_change(Version(current.number), draft, (), None, progress)
         logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", self.path, draft.row_count)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -135,50 +157,57 @@ class Table:
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self.publish(self.write_draft(rows), append=True, progress=progress)
 
-    def load(self, rows: DataFrame, *, append: bool = False) -> DataFrame:
-        """Replace or append, but leave the table untouched if there are no rows. Returns what was stored."""
+    def load(self, rows: DataFrame, *, append: bool = False, even_if_empty: bool = False) -> DataFrame:
+        """Replace or append, but by default leave the table untouched if there are no rows. Returns what was stored."""
         draft = self.write_draft(rows)
-        if draft.row_count:
+        if draft.row_count or even_if_empty:
             self.publish(draft, append=append)
         else:
             logger.warning("No rows for %s; the table is left as it is", self.path)
         return self.read_draft(draft)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows by a function of themselves, keeping the progress. Fails if they change meanwhile."""
+    def rearrange(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the same rows anew, as `arrange` lays them out. Fails if they change meanwhile."""
         current = self.version()
-        draft = self.write_draft(change(self.read(current)))
-        self._publish(Version(current.number + 1, draft.schema.jsonValue(), draft.files, current.progress))
+        self._publish_change(current, self.write_draft(arrange(self.read(current))), current.writes, [], None)
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
-        """Swap the stored rows that meet a SQL condition for `rows`, rewriting only their files."""
+        """Swap the stored rows that meet a SQL condition for `rows`, rewriting only their partitions."""
         current = self.version()
-        if not current.files:
+        if not current.writes:
             self.append(rows)
             return
-        dropped = _files_of(self.read(current).where(condition).select("_metadata.file_path"))
-        kept = self._read_files(self._schema_of(current), dropped).where(f"({condition}) IS NOT TRUE")
-        draft = self.write_draft(kept.unionByName(rows, allowMissingColumns=True))
-        self._publish_change(current, draft, dropped, progress=None)
+        rewritten = Partitioning(current.partition_by).of(self.read(current).where(condition))
+        kept = self.read(current, rewritten).where(f"({condition}) IS NOT TRUE")
+        self._publish_change(current, self.write_draft(kept.unionByName(rows)), rewritten, None, None)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Swap all stored rows of the distinct, non-null `keys` for `rows`, rewriting only their files."""
+        """Swap all stored rows of the distinct, non-null `keys` for `rows`, rewriting only their partitions."""
         current = self.version()
-        if not current.files:
+        if not current.writes:
             self.append(rows, progress)
             return
-        stored, replaced = self.read(current), KeyFilter(keys)
-        dropped = _files_holding(stored, replaced)
-        kept = replaced.discard(self._read_files(stored.schema, dropped))
-        draft = self.write_draft(kept.unionByName(rows, allowMissingColumns=True))
-        self._publish_change(current, draft, dropped, progress)
-
-    def _publish_change(self, base: Version, draft: Draft, dropped: Iterable[str], progress: Progress | None) -> None:
+        replaced = KeyFilter(keys)
+        rewritten = Partitioning(current.partition_by).of(replaced.keep(self.read_near(replaced.keys)))
+        draft = self.write_draft(replaced.discard(self.read(current, rewritten)).unionByName(rows))
+        changed = [self._write_ids(replaced.keys)] if self.tracked_id in keys.columns else None
+        self._publish_change(current, draft, rewritten, changed, progress)
+
+    def _write_ids(self, keys: DataFrame) -> str:
+        write = uuid.uuid4().hex
+        keys.select(self.tracked_id).write.parquet(f"{self.path}/data/{write}")
+        return write
+
+    def _publish_change(
+        self, base: Version, draft: Draft, dropped: Collection[str], changed: list[str] | None, progress: Progress | None
+    ) -> None:
         schema = StructType.fromJson(base.schema) if base.schema else draft.schema
         if strangers := _typed_names(draft.schema) - _typed_names(schema):
             raise ValueError(f"{self.path} has no columns {sorted(strangers)}")
-        files = [*sorted(set(base.files) - set(dropped)), *draft.files]
-        self._publish(Version(base.number + 1, schema.jsonValue(), files, {**base.progress, **(progress or {})}))
+        writes = {name: folders for name, folders in base.writes.items() if name not in dropped}
+        writes |= {name: [*writes.get(name, ()), draft.write] for name in draft.partitions}
+        progress = {**base.progress, **(progress or {})}
+        self._publish(Version(base.number + 1, schema.jsonValue(), draft.partitioning.labels, writes, changed, progress))
 
     def _publish(self, version: Version) -> None:
         self._versions.publish_text(_version_name(version.number), json.dumps(asdict(version), indent=1))
@@ -190,27 +219,18 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return StructType.fromDDL(self._declared_schema)
 
-    def _read_files(self, schema: StructType, files: Sequence[str]) -> DataFrame:
-        if not files:
+    def _folder(self, write: str, partition: str) -> str:
+        return f"{self.path}/data/{write}/{PARTITION}={partition}"
+
+    def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in files))
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def _version_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _relative(file_path: str) -> str:
-    return file_path.rpartition("/data/")[2]
-
-
-def _files_of(rows: DataFrame) -> list[str]:
-    return sorted(_relative(row.file_path) for row in rows.select("file_path").distinct().collect())
-
-
-def _files_holding(stored: DataFrame, keys: KeyFilter) -> list[str]:
-    return _files_of(keys.keep(stored.select(*keys.columns, "_metadata.file_path")))
-
-
 def _typed_names(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from matchflow import schemas
-from matchflow.functions.times import match_day, month_of
 from matchflow.session import scratch_path
+from matchflow.sources.partitions import Partitioning, id_range, month
 from matchflow.sources.tables import Table
 
 _DECLARED_SCHEMAS = {
@@ -21,16 +21,51 @@ _DECLARED_SCHEMAS = {
     "quality/missing_scores": schemas.MISSING_SCORE,
 }
 
-# Silver matches are filed by month, so that a backfill of some days leaves other months alone.
-_FOLDERS = {"silver/fact_match": f"coalesce({month_of(match_day())}, 'undated')"}
+# The tables that grow with the data are partitioned by ranges of the id by which they are merged. Those that
+# are also looked up or backfilled by time are partitioned by month as well.
+_ID_COLUMNS = {
+    "bronze/fact_match": "id",
+    "bronze/fact_point": "match_id",
+    "silver/fact_match": "id",
+    "silver/fact_point": "match_id",
+    "silver/player_history": "player_id",
+    "star/fact_appearance": "match_id",
+    "live/scoreboard": "match_id",
+    "live/point_log": "match_id",
+    "live/match_point_alerts": "match_id",
+    "live/poll_sessions": "match_id",
+    "live/finished_matches": "id",
+    "state/last_matches": "id",
+    "state/last_scores": "id",
+    "state/live_matches": "id",
+    "state/summarised_matches": "id",
+    "state/score_fetches": "id",
+    "state/player_sightings": "player_id",
+    "state/line_ups": "id",
+}
+_MONTH_COLUMNS = {
+    "silver/fact_match": "played_at",
+    "gold/current_summary": "played_at",
+    "live/match_summary": "played_at",
+    "live/finished_matches": "fetched_at",
+    "live/load_rates": "hour_start",
+    "state/live_matches": "played_at",
+    "state/summarised_matches": "played_at",
+    "state/score_fetches": "fetched_at",
+    "state/matches_by_hour": "hour_start",
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables, reports and stream checkpoints of one installation."""
+    """The tables, reports and stream checkpoints of one installation.
+
+    A table keeps the `ids_per_partition` with which it was first written.
+    """
 
     spark: SparkSession
     root: str
+    ids_per_partition: int = 1 << 16
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -42,7 +77,13 @@ class Warehouse:
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """The table called `layer/name`."""
-        return Table(self.spark, self.path(name), schema or _DECLARED_SCHEMAS.get(name), _FOLDERS.get(name))
+        labels = {}
+        if id_column := _ID_COLUMNS.get(name):
+            labels[id_column] = id_range(id_column, self.ids_per_partition)
+        if time_column := _MONTH_COLUMNS.get(name):
+            labels[time_column] = month(time_column)
+        tracked_id = id_column if name.startswith("bronze/") else None
+        return Table(self.spark, self.path(name), schema or _DECLARED_SCHEMAS.get(name), Partitioning(labels), tracked_id)
 
     def quarantine(self, job: str) -> Table:
         """What a job has rejected, with the reasons."""

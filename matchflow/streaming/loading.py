@@ -63,12 +63,21 @@ def _quarantine_once(warehouse: Warehouse, rejects: DataFrame, batch_id: int) ->
 
 def _rebuild_matches(warehouse: Warehouse, matches: DataFrame, scores: DataFrame, settings: RunSettings) -> None:
     stamp = timestamp_literal(settings.run_time)
-    match_rows, point_rows = matches.select("*", *named(created_at=stamp)), unnest_points(scores, created_at=stamp)
+    match_rows = matches.select("*", *named(created_at=stamp))
     ids, match_ids = matches.select("id"), matches.selectExpr("id AS match_id")
+
+    def rebuild_points() -> None:
+        with staging_area(warehouse.spark) as stage:
+            point_rows = stage(unnest_points(scores, created_at=stamp))
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.bronze_points.replace_keys(match_ids, point_rows),
+                lambda: warehouse.silver_points.replace_keys(match_ids, refine_points(point_rows, settings)),
+            )
+
     run_together(
         warehouse.spark,
-        lambda: warehouse.bronze_points.replace_keys(match_ids, point_rows),
-        lambda: warehouse.silver_points.replace_keys(match_ids, refine_points(point_rows, settings)),
+        rebuild_points,
         lambda: warehouse.bronze_matches.replace_keys(ids, match_rows),
         lambda: warehouse.silver_matches.replace_keys(ids, refine_matches(match_rows, settings)),
     )

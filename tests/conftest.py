@@ -1,5 +1,7 @@
 import os
+from collections import defaultdict
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +60,26 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "the warehouse"))
 
 
+@pytest.fixture
+def narrow_warehouse(warehouse) -> Warehouse:
+    """A warehouse in which ten ids fill a partition."""
+    return replace(warehouse, ids_per_partition=10)
+
+
+@pytest.fixture
+def opened_partitions(monkeypatch) -> dict[str, set[str]]:
+    """The partitions that have been opened for reading, by table name. Clear it to start counting."""
+    opened, read_folders = defaultdict(set), Table._read_folders
+
+    def note_and_read(table, schema, folders):
+        names = (folder.partition("/partition=")[2] for folder in folders)
+        opened["/".join(table.path.split("/")[-2:])].update(filter(None, names))
+        return read_folders(table, schema, folders)
+
+    monkeypatch.setattr(Table, "_read_folders", note_and_read)
+    return opened
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup take the way meant for tables too large to broadcast."""

@@ -81,14 +81,13 @@ def test_a_table_goes_to_the_database_and_comes_back(spark, run, warehouse, monk
 def test_repacking_keeps_rows_and_progress(run, warehouse):
     assert run("ingest") == run("load-archive") == run("repack", "--table=bronze/fact_point") == SUCCEEDED
     assert run("load-archive") == SUCCEEDED
-    assert len(warehouse.bronze_points.version().files) == 1 and warehouse.bronze_points.read().count() == 4
+    assert len(warehouse.bronze_points.read().inputFiles()) == 1 and warehouse.bronze_points.read().count() == 4
 
 
-def test_files_of_replaced_versions_are_listed_as_unused(run, warehouse, tmp_path, capsys):
+def test_the_listed_folders_hold_only_the_current_rows(spark, run, tmp_path, capsys):
     copy = "from-parquet", "--table=bronze/fact_point", f"--input={tmp_path}/bronze_points.parquet"
-    assert run(*copy) == run(*copy) == run("unused-files", "--table=bronze/fact_point") == SUCCEEDED
-    table = warehouse.bronze_points
-    assert capsys.readouterr().out.splitlines() == [f"{table.path}/data/{name}" for name in table.version(1).files]
+    assert run(*copy) == run(*copy) == run("folders", "--table=bronze/fact_point") == SUCCEEDED
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 1
 
 
 def test_a_query_can_read_the_warehouse(spark, run, warehouse, tmp_path):

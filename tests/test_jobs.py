@@ -142,22 +142,48 @@ def test_catch_up_rebuilds_only_changed_matches(spark, warehouse, stop_before_pu
 
     withdrawal = {"doc_seq": 1, "fetched_at": LATER, "id": 2, "sets": []}
     upserts.merge_points(warehouse, frame(spark, "score_docs", [withdrawal]))
-    refine.catch_up_points(warehouse, second_run)
+    assert_rows(refine.catch_up_points(warehouse, second_run), [(2,)])
     assert_rows(silver.read(), refine_points(bronze.read(), second_run))
 
 
+def test_the_daily_refine_follows_merges_ignores_repacks_and_survives_a_stop(
+    spark, narrow_warehouse, stop_before_publishing, opened_partitions
+):
+    warehouse, second_run, ids = narrow_warehouse, replace(FIXED_RUN, run_time=LATER), (1, 2, 15)
+    warehouse.bronze_matches.append(frame(spark, "bronze_matches", map(match_row, ids)))
+    warehouse.bronze_points.append(frame(spark, "bronze_points", [point_row(n, 1, 1, 1, "0-0", "0:0") for n in ids]))
+    refine.catch_up(warehouse, FIXED_RUN)
+
+    opened_partitions.clear()
+    correction = {"doc_seq": 1, "fetched_at": LATER, "id": 2, "sets": one_game("0:0", "0:15")}
+    upserts.merge_matches(warehouse, frame(spark, "match_docs", [correction]))
+    upserts.merge_points(warehouse, frame(spark, "score_docs", [correction]))
+    with stop_before_publishing("silver/fact_point"):
+        refine.catch_up(warehouse, second_run)
+    refine.catch_up(warehouse, second_run)
+    assert set().union(*opened_partitions.values()) == {"0", "0_2024-02"}
+
+    maintenance.repack(warehouse.bronze_matches)
+    maintenance.repack(warehouse.bronze_points)
+    before = published(warehouse)
+    refine.catch_up(warehouse, FIXED_RUN)
+    assert published(warehouse) == before
+    stamps = [(1, FIXED_RUN.run_time), (2, LATER), (15, FIXED_RUN.run_time)]
+    assert_rows(warehouse.silver_matches.read().select("id", "created_at"), stamps)
+    assert_rows(warehouse.silver_points.read().select("match_id", "created_at"), [*stamps, (2, LATER)])
+
+
 def test_backfill_leaves_other_days_and_files_alone_and_can_be_repeated(spark, warehouse):
     days = ["2024-04-30", "2024-05-09", "2024-05-10", "2024-05-31", "2024-05-32", "2024-06-01", "2024-07-01", None]
     matches = frame(spark, "bronze_matches", [match_row(number, played_at=day) for number, day in enumerate(days)])
     refine.load_silver_matches(warehouse, matches, replace(FIXED_RUN, run_time=LOADED))
-    files = warehouse.silver_matches.version().files
-    outside = {name for name in files if "2024-05" not in name and "2024-06" not in name}
+    outside = {name for name in warehouse.silver_matches.folders() if "2024-05" not in name and "2024-06" not in name}
     for _ in range(2):
         window = DateWindow(date(2024, 5, 10), date(2024, 6, 1))
         refine.backfill_matches(warehouse, matches.where("id <> 5"), window, replace(FIXED_RUN, run_time=LATER))
     expected = [(number, LATER if number in (2, 3) else LOADED) for number in range(8) if number != 5]
     assert_rows(warehouse.silver_matches.read().select("id", "created_at"), expected)
-    assert len(outside) == 3 and outside <= set(warehouse.silver_matches.version().files)
+    assert len(outside) == 3 and outside <= set(warehouse.silver_matches.folders())
 
 
 def test_a_corrected_match_leaves_its_summary_group(spark, warehouse, stop_before_publishing):
@@ -231,9 +257,9 @@ def test_compaction_is_all_or_nothing_and_leaves_a_usable_table(spark, warehouse
     with stop_before_publishing("bronze/fact_point"):
         maintenance.compact_points(warehouse)
     assert_rows(warehouse.bronze_points.read(), points)
-    for copies in (3, 1):
-        maintenance.compact_points(warehouse)
-        assert_rows(warehouse.bronze_points.read(), [(1, 1, 1, None, 1, None, LATER, copies)])
+    for repeated in ([(1, 1, 1, 1, 3)], []):
+        assert_rows(maintenance.compact_points(warehouse), repeated)
+        assert_rows(warehouse.bronze_points.read(), [(1, 1, 1, None, 1, None, LATER)])
     warehouse.bronze_points.append(points)
     refine.catch_up_points(warehouse, FIXED_RUN)
     assert warehouse.silver_points.read().count() == 4

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from matchflow.operators import records
-from matchflow.session import shared_folder
+from matchflow.session import session_setting, shared_folder
 from matchflow.settings import SettingsError
 from matchflow.sources import feeds, landing
 from matchflow.sources.database import DatabaseTable
@@ -47,24 +47,37 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse,
     assert_rows(table.read(), [(1, "old")])
 
 
-def test_replacing_keys_rewrites_only_their_files(spark, warehouse):
-    table = warehouse.table("layer/rows")
-    table.replace(frame(spark, ROWS, [(1, "a"), (2, "b")]).coalesce(1))
-    (untouched,) = table.version().files
-    table.append(frame(spark, ROWS, [(3, "c"), (3, "c"), (4, "d"), (5, "e")]).coalesce(1))
-    table.replace_keys(frame(spark, "id BIGINT", [(3,), (5,), (6,)]), frame(spark, ROWS, [(3, "new"), (6, "new")]))
-    assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "new"), (4, "d"), (6, "new")])
-    assert untouched in table.version().files
+def test_replacing_keys_reads_and_rewrites_only_their_partitions(spark, narrow_warehouse, opened_partitions):
+    table = narrow_warehouse.table("state/last_matches")
+    table.replace(frame(spark, ROWS, [(1, "a"), (2, "b"), (None, "no id")]))
+    untouched = set(table.folders())
+    table.append(frame(spark, ROWS, [(13, "c"), (13, "c"), (14, "d"), (15, "e")]))
+    table.replace_keys(frame(spark, "id BIGINT", [(13,), (15,), (26,)]), frame(spark, ROWS, [(13, "new"), (26, "new")]))
+    assert opened_partitions == {"state/last_matches": {"1"}} and untouched < set(table.folders())
+    expected = [(1, "a"), (2, "b"), (None, "no id"), (13, "new"), (14, "d"), (26, "new")]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(*table.folders()), expected)
 
 
-def test_reading_keys_opens_only_their_files(spark, warehouse):
-    table = warehouse.table("layer/rows")
-    table.replace(spark.range(0, 200, 1, 20).selectExpr("id", "string(id) AS text"))
+def test_reading_keys_opens_only_their_partitions(spark, warehouse, narrow_warehouse):
+    narrow_warehouse.table("state/last_matches").replace(spark.range(0, 200, 1, 1).selectExpr("id", "string(id) AS text"))
+    table = warehouse.table("state/last_matches")
     found = table.read_keys(frame(spark, "id BIGINT", [(5,), (7,), (150,), (999,)]))
     assert_rows(found, [(5, "5"), (7, "7"), (150, "150")])
     assert len(found.inputFiles()) == 2 and table.read_keys(spark.range(0)).isEmpty()
 
 
+@pytest.mark.parametrize("tasks", ["8", "64"])
+def test_a_featured_match_is_written_by_many_tasks(spark, warehouse, tasks):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("7L AS match_id", "sha(string(id)) AS text")
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", tasks),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
+    ):
+        warehouse.bronze_points.replace(rows)
+    assert len(warehouse.bronze_points.folders()) == 1 and len(warehouse.bronze_points.read().inputFiles()) == 8
+
+
 def test_rows_of_another_type_cannot_be_appended(spark, warehouse):
     table = warehouse.table("layer/rows")
     table.replace(frame(spark, ROWS, [(1, "a")]))
@@ -76,7 +89,7 @@ def test_a_rewrite_does_not_lose_rows_that_were_appended_meanwhile(spark, wareho
     table = warehouse.table("layer/rows")
     table.replace(spark.range(2))
     with pytest.raises(FileExistsError):
-        table.rewrite(lambda rows: table.append(spark.range(1)) or rows)
+        table.rearrange(lambda rows: table.append(spark.range(1)) or rows)
     assert table.read().count() == 3
 
 
