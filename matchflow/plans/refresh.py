@@ -17,9 +17,10 @@ def refresh_all(warehouse: Warehouse, match_files: DataFrame, score_files: DataF
     """Rebuild bronze, silver, the summary and the report from landed files.
 
     A stage that fails stops the later ones. Every stage replaces its output, so it is safe to run again.
+    Silver follows whenever bronze was replaced, even by a feed that has no points.
     """
     settings = replace(settings, append=False)
-    ingest(warehouse, match_files, score_files, settings)
-    refine(warehouse, warehouse.bronze_matches.read(), warehouse.bronze_points.read(), settings)
+    loaded = ingest(warehouse, match_files, score_files, settings)
+    refine(warehouse, warehouse.bronze_matches.read(), warehouse.bronze_points.read(), settings, even_if_empty=loaded > 0)
     summarise(warehouse, warehouse.bronze_matches.read(), settings)
     export_summary(warehouse, warehouse.match_summary.read())

@@ -38,7 +38,7 @@ def merge_points(warehouse: Warehouse, score_docs: DataFrame) -> None:
     A document without points just deletes. One without `sets` says nothing, and is quarantined.
     """
     rejects = score_docs.where("sets IS NULL").select(
-        *named(feed="'score'", source_id="doc_seq", position="int(NULL)"),
+        *named(feed="'score'", source_id="string(doc_seq)", position="int(NULL)"),
         *named(reason="'no_sets'", content="to_json(struct(*))"),
     )
     append_unseen(warehouse.quarantine("merge_points"), rejects, "source_id")

@@ -21,7 +21,7 @@ PLAYER_DOCUMENT = """
 
 LANDED_FILE = "file_id BIGINT, landed_at TIMESTAMP_NTZ, body STRING"
 DELIVERY = "doc_seq BIGINT, fetched_at TIMESTAMP_NTZ"
-QUARANTINE = "feed STRING, source_id BIGINT, position INT, reason STRING, content STRING"
+QUARANTINE = "feed STRING, source_id STRING, position INT, reason STRING, content STRING"
 MISSING_SCORE = "id BIGINT, reason STRING"
 
 _MATCH_DETAILS = """

@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame
 
 from matchflow import schemas
 from matchflow.functions.columns import named
+from matchflow.session import scratch_path
 from matchflow.sources.files import spread
 
 _STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw'"
 _END_MARK = '{"end_of_landed_body":true}'
-_FAULTS_NAMED = 20
+_FAULTS_QUOTED = 20
 
 IS_ACCEPTED = "reason IS NULL AND position IS NOT NULL"
 
 
 class FeedError(RuntimeError):
-    """A strict run met files or documents that it cannot use."""
+    """A strict run met files or documents that it cannot use. The text files in `report` list them all."""
+
+    def __init__(self, message: str, report: str) -> None:
+        super().__init__(message)
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -70,18 +75,22 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
     Store the result before filtering it, or the files are parsed again for every filter.
     """
     if feed.document_type == "VARIANT":
-        unusable = "WHEN NOT startswith(coalesce(schema_of_variant(document), ''), 'OBJECT') THEN 'not_an_object'"
+        flaw, is_unusable = "not_an_object", "NOT startswith(coalesce(schema_of_variant(document), ''), 'OBJECT')"
     else:
-        unusable = "WHEN document.id IS NULL THEN 'missing_id'"
-    reason = f"CASE WHEN verdict = 'empty' THEN NULL WHEN verdict <> 'ok' THEN verdict {unusable} END"
+        flaw, is_unusable = "missing_id", "document.id IS NULL"
+    reason = f"CASE WHEN verdict = 'empty' THEN NULL WHEN verdict <> 'ok' THEN verdict WHEN {is_unusable} THEN '{flaw}' END"
+    # Decoding drops the very value that is at fault, so a file with a reject is read once more, as text.
+    texts = f"if(exists(documents, document -> {is_unusable}), {_document_texts(feed)}, NULL)"
+    items = f"arrays_zip(documents, coalesce({texts}, array()))"
     return (
         open_files(files, feed)
-        .selectExpr("file_id", "verdict", "documents", "if(documents IS NULL, body, NULL) AS rejected_body")
-        .selectExpr("file_id", "verdict", "rejected_body", "posexplode_outer(documents) AS (place, document)")
-        .select("*", *named(position="place + 1", reason=reason))
+        .selectExpr("file_id", "verdict", f"{items} AS items", "if(documents IS NULL, body, NULL) AS rejected_body")
+        .selectExpr("file_id", "verdict", "rejected_body", "posexplode_outer(items) AS (place, item)")
+        .select("*", *named(position="place + 1", document="item.documents"))
+        .select("*", *named(reason=reason))
         .select(
             *("file_id", "position", "document", "reason"),
-            *named(content="if(reason IS NULL, NULL, coalesce(rejected_body, to_json(document)))"),
+            *named(content="if(reason IS NULL, NULL, coalesce(rejected_body, item.`1`))"),
         )
     )
 
@@ -94,20 +103,35 @@ def documents_of(decoded: DataFrame) -> DataFrame:
 def rejects_of(decoded: DataFrame, feed: Feed) -> DataFrame:
     """The rejected files and documents, as quarantine rows."""
     return decoded.where("reason IS NOT NULL").selectExpr(
-        f"'{feed.name}' AS feed", "file_id AS source_id", "position", "reason", "content"
+        f"'{feed.name}' AS feed", "string(file_id) AS source_id", "position", "reason", "content"
     )
 
 
 def describe_rejects(rejects: DataFrame) -> DataFrame:
-    """Quarantine rows as one line of text each, for `refuse_faults`."""
+    """Quarantine rows as their `feed` and one line of text each, for `refuse_faults`."""
     place = "coalesce(concat(' document ', position), '')"
-    return rejects.select(*named(fault=f"concat(feed, ' file ', source_id, {place}, ': ', reason)"))
+    return rejects.select("feed", *named(fault=f"concat(feed, ' file ', source_id, {place}, ': ', reason)"))
 
 
 def refuse_faults(faults: DataFrame) -> None:
-    """Raise a `FeedError` that names the first faults and counts them all, if there are any."""
-    if first := [row.fault for row in faults.orderBy("fault").take(_FAULTS_NAMED)]:
-        raise FeedError(f"{faults.count()} faults in the feed, starting with {'; '.join(first)}")
+    """Raise a `FeedError` if there are any rows of `feed` and `fault`.
+
+    All of them are written as lines of text to a new folder in the shared folder. The error gives that folder,
+    the count for each feed, and the first few.
+    """
+    if faults.isEmpty():
+        return
+    spark = faults.sparkSession
+    report = scratch_path(spark, "faults")
+    faults.write.partitionBy("feed").text(report)
+    stored = spark.read.text(report)
+    counts = sorted(stored.groupBy("feed").count().collect())
+    first = [row.value for row in stored.orderBy("value").take(_FAULTS_QUOTED)]
+    raise FeedError(
+        f"{sum(count for _, count in counts)} faults ({', '.join(f'{feed} feed: {count}' for feed, count in counts)}), "
+        f"all listed in {report}, starting with {'; '.join(first)}",
+        report,
+    )
 
 
 def _from_json(text: str, schema: str) -> str:
@@ -122,8 +146,12 @@ def _first_array(feed: Feed, envelope: str) -> str:
     return f"coalesce({', '.join(f'{envelope}.{key}' for key in feed.array_keys)})"
 
 
+def _document_texts(feed: Feed) -> str:
+    return _first_array(feed, _from_json("body", _array_fields(feed, "STRING")))
+
+
 def _documents_one_by_one(feed: Feed) -> str:
-    texts = _first_array(feed, _from_json("body", _array_fields(feed, "STRING")))
+    texts = _document_texts(feed)
     values = _first_array(feed, _from_json("body", _array_fields(feed, "VARIANT")))
     if feed.document_type == "VARIANT":
         return values

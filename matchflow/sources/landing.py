@@ -1,7 +1,7 @@
 """A folder of downloaded JSON files as a table of `file_id`, `landed_at` and `body`.
 
-`file_id` gives the order of arrival. It is the file's modification time in milliseconds, followed by the
-last six digits in its name, which order files that landed together and help to find a rejected one.
+`file_id` gives the order of arrival, and names a rejected file. It is text here: the file's modification time
+in milliseconds, padded to a fixed width, and then its whole path, which orders files that landed together.
 """
 
 from __future__ import annotations
@@ -30,10 +30,9 @@ def wrap_bare_documents(files: DataFrame) -> DataFrame:
 
 
 def _as_landed(files: DataFrame) -> DataFrame:
-    name_digits = r"right(concat('0', regexp_replace(substring_index(path, '/', -1), r'\D', '')), 6)"
     return files.select(
         *named(
-            file_id=f"unix_millis(modificationTime) * 1000000 + int({name_digits})",
+            file_id="concat(lpad(unix_millis(modificationTime), 15, '0'), ' ', path)",
             landed_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
             body="string(content)",
         )

@@ -11,7 +11,7 @@ from matchflow.layers.silver import refine_points
 from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, summarise, upserts
 from matchflow.settings import FIXED_RUN, DateWindow
 from matchflow.sources.datasets import read_dataset, read_datasets
-from matchflow.sources.feeds import SCORE_FEED, FeedError
+from matchflow.sources.feeds import MATCH_FEED, SCORE_FEED, FeedError
 from matchflow.sources.warehouse import Warehouse
 from tests.builders import LOADED, frame, landed, match_row, one_game, point_row
 from tests.compare import assert_as_defined, assert_rows, rows_of
@@ -45,9 +45,9 @@ def test_ingest_quarantines_faults_and_reports_missing_scores(warehouse, faulty_
     assert_rows(
         warehouse.quarantine("ingest").read(),
         [
-            ("match", 1, 2, "missing_id", '{"name":"no id"}'),
-            ("match", 2, None, "invalid_json", "<html>"),
-            ("score", 11, None, "missing_key", '{"error": "busy"}'),
+            ("match", "1", 2, "missing_id", '{"name":"no id"}'),
+            ("match", "2", None, "invalid_json", "<html>"),
+            ("score", "11", None, "missing_key", '{"error": "busy"}'),
         ],
     )
     assert_rows(warehouse.missing_scores.read(), [(2, "no_sets"), (3, "no_score")])
@@ -63,6 +63,29 @@ def test_strict_ingest_names_the_faults_and_writes_nothing(warehouse, faulty_fil
     assert warehouse.bronze_points.read().count() == 3
 
 
+def test_a_strict_run_makes_every_fault_findable(spark, warehouse):
+    files = {MATCH_FEED: landed(spark, *["junk"] * 30), SCORE_FEED: landed(spark, *[{}] * 25)}
+    with pytest.raises(FeedError, match=r"55 faults \(match feed: 30, score feed: 25\)") as caught:
+        ingest.validate_files(warehouse, files, STRICT)
+    expected = [(f"match file {n}: invalid_json",) for n in range(1, 31)]
+    expected += [(f"score file {n}: missing_key",) for n in range(1, 26)]
+    assert caught.value.report in str(caught.value)
+    assert_rows(spark.read.text(caught.value.report).select("value"), expected)
+
+
+@pytest.mark.parametrize("feed", [MATCH_FEED, SCORE_FEED])
+def test_decoding_a_feed_quarantines_the_raw_text_of_its_rejects(spark, warehouse, feed):
+    files = landed(spark, [{"id": "M-77", "category": "men", "extra": 5}, {"id": 1}, 17], "cut {", [{"extra": [1]}])
+    assert_rows(ingest.store_documents(warehouse, files, feed, FIXED_RUN).select("position", "id"), [(2, 1)])
+    expected = [
+        ("1", 1, "missing_id", '{"id":"M-77","category":"men","extra":5}'),
+        ("1", 3, "missing_id", "17"),
+        ("2", None, "invalid_json", "cut {"),
+        ("3", 1, "missing_id", '{"extra":[1]}'),
+    ]
+    assert_rows(warehouse.quarantine(f"{feed.name}_feed").read().drop("feed"), expected)
+
+
 def test_ingest_without_a_match_leaves_bronze_untouched(spark, warehouse, clean_files):
     ingest.ingest(warehouse, *clean_files, FIXED_RUN)
     ingest.ingest(warehouse, landed(spark, [], "junk"), clean_files[1], FIXED_RUN)
@@ -84,7 +107,7 @@ def test_player_load_quarantines_or_fails_and_keeps_the_table_without_records(sp
         ingest.load_players(warehouse, landed(spark, [{"id": 2}], {"matches": [{"id": 3}]}), STRICT)
     ingest.load_players(warehouse, landed(spark, [], "{"), FIXED_RUN)
     assert_rows(warehouse.players.read(), [(1,)])
-    assert_rows(warehouse.quarantine("players").read(), [("player", 2, None, "invalid_json", "{")])
+    assert_rows(warehouse.quarantine("players").read(), [("player", "2", None, "invalid_json", "{")])
 
 
 def test_validation_quarantines_or_fails(warehouse, faulty_files):
@@ -92,7 +115,7 @@ def test_validation_quarantines_or_fails(warehouse, faulty_files):
     with pytest.raises(FeedError, match="score file 11: missing_key"):
         ingest.validate_files(warehouse, files, STRICT)
     ingest.validate_files(warehouse, files, FIXED_RUN)
-    assert_rows(warehouse.quarantine("validation").read(), [("score", 11, None, "missing_key", '{"error": "busy"}')])
+    assert_rows(warehouse.quarantine("validation").read(), [("score", "11", None, "missing_key", '{"error": "busy"}')])
 
 
 def test_refine_skips_an_empty_table_appends_on_request_and_logs(spark, warehouse, caplog):
@@ -125,6 +148,14 @@ def test_full_refresh_stops_at_a_failed_stage_and_can_be_rerun(warehouse, clean_
     assert "men,2024-12-31,1,,1\n" in "".join(path.read_text() for path in report.glob("*.csv"))
 
 
+def test_a_full_refresh_without_points_leaves_no_stale_silver(spark, warehouse, clean_files, caplog):
+    refresh.refresh_all(warehouse, *clean_files, FIXED_RUN)
+    with caplog.at_level(logging.INFO, "matchflow"):
+        refresh.refresh_all(warehouse, clean_files[0], landed(spark, []), FIXED_RUN)
+    assert warehouse.bronze_points.read().isEmpty() and warehouse.silver_points.read().isEmpty()
+    assert any("2 rows" in line and "reports/match_summary" in line for line in caplog.messages)
+
+
 def test_catch_up_rebuilds_only_changed_matches(spark, warehouse, stop_before_publishing):
     bronze, silver = warehouse.bronze_points, warehouse.silver_points
     second_run = replace(FIXED_RUN, run_time=LATER)
@@ -224,7 +255,7 @@ def test_merges_are_all_or_nothing_and_can_be_repeated(
 def test_a_score_document_without_sets_is_quarantined_once(spark, warehouse):
     for _ in range(2):
         upserts.merge_points(warehouse, frame(spark, "score_docs", [{"doc_seq": 7, "fetched_at": LATER, "id": 1}]))
-    assert_rows(warehouse.quarantine("merge_points").read().select("source_id", "reason"), [(7, "no_sets")])
+    assert_rows(warehouse.quarantine("merge_points").read().select("source_id", "reason"), [("7", "no_sets")])
 
 
 def test_a_resumed_load_equals_one_that_never_stopped(spark, warehouse, odd_dir, stop_before_publishing):

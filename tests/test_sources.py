@@ -1,5 +1,6 @@
 """Tables, reports, databases and landed files. Texts, logins and broken payloads are made up for the test."""
 
+import json
 import os
 from datetime import datetime
 from pathlib import Path
@@ -8,14 +9,15 @@ from types import SimpleNamespace
 import pytest
 
 from matchflow.operators import records
+from matchflow.plans.ingest import ingest
 from matchflow.session import session_setting, shared_folder
-from matchflow.settings import SettingsError
+from matchflow.settings import FIXED_RUN, SettingsError
 from matchflow.sources import feeds, landing
 from matchflow.sources.database import DatabaseTable
 from matchflow.sources.files import Folder, staging_area
 from matchflow.sources.players import player_profiles, read_player_records
 from matchflow.sources.reports import read_report, write_report
-from tests.builders import frame, landed
+from tests.builders import frame, landed, one_game
 from tests.compare import assert_rows
 
 ROWS = "id BIGINT, text STRING"
@@ -193,7 +195,7 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     accepted = feeds.documents_of(decoded).select("position", "id", "round", "score")
     assert_rows(accepted, [(1, 1, None, '{"sets":[6,4]}'), (4, 3, 2, None)])
     rejects = feeds.rejects_of(decoded, feeds.MATCH_FEED).select("source_id", "position", "reason")
-    assert_rows(rejects, [(1, 2, "missing_id"), (1, 3, "missing_id"), (2, None, "invalid_json")])
+    assert_rows(rejects, [("1", 2, "missing_id"), ("1", 3, "missing_id"), ("2", None, "invalid_json")])
 
 
 def test_bare_documents_and_json_lines_from_a_folder(spark, tmp_path):
@@ -202,8 +204,21 @@ def test_bare_documents_and_json_lines_from_a_folder(spark, tmp_path):
     for path, seconds in zip(sorted(tmp_path.iterdir()), (9, 8)):
         os.utime(path, (seconds, seconds))
     files = landing.wrap_bare_documents(landing.read_json_folder(spark, str(tmp_path)))
-    documents = feeds.documents_of(feeds.decode(files, feeds.MATCH_FEED)).select("file_id", "position", "id", "name")
-    assert_rows(documents, [(9_000_000_001, 1, 1, "é}\n{"), (8_000_000_002, 1, 2, None), (8_000_000_002, 2, 3, None)])
+    documents = feeds.documents_of(feeds.decode(files, feeds.MATCH_FEED)).orderBy("file_id", "position")
+    assert rows_of(documents.select("position", "id", "name")) == [(1, 2, None), (2, 3, None), (1, 1, "é}\n{")]
+
+
+@pytest.mark.parametrize(
+    "names", [("2024-05-01/page_1.json", "2024-05-02/page_1.json"), ("s_20241231_0001.json", "s_20250101_0001.json")]
+)
+def test_of_files_that_landed_together_the_last_path_wins(spark, warehouse, tmp_path, names):
+    for name, point in zip(names, ["40:0", "0:15"]):
+        path = tmp_path / "scores" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps({"data": [{"id": 1, "sets": one_game(point)}]}))
+        os.utime(path, (9, 9))
+    ingest(warehouse, landed(spark, [{"id": 1}]), landing.read_json_folder(spark, f"{tmp_path}/scores"), FIXED_RUN)
+    assert_rows(warehouse.bronze_points.read().select("point_score_start"), [("0:15",)])
 
 
 def test_undeclared_records_get_a_typed_column_for_every_leaf(spark):
