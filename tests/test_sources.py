@@ -236,8 +236,15 @@ def test_undeclared_records_get_a_typed_column_for_every_leaf(spark):
     assert_rows(profiles, [(1, None, None), (2, None, ["Al"]), (3, None, None)])
 
 
-def test_records_with_data_in_their_keys_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(records, "MAX_COLUMNS", 3)
-    players, _ = read_player_records(landed(spark, [{f"day {day}": 1} for day in range(4)]))
-    with pytest.raises(ValueError, match="more than 3"):
-        records.leaves_to_columns(players)
+def test_a_feed_may_have_thousands_of_fields(spark):
+    wide = {f"day {day}": day for day in range(2001)}
+    players, _ = read_player_records(landed(spark, [{"id": 1, "a.b": 1, "a": {"b": 1}}], [wide]))
+    flat = records.leaves_to_columns(players)
+    assert len(flat.columns) == 2003
+    assert_rows(flat.select("id", "`a.b`", "day 2000"), [(1, 1, None), (None, None, 2000)])
+
+
+def test_long_ids_survive_beside_fractions(spark):
+    ids = [2**53 + 1, 1.5, 2.0, 7]
+    players, _ = read_player_records(landed(spark, [{"id": number} for number in ids]))
+    assert_rows(player_profiles(records.leaves_to_columns(players)).select("id"), [(2**53 + 1,), (None,), (2,), (7,)])
