@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from matchflow.catalog import named_queries
 from matchflow.cli.options import Command, Invocation
-from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, summarise, upserts
+from matchflow.plans import batches, database, history, ingest, maintenance, refine, refresh, summarise, upserts
 from matchflow.settings import SettingsError
 from matchflow.sources.feeds import ALL_FEEDS
 from matchflow.sources.warehouse import Warehouse
@@ -21,6 +21,7 @@ COMMANDS: list[Command] = []
 
 _FEEDS = ("--warehouse", "--match-files", "--score-files", "--landed-as", "--run-time", "--strict")
 _DAYS = ("--first-day", "--last-day")
+_SCHEMAS = ("--bronze-schema", "--silver-schema", "--summary-schema")
 _PACE = ("--every", "--files-per-batch")
 
 
@@ -177,6 +178,14 @@ def from_database(job: Invocation) -> None:
     table.load(table.conform(rows), append=options.append)
 
 
+@command("refine-database", *_SCHEMAS, "--run-time", "--append", "--sets-to-win", "--sql")
+def refine_in_database(job: Invocation) -> None:
+    """Refine and summarise the relational database's own bronze tables, in that database."""
+    layers, settings = job.database_layers(), job.settings()
+    database.refine_database(job.spark, layers, settings)
+    database.summarise_database(job.spark, layers, settings, job.options.sql or database.SUMMARY_SQL)
+
+
 @command("stream-load", *_FEEDS, "--sets-to-win", *_PACE)
 def stream_load(job: Invocation) -> None:
     """Keep bronze and silver current as files land."""

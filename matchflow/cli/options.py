@@ -38,7 +38,11 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
     "--table": {"required": True, "help": "warehouse table as layer/name; the database has it as layer.name"},
     "--sql": {"help": "query that selects the input rows"},
-    "--split-by": {"help": "integer column by which to read over several connections"},
+    "--split-by": {"help": "integer column by which to read over several connections; default: the first"},
+    **{
+        f"--{layer}-schema": {"default": usual, "help": f"the database's schema for {layer} tables; default: {usual}"}
+        for layer, usual in (("bronze", "bronze"), ("silver", "silver"), ("summary", "gold"))
+    },
     "--name": {"required": True, "help": "name of the query"},
     "--data-dir": {"required": True, "help": "folder of the input tables, or a warehouse"},
     "--input": {"required": True, "help": "Parquet file or folder to read"},
@@ -78,10 +82,13 @@ class Invocation:
         return datasets.stream_parquet(self.spark, path, dataset, files_per_batch)
 
     def database_table(self) -> DatabaseTable:
-        """The database's counterpart of `--table`. The login comes from the environment, to keep it out of logs."""
-        login = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+        """The database's counterpart of `--table`."""
         schema, _, name = self.options.table.partition("/")
-        return DatabaseTable(login.pop("url", ""), schema, name, login)
+        return _database_table(schema, name)
+
+    def database_layers(self) -> DatabaseLayers:
+        options = self.options
+        return DatabaseLayers.named(_database_table, options.bronze_schema, options.silver_schema, options.summary_schema)
 
     def _is_json(self, dataset: str) -> bool:
         return dataset.endswith("_files") and self.options.landed_as != "parquet"
@@ -110,3 +117,9 @@ def build_parser(commands: Iterable[Command]) -> argparse.ArgumentParser:
         for option in command.options:
             subparser.add_argument(option, **_OPTIONS[option])
     return parser
+
+
+def _database_table(schema: str, name: str) -> DatabaseTable:
+    """The login comes from the environment, to keep it out of logs."""
+    login = {key: os.environ[variable] for key, variable in DATABASE_VARIABLES.items() if variable in os.environ}
+    return DatabaseTable(login.pop("url", ""), schema, name, login)

@@ -18,9 +18,11 @@ from matchflow.functions.columns import named, quoted, timestamp_literal, totals
 from matchflow.layers import bronze
 from matchflow.layers.silver import count_key_points
 from matchflow.layers.summary import SUMMARY_KEY, daily_summary
+from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import lookup_join
 from matchflow.operators.latest import latest
 from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, summarise, upserts
+from matchflow.plans.database import DatabaseLayers, refine_database, summarise_database
 from matchflow.session import run_together
 from matchflow.settings import FIXED_RUN, DateWindow, RunSettings
 from matchflow.sources.database import DatabaseTable
@@ -267,14 +269,43 @@ def database_round_trip(spark: SparkSession, data_dir: str, cut: datetime = NEW_
     early, late = _split_by_load_time(read_dataset(spark, data_dir, "bronze_matches"), cut)
     table.write(early)
     table.write(late, append=True)
-    as_table = table.read(spark, split_by="id")
-    by_query = table.query(spark, f"SELECT * FROM {table.full_name}", split_by="id")
+    as_table, by_query = checkpoint(table.read(spark)), table.query(spark, f"SELECT * FROM {table.full_name}")
     checksums = run_together(spark, lambda: _checksum(as_table), lambda: _checksum(by_query))
     if checksums[0] != checksums[1]:
         raise RuntimeError(f"{table.full_name} reads differently as a table and by query")
     return as_table
 
 
+def database_refine(spark: SparkSession, data_dir: str, settings: RunSettings = FIXED_RUN) -> DataFrame:
+    """Refine and summarise inside a database; its silver matches, with their points and their day's summary.
+
+    The tables lie in schemas of their own, which begin with `trial_`.
+    """
+    database = DatabaseTable.from_session(spark, "trial", "any")
+    layers = DatabaseLayers.named(lambda schema, name: replace(database, schema=f"trial_{schema}", name=name))
+    made = {
+        schemas.SILVER_MATCH: layers.silver_matches,
+        schemas.SILVER_POINT: layers.silver_points,
+        schemas.MATCH_SUMMARY: layers.summary,
+    }
+    for table, rows in zip((layers.bronze_matches, layers.bronze_points), read_bronze(spark, data_dir)):
+        table.write(rows)
+    for schema, table in made.items():
+        table.write(spark.createDataFrame([], schema).limit(0))
+    refine_database(spark, layers, settings)
+    summarise_database(spark, layers, settings)
+
+    matches, points, summary = (table.read(spark) for table in made.values())
+    counts = count_key_points(points, tiebreak_points="count_if(is_tiebreak)", deuce_points="count_if(is_deuce)")
+    counts = checkpoint(counts.withColumnRenamed("match_id", "id"))
+    only_points = counts.select("id").join(matches.select("id").distinct(), "id", "anti")
+    rows = bronze.stack_batches(matches.select("id", "played_at", "category", "duration_minutes"), only_points)
+    days = summary.selectExpr(*SUMMARY_KEY, "match_count AS day_match_count", "avg_duration_minutes AS day_avg_minutes")
+    joined = lookup_join(lookup_join(rows, counts, ["id"], "left"), days, SUMMARY_KEY, "left")
+    numbers = ["point_count", *(f"{kind}_points" for kind in ("tiebreak", "deuce", "game", "set", "match"))]
+    return checkpoint(joined.select(*rows.columns, *numbers, *days.columns[2:]).fillna(0, numbers))
+
+
 def _landed_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_datasets(spark, data_dir, "match_files", "score_files")
 

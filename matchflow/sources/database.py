@@ -7,9 +7,12 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import IntegralType
 
 from matchflow.functions.columns import named
 from matchflow.settings import SettingsError
@@ -18,6 +21,10 @@ logger = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.matchflow.database."
 _LOAD_ATTEMPTS = 3
+_BINS_PER_QUERY = 4096
+_LEAST_ROWS_PER_CONNECTION = 100
+# The SQL states for a missing table or schema: two of PostgreSQL, two of Derby, and ODBC's.
+_NO_SUCH_TABLE = ("42P01", "3F000", "42X05", "42Y07", "42S02")
 
 
 @dataclass(frozen=True)
@@ -73,7 +80,7 @@ class DatabaseTable:
             side_table = f"{self.schema}.load_{uuid.uuid4().hex[:16]}"
             try:
                 sent = self._send(rows, side_table)
-                arrived = self.query(spark, f"SELECT count(*) AS row_count FROM {side_table}").first()[0]
+                arrived = self._scan(spark, f"(SELECT count(*) AS row_count FROM {side_table}) counted").first()[0]
                 if arrived == sent:
                     self._transact(spark, *self._move_statements(spark, side_table, append))
                     logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", self.full_name, sent)
@@ -85,12 +92,19 @@ class DatabaseTable:
         raise RuntimeError(f"No load of {self.full_name} arrived intact in {_LOAD_ATTEMPTS} attempts")
 
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
-        """The whole table, read over several connections if `split_by` names an integer column."""
-        return self._scan(spark, self.full_name, split_by)
+        """The whole table, read over several connections.
+
+        Each takes a range of the integer column `split_by`, by default the first, which an index can serve.
+        Without an integer column there is one connection.
+        """
+        return self._scan_ranges(spark, self.full_name, split_by)
 
     def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
-        """The result of a query that the database runs itself; `split_by` is as for `read`."""
-        return self._scan(spark, f"({sql}) selected", split_by)
+        """The result of a query that the database runs itself, split as by `read`."""
+        return self._scan_ranges(spark, f"({sql}) selected", split_by)
+
+    def exists(self, spark: SparkSession) -> bool:
+        return self._has_table(spark, self.full_name)
 
     @property
     def _is_derby(self) -> bool:
@@ -102,14 +116,51 @@ class DatabaseTable:
         counted.write.jdbc(self.url, side_table, "append", dict(self.login))
         return sent.get["rows"]
 
-    def _scan(self, spark: SparkSession, source: str, split_by: str | None = None) -> DataFrame:
-        # Ids come in clumps, so equal ranges would leave nearly all rows to one connection.
-        shares = [f'ABS(MOD(COALESCE("{split_by}", 0), {self.connections})) = {n}' for n in range(self.connections)]
+    def _scan(self, spark: SparkSession, source: str, predicates: list[str] | None = None) -> DataFrame:
         # Derby stores text as CLOB, which it cannot compare.
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": str(not self._is_derby)}
-        return spark.read.jdbc(
-            self.url, source, predicates=shares if split_by else None, properties={**options, **self.login}
-        )
+        return spark.read.jdbc(self.url, source, predicates=predicates, properties={**options, **self.login})
+
+    def _scan_ranges(self, spark: SparkSession, source: str, split_by: str | None) -> DataFrame:
+        whole = self._scan(spark, source)
+        integers = (column.name for column in whole.schema if isinstance(column.dataType, IntegralType))
+        if not (split_by := split_by or next(integers, None)):
+            return whole
+        key = _identifier(split_by)
+        if not (cuts := self._quantiles(spark, source, key)):
+            return whole
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return self._scan(spark, source, [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"])
+
+    def _quantiles(self, spark: SparkSession, source: str, key: str) -> list[int]:
+        """Values that cut the rows into about equal shares, one per connection.
+
+        Ids come in clumps, so equal ranges would leave nearly all rows to one connection. The database
+        counts the rows in bins instead, and again within any bin that holds more than a share.
+        """
+
+        def count_bins(number: str, condition: str) -> list[tuple[int, int, int]]:
+            binned = f"(SELECT CAST({key} AS BIGINT) AS id, {number} AS bin FROM {source} WHERE {condition}) binned"
+            counts = f"(SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS held FROM {binned} GROUP BY bin) bins"
+            return [tuple(row) for row in self._scan(spark, counts).collect()]
+
+        pending, bins = count_bins("0", f"{key} IS NOT NULL"), []
+        share = max(sum(held for _, _, held in pending) / self.connections, _LEAST_ROWS_PER_CONNECTION)
+        while pending:
+            low, high, held = pending.pop()
+            if held <= share or low == high:
+                bins.append((low, held))
+            else:
+                width = (high - low) // _BINS_PER_QUERY + 1
+                pending += count_bins(f"{key} / {width}", f"{key} BETWEEN {low} AND {high}")
+
+        cuts, taken = [], 0
+        for low, held in sorted(bins):
+            if taken and taken + held / 2 > share and len(cuts) + 1 < self.connections:
+                cuts.append(low)
+                taken = 0
+            taken += held
+        return cuts
 
     def _move_statements(self, spark: SparkSession, side_table: str, append: bool) -> list[str]:
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
@@ -117,15 +168,18 @@ class DatabaseTable:
             return [rename.format(side_table, self.name)]
         if not append:
             return [f"DROP TABLE {self.full_name}", rename.format(side_table, self.name)]
-        names = self._scan(spark, side_table).columns
-        columns = ", ".join('"' + name.replace('"', '""') + '"' for name in names)
+        columns = ", ".join(map(_identifier, self._scan(spark, side_table).columns))
         return [f"INSERT INTO {self.full_name} ({columns}) SELECT {columns} FROM {side_table}"]
 
     def _has_table(self, spark: SparkSession, full_name: str) -> bool:
         try:
             self._transact(spark, f"SELECT 1 FROM {full_name} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            is_from_database = is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException")
+            if is_from_database and cause.getSQLState() in _NO_SUCH_TABLE:
+                return False
+            raise
         return True
 
     def _transact(self, spark: SparkSession, *statements: str) -> None:
@@ -142,6 +196,10 @@ class DatabaseTable:
             connection.close()
 
 
+def _identifier(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
 def _in_process_url(spark: SparkSession) -> str:
     """An embedded database, or no URL if there are executor processes, which could not see it."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):

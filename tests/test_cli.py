@@ -1,15 +1,17 @@
 """The command line, from JSON files on disk to stored tables and exit codes. Payloads are made up."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from matchflow.cli import BAD_SETTINGS, FAILED, SUCCEEDED, main
 from matchflow.cli.commands import COMMANDS
+from matchflow.plans.database import DatabaseLayers
 from matchflow.session import session_setting
 from matchflow.sources.database import DatabaseTable
-from tests.builders import LOADED, one_game, point_row, write_tables
+from tests.builders import LOADED, frame, match_row, one_game, point_row, write_tables
 from tests.compare import assert_rows
 
 OPTIONS = {command.name: command.options for command in COMMANDS}
@@ -78,6 +80,23 @@ def test_a_table_goes_to_the_database_and_comes_back(spark, run, warehouse, monk
     assert_rows(warehouse.bronze_points.read(), stored.union(stored))
 
 
+def test_the_database_is_refined_and_summarised_in_place(spark, run, monkeypatch, caplog):
+    layers = DatabaseLayers.named(partial(DatabaseTable.from_session, spark), "raw")
+    assert run("refine-database") == BAD_SETTINGS
+    monkeypatch.setenv("MATCHFLOW_DB_URL", layers.summary.url)
+    assert run("refine-database", "--bronze-schema=raw") == FAILED
+
+    matches = frame(spark, "bronze_matches", [match_row(1, duration="1:30")])
+    layers.bronze_matches.write(matches)
+    layers.bronze_points.write(frame(spark, "bronze_points", [point_row(1, 1, 1, 1, "0-0", "40:40")]))
+    assert run("refine-database", "--bronze-schema=raw") == SUCCEEDED and "'pct_deuce': 100.0" in caplog.text
+    layers.bronze_matches.write(matches.where("id = 0"))
+    assert run("refine-database", "--bronze-schema=raw", "--append") == SUCCEEDED
+    assert_rows(layers.silver_points.read(spark).select("is_deuce"), [(True,)] * 2)
+    assert_rows(layers.silver_matches.read(spark).select("duration_minutes"), [(90.0,)])
+    assert_rows(layers.summary.read(spark), [("men", "2024-02-29", 1, 90.0, 307)])
+
+
 def test_repacking_keeps_rows_and_progress(run, warehouse):
     assert run("ingest") == run("load-archive") == run("repack", "--table=bronze/fact_point") == SUCCEEDED
     assert run("load-archive") == SUCCEEDED

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchflow.operators import records
 from matchflow.plans.ingest import ingest
@@ -180,6 +181,21 @@ def test_rows_that_a_retried_task_doubled_are_loaded_again(spark, monkeypatch):
     assert_rows(table.read(spark), [(1, "once")])
 
 
+def test_clumped_ids_are_read_in_even_ranges(spark):
+    table = DatabaseTable.from_session(spark, "layer", "clumps")
+    rows = spark.range(2400).selectExpr("if(id = 0, NULL, id + array(-(1L << 62), 5, 1L << 62)[int(id % 3)]) AS id")
+    table.write(rows)
+    assert_rows(table.read(spark), rows)
+    shares = table.read(spark).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == table.connections and max(share["count"] for share in shares) < 330
+
+
+def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
+    assert not DatabaseTable.from_session(spark, "nowhere", "nothing").exists(spark)
+    with pytest.raises(Exception, match="not found"):
+        DatabaseTable("jdbc:derby:memory:never_created", "layer", "rows").exists(spark)
+
+
 def test_database_settings_are_checked_first_and_never_shown():
     with pytest.raises(SettingsError, match="url, name"):
         DatabaseTable("", "bronze", "")
