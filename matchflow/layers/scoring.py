@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from matchflow.functions import scores
 from matchflow.functions.columns import listed, named, totals
 from matchflow.functions.scores import TEAMS
-from matchflow.operators.joins import lookup_join
+from matchflow.operators.joins import join_own_aggregate
 from matchflow.schemas import SET_KEY
 from matchflow.settings import BEST_OF_THREE
 
@@ -102,9 +102,8 @@ def decide_sets(
 
 def score_points(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
     """Every bronze point row, repeats included, with all the columns that this module describes."""
-    # Sets that begin at 0-0 are left out of the lookup, which makes it two fifths smaller.
-    set_scores = decide_sets(points).where("sets_1 + sets_2 > 0").select(*SET_KEY, "sets_1", "sets_2")
-    with_sets = lookup_join(points, set_scores, SET_KEY, "left").fillna(0, ["sets_1", "sets_2"])
+    set_scores = decide_sets(points, _rows="count(*)").select(*SET_KEY, "sets_1", "sets_2", "_rows")
+    with_sets = join_own_aggregate(points, set_scores, SET_KEY, "left").fillna(0, ["sets_1", "sets_2"])
     scored = read_scores(with_sets)
     # Spark would push a filter on a flag below the parsing, and parse again for every use of a parsed
     # column. Passing those columns through a generator keeps such filters above it.

@@ -17,12 +17,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_with(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """`checkpoint`, also returning aggregates over all rows that are gathered in the same pass."""
+    """`checkpoint`, also returning aggregates over all rows that are gathered in the same pass.
+
+    Rows that only pick columns from a checkpoint are measured, but not stored again.
+    """
     if not aggregates:
         return checkpoint(rows), {}
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *named(**aggregates)))
-    return stored, observation.get
+    observed = rows.observe(observation, *named(**aggregates))
+    if not _is_checkpoint(rows):
+        return checkpoint(observed), observation.get
+    observed.write.format("noop").mode("append").save()
+    return rows, observation.get
 
 
 def checkpoint_step(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -36,3 +42,10 @@ def checkpoint_step(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, d
     spark = stored.sparkSession
     fresh = spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema())
     return DataFrame(fresh, spark), figures
+
+
+def _is_checkpoint(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.child().outputSet()):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()

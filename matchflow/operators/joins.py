@@ -7,7 +7,7 @@ explicitly: a lookup that is measured to be small is broadcast, and otherwise th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -25,6 +25,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # few slices may land together without making a straggler.
 _SLICES_PER_PARTITION = 4
 _LEAST_ROWS_PER_TASK = 25_000
+_LEAST_HOT_ROWS = 100
+_ROW_TOTALS = {"total": "coalesce(sum(_rows), 0)", "most": "coalesce(max(_rows), 0)"}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -50,20 +52,25 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def hot_keys(key_rows: DataFrame, least_rows: int = 100) -> DataFrame | None:
+def hot_keys(key_rows: DataFrame, least_rows: int = _LEAST_HOT_ROWS) -> DataFrame | None:
     """The keys with more rows than one slice of a shuffle should get, with the `_slices` each needs; or None.
 
     The shuffle has a fixed number of slices, and fewer keys than that can overfill one. The result is
     thus bounded by the session's partition count, whatever the size of the data.
     """
-    slices = _SLICES_PER_PARTITION * _shuffle_partitions(key_rows.sparkSession)
     counted = key_rows.groupBy(*key_rows.columns).agg(*named(_rows="count(*)"))
-    counted, figures = checkpoint_with(counted, total="coalesce(sum(_rows), 0)", most="coalesce(max(_rows), 0)")
+    counted, figures = checkpoint_with(counted, **_ROW_TOTALS)
+    return _overfull(counted, figures, least_rows)
+
+
+def _overfull(counted: DataFrame, figures: Mapping[str, int], least_rows: int = _LEAST_HOT_ROWS) -> DataFrame | None:
+    """`hot_keys` from keys with their `_rows`, and the `_ROW_TOTALS` of those."""
+    slices = _SLICES_PER_PARTITION * _shuffle_partitions(counted.sparkSession)
     slice_rows = max(figures["total"] // slices, least_rows)
     if figures["most"] <= slice_rows:
         return None
     hot = counted.where(f"_rows > {slice_rows}")
-    return hot.select(*key_rows.columns, *named(_slices=f"int(ceil(_rows / {slice_rows}))"))
+    return hot.select("*", *named(_slices=f"int(ceil(_rows / {slice_rows}))")).drop("_rows")
 
 
 @dataclass(frozen=True)
@@ -132,6 +139,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return LookupJoin.choose(rows.select(*keys), figures["size"])(rows, lookup, keys, how)
 
 
+def join_own_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup_join` to an aggregate that has counted each key's rows as `_rows`, which saves a pass to find hot keys."""
+    lookup_size = size_in_bytes(aggregate.drop("_rows"))
+    aggregate, figures = checkpoint_with(aggregate, size=lookup_size, **_ROW_TOTALS)
+    is_small = figures["size"] <= broadcast_limit(rows.sparkSession)
+    hot = None if is_small else _overfull(aggregate.select(*keys, "_rows"), figures)
+    return LookupJoin(is_small, hot)(rows, aggregate.drop("_rows"), keys, how)
+
+
 class KeyFilter:
     """A table of distinct keys, computed and measured once, by which to keep or discard rows."""
 

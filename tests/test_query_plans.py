@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchflow.analytics import players, points
 from matchflow.layers.silver import refine_points
 from matchflow.layers.summary import daily_summary
+from matchflow.operators.checkpoints import checkpoint, checkpoint_with
 from matchflow.operators.joins import LookupJoin
 from matchflow.quality.queries import filter_missing_duration
 from matchflow.session import session_setting
 from matchflow.settings import FIXED_RUN
 from matchflow.sources import feeds
 from matchflow.sources.datasets import read_bronze, read_dataset
+from tests.builders import frame, point_row
 
 # The JVM does not compile longer methods, and interprets them many times more slowly.
 LONGEST_COMPILED_METHOD = 8000
@@ -44,6 +47,25 @@ def test_refining_does_not_shuffle_the_points_while_the_set_scores_are_small(bro
     assert not any("Python" in name for name in operators)
 
 
+def test_refining_without_broadcasts_scans_the_points_twice(spark, no_broadcast):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(match_id):
+        scanned.add(1)
+        return match_id
+
+    rows = [point_row(number % 3 // 2, 1 + number % 2, 1, number, "1-0", "0:0") for number in range(900)]
+    points = frame(spark, "bronze_points", rows).withColumn("match_id", counted.asNondeterministic()("match_id"))
+    assert len(refine_points(points, FIXED_RUN).collect()) == 900 and scanned.value == 2 * 900
+
+
+def test_a_stored_lookup_is_not_stored_again(spark):
+    stored = checkpoint(spark.range(5).selectExpr("id", "id * 2 AS double")).select("id")
+    same, figures = checkpoint_with(stored, total="sum(id)")
+    assert same is stored and figures == {"total": 10}
+
+
 def test_a_filter_on_a_flag_does_not_repeat_the_parsing(bronze, plan_of):
     unfiltered = plan_of(refine_points(bronze[1], FIXED_RUN))
     assert plan_of(points.key_point_holders(bronze[1])).count("RLIKE") == unfiltered.count("RLIKE")
