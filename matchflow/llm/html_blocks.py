@@ -113,6 +113,10 @@ class _BlockReader(HTMLParser):
             self._text.append(data)
             self._link_chars += len(" ".join(data.split())) if self._depths.get("a") else 0
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers skip `<![...>` as a comment, where the standard parser raises an error."""
+        return self.parse_bogus_comment(start)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             self.blocks.append(TextBlock(self._open[-1][1], text, self._link_chars))
