@@ -35,8 +35,25 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of indexes, in order, and how often each pair occurs."""
-    pairs, counts = np.unique((first.astype(np.int64) << 32) | second, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+    width = int(second.max(initial=0)).bit_length()
+    # Narrow numbers sort in half the time.
+    number = np.uint32 if int(first.max(initial=0)).bit_length() + width < 32 else np.uint64
+    pairs, counts = np.unique((first.astype(number) << width) | second.astype(number), return_counts=True)
+    return (pairs >> width).astype(np.int64), (pairs & (1 << width) - 1).astype(np.int64), counts
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in order, and where each came from. Their low bits make way for that place, so no two tie."""
+    low_bits = np.uint64((1 << max(len(hashes).bit_length(), 24)) - 1)
+    marked = np.sort((hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64))
+    return marked & ~low_bits, (marked & low_bits).astype(np.int64)
+
+
+def inverse_of(order: np.ndarray) -> np.ndarray:
+    """Each index's place in a permutation."""
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    return places
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:

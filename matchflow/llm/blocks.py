@@ -61,7 +61,8 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, compress: bool = False) -> None:
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 1
+        self.documents, self.text_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        size = max(self.text_bytes + _ROW_BYTES * self.documents, 1)
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(size / block_bytes), min(partitions, math.ceil(size / _LEAST_BLOCK_BYTES)))
         self.tasks = min(self.count, max(partitions, self.count // _MOST_BLOCKS_PER_TASK))
