@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from matchflow.llm.arrays import binaries, distinct, flat_bytes, offsets_of, strings, whole
+from matchflow.llm.arrays import binaries, distinct, flat_bytes, inverse_of, offsets_of, sort_hashes, strings, whole
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
 from matchflow.llm.lattice import segment_words
 from matchflow.llm.piece_models import SPACE_MARK, PieceModel
@@ -27,6 +27,7 @@ from matchflow.llm.words import hash_strings, readable
 
 _QUESTION = pa.schema({"word": pa.large_string()})
 _ANSWER = pa.schema({"ids": pa.large_binary()})
+_GUARD = "\U0010ffff"
 
 
 def encode_pieces(
@@ -71,9 +72,8 @@ class _BlockEncoder:
 
     def report_words(self, docs: pa.Table) -> tuple[np.ndarray, list]:
         vocabulary, _, _ = self._split(docs["text"])
-        hashes = hash_strings(vocabulary)
-        order = np.argsort(hashes, kind="stable")
-        return hashes[order], [vocabulary.take(order)]
+        hashes, order = sort_hashes(hash_strings(vocabulary))
+        return hashes, [vocabulary.take(order)]
 
     def lattice_words(self, questions: pa.Table) -> pa.Table:
         words = pc.unique(questions["word"])
@@ -82,14 +82,14 @@ class _BlockEncoder:
     def look_up(self, questions: pa.Table, segmented: pa.Table) -> list:
         words = whole(questions["word"])
         long_words = pc.unique(words.filter(pc.greater(pc.utf8_length(words), self.longest_word)))
-        long_ids = pa.array([self._word_processor.encode(word) for word in long_words.to_pylist()], self._ids_type)
+        long_ids = pa.array([self._encode_by_library(word) for word in long_words.to_pylist()], self._ids_type)
         known = pa.concat_arrays([whole(segmented["word"].cast(words.type)), long_words])
         ids = pa.concat_arrays([whole(segmented["ids"].cast(self._ids_type)), long_ids])
         return [binaries(ids.values.to_numpy(), ids.offsets.to_numpy()).take(pc.index_in(words, known))]
 
     def assemble(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         vocabulary, places, word_offsets = self._split(docs["text"])
-        answer_rows = np.argsort(np.argsort(hash_strings(vocabulary), kind="stable"))
+        answer_rows = inverse_of(sort_hashes(hash_strings(vocabulary))[1])
         data, bounds = flat_bytes(answers["ids"].take(answer_rows[places]))
         ids = data.view(self._ids_type.value_type.to_pandas_dtype())
         offsets = bounds[word_offsets] // ids.itemsize
@@ -100,6 +100,11 @@ class _BlockEncoder:
         ids, offsets = np.delete(ids, repeats).astype(np.int32), offsets - np.searchsorted(repeats, offsets)
         return pa.table({"doc_id": docs["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)})
 
+    def _encode_by_library(self, word: str) -> list[int]:
+        """The word goes behind a character that joins nothing, which takes the space that the library puts first."""
+        guard_ids = self._processor.encode(_GUARD)
+        return self._processor.encode(_GUARD + word)[len(guard_ids) :]
+
     def _split(self, texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The block's distinct words, each word's place among them, and where each text's words begin."""
         normalised = [self._processor.normalize(text) for text in texts.to_pylist()]
@@ -131,12 +136,6 @@ class _BlockEncoder:
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.model.value[0])
 
-    @cached_property
-    def _word_processor(self) -> SentencePieceProcessor:
-        processor = SentencePieceProcessor(model_proto=self.model.value[0])
-        processor.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
-        return processor
-
     @cached_property
     def _ids_type(self) -> pa.ListType:
         return pa.list_(pa.from_numpy_dtype(np.min_scalar_type(self._processor.get_piece_size())))
