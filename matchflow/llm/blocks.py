@@ -11,8 +11,9 @@ in every document still reaches its bucket only once per block.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -34,11 +35,50 @@ _MOST_BLOCKS_PER_TASK = 64
 _MESSAGE = "block int, bucket int, size int, parts array<binary>"
 
 
+class _Format(NamedTuple):
+    """How tables of one `schema`, of numbers and binaries, are cut into messages and put together again."""
+
+    schema: pa.Schema
+    compress: bool
+
+    def pack(self, columns: list, blocks: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> pa.Table:
+        """Messages of these sizes. A number column is one part of each, and a binary column two."""
+        cuts, parts = offsets_of(sizes), []
+        for column in pa.table(columns, schema=self.schema).columns:
+            if pa.types.is_primitive(column.type):
+                parts.append(binaries(column.to_numpy(), cuts))
+            else:
+                data, offsets = flat_bytes(column)
+                parts += [binaries(np.diff(offsets).astype(np.int32), cuts), binaries(data, offsets[cuts])]
+        by_message = np.arange(len(parts) * len(sizes)).reshape(len(parts), len(sizes)).T.ravel()
+        values = pa.concat_arrays(parts).take(by_message).cast(pa.binary())
+        nested = pa.ListArray.from_arrays(
+            len(parts) * np.arange(len(sizes) + 1), _compressed(values) if self.compress else values
+        )
+        numbers = [column.astype(np.int32) for column in (blocks, buckets, sizes)]
+        return pa.table([*numbers, nested], names=["block", "bucket", "size", "parts"])
+
+    def unpack(self, messages: pa.Table) -> pa.Table:
+        numbers = itertools.count()
+
+        def next_part() -> np.ndarray:
+            parts = pc.list_element(messages["parts"], next(numbers))
+            return flat_bytes(_decompressed(parts) if self.compress else parts)[0]
+
+        def next_column(kind: pa.DataType) -> np.ndarray | pa.Array:
+            if pa.types.is_primitive(kind):
+                return next_part().view(kind.to_pandas_dtype())
+            offsets = offsets_of(next_part().view(np.int32))
+            return binaries(next_part(), offsets).view(kind)
+
+        return pa.table([next_column(kind) for kind in self.schema.types], schema=self.schema)
+
+
 class Messages(NamedTuple):
-    """Tables of one `schema`, of numbers and binaries, on their way between blocks and buckets."""
+    """Tables on their way between blocks and buckets."""
 
     rows: DataFrame
-    schema: pa.Schema
+    form: _Format
 
 
 class KeyCounts(NamedTuple):
@@ -56,8 +96,8 @@ class Blocks:
     """Rows with `doc_id` and `text`, in blocks. Making them takes one pass over the rows, to measure them.
 
     Block functions get the block as an Arrow table, always in the same order, and then one table for each
-    of the answers passed along. With `compress`, texts cross the shuffle as Zstandard frames, which saves a
-    third of its bytes at some cost in time.
+    of the answers passed along. With `compress`, texts and messages cross the shuffles as Zstandard frames,
+    which saves two fifths of their bytes at some cost in time.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, compress: bool = False) -> None:
@@ -68,18 +108,20 @@ class Blocks:
         self.tasks = min(self.count, max(partitions, self.count // _MOST_BLOCKS_PER_TASK))
         self._compress = compress
         rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
-        self._blocks = self._grouped(_compressed(rows) if compress else rows, "block")
+        self._blocks = self._grouped(_with_compressed_texts(rows) if compress else rows, "block")
 
     def apply(self, function: Callable[..., pa.Table], schema: StructType | str, *answers: Messages) -> DataFrame:
         """The rows that `function` makes of each block."""
-        compress, schemas = self._compress, [answer.schema for answer in answers]
+        compress, forms = self._compress, [answer.form for answer in answers]
 
         def in_order(docs: pa.Table) -> pa.Table:
-            return (_decompressed(docs) if compress else docs).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+            if compress:
+                docs = docs.drop_columns("text").append_column("text", _decompressed(docs["text"]).view(pa.string()))
+            return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
         def with_answers(docs: pa.Table, inbox: pa.Table) -> pa.Table:
             inbox = inbox.sort_by("bucket")
-            tables = [_unpack(inbox.filter(pc.field("topic") == topic), kind) for topic, kind in enumerate(schemas)]
+            tables = [form.unpack(inbox.filter(pc.equal(inbox["topic"], topic))) for topic, form in enumerate(forms)]
             return function(in_order(docs), *tables)
 
         if not answers:
@@ -90,22 +132,22 @@ class Blocks:
 
     def ask(self, function: Callable[..., tuple[np.ndarray, list]], schema: pa.Schema, *answers: Messages) -> Messages:
         """Send out the columns that `function` returns for each block, routed by its ascending 64-bit hashes."""
-        count = self.count
+        count, form = self.count, _Format(schema, self._compress)
 
         def send(docs: pa.Table, *tables: pa.Table) -> pa.Table:
             hashes, columns = function(docs, *tables)
             buckets, sizes = np.unique(((hashes >> 32) * np.uint64(count)) >> 32, return_counts=True)
             senders = np.full(len(buckets), docs["block"][0].as_py())
-            return _pack(pa.table(columns, schema=schema), senders, buckets, sizes)
+            return form.pack(columns, senders, buckets, sizes)
 
-        return Messages(self.apply(send, _MESSAGE, *answers), schema)
+        return Messages(self.apply(send, _MESSAGE, *answers), form)
 
     def survey(self, questions: Messages, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each bucket's questions, with their `bucket`."""
-        asked = questions.schema
+        asked = questions.form
 
         def read(inbox: pa.Table) -> pa.Table:
-            rows = function(_unpack(inbox, asked))
+            rows = function(asked.unpack(inbox))
             return rows.append_column("bucket", pa.repeat(inbox["bucket"][0], len(rows)))
 
         return self._grouped(questions.rows, "bucket").applyInArrow(read, f"{schema}, bucket int")
@@ -114,17 +156,17 @@ class Blocks:
         self, questions: Messages, function: Callable[..., list], schema: pa.Schema, facts: DataFrame | None = None
     ) -> Messages:
         """Answer each bucket's questions, row for row. `function` also gets the bucket's rows of `facts`, if any."""
-        asked = questions.schema
+        asked, form = questions.form, _Format(schema, self._compress)
 
         def reply(inbox: pa.Table, *known: pa.Table) -> pa.Table:
-            table = pa.table(function(_unpack(inbox, asked), *known), schema=schema)
-            return _pack(table, *(inbox[name].to_numpy() for name in ("block", "bucket", "size")))
+            columns = function(asked.unpack(inbox), *known)
+            return form.pack(columns, *(inbox[name].to_numpy() for name in ("block", "bucket", "size")))
 
         buckets = self._grouped(questions.rows, "bucket")
         if facts is None:
-            return Messages(buckets.applyInArrow(lambda inbox: reply(inbox), _MESSAGE), schema)
+            return Messages(buckets.applyInArrow(lambda inbox: reply(inbox), _MESSAGE), form)
         informed = buckets.cogroup(self._grouped(facts, "bucket"))
-        return Messages(informed.applyInArrow(lambda inbox, known: reply(inbox, known), _MESSAGE), schema)
+        return Messages(informed.applyInArrow(lambda inbox, known: reply(inbox, known), _MESSAGE), form)
 
     def count_keys(self, function: Callable[..., KeyCounts], tag_type: pa.DataType, *answers: Messages) -> Messages:
         """The `total` over all blocks of each key that `function` reports.
@@ -148,51 +190,20 @@ class Blocks:
         return rows.repartitionById(self.tasks, key).groupBy(key)
 
 
-def _pack(table: pa.Table, blocks: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    """Cut a table into messages of these sizes. A number column is one part, a binary column two."""
-    cuts, parts = offsets_of(sizes), []
-    for column in table.columns:
-        if pa.types.is_primitive(column.type):
-            parts.append(binaries(column.to_numpy(), cuts))
-        else:
-            data, offsets = flat_bytes(column)
-            parts += [binaries(np.diff(offsets).astype(np.int32), cuts), binaries(data, offsets[cuts])]
-    by_message = np.arange(len(parts) * len(sizes)).reshape(len(parts), len(sizes)).T.ravel()
-    values = pa.concat_arrays(parts).take(by_message).cast(pa.binary())
-    nested = pa.ListArray.from_arrays(len(parts) * np.arange(len(sizes) + 1), values)
-    numbers = [column.astype(np.int32) for column in (blocks, buckets, sizes)]
-    return pa.table([*numbers, nested], names=["block", "bucket", "size", "parts"])
-
-
-def _unpack(messages: pa.Table, schema: pa.Schema) -> pa.Table:
-    numbers = iter(range(2 * len(schema)))
-
-    def next_part() -> np.ndarray:
-        return flat_bytes(pc.list_element(messages["parts"], next(numbers)))[0]
-
-    def next_column(kind: pa.DataType) -> np.ndarray | pa.Array:
-        if pa.types.is_primitive(kind):
-            return next_part().view(kind.to_pandas_dtype())
-        offsets = offsets_of(next_part().view(np.int32))
-        return binaries(next_part(), offsets).view(kind)
-
-    return pa.table([next_column(kind) for kind in schema.types], schema=schema)
-
-
-def _compressed(rows: DataFrame) -> DataFrame:
+def _with_compressed_texts(rows: DataFrame) -> DataFrame:
     place = rows.columns.index("text")
 
-    def compress(batches):
-        packer = zstandard.ZstdCompressor()
-        for batch in batches:
-            frames = [packer.compress(text.as_py() or b"") for text in batch[place].cast(pa.binary())]
-            yield batch.set_column(place, "text", pa.array(frames, pa.binary()))
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.set_column(place, "text", _compressed(batch[place])) for batch in batches)
 
     fields = [StructField("text", BinaryType()) if field.name == "text" else field for field in rows.schema]
     return rows.mapInArrow(compress, StructType(fields))
 
 
-def _decompressed(docs: pa.Table) -> pa.Table:
-    texts = map(zstandard.ZstdDecompressor().decompress, docs["text"].to_pylist())
-    place = docs.column_names.index("text")
-    return docs.set_column(place, "text", pa.array(texts, pa.large_binary()).view(pa.large_string()))
+def _compressed(items: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor().compress
+    return pa.array([compress(item.as_py() or b"") for item in items.cast(pa.binary())], pa.binary())
+
+
+def _decompressed(frames: pa.ChunkedArray) -> pa.Array:
+    return pa.array(list(map(zstandard.ZstdDecompressor().decompress, frames.to_pylist())), pa.binary())
