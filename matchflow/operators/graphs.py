@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
 from matchflow.operators.checkpoints import checkpoint, checkpoint_step, checkpoint_with
 from matchflow.operators.joins import LookupJoin, lookup_join, size_in_bytes
 
+EDGES_PER_TASK = 500_000
+
 
 def number_nodes(links: DataFrame, **aggregates: str) -> tuple[DataFrame, DataFrame]:
     """Swap the names in the `node` and `other` columns for numbers, which are cheaper to shuffle in a loop.
@@ -27,12 +34,14 @@ def number_nodes(links: DataFrame, **aggregates: str) -> tuple[DataFrame, DataFr
     return nodes, numbered
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` of the undirected two-column `links` with a `label` shared by exactly its component.
 
     A link from a node to itself just declares the node. This is randomised contraction (Bögeholz, Brand
     and Todor, 2020): every node merges into the neighbour with the least hash, which shrinks any graph,
-    long chains included, by a constant share per step. The label is one of the component's nodes.
+    long chains included, by a constant share per step. The many last steps would each be a job over next to
+    nothing, so once at most `edges_per_task` edges are left, one task takes them all. The label is one of
+    the component's nodes.
     """
     both_ways = links.toDF("a", "b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     all_edges, figures = checkpoint_step(both_ways.toDF("node", "other").distinct(), edges="count_if(node <> other)")
@@ -41,6 +50,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Each merge maps a step's nodes to their labels, and comes with its size. At first all are alone.
     merges = [(all_edges.selectExpr("node", "node AS label").distinct(), 0)]
     while figures["edges"]:
+        if len(merges) > 1 and figures["edges"] <= edges_per_task:
+            merge = _contract_fully(edges)
+            merge, measured = checkpoint_step(merge, size=size_in_bytes(merge))
+            merges.append((merge, measured["size"]))
+            break
         own_hash, other_hash = (f"xxhash64({end}, {len(merges)})" for end in ("node", "other"))
         choice = f"if(min({other_hash}) < {own_hash}, min_by(other, {other_hash}), node)"
         merge = edges.groupBy("node").agg(*named(label=choice))
@@ -61,6 +75,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _contract_fully(edges: DataFrame) -> DataFrame:
+    """The `label` of each `node` of a small graph whose edges are given both ways."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = pa.Table.from_batches(batches)
+        nodes = pc.unique(graph["node"])
+        ends, others = (pc.index_in(graph[end], nodes).to_numpy() for end in ("node", "other"))
+        labels = np.arange(len(nodes))
+        while (labels[ends] != labels[others]).any():
+            np.minimum.at(labels, labels[ends], labels[others])
+            while (labels[labels] != labels).any():
+                labels = labels[labels]
+        yield pa.record_batch({"node": nodes, "label": nodes.take(labels)})
+
+    return edges.coalesce(1).mapInArrow(contract, edges.toDF("node", "label").schema.toNullable())
+
+
 def describe_groups(members: DataFrame, member: str, keys: list[str]) -> DataFrame:
     """Each `member` with the `least` member and the `size` of the group that shares its non-null keys."""
     members = checkpoint(members)

@@ -85,10 +85,11 @@ def test_timeline_equals_plain_windows(spark):
     assert timeline.blocks.groupBy("key", "_block").count().agg(F.max("count")).first()[0] < 200
 
 
-def test_components_of_long_chains_stars_and_lone_nodes(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 10_000])
+def test_components_of_long_chains_stars_and_lone_nodes(spark, edges_per_task):
     links = [(node, node + 1) for node in range(1000)] + [(2000, leaf) for leaf in range(2001, 2500)] + [(-1, -1)]
     members = {}
-    for node, label in rows_of(connected_components(frame(spark, "a BIGINT, b BIGINT", links))):
+    for node, label in rows_of(connected_components(frame(spark, "a BIGINT, b BIGINT", links), edges_per_task)):
         members.setdefault(label, []).append(node)
     assert sorted(map(sorted, members.values())) == [[-1], list(range(1001)), list(range(2000, 2500))]
 
