@@ -33,7 +33,7 @@ from matchflow.operators.joins import never_broadcast
 
 # A task compares about this many entries of one prefix shingle's list with each other.
 _PAIRS_PER_TILE = 1_000_000
-_WAVE_GROWTH = 16
+_WAVE_GROWTH = 64
 
 
 class SimilarPairs(NamedTuple):
@@ -95,7 +95,7 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, block_bytes:
 
         # Each wave compares a list's members with more of its others, and merges the groups that turn out to
         # be linked. A list is done when it lies within one group, or when all its pairs have had their turn.
-        while not (lists := join.open_lists(postings, fan_out)).isEmpty():
+        while not postings.isEmpty() and not (lists := join.open_lists(postings, fan_out)).isEmpty():
             pairs = join.candidates(lists)
             verdicts = stage(join.verify(pairs if tried is None else _join(pairs, tried, ["x", "y"], "anti")))
             tried = verdicts if tried is None else tried.unionByName(verdicts)
@@ -168,22 +168,27 @@ class _PrefixJoin:
         Every unconnected pair has an end outside the list's largest group, so only those ends probe. They
         meet the list's most typical member and a `share` of the others, which makes about `fan_out` pairs
         per member, or all pairs if that is None. Long lists are cut into `tiles`.
+
+        The smaller set of a pair must have enough left to match a set of its own size. Entries that could not
+        match even the smallest such set of their list are dropped here, so a crowd of near misses never meets.
         """
+        smallest = f"min(if(left >= {self._needed('2 * size')}, size, NULL))"
         typical = "min(struct(1 - left / size AS oddness, set_id))"
-        groups = postings.groupBy("shingle", "label").agg(*named(members="count(*)", hub=typical))
+        groups = postings.groupBy("shingle", "label").agg(*named(members="count(*)", hub=typical, smallest=smallest))
         lists = groups.groupBy("shingle").agg(
             *named(
                 main="min(struct(-members AS order, hub, label)).label",
                 probes="sum(members) - max(members)",
                 entries="sum(members)",
                 hub="min(hub).set_id",
+                smallest="min(smallest)",
             )
         )
         share = "1D" if fan_out is None else f"least({fan_out} / probes, 1)"
-        lists = lists.where("probes > 0").withColumn("share", F.expr(share))
+        lists = lists.where("probes > 0 AND smallest IS NOT NULL").withColumn("share", F.expr(share))
         tiles = f"int(ceil(share * entries * least(probes / {_PAIRS_PER_TILE}, 0.001)))"
-        lists = self.stage(lists.select("shingle", "main", "hub", "share", *named(tiles=tiles)))
-        return self.stage(_join(postings, lists, "shingle"))
+        lists = self.stage(lists.select("shingle", "main", "hub", "smallest", "share", *named(tiles=tiles)))
+        return self.stage(_join(postings, lists, "shingle").where(f"left >= {self._needed('size + smallest')}"))
 
     def candidates(self, lists: DataFrame) -> DataFrame:
         """The pairs of sets `x` < `y` that pass the length and positional filters, each once."""
@@ -195,7 +200,7 @@ class _PrefixJoin:
             "shingle", "pmod(hash(set_id), tiles) AS tile", f"{entry} AS target"
         )
         above, below = self.threshold.as_integer_ratio()
-        needed = f"((probe.size + target.size) * {above} - 1) DIV {above + below} + 1"
+        needed = self._needed("probe.size + target.size")
         met = (
             _join(probes, targets, ["shingle", "tile"])
             .where("probe.label <> target.label")
@@ -219,3 +224,8 @@ class _PrefixJoin:
         alone = rows.where("fingerprint IS NULL").selectExpr("key", "n_shingles", "key AS first")
         grouped = _join(rows.where("fingerprint IS NOT NULL"), firsts, "fingerprint")
         return alone.unionByName(grouped.select(alone.columns))
+
+    def _needed(self, sizes: str) -> str:
+        """SQL for the least overlap at which two sets, whose sizes add up to `sizes`, reach the threshold."""
+        above, below = self.threshold.as_integer_ratio()
+        return f"((({sizes}) * {above} - 1) DIV {above + below} + 1)"
