@@ -13,7 +13,7 @@ from matchflow.functions.columns import quoted
 from matchflow.llm.words import WORD_PATTERN, words_of
 
 SYMBOLS = "#*$%&|<>"
-REPEAT_WINDOW = 8
+_WINDOW = 8
 
 # The commonest function words of each supported language.
 STOP_WORDS = {
@@ -70,7 +70,7 @@ def apply_quality_rules(
     | `word_chars`     | code points in words                                                |
     | `n_symbols`      | characters among `SYMBOLS`                                          |
     | `n_capitals`     | upper-case letters                                                  |
-    | `n_stop_words`   | words among `stop_words`, whatever their case or closing punctuation |
+    | `n_stop_words`   | words among `stop_words`, in any case and between any punctuation   |
     | `n_lines`        | lines with a word                                                   |
     | `n_dup_lines`    | such lines that equal an earlier one                                |
     | `n_repeat_words` | words in eight-word windows that the text holds twice or more       |
@@ -97,7 +97,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _measures(text: Column, words: Column, stop_words: Iterable[str]) -> Column:
-    alternatives = "|".join(sorted({re.escape(word.lower()) for word in stop_words})) or "(?!)"
+    bare_words, wanted = F.split(F.lower(text), r"[\s.,;:!?]+"), sorted({word.lower() for word in stop_words})
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
 
     def with_lines(lines: Column) -> Column:
@@ -106,7 +106,7 @@ def _measures(text: Column, words: Column, stop_words: Iterable[str]) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(f"[{re.escape(SYMBOLS)}]")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_stop_words": F.regexp_count(F.lower(text), F.lit(rf"(?<!\S)(?:{alternatives})[.,;:!?]?(?!\S)")),
+            "n_stop_words": F.size(F.filter(bare_words, lambda word: word.isin(wanted))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
@@ -117,27 +117,26 @@ def _measures(text: Column, words: Column, stop_words: Iterable[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes clear most texts in linear time; the others have their windows sorted and compared as text."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    """Windows are compared by 64-bit hashes. Only a text that has a hash twice needs them sorted."""
 
-    def window_at(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+    def doubled(runs: Column, length: int) -> Column:
+        return F.zip_with(runs, F.slice(runs, length + 1, F.size(runs)), lambda run, after: F.xxhash64(run, after))
 
     def with_equal_neighbour(windows: Column) -> Column:
         def is_repeated(window: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+            before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
+            return (window["hash"] == before) | (window["hash"] == after)
 
         return F.sort_array(F.filter(windows, is_repeated)["start"])
 
     def covered_words(repeats: Column) -> Column:
-        gains = F.transform(repeats, lambda start, n: F.least(start - F.get(repeats, n - 1), F.lit(REPEAT_WINDOW)))
+        gains = F.transform(repeats, lambda start, n: F.least(start - F.get(repeats, n - 1), F.lit(_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    repeats = _let(F.sort_array(F.transform(starts, window_at)), with_equal_neighbour)
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
-        .otherwise(_let(repeats, covered_words))
-    )
+    def count(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda hashed, start: F.struct(hashed.alias("hash"), start.alias("start")))
+        repeats = _let(F.sort_array(windows), with_equal_neighbour)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(repeats, covered_words))
+
+    eights = _let(_let(doubled(words, 1), lambda twos: doubled(twos, 2)), lambda fours: doubled(fours, 4))
+    return _let(F.slice(eights, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0))), count)
