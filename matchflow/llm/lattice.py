@@ -1,7 +1,9 @@
 """Segmenting words into pieces as a relational lattice, with built-in functions only.
 
 Every substring of a word, up to the longest piece, is joined to the piece table. The matches are the edges
-of the word's lattice; they are grouped by word, and `aggregate` folds Viterbi's recursion over them.
+of the word's lattice. The longest edge that ends at a character implies all others that do, so only that one
+is kept, and brings them along as the lattice's *column* there. Columns are grouped by word, and `aggregate`
+folds Viterbi's recursion over them.
 
 For a unigram model the best path is the one with the greatest score. BPE scores are ranks and cannot be
 added up, but its result is the one path on which no two neighbours would have been merged across their
@@ -14,37 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.columns import named
-from matchflow.llm.piece_models import NEVER, PieceModel
+from matchflow.llm.piece_models import NEVER, NO_PIECE, PieceModel
 
-# Whether a symbol at the end of `before` merges with one at the start of `edge` while both stand there. The
-# merged piece is an edge too, and `ranks` finds it by its start and end. Of equal ranks the leftmost is first.
+_START = "(here.end - edge.size)"
+
+# Whether a symbol at the end of the path so far merges with one at the start of `edge` while both stand there.
+# The merged piece would be an edge too, whose rank is in the column where it ends.
 _CLASH = f"""
-    exists(before.tails, tail -> exists(edge.heads, head -> coalesce(
-        ranks[shiftleft(edge.start - shiftright(tail, 48), 32) + edge.start + shiftright(head, 48)]
-            < least(tail & {NEVER}, (head & {NEVER}) + 1), false)
+    exists(columns[{_START} - 1].edges[best[{_START}].pick].tails, tail -> exists(edge.heads, head ->
+        (get(columns[{_START} - 1 + int(shiftright(head, 48))].ranks, int(shiftright(tail, 48) + shiftright(head, 48)))
+            < least(tail & {NEVER}, (head & {NEVER}) + 1)) IS TRUE
         AND shiftright(tail, 24) & {NEVER} <= greatest(shiftright(head, 24) & {NEVER}, head & {NEVER})
         AND shiftright(head, 24) & {NEVER} < greatest(shiftright(tail, 24) & {NEVER}, tail & {NEVER})))
 """
 
-# Edges come in order of their end. `best[n]` is the last edge and the score of the best path over n characters.
-_BEST_PATHS = f"""
-    aggregate(
-        sequence(0, size(edges) - 1),
-        array(named_struct('edge', -1, 'score', 0F)),
-        (best, n) -> CASE
-            WHEN size(best) > edges[n].end
-                AND best[edges[n].end].score >= best[edges[n].start].score + edges[n].score THEN best
-            WHEN edges[n].start > 0
-                AND {_CLASH.replace("edge.", "edges[n].").replace("before.", "edges[best[edges[n].start].edge].")}
-                THEN best
-            ELSE concat(
-                slice(best, 1, edges[n].end),
-                array(named_struct('edge', n, 'score', best[edges[n].start].score + edges[n].score)))
-        END,
-        best -> aggregate(
-            sequence(size(best) - 1, 1),
-            array(best[size(best) - 1].edge),
-            (path, place) -> if(edges[path[0]].start = place, concat(array(best[place].edge), path), path)))
+# A column's edges come longest first. If all longer ones clash, the single character cannot.
+_BEST_EDGE = f"""
+    aggregate(here.edges, named_struct('pick', 0, 'score', float('-inf')), (top, edge) -> if(
+        top.score >= best[{_START}].score + edge.score OR (edge.size > 1 AND edge.size < here.end AND {_CLASH}),
+        top,
+        named_struct('pick', edge.pick, 'score', best[{_START}].score + edge.score)))
 """
 
 
@@ -52,24 +43,41 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `ids` of each distinct, non-empty, normalised `word`.
 
     A character that is no piece becomes its bytes, or the unknown id if the model has no byte pieces. The
-    fold copies its state at every edge, so the time for one word grows with the square of its length.
+    fold copies its state at every character, so the time for one word grows with the square of its length.
     """
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.piece_table()))
-    starts = words.select("*", *named(characters="length(word)", start="explode(sequence(0, length(word) - 1))"))
-    starts = starts.select("*", *named(rest=f"substring(word, start + 1, {model.longest})"))
-    spans = starts.select("*", *named(size=f"explode(sequence(1, least(characters - start, {model.longest})))"))
-    matches = spans.join(pieces, F.expr("piece = substring(rest, 1, size)"), "left").where("id IS NOT NULL OR size = 1")
+    pieces = words.sparkSession.createDataFrame(model.piece_table())
+    stretch = f"substring(word, greatest(end - {model.longest}, 0) + 1, least(end, {model.longest}))"
+    substrings = (
+        words.select("*", *named(end="explode(sequence(1, length(word)))"))
+        .select("*", *named(stretch=stretch))
+        .select("*", *named(size=f"explode(sequence(1, least(end, {model.longest})))"))
+        .select("*", *named(piece="substring(stretch, -size)"))
+    )
+    columns = (
+        substrings.join(F.broadcast(pieces.select("piece", "number")), "piece", "left")
+        .where("number IS NOT NULL OR size = 1")
+        .groupBy(*words.columns, "end")
+        .agg(*named(number=f"coalesce(max(number), {NO_PIECE})"))
+        .join(F.broadcast(pieces.drop("piece")), "number")
+    )
+    in_order = "sort_array(collect_list(struct(end, edges, ranks)))"
+    lattices = columns.groupBy(*words.columns).agg(*named(columns=in_order))
 
-    edge = "struct(start + size AS end, start, id, coalesce(score, 0F) AS score, rank, heads, tails)"
-    lattices = matches.groupBy(*words.columns).agg(*named(edges=f"sort_array(collect_list({edge}))"))
-    ranks = "transform(filter(edges, e -> e.end > e.start + 1), e -> (shiftleft(bigint(e.start), 32) + e.end, e.rank))"
-    path = f"transform(array(map_from_entries({ranks})), ranks -> {_BEST_PATHS})[0]"
-    ids = f"flatten(transform({path}, n -> if(edges[n].id IS NULL, {_fallback(model)}, array(edges[n].id))))"
-    return lattices.select(*words.columns, *named(ids=ids))
+    # `best[n]` is the last edge and the score of the best path over n characters.
+    viterbi = f"""aggregate(columns, array(named_struct('pick', 0, 'score', 0F)),
+                            (best, here) -> concat(best, array({_BEST_EDGE})), best -> {_trace_back(model)})"""
+    return lattices.select(*words.columns, *named(ids=viterbi))
 
 
-def _fallback(model: PieceModel) -> str:
-    if not model.byte_ids:
-        return f"array({model.processor.unk_id()})"
-    digits = "regexp_extract_all(hex(substring(word, edges[n].end, 1)), '..', 0)"
-    return f"transform({digits}, byte -> {model.byte_ids[0]} + int(conv(byte, 16, 10)))"
+def _trace_back(model: PieceModel) -> str:
+    """SQL for the ids along the best path, followed from its end."""
+    if model.byte_ids:
+        digits = "regexp_extract_all(hex(substring(word, here.end, 1)), '..', 0)"
+        fallback = f"transform({digits}, byte -> {model.byte_ids[0]} + int(conv(byte, 16, 10)))"
+    else:
+        fallback = f"array({model.processor.unk_id()})"
+    edge = "here.edges[best[here.end].pick]"
+    ids = f"concat(if({edge}.id IS NULL, {fallback}, array({edge}.id)), path.ids)"
+    step = f"if(here.end = path.start, named_struct('start', here.end - {edge}.size, 'ids', {ids}), path)"
+    nothing_yet = "named_struct('start', size(columns), 'ids', CAST(array() AS array<int>))"
+    return f"aggregate(reverse(columns), {nothing_yet}, (path, here) -> {step}).ids"

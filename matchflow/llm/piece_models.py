@@ -10,17 +10,12 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
 NEVER = (1 << 24) - 1
+NO_PIECE = 0
 
-_PIECE_TABLE = pa.schema(
-    {
-        "piece": pa.string(),
-        "id": pa.int32(),
-        "score": pa.float32(),
-        "rank": pa.int32(),
-        "heads": pa.list_(pa.int64()),
-        "tails": pa.list_(pa.int64()),
-    }
-)
+_SYMBOLS = pa.list_(pa.int64())
+_EDGE = {"pick": pa.int32(), "size": pa.int32(), "id": pa.int32(), "score": pa.float32()}
+_EDGES = pa.list_(pa.struct(_EDGE | {"heads": _SYMBOLS, "tails": _SYMBOLS}))
+_PIECE_TABLE = pa.schema({"number": pa.int32(), "piece": pa.string(), "edges": _EDGES, "ranks": pa.list_(pa.int32())})
 
 
 class PieceModel:
@@ -42,19 +37,18 @@ class PieceModel:
         self._ranks = {piece: places[score] for piece, score in self._scores.items()}
 
     def piece_table(self) -> pa.Table:
-        """One row per piece that encoding can produce.
+        """One row per `piece` that encoding can produce, numbered from the shortest; `NO_PIECE` is the empty one.
 
-        A unigram piece has its `score`. A BPE piece scores nothing, but has the `rank` at which it is merged
-        and the symbols that stand at its start (`heads`) and its end (`tails`) while it is being built.
+        Its `edges` are the pieces that it ends with, longest first and down to one character, whose `id` is null
+        if it is no piece. `ranks` says, by size, when BPE merges each of them.
         """
+        edges = {piece: edge for piece in self.ids if (edge := self._edge(piece))}
         rows = []
-        for piece, number in self.ids.items():
-            if not self.is_bpe:
-                rows.append((piece, number, self._scores[piece], NEVER, [], []))
-            elif (merges := self._merges(piece)) is not None:
-                heads = _outer_symbols([(rank, size, is_first) for rank, size, is_first, _ in merges])
-                tails = _outer_symbols([(rank, size, is_last) for rank, size, _, is_last in merges])
-                rows.append((piece, number, 0.0, self._ranks[piece], heads, tails))
+        for number, piece in enumerate(sorted(["", *edges], key=len)):
+            ending = [edges[piece[start:]] for start in range(len(piece) - 1) if piece[start:] in edges]
+            ending.append(edges.get(piece[-1:], (1, None, 0.0, [], [])))
+            ranks = [self._ranks.get(piece[len(piece) - size :]) for size in range(len(piece) + 1)]
+            rows.append((number, piece, [(pick, *edge) for pick, edge in enumerate(ending)], ranks))
         return pa.table(list(map(list, zip(*rows))), schema=_PIECE_TABLE)
 
     def surfaces(self) -> list[bytes]:
@@ -64,11 +58,22 @@ class PieceModel:
         def surface(number: int) -> bytes:
             if model.is_byte(number):
                 return bytes([int(model.id_to_piece(number)[1:-1], 16)])
-            is_special = model.is_control(number) or model.is_unknown(number)
-            return (model.decode([number]) if is_special else model.id_to_piece(number).replace(SPACE_MARK, " ")).encode()
+            if model.is_control(number) or model.is_unknown(number):
+                return model.decode([number]).encode()
+            return model.id_to_piece(number).replace(SPACE_MARK, " ").encode()
 
         return [surface(number) for number in range(model.get_piece_size())]
 
+    def _edge(self, piece: str) -> tuple[int, int, float, list[int], list[int]] | None:
+        """A piece's size, id and score, and the symbols that stand at its start and its end while BPE builds it."""
+        if not self.is_bpe:
+            return len(piece), self.ids[piece], self._scores[piece], [], []
+        if (merges := self._merges(piece)) is None:
+            return None
+        heads = _outer_symbols([(rank, size, is_first) for rank, size, is_first, _ in merges])
+        tails = _outer_symbols([(rank, size, is_last) for rank, size, _, is_last in merges])
+        return len(piece), self.ids[piece], 0.0, heads, tails
+
     def _merges(self, piece: str) -> list[tuple[int, int, bool, bool]] | None:
         """How BPE builds the piece, or None if it does not: each merge's rank and size, and the ends it touches."""
         symbols, merges = list(piece), []
