@@ -37,7 +37,7 @@ class ShardIndex:
 
         self._doc_offsets = offsets_of(np.bincount(docs, minlength=len(lengths)))
         self._doc_terms, self._doc_weights = terms, weights
-        by_term = np.argsort(terms)
+        by_term = np.sort((terms << 32) | np.arange(len(terms))) & 0xFFFFFFFF
         self._list_sizes = np.bincount(terms)
         self._list_offsets = offsets_of(self._list_sizes)
         self._list_docs, self._list_weights = docs[by_term], weights[by_term]

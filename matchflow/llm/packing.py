@@ -5,8 +5,8 @@ length are those of the whole corpus. A seed document opens a sequence, the inde
 neighbours, and they fill the window in that order. The neighbour that overflows is cut, and its rest seeds
 the next sequence, so only the last sequence of a shard needs padding.
 
-A byte-level BPE never merges across the start of a run of white space. Each distinct word of the corpus is
-therefore tokenised once, by the bucket that also adds up its document frequency.
+A byte-level BPE never merges across the start of white space, or from a letter into punctuation. Each distinct
+word of the corpus is therefore tokenised once, by the bucket that also adds up its document frequency.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchflow.llm.arrays import binaries, count_pairs, distinct, flat_bytes, offsets_of, owners_of, ranges, strings
+from matchflow.llm.arrays import (
+    binaries,
+    count_pairs,
+    distinct,
+    flat_bytes,
+    inverse_of,
+    offsets_of,
+    owners_of,
+    ranges,
+    sort_hashes,
+    strings,
+    whole,
+)
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
 from matchflow.llm.bm25 import CorpusSize, ShardIndex
 from matchflow.llm.words import hash_strings, readable, terms_of
 
 _QUESTION = pa.schema({"word": pa.large_string(), "documents": pa.int32()})
 _ANSWER = pa.schema({"ids": pa.large_binary(), "documents": pa.float32()})
+# The characters that end a word. Those that special tokens are spelt with are not among them.
+_WORD_ENDS = frozenset(" \n.,;:!?#$%&*)\"")
+_IS_WORD_END = np.isin(np.arange(256), [ord(character) for character in _WORD_ENDS])
 _PIECE_NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -54,12 +69,12 @@ def pack_by_retrieval(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    encoder = _WordEncoder(docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file)))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
     rows = docs.select("doc_id", readable("text").alias("text"))
     blocks = Blocks(rows, shard_bytes)
-    corpus = CorpusSize(*rows.agg(F.count("*"), F.zeroifnull(F.avg(F.octet_length("text")))).first())
+    corpus = CorpusSize(blocks.documents, blocks.text_bytes / max(blocks.documents, 1))
 
-    answers = blocks.answer(blocks.ask(_report_words, _QUESTION), encoder.answer, _ANSWER)
+    answers = blocks.answer(blocks.ask(_report_words, _QUESTION), partial(_encode_words, tokenizer), _ANSWER)
     packer = _ShardPacker(corpus, window, end_id, query_terms)
     numbers = ", ".join(f"{name} long" for name in _PIECE_NUMBERS)
     return blocks.apply(packer.pack, f"doc_id {dict(rows.dtypes)['doc_id']}, {numbers}, token_bytes binary", answers)
@@ -77,7 +92,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _read_tokenizer(path: str) -> str:
+def _read_tokenizer(path: str) -> Tokenizer:
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
     splitter = definition["pre_tokenizer"] or {}
     splits_at_spaces = (
@@ -85,63 +100,66 @@ def _read_tokenizer(path: str) -> str:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(added["rstrip"] or len(added["content"].split()) != 1 for added in definition["added_tokens"])
+        and not any(added["rstrip"] or _WORD_ENDS & set(added["content"]) for added in definition["added_tokens"])
     )
     if not splits_at_spaces:
         raise ValueError(f"{path} is not a plain byte-level tokenizer, so its words cannot be encoded one by one")
-    return json.dumps(definition | {"truncation": None, "padding": None})
+    return Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
 
 
 class _ShardWords:
-    """A shard's texts as places in a vocabulary of words, each word with the white space before it."""
+    """A shard's texts as places in a vocabulary of words, each word with the white space before it.
+
+    The vocabulary is in order of the `hashes` of its terms, so all spellings of a term go to one bucket.
+    """
 
     def __init__(self, texts: pa.ChunkedArray) -> None:
         data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
-        last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-        # The UTF-8 form of any white space beyond ASCII begins with C2, E1, E2 or E3.
-        ends_word = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[ends_word]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        self.text_bytes = np.diff(bounds)
-        self.offsets = np.searchsorted(cuts, bounds)
-        self.vocabulary, self.places = distinct(strings(data, cuts))
-        terms, self.term_of = distinct(terms_of(self.vocabulary))
-        self.term_count = len(terms)
-        self.postings = count_pairs(owners_of(np.diff(self.offsets)), self.term_of[self.places])
-
-        # All spellings of a term go to one bucket.
-        self.hashes = hash_strings(terms)[self.term_of]
-        self.sending_order = np.argsort(self.hashes, kind="stable")
+        cuts = _word_cuts(data, bounds)
+        self.text_bytes, self.offsets = np.diff(bounds), np.searchsorted(cuts, bounds)
+        self._spellings, places = distinct(strings(data, cuts))
+        self.hashes, self._order = sort_hashes(hash_strings(terms_of(self._spellings)))
+        self.places = inverse_of(self._order)[places]
+
+        self.is_first_spelling = np.ones(len(self.hashes), bool)
+        self.is_first_spelling[1:] = self.hashes[1:] != self.hashes[:-1]
+        term_of = np.cumsum(self.is_first_spelling, dtype=np.int32) - 1
+        self.postings = count_pairs(owners_of(np.diff(self.offsets)), term_of[self.places])
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        return self._spellings.take(self._order)
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places where no token can span: around each text, and at a word end that follows a word."""
+    ends = np.flatnonzero(data < ord("@"))
+    ends = ends[_IS_WORD_END[data[ends]]]
+    last, second, third = (data.take(ends - back, mode="clip") for back in (1, 2, 3))
+    follows_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    # The UTF-8 form of any white space beyond ASCII begins with C2, E1, E2 or E3.
+    follows_no_space = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[ends[np.where(data[ends] > 0x20, follows_letter, follows_no_space)]] = is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 def _report_words(docs: pa.Table) -> tuple[np.ndarray, list]:
     """The shard's words. The first spelling of each term carries the number of documents with the term."""
     shard = _ShardWords(docs["text"])
-    _, first_spellings = np.unique(shard.term_of, return_index=True)
-    documents = np.zeros(len(shard.vocabulary), np.int32)
-    documents[first_spellings] = np.bincount(shard.postings[1])
-    order = shard.sending_order
-    return shard.hashes[order], [shard.vocabulary.take(order), documents[order]]
-
-
-@dataclass
-class _WordEncoder:
-    definition: Broadcast
+    documents = np.zeros(len(shard.hashes), np.int32)
+    documents[shard.is_first_spelling] = np.bincount(shard.postings[1])
+    return shard.hashes, [shard.vocabulary, documents]
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition.value)
 
-    def answer(self, questions: pa.Table) -> list:
-        words, places = distinct(questions["word"].combine_chunks())
-        encode = self.tokenizer.encode
-        ids = pa.array([encode(word, add_special_tokens=False).ids for word in words.to_pylist()], pa.list_(pa.uint32()))
-        terms = distinct(terms_of(words))[1][places]
-        documents = np.bincount(terms, questions["documents"].to_numpy()).astype(np.float32)
-        return [binaries(ids.values.to_numpy(), ids.offsets.to_numpy()).take(places), documents[terms]]
+def _encode_words(tokenizer: Broadcast, questions: pa.Table) -> list:
+    """Each word's ids, and the number of documents in the corpus that hold its term."""
+    words, places = distinct(whole(questions["word"]))
+    encode = tokenizer.value.encode
+    ids = pa.array([encode(word, add_special_tokens=False).ids for word in words.to_pylist()], pa.list_(pa.uint32()))
+    terms = distinct(terms_of(words))[1][places]
+    documents = np.bincount(terms, questions["documents"].to_numpy()).astype(np.float32)
+    return [binaries(ids.values.to_numpy(), ids.offsets.to_numpy()).take(places), documents[terms]]
 
 
 @dataclass(frozen=True)
@@ -153,9 +171,7 @@ class _ShardPacker:
 
     def pack(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _ShardWords(docs["text"])
-        answers = answers.take(np.argsort(shard.sending_order))
-        frequencies = np.zeros(shard.term_count)
-        frequencies[shard.term_of] = answers["documents"].to_numpy()
+        frequencies = answers["documents"].to_numpy()[shard.is_first_spelling].astype(float)
         index = ShardIndex(shard.postings, shard.text_bytes, frequencies, self.corpus)
 
         data, word_bounds = flat_bytes(answers["ids"].take(shard.places))
