@@ -108,7 +108,9 @@ def field_paths(kind: DataType, path: str = "") -> Iterator[str]:
         yield path
 
 
-def canonical_turns(records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
     """One row per turn: `conv_id`, the record's `fingerprint` and `layout`, and `turn`, `role` and `text`.
 
     A record is a row's own columns, or else the JSON object in `json_column`; layouts may be mixed either

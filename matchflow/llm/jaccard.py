@@ -144,7 +144,9 @@ class _PrefixJoin:
     stage: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def of(cls, docs: DataFrame, threshold: float, shingle_words: int, block_bytes: int, stage: Callable) -> _PrefixJoin:
+    def of(
+        cls, docs: DataFrame, threshold: float, shingle_words: int, block_bytes: int, stage: Callable
+    ) -> _PrefixJoin:
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
         exact = Fraction(threshold).limit_denominator(1_000_000)

@@ -88,7 +88,8 @@ def fit_quality_model(
                 features = pa.array(list(pool_texts(batch["text"][run], vectors)[0]), pa.list_(pa.float64()))
                 yield batch[run].select(["order", "label"]).append_column("features", features)
 
-    sample = labelled_sample(docs, labels, label, most_labelled).selectExpr("xxhash64(doc_id) AS order", "label", "text")
+    sample = labelled_sample(docs, labels, label, most_labelled)
+    sample = sample.selectExpr("xxhash64(doc_id) AS order", "label", "text")
     sample = sample.mapInArrow(pool, "order long, label int, features array<double>").toArrow()
     sample = sample.sort_by([("label", "ascending"), ("order", "ascending")])
     truths = sample["label"].to_numpy()

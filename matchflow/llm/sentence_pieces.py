@@ -77,7 +77,8 @@ class _BlockEncoder:
 
     def lattice_words(self, questions: pa.Table) -> pa.Table:
         words = pc.unique(questions["word"])
-        return pa.table({"word": words.filter(pc.less_equal(pc.utf8_length(words), self.longest_word)).cast(pa.string())})
+        fits = pc.less_equal(pc.utf8_length(words), self.longest_word)
+        return pa.table({"word": words.filter(fits).cast(pa.string())})
 
     def look_up(self, questions: pa.Table, segmented: pa.Table) -> list:
         words = whole(questions["word"])

@@ -1,7 +1,8 @@
 """A toxicity classifier with counterfactual logit pairing (Garg, Perot, Limtiaco, Taly, Chi and Beutel, 2019).
 
 The model is a sparse logistic regression on words and their stems. A text scores as its worst passage, and
-no weight is negative, so toxic text cannot be hidden in harmless text.
+no weight is negative, so toxic text cannot be hidden in harmless text. The price is that few and noisy labels
+make a very long text likelier to be rejected by chance.
 
 Groups of people are named more often in toxic text than in other text, and a plain model learns to reject
 any mention of them. So labelled sentences are paired with copies in which an identity term is swapped, and
@@ -91,7 +92,8 @@ def fit_toxicity_model(
         sentences = sentences_with_identities(sample, identity_groups, most_sentences)
 
     pairs = [(sentence, swapped) for sentence in sentences for swapped in counterfactuals(sentence, identity_groups)]
-    originals, swaps = (_passage_matrix(pa.array([pair[n] for pair in pairs], pa.string()), features)[0] for n in (0, 1))
+    sides = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+    originals, swaps = (_passage_matrix(texts, features)[0] for texts in sides)
     strength = 2 * pairing_weight * len(truths) / max(len(pairs), 1)
     width, weights, bias = len(features), np.zeros(len(features)), np.array([math.log(base_rate / (1 - base_rate))])
 

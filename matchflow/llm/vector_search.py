@@ -41,8 +41,8 @@ def top_k_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    is_integer = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, data))
-    number = "long" if is_integer else "double"
+    kinds = (rows.schema["embedding"].dataType.elementType for rows in (queries, data))
+    number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, data = _usable(queries, number).distinct(), _usable(data, number)
     extent = named(rows="count(*)", width="zeroifnull(max(size(embedding)))")
     (query_rows, query_width), (data_rows, data_width) = queries.agg(*extent).first(), data.agg(*extent).first()
