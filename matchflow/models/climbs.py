@@ -1,86 +1,88 @@
 """Completing a climb: a score that starts at 0-0 and in which one side gains at a time.
 
-The games of a set and the points of a game are both climbs. A row holds its climb as `anchors`, the
-scores known to have occurred, and the `last` of them. An anchor is a struct of the two teams' counts `a`
-and `b`, and the `place` among the observed scores of the one that showed it, or null.
+The games of a set and the points of a game are both climbs. What is known of one is its *anchors*, the
+scores that surely occurred. An anchor is a struct of the two teams' counts `a` and `b`, and the `place` of
+the observation that showed it, or null. A *leg* leads from the anchor `here` to the `next`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from matchflow.functions.columns import named
+from matchflow.functions.columns import listed, named
 from matchflow.functions.scores import FORTY
 
 
 def anchor(a: str, b: str, place: str = "int(NULL)") -> str:
-    return f"named_struct('a', {a}, 'b', {b}, 'place', {place})"
+    return f"named_struct('a', int({a}), 'b', int({b}), 'place', {place})"
 
 
-ONLY_THE_START = f"array({anchor('0', '0')})"
+THE_START = anchor("0", "0")
 
 
-def with_anchors(rows: DataFrame, anchors: str) -> DataFrame:
-    """Set `anchors` to a SQL array, and `last` to its last element."""
-    others = [name for name in rows.columns if name not in ("anchors", "last")]
-    return rows.select(*others, *named(anchors=anchors)).select("*", *named(last="element_at(anchors, -1)"))
+def judge_scores(observed: DataFrame, climb: Sequence[str], place: str, may_loop: str = "false") -> DataFrame:
+    """Give each observed score `a`, `b` either its `anchor`, or the `flaw` for which it is none.
 
-
-def anchors_among(scores: str, may_loop: str = "false") -> str:
-    """SQL for the anchors in an ordered array of observed scores `a` and `b`.
-
-    A score that runs ahead of both of the next two is a misprint, and so is one that falls behind the
-    last anchor. Where a game `may_loop` through deuce, a score that seems to fall back has gone a lap on.
+    A score is `unreadable` if it is null, a `repeat` of the one before, or `out_of_order` if it runs ahead
+    of both of the next two or falls behind an earlier one. Where a game `may_loop` through deuce, a score that
+    seems to fall back has gone a lap on, and its anchor counts the laps. All steps are running windows, so a
+    climb takes time in proportion to its length.
     """
-
-    def falls_back(earlier: str, later: str) -> str:
-        has_lapped = f"{may_loop} AND least({later}.a, {later}.b) >= {FORTY}"
-        return f"(({later}.a < {earlier}.a OR {later}.b < {earlier}.b) AND NOT ({has_lapped}))"
-
-    runs_ahead = " AND ".join(falls_back("s", f"get({scores}, i + {ahead})") for ahead in (1, 2))
-    placed = f"transform({scores}, (s, i) -> {anchor('s.a', 's.b', 'i')})"
-    believable = f"filter({placed}, (s, i) -> s.a IS NOT NULL AND s.b IS NOT NULL AND ({runs_ahead}) IS NOT TRUE)"
-
-    # The anchors are gathered newest first.
-    laps = "greatest(kept[0].a - s.a, kept[0].b - s.b, 0)"
-    lifted = anchor(f"s.a + {laps}", f"s.b + {laps}", "s.place")
-    step = f"""CASE WHEN {falls_back("kept[0]", "s")} THEN kept
-                    WHEN s.a - s.b <> kept[0].a - kept[0].b OR s.a > kept[0].a THEN concat(array({lifted}), kept)
-                    WHEN kept[0].place IS NULL THEN array({lifted}) ELSE kept END"""
-    return f"reverse(aggregate({believable}, {ONLY_THE_START}, (kept, s) -> {step}))"
-
-
-def extend(climbs: DataFrame, end: str) -> DataFrame:
-    """Add the anchor `end` after the last one, where it is not null."""
-    extended = "if(_end IS NULL, anchors, array_append(anchors, _end))"
-    return with_anchors(climbs.select("*", *named(_end=end)), extended).drop("_end")
-
-
-def finish(climbs: DataFrame, winner: str, needed_against: Callable[[str], str]) -> DataFrame:
-    """Let the team `winner`, where there is one, gain until it has what is needed against the other's count."""
-    team_1_wins, team_2_wins = anchor(needed_against("last.b"), "last.b"), anchor("last.a", needed_against("last.a"))
-    return extend(climbs, f"CASE {winner} WHEN 1 THEN {team_1_wins} WHEN 2 THEN {team_2_wins} END")
-
-
-def fill_steps(climbs: DataFrame, *columns: str, **per_anchor: str) -> DataFrame:
-    """One row per score `a`, `b` of the climb, `step` steps after the anchor `here` on the way to `next`.
-
-    `winner` is the team that gains next, and null at the last anchor. Between anchors the score stays
+    in_order = f"PARTITION BY {listed(climb)} ORDER BY {place}"
+    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def at_deuce(score: str) -> str:
+        return f"({may_loop} AND least({score}.a, {score}.b) >= {FORTY})"
+
+    def falls_back(before: str, after: str) -> str:
+        return f"(({after}.a < {before}.a OR {after}.b < {before}.b) AND NOT {at_deuce(after)})"
+
+    def unless(fault: str, score: str) -> str:
+        return f"if({fault}, NULL, {score})"
+
+    # Each step keeps the score only if it has passed so far.
+    steps = [
+        {"_read": "if(a IS NULL OR b IS NULL, NULL, struct(a, b))"},
+        {"_new": unless(f"_read = last(_read, true) {earlier}", "_read")},
+        {f"_next_{ahead}": f"lead(_new, {ahead}) IGNORE NULLS OVER ({in_order})" for ahead in (1, 2)},
+        {"_timely": unless(f"{falls_back('_new', '_next_1')} AND {falls_back('_new', '_next_2')}", "_new")},
+        {"_before": f"last(_timely, true) {earlier}"},
+        {"_rising": unless(falls_back("_before", "_timely"), "_timely")},
+        {"_reached": f"struct(max(_rising.a) {earlier} AS a, max(_rising.b) {earlier} AS b)"},
+        {"_sound": unless(falls_back("_reached", "_rising"), "_rising")},
+        {"_kept": unless(f"_sound = last(_sound, true) {earlier}", "_sound")},
+        {"_laps": f"count_if({at_deuce('_kept')} AND _kept.a <> _kept.b) {earlier}"},
+    ]
+    judged = observed
+    for step in steps:
+        judged = judged.select("*", *named(**step))
+    flaw = """CASE WHEN _read IS NULL THEN 'unreadable' WHEN _kept IS NOT NULL THEN NULL
+                   WHEN _new IS NULL OR _sound IS NOT NULL THEN 'repeat' ELSE 'out_of_order' END"""
+    found = f"if(_kept IS NULL, NULL, {anchor('a + _laps', 'b + _laps', place)})"
+    return judged.select(*observed.columns, *named(anchor=found, flaw=flaw))
+
+
+def finish(last: str, winner: str, needed_against: Callable[[str], str]) -> str:
+    """SQL for the anchor at which `winner`, gaining alone after `last`, has what is needed; null without one."""
+    team_1_wins = anchor(needed_against(f"{last}.b"), f"{last}.b")
+    team_2_wins = anchor(f"{last}.a", needed_against(f"{last}.a"))
+    return f"CASE {winner} WHEN 1 THEN {team_1_wins} WHEN 2 THEN {team_2_wins} END"
+
+
+def fill_legs(legs: DataFrame) -> DataFrame:
+    """One row per score `a`, `b` of each leg, `step` steps after `here` on the way to `next`.
+
+    `winner` is the team that gains next, and null if there is no next anchor. Between anchors the score stays
     as level as they allow, and so never passes through one that would already have ended the climb.
-    The rows keep the given `columns`. Each keyword adds SQL over `here` and `next`, worked out before the
-    rows multiply so that no array is copied along.
     """
 
     def team_1_count(total: str) -> str:
         return f"greatest(here.a, {total} - next.b, least(next.a, {total} - here.b, shiftright({total} + 1, 1)))"
 
-    leg = ", ".join(f"{sql} AS {name}" for name, sql in {"here": "here", "next": "next", **per_anchor}.items())
-    legs = f"zip_with(anchors, slice(anchors, 2, size(anchors)), (here, next) -> struct({leg}))"
     return (
-        climbs.selectExpr(*columns, f"inline({legs})")
-        .select("*", *named(step="explode(sequence(0, coalesce(next.a + next.b - here.a - here.b - 1, 0)))"))
+        legs.select("*", *named(step="explode(sequence(0, coalesce(next.a + next.b - here.a - here.b - 1, 0)))"))
         .select("*", *named(total="here.a + here.b + step"))
         .select("*", *named(a=team_1_count("total"), a_after=team_1_count("total + 1")))
         .select("*", *named(b="total - a", winner="if(next IS NULL, NULL, if(a_after > a, 1, 2))"))

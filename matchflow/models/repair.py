@@ -1,6 +1,6 @@
-"""Rebuilding a legal rally-by-rally record of best-of-three matches from gappy, garbled entries.
+"""Rebuilding a legal rally-by-rally record of each match from gappy, garbled entries.
 
-It works from the outside in. The recorded games and the reported score fix each set's course, which gives
+It works from the outside in. The recorded games and the reported result fix each set's course, which gives
 every game its winner; each game's recorded points are then completed up to that winner.
 """
 
@@ -9,147 +9,116 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchflow.functions import scores
-from matchflow.functions.columns import named
+from matchflow.functions.columns import listed, named
 from matchflow.functions.scores import ADVANTAGE, FORTY, GAMES_TO_WIN_SET, POINT_CALLS, POINTS_TO_WIN_TIEBREAK
-from matchflow.layers.bronze import current_matches
+from matchflow.layers.bronze import stack_batches
 from matchflow.layers.entries import latest_entries
 from matchflow.layers.scoring import read_scores
-from matchflow.models.climbs import ONLY_THE_START, anchor, anchors_among, extend, fill_steps, finish, with_anchors
+from matchflow.models.climbs import THE_START, fill_legs, finish, judge_scores
+from matchflow.models.set_courses import is_set_over, set_courses
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import never_broadcast
-from matchflow.schemas import GAME_KEY, SET_KEY
+from matchflow.schemas import GAME_KEY, POINT_KEY, SET_KEY
+from matchflow.settings import BEST_OF_THREE
 
-MOST_SETS = 3
 TIEBREAK_GAME = 2 * GAMES_TO_WIN_SET + 1
-# From here on, a number in a tie-break is far more likely a misplaced call of 30 or 40.
-_IMPLAUSIBLE_TIEBREAK_POINTS = 30
 
 _IS_TIEBREAK = f"(game_number = {TIEBREAK_GAME})"
 _POINTS_TO_WIN = f"if({_IS_TIEBREAK}, {POINTS_TO_WIN_TIEBREAK}, {FORTY + 1})"
-_LEADER = scores.team_ahead("last.a", "last.b")
+_IN_GAME = f"PARTITION BY {listed(GAME_KEY)}"
+_SO_FAR = f"OVER ({_IN_GAME} ORDER BY point_number ROWS UNBOUNDED PRECEDING)"
+_TEXTS = ("game_score_start", "point_score_start")
 
 
-def repair_score_sheets(matches: DataFrame, points: DataFrame) -> DataFrame:
+def repair_score_sheets(matches: DataFrame, points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
     """One row per rally of each match that has points, with clean scores before it and its `winner`.
 
     `source` is `recorded` for a rally that an entry shows, `corrected` for one whose entry was garbled,
-    and `filled` for one that had to be inferred; `entry_number` is the entry that shows its points.
-    Missing games and sets are filled up to the reported score. A match whose end nothing tells stays
-    unfinished, and its last rally may have no winner. `no_advantage` marks matches whose games end
-    straight from 40-all. Entries at positions that no legal match has are left out.
+    and `filled` for one that had to be inferred; `entry_number` is the entry that shows its points. Every
+    other entry has a row too, as it was stored, with the source `unused`, no `point_number` and a `reason`:
+    `repeat`, `unreadable`, `out_of_order`, `no_such_position` under the rules, or `after_the_end`.
+
+    Missing games and sets are filled up to the reported score or, where that is withheld, until the reported
+    winner takes the deciding set. `sheet` says whether the match is then `complete`, `unfinished` (its last
+    rally may have no winner), or `conflicts_with_score` or `conflicts_with_winner` as reported.
+    `no_advantage` marks matches whose games end straight from 40-all.
     """
-    recorded = checkpoint(_recorded_games(points))
-    sets = _settle_sets(_end_sets(_played_sets(recorded, matches)))
-    games = (
-        fill_steps(sets, *SET_KEY, "no_advantage", is_over=_is_set_over("here.a", "here.b"))
-        .select(*SET_KEY, "is_over", "no_advantage", *named(game_number="a + b + 1", games_1="a", taker="winner"))
-        .join(never_broadcast(recorded), list(GAME_KEY), "left")
+    entries = checkpoint(_judged_entries(points, sets_to_win))
+    recorded = checkpoint(_recorded_games(entries))
+    sets = checkpoint(set_courses(recorded, matches, sets_to_win))
+    set_legs = "inline(zip_with(anchors, slice(anchors, 2, size(anchors)), (here, next) -> struct(here, next)))"
+    games = checkpoint(
+        fill_legs(sets.selectExpr(*SET_KEY, "no_advantage", "sheet", set_legs))
+        .select(*SET_KEY, "no_advantage", "sheet", "a", "b", *named(game_number="a + b + 1", taker="winner"))
+        .join(never_broadcast(recorded.select(*GAME_KEY, "strays")), list(GAME_KEY), "left")
         # After a set's last anchor comes no game, unless the record breaks off in the middle of one.
-        .where("taker IS NOT NULL OR (NOT is_over AND anchors IS NOT NULL)")
+        .where(f"taker IS NOT NULL OR (NOT {is_set_over('a', 'b')} AND strays IS NOT NULL)")
+        .select(*GAME_KEY, "no_advantage", "sheet", "taker", *named(games_1="a", strays="coalesce(strays, 0)"))
     )
-    lead = f"if(no_advantage AND NOT {_IS_TIEBREAK}, 1, 2)"
-    games = with_anchors(games, f"coalesce(anchors, {ONLY_THE_START})")
-    games = finish(games, "taker", lambda other: f"greatest({_POINTS_TO_WIN}, {other} + {lead})")
-    return _rallies_of(games)
+    return stack_batches(_rallies_of(games, entries), _unused_entries(entries, games, sets))
+
 
+def _judged_entries(points: DataFrame, sets_to_win: int) -> DataFrame:
+    """Each entry's `anchor` or `flaw`, the games it `shows` for team 1, and the game's `strays_before` it.
 
-def _recorded_games(points: DataFrame) -> DataFrame:
-    """Per recorded game: its `entries` and their anchors, team 1's games at its `start`, and its evident winner."""
+    A stray is an entry that stands for some rally but does not say which.
+    """
     is_open = f"greatest(a, b) < {_POINTS_TO_WIN} OR abs(a - b) < 2"
-    is_plausible = f"if({_IS_TIEBREAK}, greatest(a, b) < {_IMPLAUSIBLE_TIEBREAK_POINTS}, least(a, b) < {ADVANTAGE})"
+    # A tie-break may last for ever, but not outrun its entries by far; such a number is a misplaced call.
+    keeps_pace = f"bigint(a) + b <= 2L * (row_number() {_SO_FAR} + {POINTS_TO_WIN_TIEBREAK})"
+    is_plausible = f"if({_IS_TIEBREAK}, {keeps_pace}, least(a, b) < {ADVANTAGE})"
     # The game's number is a checksum for its score.
-    games_fit = f"games_1 = game_number - 1L - games_2 AND NOT {_is_set_over('games_1', 'games_2')}"
-    entry = f"""struct(point_number, if(({is_open}) AND {is_plausible}, a, NULL) AS a, b,
-                       if({games_fit}, games_1, NULL) AS games_1)"""
-    games = (
+    games_fit = f"games_1 = game_number - 1L - games_2 AND NOT {is_set_over('games_1', 'games_2')}"
+    observed = (
         read_scores(latest_entries(points))
-        .where(f"set_number BETWEEN 1 AND {MOST_SETS} AND game_number BETWEEN 1 AND {TIEBREAK_GAME}")
         .select("*", *named(a=scores.point_value("call_1", _IS_TIEBREAK), b=scores.point_value("call_2", _IS_TIEBREAK)))
-        .select(*GAME_KEY, *named(entry=entry))
-        .groupBy(*GAME_KEY)
-        .agg(*named(entries="sort_array(collect_list(entry))"))
+        .select(
+            *(*POINT_KEY, *_TEXTS, "b"),
+            *named(a=f"if(({is_open}) AND {is_plausible}, a, NULL)", shows=f"if({games_fit}, games_1, NULL)"),
+        )
     )
-    votes = "struct(size(filter(entries, e -> e.games_1 = start)) AS votes, start AS start)"
-    return with_anchors(games, anchors_among("entries", may_loop=f"NOT {_IS_TIEBREAK}")).select(
-        "*",
-        *named(
-            start=f"array_max(transform(array_distinct(entries.games_1), start -> {votes})).start",
-            evident_winner=f"if(greatest(last.a, last.b) >= {_POINTS_TO_WIN} - 1, {_LEADER}, NULL)",
-        ),
+    is_possible = f"set_number BETWEEN 1 AND {2 * sets_to_win - 1} AND game_number BETWEEN 1 AND {TIEBREAK_GAME}"
+    return judge_scores(observed, GAME_KEY, "point_number", may_loop=f"NOT {_IS_TIEBREAK}").select(
+        *(*POINT_KEY, *_TEXTS, "shows", "anchor", "flaw"),
+        *named(is_possible=is_possible, strays_before=f"count_if(flaw <> 'repeat') {_SO_FAR}"),
     )
 
 
-def _played_sets(recorded: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per set that was played, recorded or not: its games' `starts` and their anchors, and the score `told`."""
-    start = "struct(game_number, start AS a, game_number - 1 - start AS b, evident_winner, set_number)"
-    ends_at_deuce = f"NOT {_IS_TIEBREAK} AND last.a = {FORTY} AND last.b = {FORTY}"
-    goes_past_deuce = f"NOT {_IS_TIEBREAK} AND greatest(last.a, last.b) > {FORTY}"
-    by_match = recorded.groupBy("match_id").agg(
+def _recorded_games(entries: DataFrame) -> DataFrame:
+    """What `set_courses` needs to know of each recorded game, and its number of `strays`."""
+    facts = named(start="-mode(-shows, true)", last=f"coalesce(max(anchor), {THE_START})", strays="max(strays_before)")
+    games = entries.where("is_possible").groupBy(*GAME_KEY).agg(*facts)
+    most = "greatest(last.a, last.b)"
+    return games.select(
+        *(*GAME_KEY, "start", "strays"),
         *named(
-            starts=f"sort_array(collect_list({start}))",
-            no_advantage=f"count_if({ends_at_deuce}) > 1 AND count_if({goes_past_deuce}) = 0",
-        )
-    )
-    set_score = anchor("int(left(text, 1))", "int(right(text, 1))")
-    reported = current_matches(matches, "score").select(
-        *named(match_id="id", told=rf"transform(regexp_extract_all(score, r'\b[0-7]-[0-7]\b', 0), text -> {set_score})")
-    )
-    played = f"least({MOST_SETS}, greatest(array_max(starts.set_number), array_size(told)))"
-    sets = (
-        by_match.join(reported, "match_id", "left")
-        .select("*", *named(played=played, set_number=f"explode(sequence(1, {played}))"))
-        .select(
-            *(*SET_KEY, "played", "no_advantage"),
-            *named(starts="filter(starts, s -> s.set_number = set_number)", told="get(told, set_number - 1)"),
-        )
-    )
-    return with_anchors(sets, anchors_among("starts"))
-
-
-def _end_sets(sets: DataFrame) -> DataFrame:
-    """Let its points decide each set's last recorded game, and the reported score take over if it fits."""
-    evident_winner = "get(starts, last.place).evident_winner"
-    after_last = anchor(f"last.a + int({evident_winner} = 1)", f"last.b + int({evident_winner} = 2)")
-    told_is_possible = f"greatest(told.a, told.b) <= {GAMES_TO_WIN_SET} OR abs(told.a - told.b) IN (1, 2)"
-    told_fits = f"({told_is_possible}) AND told.a >= last.a AND told.b >= last.b"
-    contradicts_told = f"{told_fits} AND (told.a < after_last.a OR told.b < after_last.b)"
-    sets = sets.select("*", *named(after_last=after_last))
-    sets = extend(sets, f"if(after_last.a IS NULL OR {contradicts_told}, NULL, after_last)")
-    goes_further = f"NOT {_is_set_over('last.a', 'last.b')} AND told.a + told.b > last.a + last.b"
-    return extend(sets, f"if({told_fits} AND {goes_further}, told, NULL)")
-
-
-def _settle_sets(sets: DataFrame) -> DataFrame:
-    """Finish the open sets that another set follows, and drop a third set that follows a 2-0."""
-    is_over = _is_set_over("last.a", "last.b")
-
-    def of_set(number: int, value: str) -> str:
-        return f"max(if(set_number = {number}, {value}, NULL)) OVER (PARTITION BY match_id)"
-
-    first, second = (of_set(number, f"if({is_over}, {_LEADER}, NULL)") for number in (1, 2))
-    # A third set means that the first two were shared.
-    first_winner = f"coalesce({first}, if(played = {MOST_SETS}, 3 - {second}, NULL), {of_set(1, _LEADER)}, 1)"
-    taker = f"if({is_over} OR set_number = played, NULL, if(set_number = 1, {first_winner}, 3 - {first_winner}))"
-    settled = sets.select("*", *named(taker=taker, is_surplus=f"set_number = {MOST_SETS} AND {first} = {second}"))
-    return finish(
-        settled.where("is_surplus IS NOT TRUE"),
-        "taker",
-        lambda other: f"{GAMES_TO_WIN_SET} + int({other} >= {GAMES_TO_WIN_SET - 1})",
+            evident_winner=f"if({most} >= {_POINTS_TO_WIN} - 1, {scores.team_ahead('last.a', 'last.b')}, NULL)",
+            ends_at_deuce=f"NOT {_IS_TIEBREAK} AND last.a = {FORTY} AND last.b = {FORTY}",
+            goes_past_deuce=f"NOT {_IS_TIEBREAK} AND {most} > {FORTY}",
+        ),
     )
 
 
-def _rallies_of(games: DataFrame) -> DataFrame:
-    shown, after_here = "get(entries, here.place)", "coalesce(here.place + 1, 0)"
-    between = f"slice(entries, {after_here} + 1, coalesce(next.place, size(entries)) - {after_here})"
-    unused = f"array_size(filter({between}, e -> (e.a = {shown}.a AND e.b = {shown}.b) IS NOT TRUE))"
-    steps = fill_steps(games, *GAME_KEY, "games_1", "taker", "no_advantage", shown=shown, unused=unused)
+def _rallies_of(games: DataFrame, entries: DataFrame) -> DataFrame:
+    anchors = entries.where("anchor IS NOT NULL").select(*GAME_KEY, "shows", "strays_before", *named(here="anchor"))
+    starts = games.select("*", *named(here=THE_START, strays_before="0L"))
+    # Where an entry shows 0-0, it sorts after the bare start, whose leg then has no length.
+    in_order = f"OVER ({_IN_GAME} ORDER BY here)"
+    lead = f"if(no_advantage AND NOT {_IS_TIEBREAK}, 1, 2)"
+    end = finish("here", "taker", lambda other: f"greatest({_POINTS_TO_WIN}, {other} + {lead})")
+    spare = f"coalesce(lead(strays_before) {in_order}, strays) - strays_before"
+    legs = (
+        stack_batches(starts, anchors.join(never_broadcast(games), list(GAME_KEY)))
+        .select("*", *named(next=f"coalesce(lead(here) {in_order}, {end})", spare=spare))
+        .where("next IS NULL OR next.a + next.b > 0")
+    )
 
     calls = f"array({', '.join(repr(call) for call in POINT_CALLS)})"
     call_1, call_2 = (f"{calls}[{count} - greatest(least(a, b) - {FORTY}, 0)]" for count in "ab")
-    # A filled step counts as corrected while there are unused entries between its anchors to stand for.
-    source = """CASE WHEN step = 0 AND shown IS NOT NULL THEN if(shown.games_1 = games_1, 'recorded', 'corrected')
-                     WHEN step + int(shown IS NULL) <= unused THEN 'corrected' ELSE 'filled' END"""
-    return steps.where("next IS NOT NULL OR taker IS NULL").select(
+    # A filled step counts as corrected while there are strays between its anchors to stand for.
+    source = """CASE WHEN step = 0 AND here.place IS NOT NULL THEN if(shows = games_1, 'recorded', 'corrected')
+                     WHEN step + int(here.place IS NULL) <= spare THEN 'corrected' ELSE 'filled' END"""
+    return fill_legs(legs).select(
         *GAME_KEY,
         *named(
             point_number="a + b + 1",
@@ -157,11 +126,20 @@ def _rallies_of(games: DataFrame) -> DataFrame:
             point_score_start=f"if({_IS_TIEBREAK}, concat(a, '-', b), concat({call_1}, ':', {call_2}))",
         ),
         "winner",
-        *named(source=source, entry_number="if(step = 0, shown.point_number, NULL)"),
-        "no_advantage",
+        *named(source=source, entry_number="if(step = 0, here.place, NULL)"),
+        *("no_advantage", "sheet"),
     )
 
 
-def _is_set_over(a: str, b: str) -> str:
-    most = f"greatest({a}, {b})"
-    return f"({most} > {GAMES_TO_WIN_SET} OR ({most} = {GAMES_TO_WIN_SET} AND abs({a} - {b}) >= 2))"
+def _unused_entries(entries: DataFrame, games: DataFrame, sets: DataFrame) -> DataFrame:
+    played = never_broadcast(games.select(*GAME_KEY, *named(is_played="true")))
+    sheets = never_broadcast(sets.where("set_number = 1").select("match_id", "no_advantage", "sheet"))
+    reason = """CASE WHEN NOT is_possible THEN 'no_such_position'
+                     WHEN is_played IS NULL THEN 'after_the_end' ELSE flaw END"""
+    return (
+        entries.join(played, list(GAME_KEY), "left")
+        .select(*GAME_KEY, *_TEXTS, *named(source="'unused'", entry_number="point_number", reason=reason))
+        .where("reason IS NOT NULL")
+        .join(sheets, "match_id", "left")
+        .fillna({"no_advantage": False, "sheet": "unfinished"})
+    )

@@ -76,10 +76,12 @@ def landed(spark: SparkSession, *bodies, first_id: int = 1) -> DataFrame:
     return frame(spark, "match_files", file_rows(*bodies, first_id=first_id))
 
 
-def play_match(match_id: int, rng: random.Random, chance=lambda set_number: 0.5) -> tuple[list[dict], dict]:
+def play_match(
+    match_id: int, rng: random.Random, chance=lambda set_number: 0.5, sets_to_win: int = 2
+) -> tuple[list[dict], dict]:
     """A flawless record of a random match: its point rows, each with its `winner`, and the match's result."""
     rows, set_scores, sets = [], [], [0, 0]
-    while max(sets) < 2:
+    while max(sets) < sets_to_win:
         games = [0, 0]
         while max(games) < 7 and (max(games) < 6 or abs(games[0] - games[1]) < 2):
             tiebreak, points = games == [6, 6], [0, 0]
