@@ -1,24 +1,27 @@
 """Working out which person each name in a stored match stands for.
 
 Stored matches have names only. Match documents and player crawls have names with ids, and say who plays
-with and against whom. Spellings are first joined into one usual spelling. A spelling that one player
-owns settles the matter; among namesakes, the company that the name keeps in the match decides. A spelling
-that nobody owns is as many people as it has separate circles of partners and opponents.
+with and against whom. Spellings are first joined into one usual spelling. Among the players who own a
+spelling, the company that the name keeps in the match decides. A spelling that nobody owns is as many people
+as it has separate circles of partners and opponents, and a circle that plays only in categories where no owner
+does is a namesake whom no document lists.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchflow.functions.columns import named
 from matchflow.functions.names import folded_name
 from matchflow.layers.bronze import current_documents, current_matches, stack_batches
 from matchflow.layers.results import appearances
-from matchflow.operators.checkpoints import checkpoint
+from matchflow.operators.checkpoints import checkpoint, checkpoint_step
 from matchflow.operators.graphs import connected_components, find_roots
 from matchflow.operators.joins import lookup_join, never_broadcast
 from matchflow.operators.spelling import one_edit_apart
 from matchflow.schemas import NAME_COLUMNS
+from matchflow.session import run_together
 
 # How much it says about a name's bearer that they were seen in this very match, or with this
 # partner, in this category, or on one court with this player.
@@ -41,6 +44,8 @@ def resolve_identities(matches: DataFrame, match_docs: DataFrame, player_docs: D
         company       several players own it, and partners, opponents or category point to this one
         guess         several players own it and nothing tells them apart, so the most seen is taken
         unregistered  no player owns it
+        outing        as before, but this circle is too small to tell, so it is put with the largest
+        namesake      players own it, but none of them plays in this circle's category
     """
     sightings = _respell(_sightings(matches, match_docs, player_docs))
     seen_as = checkpoint(sightings.where("player_id IS NOT NULL").groupBy("spelling", "player_id").count())
@@ -50,14 +55,17 @@ def resolve_identities(matches: DataFrame, match_docs: DataFrame, player_docs: D
     sightings = checkpoint(lookup_join(sightings, owners, ["spelling"], "left"))
     clues = checkpoint(stack_batches(_clues(sightings), _crawled_partners(seen_as, player_docs)))
 
-    player_id = "coalesce(chosen, most_seen)"
-    method = """CASE WHEN owners IS NULL THEN 'unregistered' WHEN chosen IS NOT NULL THEN 'company'
-                     WHEN owners > 1 THEN 'guess' WHEN spelling = folded THEN 'name' ELSE 'spelling' END"""
+    player_id = "if(circle IS NULL, coalesce(chosen, most_seen), NULL)"
+    method = """CASE WHEN owners IS NULL THEN if(is_outing, 'outing', 'unregistered')
+                     WHEN circle IS NOT NULL THEN 'namesake'
+                     WHEN chosen IS NOT NULL THEN 'company' WHEN owners > 1 THEN 'guess'
+                     WHEN spelling = folded THEN 'name' ELSE 'spelling' END"""
     person = f"coalesce(concat('player:', {player_id}), concat('name:', spelling, ':', circle))"
-    stored = sightings.where("source = 'stored'")
+    chosen, circles = run_together(matches.sparkSession, lambda: _choose_namesakes(clues), lambda: _circles(sightings))
     return (
-        stored.join(_choose_namesakes(clues), list(_SEAT), "left")
-        .join(_circles(stored), list(_SEAT), "left")
+        sightings.where("source = 'stored'")
+        .join(chosen, list(_SEAT), "left")
+        .join(circles, list(_SEAT), "left")
         .select(*_SEAT, "name", *named(person=person, player_id=player_id, method=method))
     )
 
@@ -124,18 +132,47 @@ def _respell(sightings: DataFrame) -> DataFrame:
     return respelt.select(*sightings.columns, *named(spelling="coalesce(root, folded)"))
 
 
-def _circles(stored: DataFrame) -> DataFrame:
-    """The `circle` of each stored seat that has no owner: the first match of those that shared company links it to."""
-    unowned = stored.where("owners IS NULL").select("*", *named(node="xxhash64(spelling, id, 'match')"))
-    company = _with_company(unowned, stored, "spelling").selectExpr("node", "xxhash64(spelling, other, 'company')")
-    components = connected_components(company.union(unowned.select("node", "node")))
-    seats = checkpoint(unowned.join(components, "node").select(*_SEAT, "spelling", "label"))
-    circles = seats.groupBy("spelling", "label").agg(*named(matches="count(DISTINCT id)", first_match="min(id)"))
-    largest = circles.groupBy("spelling").agg(*named(usual="max_by(first_match, struct(matches, first_match))"))
-    kept = lookup_join(circles, largest, ["spelling"]).select(
-        "label", *named(circle=f"if(matches >= {LEAST_MATCHES_OF_A_CIRCLE}, first_match, usual)")
+def _doubtful_seats(sightings: DataFrame) -> DataFrame:
+    """The stored seats of the spellings that may stand for someone unlisted, and whether each `is_foreign`.
+
+    A seat is foreign if the spelling's owners do not play in its category. They play where the documents have
+    seen them, or else where the spelling is stored most. Seats without a category are neither.
+    """
+    sightings = sightings.withColumn("category", F.expr("nullif(lower(trim(category)), '')"))
+    counts = {"listed": "count(player_id)", "matches": "count_if(source = 'stored')", "first_match": "min(id)"}
+    categorised = sightings.where("owners > 0 AND category IS NOT NULL")
+    categories = categorised.groupBy("spelling", "category").agg(*named(**counts))
+    is_first = "row_number() OVER (PARTITION BY spelling ORDER BY listed DESC, matches DESC, first_match, category) = 1"
+    foreign_matches = "sum(if(is_foreign, matches, 0)) OVER (PARTITION BY spelling)"
+    doubtful = checkpoint(
+        categories.select("*", *named(is_foreign=f"listed = 0 AND NOT {is_first}"))
+        .select("spelling", "category", "is_foreign", *named(foreign_matches=foreign_matches))
+        .where(f"foreign_matches >= {LEAST_MATCHES_OF_A_CIRCLE}")
+    )
+    stored = sightings.where("source = 'stored'")
+    owned = lookup_join(stored, doubtful.select("spelling").distinct(), ["spelling"], "semi")
+    owned = lookup_join(owned, doubtful.drop("foreign_matches"), ["spelling", "category"], "left")
+    return stack_batches(owned, stored.where("owners IS NULL"))
+
+
+def _circles(sightings: DataFrame) -> DataFrame:
+    """The `circle` of each stored seat of someone unlisted: the first match of those that company links it to."""
+    doubtful = checkpoint(_doubtful_seats(sightings).select("*", *named(node="xxhash64(spelling, id, 'match')")))
+    company = _with_company(doubtful, sightings.where("source = 'stored'"), "spelling")
+    links = company.selectExpr("node", "xxhash64(spelling, other, 'company')").union(doubtful.select("node", "node"))
+    seats = doubtful.join(connected_components(links), "node")
+    seats = checkpoint(seats.select(*_SEAT, "spelling", "label", "owners", "is_foreign"))
+
+    circles = seats.groupBy("spelling", "label", "owners").agg(
+        *named(matches="count(DISTINCT id)", first_match="min(id)", is_foreign="bool_and(is_foreign)")
     )
-    return lookup_join(seats, kept, ["label"]).select(*_SEAT, "circle")
+    stands_alone = f"matches >= {LEAST_MATCHES_OF_A_CIRCLE}"
+    circle = f"if({stands_alone}, first_match, usual)"
+    circles = circles.where(f"owners IS NULL OR (is_foreign AND {stands_alone})")
+    largest = circles.groupBy("spelling").agg(*named(usual="max_by(first_match, struct(matches, first_match))"))
+    kept = lookup_join(circles, largest, ["spelling"]).withColumn("circle", F.expr(circle))
+    kept = kept.select("label", "circle", *named(is_outing="circle <> first_match"))
+    return lookup_join(seats, kept, ["label"]).select(*_SEAT, "circle", "is_outing")
 
 
 def _clues(sightings: DataFrame) -> DataFrame:
@@ -168,12 +205,22 @@ def _crawled_partners(seen_as: DataFrame, player_docs: DataFrame) -> DataFrame:
 def _choose_namesakes(clues: DataFrame) -> DataFrame:
     """The `chosen` player for each stored seat that its clues decide.
 
-    The seats decided by the documents' clues then teach their own clues, which reaches partners and
-    opponents that only the stored matches know.
+    Decided seats then teach their own clues, which reaches partners and opponents that only the stored
+    matches know. Lessons only ever accumulate, so voting ends: when a vote has nothing new to teach.
     """
-    asked, taught = clues.where("source = 'stored'").drop("player_id"), clues.where("player_id IS NOT NULL")
-    learned = asked.join(_vote(asked, taught).withColumnRenamed("chosen", "player_id"), list(_SEAT))
-    return _vote(asked, taught.unionByName(learned.where("kind IN ('partner', 'met')")))
+    lesson = ["spelling", "kind", "value", "player_id"]
+    asked = clues.where("source = 'stored'").drop("player_id")
+    taught, figures = checkpoint_step(clues.select(*lesson).dropna().distinct(), lessons="count(*)")
+    chosen = None
+    while True:
+        votes = _vote(asked, taught)
+        # A seat whose clues have since become ambiguous keeps its last choice.
+        chosen, _ = checkpoint_step(votes if chosen is None else votes.union(chosen.join(votes, list(_SEAT), "anti")))
+        learned = asked.where("kind IN ('partner', 'met')").join(chosen.toDF(*_SEAT, "player_id"), list(_SEAT))
+        known_before = figures["lessons"]
+        taught, figures = checkpoint_step(taught.union(learned.select(*lesson)).distinct(), lessons="count(*)")
+        if figures["lessons"] == known_before:
+            return chosen
 
 
 def _vote(asked: DataFrame, taught: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 import unicodedata
+from itertools import pairwise
 
 import pytest
 
@@ -102,6 +103,32 @@ def test_unregistered_namesakes_are_told_apart_by_their_circles(spark):
     resolved = resolve_identities(matches, frame(spark, "match_docs", []), crawl(spark))
     people = [row.person for row in resolved.where("name = 'Kim Lee'").orderBy("id").collect()]
     assert people == ["name:kim lee:0"] * 4 + ["name:kim lee:4"] * 3 + ["name:kim lee:0"]
+    assert_rows(resolved.where("method = 'outing'").select("id", "name"), [(7, "Kim Lee")])
+
+
+def test_evidence_travels_along_a_chain_of_ten_matches(spark):
+    players = crawl(
+        spark,
+        {"id": 1, "name": "Kim Lee", "connections": {"pair": "/v1/pairs/1-3"}},
+        {"id": 2, "name": "Kim Lee"},
+        {"id": 3, "name": "aaa"},
+    )
+    lineups = [["Kim Lee", met * 3, new * 3, None] for met, new in pairwise("abcdefghijk")]
+    matches = frame(spark, "bronze_matches", [match_row(*numbered) for numbered in enumerate(lineups)])
+    resolved = resolve_identities(matches, frame(spark, "match_docs", []), players)
+    assert_rows(resolved.where("name = 'Kim Lee'").select("person", "method"), [("player:1", "company")] * 10)
+
+
+@pytest.mark.parametrize("listed_category", ["men", None])
+def test_an_unlisted_namesake_of_a_listed_player_is_another_person(spark, listed_category):
+    men = [match_row(number, ["Alex Diaz", "Otto", "Birger", "Paco"]) for number in range(4)]
+    women = [match_row(number, ["Alex Diaz", "Astrid", "Ines", "Luz"], category="women") for number in range(4, 8)]
+    mislabelled = [match_row(8, ["Alex Diaz", "Otto", "Ximo", "Teo"], category="women")]
+    players = crawl(spark, {"id": 1, "name": "Alex Diaz", "category": listed_category})
+    matches = frame(spark, "bronze_matches", men + women + mislabelled)
+    resolved = resolve_identities(matches, frame(spark, "match_docs", []), players).where("name = 'Alex Diaz'")
+    listed, unlisted = [("player:1", "name")], [("name:alex diaz:4", "namesake")]
+    assert rows_of(resolved.orderBy("id").select("person", "method")) == listed * 4 + unlisted * 4 + listed
 
 
 def test_every_stored_name_gets_one_person(spark, data_dir):
