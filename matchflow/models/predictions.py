@@ -7,35 +7,35 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import named
+from matchflow.functions.scores import GAMES_TO_WIN_SET
 from matchflow.functions.times import duration_minutes
 from matchflow.layers.entries import HAS_VALUES, PLAYING_ORDER, latest_entries, neighbour_in_game, scored_entries
 from matchflow.layers.results import appearances, lineups, outcomes
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import lookup_join
-from matchflow.operators.regression import fit_linear, fit_win_chance, indicators
+from matchflow.operators.regression import fit_linear, fit_win_chance
 from matchflow.schemas import GAME_KEY, POINT_KEY, SET_KEY
+from matchflow.settings import BEST_OF_THREE
 
 SHORTEST_MINUTES = 1
 LONGEST_MINUTES = 300
 # A record counts as if it began with this many matches, half of them won.
 PRIOR_MATCHES = 5
-# Categories and rounds are free text, so they are hashed into this many features each.
-_TEXT_SLOTS = 16
+# A category or round counts as if it began with this many minutes at the usual pace.
+PRIOR_MINUTES = 1000
 
 
-def impute_durations(matches: DataFrame, points: DataFrame, cut: date) -> DataFrame:
+def impute_durations(matches: DataFrame, points: DataFrame, cut: date, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
     """Each match that has points, with its plausible recorded minutes, predicted minutes, and the better one.
 
-    Minutes are linear in the rallies, games and sets, recorded or evidently skipped, with a pace of its
-    own for each category.
+    Minutes are linear in the rallies, games and sets, recorded or evidently skipped, times a pace of its
+    own for each category and round.
     """
-    slots = {
-        f"{text}_slot": f"pmod(hash(lower(trim({text}))), {_TEXT_SLOTS})" for text in ("category", "round_name")
-    }
+    kind = "to_json(array(lower(trim(category)), lower(trim(round_name))))"
     plausible = f"minutes BETWEEN {SHORTEST_MINUTES} AND {LONGEST_MINUTES}"
     described = checkpoint(
         outcomes(matches, "category", "round_name", "duration")
-        .select("id", "played_on", *named(minutes=duration_minutes(), **slots))
+        .select("id", "played_on", *named(minutes=duration_minutes(), kind=kind))
         .select(
             "*",
             *named(
@@ -43,39 +43,42 @@ def impute_durations(matches: DataFrame, points: DataFrame, cut: date) -> DataFr
                 is_training=f"({plausible} AND played_on < DATE '{cut}') IS TRUE",
             ),
         )
-        .join(_record_lengths(points), "id")
+        .join(_record_lengths(points, sets_to_win), "id")
     )
-    categories = indicators("category_slot", _TEXT_SLOTS)
-    features = [
-        *("rallies", "games", "sets", "skipped_games", "skipped_sets"),
-        *categories,
-        *(f"{category} * rallies" for category in categories),
-        *indicators("round_name_slot", _TEXT_SLOTS),
-    ]
+    features = ("rallies", "games", "sets", "skipped_games", "skipped_sets")
     model = fit_linear(described.where("is_training"), features, "recorded_minutes")
-    predicted = f"greatest({model}, {SHORTEST_MINUTES})" if model else "double(NULL)"
-    return described.select("id", "recorded_minutes", "is_training", *named(predicted_minutes=predicted)).select(
-        "*", *named(filled_minutes="coalesce(recorded_minutes, predicted_minutes)")
+    usual = f"greatest({model}, {SHORTEST_MINUTES})" if model else "double(NULL)"
+    described = described.select("*", *named(usual=usual))
+    pace = f"(sum(recorded_minutes) + {PRIOR_MINUTES}) / (sum(usual) + {PRIOR_MINUTES})"
+    paces = described.where("is_training").groupBy("kind").agg(*named(pace=pace))
+    return (
+        lookup_join(described, paces, ["kind"], "left")
+        .select("id", "recorded_minutes", "is_training", *named(predicted_minutes="usual * coalesce(pace, 1)"))
+        .select("*", *named(filled_minutes="coalesce(recorded_minutes, predicted_minutes)"))
     )
 
 
-def _record_lengths(points: DataFrame) -> DataFrame:
-    # A gap counts as skipped play only up to what a set (13 games) or a match (5 sets) can hold.
+def _record_lengths(points: DataFrame, sets_to_win: int) -> DataFrame:
+    def skipped(number: str, most: int) -> str:
+        """The gaps below the greatest number that the rules allow. Any other number is a misprint, not a gap."""
+        allowed = f"if({number} BETWEEN 1 AND {most}, {number}, NULL)"
+        return f"coalesce(max({allowed}), 0) - count({allowed})"
+
     return (
         latest_entries(points)
         .select("*", *named(score_before=neighbour_in_game("lag", "point_score_start")))
         .groupBy(*GAME_KEY)
         .agg(*named(rallies="count_if((point_score_start = score_before) IS NOT TRUE)"))
         .groupBy(*SET_KEY)
-        .agg(*named(rallies="sum(rallies)", games="count(*)", skipped="least(max(game_number), 13) - count(*)"))
+        .agg(*named(rallies="sum(rallies)", games="count(*)", skipped=skipped("game_number", 2 * GAMES_TO_WIN_SET + 1)))
         .groupBy(*named(id="match_id"))
         .agg(
             *named(
                 rallies="sum(rallies)",
                 games="sum(games)",
                 sets="count(*)",
-                skipped_games="sum(greatest(skipped, 0))",
-                skipped_sets="greatest(least(max(set_number), 5) - count(*), 0)",
+                skipped_games="sum(skipped)",
+                skipped_sets=skipped("set_number", 2 * sets_to_win - 1),
             )
         )
     )
@@ -84,10 +87,11 @@ def _record_lengths(points: DataFrame) -> DataFrame:
 def live_win_probability(matches: DataFrame, points: DataFrame, cut: date) -> DataFrame:
     """Team 1's chance to win the match before every point entry, from the score and the play so far.
 
-    An unreadable score takes the last readable one of its match.
+    An unreadable score takes the last readable one of its match. Leads in games and points are damped by
+    `asinh`, so that a greater lead always counts for more, but a misprinted million does not swamp the fit.
     """
     so_far = f"{PLAYING_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    point_lead = f"if({HAS_VALUES}, {_clipped('value_1 - value_2', 4)}, NULL)"
+    point_lead = f"if({HAS_VALUES}, {_damped('value_1 - value_2')}, NULL)"
     results = outcomes(matches).selectExpr("id AS match_id", "winning_team = 1 AS team_1_won", "played_on")
     positions = checkpoint(
         scored_entries(points)
@@ -95,12 +99,12 @@ def live_win_probability(matches: DataFrame, points: DataFrame, cut: date) -> Da
             *POINT_KEY,
             "is_tiebreak",
             *named(
-                set_lead=_clipped("sets_1 - sets_2", 1),
+                set_lead="sets_1 - sets_2",
                 is_decider="sets_1 > 0 AND sets_2 > 0",
-                game_lead=_clipped(f"coalesce(last(games_1 - games_2, true) OVER ({so_far}), 0)", 5),
+                game_lead=_damped(f"coalesce(last(games_1 - games_2, true) OVER ({so_far}), 0)"),
                 is_late_in_set=f"coalesce(last(greatest(games_1, games_2) >= 4, true) OVER ({so_far}), false)",
                 point_lead=f"coalesce(last({point_lead}, true) OVER ({so_far}), 0)",
-                dominance=f"round(coalesce(sum({point_lead}) OVER ({so_far}), 0) / (60 + count(*) OVER ({so_far})), 1)",
+                dominance=f"coalesce(sum({point_lead}) OVER ({so_far}), 0) / (60 + count(*) OVER ({so_far}))",
             ),
         )
         .join(results, "match_id", "left")
@@ -133,12 +137,12 @@ def prematch_win_probability(matches: DataFrame, cut: date) -> DataFrame:
                 net_wins="count_if(team = winning_team) - count_if(team <> winning_team)",
             )
         )
-        .select("player", "played_on", *named(record=f"CAST(coalesce({record}, 0) AS DECIMAL(3, 2))"))
+        .select("player", "played_on", *named(record=f"coalesce({record}, 0)"))
     )
     fixtures = checkpoint(
         lookup_join(seats, records, ["player", "played_on"])
         .groupBy("id", "played_on", *named(team_1_won="winning_team = 1"))
-        .agg(*named(record_lead="double(sum(if(team = 1, record, -record)))"))
+        .agg(*named(record_lead="sum(if(team = 1, record, -record))"))
     )
     training = fixtures.where(f"played_on < DATE '{cut}' AND team_1_won IS NOT NULL")
     chance = fit_win_chance(training, ["record_lead"], "team_1_won")
@@ -147,5 +151,5 @@ def prematch_win_probability(matches: DataFrame, cut: date) -> DataFrame:
     )
 
 
-def _clipped(value: str, bound: int) -> str:
-    return f"greatest(-{bound}, least({bound}, {value}))"
+def _damped(lead: str) -> str:
+    return f"asinh(({lead}) / {GAMES_TO_WIN_SET})"

@@ -14,11 +14,6 @@ from matchflow.functions.columns import named
 from matchflow.operators.checkpoints import checkpoint_with
 
 
-def indicators(slot: str, slots: int) -> list[str]:
-    """One 0-or-1 feature for each value of a column that runs from 0 to `slots` - 1."""
-    return [f"int({slot} = {value})" for value in range(slots)]
-
-
 def fit_linear(training: DataFrame, features: Sequence[str], label: str, penalty: float = 0.01) -> str | None:
     """SQL that predicts `label` by ridge regression on non-null features; None without training rows."""
     if training.isEmpty():
@@ -32,8 +27,7 @@ def fit_win_chance(training: DataFrame, leads: Sequence[str], won: str) -> str:
     """SQL for the chance that `won` holds, by logistic regression; an even chance without training rows.
 
     Each of `leads` must change its sign when the two teams swap, so a level position is an even chance.
-    Rows are counted per distinct set of leads first. With coarse leads the optimiser's many passes then
-    read a small table, whatever the size of the data.
+    Rows are counted per distinct set of leads first, so that the optimiser's many passes read each only once.
     """
     # Seen from the winner, equal positions of the two teams become one example.
     seen_from_winner = _array(f"if({won}, 1, -1) * ({lead})" for lead in leads)

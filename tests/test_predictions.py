@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,14 @@ def test_live_probability_is_accurate_and_blind_to_later_points(spark, sample_di
     assert np.allclose(both.win_probability_x, both.win_probability_y, atol=1e-6)
 
 
+def test_live_probability_is_accurate_over_hundreds_of_held_out_matches(spark, sample_dir):
+    held_out = queries.live_win_probability(spark, str(Path(sample_dir).with_name("sf0.1")))
+    held_out = held_out.where("NOT is_training AND team_1_won IS NOT NULL")
+    mean_error = "avg(pow(win_probability - int(team_1_won), 2))"
+    matches, error = held_out.selectExpr("count(DISTINCT match_id)", mean_error).first()
+    assert matches >= 500 and error <= 0.215
+
+
 def test_prematch_probability_covers_every_later_match(spark, data_dir):
     expected = [
         (match["id"], match["played_on"], team_1_won(match))
