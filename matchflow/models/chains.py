@@ -1,75 +1,81 @@
-"""Team 1's chance to win from each score, taking a match as a Markov chain over scores."""
+"""Team 1's chance to win from each score, taking a match as a Markov chain over scores.
+
+Scores are cut into blocks, normally one per set score. A task solves each block for the chances of leaving it
+by each of its exits. What remains is a far smaller chain over those exits alone, and that is joined to itself,
+doubling its reach each time, until all its weight has come to rest on the two results.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from matchflow.analytics.points import decided_states
 from matchflow.functions.columns import listed, named
 from matchflow.layers.entries import PLAYING_ORDER, SCORE_STATE
-from matchflow.operators.checkpoints import checkpoint_with
-from matchflow.operators.graphs import number_nodes
-from matchflow.operators.joins import lookup_join
-from matchflow.operators.solvers import propagate
+from matchflow.operators.checkpoints import checkpoint, checkpoint_step
+from matchflow.operators.joins import lookup_join, never_broadcast
 
-# The rules allow about a thousand scores within a set, so the table of distinct moves stops growing long
-# before the data does. Within these bounds it is solved in memory, and beyond them on the cluster.
-MAX_MOVES_IN_MEMORY = 1_000_000
-MAX_SCORES_IN_A_SET = 4000
-_RELATIVE_ERROR = 2e-4
-_ABSOLUTE_ERROR = 2e-10
+# The rules allow about a thousand scores within a set. A block's equations take this many doubles, squared.
+SCORES_PER_BLOCK = 2000
+_UNSETTLED_WEIGHT = 1e-13
 
 
-def score_win_chances(matches: DataFrame, points: DataFrame, max_in_memory: int = MAX_MOVES_IN_MEMORY) -> DataFrame:
+def score_win_chances(matches: DataFrame, points: DataFrame, scores_per_block: int = SCORES_PER_BLOCK) -> DataFrame:
     """Each score with the `moves` seen to leave it, and the chance that such moves end in a win of team 1."""
-    # A node is a score, or an end of the match, which has a result instead and moves only to itself.
-    this_score = f"struct({listed(SCORE_STATE)}, 0 AS result)"
-    the_end = f"struct({', '.join(f'0 AS {name}' for name in SCORE_STATE)}, winning_team AS result)"
-    moves = (
+    # A node is a score as text, or a result, `1` or `2`, which no move leaves.
+    following = f"coalesce(lead(node) OVER ({PLAYING_ORDER}), string(winning_team))"
+    moves = checkpoint(
         decided_states(matches, points)
-        .select(*named(node=this_score, other=f"coalesce(lead({this_score}) OVER ({PLAYING_ORDER}), {the_end})"))
-        .selectExpr("other", "explode(if(other.result = 0, array(node), array(node, other))) AS node")
-        .groupBy("node", "other")
-        # A score that repeats itself only delays the chain, so those moves carry no weight.
-        .agg(*named(moves="count(*)", onward="count_if(node <> other OR node.result > 0)"))
+        .select("*", *named(node=f"concat_ws(' ', {listed(SCORE_STATE)})"))
+        .select(*SCORE_STATE, "node", *named(other=following))
+        .groupBy(*SCORE_STATE, "node", "other")
+        .agg(*named(moves="count(*)"))
     )
-    nodes, moves = number_nodes(moves, moves="sum(moves)", all_onward="sum(onward)")
-    links = lookup_join(moves.where("onward > 0"), nodes.select("node", "all_onward"), ["node"])
-    links, figures = checkpoint_with(links.selectExpr("node", "other", "onward / all_onward AS weight"), n="count(*)")
+    place = f"row_number() OVER (PARTITION BY sets_1, sets_2 ORDER BY {listed(SCORE_STATE[2:])}) - 1"
+    scores = moves.groupBy(*SCORE_STATE, "node").agg(*named(moves="sum(moves)"))
+    scores = checkpoint(scores.select("*", *named(block=f"({place}) DIV {scores_per_block}")))
 
-    nodes = nodes.select("node", "name.*", "moves")
-    crowded_sets = nodes.groupBy("sets_1", "sets_2").count().where(f"count > {MAX_SCORES_IN_A_SET}")
-    solve = _solve_in_memory if figures["n"] <= max_in_memory and crowded_sets.isEmpty() else _solve_on_cluster
-    return (
-        nodes.where("result = 0")
-        .join(solve(nodes, links), "node")
-        .selectExpr(*SCORE_STATE, "moves", "greatest(0, least(chance, 1)) AS win_chance")
+    exits = checkpoint(_block_exits(lookup_join(moves, scores.select("node", "block"), ["node"])))
+    chances = (
+        lookup_join(exits, _chances_of_exits(exits), ["other"], "left")
+        .groupBy("node")
+        .agg(*named(win_chance="least(sum(weight * coalesce(chance, int(other = '1'))), 1)"))
     )
+    return scores.join(chances, "node").select(*SCORE_STATE, "moves", "win_chance")
+
 
+def _block_exits(moves: DataFrame) -> DataFrame:
+    """For each `node`, the `weight` with which its first move out of its block leads to each `other`."""
 
-def _solve_on_cluster(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Approach the chances from below and from above at once, so that their error is known."""
-    bounds = nodes.selectExpr("node", "double(result = 1) AS chance", "double(result <> 2) AS at_most")
-    widest_gap = f"max((at_most - chance) / ({_RELATIVE_ERROR}D * chance + {_ABSOLUTE_ERROR}D))"
-    return propagate(links, bounds, offset=0.0, error=widest_gap, tolerance=1.0)
+    def solve(block: pa.Table) -> pa.Table:
+        inside = pc.unique(block["node"])
+        everything = pc.unique(pa.chunked_array([inside, *block["other"].chunks]))
+        origins, targets = (pc.index_in(block[end], everything).to_numpy() for end in ("node", "other"))
+        counts = np.zeros((len(inside), len(everything)))
+        counts[origins, targets] = block["moves"].to_numpy()
+        staying, leaving = np.hsplit(counts, [len(inside)])
+        weights = np.linalg.solve(np.diag(counts.sum(axis=1)) - staying, leaving)
+        rows, exits = np.nonzero(weights > 0)
+        outside = everything[len(inside) :]
+        return pa.table({"node": inside.take(rows), "other": outside.take(exits), "weight": weights[rows, exits]})
 
+    return moves.groupBy("sets_1", "sets_2", "block").applyInArrow(solve, "node string, other string, weight double")
 
-def _solve_in_memory(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Solve one linear system per set score, the latest first: no move leads back to an earlier one."""
-    scores = nodes.toArrow().sort_by("node").to_pandas()
-    moves = links.toArrow().to_pandas()
-    origin, target = (np.searchsorted(scores.node, moves[end]) for end in ("node", "other"))
-    weight, chance = moves.weight.to_numpy(), (scores.result == 1).to_numpy(float)
 
-    moves_by_set = scores.iloc[origin].groupby(["sets_1", "sets_2", "result"]).indices
-    for (_, _, result), leaving in sorted(moves_by_set.items(), reverse=True):
-        if result:
-            continue
-        unknown, row = np.unique(origin[leaving], return_inverse=True)
-        stays = np.isin(target[leaving], unknown)
-        equations = np.eye(len(unknown))
-        equations[row[stays], np.searchsorted(unknown, target[leaving][stays])] -= weight[leaving][stays]
-        chance[unknown] = np.linalg.solve(equations, np.bincount(row, weight[leaving] * chance[target[leaving]]))
-    return nodes.sparkSession.createDataFrame(pa.table({"node": scores.node, "chance": chance}))
+def _chances_of_exits(exits: DataFrame) -> DataFrame:
+    """Team 1's `chance` from each `other`: every score by which some block is left."""
+    is_result = "other IN ('1', '2')"
+    unsettled = f"coalesce(sum(if({is_result}, 0, weight)), 0)"
+    reach = lookup_join(exits, exits.selectExpr("other AS node").distinct(), ["node"], "semi")
+    while True:
+        reach, figures = checkpoint_step(reach, unsettled=unsettled)
+        if figures["unsettled"] <= _UNSETTLED_WEIGHT:
+            return reach.where("other = '1'").selectExpr("node AS other", "weight AS chance")
+        reach = (
+            reach.join(never_broadcast(reach.toDF("other", "beyond", "onward")), "other", "left")
+            .groupBy("node", *named(other="coalesce(beyond, other)"))
+            .agg(*named(weight="sum(weight * coalesce(onward, 1))"))
+        )
