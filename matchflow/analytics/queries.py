@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.analytics import careers, matches, names, players, points, rankings
+from matchflow.analytics import careers, draws, matches, names, players, points, rankings, service
 from matchflow.layers.bronze import stack_batches
 from matchflow.layers.summary import SUMMARY_KEY, summarise_by
 from matchflow.settings import FIXED_RUN, DateWindow
@@ -152,3 +152,13 @@ def ranking_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player id behind each name in the stored matches, allowing for one typo."""
     return names.link_player_names(*read_datasets(spark, data_dir, "bronze_matches", "player_docs"))
+
+
+def bracket_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who went on from each knock-out match, which recovers withheld winners and exposes wrong ones."""
+    return draws.bracket_progression(read_dataset(spark, data_dir, "match_docs"))
+
+
+def service_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which team served first in each match, with both teams' holds and break points."""
+    return service.service_breaks(read_dataset(spark, data_dir, "bronze_points"))

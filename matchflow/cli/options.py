@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchflow.plans.database import DatabaseLayers
 from matchflow.settings import BEST_OF_THREE, DateWindow, RunSettings
 from matchflow.sources import datasets, landing
 from matchflow.sources.database import DatabaseTable
@@ -87,8 +88,8 @@ class Invocation:
         return _database_table(schema, name)
 
     def database_layers(self) -> DatabaseLayers:
-        options = self.options
-        return DatabaseLayers.named(_database_table, options.bronze_schema, options.silver_schema, options.summary_schema)
+        schemas = self.options.bronze_schema, self.options.silver_schema, self.options.summary_schema
+        return DatabaseLayers.named(_database_table, *schemas)
 
     def _is_json(self, dataset: str) -> bool:
         return dataset.endswith("_files") and self.options.landed_as != "parquet"

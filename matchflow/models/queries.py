@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.models import anomalies, chains, identities, predictions, ratings, repair, styles
+from matchflow.models import anomalies, chains, identities, predictions, ratings, repair, styles, titles
+from matchflow.settings import BEST_OF_THREE
 from matchflow.sources.datasets import read_bronze, read_dataset, read_datasets
 
 TRAINING_CUT = date(2024, 7, 1)
@@ -67,6 +68,11 @@ def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_identities(*read_datasets(spark, data_dir, "bronze_matches", "match_docs", "player_docs"))
 
 
-def repair_score_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A legal rally-by-rally record of each match, with what was corrected or filled marked as such."""
-    return repair.repair_score_sheets(*read_bronze(spark, data_dir))
+def repair_score_sheets(spark: SparkSession, data_dir: str, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
+    """A legal rally-by-rally record of each match, with what was corrected, filled or left unused marked as such."""
+    return repair.repair_score_sheets(*read_bronze(spark, data_dir), sets_to_win)
+
+
+def title_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entrant's chance to get through each round of its knock-out draw, from earlier Elo ratings."""
+    return titles.title_chances(read_dataset(spark, data_dir, "match_docs"), elo_ratings(spark, data_dir))

@@ -140,7 +140,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def join_own_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """`lookup_join` to an aggregate that has counted each key's rows as `_rows`, which saves a pass to find hot keys."""
+    """`lookup_join` to an aggregate that has counted each key's rows as `_rows`, so no pass seeks hot keys."""
     lookup_size = size_in_bytes(aggregate.drop("_rows"))
     aggregate, figures = checkpoint_with(aggregate, size=lookup_size, **_ROW_TOTALS)
     is_small = figures["size"] <= broadcast_limit(rows.sparkSession)

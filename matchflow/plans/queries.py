@@ -21,7 +21,7 @@ from matchflow.layers.summary import SUMMARY_KEY, daily_summary
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import lookup_join
 from matchflow.operators.latest import latest
-from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, summarise, upserts
+from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, star, summarise, upserts
 from matchflow.plans.database import DatabaseLayers, refine_database, summarise_database
 from matchflow.session import run_together
 from matchflow.settings import FIXED_RUN, DateWindow, RunSettings
@@ -195,6 +195,16 @@ def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise.build_match_facts(Warehouse.scratch(spark), *read_bronze(spark, data_dir))
 
 
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the reporting layer; each stored fact, one per player and match, joined to its four dimensions."""
+    warehouse = Warehouse.scratch(spark)
+    star.load_star(warehouse, *read_datasets(spark, data_dir, "match_docs", "player_docs"))
+    return star.read_star(warehouse).select(
+        *("match_id", "team", "position", "player_id", "won"),
+        *("played_on", "tournament", "pair_low", "pair_high", "version", "name", "side"),
+    )
+
+
 def full_refresh(spark: SparkSession, data_dir: str, settings: RunSettings = FIXED_RUN) -> DataFrame:
     """Rebuild every table and the report from landed files; the summary, with each group's points."""
     warehouse = Warehouse.scratch(spark)
@@ -254,7 +264,8 @@ def compact_bronze_points(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.bronze_points.replace(read_dataset(spark, data_dir, "bronze_points"))
     repeated, stored = maintenance.compact_points(warehouse), warehouse.bronze_points.read()
-    return stored.join(repeated, list(POINT_KEY), "left").select(*stored.columns, *named(copies="coalesce(copies, 1)"))
+    counted = stored.join(repeated, list(schemas.POINT_KEY), "left").fillna(1, ["copies"])
+    return counted.select(*stored.columns, "copies")
 
 
 def order_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ def refresh_all(warehouse: Warehouse, match_files: DataFrame, score_files: DataF
     """
     settings = replace(settings, append=False)
     loaded = ingest(warehouse, match_files, score_files, settings)
-    refine(warehouse, warehouse.bronze_matches.read(), warehouse.bronze_points.read(), settings, even_if_empty=loaded > 0)
-    summarise(warehouse, warehouse.bronze_matches.read(), settings)
+    matches, points = warehouse.bronze_matches.read(), warehouse.bronze_points.read()
+    refine(warehouse, matches, points, settings, even_if_empty=loaded > 0)
+    summarise(warehouse, matches, settings)
     export_summary(warehouse, warehouse.match_summary.read())

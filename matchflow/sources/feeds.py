@@ -78,7 +78,8 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
         flaw, is_unusable = "not_an_object", "NOT startswith(coalesce(schema_of_variant(document), ''), 'OBJECT')"
     else:
         flaw, is_unusable = "missing_id", "document.id IS NULL"
-    reason = f"CASE WHEN verdict = 'empty' THEN NULL WHEN verdict <> 'ok' THEN verdict WHEN {is_unusable} THEN '{flaw}' END"
+    reason = f"""CASE WHEN verdict = 'empty' THEN NULL WHEN verdict <> 'ok' THEN verdict
+                      WHEN {is_unusable} THEN '{flaw}' END"""
     # Decoding drops the very value that is at fault, so a file with a reject is read once more, as text.
     texts = f"if(exists(documents, document -> {is_unusable}), {_document_texts(feed)}, NULL)"
     items = f"arrays_zip(documents, coalesce({texts}, array()))"

@@ -199,15 +199,15 @@ class Table:
         return write
 
     def _publish_change(
-        self, base: Version, draft: Draft, dropped: Collection[str], changed: list[str] | None, progress: Progress | None
+        self, base: Version, draft: Draft, dropped: Collection[str], changed: list | None, progress: Progress | None
     ) -> None:
         schema = StructType.fromJson(base.schema) if base.schema else draft.schema
         if strangers := _typed_names(draft.schema) - _typed_names(schema):
             raise ValueError(f"{self.path} has no columns {sorted(strangers)}")
         writes = {name: folders for name, folders in base.writes.items() if name not in dropped}
         writes |= {name: [*writes.get(name, ()), draft.write] for name in draft.partitions}
-        progress = {**base.progress, **(progress or {})}
-        self._publish(Version(base.number + 1, schema.jsonValue(), draft.partitioning.labels, writes, changed, progress))
+        labels, progress = draft.partitioning.labels, {**base.progress, **(progress or {})}
+        self._publish(Version(base.number + 1, schema.jsonValue(), labels, writes, changed, progress))
 
     def _publish(self, version: Version) -> None:
         self._versions.publish_text(_version_name(version.number), json.dumps(asdict(version), indent=1))

@@ -29,6 +29,7 @@ _ID_COLUMNS = {
     "silver/fact_match": "id",
     "silver/fact_point": "match_id",
     "silver/player_history": "player_id",
+    "star/dim_player": "player_id",
     "star/fact_appearance": "match_id",
     "live/scoreboard": "match_id",
     "live/point_log": "match_id",
@@ -83,7 +84,8 @@ class Warehouse:
         if time_column := _MONTH_COLUMNS.get(name):
             labels[time_column] = month(time_column)
         tracked_id = id_column if name.startswith("bronze/") else None
-        return Table(self.spark, self.path(name), schema or _DECLARED_SCHEMAS.get(name), Partitioning(labels), tracked_id)
+        schema = schema or _DECLARED_SCHEMAS.get(name)
+        return Table(self.spark, self.path(name), schema, Partitioning(labels), tracked_id)
 
     def quarantine(self, job: str) -> Table:
         """What a job has rejected, with the reasons."""

@@ -125,7 +125,8 @@ def _match_document(rng: random.Random) -> dict:
     return {
         "id": _match_id(rng),
         "category": rng.choice(CATEGORIES),
-        "round": rng.choice([1, 2, None]),
+        "round": (round_size := rng.choice([1, 2, None])),
+        "index": {None: None, "7": -1}.get(previous, len(previous or "") % (round_size or 1)),
         "played_at": rng.choice(DAYS),
         "court": _sometimes_none(rng, "Centre"),
         "status": rng.choice(["finished", "finished", "live", "Finished", None]),

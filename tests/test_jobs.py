@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 
 from matchflow.layers.silver import refine_points
-from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, summarise, upserts
+from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, star, summarise, upserts
 from matchflow.settings import FIXED_RUN, DateWindow
 from matchflow.sources.datasets import read_dataset, read_datasets
 from matchflow.sources.feeds import MATCH_FEED, SCORE_FEED, FeedError
 from matchflow.sources.warehouse import Warehouse
 from tests.builders import LOADED, frame, landed, match_row, one_game, point_row
-from tests.compare import assert_as_defined, assert_rows, rows_of
+from tests.compare import assert_as_defined, assert_rows, defined_rows, rows_of
 
 STRICT = replace(FIXED_RUN, strict=True)
 APPENDING = replace(FIXED_RUN, append=True)
@@ -295,3 +295,19 @@ def test_compaction_is_all_or_nothing_and_leaves_a_usable_table(spark, warehouse
     refine.catch_up_points(warehouse, FIXED_RUN)
     assert warehouse.silver_points.read().count() == 4
     assert "fetched_in_2023" in warehouse.bronze_points.version().progress
+
+
+def test_the_star_keeps_its_keys_across_loads_and_checks_its_references(spark, warehouse, odd_dir):
+    documents = read_datasets(spark, odd_dir, "match_docs", "player_docs")
+    pairs = star.dimension_table(warehouse, "pair")
+    star.load_star(warehouse, *(rows.where("doc_seq % 2 = 0") for rows in documents))
+    first_members = set(rows_of(pairs.read()))
+    for _ in range(2):
+        star.load_star(warehouse, *(rows.where("doc_seq % 2 <> 0") for rows in documents))
+    assert (star.UNKNOWN, None, None) in first_members < set(rows_of(pairs.read()))
+    columns = defined_rows(odd_dir, "star_schema_load")[0]
+    assert_as_defined(star.read_star(warehouse).select(*columns), odd_dir, "star_schema_load")
+
+    pairs.append(pairs.read())
+    with pytest.raises(star.BrokenReference, match="pair dimension has 2 members"):
+        star.check_references(warehouse, star.fact_table(warehouse).read())

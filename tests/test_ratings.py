@@ -11,8 +11,9 @@ import pytest
 from matchflow.layers.entries import SCORE_STATE
 from matchflow.models import queries, ratings
 from matchflow.models.chains import score_win_chances
+from matchflow.models.titles import title_chances
 from matchflow.schemas import NAME_COLUMNS, POINT_KEY
-from tests.builders import frame, match_row, point_row
+from tests.builders import LOADED, frame, match_row, point_row
 from tests.compare import assert_rows, defined_rows, rows_of
 
 
@@ -133,8 +134,8 @@ def test_win_chances_along_a_match_of_thousands_of_sets(spark):
     assert_rows(found.select("moves", "win_chance"), [(1, 1.0)] * 5000)
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 1000])
-def test_win_chances_through_a_deuce_loop(spark, max_in_memory):
+@pytest.mark.parametrize("scores_per_block", [1, 1000])
+def test_win_chances_through_a_deuce_loop(spark, scores_per_block):
     courses = {1: ["40:40", "A:40", "40:40", "40:40", "40:A"], 2: ["40:40", "A:40"]}
     points = [
         point_row(match_id, 1, 1, place, "0-0", score)
@@ -142,5 +143,34 @@ def test_win_chances_through_a_deuce_loop(spark, max_in_memory):
         for place, score in enumerate(course)
     ]
     matches = frame(spark, "bronze_matches", [match_row(1, winner="team_2"), match_row(2)])
-    found = rows_of(score_win_chances(matches, frame(spark, "bronze_points", points), max_in_memory))
+    found = rows_of(score_win_chances(matches, frame(spark, "bronze_points", points), scores_per_block))
     assert {row[4:6]: row[7] for row in found} == pytest.approx({(3, 3): 0.5, (4, 3): 0.75, (3, 4): 0}, rel=1e-3)
+
+
+def test_title_chances_of_a_draw_of_four(spark):
+    def opening(match_id, tournament, round_size, index, *teams):
+        players = {f"team_{number}": [{"name": name} for name in team] for number, team in enumerate(teams, 1)}
+        place = {"connections": {"tournament": tournament}, "round": round_size, "index": index}
+        delivery = {"doc_seq": match_id, "fetched_at": LOADED}
+        return {"id": match_id, "played_at": "2024-03-01", "players": players, **place, **delivery}
+
+    draw = [opening(1, "cup", 2, 0, "XY", "YZ"), opening(2, "cup", 2, 0, "AB", "CD"), opening(3, "cup", 2, 1, "EF")]
+    gappy = [opening(4, "gappy", 2, 1, "AB", "CD"), *(opening(5 + index, "odd", 3, index) for index in range(3))]
+    # Only January's rating is the last before March. It puts the pair 400 ahead, for odds of ten to one.
+    history = [("A", "2023-12", 1000.0), ("A", "2024-01", 2300.0), ("A", "2024-03", 900.0)]
+    rated = frame(spark, "player STRING, month STRING, rating_after DOUBLE", history)
+    found = title_chances(frame(spark, "match_docs", draw + gappy), rated)
+    outsider = (1 / 2) * (10 / 11 * 1 / 11 + 1 / 11 * 1 / 2)
+    expected = {(2, 1, 1900.0): (10 / 11, 100 / 121), (2, 2, 1500.0): (1 / 11, 1 / 22)}
+    expected |= {(3, team, 1500.0): (1 / 2, outsider) for team in (1, 2)}
+    rows = [
+        ("cup", match_id, team, round_size, rating, chance)
+        for (match_id, team, rating), chances in expected.items()
+        for round_size, chance in zip((2, 1), chances)
+    ]
+    assert_rows(found, rows)
+
+
+def test_title_chances_add_up_to_the_matches_of_each_round(spark, sample_dir):
+    totals = queries.title_chances(spark, sample_dir).groupBy("tournament", "round").sum("win_chance").collect()
+    assert totals and all(total == pytest.approx(matches) for _, matches, total in totals)

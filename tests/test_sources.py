@@ -19,7 +19,7 @@ from matchflow.sources.files import Folder, staging_area
 from matchflow.sources.players import player_profiles, read_player_records
 from matchflow.sources.reports import read_report, write_report
 from tests.builders import frame, landed, one_game
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 ROWS = "id BIGINT, text STRING"
 AWKWARD_TEXTS = [" padded ", "a,b", 'say "so"', '"', "a\nb", "a\r\nb", "\r", "back\\slash\\", "#é😀", "null", "nan"]
@@ -63,7 +63,8 @@ def test_replacing_keys_reads_and_rewrites_only_their_partitions(spark, narrow_w
 
 
 def test_reading_keys_opens_only_their_partitions(spark, warehouse, narrow_warehouse):
-    narrow_warehouse.table("state/last_matches").replace(spark.range(0, 200, 1, 1).selectExpr("id", "string(id) AS text"))
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "string(id) AS text")
+    narrow_warehouse.table("state/last_matches").replace(rows)
     table = warehouse.table("state/last_matches")
     found = table.read_keys(frame(spark, "id BIGINT", [(5,), (7,), (150,), (999,)]))
     assert_rows(found, [(5, "5"), (7, "7"), (150, "150")])
