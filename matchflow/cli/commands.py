@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from matchflow.catalog import named_queries
 from matchflow.cli.options import Command, Invocation
-from matchflow.plans import batches, database, history, ingest, maintenance, refine, refresh, summarise, upserts
+from matchflow.plans import batches, database, history, ingest, maintenance, refine, refresh, star, summarise, upserts
 from matchflow.settings import SettingsError
 from matchflow.sources.feeds import ALL_FEEDS
 from matchflow.sources.warehouse import Warehouse
@@ -137,6 +137,12 @@ def player_history(job: Invocation) -> None:
     history.merge_player_history(job.warehouse, job.read("player_docs"))
 
 
+@command("load-star", "--warehouse", "--match-docs", "--player-docs")
+def load_star(job: Invocation) -> None:
+    """Merge match documents and player crawls into the reporting layer's facts and dimensions."""
+    star.load_star(job.warehouse, job.read("match_docs"), job.read("player_docs"))
+
+
 @command("compact", "--warehouse")
 def compact(job: Invocation) -> None:
     """Keep one bronze row per point position."""
