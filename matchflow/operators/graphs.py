@@ -14,6 +14,7 @@ from matchflow.operators.checkpoints import checkpoint, checkpoint_step, checkpo
 from matchflow.operators.joins import LookupJoin, lookup_join, size_in_bytes
 
 EDGES_PER_TASK = 500_000
+_LEAST_EDGES_PER_TASK = 5000
 
 
 def number_nodes(links: DataFrame, **aggregates: str) -> tuple[DataFrame, DataFrame]:
@@ -57,14 +58,15 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             break
         own_hash, other_hash = (f"xxhash64({end}, {len(merges)})" for end in ("node", "other"))
         choice = f"if(min({other_hash}) < {own_hash}, min_by(other, {other_hash}), node)"
-        merge = edges.groupBy("node").agg(*named(label=choice))
+        tasks = figures["edges"] // _LEAST_EDGES_PER_TASK + 1
+        merge = edges.groupBy("node").agg(*named(label=choice)).coalesce(tasks)
         merge, measured = checkpoint_step(merge, size=size_in_bytes(merge))
         merges.append((merge, measured["size"]))
 
         join = LookupJoin.choose(edges.select("node"), measured["size"])
         one_end = join(edges, merge, ["node"]).selectExpr("other AS node", "label AS other")
         both_ends = join(one_end, merge, ["node"]).selectExpr("label AS node", "other")
-        edges, figures = checkpoint_step(both_ends.where("node <> other").distinct(), edges="count(*)")
+        edges, figures = checkpoint_step(both_ends.where("node <> other").distinct().coalesce(tasks), edges="count(*)")
 
     # Going back through the merges from the last, each join is as small as the graph was at that step.
     labels, size = merges.pop()
