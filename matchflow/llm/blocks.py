@@ -29,7 +29,7 @@ from matchflow.llm.arrays import binaries, flat_bytes, offsets_of
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
-_LEAST_BLOCK_BYTES = 256 * 1024
+_LEAST_BLOCK_BYTES = 1024 * 1024
 _ROW_BYTES = 64
 _MOST_BLOCKS_PER_TASK = 64
 _MESSAGE = "block int, bucket int, size int, parts array<binary>"

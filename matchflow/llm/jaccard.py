@@ -33,6 +33,7 @@ from matchflow.operators.joins import never_broadcast
 
 # A task compares about this many entries of one prefix shingle's list with each other.
 _PAIRS_PER_TILE = 1_000_000
+_SHINGLES_PER_TASK = 1_000_000
 _WAVE_GROWTH = 64
 
 
@@ -54,7 +55,7 @@ def similar_pairs(
     with staged_steps(docs.sparkSession) as stage:
         join = _PrefixJoin.of(docs, threshold, shingle_words, block_bytes, stage)
         lists = join.open_lists(join.postings.withColumn("label", F.col("set_id")), fan_out=None)
-        links = stage(join.verify(join.candidates(lists)).where("n_common IS NOT NULL"))
+        links = join.stage(join.verify(join.candidates(lists)).where("n_common IS NOT NULL"))
         for end in ("x", "y"):
             links = _join(links, join.sets.selectExpr(f"set_id AS {end}", f"first AS {end}_first"), end)
         links = links.selectExpr(
@@ -95,20 +96,22 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, block_bytes:
 
         # Each wave compares a list's members with more of its others, and merges the groups that turn out to
         # be linked. A list is done when it lies within one group, or when all its pairs have had their turn.
-        while not postings.isEmpty() and not (lists := join.open_lists(postings, fan_out)).isEmpty():
+        while not (lists := join.open_lists(postings, fan_out, are_merged=tried is not None)).isEmpty():
             pairs = join.candidates(lists)
-            verdicts = stage(join.verify(pairs if tried is None else _join(pairs, tried, ["x", "y"], "anti")))
+            verdicts = join.stage(join.verify(pairs if tried is None else _join(pairs, tried, ["x", "y"], "anti")))
             tried = verdicts if tried is None else tried.unionByName(verdicts)
-            postings = lists.where("share < 1").select(postings.columns)
+            postings = unfinished = lists.where("share < 1").select(postings.columns)
             links = verdicts.where("n_common IS NOT NULL").select("x_label", "y_label")
             if links.isEmpty():
                 fan_out = None
-                continue
-            merges = stage(connected_components(links).selectExpr("node AS label", "label AS merged"))
-            sets, postings, fan_out = _relabelled(sets, merges), _relabelled(postings, merges), _widened(fan_out)
-
-        sets = stage(sets)
-        firsts = stage(sets.groupBy("label").agg(*named(first="min(first)")))
+            else:
+                merges = join.stage(connected_components(links).selectExpr("node AS label", "label AS merged"))
+                sets, postings, fan_out = _relabelled(sets, merges), _relabelled(postings, merges), _widened(fan_out)
+            if unfinished.isEmpty():
+                break
+
+        sets = join.stage(sets)
+        firsts = join.stage(sets.groupBy("label").agg(*named(first="min(first)")))
         return checkpoint(join.members(_join(sets.drop("first"), firsts, "label")))
 
 
@@ -154,7 +157,15 @@ class _PrefixJoin:
         rows = stage(ordered_shingle_sets(keyed, shingle_words, exact, block_bytes))
         sets = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint", F.col("n_shingles").alias("size"))
         sets = sets.agg(*named(first="min(key)", shingles="any_value(shingles)"))
-        return cls(exact, rows, stage(sets.withColumn("set_id", F.monotonically_increasing_id())), stage)
+        # Every later step is smaller than the sets, and would otherwise leave a tiny file per shuffle partition.
+        shingles = rows.where("fingerprint IS NOT NULL").agg(F.sum("n_shingles")).first()[0] or 0
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, shingles // _SHINGLES_PER_TASK)
+
+        def store(step: DataFrame) -> DataFrame:
+            return stage(step.coalesce(tasks))
+
+        numbered = sets.coalesce(tasks).withColumn("set_id", F.monotonically_increasing_id())
+        return cls(exact, rows, stage(numbered), store)
 
     @property
     def postings(self) -> DataFrame:
@@ -164,7 +175,7 @@ class _PrefixJoin:
         entries = self.sets.selectExpr("set_id", "size", "size(shingles) AS shared", prefix)
         return entries.selectExpr("shingle", "set_id", "size", "bigint(shared - place) AS left")
 
-    def open_lists(self, postings: DataFrame, fan_out: int | None) -> DataFrame:
+    def open_lists(self, postings: DataFrame, fan_out: int | None, are_merged: bool = False) -> DataFrame:
         """The postings whose shingle's list has several labels, each with its part in the coming wave.
 
         Every unconnected pair has an end outside the list's largest group, so only those ends probe. They
@@ -174,9 +185,12 @@ class _PrefixJoin:
         The smaller set of a pair must have enough left to match a set of its own size. Entries that could not
         match even the smallest such set of their list are dropped here, so a crowd of near misses never meets.
         """
-        smallest = f"min(if(left >= {self._needed('2 * size')}, size, NULL))"
-        typical = "min(struct(1 - left / size AS oddness, set_id))"
-        groups = postings.groupBy("shingle", "label").agg(*named(members="count(*)", hub=typical, smallest=smallest))
+        smallest = f"if(left >= {self._needed('2 * size')}, size, NULL)"
+        typical = "struct(1 - left / size AS oddness, set_id)"
+        groups = postings.select("shingle", "label", *named(members="1L", hub=typical, smallest=smallest))
+        if are_merged:
+            per_group = named(members="sum(members)", hub="min(hub)", smallest="min(smallest)")
+            groups = groups.groupBy("shingle", "label").agg(*per_group)
         lists = groups.groupBy("shingle").agg(
             *named(
                 main="min(struct(-members AS order, hub, label)).label",
