@@ -1,9 +1,9 @@
 """Segmenting words into pieces as a relational lattice, with built-in functions only.
 
 Every substring of a word, up to the longest piece, is joined to the piece table. The matches are the edges
-of the word's lattice. The longest edge that ends at a character implies all others that do, so only that one
-is kept, and brings them along as the lattice's *column* there. Columns are grouped by word, and `aggregate`
-folds Viterbi's recursion over them.
+of the word's lattice, and are grouped by word. The longest edge that ends at a character implies all others
+that do, so only its number is kept, and stands for the lattice's *column* there. `aggregate` then folds
+Viterbi's recursion over the columns.
 
 For a unigram model the best path is the one with the greatest score. BPE scores are ranks and cannot be
 added up, but its result is the one path on which no two neighbours would have been merged across their
@@ -16,26 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.columns import named
-from matchflow.llm.piece_models import NEVER, NO_PIECE, PieceModel
+from matchflow.llm.piece_models import NO_PIECE, PICK_MASK, PieceModel
+from matchflow.operators.checkpoints import checkpoint
+
+# Columns are gathered this many at a time into fields, which Spark aggregates far faster than lists.
+_ROW_COLUMNS = 16
+_START = "(size(best) - edge.size)"
+
+
+def _last_edge(end: str) -> str:
+    return f"columns[{end} - 1].edges[int(~best[{end}] & {PICK_MASK})]"
 
-_START = "(here.end - edge.size)"
 
 # Whether a symbol at the end of the path so far merges with one at the start of `edge` while both stand there.
 # The merged piece would be an edge too, whose rank is in the column where it ends.
 _CLASH = f"""
-    exists(columns[{_START} - 1].edges[best[{_START}].pick].tails, tail -> exists(edge.heads, head ->
-        (get(columns[{_START} - 1 + int(shiftright(head, 48))].ranks, int(shiftright(tail, 48) + shiftright(head, 48)))
-            < least(tail & {NEVER}, (head & {NEVER}) + 1)) IS TRUE
-        AND shiftright(tail, 24) & {NEVER} <= greatest(shiftright(head, 24) & {NEVER}, head & {NEVER})
-        AND shiftright(head, 24) & {NEVER} < greatest(shiftright(tail, 24) & {NEVER}, tail & {NEVER})))
+    exists({_last_edge(_START)}.tails, tail -> exists(edge.heads, head ->
+        get(columns[size(best) - head.back].ranks, tail.size + head.size) < least(tail.until, head.until + 1)
+        AND tail.since <= greatest(head.since, head.until) AND head.since < greatest(tail.since, tail.until)))
 """
 
+# `best[n]` is the score of the best path over n characters, with the pick of its last edge in the low bits.
 # A column's edges come longest first. If all longer ones clash, the single character cannot.
+_THROUGH_EDGE = f"(best[{_START}] | {PICK_MASK}) + edge.gain"
 _BEST_EDGE = f"""
-    aggregate(here.edges, named_struct('pick', 0, 'score', float('-inf')), (top, edge) -> if(
-        top.score >= best[{_START}].score + edge.score OR (edge.size > 1 AND edge.size < here.end AND {_CLASH}),
-        top,
-        named_struct('pick', edge.pick, 'score', best[{_START}].score + edge.score)))
+    aggregate(here.edges, {-(1 << 62)}L, (top, edge) -> if(
+        top > {_THROUGH_EDGE} OR (edge.size > 1 AND edge.size < size(best) AND {_CLASH}), top, {_THROUGH_EDGE}))
 """
 
 
@@ -45,39 +51,44 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     A character that is no piece becomes its bytes, or the unknown id if the model has no byte pieces. The
     fold copies its state at every character, so the time for one word grows with the square of its length.
     """
-    pieces = words.sparkSession.createDataFrame(model.piece_table())
-    stretch = f"substring(word, greatest(end - {model.longest}, 0) + 1, least(end, {model.longest}))"
+    pieces = checkpoint(words.sparkSession.createDataFrame(model.piece_table()))
+    stretch = f"substring(word, greatest(place + 1 - {model.longest}, 0) + 1, least(place + 1, {model.longest}))"
     substrings = (
-        words.select("*", *named(end="explode(sequence(1, length(word)))"))
-        .select("*", *named(stretch=stretch))
-        .select("*", *named(size=f"explode(sequence(1, least(end, {model.longest})))"))
-        .select("*", *named(piece="substring(stretch, -size)"))
+        words.select("*", *named(place="explode(sequence(0, length(word) - 1))"))
+        .select("*", *named(stretch=stretch, row=f"place DIV {_ROW_COLUMNS}", field=f"place % {_ROW_COLUMNS}"))
+        .select("*", *named(start=f"explode(sequence(1, least(place + 1, {model.longest})))"))
+        .select("*", *named(piece="substring(stretch, start)"))
     )
-    columns = (
+    longest = ", ".join(f"max(if(field = {field}, number, {NO_PIECE}))" for field in range(_ROW_COLUMNS))
+    lattices = (
         substrings.join(F.broadcast(pieces.select("piece", "number")), "piece", "left")
-        .where("number IS NOT NULL OR size = 1")
-        .groupBy(*words.columns, "end")
-        .agg(*named(number=f"coalesce(max(number), {NO_PIECE})"))
-        .join(F.broadcast(pieces.drop("piece")), "number")
+        .where("number IS NOT NULL OR field = 0")
+        .fillna(NO_PIECE, ["number"])
+        .groupBy(*words.columns, "row")
+        .agg(*named(numbers=f"array({longest})"))
+        .groupBy(*words.columns)
+        .agg(*named(numbers="flatten(sort_array(collect_list(struct(row, numbers))).numbers)"))
     )
-    in_order = "sort_array(collect_list(struct(end, edges, ranks)))"
-    lattices = columns.groupBy(*words.columns).agg(*named(columns=in_order))
 
-    # `best[n]` is the last edge and the score of the best path over n characters.
-    viterbi = f"""aggregate(columns, array(named_struct('pick', 0, 'score', 0F)),
-                            (best, here) -> concat(best, array({_BEST_EDGE})), best -> {_trace_back(model)})"""
-    return lattices.select(*words.columns, *named(ids=viterbi))
+    # The table is a scalar subquery that is used once, so Catalyst inlines it and each task holds one copy.
+    by_number = pieces.agg(F.sort_array(F.collect_list(F.struct("number", "edges", "ranks")))).scalar()
+    columns = "transform(slice(numbers, 1, length(word)), number -> by_number[number])"
+    viterbi = f"aggregate(columns, array(0L), (best, here) -> concat(best, array({_BEST_EDGE})), {_trace_back(model)})"
+    return (
+        lattices.withColumn("by_number", by_number)
+        .select(*words.columns, *named(columns=columns))
+        .select(*words.columns, *named(ids=viterbi))
+    )
 
 
 def _trace_back(model: PieceModel) -> str:
-    """SQL for the ids along the best path, followed from its end."""
+    """A SQL lambda from `best` to the ids along the best path, which is followed from its end."""
     if model.byte_ids:
-        digits = "regexp_extract_all(hex(substring(word, here.end, 1)), '..', 0)"
+        digits = "regexp_extract_all(hex(substring(word, end, 1)), '..', 0)"
         fallback = f"transform({digits}, byte -> {model.byte_ids[0]} + int(conv(byte, 16, 10)))"
     else:
         fallback = f"array({model.processor.unk_id()})"
-    edge = "here.edges[best[here.end].pick]"
-    ids = f"concat(if({edge}.id IS NULL, {fallback}, array({edge}.id)), path.ids)"
-    step = f"if(here.end = path.start, named_struct('start', here.end - {edge}.size, 'ids', {ids}), path)"
-    nothing_yet = "named_struct('start', size(columns), 'ids', CAST(array() AS array<int>))"
-    return f"aggregate(reverse(columns), {nothing_yet}, (path, here) -> {step}).ids"
+    edge = _last_edge("end")
+    step = f"(ends, end) -> if(end = ends[0], concat(array(end - {edge}.size), ends), ends)"
+    ends = f"slice(aggregate(sequence(size(columns), 1), array(size(columns)), {step}), 2, size(columns))"
+    return f"best -> flatten(transform({ends}, end -> coalesce({edge}.ids, {fallback})))"

@@ -11,11 +11,13 @@ from sentencepiece import SentencePieceProcessor
 SPACE_MARK = "▁"
 NEVER = (1 << 24) - 1
 NO_PIECE = 0
+PICK_MASK = (1 << 10) - 1
 
-_SYMBOLS = pa.list_(pa.int64())
-_EDGE = {"pick": pa.int32(), "size": pa.int32(), "id": pa.int32(), "score": pa.float32()}
-_EDGES = pa.list_(pa.struct(_EDGE | {"heads": _SYMBOLS, "tails": _SYMBOLS}))
-_PIECE_TABLE = pa.schema({"number": pa.int32(), "piece": pa.string(), "edges": _EDGES, "ranks": pa.list_(pa.int32())})
+_SCORE_STEPS = 1 << 24
+_SYMBOLS = pa.list_(pa.struct(dict.fromkeys(("size", "back", "since", "until"), pa.int32())))
+_NUMBERS = pa.list_(pa.int32())
+_EDGE = pa.struct({"gain": pa.int64(), "size": pa.int32(), "ids": _NUMBERS, "heads": _SYMBOLS, "tails": _SYMBOLS})
+_PIECE_TABLE = pa.schema({"number": pa.int32(), "piece": pa.string(), "edges": pa.list_(_EDGE), "ranks": _NUMBERS})
 
 
 class PieceModel:
@@ -36,19 +38,26 @@ class PieceModel:
         places = {score: place for place, score in enumerate(sorted(set(self._scores.values()), reverse=True), 1)}
         self._ranks = {piece: places[score] for piece, score in self._scores.items()}
 
+    def only_marks_spaces(self) -> bool:
+        """Whether normalising just puts a space first and marks every space, which is quick to do by hand."""
+        probe = "  a  " + "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x30000)])) + " e\u0301 "
+        return self.processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
+
     def piece_table(self) -> pa.Table:
         """One row per `piece` that encoding can produce, numbered from the shortest; `NO_PIECE` is the empty one.
 
-        Its `edges` are the pieces that it ends with, longest first and down to one character, whose `id` is null
-        if it is no piece. `ranks` says, by size, when BPE merges each of them.
+        Its `edges` are the pieces that it ends with, longest first and down to one character, whose `ids` are null
+        if it is no piece. An edge's `gain` is its score in fixed point, above `PICK_MASK`, less its place among the
+        edges. `ranks` says, by size, when BPE merges each of them.
         """
         edges = {piece: edge for piece in self.ids if (edge := self._edge(piece))}
         rows = []
         for number, piece in enumerate(sorted(["", *edges], key=len)):
             ending = [edges[piece[start:]] for start in range(len(piece) - 1) if piece[start:] in edges]
-            ending.append(edges.get(piece[-1:], (1, None, 0.0, [], [])))
+            ending.append(edges.get(piece[-1:], (0.0, 1, None, [], [])))
             ranks = [self._ranks.get(piece[len(piece) - size :]) for size in range(len(piece) + 1)]
-            rows.append((number, piece, [(pick, *edge) for pick, edge in enumerate(ending)], ranks))
+            gains = (round(edge[0] * _SCORE_STEPS) * (PICK_MASK + 1) - pick for pick, edge in enumerate(ending))
+            rows.append((number, piece, [(gain, *edge[1:]) for gain, edge in zip(gains, ending)], ranks))
         return pa.table(list(map(list, zip(*rows))), schema=_PIECE_TABLE)
 
     def surfaces(self) -> list[bytes]:
@@ -64,15 +73,15 @@ class PieceModel:
 
         return [surface(number) for number in range(model.get_piece_size())]
 
-    def _edge(self, piece: str) -> tuple[int, int, float, list[int], list[int]] | None:
-        """A piece's size, id and score, and the symbols that stand at its start and its end while BPE builds it."""
+    def _edge(self, piece: str) -> tuple[float, int, list, list, list] | None:
+        """A piece's score, size and id, and the symbols that stand at its start and its end while BPE builds it."""
         if not self.is_bpe:
-            return len(piece), self.ids[piece], self._scores[piece], [], []
+            return self._scores[piece], len(piece), [self.ids[piece]], [], []
         if (merges := self._merges(piece)) is None:
             return None
         heads = _outer_symbols([(rank, size, is_first) for rank, size, is_first, _ in merges])
         tails = _outer_symbols([(rank, size, is_last) for rank, size, _, is_last in merges])
-        return len(piece), self.ids[piece], 0.0, heads, tails
+        return 0.0, len(piece), [self.ids[piece]], heads, tails
 
     def _merges(self, piece: str) -> list[tuple[int, int, bool, bool]] | None:
         """How BPE builds the piece, or None if it does not: each merge's rank and size, and the ends it touches."""
@@ -86,15 +95,16 @@ class PieceModel:
         return merges
 
 
-def _outer_symbols(merges: list[tuple[int, int, bool]]) -> list[int]:
-    """The successive symbols at one end of a piece, each as `size << 48 | since << 24 | until`.
+def _outer_symbols(merges: list[tuple[int, int, bool]]) -> list[tuple[int, int, int, int]]:
+    """The successive symbols at one end of a piece: `size`, `back`, `since` and `until`.
 
-    `since` is the worst rank merged up to the symbol's making, and `until` the worst while it stands there.
+    `back` counts the characters from the piece's other end to the symbol, inclusive. `since` is the worst rank
+    merged up to the symbol's making, and `until` the worst while it stands there.
     """
     symbols, size, since, until = [], 1, 0, 0
     for rank, merged_size, touches_end in merges:
         until = max(until, rank)
         if touches_end:
-            symbols.append(size << 48 | since << 24 | until)
+            symbols.append((size, since, until))
             size, since, until = merged_size, max(since, until), 0
-    return [size << 48 | since << 24 | NEVER, *reversed(symbols)]
+    return [(own, size - own + 1, *times) for own, *times in [(size, since, NEVER), *reversed(symbols)]]

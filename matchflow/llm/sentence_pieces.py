@@ -19,7 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from matchflow.llm.arrays import binaries, distinct, flat_bytes, inverse_of, offsets_of, sort_hashes, strings, whole
+from matchflow.llm.arrays import (
+    binaries,
+    distinct,
+    flat_bytes,
+    inverse_of,
+    offsets_of,
+    slices,
+    sort_hashes,
+    strings,
+    whole,
+)
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
 from matchflow.llm.lattice import segment_words
 from matchflow.llm.piece_models import SPACE_MARK, PieceModel
@@ -27,6 +37,7 @@ from matchflow.llm.words import hash_strings, readable
 
 _QUESTION = pa.schema({"word": pa.large_string()})
 _ANSWER = pa.schema({"ids": pa.large_binary()})
+_SPLIT_BYTES = 128 * 1024
 _GUARD = "\U0010ffff"
 
 
@@ -41,7 +52,8 @@ def encode_pieces(
     """
     blocks = Blocks(docs.select("doc_id", readable("text").alias("text")), block_bytes, compress=True)
     neighbours = sorted({(ord(a), ord(b)) for piece in model.ids for a, b in pairwise(piece)})
-    encoder = _BlockEncoder(docs.sparkSession.sparkContext.broadcast((model.proto, neighbours)), longest_word)
+    shipped = docs.sparkSession.sparkContext.broadcast((model.proto, neighbours))
+    encoder = _BlockEncoder(shipped, longest_word, model.only_marks_spaces())
 
     questions = blocks.ask(encoder.report_words, _QUESTION)
     words = blocks.survey(questions, encoder.lattice_words, "word string")
@@ -69,6 +81,7 @@ class _BlockEncoder:
 
     model: Broadcast
     longest_word: int
+    only_marks_spaces: bool
 
     def report_words(self, docs: pa.Table) -> tuple[np.ndarray, list]:
         vocabulary, _, _ = self._split(docs["text"])
@@ -108,26 +121,34 @@ class _BlockEncoder:
 
     def _split(self, texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The block's distinct words, each word's place among them, and where each text's words begin."""
-        normalised = [self._processor.normalize(text) for text in texts.to_pylist()]
-        bounds = offsets_of(np.array([len(text) for text in normalised]))
-        joined = "".join(normalised)
+        texts = whole(texts)
+        parts = [self._words(texts[run].to_pylist()) for run in slices(texts, _SPLIT_BYTES)]
+        words, counts = zip(*parts)
+        return *distinct(pa.concat_arrays(words)), offsets_of(np.concatenate(counts))
+
+    def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of some texts, and how many each text has."""
+        if self.only_marks_spaces:
+            normalised = [f" {text}".replace(" ", SPACE_MARK) if text else "" for text in texts]
+        else:
+            normalised = [self._processor.normalize(text) for text in texts]
+        bounds, joined = offsets_of(np.array([len(text) for text in normalised])), "".join(normalised)
         letter_of, are_neighbours = self._alphabet
-        letters = letter_of[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+        letters = letter_of.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
 
         is_cut = np.ones(len(letters) + 1, bool)
-        is_cut[1:-1] = ~are_neighbours[letters[:-1], letters[1:]]
+        is_cut[1:-1] = ~are_neighbours.take(letters[:-1] * len(are_neighbours) + letters[1:])
         is_cut[bounds] = True
-        data = np.frombuffer(joined.encode(), np.uint8)
-        is_byte_cut = np.append(data & 0xC0 != 0x80, True)
-        is_byte_cut[is_byte_cut.copy()] = is_cut
-        return *distinct(strings(data, np.flatnonzero(is_byte_cut))), np.searchsorted(np.flatnonzero(is_cut), bounds)
+        cuts, data = np.flatnonzero(is_cut), np.frombuffer(joined.encode(), np.uint8)
+        first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        return strings(data, first_bytes[cuts]), np.diff(np.searchsorted(cuts, bounds))
 
     @cached_property
     def _alphabet(self) -> tuple[np.ndarray, np.ndarray]:
         """A small number for every code point, and which two numbers are neighbours in some piece."""
         pairs = np.array(self.model.value[1], np.int64).reshape(-1, 2)
         code_points = np.unique(pairs)
-        letter_of = np.zeros(0x110000, np.min_scalar_type(len(code_points)))
+        letter_of = np.zeros(0x110000, np.int32)
         letter_of[code_points] = np.arange(1, len(code_points) + 1)
         are_neighbours = np.zeros((len(code_points) + 1,) * 2, bool)
         are_neighbours[letter_of[pairs[:, 0]], letter_of[pairs[:, 1]]] = True
