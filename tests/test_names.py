@@ -121,14 +121,14 @@ def test_evidence_travels_along_a_chain_of_ten_matches(spark):
 
 @pytest.mark.parametrize("listed_category", ["men", None])
 def test_an_unlisted_namesake_of_a_listed_player_is_another_person(spark, listed_category):
-    men = [match_row(number, ["Alex Diaz", "Otto", "Birger", "Paco"]) for number in range(4)]
+    men = [match_row(number, ["Alex Diaz", "Otto", "Birger", "Paco"]) for number in range(-2, 4)]
     women = [match_row(number, ["Alex Diaz", "Astrid", "Ines", "Luz"], category="women") for number in range(4, 8)]
     mislabelled = [match_row(8, ["Alex Diaz", "Otto", "Ximo", "Teo"], category="women")]
     players = crawl(spark, {"id": 1, "name": "Alex Diaz", "category": listed_category})
     matches = frame(spark, "bronze_matches", men + women + mislabelled)
     resolved = resolve_identities(matches, frame(spark, "match_docs", []), players).where("name = 'Alex Diaz'")
     listed, unlisted = [("player:1", "name")], [("name:alex diaz:4", "namesake")]
-    assert rows_of(resolved.orderBy("id").select("person", "method")) == listed * 4 + unlisted * 4 + listed
+    assert rows_of(resolved.orderBy("id").select("person", "method")) == listed * 6 + unlisted * 4 + listed
 
 
 def test_every_stored_name_gets_one_person(spark, data_dir):
