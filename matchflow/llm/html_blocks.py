@@ -20,12 +20,13 @@ UNSEEN_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Words of a class, id or role that name page furniture.
-FURNITURE_WORDS = frozenset(
+ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored".split())
+COMMENT_WORDS = frozenset("comment comments reply replies respond discussion".split())
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    COMMENT_WORDS,
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead banner header footer "
-    "contentinfo copyright sidebar aside complementary widget related recommended share sharing social tags "
-    "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo "
-    "notice cookie cookies consent gdpr alert popup modal dialog newsletter subscribe signup login search "
-    "comment comments reply replies respond discussion".split()
+    "contentinfo copyright sidebar aside complementary widget related recommended share sharing social tags promo "
+    "notice cookie cookies consent gdpr alert popup modal dialog newsletter subscribe signup login search".split(),
 )
 FURNITURE_TAGS = frozenset("nav aside header footer form fieldset menu dialog".split())
 
@@ -98,8 +99,12 @@ class _BlockReader(HTMLParser):
         _, path, is_unseen = self._open[-1]
         is_unseen |= tag in UNSEEN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if is_block:
-            path = self.paths.setdefault((path, tag, names), TagPath(tag, names, path))
+            # Every article stands for itself, or teasers would share the path of the real one.
+            number = len(self.paths) if tag == "article" else 0
+            path = self.paths.setdefault((path, tag, names, number), TagPath(tag, names, path))
             path.elements += 1
+        else:
+            is_unseen |= bool(names & ADVERT_WORDS)
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, path, is_unseen))
 

@@ -16,13 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.html_blocks import FURNITURE_TAGS, FURNITURE_WORDS, TEXT_TAGS, TagPath, TextBlock, read_blocks
+from matchflow.llm.html_blocks import (
+    COMMENT_WORDS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    TEXT_TAGS,
+    TagPath,
+    TextBlock,
+    read_blocks,
+)
 from matchflow.llm.words import readable
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 # How much more a ratio counts inside an element that the page itself marks as its article.
 _MARKED_WEIGHT = 100
 _MOST_LINK_SHARE = 0.7
+_WRAPPER_WORDS = frozenset("with has no layout tag category".split())
+_NEVER_WRAPPERS = COMMENT_WORDS | {"header", "nav", "footer"}
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -44,7 +54,13 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     paths, blocks = read_blocks(html)
     scores = _PageOutline(paths, blocks).scores()
     least = threshold * max(scores.values(), default=0)
-    return " ".join(block.text for block in blocks if block.path in scores and scores[block.path] >= least)
+    blocks = [block for block in blocks if block.path in scores]
+    places = [place for place, block in enumerate(blocks) if scores[block.path] >= least]
+
+    # What stands between the headline and the body, such as a lead paragraph, belongs to them.
+    if len(places) > 1 and blocks[places[0]].path.tag == "h1":
+        places[:1] = range(places[0], places[1])
+    return " ".join(blocks[place].text for place in places)
 
 
 class _PageOutline:
@@ -61,8 +77,10 @@ class _PageOutline:
         self.furniture = self._furniture()
         # The region that each path lies in, and the innermost article or main element around it.
         self.region, self.article = {self.root: self.root}, {self.root: None}
+        parents = {path.parent for path in self.paths}
         for path in self.paths:
-            self.region[path] = self.region[path.parent] if path.tag in TEXT_TAGS else path
+            serves_as_paragraph = path not in parents and path.elements > 2 * path.parent.elements
+            self.region[path] = self.region[path.parent] if path.tag in TEXT_TAGS or serves_as_paragraph else path
             is_marked = path.tag in ("article", "main") or path.names == {"main"}
             self.article[path] = path if is_marked else self.article[path.parent]
 
@@ -94,19 +112,19 @@ class _PageOutline:
         smoothed = {self.root: ratios[self.root]}
         for path in self.paths:
             # Loose text at the top of the page says nothing about the regions beside it.
-            inherits = path.parent is not self.root or path.tag in TEXT_TAGS
+            inherits = path.parent is not self.root or self.region[path] is self.root
             smoothed[path] = max(ratios[path], smoothed[path.parent] if inherits else 0)
-            if path.tag == "h1" and not self.article[path.parent] and self.region[path] is not self.root:
-                smoothed[path] = max(smoothed[path], best_inside[self.region[path]])
-            elif path.tag == "h1" and self.article[path.parent]:
-                smoothed[path] = max(smoothed[path], best_inside[self.article[path]])
+            surroundings = self.article[path] or self.region[path]
+            if path.tag == "h1" and surroundings is not self.root:
+                smoothed[path] = max(smoothed[path], best_inside[surroundings])
         return smoothed
 
     def _furniture(self) -> set[TagPath]:
         """The paths in elements whose tag or name says that they are no part of the article.
 
         Names can mislead, as in a wrapper called `has-sidebar` or a form around the whole page. So an element
-        is let off if it holds the headline and most of the text, and so is the header of the article itself.
+        with most of the text is let off if it holds the headline or is named like a wrapper, and so is the header
+        of the article itself.
         """
         prose_inside = self.chars - self.link_chars
         with_headline = {path for path in self.paths if path.tag in ("h1", "main")}
@@ -120,9 +138,9 @@ class _PageOutline:
             if path.tag == "article" or path.parent in in_article:
                 in_article.add(path)
             labels = path.names & FURNITURE_WORDS | {path.tag} & FURNITURE_TAGS
-            is_header = labels == {"header"}
-            holds_most = 2 * prose_inside[path] > prose_inside[self.root] and not labels & {"header", "nav", "footer"}
-            is_let_off = path in with_headline and (path in in_article if is_header else holds_most)
+            is_own_header = labels == {"header"} and path in with_headline and path in in_article
+            may_wrap = (path in with_headline or path.names & _WRAPPER_WORDS) and not labels & _NEVER_WRAPPERS
+            is_let_off = is_own_header or may_wrap and 2 * prose_inside[path] > prose_inside[self.root]
             if path.parent in furniture or labels and not is_let_off:
                 furniture.add(path)
         return furniture

@@ -31,8 +31,12 @@ REMARKS = f"<div class='k7'><b>A reader</b><p>{SENTENCE}</p></div>" * 9
         f"""<table><tr><td class="l">{MENU}<td class="m">Flood<br>{f"{SENTENCE}<br>" * 4}</table><div>Imprint</div>""",
         f"<title>No</title><h1>Flood</h1>{PARAGRAPHS.replace('</p>', '')}<div>Imprint, and so on.</div>",
         f"<div class=x><h1>Flood</h1>{f'<section><p>{SENTENCE}<p>{SENTENCE}</section>' * 2}</div><div>Bye</div>",
+        f"<div class=x><h2>Flood</h2>{f'<div class=y>{SENTENCE}</div>' * 4}</div><div>{SENTENCE}</div>",
+        f"<div class=x><h1>Flood</h1><div class=y>{SENTENCE}</div><div>{f'<p>{SENTENCE}' * 3}</div></div>",
+        f"<article class='tag-social'><h2>Flood</h2>{PARAGRAPHS}<ins class=ad>Buy</ins></article>",
+        f"<article><h1>Flood</h1>{PARAGRAPHS}</article><article><p>Also, read this.</p></article>",
     ],
-    ids=["semantic", "meaningless names", "misleading wrappers", "table layout", "bare", "sections"],
+    ids="semantic opaque wrappers table bare sections divisions lead tagged teaser".split(),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"Flood {PROSE}"
