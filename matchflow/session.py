@@ -23,6 +23,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch of a stream needs more compiled plans than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task that meets only a few partitions of a table then writes them without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

@@ -11,6 +11,7 @@ from matchflow.functions.columns import named
 from matchflow.functions.times import month_of
 
 PARTITION = "partition"
+WHOLE_TABLE = "all"
 
 # Ranges share partitions in rotation beyond this many, so that scattered ids cannot make a folder each.
 _MOST_ID_RANGES = 1 << 14
@@ -34,14 +35,16 @@ class Partitioning:
     labels: Mapping[str, str] = field(default_factory=dict)
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Add each row's partition.
+        """Add each row's partition, if the table has several.
 
         Many tasks that each write to many partitions leave a mass of small files, so the rows are first
         brought together. Rebalancing cuts a large partition, such as the featured match's, among many tasks.
         """
+        if not self.labels:
+            return rows
         labelled = rows.select("*", *named(**{PARTITION: self._name(self.labels)}))
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        would_scatter = len(self.labels) > 1 or (self.labels and tasks > _FEW_TASKS)
+        would_scatter = len(self.labels) > 1 or tasks > _FEW_TASKS
         return labelled.hint("rebalance", PARTITION) if would_scatter else labelled
 
     def of(self, rows: DataFrame) -> set[str]:
@@ -62,7 +65,7 @@ class Partitioning:
 
     def _name(self, columns: Iterable[str]) -> str:
         labels = [f"coalesce(nullif(string({self.labels[column]}), ''), 'none')" for column in columns]
-        return f"concat_ws('_', {', '.join(labels)})" if labels else "'all'"
+        return f"concat_ws('_', {', '.join(labels)})" if labels else repr(WHOLE_TABLE)
 
     def _names(self, rows: DataFrame, columns: Iterable[str]) -> set[str]:
         return {name for (name,) in rows.selectExpr(self._name(columns)).distinct().collect()}

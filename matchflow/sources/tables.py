@@ -23,7 +23,7 @@ from matchflow.functions.columns import named
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import KeyFilter
 from matchflow.sources.files import Folder
-from matchflow.sources.partitions import PARTITION, Partitioning
+from matchflow.sources.partitions import PARTITION, WHOLE_TABLE, Partitioning
 
 logger = logging.getLogger(__name__)
 
@@ -137,10 +137,15 @@ class Table:
         """Write rows without publishing them."""
         write, partitioning, written = uuid.uuid4().hex, Partitioning(self.version().partition_by), Observation()
         counted = partitioning.lay_out(rows).observe(written, *named(rows="count(*)"))
-        counted.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{write}")
+        if partitioning.labels:
+            counted.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{write}")
+        else:
+            # A partitioned write sorts by partition, which would cost time and any order that the rows have.
+            counted.write.parquet(self._folder(write, WHOLE_TABLE))
         names = (name.partition("=") for name in Folder(self.spark, f"{self.path}/data/{write}").names())
         partitions = [label for column, _, label in names if column == PARTITION]
-        return Draft(write, rows.schema, partitioning, partitions, written.get["rows"] if partitions else 0)
+        row_count = written.get["rows"] if partitions else 0
+        return Draft(write, rows.schema, partitioning, partitions if row_count else [], row_count)
 
     def publish(self, draft: Draft, *, append: bool = False, progress: Progress | None = None) -> None:
         """Make a draft the table's content, or add it. Replacing the rows forgets earlier progress."""
