@@ -9,7 +9,7 @@ from matchflow.functions.text import trimmed
 from matchflow.layers.entries import latest_entries
 from matchflow.layers.results import outcomes, pair_of
 from matchflow.operators.graphs import describe_groups
-from matchflow.schemas import GAME_KEY, NAME_COLUMNS
+from matchflow.schemas import NAME_COLUMNS
 
 # Two sets of six games of four points.
 FEWEST_ENTRIES_OF_A_MATCH = 48
@@ -34,14 +34,15 @@ def duplicate_matches(matches: DataFrame) -> DataFrame:
 def copied_score_sheets(points: DataFrame) -> DataFrame:
     """The matches of full length whose every entry equals that of another match.
 
-    Sheets are compared by SHA-256 over all their entries, taken game by game and then over the games.
+    Every entry is hashed with its position, and a sheet's digest is the XOR of its entries' 128 bits, so no
+    sheet has to be held in one row. JSON keeps null apart from any text, and fields from each other.
     """
+    entry = "to_json(struct(set_number, game_number, point_number, game_score_start, point_score_start))"
+    digest = f"concat_ws(' ', {', '.join(f'bit_xor(xxhash64({seed}, {entry}))' for seed in (1, 2))})"
     sheets = (
         latest_entries(points)
-        .groupBy(*GAME_KEY)
-        .agg(*named(entries="count(*)", digest=_digest("string(point_number), game_score_start, point_score_start")))
         .groupBy("match_id")
-        .agg(*named(entries="sum(entries)", digest=_digest("string(set_number), string(game_number), digest")))
+        .agg(*named(entries="count(*)", digest=digest))
         .where(f"entries >= {FEWEST_ENTRIES_OF_A_MATCH}")
     )
     return (
@@ -49,8 +50,3 @@ def copied_score_sheets(points: DataFrame) -> DataFrame:
         .where("size > 1")
         .selectExpr("match_id", "least AS first_match_id", "size AS group_size", "entries")
     )
-
-
-def _digest(texts: str) -> str:
-    """An aggregate that ignores row order. JSON keeps null apart from any text, and fields from each other."""
-    return f"sha2(to_json(sort_array(collect_list(array({texts})))), 256)"
