@@ -85,12 +85,13 @@ def fit_quality_model(
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(batch["text"]):
-                features = pa.array(list(pool_texts(batch["text"][run], vectors)[0]), pa.list_(pa.float64()))
+                pooled, _ = pool_texts(batch["text"][run], vectors)
+                features = pa.array(list(pooled.astype(np.float32)), pa.list_(pa.float32()))
                 yield batch[run].select(["order", "label"]).append_column("features", features)
 
     sample = labelled_sample(docs, labels, label, most_labelled)
     sample = sample.selectExpr("xxhash64(doc_id) AS order", "label", "text")
-    sample = sample.mapInArrow(pool, "order long, label int, features array<double>").toArrow()
+    sample = sample.mapInArrow(pool, "order long, label int, features array<float>").toArrow()
     sample = sample.sort_by([("label", "ascending"), ("order", "ascending")])
     truths = sample["label"].to_numpy()
     if len(np.unique(truths)) < 2:
