@@ -51,7 +51,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     A character that is no piece becomes its bytes, or the unknown id if the model has no byte pieces. The
     fold copies its state at every character, so the time for one word grows with the square of its length.
     """
-    pieces = checkpoint(words.sparkSession.createDataFrame(model.piece_table()))
+    pieces = checkpoint(model.piece_table(words.sparkSession))
     stretch = f"substring(word, greatest(place + 1 - {model.longest}, 0) + 1, least(place + 1, {model.longest}))"
     substrings = (
         words.select("*", *named(place="explode(sequence(0, length(word) - 1))"))

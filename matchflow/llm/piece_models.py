@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
@@ -43,22 +46,19 @@ class PieceModel:
         probe = "  a  " + "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x30000)])) + " e\u0301 "
         return self.processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
 
-    def piece_table(self) -> pa.Table:
+    def piece_table(self, spark: SparkSession) -> DataFrame:
         """One row per `piece` that encoding can produce, numbered from the shortest; `NO_PIECE` is the empty one.
 
         Its `edges` are the pieces that it ends with, longest first and down to one character, whose `ids` are null
         if it is no piece. An edge's `gain` is its score in fixed point, above `PICK_MASK`, less its place among the
         edges. `ranks` says, by size, when BPE merges each of them.
         """
-        edges = {piece: edge for piece in self.ids if (edge := self._edge(piece))}
-        rows = []
-        for number, piece in enumerate(sorted(["", *edges], key=len)):
-            ending = [edges[piece[start:]] for start in range(len(piece) - 1) if piece[start:] in edges]
-            ending.append(edges.get(piece[-1:], (0.0, 1, None, [], [])))
-            ranks = [self._ranks.get(piece[len(piece) - size :]) for size in range(len(piece) + 1)]
-            gains = (round(edge[0] * _SCORE_STEPS) * (PICK_MASK + 1) - pick for pick, edge in enumerate(ending))
-            rows.append((number, piece, [(gain, *edge[1:]) for gain, edge in zip(gains, ending)], ranks))
-        return pa.table(list(map(list, zip(*rows))), schema=_PIECE_TABLE)
+
+        def build(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batched(self._piece_rows(), 1000):
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECE_TABLE)
+
+        return spark.range(0, 1, numPartitions=1).mapInArrow(build, from_arrow_schema(_PIECE_TABLE))
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each id decodes to."""
@@ -73,6 +73,15 @@ class PieceModel:
 
         return [surface(number) for number in range(model.get_piece_size())]
 
+    def _piece_rows(self) -> Iterator[tuple]:
+        edges = {piece: edge for piece in self.ids if (edge := self._edge(piece))}
+        for number, piece in enumerate(sorted(["", *edges], key=len)):
+            ending = [edges[piece[start:]] for start in range(len(piece) - 1) if piece[start:] in edges]
+            ending.append(edges.get(piece[-1:], (0.0, 1, None, [], [])))
+            ranks = [self._ranks.get(piece[len(piece) - size :]) for size in range(len(piece) + 1)]
+            gains = (round(edge[0] * _SCORE_STEPS) * (PICK_MASK + 1) - pick for pick, edge in enumerate(ending))
+            yield number, piece, [(gain, *edge[1:]) for gain, edge in zip(gains, ending)], ranks
+
     def _edge(self, piece: str) -> tuple[float, int, list, list, list] | None:
         """A piece's score, size and id, and the symbols that stand at its start and its end while BPE builds it."""
         if not self.is_bpe:
