@@ -1,7 +1,8 @@
 """Preparing text for training language models: extraction, filtering, deduplication, encoding and packing.
 
 Nothing else in matchflow depends on this package. Operators that add columns keep the input's other
-columns, and replace those whose name they need.
+columns, and replace those whose name they need; the rest ignore all columns but their own. An empty table
+gives an empty result.
 """
 
 import sys

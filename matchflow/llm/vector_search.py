@@ -34,10 +34,10 @@ def top_k_inner_products(
     default two megabytes), so copies of a vector are spread too. Each block's tree is built once, every pair
     of a query tree and a data tree is searched together, and the best of each query are merged.
 
-    If both tables hold integers, scores are exact 64-bit integers; otherwise they are doubles. Ties go to the
-    smaller `vec_id`. A row takes no part if its id or vector is null, or if a component is null or not finite.
-    Shorter vectors count as padded with zeros. Repeated data rows are all ranked, and queries that share an
-    id share one list.
+    If both tables hold integers, scores are exact, and must fit in 64 bits; otherwise they are doubles. Ties go
+    to the smaller `vec_id`. A row takes no part if its id or vector is null, or if a component is null or not
+    finite. Shorter vectors count as padded with zeros. Repeated data rows are all ranked, and queries that share
+    an id share one list.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
