@@ -142,7 +142,7 @@ class Blocks:
 
         return Messages(self.apply(send, _MESSAGE, *answers), form)
 
-    def survey(self, questions: Messages, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def gather(self, questions: Messages, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each bucket's questions, with their `bucket`."""
         asked = questions.form
 

@@ -56,7 +56,7 @@ def encode_pieces(
     encoder = _BlockEncoder(shipped, longest_word, model.only_marks_spaces())
 
     questions = blocks.ask(encoder.report_words, _QUESTION)
-    words = blocks.survey(questions, encoder.lattice_words, "word string")
+    words = blocks.gather(questions, encoder.lattice_words, "word string")
     segmented = segment_words(words.repartition(blocks.count, "word"), model)
     answers = blocks.answer(questions, encoder.look_up, _ANSWER, facts=segmented)
     return blocks.apply(encoder.assemble, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>", answers)
