@@ -4,6 +4,9 @@ The model is a sparse logistic regression on words and their stems. A text score
 no weight is negative, so toxic text cannot be hidden in harmless text. The price is that few and noisy labels
 make a very long text likelier to be rejected by chance.
 
+Abuse comes in bursts and chance words do not, so a feature that recurs within toxic passages counts as surer
+than one that merely appears in them. The surer a feature, the less the lasso holds it back (Zou, 2006).
+
 Groups of people are named more often in toxic text than in other text, and a plain model learns to reject
 any mention of them. So labelled sentences are paired with copies in which an identity term is swapped, and
 the squared change of the logit within each pair is added to the loss.
@@ -27,15 +30,20 @@ from matchflow.llm.arrays import count_pairs, distinct, offsets_of, owners_of, r
 from matchflow.llm.identity_terms import IDENTITY_GROUPS, counterfactuals, sentences_with_identities
 from matchflow.llm.staging import staged_steps
 from matchflow.llm.training import adam_steps, labelled_sample, score_column, sigmoid
-from matchflow.llm.words import split_words, terms_of
+from matchflow.llm.words import Words, split_words, terms_of
 
 TOXIC_FROM = 0.5
 PASSAGE_WORDS = 512
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A feature is used if it raises the log odds by this much, and the likelihood of the labels by this much.
-_LEAST_LOG_ODDS, _LEAST_GAIN = 1.0, 4.0
-_STEPS, _RATE, _LASSO, _RIDGE = 400, 0.2, 0.3, 0.03
+# A feature is rated by the documents that hold it at least this often in one passage.
+_BURSTS = (1, 2, 3, 4)
+# It is used if the bursts that raise the log odds by this much raise the likelihood of the labels by this much.
+_LEAST_LOG_ODDS, _LEAST_GAIN = 1.4, 6.0
+# However often a passage repeats a feature, it counts for less than this many. The passage's length is not
+# discounted, as padding would then hide an insult.
+_SATURATION = 4.0
+_STEPS, _RATE, _LASSO, _RIDGE = 400, 0.2, 0.5, 0.1
 
 
 class _Matrix(NamedTuple):
@@ -87,7 +95,7 @@ def fit_toxicity_model(
         base_rate = sample.agg(F.avg("label")).first()[0] or 0
         if base_rate in (0, 1):
             return ToxicityModel(pa.array([], pa.large_string()), np.zeros(0), math.inf if base_rate else -math.inf)
-        features, log_odds = _telling_features(sample, base_rate, most_features)
+        features, log_odds, gains = _telling_features(sample, base_rate, most_features)
         passages, truths = _suspect_passages(sample, features, log_odds)
         sentences = sentences_with_identities(sample, identity_groups, most_sentences)
 
@@ -95,13 +103,14 @@ def fit_toxicity_model(
     sides = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
     originals, swaps = (_passage_matrix(texts, features)[0] for texts in sides)
     strength = 2 * pairing_weight * len(truths) / max(len(pairs), 1)
+    lasso = _LASSO * (_LEAST_GAIN / gains) ** 2
     width, weights, bias = len(features), np.zeros(len(features)), np.array([math.log(base_rate / (1 - base_rate))])
 
     def gradients() -> list[np.ndarray]:
         errors = sigmoid(passages.times(weights) + bias) - truths
         changes = strength * (swaps.times(weights) - originals.times(weights))
         pairing = swaps.transposed_times(changes, width) - originals.transposed_times(changes, width)
-        return [passages.transposed_times(errors, width) + pairing + _LASSO + _RIDGE * weights, errors.sum()]
+        return [passages.transposed_times(errors, width) + pairing + lasso + _RIDGE * weights, errors.sum()]
 
     for _ in adam_steps([weights, bias], gradients, _STEPS, _RATE):
         np.maximum(weights, 0, out=weights)
@@ -116,36 +125,47 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.withColumn(column, score_column(model.probabilities))
 
 
-def _telling_features(sample: DataFrame, base_rate: float, most: int) -> tuple[pa.Array, np.ndarray]:
-    """The features that go with toxic documents most surely, and their smoothed log odds ratios."""
+def _telling_features(sample: DataFrame, base_rate: float, most: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The features that go with toxic documents most surely, their smoothed log odds ratios, and their gains."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in slices(batch["text"]):
-                words = split_words(batch["text"][run])
-                forms, places = _word_forms(words.strings())
-                features, numbers = distinct(forms)
-                docs, terms, _ = count_pairs(owners_of(words.counts), places)
-                held = numbers.reshape(len(STEM_LENGTHS) + 1, -1)[:, terms]
-                docs, numbers, _ = count_pairs(np.broadcast_to(docs, held.shape).ravel(), held.ravel())
-                toxic = np.bincount(numbers, batch["label"][run].to_numpy()[docs]).astype(np.int64)
-                columns = [features.cast(pa.string()), toxic, np.bincount(numbers) - toxic]
-                yield pa.record_batch(columns, names=["feature", "toxic", "clean"])
+                yield from _burst_counts(batch["text"][run], batch["label"][run].to_numpy())
 
     def gain(count: str, rate: float) -> str:
         return f"if({count} = 0, 0, {count} * ln({count} / (toxic + clean) / {rate}D))"
 
-    counts = sample.mapInArrow(tally, "feature string, toxic long, clean long")
-    rated = counts.groupBy("feature").agg(*totals("toxic", "clean")).select(
+    counts = sample.mapInArrow(tally, "feature string, burst long, toxic long, clean long")
+    rated = counts.groupBy("feature", "burst").agg(*totals("toxic", "clean")).select(
         "feature",
         *named(
             log_odds=f"ln((toxic / {base_rate}D + 2) / (clean / {1 - base_rate}D + 2))",
             gain=f"{gain('toxic', base_rate)} + {gain('clean', 1 - base_rate)}",
         ),
     )
-    telling = rated.where(f"log_odds > {_LEAST_LOG_ODDS} AND gain > {_LEAST_GAIN}")
-    best = telling.orderBy(F.desc("gain"), "feature").limit(most).toArrow()
-    return whole(best["feature"].cast(pa.large_string())), best["log_odds"].to_numpy()
+    telling = rated.where(f"log_odds > {_LEAST_LOG_ODDS}").groupBy("feature")
+    # Decimals add up to the same in any order.
+    telling = telling.agg(*named(log_odds="max(log_odds)", gain="double(sum(CAST(gain AS decimal(18, 6))))"))
+    best = telling.where(f"gain > {_LEAST_GAIN}").orderBy(F.desc("gain"), "feature").limit(most).toArrow()
+    return whole(best["feature"].cast(pa.large_string())), best["log_odds"].to_numpy(), best["gain"].to_numpy()
+
+
+def _burst_counts(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each feature and burst, how many toxic and clean texts have a passage that holds the feature so often."""
+    words = split_words(texts)
+    passage_of, offsets = _passages(words)
+    forms, places = _word_forms(words.strings())
+    features, numbers = distinct(forms)
+    passages, numbers, counts = _count_features(passage_of, places, numbers)
+    owners = owners_of(np.diff(offsets))[passages]
+    for burst in _BURSTS:
+        docs, held, _ = count_pairs(owners[counts >= burst], numbers[counts >= burst])
+        holders = np.bincount(held)
+        seen = np.flatnonzero(holders)
+        toxic = np.bincount(held, labels[docs]).astype(np.int64)[seen]
+        columns = [features.take(seen).cast(pa.string()), np.full(len(seen), burst), toxic, holders[seen] - toxic]
+        yield pa.record_batch(columns, names=["feature", "burst", "toxic", "clean"])
 
 
 def _suspect_passages(sample: DataFrame, features: pa.Array, log_odds: np.ndarray) -> tuple[_Matrix, np.ndarray]:
@@ -178,18 +198,27 @@ def _word_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([closed, *stems]), term_of[places]
 
 
-def _passage_matrix(texts: pa.Array, features: pa.Array) -> tuple[_Matrix, np.ndarray]:
-    """The root of each feature's count in each passage, and where each text's passages begin."""
-    words = split_words(texts)
+def _passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's passage, and where each text's passages begin. A text is cut evenly, into one or more."""
     passage_counts = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
     offsets, owners = offsets_of(passage_counts), owners_of(words.counts)
-    passage_of = offsets[owners] + ranges(0, words.counts) * passage_counts[owners] // words.counts[owners]
+    return offsets[owners] + ranges(0, words.counts) * passage_counts[owners] // words.counts[owners], offsets
 
-    forms, places = _word_forms(words.strings())
-    numbers = np.sort(pc.index_in(forms, features).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1), axis=0)
+
+def _count_features(passage_of: np.ndarray, places: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Passages, features and counts, given the feature number of each of the `_word_forms`, or -1 for none."""
+    numbers = np.sort(numbers.reshape(len(STEM_LENGTHS) + 1, -1), axis=0)
     # A short word is its own stem, and counts once.
     numbers[:-1][numbers[:-1] == numbers[1:]] = -1
     telling = np.flatnonzero(numbers[-1][places] >= 0)
     form, word = np.nonzero(numbers[:, places[telling]] >= 0)
-    rows, columns, counts = count_pairs(passage_of[telling[word]], numbers[form, places[telling[word]]])
-    return _Matrix(rows, columns, np.sqrt(counts), int(offsets[-1])), offsets
+    return count_pairs(passage_of[telling[word]], numbers[form, places[telling[word]]])
+
+
+def _passage_matrix(texts: pa.Array, features: pa.Array) -> tuple[_Matrix, np.ndarray]:
+    """The saturated count of each feature in each passage, and where each text's passages begin."""
+    words = split_words(texts)
+    passage_of, offsets = _passages(words)
+    forms, places = _word_forms(words.strings())
+    rows, columns, counts = _count_features(passage_of, places, pc.index_in(forms, features).fill_null(-1).to_numpy())
+    return _Matrix(rows, columns, counts * _SATURATION / (counts + _SATURATION - 1), int(offsets[-1])), offsets

@@ -46,6 +46,15 @@ def test_insults_are_found_even_at_the_end_of_a_long_text(spark):
     assert_rows(scored.where("NOT score BETWEEN 0 AND 0.5").select("doc_id"), zip(range(len(bad))))
 
 
+def test_a_stem_is_learnt_from_a_single_text_that_abounds_in_it(spark):
+    rng = random.Random(17)
+    tirade = texts_of(rng, 1, lambda rng, text: [*text, "quoggle", "quoggler", "quoggling", "quoggles", "quoggly"])
+    docs = documents(spark, texts_of(rng, 20, insulting) + tirade + texts_of(rng, 300))
+    model = fit_toxicity_model(docs, labels(spark, [1] * 21 + [0] * 300))
+    scores = model.probabilities(pa.array(["quogglish quoggled quogglers and quogglement", *texts_of(rng, 40)]))
+    assert scores[0] > 0.5 > scores[1:].max()
+
+
 def test_counterfactuals_swap_whole_terms_within_their_group():
     swapped = counterfactuals("men, women and men of amen", [("men", "boys"), ("red", "blue")])
     assert list(swapped) == ["boys, women and boys of amen"]
