@@ -23,7 +23,7 @@ ELO_SCALE = 400
 ELO_STEP = 64
 FOLLOW_CHANCE = 0.85
 
-_SEATS = ("winner_a", "winner_b", "loser_a", "loser_b")
+_SEATS = "stack(4, winners.first, 1, winners.second, 1, losers.first, -1, losers.second, -1) AS (player, sign)"
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     All matches of a month use the ratings from before it, so a month is one parallel step, and a player
     moves by their mean surprise. Each step reads only its own month's matches.
     """
-    results = winners_and_losers(dated_results(matches), f"{month_of('played_on')} AS month")
+    results = winners_and_losers(dated_results(matches), "id", f"{month_of('played_on')} AS month")
     ratings = results.limit(0).select(*named(player="winners.first", matches="0L", rating_before="0D", rating="0D"))
     history, size = [ratings.select("*", *named(month="''"))], 0
     with staging_area(matches.sparkSession) as stage:
-        by_month = stage(results.select("winners.*", "losers.*", "month").toDF(*_SEATS, "month"), "month")
+        by_month = stage(results.selectExpr("id", _SEATS, "month"), "month")
         for month in sorted(row.month for row in by_month.select("month").distinct().collect()):
             ratings = _rate_month(by_month.where(f"month = '{month}'"), ratings.select("player", "rating"), size)
             ratings, figures = checkpoint_step(ratings, size=size_in_bytes(ratings))
@@ -46,18 +46,11 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     return rated.selectExpr("player", "month", "matches", "rating_before", "rating AS rating_after")
 
 
-def _rate_month(results: DataFrame, ratings: DataFrame, ratings_size: int) -> DataFrame:
-    rated = results
-    join = LookupJoin.choose(results.selectExpr(f"explode(array({', '.join(_SEATS)}))"), ratings_size)
-    for seat in _SEATS:
-        rated = join(rated, ratings.toDF(seat, f"{seat}_rating"), [seat], "left")
-    winners, losers = (
-        f"(coalesce({side}_a_rating, {ELO_START}D) + coalesce({side}_b_rating, {ELO_START}D)) / 2"
-        for side in ("winner", "loser")
-    )
-    surprises = rated.select("*", *named(upset=f"1 / (1 + pow(10, ({winners} - {losers}) / {ELO_SCALE}))")).selectExpr(
-        "stack(4, winner_a, upset, winner_b, upset, loser_a, -upset, loser_b, -upset) AS (player, surprise)"
-    )
+def _rate_month(seats: DataFrame, ratings: DataFrame, ratings_size: int) -> DataFrame:
+    """One join rates all `seats`, of which each match has four. `sign` is 1 for a winner and -1 for a loser."""
+    rated = LookupJoin.choose(seats.select("player"), ratings_size)(seats, ratings, ["player"], "left")
+    winners_lead = f"sum(sign * coalesce(rating, {ELO_START}D)) OVER (PARTITION BY id) / 2"
+    surprises = rated.select("player", *named(surprise=f"sign / (1 + pow(10, {winners_lead} / {ELO_SCALE}))"))
     before = f"coalesce(max(rating), {ELO_START}D)"
     return (
         surprises.unionByName(ratings, allowMissingColumns=True)
