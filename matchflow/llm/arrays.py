@@ -76,6 +76,11 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def packed_rows(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix, as one binary each."""
+    return binaries(matrix, matrix.shape[1] * np.arange(len(matrix) + 1)).cast(pa.binary())
+
+
 def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The UTF-8 bytes between each two offsets, as one string each."""
     return binaries(data, offsets).view(pa.large_string())

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchflow.llm.arrays import slices, whole
+from matchflow.llm.arrays import packed_rows, slices
 from matchflow.llm.random_indexing import context_vectors, pool_texts
-from matchflow.llm.training import adam_steps, labelled_sample, score_column, sigmoid
+from matchflow.llm.training import adam_steps, collect_vectors, labelled_sample, score_column, sigmoid
 
 # Losing a good document costs more than keeping a doubtful one, so the line lies below one half.
 GOOD_FROM = 0.3
@@ -86,22 +86,21 @@ def fit_quality_model(
         for batch in batches:
             for run in slices(batch["text"]):
                 pooled, _ = pool_texts(batch["text"][run], vectors)
-                features = pa.array(list(pooled.astype(np.float32)), pa.list_(pa.float32()))
+                features = packed_rows(pooled.astype(np.float32))
                 yield batch[run].select(["order", "label"]).append_column("features", features)
 
     sample = labelled_sample(docs, labels, label, most_labelled)
     sample = sample.selectExpr("xxhash64(doc_id) AS order", "label", "text")
-    sample = sample.mapInArrow(pool, "order long, label int, features array<float>").toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("order", "ascending")])
-    truths = sample["label"].to_numpy()
+    sample = collect_vectors(sample.mapInArrow(pool, "order long, label int, features binary"), "features")
+    by_class = np.lexsort((sample["order"], sample["label"]))
+    features, truths = sample["features"], sample["label"][by_class]
     if len(np.unique(truths)) < 2:
         return QualityModel(vectors, None, 1.0, float(truths.min(initial=1)))
 
-    features = whole(sample["features"]).flatten().to_numpy().reshape(len(truths), -1)
     place_in_class = np.arange(len(truths)) - truths * np.count_nonzero(truths == 0)
     calibrates = place_in_class % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
-    network = Network.fit(features[~calibrates], truths[~calibrates], hidden)
-    temperature = fit_temperature(network.logits(features[calibrates]), truths[calibrates])
+    network = Network.fit(features[by_class[~calibrates]], truths[~calibrates], hidden)
+    temperature = fit_temperature(network.logits(features[by_class[calibrates]]), truths[calibrates])
     return QualityModel(vectors, network, temperature, float(truths.mean()))
 
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matchflow.functions.columns import totals
-from matchflow.llm.arrays import owners_of, slices
+from matchflow.llm.arrays import owners_of, packed_rows, slices
+from matchflow.llm.training import collect_vectors
 from matchflow.llm.words import Words, mix, split_words
 
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()-")
@@ -41,7 +42,8 @@ _KIND_BITS = _kind_bits()
 def context_vectors(docs: DataFrame, slots: int = 1 << 15, width: int = 48, reach: int = 2) -> np.ndarray:
     """The unit context vector of every shape and word slot, from all neighbours within `reach` in all texts.
 
-    Each task adds up its own table, and Spark adds those up by slot. Only the final table is collected.
+    Each task adds up its own table, and Spark adds those up by slot. Only the final table is collected,
+    already scaled and in single precision.
     """
     rows, names = _SHAPES + slots, [f"x{place}" for place in range(width)]
     draws = mix(np.arange(rows * _NONZEROS, dtype=np.uint64)).reshape(_NONZEROS, rows)
@@ -59,11 +61,18 @@ def context_vectors(docs: DataFrame, slots: int = 1 << 15, width: int = 48, reac
         used = np.flatnonzero(tallies.reshape(rows, -1).any(axis=1))
         yield pa.record_batch([used, *(plus[:, used] - minus[:, used])], names=["slot", *names])
 
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.column_stack([batch[name].to_numpy() for name in names])
+            units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+            yield batch.select(["slot"]).append_column("unit", packed_rows(units.astype(np.float32)))
+
     partial = docs.select("text").mapInArrow(accumulate, ", ".join(f"{name} long" for name in ["slot", *names]))
-    summed = partial.groupBy("slot").agg(*totals(*names)).toArrow()
-    vectors = np.zeros((rows, width))
-    vectors[summed["slot"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in names])
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+    summed = partial.groupBy("slot").agg(*totals(*names))
+    used = collect_vectors(summed.mapInArrow(scale, "slot long, unit binary"), "unit")
+    vectors = np.zeros((rows, width), np.float32)
+    vectors[used["slot"]] = used["unit"].reshape(-1, width)
+    return vectors
 
 
 def pool_texts(texts: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

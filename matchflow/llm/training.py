@@ -34,6 +34,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def collect_vectors(rows: DataFrame, vector: str) -> dict[str, np.ndarray]:
+    """The columns of a bounded table of numbers. `vector` holds packed single-precision ones, and becomes a matrix.
+
+    Arrow's allocator would keep several times the table's size for the life of the process, so it is told to let go.
+    """
+    table = rows.toArrow()
+    columns = {name: np.array(table[name]) for name in table.column_names if name != vector}
+    packed = b"".join(item.as_buffer() for item in table[vector])
+    columns[vector] = np.frombuffer(packed, np.float32).reshape(len(table), -1 if packed else 0)
+    del table
+    pa.default_memory_pool().release_unused()
+    return columns
+
+
 def score_column(score: Callable[[pa.Array], np.ndarray]) -> Column:
     """`score` applied to every `text`, a few megabytes at a time."""
 
