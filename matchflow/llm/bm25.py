@@ -1,57 +1,181 @@
-"""A BM25 inverted index over one shard of a corpus."""
+"""Exact BM25 search over a corpus: each shard has an inverted index, and the best hits of all shards are merged."""
 
 from __future__ import annotations
 
+import io
+import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
-from matchflow.llm.arrays import offsets_of, ranges
+from matchflow.llm.arrays import offsets_of, owners_of, ranges
 
 # The customary BM25 constants: how soon repeats of a term stop counting, and how much length is discounted.
 K1, B = 1.2, 0.75
 
+# Sums of multiples of this are exact in any order, so that copies tie whichever shards they are in.
+_WEIGHT_STEP = 2.0**-28
+_QUERIES_AT_ONCE = 64
+# About so many cells of a matrix product take the time of one step through a list of postings.
+_CELLS_PER_POSTING = 200
+_MOST_CELLS_STORED_PER_POSTING = 32
+_MERGES_AT_ONCE = 16
+
 
 class CorpusSize(NamedTuple):
     documents: int
     mean_length: float
 
 
+class Queries(NamedTuple):
+    """Query `i` is the distinct `terms` at `places[offsets[i] : offsets[i + 1]]`."""
+
+    terms: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, term_lists: list[np.ndarray]) -> Queries:
+        terms, places = np.unique(np.concatenate(term_lists), return_inverse=True)
+        return cls(terms, places.astype(np.int32), offsets_of([len(own) for own in term_lists]))
+
+
 class ShardIndex:
-    """The postings of a shard, by term and by document, with their BM25 weights.
+    """The postings of a shard, by term.
 
     `postings` are the documents, terms and counts, in order of document. `lengths` are in the unit of the
-    corpus's mean, and `frequencies` say how many documents of the whole corpus hold each term.
+    corpus's mean, and `frequencies` say how many documents of the whole corpus hold each term. The ascending
+    `keys` name the terms alike in all shards.
     """
 
     def __init__(
-        self, postings: tuple[np.ndarray, ...], lengths: np.ndarray, frequencies: np.ndarray, corpus: CorpusSize
+        self,
+        postings: tuple[np.ndarray, ...],
+        lengths: np.ndarray,
+        frequencies: np.ndarray,
+        corpus: CorpusSize,
+        keys: np.ndarray,
     ) -> None:
-        # A term that only one document of the shard holds leads to no neighbour.
-        is_shared = (np.bincount(postings[1]) > 1)[postings[1]]
-        docs, terms, counts = (column[is_shared] for column in postings)
-        rarity = np.log1p(np.maximum(corpus.documents - frequencies + 0.5, 0.5) / (frequencies + 0.5))
-        damping = K1 * (1 - B + B * lengths / max(corpus.mean_length, 1))
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + damping[docs])
-
-        self._doc_offsets = offsets_of(np.bincount(docs, minlength=len(lengths)))
-        self._doc_terms, self._doc_weights = terms, weights
+        # A term that only one document of the corpus holds leads to no neighbour.
+        is_shared = frequencies > 1
+        docs, terms, counts = (column[is_shared[postings[1]]] for column in postings)
         by_term = np.sort((terms << 32) | np.arange(len(terms))) & 0xFFFFFFFF
-        self._list_sizes = np.bincount(terms)
-        self._list_offsets = offsets_of(self._list_sizes)
-        self._list_docs, self._list_weights = docs[by_term], weights[by_term]
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the query made of the seed's weightiest terms."""
-        own = slice(self._doc_offsets[seed], self._doc_offsets[seed + 1])
-        query = self._doc_terms[own][np.argsort(-self._doc_weights[own], kind="stable")[:query_terms]]
-        hits = ranges(self._list_offsets[query], self._list_sizes[query])
-        return np.bincount(self._list_docs[hits], self._list_weights[hits], len(self._doc_offsets) - 1)
-
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> Iterator[int]:
-        """The unused documents, best first. Those that share no term of the query come last, in their order."""
-        scores = np.where(unused, self.scores(seed, query_terms), -1.0)
-        while scores[best := int(scores.argmax())] >= 0:
-            scores[best] = -1.0
-            yield best
+        self._keys, self._frequencies = keys[is_shared], _narrow(frequencies[is_shared])
+        self._list_sizes = _narrow(np.bincount(terms, minlength=len(keys))[is_shared])
+        self._list_docs, self._list_counts = _narrow(docs[by_term]), _narrow(counts[by_term])
+        self._damping = K1 * (1 - B + B * lengths / max(corpus.mean_length, 1))
+        self._documents = corpus.documents
+
+    def to_bytes(self) -> bytes:
+        np.savez(stored := io.BytesIO(), **vars(self))
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> ShardIndex:
+        index = cls.__new__(cls)
+        vars(index).update(np.load(io.BytesIO(stored)))
+        return index
+
+    def terms(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """The keys of all shared terms of each document in the mask."""
+        entries = np.flatnonzero(chosen.take(self._list_docs))
+        keys = self._keys[np.searchsorted(offsets_of(self._list_sizes), entries, "right") - 1]
+        docs = self._list_docs[entries]
+        ends = np.cumsum(np.bincount(docs, minlength=len(chosen))[chosen])
+        return np.split(keys[np.argsort(docs, kind="stable")], ends)[:-1]
+
+    def scores(self, queries: Queries, unused: np.ndarray) -> Iterator[np.ndarray]:
+        """The score of every unused document: a row for each query, a few rows at a time.
+
+        Terms that many queries and documents hold are added by a matrix product, the others through their lists.
+        """
+        height, width = len(queries.offsets) - 1, int(unused.sum())
+        terms, docs, weights = self._postings(queries.terms, unused)
+        sizes = np.bincount(terms, minlength=len(queries.terms))
+        starts = offsets_of(sizes)
+        is_common = sizes * np.bincount(queries.places) * _CELLS_PER_POSTING > height * width
+        is_common &= sizes * _MOST_CELLS_STORED_PER_POSTING > width
+        slots, in_matrix = np.cumsum(is_common) - 1, is_common[terms]
+        matrix = np.zeros((is_common.sum(), width))
+        matrix[slots[terms[in_matrix]], docs[in_matrix]] = weights[in_matrix]
+        sizes[is_common] = 0
+
+        for first in range(0, height, _QUERIES_AT_ONCE):
+            bounds = queries.offsets[first : first + _QUERIES_AT_ONCE + 1]
+            rows, asked = owners_of(np.diff(bounds)), queries.places[bounds[0] : bounds[-1]].astype(np.intp)
+            common, listed = np.flatnonzero(is_common[asked]), np.flatnonzero(sizes[asked] > 0)
+            holds = np.zeros((len(bounds) - 1, len(matrix)))
+            holds[rows[common], slots[asked[common]]] = 1
+            scores = holds @ matrix
+            lengths = sizes[asked[listed]]
+            hits = ranges(starts[asked[listed]], lengths)
+            np.add.at(scores.reshape(-1), np.repeat(rows[listed] * width, lengths) + docs[hits], weights[hits])
+            yield scores
+
+    def _postings(self, keys: np.ndarray, unused: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings in order of term: their places among the `keys` and among the unused, and their weights."""
+        own = np.searchsorted(self._keys, keys)
+        found = np.flatnonzero(own < len(self._keys))
+        found = found[self._keys[own[found]] == keys[found]]
+        own = own[found]
+        entries = ranges(offsets_of(self._list_sizes)[own], self._list_sizes[own])
+        live = np.flatnonzero(unused.take(self._list_docs[entries]))
+        lists, entries = owners_of(self._list_sizes[own])[live], entries[live]
+        docs, counts = self._list_docs[entries].astype(np.intp), self._list_counts[entries]
+        held = self._frequencies[own].astype(float)
+        rarity = np.log1p(np.maximum(self._documents - held + 0.5, 0.5) / (held + 0.5))
+        weights = rarity[lists] * counts * (K1 + 1) / (counts + self._damping[docs])
+        return found[lists], (np.cumsum(unused) - 1)[docs], np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+
+
+class CorpusIndex:
+    """All `shards`, as pairs of a block and its index. `numbers` gives each block's documents their corpus numbers."""
+
+    def __init__(self, shards: RDD, numbers: dict[int, np.ndarray]) -> None:
+        shared = shards.context.broadcast(numbers)
+        self._shards = shards.map(lambda shard: (shared.value[shard[0]], shard[1]))
+
+    def neighbours(self, seeds: list[int], unused: np.ndarray, depth: int) -> np.ndarray:
+        """For each seed, the corpus's best `depth` unused documents in order. Ties go to the smaller number."""
+        request = self._shards.context.broadcast((self._queries(seeds), np.packbits(unused)))
+        no_hits = np.empty((len(seeds), 0), np.int64)
+
+        def search(shards: Iterator[tuple[np.ndarray, ShardIndex]]) -> Iterator[np.ndarray]:
+            queries, is_unused = request.value[0], np.unpackbits(request.value[1]).view(bool)
+            yield no_hits
+            for numbers, index in shards:
+                if (live := is_unused[numbers]).any():
+                    yield np.vstack([_best(depth, _hits(rows, numbers[live])) for rows in index.scores(queries, live)])
+
+        levels = max(math.ceil(math.log(self._shards.getNumPartitions(), _MERGES_AT_ONCE)), 1)
+        try:
+            hits = self._shards.mapPartitions(search).treeReduce(partial(_best, depth), levels)
+        finally:
+            request.destroy()
+        return np.sort(hits) & 0xFFFFFFFF
+
+    def _queries(self, seeds: list[int]) -> Queries:
+        def terms(shard: tuple[np.ndarray, ShardIndex]) -> Iterator[tuple[int, np.ndarray]]:
+            numbers, index = shard
+            is_seed = np.isin(numbers, seeds)
+            return zip(numbers[is_seed].tolist(), index.terms(is_seed))
+
+        found = self._shards.flatMap(terms).collectAsMap()
+        return Queries.of([found[seed] for seed in seeds])
+
+
+def _hits(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Single-precision scores and document numbers as one integer each, of which the least is the best."""
+    return numbers - (scores.astype(np.float32).view(np.int32).astype(np.int64) << 32)
+
+
+def _best(depth: int, *hits: np.ndarray) -> np.ndarray:
+    merged = np.hstack(hits)
+    return np.partition(merged, depth)[:, :depth].copy() if merged.shape[1] > depth else merged
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

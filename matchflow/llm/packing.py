@@ -1,9 +1,9 @@
 """Packing documents into training sequences so that each sequence holds lexically related texts.
 
 Every block of documents is one shard with its own BM25 inverted index; document frequencies and the mean
-length are those of the whole corpus. A seed document opens a sequence, the index returns its best unused
-neighbours, and they fill the window in that order. The neighbour that overflows is cut, and its rest seeds
-the next sequence, so only the last sequence of a shard needs padding.
+length are those of the whole corpus. A seed document opens a sequence, all shards are searched for its best
+unused neighbours, and they fill the window in that order. The neighbour that overflows is cut, and its rest
+seeds the next sequence, so only the last sequence of such a chain needs padding.
 
 A byte-level BPE never merges across the start of white space, or from a letter into punctuation. Each distinct
 word of the corpus is therefore tokenised once, by the bucket that also adds up its document frequency.
@@ -12,13 +12,13 @@ word of the corpus is therefore tokenised once, by the bucket that also adds up
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ from matchflow.llm.arrays import (
     whole,
 )
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
-from matchflow.llm.bm25 import CorpusSize, ShardIndex
+from matchflow.llm.bm25 import CorpusIndex, CorpusSize, ShardIndex
+from matchflow.llm.chains import chain_documents
+from matchflow.llm.staging import staged_steps
 from matchflow.llm.words import hash_strings, readable, terms_of
 
 _QUESTION = pa.schema({"word": pa.large_string(), "documents": pa.int32()})
@@ -54,30 +56,35 @@ def pack_by_retrieval(
     tokenizer_file: str,
     window: int = 1024,
     end_id: int = 0,
-    query_terms: int = 32,
     shard_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Tokenise each `text`, close it with `end_id`, and lay all tokens out in sequences of `window`.
 
     Returns one row per piece of a document: `doc_id`, its `start` and `length` among the document's
     `doc_tokens`, the `sequence_id` and `offset` where it lies, and its `token_bytes`, which are little-endian
-    unsigned 32-bit ids. A seed's query is its `query_terms` weightiest terms; ties go to the smaller
+    unsigned 32-bit ids. A seed's query is all its terms, scored against the whole corpus; ties go to the smaller
     `doc_id`. `tokenizer_file` is a byte-level BPE in the format of `tokenizers`, read where the job is submitted.
 
     Every row is packed, also one that is repeated or has a null id. A null or empty text is just `end_id`,
     and a long one runs over as many sequences as it needs.
+
+    The search runs during the call, and its work grows with the square of the corpus. The submitting process
+    holds each document's id, token count and place, but no text.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     tokenizer = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
     rows = docs.select("doc_id", readable("text").alias("text"))
-    blocks = Blocks(rows, shard_bytes)
+    blocks = Blocks(rows, shard_bytes, compress=True)
     corpus = CorpusSize(blocks.documents, blocks.text_bytes / max(blocks.documents, 1))
 
     answers = blocks.answer(blocks.ask(_report_words, _QUESTION), partial(_encode_words, tokenizer), _ANSWER)
-    packer = _ShardPacker(corpus, window, end_id, query_terms)
+    id_type = dict(rows.dtypes)["doc_id"]
+    indexed = f"block int, doc_ids array<{id_type}>, doc_tokens array<long>, postings binary"
+    places = _place_documents(blocks.apply(partial(_index_shard, corpus), indexed, answers), window)
+    packer = _ShardPacker(docs.sparkSession.sparkContext.broadcast(places), window, end_id)
     numbers = ", ".join(f"{name} long" for name in _PIECE_NUMBERS)
-    return blocks.apply(packer.pack, f"doc_id {dict(rows.dtypes)['doc_id']}, {numbers}, token_bytes binary", answers)
+    return blocks.apply(packer.pack, f"doc_id {id_type}, {numbers}, token_bytes binary", answers)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -162,40 +169,54 @@ def _encode_words(tokenizer: Broadcast, questions: pa.Table) -> list:
     return [binaries(ids.values.to_numpy(), ids.offsets.to_numpy()).take(places), documents[terms]]
 
 
+def _index_shard(corpus: CorpusSize, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """One row with the shard's index, and the ids and token counts of its documents."""
+    shard = _ShardWords(docs["text"])
+    frequencies = answers["documents"].to_numpy()[shard.is_first_spelling]
+    keys = hash_strings(terms_of(shard.vocabulary.filter(shard.is_first_spelling)))
+    index = ShardIndex(shard.postings, shard.text_bytes, frequencies, corpus, keys)
+    word_tokens = pc.binary_length(answers["ids"]).to_numpy() // 4
+    doc_tokens = np.diff(offsets_of(word_tokens[shard.places])[shard.offsets]) + 1
+    lists = [pa.ListArray.from_arrays([0, len(docs)], own) for own in (whole(docs["doc_id"]), pa.array(doc_tokens))]
+    columns = [docs["block"][:1], *lists, pa.array([index.to_bytes()])]
+    return pa.table(columns, names=["block", "doc_ids", "doc_tokens", "postings"])
+
+
+def _place_documents(shards: DataFrame, window: int) -> dict[int, np.ndarray]:
+    """For each block, the chain of each document and its place there."""
+    spark = shards.sparkSession
+    with staged_steps(spark) as stage:
+        shards = stage(shards)
+        listed = shards.drop("postings").toArrow().sort_by("block")
+        if not len(listed):
+            return {}
+        by_id = pc.sort_indices(pc.list_flatten(listed["doc_ids"])).to_numpy()
+        ends = np.cumsum(pc.list_value_length(listed["doc_ids"]).to_numpy())
+        numbers = dict(zip(listed["block"].to_pylist(), np.split(inverse_of(by_id), ends)))
+        stored = shards.select("block", "postings").coalesce(spark.sparkContext.defaultParallelism)
+        index = CorpusIndex(stored.rdd.mapValues(ShardIndex.from_bytes), numbers)
+        places = chain_documents(index, pc.list_flatten(listed["doc_tokens"]).to_numpy()[by_id], window)
+    return {block: places[own] for block, own in numbers.items()}
+
+
 @dataclass(frozen=True)
 class _ShardPacker:
-    corpus: CorpusSize
+    places: Broadcast
     window: int
     end_id: int
-    query_terms: int
 
     def pack(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _ShardWords(docs["text"])
-        frequencies = answers["documents"].to_numpy()[shard.is_first_spelling].astype(float)
-        index = ShardIndex(shard.postings, shard.text_bytes, frequencies, self.corpus)
-
         data, word_bounds = flat_bytes(answers["ids"].take(shard.places))
         text_bounds = word_bounds[shard.offsets] // 4
         ids = np.insert(data.view("<u4"), text_bounds[1:], self.end_id)
         doc_tokens = np.diff(text_bounds) + 1
 
-        doc, start, length, sequence, offset = np.array(list(self._fill(index, doc_tokens.tolist()))).T
-        numbers = (start, length, doc_tokens[doc], (docs["block"][0].as_py() << 32) + sequence, offset)
-        tokens = binaries(ids[ranges(offsets_of(doc_tokens)[doc] + start, length)], offsets_of(length))
-        columns = [docs["doc_id"].take(doc), *numbers, tokens.cast(pa.binary())]
+        chain, before = self.places.value[docs["block"][0].as_py()].T
+        first, last = before // self.window, (before + doc_tokens - 1) // self.window
+        doc, sequence = owners_of(last - first + 1), ranges(first, last - first + 1)
+        begin = np.maximum(before[doc], sequence * self.window)
+        length = np.minimum((before + doc_tokens)[doc], (sequence + 1) * self.window) - begin
+        numbers = (begin - before[doc], length, doc_tokens[doc], (chain[doc] << 32) + sequence, begin % self.window)
+        columns = [docs["doc_id"].take(doc), *numbers, binaries(ids, offsets_of(length)).cast(pa.binary())]
         return pa.table(columns, names=["doc_id", *_PIECE_NUMBERS, "token_bytes"])
-
-    def _fill(self, index: ShardIndex, doc_tokens: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
-        """The shard's pieces in order: document, start, length, sequence and offset."""
-        unused = np.ones(len(doc_tokens), bool)
-        neighbours, written = iter([0]), 0
-        for _ in doc_tokens:
-            doc, start = next(neighbours), 0
-            unused[doc] = False
-            while start < doc_tokens[doc]:
-                sequence, offset = divmod(written, self.window)
-                length = min(doc_tokens[doc] - start, self.window - offset)
-                yield doc, start, length, sequence, offset
-                start, written = start + length, written + length
-            if offset == 0:
-                neighbours = index.neighbours(doc, unused, self.query_terms)

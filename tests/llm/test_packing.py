@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from matchflow.llm.arrays import count_pairs
-from matchflow.llm.bm25 import CorpusSize, ShardIndex
+from matchflow.llm.bm25 import CorpusIndex, CorpusSize, Queries, ShardIndex
 from matchflow.llm.datasets import BYTE_BPE_FILE, tokenizer_file
 from matchflow.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.builders import frame
@@ -53,13 +53,48 @@ def test_sequences_keep_to_one_topic(spark):
     assert topic_counts[1] > 0.9 * topic_counts.total()
 
 
-def test_scores_are_bm25_with_the_corpus_s_frequencies():
+def test_scores_are_bm25_with_the_corpus_s_frequencies(spark):
     postings = count_pairs(np.array([0, 0, 1, 1, 2, 3]), np.array([0, 1, 0, 0, 1, 2]))
-    index = ShardIndex(postings, np.array([2, 2, 1, 1]), np.array([10.0, 500.0, 1.0]), CorpusSize(1000, 2))
+    keys = np.arange(3)
+    index = ShardIndex(postings, np.array([2, 2, 1, 1]), np.array([10.0, 500.0, 1.0]), CorpusSize(1000, 2), keys)
     rarities = [math.log(1 + (1000 - held + 0.5) / (held + 0.5)) for held in (10, 500)]
     expected = [rarities[0] * 2 * 2.2 / (2 + 1.2), rarities[1] * 2.2 / (1 + 1.2 * 0.625), 0]
-    assert index.scores(0, 32)[1:] == pytest.approx(expected)
-    assert list(index.neighbours(0, np.array([False, False, True, True]), 32)) == [2, 3]
+    is_seed = np.arange(4) == 0
+    assert next(index.scores(Queries.of(index.terms(is_seed)), ~is_seed))[0] == pytest.approx(expected)
+    corpus = CorpusIndex(spark.sparkContext.parallelize([(0, index)], 2), {0: np.arange(4)})
+    assert corpus.neighbours([0], np.array([False, False, True, True]), 4).tolist() == [[2, 3]]
+
+
+def order_of(spark, texts, window, **options):
+    packed = pack_by_retrieval(documents(spark, texts), tokenizer_file(BYTE_BPE_FILE), window, **options)
+    return sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+
+
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark):
+    rng = random.Random(11)
+    words = [first + second for first in "bcdfghjklm" for second in "aeiouy"]
+    texts = [" ".join(rng.choices(words, range(1, 61), k=rng.randint(2, 20))) for _ in range(150)]
+    counts, mean = [Counter(text.split()) for text in texts], sum(map(len, texts)) / len(texts)
+    held = Counter(term for own in counts for term in own)
+    rarity = {term: math.log(1 + (len(texts) - held[term] + 0.5) / (held[term] + 0.5)) for term in held}
+
+    def score(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * len(texts[doc]) / mean)
+        return sum(rarity[term] * counts[doc][term] * 2.2 / (counts[doc][term] + damping) for term in counts[seed])
+
+    seed, unused = 0, set(range(1, len(texts)))
+    for piece in order_of(spark, texts, 256, shard_bytes=700)[1:]:
+        if piece.start == 0:
+            assert score(seed, piece.doc_id) == pytest.approx(max(score(seed, doc) for doc in unused))
+            unused.remove(piece.doc_id)
+        if piece.offset == 0:
+            seed = piece.doc_id
+    assert not unused
+
+
+def test_a_seed_whose_hits_run_out_gets_its_next_best(spark):
+    pieces = order_of(spark, ["red fox", "blue whale"] * 150, 4096, shard_bytes=2000)
+    assert [piece.doc_id for piece in pieces] == [*range(0, 300, 2), *range(1, 300, 2)]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
