@@ -97,6 +97,12 @@ def test_a_seed_whose_hits_run_out_gets_its_next_best(spark):
     assert [piece.doc_id for piece in pieces] == [*range(0, 300, 2), *range(1, 300, 2)]
 
 
+def test_the_lightest_term_of_a_long_seed_still_finds_a_neighbour(spark):
+    weighty = " ".join(first + second for first in "bcdfghjklm" for second in "aeiouy")
+    pieces = order_of(spark, [f"{weighty} {weighty} light", "unrelated", "light", weighty], 1024)
+    assert [piece.doc_id for piece in pieces] == [0, 3, 2, 1]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a", 7, 7)] * 2 + [(None, None, None, None)]
     docs = frame(spark, "doc_id long, text string, block int, offset int", rows)
