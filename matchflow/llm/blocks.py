@@ -168,6 +168,19 @@ class Blocks:
         informed = buckets.cogroup(self._grouped(facts, "bucket"))
         return Messages(informed.applyInArrow(lambda inbox, known: reply(inbox, known), _MESSAGE), form)
 
+    def sift(self, questions: Messages, function: Callable[[pa.Table], np.ndarray]) -> Messages:
+        """Send each block back those of its questions that `function` marks among all that a bucket got."""
+        form = questions.form
+
+        def reply(inbox: pa.Table) -> pa.Table:
+            asked = form.unpack(inbox)
+            is_kept = function(asked)
+            sizes = np.diff(offsets_of(is_kept)[offsets_of(inbox["size"].to_numpy())])
+            addresses = (inbox[name].to_numpy()[sizes > 0] for name in ("block", "bucket"))
+            return form.pack(asked.filter(is_kept).columns, *addresses, sizes[sizes > 0])
+
+        return Messages(self._grouped(questions.rows, "bucket").applyInArrow(reply, _MESSAGE), form)
+
     def count_keys(self, function: Callable[..., KeyCounts], tag_type: pa.DataType, *answers: Messages) -> Messages:
         """The `total` over all blocks of each key that `function` reports.
 

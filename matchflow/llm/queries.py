@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.llm.collocations import rank_collocations
 from matchflow.llm.datasets import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_corpus_table, tokenizer_file, training_labels
 from matchflow.llm.html_text import extract_main_text
 from matchflow.llm.jaccard import near_duplicate_groups
 from matchflow.llm.packing import pack_by_retrieval
+from matchflow.llm.phrase_counts import frequent_phrases
 from matchflow.llm.piece_models import PieceModel
 from matchflow.llm.quality_model import GOOD_FROM, fit_quality_model, score_quality
 from matchflow.llm.quality_rules import BASE_RULES, apply_quality_rules
 from matchflow.llm.sentence_pieces import decode_pieces, encode_pieces
 from matchflow.llm.substrings import remove_repeated_passages
+from matchflow.llm.token_counts import count_tokens
 from matchflow.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
 from matchflow.llm.training import is_held_out
 from matchflow.llm.vector_search import quantised, top_k_inner_products
@@ -82,6 +85,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more.
+
+    `a`, `l` and `r` count the phrase and the two sides of its weakest cut, and `n` the language's words.
+    """
+    phrases = frequent_phrases(read_corpus_table(spark, data_dir, "documents"), least_count=100, most_words=5)
+    counts = ("count AS a", "head_count AS l", "tail_count AS r", "word_count AS n")
+    return rank_collocations(phrases, top=2000).selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it overflows a sequence of 1,024."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counts = count_tokens(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 

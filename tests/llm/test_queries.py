@@ -16,6 +16,7 @@ DEFINED = {
     "near_duplicate_components": queries.near_duplicate_components,
     "repeated_passage_removal": queries.repeated_passage_removal,
     "nearest_embeddings": queries.nearest_embeddings,
+    "top_collocations": queries.top_collocations,
 }
 OTHERS = (
     queries.packed_pieces,
@@ -23,6 +24,7 @@ OTHERS = (
     queries.page_main_texts,
     queries.toxicity_scores,
     queries.quality_scores,
+    queries.document_token_counts,
 )
 
 
