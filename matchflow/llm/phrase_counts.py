@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.columns import totals
 from matchflow.llm.arrays import binaries, distinct, flat_bytes, offsets_of, ranges, sort_hashes, whole
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
 from matchflow.llm.staging import staged_steps
@@ -37,6 +36,7 @@ _FOLDING = bytes.maketrans(
 )
 # The top half of a fingerprint picks the bucket, so only its lower half travels. `start` and `words` are the pointer.
 _SIGHTING = pa.schema({"fingerprint": pa.uint32(), "count": pa.int32(), "start": pa.int32(), "words": pa.uint8()})
+_SPELLING = pa.schema({"lang": pa.large_string(), "phrase": pa.large_string(), "count": pa.int32()})
 
 
 def frequent_phrases(
@@ -63,8 +63,9 @@ def frequent_phrases(
     def count(lengths: Sequence[int]) -> DataFrame:
         sightings = blocks.ask(partial(_sight_ngrams, lengths), _SIGHTING)
         pointers = blocks.sift(sightings, partial(_may_be_frequent, least_count))
-        spelt = blocks.apply(partial(_spell, 1 in lengths), "lang string, phrase string, count long", pointers)
-        return spelt.groupBy("lang", "phrase").agg(*totals("count")).where(F.col("count") >= least_count)
+        spellings = blocks.ask(partial(_spell, 1 in lengths), _SPELLING, pointers)
+        verified = partial(_count_spellings, least_count)
+        return blocks.gather(spellings, verified, "lang string, phrase string, count long").drop("bucket")
 
     with staged_steps(docs.sparkSession) as stage:
         parts = [stage(count(range(first + 1, most_words + 1, passes))) for first in range(min(passes, most_words))]
@@ -115,15 +116,22 @@ def _may_be_frequent(least_count: int, sightings: pa.Table) -> np.ndarray:
     return np.bincount(groups, sightings["count"].to_numpy())[groups] >= least_count
 
 
-def _spell(with_word_counts: bool, docs: pa.Table, sightings: pa.Table) -> pa.Table:
+def _spell(with_word_counts: bool, docs: pa.Table, sightings: pa.Table) -> tuple[np.ndarray, list]:
     """The phrases that the sightings point to, and on request the empty phrase of each language."""
     block = _BlockWords(docs)
-    starts, sizes = (sightings[name].to_numpy().astype(np.int64) for name in ("start", "words"))
-    word_lists = pa.LargeListArray.from_arrays(offsets_of(sizes), block.words.take(ranges(starts, sizes)))
-    phrases = pc.binary_join(word_lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
-    columns = [block.langs.take(block.lang_of[starts]), phrases, sightings["count"].cast(pa.int64())]
-    spelt = pa.table(columns, names=["lang", "phrase", "count"])
-    if not with_word_counts:
-        return spelt
-    word_counts = np.bincount(block.lang_of, minlength=len(block.langs))
-    return pa.concat_tables([spelt, pa.table([block.langs, [""] * len(block.langs), word_counts], schema=spelt.schema)])
+    starts, sizes, counts = (sightings[name].to_numpy().astype(np.int64) for name in ("start", "words", "count"))
+    lang_of, words = block.lang_of[starts], block.words.take(ranges(starts, sizes))
+    if with_word_counts:
+        word_counts = np.bincount(block.lang_of)
+        lang_of, counts = np.append(lang_of, np.arange(len(word_counts))), np.append(counts, word_counts)
+        sizes = np.append(sizes, np.zeros_like(word_counts))
+    phrases = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(sizes), words), pa.scalar(" ", words.type))
+    routes, order = sort_hashes(hash_strings(phrases))
+    return routes, [block.langs.take(lang_of[order]), phrases.take(order), counts[order]]
+
+
+def _count_spellings(least_count: int, spellings: pa.Table) -> pa.Table:
+    counted = spellings.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+    frequent = counted.filter(pc.greater_equal(counted["count_sum"], least_count))
+    texts = [frequent[name].cast(pa.string()) for name in ("lang", "phrase")]
+    return pa.table([*texts, frequent["count_sum"]], names=["lang", "phrase", "count"])
