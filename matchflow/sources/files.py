@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from matchflow.session import scratch_path
+from matchflow.session import shared_folder
 
 
 class Folder:
-    """A folder of small text files."""
+    """A folder, for the little that is done to files without Spark."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -28,10 +29,21 @@ class Folder:
         """The names in the folder, greatest first; if the path is a file, its own name."""
         if self._system.exists(self._path):
             # Unlike a plain listing, a glob comes sorted, so only the names asked for leave the JVM.
-            literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
-            statuses = self._system.globStatus(self._new_path(f"{literal_path}/*" if self.exists() else literal_path))
+            statuses = self._glob("/*" if self.exists() else "")
             yield from (statuses[place].getPath().getName() for place in reversed(range(len(statuses))))
 
+    def partitions(self, columns: Collection[str]) -> list[str]:
+        """The subfolders that a write partitioned by these columns has made; without columns, the empty name."""
+        found = self._glob("".join(f"/{column}=*" for column in columns)) or []
+        return ["/".join(status.getPath().toString().rsplit("/", len(columns))[1:]) for status in found]
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that is free."""
+        target = self._new_path(path)
+        self._system.mkdirs(self._system.makeQualified(target).getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"{self._path.toString()} could not be moved to {path}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:
@@ -52,6 +64,10 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(f"Another writer has already published {target.toString()}")
 
+    def _glob(self, pattern: str) -> JavaArray | None:
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        return self._system.globStatus(self._new_path(literal_path + pattern))
+
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan's rows out by `keys` if it would leave most cores idle; a large scan is left as it is.
@@ -68,6 +84,17 @@ def file_stream(reader: DataStreamReader, files_per_batch: int | None) -> DataSt
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Yield a new path that begins with `prefix`, and remove whatever is there when the block ends."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        area = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        area.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(area, True)
+
+
 @contextmanager
 def staging_area(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Yield a function that stores rows as Parquet in the shared folder and returns the stored copy.
@@ -75,15 +102,11 @@ def staging_area(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     It suits wide rows that are costly to compute and that several steps read a few columns of. The
     area is a new folder of its own, and is removed when the block ends.
     """
-    path = scratch_path(spark, "staging")
+    with temporary_folder(spark, f"{shared_folder(spark).rstrip('/')}/matchflow-staging") as path:
 
-    def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-        target = f"{path}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(target)
-        return spark.read.schema(rows.schema).parquet(target)
+        def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+            target = f"{path}/{uuid.uuid4().hex}"
+            rows.write.partitionBy(*partition_by).parquet(target)
+            return spark.read.schema(rows.schema).parquet(target)
 
-    try:
         yield stage
-    finally:
-        area = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        area.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(area, True)

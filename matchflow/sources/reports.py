@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from matchflow.functions.columns import named, quoted
-from matchflow.sources.files import Folder
+from matchflow.sources.files import Folder, temporary_folder
 
 logger = logging.getLogger(__name__)
 
@@ -26,8 +26,13 @@ _CSV_FORMAT = {
 
 
 def write_report(rows: DataFrame, folder: str) -> None:
-    """Replace the report in `folder`, which must hold nothing else. Null and NaN become an empty cell."""
-    for name in Folder(rows.sparkSession, folder).names():
+    """Replace the report in `folder`, which must hold nothing else. Null and NaN become an empty cell.
+
+    The new report is written beside the folder, and takes its place only once it is whole. So an export that fails
+    leaves the last report as it was. The one that is replaced moves to a numbered folder under `<folder>.earlier`.
+    """
+    spark, folder = rows.sparkSession, folder.rstrip("/")
+    for name in Folder(spark, folder).names():
         if not _PART_OF_A_REPORT.fullmatch(name):
             raise FileExistsError(f"{folder} holds {name}, which is not part of a report")
     cells = {
@@ -38,10 +43,38 @@ def write_report(rows: DataFrame, folder: str) -> None:
     }
     written = Observation()
     report = rows.select(*named(**cells)).observe(written, *named(rows="count(*)"))
-    report.write.mode("overwrite").options(**_CSV_FORMAT).csv(folder)
+    with temporary_folder(spark, f"{folder}.draft") as draft:
+        report.write.options(**_CSV_FORMAT).csv(draft)
+        _swap_in(spark, draft, folder)
     logger.info("Exported %d rows of %d columns to %s", written.get["rows"], len(cells), folder)
 
 
 def read_report(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A report's data lines. An empty cell is '' in a text column and null in any other."""
+    """A report's data lines. An empty cell is '' in a text column and null in any other.
+
+    If an export was killed in the instant between its two renames, the report that it had moved away is read.
+    """
+    folder = folder.rstrip("/")
+    if not Folder(spark, folder).exists() and (number := _last_number(spark, folder)):
+        folder = _earlier(folder, number)
     return spark.read.schema(schema).options(**_CSV_FORMAT, multiLine="true").csv(folder).fillna("")
+
+
+def _swap_in(spark: SparkSession, draft: str, folder: str) -> None:
+    retired = _earlier(folder, _last_number(spark, folder) + 1)
+    if replaces := Folder(spark, folder).exists():
+        Folder(spark, folder).move_to(retired)
+    try:
+        Folder(spark, draft).move_to(folder)
+    except BaseException:
+        if replaces:
+            Folder(spark, retired).move_to(folder)
+        raise
+
+
+def _earlier(folder: str, number: int) -> str:
+    return f"{folder}.earlier/{number:08d}"
+
+
+def _last_number(spark: SparkSession, folder: str) -> int:
+    return int(next(filter(str.isdigit, Folder(spark, f"{folder}.earlier").names()), 0))
