@@ -10,9 +10,10 @@ from matchflow.layers.bronze import current_matches
 from matchflow.layers.entries import PLAYING_ORDER, SCORE_STATE, latest_entries, rallies, scored_entries
 from matchflow.layers.results import outcomes
 from matchflow.layers.scoring import FLAGS, count_flags_by_match, decide_sets, read_scores, score_points, wins_match
-from matchflow.operators.joins import lookup_join
+from matchflow.operators.joins import KeyFilter
 from matchflow.schemas import GAME_KEY, POINT_KEY, SET_KEY
 from matchflow.settings import BEST_OF_FIVE, BEST_OF_THREE, DateWindow
+from matchflow.sources.tables import Table
 
 
 def set_results(points: DataFrame) -> DataFrame:
@@ -152,7 +153,13 @@ def win_rate_by_score(matches: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def points_in_window(matches: DataFrame, points: DataFrame, window: DateWindow) -> DataFrame:
-    """The stored point rows of the matches played in the window, with the day as `played_on`."""
-    played = outcomes(matches).where(window.contains("played_on")).selectExpr("id AS match_id", "played_on")
-    return lookup_join(points, played, ["match_id"])
+def points_in_window(matches: DataFrame, points: DataFrame | Table, window: DateWindow) -> DataFrame:
+    """The stored point rows of the matches played in the window, with the day as `played_on`.
+
+    Points carry no day, so the window reaches their scan through its matches' ids. In any Parquet, the ranges of
+    those ids skip row groups and pages; of a warehouse table, Spark does not even open the other partitions.
+    """
+    days = outcomes(matches).where(window.contains("played_on"))
+    played = KeyFilter(days.selectExpr("id AS match_id", "played_on"))
+    nearby = points.read_near(played.keys) if isinstance(points, Table) else points
+    return played.join(nearby.where(played.spans("match_id")), ["match_id"])

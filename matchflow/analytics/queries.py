@@ -10,7 +10,7 @@ from matchflow.analytics import careers, draws, matches, names, players, points,
 from matchflow.layers.bronze import stack_batches
 from matchflow.layers.summary import SUMMARY_KEY, summarise_by
 from matchflow.settings import FIXED_RUN, DateWindow
-from matchflow.sources.datasets import read_bronze, read_dataset, read_datasets
+from matchflow.sources.datasets import open_dataset, read_bronze, read_dataset, read_datasets
 
 SUMMER_SEASON = DateWindow(date(2024, 4, 1), date(2024, 9, 30))
 
@@ -62,7 +62,8 @@ def win_rate_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_date_window(spark: SparkSession, data_dir: str, window: DateWindow = SUMMER_SEASON) -> DataFrame:
     """The stored points of the matches played in a range of days."""
-    return points.points_in_window(*read_bronze(spark, data_dir), window)
+    stored = read_dataset(spark, data_dir, "bronze_matches"), open_dataset(spark, data_dir, "bronze_points")
+    return points.points_in_window(*stored, window)
 
 
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:

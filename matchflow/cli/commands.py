@@ -8,10 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from matchflow import schemas
+from matchflow.analytics.points import points_in_window
 from matchflow.catalog import named_queries
 from matchflow.cli.options import Command, Invocation
 from matchflow.plans import batches, database, history, ingest, maintenance, refine, refresh, star, summarise, upserts
+from matchflow.quality.audit import audit_silver_points
 from matchflow.settings import SettingsError
+from matchflow.sources.datasets import read_stored
 from matchflow.sources.feeds import ALL_FEEDS
 from matchflow.sources.warehouse import Warehouse
 from matchflow.streaming import loading, matches, monitoring, scores
@@ -19,9 +23,10 @@ from matchflow.streaming.runner import BatchMerge, run_stream
 
 COMMANDS: list[Command] = []
 
-_FEEDS = ("--warehouse", "--match-files", "--score-files", "--landed-as", "--run-time", "--strict")
+_LANDED = ("--match-files", "--score-files", "--landed-as", "--run-time", "--strict")
+_FEEDS = ("--warehouse", *_LANDED)
 _DAYS = ("--first-day", "--last-day")
-_SCHEMAS = ("--bronze-schema", "--silver-schema", "--summary-schema")
+_DATABASE = ("--connections", "--bronze-schema")
 _PACE = ("--every", "--files-per-batch")
 
 
@@ -87,6 +92,21 @@ def backfill(job: Invocation) -> None:
     refine.backfill_matches(job.warehouse, job.warehouse.bronze_matches.read(), job.window(settings), settings)
 
 
+@command("extract-days", "--warehouse", "--run-time", *_DAYS, "--output")
+def extract_days(job: Invocation) -> None:
+    """Give the bronze points of the matches of some days, by default yesterday's."""
+    stored = job.warehouse
+    _deliver(job, points_in_window(stored.bronze_matches.read(), stored.bronze_points, job.window(job.settings())))
+
+
+@command("audit", "--warehouse", "--silver-points", "--bronze-points", "--sets-to-win")
+def audit(job: Invocation) -> None:
+    """Compare any silver point table with its bronze source, and store the findings in the warehouse."""
+    inherited = read_stored(job.spark, job.options.silver_points, schemas.SILVER_POINT)
+    bronze = read_stored(job.spark, job.options.bronze_points, schemas.BRONZE_POINT)
+    audit_silver_points(job.warehouse, inherited, bronze, job.settings())
+
+
 @command("summarise", "--warehouse", "--run-time", "--sql")
 def summarise_all(job: Invocation) -> None:
     """Summarise the bronze matches, or a query over {matches}, by category and day."""
@@ -169,22 +189,53 @@ def from_parquet(job: Invocation) -> None:
     table.load(table.conform(job.spark.read.parquet(job.options.input)), append=job.options.append)
 
 
-@command("to-database", "--warehouse", "--table", "--append")
+@command("to-database", "--warehouse", "--table", "--append", "--connections")
 def to_database(job: Invocation) -> None:
     """Copy a warehouse table into the relational database."""
-    job.database_table().write(job.warehouse.table(job.options.table).read(), append=job.options.append)
+    job.database_counterpart().write(job.warehouse.table(job.options.table).read(), append=job.options.append)
 
 
-@command("from-database", "--warehouse", "--table", "--append", "--sql", "--split-by")
+@command("from-database", "--warehouse", "--table", "--append", "--connections", "--sql", "--split-by")
 def from_database(job: Invocation) -> None:
-    """Copy a database table, or the result of a query, into the warehouse."""
-    source, options = job.database_table(), job.options
-    rows = source.query(job.spark, options.sql or f"SELECT * FROM {source.full_name}", options.split_by)
+    """Copy a snapshot of a database table, or of the result of a query, into the warehouse."""
+    source, options = job.database_counterpart(), job.options
+    if options.sql and options.split_by:
+        raise SettingsError("The result of a query is split by its row numbers; --split-by is for whole tables")
+    if options.split_by:
+        rows = source.read(job.spark, options.split_by)
+    else:
+        rows = source.query(job.spark, options.sql or f"SELECT * FROM {source.full_name}")
     table = job.warehouse.table(options.table)
     table.load(table.conform(rows), append=options.append)
 
 
-@command("refine-database", *_SCHEMAS, "--run-time", "--append", "--sets-to-win", "--sql")
+@command("ingest-database", *_DATABASE, *_LANDED, "--append", *_DAYS)
+def ingest_into_database(job: Invocation) -> None:
+    """Load landed files straight into the database's bronze: all of them, or append some days, by default yesterday."""
+    layers, settings = job.database_layers(), job.settings()
+    if not settings.append and (job.options.first_day or job.options.last_day):
+        raise SettingsError("Days can only be appended; add --append")
+    window = job.window(settings) if settings.append else None
+    database.ingest_database(layers, job.read("match_files"), job.read("score_files"), settings, window)
+
+
+@command("load-players-database", *_DATABASE, "--players-table", "--player-files", "--landed-as", "--strict")
+def load_players_into_database(job: Invocation) -> None:
+    """Load landed player files straight into a flat table of the database."""
+    table = job.database_table(job.options.bronze_schema, job.options.players_table)
+    database.load_players_database(table, job.read("player_files"), job.settings())
+
+
+@command("catch-up-database", *_DATABASE, "--silver-schema", "--run-time", "--sets-to-win")
+def catch_up_in_database(job: Invocation) -> None:
+    """Refine only the ids that got new rows in the database's bronze tables; made to run daily."""
+    database.catch_up_database(job.spark, job.database_layers(), job.settings())
+
+
+@command(
+    "refine-database",
+    *(*_DATABASE, "--silver-schema", "--summary-schema", "--run-time", "--append", "--sets-to-win", "--sql"),
+)
 def refine_in_database(job: Invocation) -> None:
     """Refine and summarise the relational database's own bronze tables, in that database."""
     layers, settings = job.database_layers(), job.settings()
@@ -250,7 +301,10 @@ def query(job: Invocation) -> None:
     queries = named_queries()
     if job.options.name not in queries:
         raise SettingsError(f"There is no query {job.options.name!r}; choose from {', '.join(sorted(queries))}")
-    result = queries[job.options.name](job.spark, job.options.data_dir)
+    _deliver(job, queries[job.options.name](job.spark, job.options.data_dir))
+
+
+def _deliver(job: Invocation, result: DataFrame) -> None:
     if job.options.output:
         result.write.parquet(job.options.output)
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.plans.database import DatabaseLayers
 from matchflow.settings import BEST_OF_THREE, DateWindow, RunSettings
-from matchflow.sources import datasets, landing
+from matchflow.sources import datasets, landing, lines
 from matchflow.sources.database import DatabaseTable
 from matchflow.sources.warehouse import Warehouse
 
@@ -25,9 +25,9 @@ _OPTIONS = {
         for name in datasets.DATASET_SCHEMAS
     },
     "--landed-as": {
-        "choices": ("json", "bare-json", "parquet"),
+        "choices": ("json", "bare-json", "json-lines", "bare-json-lines", "parquet"),
         "default": "json",
-        "help": "JSON files with an envelope (default), without one, or a Parquet table of file bodies",
+        "help": "one body per file (default) or per line, `bare` if without an envelope; or a Parquet table of bodies",
     },
     "--run-time": {"type": datetime.fromisoformat, "help": "stamped on the stored rows; default: now"},
     "--append": {"action": "store_true", "help": "add to the tables instead of replacing them"},
@@ -39,7 +39,10 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
     "--table": {"required": True, "help": "warehouse table as layer/name; the database has it as layer.name"},
     "--sql": {"help": "query that selects the input rows"},
-    "--split-by": {"help": "integer column by which to read over several connections; default: the first"},
+    "--split-by": {"help": "read the live table by ranges of this integer column, instead of taking a snapshot"},
+    "--connections": {"type": int, "default": 8, "help": "most connections to the database at once; default: 8"},
+    "--players-table": {"default": "players", "help": "the database's table for the players; default: players"},
+    "--silver-points": {"required": True, "metavar": "PATH", "help": "the silver points: Parquet or a table's folder"},
     **{
         f"--{layer}-schema": {"default": usual, "help": f"the database's schema for {layer} tables; default: {usual}"}
         for layer, usual in (("bronze", "bronze"), ("silver", "silver"), ("summary", "gold"))
@@ -73,29 +76,40 @@ class Invocation:
     def read(self, dataset: str) -> DataFrame:
         path = getattr(self.options, dataset)
         if self._is_json(dataset):
-            return self._with_envelopes(landing.read_json_folder(self.spark, path))
+            read = lines.read_json_lines if self._is_by_line else landing.read_json_folder
+            return self._with_envelopes(read(self.spark, path))
         return datasets.read_parquet(self.spark, path, dataset)
 
     def stream(self, dataset: str) -> DataFrame:
         path, files_per_batch = getattr(self.options, dataset), self.options.files_per_batch
         if self._is_json(dataset):
-            return self._with_envelopes(landing.stream_json_folder(self.spark, path, files_per_batch))
+            stream = lines.stream_json_lines if self._is_by_line else landing.stream_json_folder
+            return self._with_envelopes(stream(self.spark, path, files_per_batch))
         return datasets.stream_parquet(self.spark, path, dataset, files_per_batch)
 
-    def database_table(self) -> DatabaseTable:
+    def database_table(self, schema: str, name: str) -> DatabaseTable:
+        """The login comes from the environment, to keep it out of logs."""
+        login = {key: os.environ[variable] for key, variable in DATABASE_VARIABLES.items() if variable in os.environ}
+        return DatabaseTable(login.pop("url", ""), schema, name, login, self.options.connections)
+
+    def database_counterpart(self) -> DatabaseTable:
         """The database's counterpart of `--table`."""
         schema, _, name = self.options.table.partition("/")
-        return _database_table(schema, name)
+        return self.database_table(schema, name)
 
     def database_layers(self) -> DatabaseLayers:
-        schemas = self.options.bronze_schema, self.options.silver_schema, self.options.summary_schema
-        return DatabaseLayers.named(_database_table, *schemas)
+        schemas = {name: value for name, value in vars(self.options).items() if name.endswith("_schema")}
+        return DatabaseLayers.named(self.database_table, **schemas)
+
+    @property
+    def _is_by_line(self) -> bool:
+        return self.options.landed_as.endswith("lines")
 
     def _is_json(self, dataset: str) -> bool:
         return dataset.endswith("_files") and self.options.landed_as != "parquet"
 
     def _with_envelopes(self, files: DataFrame) -> DataFrame:
-        return landing.wrap_bare_documents(files) if self.options.landed_as == "bare-json" else files
+        return landing.wrap_bare_documents(files) if self.options.landed_as.startswith("bare") else files
 
 
 @dataclass(frozen=True)
@@ -118,9 +132,3 @@ def build_parser(commands: Iterable[Command]) -> argparse.ArgumentParser:
         for option in command.options:
             subparser.add_argument(option, **_OPTIONS[option])
     return parser
-
-
-def _database_table(schema: str, name: str) -> DatabaseTable:
-    """The login comes from the environment, to keep it out of logs."""
-    login = {key: os.environ[variable] for key, variable in DATABASE_VARIABLES.items() if variable in os.environ}
-    return DatabaseTable(login.pop("url", ""), schema, name, login)

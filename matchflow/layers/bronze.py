@@ -61,6 +61,14 @@ def last_scores_of(matches: DataFrame, scores: DataFrame, order: Sequence[str],
     return last.join(matches.select("id").distinct(), "id", "semi")
 
 
+def count_last_points(matches: DataFrame, scores: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`last_scores_of`, with each document's `point_count` in place of its sets, which are thus not shuffled."""
+    games = "flatten(array_compact(sets.games))"
+    count = f"coalesce(aggregate({games}, 0L, (total, game) -> total + coalesce(array_size(game.points), 0)), 0)"
+    counted = scores.select("id", *order, *named(sets=count))
+    return last_scores_of(matches, counted, order).withColumnRenamed("sets", "point_count")
+
+
 def missing_scores(matches: DataFrame, scores: DataFrame, order: Sequence[str]) -> DataFrame:
     """The matches whose last score document is missing (`no_score`) or lacks sets (`no_sets`)."""
     last = latest(scores.selectExpr("id", *order, "sets IS NOT NULL AS has_sets"), ["id"], order)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -26,6 +26,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _SLICES_PER_PARTITION = 4
 _LEAST_ROWS_PER_TASK = 25_000
 _LEAST_HOT_ROWS = 100
+_MOST_SPANS = 32
 _ROW_TOTALS = {"total": "coalesce(sum(_rows), 0)", "most": "coalesce(max(_rows), 0)"}
 
 
@@ -163,15 +164,31 @@ class KeyFilter:
         for name, key_type in self._ranged.items():
             least, most = (F.lit(self._figures[f"{end}_{name}"]).cast(key_type) for end in ("min", "max"))
             rows = rows.where(F.col(name).between(least, most))
-        return self._join(rows, "semi")
+        return self.join(rows, self.columns, "semi").select(*map(quoted, rows.columns))
 
     def discard(self, rows: DataFrame) -> DataFrame:
         """The rows with none of the keys."""
-        return self._join(rows, "anti")
+        return self.join(rows, self.columns, "anti").select(*map(quoted, rows.columns))
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        join = LookupJoin.choose(rows.select(*self.columns), self._figures["size"])
-        return join(rows, self.keys, self.columns, how).select(*map(quoted, rows.columns))
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """`lookup_join` of the rows to the keys."""
+        return LookupJoin.choose(rows.select(*on), self._figures["size"])(rows, self.keys, on, how)
+
+    def spans(self, name: str) -> Column:
+        """A condition that an integer column lies in one of a few ranges, which together hold all its keys.
+
+        It reaches the scan, where Parquet skips the files, row groups and pages outside the ranges. They are cut at
+        the widest gaps, so one stray key does not undo that. Keys too many to be sorted by one task make one range.
+        """
+        if self._figures[f"min_{name}"] is None:
+            return F.lit(False)
+        key, gaps = quoted(name), []
+        if self.is_small:
+            steps = self.keys.coalesce(1).select(*named(low=f"lag({key}) OVER (ORDER BY {key})", high=key))
+            gaps = steps.where("low < high").orderBy(F.expr("double(low) - double(high)")).take(_MOST_SPANS - 1)
+        lows = [self._figures[f"min_{name}"], *sorted(gap.high for gap in gaps)]
+        highs = [*sorted(gap.low for gap in gaps), self._figures[f"max_{name}"]]
+        return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in zip(lows, highs)))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -1,12 +1,12 @@
 """The batch jobs as named queries over a folder of input tables.
 
 Each runs its job in a new warehouse in the session's shared folder and returns what was stored, so it
-shows a job's effect without touching any live table.
+shows a job's effect without touching any live table. In a database, the tables lie in schemas that begin with `trial`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -21,14 +21,13 @@ from matchflow.layers.summary import SUMMARY_KEY, daily_summary
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import lookup_join
 from matchflow.operators.latest import latest
-from matchflow.plans import batches, history, ingest, maintenance, refine, refresh, star, summarise, upserts
-from matchflow.plans.database import DatabaseLayers, refine_database, summarise_database
+from matchflow.plans import batches, database, history, ingest, maintenance, refine, refresh, star, summarise, upserts
 from matchflow.session import run_together
 from matchflow.settings import FIXED_RUN, DateWindow, RunSettings
-from matchflow.sources.database import DatabaseTable
+from matchflow.sources.database import DatabaseTable, write_together
 from matchflow.sources.datasets import read_bronze, read_dataset, read_datasets
 from matchflow.sources.feeds import ALL_FEEDS, MATCH_FEED, SCORE_FEED
-from matchflow.sources.players import player_profiles
+from matchflow.sources.players import FULL_PROFILE_FIELDS, player_profiles
 from matchflow.sources.reports import read_report
 from matchflow.sources.warehouse import Warehouse
 
@@ -36,6 +35,12 @@ NEW_YEAR = datetime(2024, 1, 1)
 MID_YEAR = datetime(2024, 7, 1)
 DAILY_RUNS = (datetime(2024, 12, 1), datetime(2024, 12, 31), FIXED_RUN.run_time)
 BACKFILL_DAYS = DateWindow(date(2024, 5, 1), date(2024, 8, 31))
+# Each run time, and the rows that arrive just before it. November's come last, after newer ones.
+LATE_DELIVERIES = {
+    datetime(2025, 1, 1): "created_at < TIMESTAMP_NTZ '2024-11-01'",
+    datetime(2025, 1, 2): "created_at >= TIMESTAMP_NTZ '2024-12-01'",
+    datetime(2025, 1, 3): "created_at >= TIMESTAMP_NTZ '2024-11-01' AND created_at < TIMESTAMP_NTZ '2024-12-01'",
+}
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, settings: RunSettings = FIXED_RUN) -> DataFrame:
@@ -59,7 +64,7 @@ def daily_append_load(spark: SparkSession, data_dir: str, settings: RunSettings
     match_table, point_table = warehouse.bronze_matches, warehouse.bronze_points
     matches, points = read_bronze(spark, data_dir)
     run_together(spark, lambda: match_table.replace(matches), lambda: point_table.replace(points))
-    matches_before, points_before = match_table.version().number, point_table.version().number
+    matches_before, points_before = (table.last_write(table.version()) for table in (match_table, point_table))
 
     ingest.ingest(warehouse, *_landed_files(spark, data_dir), replace(settings, append=True), settings.window())
     return _count_rows(
@@ -144,12 +149,7 @@ def daily_refine(spark: SparkSession, data_dir: str, run_times: Sequence[datetim
                 arrived[table], waiting[table] = _split_by_load_time(rows, run_time)
         run_together(spark, *(partial(table.load, rows, append=True) for table, rows in arrived.items()))
         refine.catch_up(warehouse, replace(FIXED_RUN, run_time=run_time))
-
-    about_matches = named(match_rows="count(*)", minutes="sum(duration_minutes)", match_refined_at="max(created_at)")
-    matches = warehouse.silver_matches.read().groupBy(*named(match_id="id")).agg(*about_matches)
-    points = count_key_points(warehouse.silver_points.read(), points_refined_at="max(created_at)")
-    both = matches.join(points.withColumnRenamed("point_count", "point_rows"), "match_id", "full")
-    return both.fillna(0, ["match_rows", "point_rows", "game_points", "set_points", "match_points"])
+    return _refined_by_match(warehouse.silver_matches.read(), warehouse.silver_points.read())
 
 
 def backfill_date_window(
@@ -288,25 +288,14 @@ def database_round_trip(spark: SparkSession, data_dir: str, cut: datetime = NEW_
 
 
 def database_refine(spark: SparkSession, data_dir: str, settings: RunSettings = FIXED_RUN) -> DataFrame:
-    """Refine and summarise inside a database; its silver matches, with their points and their day's summary.
-
-    The tables lie in schemas of their own, which begin with `trial_`.
-    """
-    database = DatabaseTable.from_session(spark, "trial", "any")
-    layers = DatabaseLayers.named(lambda schema, name: replace(database, schema=f"trial_{schema}", name=name))
-    made = {
-        schemas.SILVER_MATCH: layers.silver_matches,
-        schemas.SILVER_POINT: layers.silver_points,
-        schemas.MATCH_SUMMARY: layers.summary,
-    }
-    for table, rows in zip((layers.bronze_matches, layers.bronze_points), read_bronze(spark, data_dir)):
-        table.write(rows)
-    for schema, table in made.items():
-        table.write(spark.createDataFrame([], schema).limit(0))
-    refine_database(spark, layers, settings)
-    summarise_database(spark, layers, settings)
-
-    matches, points, summary = (table.read(spark) for table in made.values())
+    """Refine and summarise inside a database; its silver matches, with their points and their day's summary."""
+    layers = _trial_layers(spark, "trial")
+    write_together(dict(zip((layers.bronze_matches, layers.bronze_points), read_bronze(spark, data_dir))))
+    database.refine_database(spark, layers, settings)
+    database.summarise_database(spark, layers, settings)
+
+    made = layers.silver_matches, layers.silver_points, layers.summary
+    matches, points, summary = (table.read(spark) for table in made)
     counts = count_key_points(points, tiebreak_points="count_if(is_tiebreak)", deuce_points="count_if(is_deuce)")
     counts = checkpoint(counts.withColumnRenamed("match_id", "id"))
     only_points = counts.select("id").join(matches.select("id").distinct(), "id", "anti")
@@ -317,6 +306,67 @@ def database_refine(spark: SparkSession, data_dir: str, settings: RunSettings =
     return checkpoint(joined.select(*rows.columns, *numbers, *days.columns[2:]).fillna(0, numbers))
 
 
+def database_ingest(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_RUNS[1:]) -> DataFrame:
+    """Refresh a database's bronze from the files landed by the first run, and append a day's matches at the second.
+
+    Returns the stored matches, each with the number of points, and of different scores, that its run stored.
+    """
+    layers, files = _trial_layers(spark, "trial_ingest"), _landed_files(spark, data_dir)
+    full, daily = RunSettings(run_times[0]), RunSettings(run_times[1], append=True)
+    early = (landed.where(f"landed_at < {timestamp_literal(full.run_time)}") for landed in files)
+    database.ingest_database(layers, *early, full)
+    database.ingest_database(layers, *files, daily, daily.window())
+
+    figures = {"point_count": "count(*)", "distinct_scores": "count(DISTINCT point_score_start)"}
+    counts = layers.bronze_points.read(spark).groupBy(*named(id="match_id"), "created_at").agg(*named(**figures))
+    matches = checkpoint(layers.bronze_matches.read(spark))
+    joined = lookup_join(matches, counts, ["id", "created_at"], "left")
+    return joined.select(*matches.columns, *figures).fillna(0, [*figures])
+
+
+def database_players_load(spark: SparkSession, data_dir: str, settings: RunSettings = FIXED_RUN) -> DataFrame:
+    """Load the player files into a flat database table; the full profiles of the stored players."""
+    table = DatabaseTable.from_session(spark, "trial", "players", in_memory="trial_players")
+    table.write(spark.range(0))
+    database.load_players_database(table, read_dataset(spark, data_dir, "player_files"), settings)
+    return checkpoint(player_profiles(table.read(spark), FULL_PROFILE_FIELDS))
+
+
+def database_daily_refine(
+    spark: SparkSession, data_dir: str, deliveries: Mapping[datetime, str] = LATE_DELIVERIES
+) -> DataFrame:
+    """Refine a database after each delivery to its bronze; each match's silver rows and when they were made."""
+    layers, (matches, points) = _trial_layers(spark, "trial_daily"), read_bronze(spark, data_dir)
+    for run_time, arriving in deliveries.items():
+        delivery = {layers.bronze_matches: matches.where(arriving), layers.bronze_points: points.where(arriving)}
+        write_together(delivery, append=True)
+        database.catch_up_database(spark, layers, RunSettings(run_time))
+    return checkpoint(_refined_by_match(layers.silver_matches.read(spark), layers.silver_points.read(spark)))
+
+
+def _trial_layers(spark: SparkSession, prefix: str) -> database.DatabaseLayers:
+    """Empty tables in schemas whose names begin with `prefix`."""
+    anywhere = DatabaseTable.from_session(spark, prefix, "any", in_memory=prefix)
+    layers = database.DatabaseLayers.named(lambda layer, name: replace(anywhere, schema=f"{prefix}_{layer}", name=name))
+    shapes = {
+        layers.bronze_matches: schemas.BRONZE_MATCH,
+        layers.bronze_points: schemas.BRONZE_POINT,
+        layers.silver_matches: schemas.SILVER_MATCH,
+        layers.silver_points: schemas.SILVER_POINT,
+        layers.summary: schemas.MATCH_SUMMARY,
+    }
+    write_together({table: spark.createDataFrame([], schema).limit(0) for table, schema in shapes.items()})
+    return layers
+
+
+def _refined_by_match(matches: DataFrame, points: DataFrame) -> DataFrame:
+    about_matches = named(match_rows="count(*)", minutes="sum(duration_minutes)", match_refined_at="max(created_at)")
+    matches = matches.groupBy(*named(match_id="id")).agg(*about_matches)
+    points = count_key_points(points, points_refined_at="max(created_at)")
+    both = matches.join(points.withColumnRenamed("point_count", "point_rows"), "match_id", "full")
+    return both.fillna(0, ["match_rows", "point_rows", "game_points", "set_points", "match_points"])
+
+
 def _landed_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_datasets(spark, data_dir, "match_files", "score_files")
 

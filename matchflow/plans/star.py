@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchflow.functions.columns import named
 from matchflow.functions.teams import winning_team
@@ -35,6 +36,7 @@ DIMENSIONS = {
 _FACT_SCHEMA = "match_id BIGINT, team INT, position INT, player_id BIGINT, won BOOLEAN, " + ", ".join(
     f"{name}_key STRING" for name in DIMENSIONS
 )
+_SHIFT_SCHEMA = "player_id BIGINT, since DATE"
 
 
 class BrokenReference(RuntimeError):
@@ -52,30 +54,42 @@ def dimension_table(warehouse: Warehouse, name: str) -> Table:
 def load_star(warehouse: Warehouse, match_docs: DataFrame, player_docs: DataFrame) -> None:
     """Merge documents into the dimensions, and then rebuild the facts of the matches that they concern.
 
-    Those are the matches among the documents, and the stored ones of the players among them, whose versions
-    may have shifted. Facts are checked against the dimensions before they are published. A load that was
-    stopped can be run again.
+    Those are the matches among the documents, and the stored ones that a player played since their versions
+    shifted; a crawl that shifts none rebuilds nothing. Facts are checked against the dimensions before they are
+    published. A load that was stopped can be run again, as shifts are kept until their facts are stored.
     """
-    line_ups, facts = warehouse.table("state/line_ups"), fact_table(warehouse)
+    line_ups, shifts = warehouse.table("state/line_ups"), warehouse.table("state/shifted_players", _SHIFT_SCHEMA)
     arrived = match_docs.select(
         *("id", *FETCH_ORDER, "connections.tournament"),
         *named(played_on=match_day(), winner=winning_team(), ids_1="players.team_1.id", ids_2="players.team_2.id"),
     )
-    players = player_docs.selectExpr("id AS player_id").distinct()
-    concerned, *_ = run_together(
+    run_together(
         warehouse.spark,
-        lambda: checkpoint(arrived.select("id").union(facts.read_keys(players).select("match_id")).distinct()),
         lambda: keep_latest(line_ups, arrived, "id", FETCH_ORDER),
-        lambda: _load_players(warehouse, player_docs, players),
+        lambda: _load_players(warehouse, player_docs, shifts),
     )
+    concerned = checkpoint(arrived.select("id").union(_played_since(line_ups, shifts.read())).distinct())
+    if not (concerned.isEmpty() and fact_table(warehouse).exists()):
+        _rebuild_facts(warehouse, concerned, checkpoint(_seats(line_ups.read_keys(concerned))))
+    if shifts.folders():
+        shifts.replace(shifts.read().limit(0))
 
-    seats = checkpoint(_seats(line_ups.read_keys(concerned)))
+
+def _rebuild_facts(warehouse: Warehouse, concerned: DataFrame, seats: DataFrame) -> None:
     run_together(warehouse.spark, *(partial(_add_members, warehouse, name, seats) for name in list(DIMENSIONS)[:-1]))
     versioned = lookup_join(seats, _versions_by_day(warehouse, seats), ["player_id", "played_on"], "left")
     keys = {f"{name}_key": _key(name) for name in DIMENSIONS}
     rows = checkpoint(versioned.select("match_id", "team", "position", "player_id", "won", *named(**keys)))
     check_references(warehouse, rows)
-    facts.replace_keys(concerned.toDF("match_id"), rows)
+    fact_table(warehouse).replace_keys(concerned.toDF("match_id"), rows)
+
+
+def _played_since(line_ups: Table, shifts: DataFrame) -> DataFrame:
+    """The `id` of each match that one of the players played on or after the day of their shift."""
+    earliest = F.lit(shifts.selectExpr("string(min(since))").first()[0]).cast("date")
+    seats = _seats(line_ups.read().where(F.col("played_on") >= earliest))
+    shifted = lookup_join(seats, shifts.groupBy("player_id").agg(*named(since="min(since)")), ["player_id"])
+    return shifted.where("played_on >= since").selectExpr("match_id AS id")
 
 
 def check_references(warehouse: Warehouse, facts: DataFrame) -> None:
@@ -115,11 +129,14 @@ def _add_members(warehouse: Warehouse, name: str, seats: DataFrame) -> None:
     append_unseen(dimension_table(warehouse, name), members, f"{name}_key")
 
 
-def _load_players(warehouse: Warehouse, player_docs: DataFrame, players: DataFrame) -> None:
+def _load_players(warehouse: Warehouse, player_docs: DataFrame, shifts: Table) -> None:
     history, dimension = merge_player_history(warehouse, player_docs), dimension_table(warehouse, "player")
     if dimension.exists():
-        members = _with_unknown("player", warehouse.table("silver/player_history").read_keys(players))
-        dimension.replace_keys(players, members.where("player_id IS NOT NULL"))
+        players = checkpoint(player_docs.selectExpr("id AS player_id").distinct())
+        versions = checkpoint(warehouse.table("silver/player_history").read_keys(players))
+        starts = stack_batches(versions, dimension.read_keys(players)).groupBy(*DIMENSIONS["player"]).count()
+        shifts.append(starts.where("count = 1").selectExpr("player_id", "date(valid_from) AS since"))
+        dimension.replace_keys(players, _with_unknown("player", versions).where("player_id IS NOT NULL"))
     else:
         dimension.replace(_with_unknown("player", history))
 

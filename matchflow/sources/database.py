@@ -1,20 +1,27 @@
-"""Tables in a relational database, over JDBC. The database's JDBC jar must be on Spark's class path."""
+"""Tables in a relational database, over JDBC. The database's JDBC jar must be on Spark's class path.
+
+Spark's tasks each have a transaction of their own. Whatever must be all or nothing therefore goes through a side
+table, which tasks fill or read at leisure and which a single transaction connects with the real ones.
+"""
 
 from __future__ import annotations
 
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import AtomicType, DecimalType, IntegralType, StructField
 
-from matchflow.functions.columns import named
+from matchflow.functions.columns import named, quoted
+from matchflow.operators.checkpoints import checkpoint
 from matchflow.settings import SettingsError
 
 logger = logging.getLogger(__name__)
@@ -23,13 +30,23 @@ SETTINGS_PREFIX = "spark.matchflow.database."
 _LOAD_ATTEMPTS = 3
 _BINS_PER_QUERY = 4096
 _LEAST_ROWS_PER_CONNECTION = 100
+_MOST_DECIMAL_DIGITS = 31
+_SNAPSHOT_ROW = "snapshot_row"
 # The SQL states for a missing table or schema: two of PostgreSQL, two of Derby, and ODBC's.
 _NO_SUCH_TABLE = ("42P01", "3F000", "42X05", "42Y07", "42S02")
 
 
+class SideTable(NamedTuple):
+    """Rows that have arrived in the database intact, and are not yet part of any real table."""
+
+    full_name: str
+    columns: list[str]
+    row_count: int
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
-    """The table `schema.name` at a JDBC `url`.
+    """The table `schema.name` at a JDBC `url`. Its side tables are made in the same schema.
 
     Attributes:
         login: Connection properties, such as `user` and `password`.
@@ -39,7 +56,7 @@ class DatabaseTable:
     url: str = field(repr=False)
     schema: str
     name: str
-    login: Mapping[str, str] = field(default_factory=dict, repr=False)
+    login: Mapping[str, str] = field(default_factory=dict, repr=False, hash=False)
     connections: int = 8
 
     def __post_init__(self) -> None:
@@ -47,13 +64,15 @@ class DatabaseTable:
             raise SettingsError(f"Missing database settings: {', '.join(missing)}")
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", self.full_name, re.ASCII):
             raise SettingsError(f"{self.full_name!r} is not a plain schema and table name")
+        if self.connections < 1:
+            raise SettingsError("connections must be at least 1")
 
     @classmethod
-    def from_session(cls, spark: SparkSession, schema: str, name: str) -> DatabaseTable:
+    def from_session(cls, spark: SparkSession, schema: str, name: str, in_memory: str = "matchflow") -> DatabaseTable:
         """The table in the database that the session's `spark.matchflow.database.*` settings describe.
 
         The settings are `url`, `user` and `password`, and `schema` and `name` to override the arguments.
-        A session that runs in a single process needs no URL, and then gets an in-memory database.
+        A session that runs in a single process needs no URL, and then gets the `in_memory` database.
         """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -61,78 +80,136 @@ class DatabaseTable:
             if key.startswith(SETTINGS_PREFIX)
         }
         login = {key: settings[key] for key in ("user", "password") if key in settings}
-        url = settings.get("url") or _in_process_url(spark)
+        url = settings.get("url") or _in_process_url(spark, in_memory)
         return cls(url, settings.get("schema", schema), settings.get("name", name), login)
 
     @property
     def full_name(self) -> str:
         return f"{self.schema}.{self.name}"
 
+    def exists(self, spark: SparkSession) -> bool:
+        return self._has_table(spark, self.full_name)
+
     def write(self, rows: DataFrame, *, append: bool = False) -> None:
-        """Replace the table, whatever it held, or append to it: all rows or none.
+        """Replace the table, whatever it held, or append to it: all rows or none."""
+        write_together({self: rows}, append=append)
 
-        Tasks commit on their own, and one whose executor is lost just afterwards runs again and doubles
-        its rows. They therefore fill a new side table, which one transaction moves into place only if
-        it holds exactly as many rows as were sent. Otherwise the load starts over.
+    def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
+        """The table as it is whenever the result is used, over several connections.
+
+        Each takes a range of the integer column `split_by`, by default the first, on which `write` puts an index.
+        Without an integer column there is one connection. Use `query` for a table that changes meanwhile.
         """
-        spark = rows.sparkSession
+        whole = self._scan(spark, self.full_name)
+        if not (split_by := split_by or _first_integer(whole)):
+            return whole
+        key = identifier(split_by)
+        return self._scan_ranges(spark, self.full_name, key, self._quantiles(spark, key))
+
+    def query(self, spark: SparkSession, sql: str) -> DataFrame:
+        """The result of a query that the database evaluates once, now.
+
+        One statement numbers the result's rows into a side table. Connections read equal ranges of those numbers,
+        so neither a hot key, a retried task nor another writer can unbalance them or lose or double a row. With one
+        connection no side table is needed, which suits a login that may only read.
+        """
+        if self.connections == 1:
+            return checkpoint(self._scan(spark, f"({sql}) selected"))
+        number = identifier(_SNAPSHOT_ROW)
+        numbered = f"SELECT ROW_NUMBER() OVER () AS {number}, selected.* FROM ({sql}) selected"
+        with self._side_table_name(spark, "snapshot") as snapshot:
+            self.transact(spark, f"CREATE TABLE {snapshot} AS {numbered} WITH NO DATA")
+            # Derby has no versions of rows, and shows a statement one state only by keeping writers out.
+            self.transact(spark, f"INSERT INTO {snapshot} {numbered}", serializable=self._is_derby)
+            self._index(spark, snapshot, _SNAPSHOT_ROW)
+            row_count = self._count(spark, snapshot)
+            share = max(-(-row_count // self.connections), _LEAST_ROWS_PER_CONNECTION)
+            cuts = list(range(share + 1, row_count + 1, share))
+            return checkpoint(self._scan_ranges(spark, snapshot, number, cuts).drop(_SNAPSHOT_ROW))
+
+    @contextmanager
+    def side_table(self, rows: DataFrame) -> Iterator[SideTable]:
+        """Send the rows to a new table with an index on their first integer column, which lasts until the block ends.
+
+        A task whose executor is lost just after its commit runs again and doubles its rows. The load therefore
+        counts only if exactly as many rows arrived as were sent, and otherwise starts over.
+        """
+        spark, rows = rows.sparkSession, rows.select(*named(**{own.name: _storable(own) for own in rows.schema}))
         for _ in range(_LOAD_ATTEMPTS):
-            side_table = f"{self.schema}.load_{uuid.uuid4().hex[:16]}"
-            try:
-                sent = self._send(rows, side_table)
-                arrived = self._scan(spark, f"(SELECT count(*) AS row_count FROM {side_table}) counted").first()[0]
+            with self._side_table_name(spark, "load") as name:
+                sent, arrived = self._send(rows, name), self._count(spark, name)
                 if arrived == sent:
-                    self._transact(spark, *self._move_statements(spark, side_table, append))
-                    logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", self.full_name, sent)
+                    if key := _first_integer(rows):
+                        self._index(spark, name, key)
+                    yield SideTable(name, rows.columns, sent)
                     return
-                logger.warning("Sent %d rows for %s, but %d arrived", sent, self.full_name, arrived)
-            finally:
-                if self._has_table(spark, side_table):
-                    self._transact(spark, f"DROP TABLE {side_table}")
+            logger.warning("Sent %d rows for %s, but %d arrived", sent, self.full_name, arrived)
         raise RuntimeError(f"No load of {self.full_name} arrived intact in {_LOAD_ATTEMPTS} attempts")
 
-    def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
-        """The whole table, read over several connections.
-
-        Each takes a range of the integer column `split_by`, by default the first, which an index can serve.
-        Without an integer column there is one connection.
-        """
-        return self._scan_ranges(spark, self.full_name, split_by)
-
-    def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
-        """The result of a query that the database runs itself, split as by `read`."""
-        return self._scan_ranges(spark, f"({sql}) selected", split_by)
+    def move_statements(self, spark: SparkSession, side: SideTable, append: bool) -> list[str]:
+        """SQL that makes a side table's rows this table's only ones, or adds them."""
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        if not self.exists(spark):
+            return [rename.format(side.full_name, self.name)]
+        if not append:
+            return [f"DROP TABLE {self.full_name}", rename.format(side.full_name, self.name)]
+        columns = ", ".join(map(identifier, side.columns))
+        return [f"INSERT INTO {self.full_name} ({columns}) SELECT {columns} FROM {side.full_name}"]
 
-    def exists(self, spark: SparkSession) -> bool:
-        return self._has_table(spark, self.full_name)
+    def transact(self, spark: SparkSession, *statements: str, serializable: bool = False) -> None:
+        """Run all of the statements or none."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.login))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            if serializable:
+                connection.setTransactionIsolation(spark._jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE)
+            for sql in statements:
+                connection.createStatement().execute(sql)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    @contextmanager
+    def _side_table_name(self, spark: SparkSession, purpose: str) -> Iterator[str]:
+        name = f"{self.schema}.{purpose}_{uuid.uuid4().hex[:16]}"
+        try:
+            yield name
+        finally:
+            if self._has_table(spark, name):
+                self.transact(spark, f"DROP TABLE {name}")
+
     def _send(self, rows: DataFrame, side_table: str) -> int:
         sent = Observation()
         counted = rows.repartition(self.connections).observe(sent, *named(rows="count(*)"))
         counted.write.jdbc(self.url, side_table, "append", dict(self.login))
         return sent.get["rows"]
 
+    def _index(self, spark: SparkSession, side_table: str, column: str) -> None:
+        name = f"{side_table.partition('.')[2]}_key"
+        self.transact(spark, f"CREATE INDEX {name} ON {side_table} ({identifier(column)})")
+
+    def _count(self, spark: SparkSession, source: str) -> int:
+        return self._scan(spark, f"(SELECT count(*) AS row_count FROM {source}) counted").first()[0]
+
     def _scan(self, spark: SparkSession, source: str, predicates: list[str] | None = None) -> DataFrame:
         # Derby stores text as CLOB, which it cannot compare.
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": str(not self._is_derby)}
         return spark.read.jdbc(self.url, source, predicates=predicates, properties={**options, **self.login})
 
-    def _scan_ranges(self, spark: SparkSession, source: str, split_by: str | None) -> DataFrame:
-        whole = self._scan(spark, source)
-        integers = (column.name for column in whole.schema if isinstance(column.dataType, IntegralType))
-        if not (split_by := split_by or next(integers, None)):
-            return whole
-        key = _identifier(split_by)
-        if not (cuts := self._quantiles(spark, source, key)):
-            return whole
+    def _scan_ranges(self, spark: SparkSession, source: str, key: str, cuts: list[int]) -> DataFrame:
+        if not cuts:
+            return self._scan(spark, source)
         inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
         return self._scan(spark, source, [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"])
 
-    def _quantiles(self, spark: SparkSession, source: str, key: str) -> list[int]:
+    def _quantiles(self, spark: SparkSession, key: str) -> list[int]:
         """Values that cut the rows into about equal shares, one per connection.
 
         Ids come in clumps, so equal ranges would leave nearly all rows to one connection. The database
@@ -140,9 +217,9 @@ class DatabaseTable:
         """
 
         def count_bins(number: str, condition: str) -> list[tuple[int, int, int]]:
-            binned = f"(SELECT CAST({key} AS BIGINT) AS id, {number} AS bin FROM {source} WHERE {condition}) binned"
-            counts = f"(SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS held FROM {binned} GROUP BY bin) bins"
-            return [tuple(row) for row in self._scan(spark, counts).collect()]
+            binned = f"SELECT CAST({key} AS BIGINT) AS id, {number} AS bin FROM {self.full_name} WHERE {condition}"
+            counts = f"SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS held FROM ({binned}) binned GROUP BY bin"
+            return [tuple(row) for row in self._scan(spark, f"({counts}) bins").collect()]
 
         pending, bins = count_bins("0", f"{key} IS NOT NULL"), []
         share = max(sum(held for _, _, held in pending) / self.connections, _LEAST_ROWS_PER_CONNECTION)
@@ -162,18 +239,9 @@ class DatabaseTable:
             taken += held
         return cuts
 
-    def _move_statements(self, spark: SparkSession, side_table: str, append: bool) -> list[str]:
-        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-        if not self._has_table(spark, self.full_name):
-            return [rename.format(side_table, self.name)]
-        if not append:
-            return [f"DROP TABLE {self.full_name}", rename.format(side_table, self.name)]
-        columns = ", ".join(map(_identifier, self._scan(spark, side_table).columns))
-        return [f"INSERT INTO {self.full_name} ({columns}) SELECT {columns} FROM {side_table}"]
-
     def _has_table(self, spark: SparkSession, full_name: str) -> bool:
         try:
-            self._transact(spark, f"SELECT 1 FROM {full_name} WHERE 1 = 0")
+            self.transact(spark, f"SELECT 1 FROM {full_name} WHERE 1 = 0")
         except Py4JJavaError as error:
             cause = error.java_exception
             is_from_database = is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException")
@@ -182,27 +250,39 @@ class DatabaseTable:
             raise
         return True
 
-    def _transact(self, spark: SparkSession, *statements: str) -> None:
-        properties = spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.login))
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            for sql in statements:
-                connection.createStatement().execute(sql)
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
 
+def write_together(contents: Mapping[DatabaseTable, DataFrame], *, append: bool = False) -> list[int]:
+    """Replace, or append to, tables of one database in a single transaction. Returns the rows sent to each."""
+    database, spark = next((table, rows.sparkSession) for table, rows in contents.items())
+    with ExitStack() as side_tables:
+        loaded = {table: side_tables.enter_context(table.side_table(rows)) for table, rows in contents.items()}
+        moves = [table.move_statements(spark, side, append) for table, side in loaded.items()]
+        database.transact(spark, *(sql for move in moves for sql in move))
+    for table, side in loaded.items():
+        logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", table.full_name, side.row_count)
+    return [side.row_count for side in loaded.values()]
 
-def _identifier(name: str) -> str:
+
+def identifier(name: str) -> str:
+    """A column name as the database's SQL."""
     return '"' + name.replace('"', '""') + '"'
 
 
-def _in_process_url(spark: SparkSession) -> str:
+def _first_integer(rows: DataFrame) -> str | None:
+    return next((column.name for column in rows.schema if isinstance(column.dataType, IntegralType)), None)
+
+
+def _storable(column: StructField) -> str:
+    """Arrays and other nested values go as JSON, and numbers too long for some databases as text."""
+    if not isinstance(column.dataType, AtomicType):
+        return f"to_json({quoted(column.name)})"
+    is_too_long = isinstance(column.dataType, DecimalType) and column.dataType.precision > _MOST_DECIMAL_DIGITS
+    return f"string({quoted(column.name)})" if is_too_long else quoted(column.name)
+
+
+def _in_process_url(spark: SparkSession, name: str) -> str:
     """An embedded database, or no URL if there are executor processes, which could not see it."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return ""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return "jdbc:derby:memory:matchflow;create=true"
+    return f"jdbc:derby:memory:{name};create=true"

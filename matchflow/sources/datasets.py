@@ -6,9 +6,11 @@ If the folder is a warehouse, its own bronze tables serve as `bronze_matches` an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchflow import schemas
 from matchflow.sources.files import Folder, file_stream
+from matchflow.sources.tables import Table
 from matchflow.sources.warehouse import Warehouse
 
 DATASET_SCHEMAS = {
@@ -36,12 +38,25 @@ def stream_parquet(spark: SparkSession, path: str, dataset: str, files_per_batch
     return reader.parquet(path if Folder(spark, path).exists() else f"{path[:-1]}[{path[-1]}]")
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A warehouse table's folder, or anyone's Parquet, as the columns of `schema`. What does not fit is null."""
+    table = Table(spark, path)
+    rows = table.read() if table.exists() else spark.read.parquet(path)
+    return rows.select(*(rows[field.name].try_cast(field.dataType) for field in StructType.fromDDL(schema)))
+
+
+def open_dataset(spark: SparkSession, data_dir: str, name: str) -> Table | DataFrame:
+    """The warehouse's table, for readers that can use its partitions, or else the rows."""
     if name in _WAREHOUSE_TABLES and (table := Warehouse(spark, str(data_dir)).table(_WAREHOUSE_TABLES[name])).exists():
-        return table.read()
+        return table
     return read_parquet(spark, _dataset_path(data_dir, name), name)
 
 
+def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    source = open_dataset(spark, data_dir, name)
+    return source.read() if isinstance(source, Table) else source
+
+
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_dataset(spark, data_dir, name) for name in names]
 

@@ -10,6 +10,7 @@ from matchflow import schemas
 from matchflow.functions.columns import named
 from matchflow.session import scratch_path
 from matchflow.sources.files import spread
+from matchflow.sources.lines import mark_lines, number_lines, source_name
 
 _STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw'"
 _END_MARK = '{"end_of_landed_body":true}'
@@ -42,7 +43,7 @@ ALL_FEEDS = (MATCH_FEED, SCORE_FEED, PLAYER_FEED)
 
 
 def open_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per file: `file_id`, `body`, `verdict` and the array of `documents`.
+    """One row per file or line: `file_id`, `body`, `verdict`, the `documents`, and else the `rejected_body`.
 
     The verdict is `invalid_json`, `missing_key`, `empty` or `ok`. Spark's parser stops after the first
     JSON value, so each body is parsed as the head of a list that ends in a mark: the mark comes second
@@ -58,13 +59,15 @@ def open_files(files: DataFrame, feed: Feed) -> DataFrame:
                       WHEN size(documents) = 0 THEN 'empty' ELSE 'ok' END"""
     documents = f"""CASE WHEN is_flawless THEN {_first_array(feed, "get(parsed.items, 0)")}
                          WHEN is_json THEN {_documents_one_by_one(feed)} END"""
+    texts = [name for name in ("body", "raw_body") if name in files.columns]
+    rejected_body = f"if(documents IS NULL, {texts[-1]}, NULL)"
     return (
-        spread(files.select("file_id", "body"), "file_id")
+        spread(mark_lines(files.select("file_id", *texts)), "file_id")
         .select("*", *named(parsed=in_one_pass))
         .select("*", *named(is_flawless=f"({is_flawless}) IS TRUE"))
         .select("*", *named(is_json=f"is_flawless OR ({is_one_value}) IS TRUE"))
-        .select("file_id", "body", "is_json", *named(documents=documents))
-        .select("file_id", "body", *named(verdict=verdict), "documents")
+        .select("file_id", *texts, "is_json", *named(documents=documents))
+        .select("file_id", "body", *named(verdict=verdict), "documents", *named(rejected_body=rejected_body))
     )
 
 
@@ -85,7 +88,7 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
     items = f"arrays_zip(documents, coalesce({texts}, array()))"
     return (
         open_files(files, feed)
-        .selectExpr("file_id", "verdict", f"{items} AS items", "if(documents IS NULL, body, NULL) AS rejected_body")
+        .selectExpr("file_id", "verdict", f"{items} AS items", "rejected_body")
         .selectExpr("file_id", "verdict", "rejected_body", "posexplode_outer(items) AS (place, item)")
         .select("*", *named(position="place + 1", document="item.documents"))
         .select("*", *named(reason=reason))
@@ -102,10 +105,10 @@ def documents_of(decoded: DataFrame) -> DataFrame:
 
 
 def rejects_of(decoded: DataFrame, feed: Feed) -> DataFrame:
-    """The rejected files and documents, as quarantine rows."""
-    return decoded.where("reason IS NOT NULL").selectExpr(
-        f"'{feed.name}' AS feed", "string(file_id) AS source_id", "position", "reason", "content"
-    )
+    """The rejected files, lines and documents among all that was decoded and stored, as quarantine rows."""
+    rejects = number_lines(decoded.where("reason IS NOT NULL"), decoded)
+    source = named(feed=repr(feed.name), source_id=source_name(rejects))
+    return rejects.select(*source, "position", "reason", "content")
 
 
 def describe_rejects(rejects: DataFrame) -> DataFrame:

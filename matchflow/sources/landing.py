@@ -2,6 +2,7 @@
 
 `file_id` gives the order of arrival, and names a rejected file. It is text here: the file's modification time
 in milliseconds, padded to a fixed width, and then its whole path, which orders files that landed together.
+Each file is one row, which suits pages of a feed. Archives of any size are read by `matchflow.sources.lines`.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ def stream_json_folder(spark: SparkSession, folder: str, files_per_batch: int |
 
 
 def wrap_bare_documents(files: DataFrame) -> DataFrame:
-    """Give an envelope to files that hold one bare document, or one document per line."""
+    """Give an envelope to files, or lines of an archive, that hold bare documents. `raw_body` keeps their text."""
     documents = r"regexp_replace(body, r'\}[ \t\r]*\n\s*\{', '},{')"
-    return files.select("file_id", "landed_at", *named(body=f"""concat('{{"data":[', {documents}, ']}}')"""))
+    wrapped = f"""concat('{{"data":[', {documents}, ']}}')"""
+    return files.select("file_id", "landed_at", *named(body=wrapped, raw_body="body"))
 
 
 def _as_landed(files: DataFrame) -> DataFrame:

@@ -2,70 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from matchflow.functions.columns import named
 from matchflow.functions.times import month_of
 
-PARTITION = "partition"
-WHOLE_TABLE = "all"
+ID_RANGE, MONTH = "id_range", "year_month"
 
 # Ranges share partitions in rotation beyond this many, so that scattered ids cannot make a folder each.
 _MOST_ID_RANGES = 1 << 14
 _FEW_TASKS = 32
 
 
-def id_range(column: str, ids_per_partition: int) -> str:
-    """SQL for the label of the range that an id lies in."""
-    return f"pmod({column} DIV {ids_per_partition}, {_MOST_ID_RANGES})"
-
-
-def month(day: str) -> str:
-    """SQL for the label of the month of a date or timestamp."""
-    return rf"regexp_extract({month_of(day)}, r'\d{{4}}-\d\d', 0)"
-
-
 @dataclass(frozen=True)
 class Partitioning:
-    """For each column that a table is partitioned by, SQL for its label. A partition's name joins the labels."""
-
-    labels: Mapping[str, str] = field(default_factory=dict)
+    """The columns from which a table's partition columns, `id_range` and `year_month`, are derived.
+
+    Attributes:
+        sorted_id: An id by which the files are sorted instead, so that Parquet's statistics can find it.
+    """
+
+    id_column: str | None = None
+    time_column: str | None = None
+    sorted_id: str | None = None
+    ids_per_partition: int = 1 << 16
+
+    def columns(self, known: Collection[str] | None = None) -> dict[str, str]:
+        """SQL for each partition column, or for those that follow from the `known` columns."""
+        rules = {
+            ID_RANGE: (self.id_column, f"pmod({self.id_column} DIV {self.ids_per_partition}, {_MOST_ID_RANGES})"),
+            MONTH: (self.time_column, rf"regexp_extract({month_of(self.time_column)}, r'\d{{4}}-\d\d', 0)"),
+        }
+        return {
+            name: f"coalesce(nullif(string({rule}), ''), 'none')"
+            for name, (source, rule) in rules.items()
+            if source and (known is None or source in known)
+        }
+
+    def folder_name(self) -> Column:
+        """The subfolder in which Spark stores a row, from its partition columns."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.columns()))
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Add each row's partition, if the table has several.
+        """Add the partition columns, and arrange the rows for writing.
 
         Many tasks that each write to many partitions leave a mass of small files, so the rows are first
         brought together. Rebalancing cuts a large partition, such as the featured match's, among many tasks.
         """
-        if not self.labels:
-            return rows
-        labelled = rows.select("*", *named(**{PARTITION: self._name(self.labels)}))
+        columns = self.columns()
+        labelled = rows.select("*", *named(**columns))
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        would_scatter = len(self.labels) > 1 or tasks > _FEW_TASKS
-        return labelled.hint("rebalance", PARTITION) if would_scatter else labelled
-
-    def of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong to."""
-        return self._names(rows, self.labels)
-
-    def select(self, partitions: Collection[str], keys: DataFrame) -> list[str]:
-        """Those of the `partitions` that rows with these keys can be in, going by the columns that the keys have."""
-        known = [column for column in self.labels if column in keys.columns]
-        if not known or len(partitions) < 2:
-            return list(partitions)
-        wanted = self._names(keys, known)
-
-        def known_part(name: str) -> str:
-            return "_".join(label for column, label in zip(self.labels, name.split("_")) if column in known)
-
-        return [name for name in partitions if known_part(name) in wanted]
-
-    def _name(self, columns: Iterable[str]) -> str:
-        labels = [f"coalesce(nullif(string({self.labels[column]}), ''), 'none')" for column in columns]
-        return f"concat_ws('_', {', '.join(labels)})" if labels else repr(WHOLE_TABLE)
-
-    def _names(self, rows: DataFrame, columns: Iterable[str]) -> set[str]:
-        return {name for (name,) in rows.selectExpr(self._name(columns)).distinct().collect()}
+        if len(columns) > 1 or (columns and tasks > _FEW_TASKS):
+            labelled = labelled.hint("rebalance", *columns)
+        return labelled.sortWithinPartitions(*columns, self.sorted_id) if self.sorted_id else labelled

@@ -12,38 +12,36 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchflow.functions.columns import named
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import KeyFilter
 from matchflow.sources.files import Folder
-from matchflow.sources.partitions import PARTITION, WHOLE_TABLE, Partitioning
+from matchflow.sources.partitions import Partitioning
 
 logger = logging.getLogger(__name__)
 
+WRITE_ID = "write_id"
+
 Progress = Mapping[str, Any]
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that was never written.
-
-    Attributes:
-        writes: For each partition, the writes that hold its rows.
-        changed: The writes that name the ids which this version changed; None if it may have changed any.
-    """
+    """One published state of a table, with the `writes` that hold each partition. Number 0 was never written."""
 
-    number: int = 0
+    number: int
+    partitioning: Partitioning
     schema: dict[str, Any] | None = None
-    partition_by: Mapping[str, str] = field(default_factory=dict)
     writes: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    changed: Sequence[str] | None = None
     progress: Progress = field(default_factory=dict)
 
 
@@ -53,7 +51,6 @@ class Draft:
 
     write: str
     schema: StructType
-    partitioning: Partitioning
     partitions: Sequence[str]
     row_count: int
 
@@ -64,70 +61,53 @@ class Table:
     Args:
         schema: What `read` returns, without rows, before the first write.
         partitioning: How the table is partitioned when it is first written.
-        tracked_id: The column by which writes note what they changed, for `changed_ids`.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | None = None,
-        partitioning: Partitioning = Partitioning(),
-        tracked_id: str | None = None,
+        self, spark: SparkSession, path: str, schema: str | None = None, partitioning: Partitioning = Partitioning()
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.tracked_id = tracked_id
         self._declared_schema = schema
         self._declared_partitioning = partitioning
         self._versions = Folder(spark, f"{self.path}/versions")
 
-    def version(self, number: int | None = None) -> Version:
-        """The version with this number, by default the current one."""
-        if number is None:
-            published = (name for name in self._versions.names() if name.endswith(".json"))
-            number = int(next(published, "0").removesuffix(".json"))
-        if not number:
-            return Version(partition_by=self._declared_partitioning.labels)
-        return Version(**json.loads(self._versions.read_text(_version_name(number))))
+    def version(self) -> Version:
+        """The current version."""
+        if not (name := next((name for name in self._versions.names() if name.endswith(".json")), None)):
+            return Version(0, self._declared_partitioning)
+        stored = json.loads(self._versions.read_text(name))
+        return Version(**stored | {"partitioning": Partitioning(**stored["partitioning"])})
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def folders(self, version: Version | None = None, partitions: Iterable[str] | None = None) -> list[str]:
-        """The plain Parquet folders that hold the rows of all partitions, or of some, for any reader."""
+    def folders(self, version: Version | None = None) -> list[str]:
+        """The plain Parquet folders that hold the rows, for any reader."""
         writes = (version or self.version()).writes
-        chosen = writes if partitions is None else partitions
-        return sorted(self._folder(write, partition) for partition in chosen for write in writes[partition])
+        return sorted(self._folder(write, partition) for partition in writes for write in writes[partition])
 
-    def read(self, version: Version | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
-        return self._read_folders(self._schema_of(version), self.folders(version, partitions))
+        return self._read_folders(self._schema_of(version), self.folders(version))
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions where rows with these keys would lie."""
+        """All rows of the partitions where rows with these keys would lie. Spark prunes the others."""
         current = self.version()
-        return self.read(current, Partitioning(current.partition_by).select(current.writes, keys))
+        return _near(self._scan(current), current, keys).drop(*current.partitioning.columns())
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of the distinct `keys`. Other partitions than theirs are not opened."""
-        if not self.version().writes:
-            return self.read()
+        """The rows that have one of the distinct `keys`."""
+        current = self.version()
+        if not current.writes:
+            return self.read(current)
         wanted = KeyFilter(keys)
-        rows = wanted.keep(self.read_near(wanted.keys))
+        rows = _with_keys(self._scan(current), current, wanted).drop(*current.partitioning.columns())
         # Callers read the rows more than once, which must not repeat a shuffle.
         return rows if wanted.is_small else checkpoint(rows)
 
     def read_draft(self, draft: Draft) -> DataFrame:
-        return self._read_folders(draft.schema, [self._folder(draft.write, name) for name in draft.partitions])
-
-    def changed_ids(self, after: int, until: Version) -> DataFrame | None:
-        """The `tracked_id` of every row appended and every id replaced since version `after`; None if all was."""
-        changes = [self.version(number).changed for number in range(after + 1, until.number + 1)]
-        if None in changes:
-            return None
-        schema = StructType([self._schema_of(until)[self.tracked_id]])
-        return self._read_folders(schema, [f"{self.path}/data/{write}" for writes in changes for write in writes])
+        return self._read_folders(draft.schema, [self._folder(draft.write)] if draft.row_count else [])
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows from elsewhere, with the declared column order and types if the table has any."""
@@ -135,25 +115,17 @@ class Table:
 
     def write_draft(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them."""
-        write, partitioning, written = uuid.uuid4().hex, Partitioning(self.version().partition_by), Observation()
+        write, partitioning, written = uuid.uuid4().hex, self.version().partitioning, Observation()
         counted = partitioning.lay_out(rows).observe(written, *named(rows="count(*)"))
-        if partitioning.labels:
-            counted.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{write}")
-        else:
-            # A partitioned write sorts by partition, which would cost time and any order that the rows have.
-            counted.write.parquet(self._folder(write, WHOLE_TABLE))
-        names = (name.partition("=") for name in Folder(self.spark, f"{self.path}/data/{write}").names())
-        partitions = [label for column, _, label in names if column == PARTITION]
+        counted.write.partitionBy(*partitioning.columns()).parquet(self._folder(write))
+        partitions = Folder(self.spark, self._folder(write)).partitions(partitioning.columns())
         row_count = written.get["rows"] if partitions else 0
-        return Draft(write, rows.schema, partitioning, partitions if row_count else [], row_count)
+        return Draft(write, rows.schema, partitions if row_count else [], row_count)
 
     def publish(self, draft: Draft, *, append: bool = False, progress: Progress | None = None) -> None:
         """Make a draft the table's content, or add it. Replacing the rows forgets earlier progress."""
         current = self.version()
-        if append:
-            self._publish_change(current, draft, (), [draft.write], progress)
-        else:
-            self._publish_change(Version(current.number), draft, (), None, progress)
+        self._publish_change(current if append else Version(current.number, current.partitioning), draft, (), progress)
         logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", self.path, draft.row_count)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -171,51 +143,46 @@ class Table:
             logger.warning("No rows for %s; the table is left as it is", self.path)
         return self.read_draft(draft)
 
-    def rearrange(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    def rearrange(self, arrange: Change) -> None:
         """Store the same rows anew, as `arrange` lays them out. Fails if they change meanwhile."""
         current = self.version()
-        self._publish_change(current, self.write_draft(arrange(self.read(current))), current.writes, [], None)
+        self._publish_change(current, self.write_draft(arrange(self.read(current))), current.writes, None)
 
-    def replace_where(self, condition: str, rows: DataFrame) -> None:
-        """Swap the stored rows that meet a SQL condition for `rows`, rewriting only their partitions."""
+    def replace_where(self, condition: str, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Swap the stored rows that meet a SQL condition for `rows`. Partition columns in it spare reading the rest."""
         current = self.version()
-        if not current.writes:
-            self.append(rows)
-            return
-        rewritten = Partitioning(current.partition_by).of(self.read(current).where(condition))
-        kept = self.read(current, rewritten).where(f"({condition}) IS NOT TRUE")
-        self._publish_change(current, self.write_draft(kept.unionByName(rows)), rewritten, None, None)
+        scan, others = self._scan(current), f"({condition}) IS NOT TRUE"
+        self._rewrite(current, scan, scan.where(condition), lambda old: old.where(others), rows, progress)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Swap all stored rows of the distinct, non-null `keys` for `rows`, rewriting only their partitions."""
+        """Swap all stored rows of the distinct, non-null `keys` for `rows`."""
         current = self.version()
         if not current.writes:
             self.append(rows, progress)
             return
-        replaced = KeyFilter(keys)
-        rewritten = Partitioning(current.partition_by).of(replaced.keep(self.read_near(replaced.keys)))
-        draft = self.write_draft(replaced.discard(self.read(current, rewritten)).unionByName(rows))
-        changed = [self._write_ids(replaced.keys)] if self.tracked_id in keys.columns else None
-        self._publish_change(current, draft, rewritten, changed, progress)
-
-    def _write_ids(self, keys: DataFrame) -> str:
-        write = uuid.uuid4().hex
-        keys.select(self.tracked_id).write.parquet(f"{self.path}/data/{write}")
-        return write
-
-    def _publish_change(
-        self, base: Version, draft: Draft, dropped: Collection[str], changed: list | None, progress: Progress | None
+        scan, replaced = self._scan(current), KeyFilter(keys)
+        self._rewrite(current, scan, _with_keys(scan, current, replaced), replaced.discard, rows, progress)
+
+    def _rewrite(
+        self, base: Version, scan: DataFrame, going: DataFrame, keep: Change, rows: DataFrame, progress: Progress | None
     ) -> None:
+        """Write the partitions that hold `going` rows anew, with the rows to `keep`, and add `rows`."""
+        partition = base.partitioning.folder_name()
+        rewritten = {name for (name,) in going.select(partition).distinct().collect()}
+        kept = keep(scan.where(partition.isin(rewritten))).drop(*base.partitioning.columns())
+        self._publish_change(base, self.write_draft(kept.unionByName(rows)), rewritten, progress)
+
+    def _publish_change(self, base: Version, draft: Draft, dropped: Collection[str], progress: Progress | None) -> None:
         schema = StructType.fromJson(base.schema) if base.schema else draft.schema
         if strangers := _typed_names(draft.schema) - _typed_names(schema):
             raise ValueError(f"{self.path} has no columns {sorted(strangers)}")
         writes = {name: folders for name, folders in base.writes.items() if name not in dropped}
         writes |= {name: [*writes.get(name, ()), draft.write] for name in draft.partitions}
-        labels, progress = draft.partitioning.labels, {**base.progress, **(progress or {})}
-        self._publish(Version(base.number + 1, schema.jsonValue(), labels, writes, changed, progress))
+        progress = {**base.progress, **(progress or {})}
+        self._publish(Version(base.number + 1, base.partitioning, schema.jsonValue(), writes, progress))
 
     def _publish(self, version: Version) -> None:
-        self._versions.publish_text(_version_name(version.number), json.dumps(asdict(version), indent=1))
+        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version), indent=1))
 
     def _schema_of(self, version: Version) -> StructType:
         if version.schema:
@@ -224,17 +191,39 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return StructType.fromDDL(self._declared_schema)
 
-    def _folder(self, write: str, partition: str) -> str:
-        return f"{self.path}/data/{write}/{PARTITION}={partition}"
+    def _folder(self, write: str, partition: str = "") -> str:
+        return f"{self.path}/data/{WRITE_ID}={write}/{partition}".rstrip("/")
+
+    def _scan(self, version: Version) -> DataFrame:
+        """The rows with their partition columns."""
+        return self._read_folders(self._schema_of(version), self.folders(version), version.partitioning.columns())
 
-    def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _read_folders(self, schema: StructType, folders: Sequence[str], labels: Collection[str] = ()) -> DataFrame:
+        labelled = StructType([*schema, *(StructField(name, StringType()) for name in labels)])
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+            return self.spark.createDataFrame([], labelled).limit(0)
+        if not labels:
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(labelled.add(WRITE_ID, "string")).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).drop(WRITE_ID)
+
+
+def _near(scan: DataFrame, version: Version, keys: DataFrame) -> DataFrame:
+    """A semi join on each partition column, which Spark turns into dynamic partition pruning.
+
+    It does so only for a side that is filtered and broadcast. The labels are bounded by their form.
+    """
+    if len(version.writes) > 1:
+        for name, label in version.partitioning.columns(keys.columns).items():
+            labels = keys.select(*named(**{name: label})).where(f"{name} > ''").distinct()
+            scan = scan.join(F.broadcast(labels), name, "semi")
+    return scan
 
 
-def _version_name(number: int) -> str:
-    return f"{number:012d}.json"
+def _with_keys(scan: DataFrame, version: Version, wanted: KeyFilter) -> DataFrame:
+    if version.partitioning.sorted_id in wanted.columns:
+        scan = scan.where(wanted.spans(version.partitioning.sorted_id))
+    return wanted.keep(_near(scan, version, wanted.keys))
 
 
 def _typed_names(schema: StructType) -> set[str]:

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from matchflow import schemas
 from matchflow.session import scratch_path
-from matchflow.sources.partitions import Partitioning, id_range, month
+from matchflow.sources.changes import TrackedTable
+from matchflow.sources.partitions import Partitioning
 from matchflow.sources.tables import Table
 
 _DECLARED_SCHEMAS = {
@@ -22,11 +23,11 @@ _DECLARED_SCHEMAS = {
 }
 
 # The tables that grow with the data are partitioned by ranges of the id by which they are merged. Those that
-# are also looked up or backfilled by time are partitioned by month as well.
+# are also looked up by time are partitioned by month as well. The silver matches, a small table that is backfilled
+# by day, are partitioned by month alone and sorted by id.
 _ID_COLUMNS = {
     "bronze/fact_match": "id",
     "bronze/fact_point": "match_id",
-    "silver/fact_match": "id",
     "silver/fact_point": "match_id",
     "silver/player_history": "player_id",
     "star/dim_player": "player_id",
@@ -38,6 +39,8 @@ _ID_COLUMNS = {
     "live/finished_matches": "id",
     "state/last_matches": "id",
     "state/last_scores": "id",
+    "state/match_digests": "id",
+    "state/score_digests": "id",
     "state/live_matches": "id",
     "state/summarised_matches": "id",
     "state/score_fetches": "id",
@@ -55,6 +58,7 @@ _MONTH_COLUMNS = {
     "state/score_fetches": "fetched_at",
     "state/matches_by_hour": "hour_start",
 }
+_SORTED_IDS = {"silver/fact_match": "id"}
 
 
 @dataclass(frozen=True)
@@ -78,25 +82,21 @@ class Warehouse:
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """The table called `layer/name`."""
-        labels = {}
-        if id_column := _ID_COLUMNS.get(name):
-            labels[id_column] = id_range(id_column, self.ids_per_partition)
-        if time_column := _MONTH_COLUMNS.get(name):
-            labels[time_column] = month(time_column)
-        tracked_id = id_column if name.startswith("bronze/") else None
-        schema = schema or _DECLARED_SCHEMAS.get(name)
-        return Table(self.spark, self.path(name), schema, Partitioning(labels), tracked_id)
+        columns = (of_table.get(name) for of_table in (_ID_COLUMNS, _MONTH_COLUMNS, _SORTED_IDS))
+        partitioning = Partitioning(*columns, self.ids_per_partition)
+        kind = TrackedTable if name.startswith("bronze/") and partitioning.id_column else Table
+        return kind(self.spark, self.path(name), schema or _DECLARED_SCHEMAS.get(name), partitioning)
 
     def quarantine(self, job: str) -> Table:
         """What a job has rejected, with the reasons."""
         return self.table(f"quarantine/{job}", schemas.QUARANTINE)
 
     @property
-    def bronze_matches(self) -> Table:
+    def bronze_matches(self) -> TrackedTable:
         return self.table("bronze/fact_match")
 
     @property
-    def bronze_points(self) -> Table:
+    def bronze_points(self) -> TrackedTable:
         return self.table("bronze/fact_point")
 
     @property
@@ -118,3 +118,7 @@ class Warehouse:
     @property
     def missing_scores(self) -> Table:
         return self.table("quality/missing_scores")
+
+    @property
+    def ingested_lines(self) -> Table:
+        return self.table("quality/ingested_lines")

@@ -1,5 +1,4 @@
 import os
-from collections import defaultdict
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
@@ -66,20 +65,6 @@ def narrow_warehouse(warehouse) -> Warehouse:
     return replace(warehouse, ids_per_partition=10)
 
 
-@pytest.fixture
-def opened_partitions(monkeypatch) -> dict[str, set[str]]:
-    """The partitions that have been opened for reading, by table name. Clear it to start counting."""
-    opened, read_folders = defaultdict(set), Table._read_folders
-
-    def note_and_read(table, schema, folders):
-        names = (folder.partition("/partition=")[2] for folder in folders)
-        opened["/".join(table.path.split("/")[-2:])].update(filter(None, names))
-        return read_folders(table, schema, folders)
-
-    monkeypatch.setattr(Table, "_read_folders", note_and_read)
-    return opened
-
-
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup take the way meant for tables too large to broadcast."""

@@ -97,6 +97,41 @@ def test_the_database_is_refined_and_summarised_in_place(spark, run, monkeypatch
     assert_rows(layers.summary.read(spark), [("men", "2024-02-29", 1, 90.0, 307)])
 
 
+def test_files_go_straight_to_the_database_and_are_refined_daily(spark, run, tmp_path, monkeypatch):
+    layers = DatabaseLayers.named(partial(DatabaseTable.from_session, spark), "landed", "refined")
+    bronze, silver = "--bronze-schema=landed", "--silver-schema=refined"
+    monkeypatch.delenv("MATCHFLOW_DB_URL", raising=False)
+    assert run("ingest-database") == run("catch-up-database") == run("load-players-database") == BAD_SETTINGS
+    monkeypatch.setenv("MATCHFLOW_DB_URL", "jdbc:derby:memory:never_created")
+    assert run("ingest-database") == run("catch-up-database") == run("load-players-database") == FAILED
+
+    monkeypatch.setenv("MATCHFLOW_DB_URL", layers.summary.url)
+    assert run("ingest-database", bronze, "--first-day=2024-01-01") == BAD_SETTINGS
+    assert run("ingest-database", bronze) == run("ingest-database", bronze, "--append") == SUCCEEDED
+    assert run("catch-up-database", bronze, silver) == run("load-players-database", bronze) == SUCCEEDED
+    assert layers.silver_points.read(spark).count() == 4
+    assert_rows(DatabaseTable.from_session(spark, "landed", "players").read(spark), [(5,)])
+
+
+@pytest.mark.parametrize("command", ["full-refresh", "stream-load"])
+def test_a_cut_off_line_of_an_archive_is_quarantined_alone(run, warehouse, tmp_path, command):
+    (tmp_path / "match" / "001.json").write_text('{"id": 1}\n{"id": 2, "na\n{"id": 3}\n')
+    (tmp_path / "score" / "001.json").write_text(json.dumps({"id": 3, "sets": one_game("0:0")}))
+    assert run(command, "--landed-as=bare-json-lines") == SUCCEEDED
+    assert_rows(warehouse.silver_matches.read().select("id"), [(1,), (3,)])
+    assert_rows(warehouse.silver_points.read().select("match_id"), [(3,)])
+    (reject,) = warehouse.quarantine("ingest" if command == "full-refresh" else "incremental_load").read().collect()
+    assert reject.source_id.endswith("/match/001.json:2") and reject.content == '{"id": 2, "na'
+
+
+def test_days_are_extracted_and_silver_is_audited(spark, run, warehouse, tmp_path):
+    assert run("full-refresh") == run("extract-days", f"--output={tmp_path}/yesterday") == SUCCEEDED
+    assert spark.read.parquet(f"{tmp_path}/yesterday").count() == 2
+    assert run("audit", f"--silver-points={warehouse.silver_points.path}") == SUCCEEDED
+    assert_rows(warehouse.table("quality/silver_audit").read(), [(1, 1, 0, 0, 1, 0)])
+    assert run("audit", f"--silver-points={tmp_path}/nowhere") == FAILED
+
+
 def test_repacking_keeps_rows_and_progress(run, warehouse):
     assert run("ingest") == run("load-archive") == run("repack", "--table=bronze/fact_point") == SUCCEEDED
     assert run("load-archive") == SUCCEEDED

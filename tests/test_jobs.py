@@ -15,6 +15,7 @@ from matchflow.sources.feeds import MATCH_FEED, SCORE_FEED, FeedError
 from matchflow.sources.warehouse import Warehouse
 from tests.builders import LOADED, frame, landed, match_row, one_game, point_row
 from tests.compare import assert_as_defined, assert_rows, defined_rows, rows_of
+from tests.scans import only_readable
 
 STRICT = replace(FIXED_RUN, strict=True)
 APPENDING = replace(FIXED_RUN, append=True)
@@ -178,21 +179,20 @@ def test_catch_up_rebuilds_only_changed_matches(spark, warehouse, stop_before_pu
 
 
 def test_the_daily_refine_follows_merges_ignores_repacks_and_survives_a_stop(
-    spark, narrow_warehouse, stop_before_publishing, opened_partitions
+    spark, narrow_warehouse, stop_before_publishing
 ):
     warehouse, second_run, ids = narrow_warehouse, replace(FIXED_RUN, run_time=LATER), (1, 2, 15)
     warehouse.bronze_matches.append(frame(spark, "bronze_matches", map(match_row, ids)))
     warehouse.bronze_points.append(frame(spark, "bronze_points", [point_row(n, 1, 1, 1, "0-0", "0:0") for n in ids]))
     refine.catch_up(warehouse, FIXED_RUN)
 
-    opened_partitions.clear()
     correction = {"doc_seq": 1, "fetched_at": LATER, "id": 2, "sets": one_game("0:0", "0:15")}
-    upserts.merge_matches(warehouse, frame(spark, "match_docs", [correction]))
-    upserts.merge_points(warehouse, frame(spark, "score_docs", [correction]))
-    with stop_before_publishing("silver/fact_point"):
+    with only_readable(warehouse, "0", "2024-02"):
+        upserts.merge_matches(warehouse, frame(spark, "match_docs", [correction]))
+        upserts.merge_points(warehouse, frame(spark, "score_docs", [correction]))
+        with stop_before_publishing("silver/fact_point"):
+            refine.catch_up(warehouse, second_run)
         refine.catch_up(warehouse, second_run)
-    refine.catch_up(warehouse, second_run)
-    assert set().union(*opened_partitions.values()) == {"0", "0_2024-02"}
 
     maintenance.repack(warehouse.bronze_matches)
     maintenance.repack(warehouse.bronze_points)
@@ -311,3 +311,24 @@ def test_the_star_keeps_its_keys_across_loads_and_checks_its_references(spark, w
     pairs.append(pairs.read())
     with pytest.raises(star.BrokenReference, match="pair dimension has 2 members"):
         star.check_references(warehouse, star.fact_table(warehouse).read())
+
+
+def test_a_crawl_rebuilds_only_the_facts_whose_player_version_shifted(spark, narrow_warehouse, stop_before_publishing):
+    def crawl(month: int, name: str):
+        sighting = {"doc_seq": month, "fetched_at": datetime(2024, month, 1), "id": 5, "name": name}
+        return frame(spark, "player_docs", [sighting])
+
+    played = {1: "2024-02-10", 11: "2024-08-10"}
+    line_up = {"fetched_at": LATER, "players": {"team_1": [{"id": 5}]}}
+    matches = frame(spark, "match_docs", [{"doc_seq": n, "id": n, "played_at": played[n], **line_up} for n in played])
+    facts, no_matches = star.fact_table(narrow_warehouse), frame(spark, "match_docs", [])
+    star.load_star(narrow_warehouse, matches, crawl(1, "Al"))
+    star.load_star(narrow_warehouse, no_matches, crawl(4, "Al"))
+    assert facts.version().number == 1
+
+    february, _ = facts.folders()
+    with stop_before_publishing("fact_appearance"):
+        star.load_star(narrow_warehouse, no_matches, crawl(7, "Alex"))
+    star.load_star(narrow_warehouse, no_matches, crawl(7, "Alex"))
+    assert_rows(star.read_star(narrow_warehouse).select("match_id", "name"), [(1, "Al"), (11, "Alex")])
+    assert february in facts.folders() and facts.version().number == 2

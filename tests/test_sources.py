@@ -20,6 +20,7 @@ from matchflow.sources.players import player_profiles, read_player_records
 from matchflow.sources.reports import read_report, write_report
 from tests.builders import frame, landed, one_game
 from tests.compare import assert_rows, rows_of
+from tests.scans import only_readable, scanned
 
 ROWS = "id BIGINT, text STRING"
 AWKWARD_TEXTS = [" padded ", "a,b", 'say "so"', '"', "a\nb", "a\r\nb", "\r", "back\\slash\\", "#é😀", "null", "nan"]
@@ -50,13 +51,15 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse,
     assert_rows(table.read(), [(1, "old")])
 
 
-def test_replacing_keys_reads_and_rewrites_only_their_partitions(spark, narrow_warehouse, opened_partitions):
+def test_replacing_keys_reads_and_rewrites_only_their_partitions(spark, narrow_warehouse):
     table = narrow_warehouse.table("state/last_matches")
     table.replace(frame(spark, ROWS, [(1, "a"), (2, "b"), (None, "no id")]))
     untouched = set(table.folders())
     table.append(frame(spark, ROWS, [(13, "c"), (13, "c"), (14, "d"), (15, "e")]))
-    table.replace_keys(frame(spark, "id BIGINT", [(13,), (15,), (26,)]), frame(spark, ROWS, [(13, "new"), (26, "new")]))
-    assert opened_partitions == {"state/last_matches": {"1"}} and untouched < set(table.folders())
+    keys = frame(spark, "id BIGINT", [(13,), (15,), (26,)])
+    with only_readable(narrow_warehouse, "1"):
+        table.replace_keys(keys, frame(spark, ROWS, [(13, "new"), (26, "new")]))
+    assert untouched < set(table.folders())
     expected = [(1, "a"), (2, "b"), (None, "no id"), (13, "new"), (14, "d"), (26, "new")]
     assert_rows(table.read(), expected)
     assert_rows(spark.read.parquet(*table.folders()), expected)
@@ -68,7 +71,7 @@ def test_reading_keys_opens_only_their_partitions(spark, warehouse, narrow_wareh
     table = warehouse.table("state/last_matches")
     found = table.read_keys(frame(spark, "id BIGINT", [(5,), (7,), (150,), (999,)]))
     assert_rows(found, [(5, "5"), (7, "7"), (150, "150")])
-    assert len(found.inputFiles()) == 2 and table.read_keys(spark.range(0)).isEmpty()
+    assert scanned(found, "last_matches").files == 2 and table.read_keys(spark.range(0)).isEmpty()
 
 
 @pytest.mark.parametrize("tasks", ["8", "64"])
@@ -137,6 +140,35 @@ def test_report_keeps_text_blanks_missing_values_and_replaces_the_last(spark, tm
     assert text.startswith("text,number\n") and text.endswith("\n,1.0\nx,\ny,\n")
 
 
+def test_a_failed_export_leaves_the_last_report_and_nothing_else(spark, tmp_path):
+    folder = str(tmp_path / "report")
+    write_report(frame(spark, ROWS, [(1, "old")]), folder)
+    with pytest.raises(Exception, match="broken row"):
+        write_report(failing_rows(spark), folder)
+    assert_rows(read_report(spark, folder, ROWS), [(1, "old")])
+    assert [path.name for path in tmp_path.iterdir()] == ["report"]
+
+
+@pytest.mark.parametrize(("failing", "is_put_back"), [(["draft"], True), (["draft", "earlier"], False)])
+def test_an_export_that_dies_between_its_renames_leaves_a_report(spark, tmp_path, monkeypatch, failing, is_put_back):
+    folder, move_to = tmp_path / "report", Folder.move_to
+    write_report(frame(spark, ROWS, [(1, "oldest")]), str(folder))
+    write_report(frame(spark, ROWS, [(1, "old")]), f"{folder}/")
+
+    def move_or_fail(source, path):
+        if any(f"report.{kind}" in source._path.toString() for kind in failing):
+            raise OSError("stopped for the test")
+        move_to(source, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_to", move_or_fail)
+        write_report(frame(spark, ROWS, [(1, "new")]), str(folder))
+    assert folder.exists() == is_put_back
+    assert_rows(read_report(spark, str(folder), ROWS), [(1, "old")])
+    write_report(read_report(spark, str(folder), ROWS).selectExpr("id + 1 AS id", "text"), str(folder))
+    assert_rows(read_report(spark, str(folder), ROWS), [(2, "old")])
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_a_report_never_replaces_other_files(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep me")
