@@ -2,22 +2,62 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from matchflow.functions.columns import named, timestamp_literal
+from matchflow.functions.columns import listed, named, timestamp_literal
 from matchflow.layers.bronze import flatten_matches, unnest_points
 from matchflow.layers.silver import refine_matches, refine_points
 from matchflow.operators.checkpoints import checkpoint
+from matchflow.operators.joins import lookup_join
+from matchflow.operators.latest import compare_versions, latest
 from matchflow.schemas import FILE_ORDER
 from matchflow.session import run_together
 from matchflow.settings import RunSettings
 from matchflow.sources import feeds
 from matchflow.sources.feeds import MATCH_FEED, SCORE_FEED
 from matchflow.sources.files import staging_area
-from matchflow.sources.merging import keep_latest
+from matchflow.sources.tables import Table
 from matchflow.sources.warehouse import Warehouse
 from matchflow.streaming.runner import batch_mark, has_batch
 
+_DIGEST_COLUMNS = ("id", *FILE_ORDER, "digest")
+
+
+@dataclass(frozen=True)
+class LastDocuments:
+    """The last document of each id of one feed: its `contents`, and its place and digest in the narrow `digests`.
+
+    A refetch that says nothing new moves only the place. That still matters, as it outranks an older version that
+    lands late.
+    """
+
+    contents: Table
+    digests: Table
+
+    def merge(self, documents: DataFrame) -> DataFrame:
+        """Store what has changed. Returns the digests that are newer, each with `is_changed` and `is_first`."""
+        content = listed(name for name in documents.columns if name not in FILE_ORDER)
+        digest = named(digest=f"unhex(sha2(to_json(struct({content})), 256))")
+        if not self.digests.exists():
+            self.contents.replace(latest(documents, ["id"], FILE_ORDER).select("*", *digest))
+            return self.contents.read().select(*_DIGEST_COLUMNS, *named(is_changed="true", is_first="true"))
+
+        digested, known = documents.select("*", *digest), self.digests.read_keys(documents.select("id").distinct())
+        newer = compare_versions(digested.select(*_DIGEST_COLUMNS), known, ["id"], FILE_ORDER).where("is_newer")
+        flags = named(is_changed="NOT digest <=> stored.digest", is_first="stored IS NULL")
+        news = checkpoint(newer.select(*_DIGEST_COLUMNS, *flags))
+        if not (changed := news.where("is_changed")).isEmpty():
+            rows = lookup_join(digested, changed.select(*FILE_ORDER), FILE_ORDER, "semi")
+            self.contents.replace_keys(changed.select("id"), rows)
+        return news
+
+    def confirm(self, news: DataFrame) -> None:
+        """Remember the result of `merge`. Until then, merging the same documents finds the same changes."""
+        if not news.isEmpty():
+            self.digests.replace_keys(news.select("id"), news.select(*_DIGEST_COLUMNS))
+
 
 def both_feeds(match_files: DataFrame, score_files: DataFrame) -> DataFrame:
     """The two file streams as one, so that one query writes the tables and either feed may be ahead."""
@@ -27,11 +67,13 @@ def both_feeds(match_files: DataFrame, score_files: DataFrame) -> DataFrame:
 def load_files(warehouse: Warehouse, files: DataFrame, batch_id: int, settings: RunSettings) -> None:
     """Merge a batch of `both_feeds` into both bronze and both silver tables.
 
-    The last document of each id in each feed is kept in a state table, where a score can wait for its
-    match. Every match that the batch mentions is then rebuilt from those two tables.
+    The last document of each id in each feed is kept, so a score can wait for its match. Only the rows whose
+    document really changed are rebuilt, however often the feed repeats itself. The digests are confirmed last, so a
+    batch that was stopped halfway does the rest when it is replayed.
     """
     spark = warehouse.spark
-    last_matches, last_scores = warehouse.table("state/last_matches"), warehouse.table("state/last_scores")
+    last_matches = LastDocuments(warehouse.table("state/last_matches"), warehouse.table("state/match_digests"))
+    last_scores = LastDocuments(warehouse.table("state/last_scores"), warehouse.table("state/score_digests"))
     with staging_area(spark) as stage:
         decoded_matches, decoded_scores = run_together(
             spark,
@@ -43,16 +85,20 @@ def load_files(warehouse: Warehouse, files: DataFrame, batch_id: int, settings:
             feeds.refuse_faults(feeds.describe_rejects(rejects))
         matches = flatten_matches(feeds.documents_of(decoded_matches), file_id="file_id", position="position")
         scores = feeds.documents_of(decoded_scores).select("id", *FILE_ORDER, "sets")
-        mentioned, *_ = run_together(
+        match_news, score_news, _ = run_together(
             spark,
-            lambda: checkpoint(matches.select("id").union(scores.select("id")).distinct()),
-            lambda: keep_latest(last_matches, matches, "id", FILE_ORDER),
-            lambda: keep_latest(last_scores, scores, "id", FILE_ORDER),
+            lambda: last_matches.merge(matches),
+            lambda: last_scores.merge(scores),
             lambda: _quarantine_once(warehouse, rejects, batch_id),
         )
 
-    current = checkpoint(last_matches.read_keys(mentioned).drop(*FILE_ORDER))
-    _rebuild_matches(warehouse, current, last_scores.read_keys(current.select("id")), settings)
+    rescored = score_news.where("is_changed").select("id").union(match_news.where("is_first").select("id")).distinct()
+    run_together(
+        spark,
+        lambda: _rebuild_points(warehouse, rescored, last_matches.contents, last_scores.contents, settings),
+        lambda: _rebuild_matches(warehouse, match_news.where("is_changed"), last_matches.contents, settings),
+    )
+    run_together(spark, lambda: last_matches.confirm(match_news), lambda: last_scores.confirm(score_news))
 
 
 def _quarantine_once(warehouse: Warehouse, rejects: DataFrame, batch_id: int) -> None:
@@ -61,23 +107,27 @@ def _quarantine_once(warehouse: Warehouse, rejects: DataFrame, batch_id: int) ->
         quarantine.append(rejects, batch_mark(batch_id))
 
 
-def _rebuild_matches(warehouse: Warehouse, matches: DataFrame, scores: DataFrame, settings: RunSettings) -> None:
-    stamp = timestamp_literal(settings.run_time)
-    match_rows = matches.select("*", *named(created_at=stamp))
-    ids, match_ids = matches.select("id"), matches.selectExpr("id AS match_id")
-
-    def rebuild_points() -> None:
-        with staging_area(warehouse.spark) as stage:
-            point_rows = stage(unnest_points(scores, created_at=stamp))
-            run_together(
-                warehouse.spark,
-                lambda: warehouse.bronze_points.replace_keys(match_ids, point_rows),
-                lambda: warehouse.silver_points.replace_keys(match_ids, refine_points(point_rows, settings)),
-            )
-
+def _rebuild_matches(warehouse: Warehouse, changed: DataFrame, matches: Table, settings: RunSettings) -> None:
+    if changed.isEmpty():
+        return
+    ids, stamp = changed.select("id"), named(created_at=timestamp_literal(settings.run_time))
+    rows = matches.read_keys(ids).drop(*FILE_ORDER, "digest").select("*", *stamp)
     run_together(
         warehouse.spark,
-        rebuild_points,
-        lambda: warehouse.bronze_matches.replace_keys(ids, match_rows),
-        lambda: warehouse.silver_matches.replace_keys(ids, refine_matches(match_rows, settings)),
+        lambda: warehouse.bronze_matches.replace_keys(ids, rows),
+        lambda: warehouse.silver_matches.replace_keys(ids, refine_matches(rows, settings)),
     )
+
+
+def _rebuild_points(warehouse: Warehouse, ids: DataFrame, matches: Table, scores: Table, settings: RunSettings) -> None:
+    listed_ids = checkpoint(matches.read_keys(ids).select("id"))
+    if listed_ids.isEmpty():
+        return
+    match_ids = listed_ids.toDF("match_id")
+    with staging_area(warehouse.spark) as stage:
+        rows = stage(unnest_points(scores.read_keys(listed_ids), created_at=timestamp_literal(settings.run_time)))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.bronze_points.replace_keys(match_ids, rows),
+            lambda: warehouse.silver_points.replace_keys(match_ids, refine_points(rows, settings)),
+        )
