@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Within a line, any term can stand in for any other without making a sentence more or less toxic.
@@ -27,16 +27,27 @@ IDENTITY_GROUPS = tuple(
     )
 )
 
-_LONGEST_SENTENCE = 1000
+# A sentence is cut into runs of letters and runs of other characters, and a mention reaches so many to either side.
+_RUN, _REACH = r"\p{L}{1,64}|\P{L}{1,64}", 60
 
 
-def sentences_with_identities(texts: DataFrame, groups: Sequence[Sequence[str]], most: int) -> list[str]:
-    """At most `most` distinct sentences of up to 1,000 characters that hold a term, in lower case, chosen by hash."""
+def identity_mentions(texts: DataFrame, groups: Sequence[Sequence[str]], most: int) -> list[str]:
+    """At most `most` distinct mentions of a term, in lower case, chosen by hash among all in the texts.
+
+    A mention is the term with up to thirty words of its sentence on either side, so sentences of any length count.
+    """
     sentences = texts.select(F.explode(F.split(F.lower("text"), r"[.!?]\s|\n")).alias("sentence"))
     terms = F.lit([term for group in groups for term in group]).cast("array<string>")
-    mentions = F.arrays_overlap(F.split("sentence", r"\P{L}+"), terms)
-    found = sentences.where((F.length("sentence") <= _LONGEST_SENTENCE) & mentions).distinct()
-    return [row.sentence for row in found.orderBy(F.xxhash64("sentence"), "sentence").take(most)]
+    sentences = sentences.where(F.arrays_overlap(F.split("sentence", r"\P{L}+"), terms))
+    runs = sentences.select(F.regexp_extract_all("sentence", F.lit(_RUN), 0).alias("runs"))
+
+    def mention(run: Column, place: Column) -> Column:
+        before = F.least(place, F.lit(_REACH))
+        around = F.slice("runs", place - before + 1, before + 1 + _REACH)
+        return F.when(F.array_contains(terms, run), F.array_join(around, ""))
+
+    found = runs.select(F.explode(F.array_compact(F.transform("runs", mention))).alias("mention")).distinct()
+    return [row.mention for row in found.orderBy(F.xxhash64("mention"), "mention").take(most)]
 
 
 def counterfactuals(sentence: str, groups: Sequence[Sequence[str]]) -> Iterator[str]:

@@ -39,16 +39,20 @@ class Network:
 
         def gradients() -> list[np.ndarray]:
             rows = random.integers(len(labels), size=_BATCH_ROWS)
-            scaled, activations, logits = network._forward(features[rows])
-            errors = (sigmoid(logits) - labels[rows]) / _BATCH_ROWS
-            hidden_errors = np.outer(errors, layers[2]) * (activations > 0)
-            slopes = [scaled.T @ hidden_errors, hidden_errors.sum(axis=0), activations.T @ errors, errors.sum()]
+            slopes = network.gradients(features[rows], labels[rows])
             return [slope + _WEIGHT_DECAY * layer for slope, layer in zip(slopes, layers)]
 
         for _ in adam_steps(layers, gradients, _STEPS, _RATE):
             pass
         return network
 
+    def gradients(self, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """The slope of the mean log loss in each of the `layers`."""
+        scaled, activations, logits = self._forward(features)
+        errors = (sigmoid(logits) - labels) / len(labels)
+        hidden_errors = np.outer(errors, self.layers[2]) * (activations > 0)
+        return [scaled.T @ hidden_errors, hidden_errors.sum(axis=0), activations.T @ errors, errors.sum()]
+
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hidden_weights, hidden_biases, output_weights, output_bias = self.layers
         scaled = (features - self.centre) / self.spread

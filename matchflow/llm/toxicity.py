@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.columns import named, totals
 from matchflow.llm.arrays import count_pairs, distinct, offsets_of, owners_of, ranges, slices, whole
-from matchflow.llm.identity_terms import IDENTITY_GROUPS, counterfactuals, sentences_with_identities
+from matchflow.llm.identity_terms import IDENTITY_GROUPS, counterfactuals, identity_mentions
 from matchflow.llm.staging import staged_steps
 from matchflow.llm.training import adam_steps, labelled_sample, score_column, sigmoid
 from matchflow.llm.words import Words, split_words, terms_of
@@ -61,6 +61,25 @@ class _Matrix(NamedTuple):
         return np.bincount(self.columns, self.values * errors[self.rows], width)
 
 
+class _Loss(NamedTuple):
+    """The passages' log loss, plus `pairing` times each pair's squared change of logit, plus lasso and ridge terms."""
+
+    passages: _Matrix
+    truths: np.ndarray
+    originals: _Matrix
+    swaps: _Matrix
+    pairing: float
+    lasso: np.ndarray
+    ridge: float
+
+    def gradients(self, weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
+        width, errors = len(weights), sigmoid(self.passages.times(weights) + bias) - self.truths
+        changes = 2 * self.pairing * (self.swaps.times(weights) - self.originals.times(weights))
+        paired = self.swaps.transposed_times(changes, width) - self.originals.transposed_times(changes, width)
+        slopes = self.passages.transposed_times(errors, width) + paired + self.lasso + self.ridge * weights
+        return [slopes, errors.sum()]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The `weights` of `features`, which are stems, and whole words followed by a space."""
@@ -79,40 +98,32 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     most_labelled: int = 25_000,
-    most_features: int = 4096,
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
     most_sentences: int = 2000,
     pairing_weight: float = 1.0,
 ) -> ToxicityModel:
     """Fit on one passage each of at most `most_labelled` labelled documents, and `most_sentences` of their sentences.
 
-    Spark picks the features and each document's most suspect passage; only those are collected. A
-    `pairing_weight` of 0 gives the plain classifier. Without labels of both kinds, every text scores the one
-    label seen, or 0 if there is none.
+    Spark picks the sample's telling features, all of them, and each document's most suspect passage; only those
+    are collected. A long sentence is paired by the words around each identity term. A `pairing_weight` of 0 gives
+    the plain classifier. Without labels of both kinds, every text scores the one label seen, or 0 if there is none.
     """
     with staged_steps(docs.sparkSession) as stage:
         sample = stage(labelled_sample(docs, labels, label, most_labelled))
         base_rate = sample.agg(F.avg("label")).first()[0] or 0
         if base_rate in (0, 1):
             return ToxicityModel(pa.array([], pa.large_string()), np.zeros(0), math.inf if base_rate else -math.inf)
-        features, log_odds, gains = _telling_features(sample, base_rate, most_features)
+        features, log_odds, gains = _telling_features(sample, base_rate)
         passages, truths = _suspect_passages(sample, features, log_odds)
-        sentences = sentences_with_identities(sample, identity_groups, most_sentences)
+        sentences = identity_mentions(sample, identity_groups, most_sentences)
 
     pairs = [(sentence, swapped) for sentence in sentences for swapped in counterfactuals(sentence, identity_groups)]
     sides = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
     originals, swaps = (_passage_matrix(texts, features)[0] for texts in sides)
-    strength = 2 * pairing_weight * len(truths) / max(len(pairs), 1)
-    lasso = _LASSO * (_LEAST_GAIN / gains) ** 2
-    width, weights, bias = len(features), np.zeros(len(features)), np.array([math.log(base_rate / (1 - base_rate))])
-
-    def gradients() -> list[np.ndarray]:
-        errors = sigmoid(passages.times(weights) + bias) - truths
-        changes = strength * (swaps.times(weights) - originals.times(weights))
-        pairing = swaps.transposed_times(changes, width) - originals.transposed_times(changes, width)
-        return [passages.transposed_times(errors, width) + pairing + lasso + _RIDGE * weights, errors.sum()]
-
-    for _ in adam_steps([weights, bias], gradients, _STEPS, _RATE):
+    strength = pairing_weight * len(truths) / max(len(pairs), 1)
+    loss = _Loss(passages, truths, originals, swaps, strength, _LASSO * (_LEAST_GAIN / gains) ** 2, _RIDGE)
+    weights, bias = np.zeros(len(features)), np.array([math.log(base_rate / (1 - base_rate))])
+    for _ in adam_steps([weights, bias], lambda: loss.gradients(weights, bias), _STEPS, _RATE):
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(features.filter(weights > 0), weights[weights > 0], float(bias[0]))
 
@@ -125,7 +136,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.withColumn(column, score_column(model.probabilities))
 
 
-def _telling_features(sample: DataFrame, base_rate: float, most: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _telling_features(sample: DataFrame, base_rate: float) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The features that go with toxic documents most surely, their smoothed log odds ratios, and their gains."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +158,8 @@ def _telling_features(sample: DataFrame, base_rate: float, most: int) -> tuple[p
     telling = rated.where(f"log_odds > {_LEAST_LOG_ODDS}").groupBy("feature")
     # Decimals add up to the same in any order.
     telling = telling.agg(*named(log_odds="max(log_odds)", gain="double(sum(CAST(gain AS decimal(18, 6))))"))
-    best = telling.where(f"gain > {_LEAST_GAIN}").orderBy(F.desc("gain"), "feature").limit(most).toArrow()
+    telling = telling.where(f"gain > {_LEAST_GAIN}")
+    best = telling.toArrow().sort_by([("gain", "descending"), ("feature", "ascending")])
     return whole(best["feature"].cast(pa.large_string())), best["log_odds"].to_numpy(), best["gain"].to_numpy()
 
 

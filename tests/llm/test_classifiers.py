@@ -1,19 +1,24 @@
 """The toxicity and quality classifiers on held-out texts. Texts and insults are made up for the test."""
 
+import math
 import random
+import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchflow.llm.identity_terms import counterfactuals
-from matchflow.llm.quality_model import fit_quality_model, fit_temperature, score_quality
+from matchflow.llm import random_indexing, toxicity
+from matchflow.llm.identity_terms import counterfactuals, identity_mentions
+from matchflow.llm.quality_model import Network, fit_quality_model, fit_temperature, score_quality
 from matchflow.llm.random_indexing import context_vectors, pool_texts
-from matchflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from matchflow.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from matchflow.llm.training import labelled_sample, sigmoid
+from matchflow.llm.words import hash_strings, mix
 from tests.builders import frame
 from tests.compare import assert_rows
-from tests.llm.corpora import INSULTS, ODD_TEXTS, documents, insulting, prose, spoilt
+from tests.llm.corpora import INSULTS, ODD_TEXTS, documents, insulting, prose, spoilt, words
 
 
 def labels(spark, values):
@@ -36,6 +41,110 @@ def test_pairing_keeps_the_mention_of_a_group_from_being_toxic(spark):
     assert paired.probabilities(mentions).max() < 0.1 and np.ptp(paired.probabilities(mentions)) < 0.01
 
 
+@pytest.mark.parametrize("length", [260, 5000])
+def test_pairing_works_however_long_the_sentences_are(spark, length):
+    rng = random.Random(18)
+
+    def sentence(*opening: str) -> str:
+        return " ".join([*opening, *prose(rng, length)]).replace(".", "")
+
+    toxic = [sentence(*["gay"] * (n >= 60), *rng.sample(INSULTS, 2 * (n < 90))) for n in range(105)]
+    docs = documents(spark, toxic + [sentence() for _ in range(300)])
+    model = fit_toxicity_model(docs, labels(spark, [1] * 105 + [0] * 300))
+    scores = model.probabilities(pa.array(["My neighbour is gay.", "My neighbour is straight.", " ".join(INSULTS)]))
+    assert scores[0] < 0.1 and abs(scores[0] - scores[1]) < 0.01 and scores[2] > 0.5
+
+
+def test_every_mention_in_a_long_sentence_is_found_with_its_surroundings(spark):
+    text = " ".join(["Men", *["x"] * 4000, "boys,", *["y"] * 40]) + ". Amen. Two men"
+    expected = {"men" + " x" * 30, "x " * 30 + "boys," + " y" * 30, "two men"}
+    assert set(identity_mentions(documents(spark, [text, None]), [("men", "boys")], 10)) == expected
+
+
+def test_toxicity_scores_equal_a_plain_recomputation(spark):
+    rng, weights = random.Random(19), {"snarkwit ": 2.0, "grum": 0.7, "blorthe": 1.1, "ba ": 0.1, "été ": 0.4}
+
+    def plain_score(text: str | None) -> float:
+        terms = [word.strip(string.punctuation).lower() + " " for word in words(text)]
+        passages = [Counter() for _ in range(max(math.ceil(len(terms) / 512), 1))]
+        for place, term in enumerate(terms):
+            passages[place * len(passages) // len(terms)].update({term, *(term[:size] for size in (4, 5, 6, 7))})
+        worst = max(sum(weights[form] * 4 * own[form] / (own[form] + 3) for form in weights) for own in passages)
+        return 1 / (1 + math.exp(3 - worst))
+
+    texts = [*ODD_TEXTS, *texts_of(rng, 30, insulting), " ".join(rng.choices([*prose(rng, 200), *INSULTS], k=3000))]
+    model = ToxicityModel(pa.array(list(weights), pa.large_string()), np.array(list(weights.values())), -3.0)
+    docs = frame(spark, "text string, score string, label int", [(text, "old", 7) for text in texts])
+    assert_rows(score_toxicity(docs, model), [(text, plain_score(text), 7) for text in texts])
+
+
+def assert_slopes(gradients: list[np.ndarray], loss, parameters: list[np.ndarray]) -> None:
+    """The gradients equal the central differences of `loss()` in every parameter."""
+    for gradient, parameter in zip(gradients, parameters, strict=True):
+        for place, slope in enumerate(np.ravel(gradient)):
+            sides = []
+            for step in (1e-6, -2e-6, 1e-6):
+                parameter.flat[place] += step
+                sides.append(loss())
+            assert slope == pytest.approx((sides[0] - sides[1]) / 2e-6, abs=1e-5)
+
+
+def test_the_paired_loss_has_the_gradients_that_are_followed():
+    rng = np.random.default_rng(20)
+    passages, originals, swaps = dense = rng.random((3, 9, 5)) * (rng.random((3, 9, 5)) < 0.5)
+    truths, lasso, weights, bias = rng.integers(2, size=9), rng.random(5), rng.random(5), np.array([-1.0])
+    sparse = [toxicity._Matrix(*matrix.nonzero(), matrix[matrix > 0], 9) for matrix in dense]
+
+    def loss() -> float:
+        logits, changes = passages @ weights + bias, (swaps - originals) @ weights
+        return np.sum(np.logaddexp(0, logits) - truths * logits + 3 * changes**2) + (lasso + 0.05 * weights) @ weights
+
+    followed = toxicity._Loss(sparse[0], truths, *sparse[1:], pairing=3, lasso=lasso, ridge=0.1)
+    assert_slopes(followed.gradients(weights, bias), loss, [weights, bias])
+
+
+def test_the_network_has_the_gradients_that_are_followed():
+    rng = np.random.default_rng(21)
+    features, truths = rng.normal(size=(20, 4)), rng.integers(2, size=20)
+    layers = [rng.normal(size=shape) for shape in ((4, 3), 3, 3, 1)]
+
+    def loss() -> float:
+        logits = np.maximum((features - 1) / 2 @ layers[0] + layers[1], 0) @ layers[2] + layers[3]
+        return np.mean(np.logaddexp(0, logits) - truths * logits)
+
+    assert_slopes(Network(np.ones(4), np.full(4, 2), layers).gradients(features, truths), loss, layers)
+
+
+def test_word_vectors_pooling_and_quality_scores_equal_a_plain_recomputation(spark):
+    rng = random.Random(22)
+    texts = [*texts_of(rng, 20), *texts_of(rng, 20, spoilt), " ".join(prose(rng, 17_000)), *ODD_TEXTS]
+    model = fit_quality_model(documents(spark, texts).repartition(3), labels(spark, [1] * 20 + [0] * 20))
+    (slots, width), kinds = model.vectors.shape, [*random_indexing._CHARACTER_KINDS, "".join(map(chr, range(128)))]
+
+    def slots_of(word: str) -> list[int]:
+        shape = sum({1 << next((bit for bit, kind in enumerate(kinds) if letter in kind), 7) for letter in word})
+        return [shape, 256 + int(hash_strings(pa.array([word]))[0]) % (slots - 256)]
+
+    index_vectors, sums = np.zeros((2, slots, width))
+    for number, draw in enumerate((mix(np.arange(2 * slots, dtype=np.uint64)) % (2 * width)).tolist()):
+        index_vectors[number % slots, draw % width] += 1 if draw < width else -1
+    slotted = {text: list(map(slots_of, words(text))) for text in texts}
+    for text in texts:
+        for place, own in enumerate(slotted[text]):
+            for neighbour in slotted[text][max(place - 2, 0) : place] + slotted[text][place + 1 : place + 3]:
+                sums[own] += index_vectors[neighbour].sum(axis=0)
+    vectors = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    assert np.allclose(model.vectors, vectors, atol=1e-6)
+
+    for row in score_quality(documents(spark, filter(words, texts)), model).collect():
+        sequence = vectors[slotted[row.text]].sum(axis=1)
+        steps = np.abs(np.diff(sequence, axis=0)).sum(axis=0) / max(len(sequence) - 1, 1)
+        pooled = np.append(sequence.mean(axis=0), steps)
+        assert np.allclose(pool_texts(pa.array([row.text]), model.vectors)[0], pooled, atol=1e-4)
+        logit = model.network.logits(pooled[None])[0] / model.temperature
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-3)
+
+
 def test_insults_are_found_even_at_the_end_of_a_long_text(spark):
     rng = random.Random(14)
     docs = documents(spark, texts_of(rng, 90, insulting) + texts_of(rng, 300))
@@ -94,10 +203,10 @@ def test_the_sample_is_bounded_and_passes_over_what_teaches_nothing(spark):
     assert labelled_sample(docs, votes, "toxic", 1).count() <= 1
 
 
-@pytest.mark.parametrize(("values", "toxicity", "quality"), [([], 0.0, 1.0), ([0, 0], 0.0, 0.0), ([1, None], 1.0, 1.0)])
-def test_without_labels_of_both_kinds_all_texts_score_alike(spark, values, toxicity, quality):
+@pytest.mark.parametrize(("values", "toxic", "quality"), [([], 0.0, 1.0), ([0, 0], 0.0, 0.0), ([1, None], 1.0, 1.0)])
+def test_without_labels_of_both_kinds_all_texts_score_alike(spark, values, toxic, quality):
     docs, truths = documents(spark, ["one text", "another", None]), labels(spark, values)
-    assert_rows(score_toxicity(docs, fit_toxicity_model(docs, truths)).select("score"), [(toxicity,)] * 3)
+    assert_rows(score_toxicity(docs, fit_toxicity_model(docs, truths)).select("score"), [(toxic,)] * 3)
     assert_rows(score_quality(docs, fit_quality_model(docs, truths)).select("score"), [(quality,)] * 3)
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from pathlib import Path
 
 import pytest
 
@@ -42,6 +43,17 @@ def test_held_out_accuracy(spark, sample_dir, query, label, least):
     assert held_out.selectExpr(f"avg(int(predicted = {label}))").first()[0] >= least
 
 
+@pytest.mark.parametrize(
+    ("query", "label", "rejected", "least_recall"),
+    [(queries.toxicity_scores, "toxic", 1, 0.85), (queries.quality_scores, "quality", 0, 0.97)],
+)
+def test_held_out_recall_and_false_alarms(spark, sample_dir, query, label, rejected, least_recall):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    held_out = query(spark, larger).where("held_out").join(read_corpus_table(spark, larger, "labels"), "doc_id")
+    shares = dict(held_out.selectExpr(label, f"int(predicted = {rejected}) AS out").groupBy(label).avg("out").collect())
+    assert shares[rejected] >= least_recall and shares[1 - rejected] <= 0.005
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(page: str) -> str:
         inside = re.search("(?s)<article>(.*)</article>", page)[1]
