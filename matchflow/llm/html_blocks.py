@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
+
+from matchflow.llm.html_labels import NAMED, PLAIN, label_weight, words_in
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Block-level tags that only arrange text, and those that set a region of the page apart.
@@ -19,17 +22,6 @@ UNSEEN_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words of a class, id or role that name page furniture.
-ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored".split())
-COMMENT_WORDS = frozenset("comment comments reply replies respond discussion".split())
-FURNITURE_WORDS = ADVERT_WORDS.union(
-    COMMENT_WORDS,
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead banner header footer "
-    "contentinfo copyright sidebar aside complementary widget related recommended share sharing social tags promo "
-    "notice cookie cookies consent gdpr alert popup modal dialog newsletter subscribe signup login search".split(),
-)
-FURNITURE_TAGS = frozenset("nav aside header footer form fieldset menu dialog".split())
-
 # The open elements that a start tag ends, and those past which it does not look.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -40,32 +32,46 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, set()),
 }
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONGEST_BYLINE = 40
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class TagPath:
-    """The elements that are reached from the root by the same tags, with the same words in their names."""
+    """The elements that are reached from the root by the same tags, with the same words in their names.
+
+    `weight` is that of their labels. Those that open with a byline, as a reader's comment does, are `signed`.
+    """
 
     tag: str
     names: frozenset[str]
     parent: TagPath | None = field(repr=False)
+    weight: float = PLAIN
     elements: int = 0
+    signed: int = 0
 
 
-@dataclass
-class TextBlock:
+class TextBlock(NamedTuple):
     path: TagPath
     text: str
     link_chars: int
 
 
+class _OpenElement(NamedTuple):
+    """`path` is the one that its text belongs to. If that is its own, its blocks begin at `first_block`."""
+
+    tag: str
+    path: TagPath
+    is_unseen: bool = False
+    first_block: int | None = None
+
+
 def read_blocks(html: str) -> tuple[list[TagPath], list[TextBlock]]:
     """A page's tag paths, each after its parent, and its blocks of text in order. Any markup is accepted."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
+    reader.close_from(1)
     reader.end_block()
     return list(reader.paths.values()), reader.blocks
 
@@ -75,8 +81,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.paths: dict[tuple, TagPath] = {(): TagPath("body", frozenset(), None, elements=1)}
         self.blocks: list[TextBlock] = []
-        # Each open element's tag, the path that its text belongs to, and whether that text is unseen.
-        self._open = [("", self.paths[()], False)]
+        self._open = [_OpenElement("", self.paths[()])]
         self._depths: dict[str, list[int]] = {}
         self._text: list[str] = []
         self._link_chars = 0
@@ -94,19 +99,19 @@ class _BlockReader(HTMLParser):
             self._close(ended if ended > barrier else 0)
 
         values = {name: value or "" for name, value in attrs}
-        names = _NAME_WORDS.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
-        names = frozenset(map(str.lower, names))
-        _, path, is_unseen = self._open[-1]
+        weight, (_, path, is_unseen, _), first_block = label_weight(tag, values), self._open[-1], None
         is_unseen |= tag in UNSEEN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        if is_block:
+        # Inline furniture gets a path too, to be scored by itself. In code, such names mark syntax.
+        if is_block or (weight <= NAMED and not is_unseen and not self._innermost({"pre", "code"})):
+            self.end_block()
+            names = frozenset(words_in(" ".join(values.get(name, "") for name in ("class", "id", "role"))))
             # Every article stands for itself, or teasers would share the path of the real one.
             number = len(self.paths) if tag == "article" else 0
-            path = self.paths.setdefault((path, tag, names, number), TagPath(tag, names, path))
+            path = self.paths.setdefault((path, tag, names, number), TagPath(tag, names, path, weight))
             path.elements += 1
-        else:
-            is_unseen |= bool(names & ADVERT_WORDS)
+            first_block = len(self.blocks)
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append((tag, path, is_unseen))
+        self._open.append(_OpenElement(tag, path, is_unseen, first_block))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("p", "br"):
@@ -114,7 +119,7 @@ class _BlockReader(HTMLParser):
         self._close(self._innermost({tag}))
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].is_unseen:
             self._text.append(data)
             self._link_chars += len(" ".join(data.split())) if self._depths.get("a") else 0
 
@@ -124,7 +129,7 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.blocks.append(TextBlock(self._open[-1][1], text, self._link_chars))
+            self.blocks.append(TextBlock(self._open[-1].path, text, self._link_chars))
         self._text, self._link_chars = [], 0
 
     def _innermost(self, tags: set[str]) -> int:
@@ -135,14 +140,33 @@ class _BlockReader(HTMLParser):
         """End the element at this depth and all within it. An inline element leaves its open blocks open."""
         if not depth:
             return
-        tag, path, is_unseen = self._open[depth]
-        if tag in TEXT_TAGS or tag in REGION_TAGS:
-            self.end_block()
-        elif path is not self._open[-1][1] and not is_unseen:
-            self._open[depth] = ("", path, is_unseen)
-            self._depths[tag].pop()
-            return
-        for tag, _, _ in self._open[depth:]:
+        element = self._open[depth]
+        if element.first_block is None and element.path is not self._open[-1].path and not element.is_unseen:
+            self._open[depth] = element._replace(tag="")
+            self._depths[element.tag].pop()
+        else:
+            self.close_from(depth)
+
+    def close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag, path, _, first_block = self._open[-1]
+            if first_block is not None:
+                self.end_block()
+                path.signed += first_block + 1 < len(self.blocks) and _is_byline(self.blocks[first_block])
+                if first_block + 1 == len(self.blocks) and self.blocks[-1].path is path:
+                    self._set_loose_text_apart(path)
             if tag:
                 self._depths[tag].pop()
-        del self._open[depth:]
+            self._open.pop()
+
+    def _set_loose_text_apart(self, path: TagPath) -> None:
+        """Nothing but their shape tells nameless divisions apart, so those with just text get a path of their own."""
+        if path.tag == "div" and not path.names:
+            twin = self.paths.setdefault((path,), TagPath(path.tag, path.names, path.parent))
+            path.elements, twin.elements = path.elements - 1, twin.elements + 1
+            self.blocks[-1] = self.blocks[-1]._replace(path=twin)
+
+
+def _is_byline(block: TextBlock) -> bool:
+    is_plain = block.path.tag == "p" or block.path.tag not in TEXT_TAGS
+    return is_plain and len(block.text) <= _LONGEST_BYLINE and block.text[-1] not in ".!?"

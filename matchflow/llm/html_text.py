@@ -2,8 +2,11 @@
 
 The blocks of an article share a tag path, and hold much text and punctuation for each region of the page
 that they fill; menus hold little, and reader comments spread theirs over many regions. Both ratios are
-aggregated per path, smoothed over related paths so that headings, lists and short paragraphs go with the
-article around them, fused into one score, and held against a share of the page's best score.
+aggregated per path, smoothed over the paths of a region, and fused into one score. That is smoothed in turn over
+inner and sibling paths, so that headings, lists and a body's second part go with the article, and held against a
+share of the page's best score.
+
+Labels such as `<nav>` or `class="ad"` only weigh on a score. They rule nothing out, as they often mislead.
 """
 
 from __future__ import annotations
@@ -11,28 +14,26 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.html_blocks import (
-    COMMENT_WORDS,
-    FURNITURE_TAGS,
-    FURNITURE_WORDS,
-    TEXT_TAGS,
-    TagPath,
-    TextBlock,
-    read_blocks,
-)
+from matchflow.llm.html_blocks import HEADINGS, REGION_TAGS, TagPath, TextBlock, read_blocks
+from matchflow.llm.html_labels import DECLARED, DOUBTFUL, NAMED, PLAIN
 from matchflow.llm.words import readable
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
-# How much more a ratio counts inside an element that the page itself marks as its article.
-_MARKED_WEIGHT = 100
-_MOST_LINK_SHARE = 0.7
-_WRAPPER_WORDS = frozenset("with has no layout tag category".split())
-_NEVER_WRAPPERS = COMMENT_WORDS | {"header", "nav", "footer"}
+# How much more a region counts inside an element that the page itself marks as its article.
+_MARKED_WEIGHT = 3
+# However short the best marked or headlined region is, it scores like some four sentences.
+_LEAST_ARTICLE_SCORE = 100
+# A page's best score is taken to be at least this, so that a page of furniture alone gives no text.
+_LEAST_BEST_SCORE = 2
+# So many alike blocks or elements make a menu or a thread of comments.
+_LEAST_REPEATS = 3
+_MOST_LINK_SHARE, _LONGEST_MENU_ITEM = 0.7, 25
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -40,7 +41,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     A path is content if it scores `threshold` times the best score or more. Character references are decoded,
     white space is collapsed, and blocks are joined by one space. Each row is read alone, with no shuffle, so
-    repeated rows get the same text. A page that is null, empty or only furniture has an empty text.
+    repeated rows get the same text. A page that is null, empty or only furniture has an empty text. A very long or
+    deeply nested one is read whole, in time and memory in proportion to its size.
     """
 
     @F.arrow_udf("string")
@@ -51,96 +53,156 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:
+    scored = score_blocks(html)
+    least = threshold * max([_LEAST_BEST_SCORE, *(score for _, score in scored)])
+    return " ".join(text for text, score in scored if score >= least)
+
+
+def score_blocks(html: str) -> list[tuple[str, float]]:
+    """Each block of text in page order, with the smoothed score of its tag path."""
     paths, blocks = read_blocks(html)
     scores = _PageOutline(paths, blocks).scores()
-    least = threshold * max(scores.values(), default=0)
-    blocks = [block for block in blocks if block.path in scores]
-    places = [place for place, block in enumerate(blocks) if scores[block.path] >= least]
+    return [(block.text, scores[block.path]) for block in blocks]
+
+
+@dataclass
+class _Tally:
+    """Blocks, their characters outside and inside links, and their punctuation."""
 
-    # What stands between the headline and the body, such as a lead paragraph, belongs to them.
-    if len(places) > 1 and blocks[places[0]].path.tag == "h1":
-        places[:1] = range(places[0], places[1])
-    return " ".join(blocks[place].text for place in places)
+    blocks: int = 0
+    chars: int = 0
+    link_chars: int = 0
+    marks: int = 0
+
+    def add(self, other: _Tally) -> None:
+        self.blocks += other.blocks
+        self.chars += other.chars
+        self.link_chars += other.link_chars
+        self.marks += other.marks
+
+    @property
+    def density(self) -> float:
+        return math.sqrt(self.chars * self.marks) / max(self.blocks, 1)
 
 
 class _PageOutline:
-    """A page's tag paths with their totals. Every step is one sweep down or up the tree of paths."""
+    """A page's tag paths with their tallies. Every step is one sweep down or up the tree of paths."""
 
     def __init__(self, paths: list[TagPath], blocks: list[TextBlock]) -> None:
-        self.root, *self.paths = paths
-        self.chars, self.link_chars, self.marks = Counter(), Counter(), Counter()
-        for block in blocks:
-            self.chars[block.path] += len(block.text)
-            self.link_chars[block.path] += block.link_chars
-            self.marks[block.path] += len(_PUNCTUATION.findall(block.text))
-
-        self.furniture = self._furniture()
+        (self.root, *self.paths), self.blocks = paths, blocks
+        self.own = {path: _Tally() for path in paths}
+        for path, text, link_chars in blocks:
+            self.own[path].add(_Tally(1, max(len(text) - link_chars, 0), link_chars, len(_PUNCTUATION.findall(text))))
+
         # The region that each path lies in, and the innermost article or main element around it.
         self.region, self.article = {self.root: self.root}, {self.root: None}
         parents = {path.parent for path in self.paths}
         for path in self.paths:
             serves_as_paragraph = path not in parents and path.elements > 2 * path.parent.elements
-            self.region[path] = self.region[path.parent] if path.tag in TEXT_TAGS or serves_as_paragraph else path
+            is_region = path.tag in REGION_TAGS and not serves_as_paragraph
+            self.region[path] = path if is_region else self.region[path.parent]
             is_marked = path.tag in ("article", "main") or path.names == {"main"}
             self.article[path] = path if is_marked else self.article[path.parent]
 
-    def scores(self) -> dict[TagPath, float]:
-        """The fused score of every path that holds text and is neither furniture nor a list of links."""
-        candidates = [
-            path
-            for path, chars in self.chars.items()
-            if path not in self.furniture and (self.link_chars[path] <= _MOST_LINK_SHARE * chars or path.tag == "h1")
-        ]
-        text = self._smoothed({path: self.chars[path] - self.link_chars[path] + 1 for path in candidates})
-        marks = self._smoothed({path: self.marks[path] + 1 for path in candidates})
-        return {path: math.sqrt(text[path] * marks[path]) for path in candidates}
-
-    def _smoothed(self, amounts: dict[TagPath, int]) -> dict[TagPath, float]:
-        """Each path's amount per element of its region, pooled over the region and passed on to those inside it.
-
-        A marked article is one region, and a headline also goes with the best region beside it.
-        """
-        ratios: Counter[TagPath] = Counter()
-        for path, amount in amounts.items():
-            article = self.article[path]
-            region = article if article and article.tag == "article" else self.region[path]
-            ratios[region] += amount / region.elements * (_MARKED_WEIGHT if article else 1)
+        # Each path's own weight, and its trust: the product of the weights from the root down to it.
+        self.weight, self.trust = self._weights(), {self.root: PLAIN}
+        for path in self.paths:
+            self.trust[path] = self.trust[path.parent] * self.weight[path]
 
-        best_inside = Counter(ratios)
+    def scores(self) -> dict[TagPath, float]:
+        fused = self._fused_ratios()
+        best = max(fused, key=fused.get)
+        likeness, best_inside = self._likeness(best), Counter(fused)
         for path in reversed(self.paths):
             best_inside[path.parent] = max(best_inside[path.parent], best_inside[path])
-        smoothed = {self.root: ratios[self.root]}
+
+        smoothed = {self.root: fused[self.root]}
         for path in self.paths:
-            # Loose text at the top of the page says nothing about the regions beside it.
-            inherits = path.parent is not self.root or self.region[path] is self.root
-            smoothed[path] = max(ratios[path], smoothed[path.parent] if inherits else 0)
-            surroundings = self.article[path] or self.region[path]
-            if path.tag == "h1" and surroundings is not self.root:
-                smoothed[path] = max(smoothed[path], best_inside[surroundings])
+            share = self.weight[path]
+            # A doubtful name is forgiven if the paragraphs under it are like the article's.
+            if share == path.weight == DOUBTFUL:
+                share = max(share, likeness[path])
+            # Loose text at the top of the page says little about the regions beside it.
+            if path.parent is self.root and self.region[path] is path:
+                share *= likeness[path]
+            is_sibling = path.parent is best.parent and path.tag == best.tag != "article"
+            from_sibling = fused[best] * self.weight[path] * likeness[path] if is_sibling else 0
+            own = best_inside[path] if path.tag == "article" else fused.get(path, 0)
+            smoothed[path] = max(own, share * smoothed[path.parent], from_sibling)
+        self._attach_headline(smoothed, fused[best], best_inside)
         return smoothed
 
-    def _furniture(self) -> set[TagPath]:
-        """The paths in elements whose tag or name says that they are no part of the article.
-
-        Names can mislead, as in a wrapper called `has-sidebar` or a form around the whole page. So an element
-        with most of the text is let off if it holds the headline or is named like a wrapper, and so is the header
-        of the article itself.
+    def _fused_ratios(self) -> dict[TagPath, float]:
+        """For each region, the geometric mean of its weighted text and punctuation per element."""
+        chars, marks, tags = Counter({self.root: 0}), Counter(), set()
+        for path, tally in self.own.items():
+            if tally.blocks:
+                chars[self.region[path]] += self.trust[path] * tally.chars
+                marks[self.region[path]] += self.trust[path] * tally.marks
+                tags.add((self.region[path], path.tag))
+        fused, claimants = {}, []
+        for region in chars:
+            fused[region] = math.sqrt(chars[region] * (marks[region] + self.trust[region])) / region.elements
+            fused[region] *= _MARKED_WEIGHT if self.article[region] else 1
+            if self.trust[region] == PLAIN and (self.article[region] or {(region, "h1"), (region, "p")} <= tags):
+                claimants.append(region)
+        if first := max(claimants, key=fused.get, default=None):
+            fused[first] = max(fused[first], _LEAST_ARTICLE_SCORE)
+        return fused
+
+    def _likeness(self, best: TagPath) -> dict[TagPath, float]:
+        """From 0 to 1, how near the paragraphs under each path come to half the density of the best region's."""
+        paragraphs = {path: _Tally() for path in self.own}
+        for path in reversed(self.paths):
+            if path.tag == "p":
+                paragraphs[path].add(self.own[path])
+            if self.weight[path] == PLAIN:
+                paragraphs[path.parent].add(paragraphs[path])
+        usual = paragraphs[best].density or math.inf
+        return {path: min(2 * tally.density / usual, 1) for path, tally in paragraphs.items()}
+
+    def _attach_headline(self, scores: dict[TagPath, float], best_score: float, best_inside: Counter) -> None:
+        """A headline beside the best region goes with it, and so does what stands between them, such as a lead."""
+        headline_trust = 0.0
+        for path, _, _ in self.blocks:
+            surroundings = self.article[path] or self.region[path]
+            if path.tag == "h1" and surroundings is not self.root and best_inside[surroundings] == best_score:
+                headline_trust = self.trust[surroundings]
+            elif scores[path] == best_score:
+                return
+            if headline_trust:
+                scores[path] = max(scores[path], best_score * min(self.trust[path] / headline_trust, 1))
+
+    def _weights(self) -> dict[TagPath, float]:
+        """What each path's labels suggest, corrected by its structure.
+
+        A label is ignored on a wrapper of the headline and most of the text, and on the article's own header. Menus
+        and threads of signed comments weigh little without any label.
         """
-        prose_inside = self.chars - self.link_chars
+        chars_inside = {path: tally.chars for path, tally in self.own.items()}
         with_headline = {path for path in self.paths if path.tag in ("h1", "main")}
         for path in reversed(self.paths):
-            prose_inside[path.parent] += prose_inside[path]
+            chars_inside[path.parent] += chars_inside[path]
             if path in with_headline:
                 with_headline.add(path.parent)
 
-        furniture, in_article = set(), set()
+        weights = {}
         for path in self.paths:
-            if path.tag == "article" or path.parent in in_article:
-                in_article.add(path)
-            labels = path.names & FURNITURE_WORDS | {path.tag} & FURNITURE_TAGS
-            is_own_header = labels == {"header"} and path in with_headline and path in in_article
-            may_wrap = (path in with_headline or path.names & _WRAPPER_WORDS) and not labels & _NEVER_WRAPPERS
-            is_let_off = is_own_header or may_wrap and 2 * prose_inside[path] > prose_inside[self.root]
-            if path.parent in furniture or labels and not is_let_off:
-                furniture.add(path)
-        return furniture
+            may_wrap = path.weight > DECLARED and (path in with_headline or path.tag in ("form", "article"))
+            is_wrapper = may_wrap and 2 * chars_inside[path] > chars_inside[self.root]
+            is_own_header = self.article[path] and path in with_headline and "header" in {path.tag, *path.names}
+            is_title = path.tag in HEADINGS and path.weight == DOUBTFUL
+            weights[path] = PLAIN if is_wrapper or is_own_header or is_title else path.weight
+            if self._is_menu(path):
+                weights[path] *= NAMED
+            if path.tag in REGION_TAGS and path.signed >= max(_LEAST_REPEATS, 0.8 * path.elements):
+                weights[path] /= path.signed
+        return weights
+
+    def _is_menu(self, path: TagPath) -> bool:
+        """Whether a path holds little but links. In a marked article they must also be several and short."""
+        tally = self.own[path]
+        if path.tag in HEADINGS or tally.link_chars <= _MOST_LINK_SHARE * (tally.chars + tally.link_chars):
+            return False
+        is_terse = not self.article[path] or tally.link_chars <= _LONGEST_MENU_ITEM * tally.blocks
+        return path.tag in REGION_TAGS or (tally.blocks >= _LEAST_REPEATS and is_terse)

@@ -1,10 +1,14 @@
 """Main text extraction on made-up pages."""
 
+import math
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchflow.llm.html_text import extract_main_text, main_text
+from matchflow.llm.html_text import extract_main_text, main_text, score_blocks
 from tests.builders import frame
 from tests.compare import assert_rows
 
@@ -58,6 +62,64 @@ def test_text_is_decoded_and_joined(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<article class='post comments-open'>{}</article>",
+        "<div class='page has-header'><article>{}</article></div>",
+        "<div class='content-and-sidebar'>{}</div>",
+        "<form>{}</form>",
+    ],
+)
+def test_a_misleading_label_around_the_article_costs_nothing(around):
+    assert main_text(around.format(f"<h1>Flood</h1>{PARAGRAPHS}") + "<div>Imprint</div>") == f"Flood {PROSE}"
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        *(
+            (f"<section id='{name}'><h2>More</h2><p>{SENTENCE}</p></section>", f" More {SENTENCE}")
+            for name in ("discussion", "related-work", "social-impact", "header-files")
+        ),
+        ("<h2><a href='#x'>Aftermath</a></h2><ul><li><a href='/r'>A report</a></ul>", " Aftermath A report"),
+        ("<pre><code>x = 1 <span class='comment'># one</span></code></pre>", " x = 1 # one"),
+        (f"<section><h2>Step</h2><p>{SENTENCE}</p></section>" * 9, f" Step {SENTENCE}" * 9),
+        ("<span class='cookie-notice'>We use cookies, sorry.</span>", ""),
+        (f"<x-end role='contentinfo'>{SENTENCE}</x-end>", ""),
+        ("<div class='share'>Share this:</div>", ""),
+        (MENU, ""),
+        (REMARKS, ""),
+        (f"<section id='discussion'><h2>Readers say</h2>{REMARKS}</section>", ""),
+    ],
+)
+def test_parts_inside_an_article_are_judged_one_by_one(part, text):
+    assert main_text(f"<article>{PARAGRAPHS}{part}</article>") == PROSE + text
+
+
+def test_a_body_in_two_sibling_divisions_stays_whole():
+    page = f"<div class=a>{PARAGRAPHS}</div><div class=b><p>{SENTENCE}</p></div><div class=c><p>Imprint.</p></div>"
+    assert main_text(page) == f"{PROSE} {SENTENCE}"
+
+
+def test_scores_are_the_weighted_ratios_and_the_threshold_decides():
+    page = f"<div class=a><h2>Hi</h2>{PARAGRAPHS}</div><div class=b>One, two.</div><div class=b>Three</div>"
+    page += f"<div class=ad>{SENTENCE}</div>"
+    article = math.sqrt((2 + 4 * len(SENTENCE)) * (4 * 6 + 1))
+    loose, advert = math.sqrt(14 / 2 * (2 + 1) / 2), 0.02 * math.sqrt(len(SENTENCE) * (6 + 1))
+    assert [score for _, score in score_blocks(page)] == pytest.approx([article] * 5 + [loose] * 2 + [advert])
+    kept = [main_text(page, threshold).removeprefix(f"Hi {PROSE}") for threshold in (0.5, 0.02, 0)]
+    assert kept == ["", " One, two. Three", f" One, two. Three {SENTENCE}"]
+
+
+@pytest.mark.parametrize("name", [" class=x{}x", ""])
+def test_the_sample_pages_need_no_labels(sample_dir, name):
+    labelled = re.compile('<(/?)(nav|article|footer|div class="ad")>')
+    for page in pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist():
+        opaque = labelled.sub(lambda tag: f"<{tag[1]}div{name.format(tag[2][0])}>", page)
+        assert main_text(opaque) == main_text(page) != main_text(page, threshold=0)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_tag_soup_is_read(scraps):
