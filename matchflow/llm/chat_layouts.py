@@ -8,7 +8,7 @@ layout whose mapping is applied. Paths that no layout mentions, such as ids and
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from matchflow.functions.columns import quoted
 
-# Other names under which the three usual roles are found.
+# Other names under which lists of messages have the usual roles.
 ROLE_ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 _TURNS = "array<struct<turn long, role string, text string>>"
@@ -31,7 +31,8 @@ class Layout:
     In paths, `.` steps into a struct and `[]` into an array. Each of `turns` is a role and the paths of its
     text, whose values are joined by an empty line. A role that is not a path is taken as it stands. A turn
     whose paths lead through an array is made once per element, and one with only empty optional paths is
-    left out. `position` is the path that numbers the turn, for layouts with one turn per record.
+    left out. `position` is the path that numbers the turn, for layouts with one turn per record. Roles are renamed
+    only by the layout's own `aliases`.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Layout:
     optional: tuple[str, ...]
     turns: tuple[tuple[str, ...], ...]
     position: str | None = None
+    aliases: Mapping[str, str] | None = None
 
     @property
     def paths(self) -> tuple[str, ...]:
@@ -58,12 +60,14 @@ LAYOUTS = (
         required=("messages[].role",),
         optional=("messages[].content", "system"),
         turns=(_SYSTEM, ("messages[].role", "messages[].content")),
+        aliases=ROLE_ALIASES,
     ),
     Layout(
         "speakers",
         required=("conversations[].from",),
         optional=("conversations[].value", "system"),
         turns=(_SYSTEM, ("conversations[].from", "conversations[].value")),
+        aliases=ROLE_ALIASES,
     ),
     Layout(
         "instruction",
@@ -144,7 +148,7 @@ def _layout_owners(layouts: Sequence[Layout]) -> dict[str, str]:
     return owners
 
 
-def _looked_up(table: dict[str, str], key: Column) -> Column:
+def _looked_up(table: Mapping[str, str], key: Column) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(table.items()))), key)
 
 
@@ -172,7 +176,8 @@ class _PathReader:
 
     def turns(self, layout: Layout) -> Column:
         def canonical(said: Column, place: Column) -> Column:
-            role = F.coalesce(_looked_up(ROLE_ALIASES, said["role"]), said["role"], F.lit(""))
+            renamed = [_looked_up(layout.aliases, said["role"])] if layout.aliases else []
+            role = F.coalesce(*renamed, said["role"], F.lit(""))
             turn = place if layout.position is None else self._text(layout.position)
             return F.struct(turn.try_cast("long"), role, F.coalesce(said["text"], F.lit("")))
 

@@ -66,7 +66,7 @@ def test_hostile_texts_and_a_huge_conversation_read_back_exactly(spark, template
     scraps = [*template.controls, *(control[:-1] for control in template.controls), *"\\\\<>[]|/s$\n😀 "]
 
     def said() -> tuple[str, str]:
-        role = rng.choice(["user", "assistant", "assistant", "system", "".join(rng.choices(scraps, k=2))])
+        role = rng.choice(["user", "assistant", "assistant", "system", "human", "bot", "".join(rng.choices(scraps, k=2))])
         return role, "".join(rng.choices(scraps, k=rng.randrange(12)))
 
     def sha(text: str) -> str:
@@ -75,7 +75,8 @@ def test_hostile_texts_and_a_huge_conversation_read_back_exactly(spark, template
     talks = {conv_id: [said() for _ in range(900 if conv_id is None else 5)] for conv_id in (None, *range(40))}
     talks[0].append(("assistant", "long " * 100_000))
     rows = [(conv_id, turn, *one) for conv_id, talk in talks.items() for turn, one in enumerate(talk)]
-    formatted = format_conversations(frame(spark, TURNS, rng.sample(rows, len(rows))), template, 100, 500)
+    turns = canonical_turns(frame(spark, TURNS, rng.sample(rows, len(rows))))
+    formatted = format_conversations(turns, template, 100, 500)
     expected = []
     for conv_id, talk in talks.items():
         trained = "".join(text for role, text in talk if role == "assistant")
@@ -85,6 +86,10 @@ def test_hostile_texts_and_a_huge_conversation_read_back_exactly(spark, template
     assert max(len(row.text) for row in formatted.where("conv_id IS NULL").collect()) < 2000
 
 
+def test_an_empty_table_gives_no_conversations(spark):
+    assert digest_conversations(format_conversations(canonical_turns(frame(spark, TURNS, [])))).collect() == []
+
+
 def test_a_template_whose_markers_can_overlap_is_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate({"user": ("<<u>>", "<</u>>")}, ("<r>", "<t>", "</r>"))
