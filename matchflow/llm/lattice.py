@@ -21,6 +21,8 @@ from matchflow.operators.checkpoints import checkpoint
 
 # Columns are gathered this many at a time into fields, which Spark aggregates far faster than lists.
 _ROW_COLUMNS = 16
+# A fold copies its state at every step, so long words are folded in chunks of this many columns.
+_CHUNK_COLUMNS = 256
 _START = "(size(best) - edge.size)"
 
 
@@ -48,8 +50,8 @@ _BEST_EDGE = f"""
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `ids` of each distinct, non-empty, normalised `word`.
 
-    A character that is no piece becomes its bytes, or the unknown id if the model has no byte pieces. The
-    fold copies its state at every character, so the time for one word grows with the square of its length.
+    A character that is no piece becomes its bytes, or the unknown id if the model has no byte pieces. A word
+    may have any length; one task folds it, and needs a few hundred bytes for each of its characters.
     """
     pieces = checkpoint(model.piece_table(words.sparkSession))
     stretch = f"substring(word, greatest(place + 1 - {model.longest}, 0) + 1, least(place + 1, {model.longest}))"
@@ -73,7 +75,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # The table is a scalar subquery that is used once, so Catalyst inlines it and each task holds one copy.
     by_number = pieces.agg(F.sort_array(F.collect_list(F.struct("number", "edges", "ranks")))).scalar()
     columns = "transform(slice(numbers, 1, length(word)), number -> by_number[number])"
-    viterbi = f"aggregate(columns, array(0L), (best, here) -> concat(best, array({_BEST_EDGE})), {_trace_back(model)})"
+    viterbi = _with("best", _fold_forward(model.longest), _trace_back(model))
     return (
         lattices.withColumn("by_number", by_number)
         .select(*words.columns, *named(columns=columns))
@@ -81,8 +83,25 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def _with(name: str, value: str, body: str) -> str:
+    """SQL for `body` with a local name for `value`, which is thus worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _fold_forward(longest: int) -> str:
+    """SQL for `best`. No edge reaches back over more than `longest` columns, so only those carry into a chunk."""
+    carried = f"least(first, {longest})"
+    state = f"slice(element_at(chunks, -1), -{carried} - 1, {carried} + 1)"
+    step = f"(best, here) -> concat(best, array({_BEST_EDGE}))"
+    size = max(_CHUNK_COLUMNS, longest + 1)
+    fold = f"slice(aggregate(slice(columns, {carried} + 1, {size}), {state}, {step}), {carried} + 2, {size})"
+    chunk = _with("columns", f"slice(columns, first - {carried} + 1, {carried} + {size})", fold)
+    firsts = f"sequence(0, size(columns) - 1, {size})"
+    return f"flatten(aggregate({firsts}, array(array(0L)), (chunks, first) -> concat(chunks, array({chunk}))))"
+
+
 def _trace_back(model: PieceModel) -> str:
-    """A SQL lambda from `best` to the ids along the best path, which is followed from its end."""
+    """SQL for the ids along the path of `best`, which is followed from its end, again chunk by chunk."""
     if model.byte_ids:
         digits = "regexp_extract_all(hex(substring(word, end, 1)), '..', 0)"
         fallback = f"transform({digits}, byte -> {model.byte_ids[0]} + int(conv(byte, 16, 10)))"
@@ -90,5 +109,8 @@ def _trace_back(model: PieceModel) -> str:
         fallback = f"array({model.processor.unk_id()})"
     edge = _last_edge("end")
     step = f"(ends, end) -> if(end = ends[0], concat(array(end - {edge}.size), ends), ends)"
-    ends = f"slice(aggregate(sequence(size(columns), 1), array(size(columns)), {step}), 2, size(columns))"
-    return f"best -> flatten(transform({ends}, end -> coalesce({edge}.ids, {fallback})))"
+    chunk = f"aggregate(sequence(last, greatest(last - {_CHUNK_COLUMNS}, 0) + 1, -1), array(chunks[0][0]), {step})"
+    lasts = f"sequence(size(columns), 1, -{_CHUNK_COLUMNS})"
+    chunks = f"aggregate({lasts}, array(array(size(columns))), (chunks, last) -> concat(array({chunk}), chunks))"
+    ends = f"flatten(transform({chunks}, ends -> slice(ends, 2, {_CHUNK_COLUMNS})))"
+    return f"flatten(transform({ends}, end -> coalesce({edge}.ids, {fallback})))"

@@ -38,22 +38,18 @@ from matchflow.llm.words import hash_strings, readable
 _QUESTION = pa.schema({"word": pa.large_string()})
 _ANSWER = pa.schema({"ids": pa.large_binary()})
 _SPLIT_BYTES = 128 * 1024
-_GUARD = "\U0010ffff"
 
 
-def encode_pieces(
-    docs: DataFrame, model: PieceModel, longest_word: int = 256, block_bytes: int = 2 * BLOCK_BYTES
-) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 2 * BLOCK_BYTES) -> DataFrame:
     """Each row's `doc_id` and the `ids` of its whole `text`, as SentencePiece itself would give them.
 
-    The rare word of more than `longest_word` characters is handed to the SentencePiece library instead of
-    the lattice, with the same result. A null or empty text has no ids. Every row comes back, also one that
-    is repeated or has a null id.
+    Every word goes through the lattice, however long. A null or empty text has no ids. Every row comes back, also
+    one that is repeated or has a null id.
     """
     blocks = Blocks(docs.select("doc_id", readable("text").alias("text")), block_bytes, compress=True)
     neighbours = sorted({(ord(a), ord(b)) for piece in model.ids for a, b in pairwise(piece)})
     shipped = docs.sparkSession.sparkContext.broadcast((model.proto, neighbours))
-    encoder = _BlockEncoder(shipped, longest_word, model.only_marks_spaces())
+    encoder = _BlockEncoder(shipped, model.only_marks_spaces())
 
     questions = blocks.ask(encoder.report_words, _QUESTION)
     words = blocks.gather(questions, encoder.lattice_words, "word string")
@@ -80,7 +76,6 @@ class _BlockEncoder:
     """What blocks and buckets do on either side of the lattice."""
 
     model: Broadcast
-    longest_word: int
     only_marks_spaces: bool
 
     def report_words(self, docs: pa.Table) -> tuple[np.ndarray, list]:
@@ -89,16 +84,11 @@ class _BlockEncoder:
         return hashes, [vocabulary.take(order)]
 
     def lattice_words(self, questions: pa.Table) -> pa.Table:
-        words = pc.unique(questions["word"])
-        fits = pc.less_equal(pc.utf8_length(words), self.longest_word)
-        return pa.table({"word": words.filter(fits).cast(pa.string())})
+        return pa.table({"word": pc.unique(questions["word"]).cast(pa.string())})
 
     def look_up(self, questions: pa.Table, segmented: pa.Table) -> list:
         words = whole(questions["word"])
-        long_words = pc.unique(words.filter(pc.greater(pc.utf8_length(words), self.longest_word)))
-        long_ids = pa.array([self._encode_by_library(word) for word in long_words.to_pylist()], self._ids_type)
-        known = pa.concat_arrays([whole(segmented["word"].cast(words.type)), long_words])
-        ids = pa.concat_arrays([whole(segmented["ids"].cast(self._ids_type)), long_ids])
+        known, ids = whole(segmented["word"].cast(words.type)), whole(segmented["ids"].cast(self._ids_type))
         return [binaries(ids.values.to_numpy(), ids.offsets.to_numpy()).take(pc.index_in(words, known))]
 
     def assemble(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -114,11 +104,6 @@ class _BlockEncoder:
         ids, offsets = np.delete(ids, repeats).astype(np.int32), offsets - np.searchsorted(repeats, offsets)
         return pa.table({"doc_id": docs["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)})
 
-    def _encode_by_library(self, word: str) -> list[int]:
-        """The word goes behind a character that joins nothing, which takes the space that the library puts first."""
-        guard_ids = self._processor.encode(_GUARD)
-        return self._processor.encode(_GUARD + word)[len(guard_ids) :]
-
     def _split(self, texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The block's distinct words, each word's place among them, and where each text's words begin."""
         texts = whole(texts)

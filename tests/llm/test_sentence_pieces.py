@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchflow.llm.datasets import PIECE_MODEL_FILE, tokenizer_file
+from matchflow.llm.lattice import segment_words
 from matchflow.llm.piece_models import PieceModel
 from matchflow.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.builders import frame
@@ -40,11 +41,20 @@ def test_bpe_ids_equal_the_library_s_and_decode_to_the_text(spark, model):
     assert_rows(encoded.withColumn("text", decode_pieces(F.col("ids"), model)), expected)
 
 
+def test_the_lattice_alone_segments_words_of_any_length(spark, model):
+    rng = random.Random(13)
+    syllables = [piece for piece in model.ids if piece.isascii() and piece.isalpha()]
+    glued = "".join(rng.choices(syllables, k=4000))
+    long_words = [*(glued[:size] for size in (254, 255, 256, 511, 512, 10_000)), "=" * 3000, "a" * 1000 + "🦩"]
+    found = segment_words(frame(spark, "word string", [(f"▁{word}",) for word in long_words]), model)
+    assert_rows(found, [(f"▁{word}", model.processor.encode(word)) for word in long_words])
+
+
 def test_unigram_ids_equal_the_library_s(spark, tmp_path):
     rng = random.Random(12)
     pieces = {"▁", *"abc", *(rng.choice(["", "▁"]) + "".join(rng.sample("abc", rng.randint(2, 3))) for _ in range(20))}
     model = unigram_model(tmp_path / "unigram.model", {piece: -rng.randrange(64, 999) / 64 for piece in sorted(pieces)})
-    texts = ["".join(rng.choices("aaabbbccc xy", k=size)) for size in range(80)]
+    texts = ["".join(rng.choices("aaabbbccc xy", k=size)) for size in range(80)] + ["abcba" * 200]
     assert not model.is_bpe
     assert_rows(encode_pieces(documents(spark, texts), model), enumerate(model.processor.encode(texts)))
 
