@@ -45,34 +45,56 @@ class CoverTree(NamedTuple):
             nodes.append((first, count, first_child, len(runs) - first_child, radius))
         return cls(points[order], ids[order], *map(np.array, zip(*nodes)))
 
+    def top(self, count: int) -> np.ndarray:
+        """Up to `count` centres from the top levels. The widest node is opened first, and its fullest children kept."""
+        nodes = [0]
+        while len(nodes) < count and self.child_count[widest := max(nodes, key=self.radius.item)]:
+            first, *others = self.first_child[widest] + np.arange(self.child_count[widest])
+            nodes[nodes.index(widest)] = first
+            nodes += sorted(others, key=self.point_count.item, reverse=True)[: count - len(nodes)]
+        return self.points[self.first_point[nodes]]
+
 
 class Neighbours(NamedTuple):
-    """Each query's best points, as parallel arrays, and how many inner products the leaves took."""
+    """Each query's best points, as parallel arrays, and how many inner products the leaves took.
+
+    `floors` has, for each point of the query tree, a score that its kth best is known to reach.
+    """
 
     query_ids: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
     products: int
+    floors: np.ndarray
 
 
-def dual_tree_search(queries: CoverTree, data: CoverTree, k: int, exclude_own_id: bool) -> Neighbours:
+def dual_tree_search(
+    queries: CoverTree, data: CoverTree, k: int, exclude_own_id: bool, floors: np.ndarray | None = None
+) -> Neighbours:
     """The `k` points with the greatest inner product for every query, ties to the smaller id.
 
     The query tree is walked with the data nodes that may still matter to each of its nodes. The centres and
     radii of a query node and a data node bound all products between them, from above and from below. The
     lower bounds say what kth score every query of the group will reach, and data nodes that cannot reach it
     are pruned for the whole group. Of each pair, the node with the greater radius is opened first.
+
+    With the `floors` from a search of other data, points that score less are pruned and left out too.
     """
+    floors = np.full(len(queries.ids), -np.inf) if floors is None else floors.copy()
     centres = data.points[data.first_point].astype(np.float64)
     norms = np.linalg.norm(centres, axis=1)
     wanted = k + (np.unique(data.ids, return_counts=True)[1].max() if exclude_own_id else 0)
-    found, products, pending = [], 0, [(0, np.zeros(1, np.int64), -np.inf)]
+    found = [(queries.ids[:0], data.ids[:0], data.points[:0, 0])]
+    products, pending = 0, [(0, np.zeros(1, np.int64), -np.inf)]
+    longest = [np.linalg.norm(tree.points.astype(np.float64), axis=1).max() for tree in (queries, data)]
+    may_overflow = data.points.dtype.kind == "i" and longest[0] * longest[1] >= 2.0**62
 
     while pending:
         group, nodes, worst_kth = pending.pop()
         first, radius = queries.first_point[group], queries.radius[group]
         centre, is_leaf = queries.points[first].astype(np.float64), queries.child_count[group] == 0
-        norm = np.linalg.norm(centre)
+        own, norm = slice(first, first + queries.point_count[group]), np.linalg.norm(centre)
+        worst_kth = max(worst_kth, floors[own].min())
         while True:
             middle = centres[nodes] @ centre
             reach = radius * norms[nodes] + data.radius[nodes] * (norm + radius)
@@ -85,15 +107,36 @@ def dual_tree_search(queries: CoverTree, data: CoverTree, k: int, exclude_own_id
             children = ranges(data.first_child[nodes[opens]], data.child_count[nodes[opens]])
             nodes = np.concatenate([nodes[~opens], children])
 
+        if not len(nodes):
+            continue
         if is_leaf:
             rows = ranges(data.first_point[nodes], data.point_count[nodes])
-            own = slice(first, first + queries.point_count[group])
             scores = np.einsum("qd,pd->qp", queries.points[own], data.points[rows])
             products += scores.size
             ids = data.ids[rows]
-            found += [_best(query, ids, row, k, exclude_own_id) for query, row in zip(queries.ids[own], scores)]
+            for place, row in enumerate(scores, first):
+                is_rival = (ids != queries.ids[place]) | (not exclude_own_id)
+                if may_overflow:
+                    _refuse_overflow(queries.points[place], data.points[rows[is_rival]], row[is_rival])
+                best = _best(np.flatnonzero(is_rival & (row >= floors[place])), ids, row, k)
+                found.append((np.full(len(best), queries.ids[place]), ids[best], row[best]))
+                if len(best) == k:
+                    floors[place] = row[best[-1]] - _SLACK * (norm + radius) * longest[1]
         pending += [(queries.first_child[group] + n, nodes, worst_kth) for n in range(queries.child_count[group])]
-    return Neighbours(*map(np.concatenate, zip(*found)), products)
+    return Neighbours(*map(np.concatenate, zip(*found)), products, floors)
+
+
+def may_reach(queries: np.ndarray, floors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Whether each ball may hold a point that scores some query's floor."""
+    queries = queries.astype(np.float64)
+    reach = np.outer(np.linalg.norm(queries, axis=1), radii + _SLACK * (radii + np.linalg.norm(centres, axis=1)))
+    return (queries @ centres.T + reach >= floors[:, None]).any(axis=0)
+
+
+def _refuse_overflow(query: np.ndarray, points: np.ndarray, scores: np.ndarray) -> None:
+    """An integer product that has wrapped around is far from its value in floating point."""
+    if (np.abs(points.astype(np.float64) @ query.astype(np.float64) - scores) > 2.0**62).any():
+        raise OverflowError("An inner product does not fit in 64 bits; scale the vectors down, or search as doubles")
 
 
 def _distances_from_first(points: np.ndarray) -> np.ndarray:
@@ -119,9 +162,7 @@ def _kth_greatest(values: np.ndarray, repeats: np.ndarray, k: int) -> float:
     return values[top[place]] if place < len(top) else -np.inf
 
 
-def _best(query_id: int, ids: np.ndarray, scores: np.ndarray, k: int, exclude_own_id: bool) -> tuple[np.ndarray, ...]:
-    rows = np.flatnonzero(ids != query_id) if exclude_own_id else np.arange(len(ids))
+def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     if len(rows) > k:
         rows = rows[scores[rows] >= np.partition(scores[rows], -k)[-k]]
-    rows = rows[np.lexsort((ids[rows], -scores[rows]))[:k]]
-    return np.full(len(rows), query_id), ids[rows], scores[rows]
+    return rows[np.lexsort((ids[rows], -scores[rows]))[:k]]

@@ -1,10 +1,18 @@
-"""Exact top-k search by inner product, over blocks of queries and data that are indexed as cover trees."""
+"""Exact top-k search by inner product, over queries and data that are indexed together as one cover tree.
+
+The tree's top levels come from a sample, and cut space into cells. The queries and the data of each cell go into
+blocks, whose own trees are the lower levels. A block of queries is first searched against one block of its most
+promising cell, which tells what kth score each query will at least reach. It is then sent only to the cells whose
+covering radius lets them reach that too.
+"""
 
 from __future__ import annotations
 
 import io
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from matchflow.functions.columns import named
-from matchflow.llm.arrays import owners_of, ranges, whole
-from matchflow.llm.cover_trees import CoverTree, dual_tree_search
+from matchflow.llm.arrays import offsets_of, owners_of, ranges, whole
+from matchflow.llm.cover_trees import CoverTree, dual_tree_search, may_reach
+from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import never_broadcast
 
 _BLOCK_COMPONENTS = 1 << 18
+# The sample that is collected has at most this many rows for each of this many cells. It only guides the search.
+_SAMPLE_ROWS_PER_CELL, _MOST_CELLS = 8, 1024
 
 
 def top_k_inner_products(
@@ -30,14 +41,13 @@ def top_k_inner_products(
 ) -> DataFrame:
     """For every query its `k` best rows of `data`, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
-    Both tables have `vec_id` and `embedding`. Each is dealt by hash into blocks of about `block_rows` (by
-    default two megabytes), so copies of a vector are spread too. Each block's tree is built once, every pair
-    of a query tree and a data tree is searched together, and the best of each query are merged.
+    Both tables have `vec_id` and `embedding`. A cell is dealt by hash into blocks of about `block_rows` (by default
+    two megabytes), so copies of a vector are spread too. The data is indexed during the call.
 
-    If both tables hold integers, scores are exact, and must fit in 64 bits; otherwise they are doubles. Ties go
-    to the smaller `vec_id`. A row takes no part if its id or vector is null, or if a component is null or not
-    finite. Shorter vectors count as padded with zeros. Repeated data rows are all ranked, and queries that share
-    an id share one list.
+    If both tables hold integers, scores are exact, and one that does not fit in 64 bits fails the job; otherwise
+    they are doubles. Ties go to the smaller `vec_id`. A row takes no part if its id or vector is null, or if a
+    component is null or not finite. Shorter vectors count as padded with zeros. Repeated data rows are all ranked,
+    and queries that share an id share one list.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -45,26 +55,20 @@ def top_k_inner_products(
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, data = _usable(queries, number).distinct(), _usable(data, number)
     extent = named(rows="count(*)", width="zeroifnull(max(size(embedding)))")
-    (query_rows, query_width), (data_rows, data_width) = queries.agg(*extent).first(), data.agg(*extent).first()
+    (_, query_width), (data_rows, data_width) = queries.agg(*extent).first(), data.agg(*extent).first()
     width = max(query_width, data_width, 1)
-    block_rows = block_rows or math.ceil(_BLOCK_COMPONENTS / width)
-    query_blocks, data_blocks = (max(math.ceil(rows / block_rows), 1) for rows in (query_rows, data_rows))
-
-    query_trees = _trees(queries, query_blocks, width, leaf_size).selectExpr(
-        "block AS query_block", f"explode(sequence(0, {data_blocks - 1})) AS data_block", "tree AS queries"
-    )
-    data_trees = _trees(data, data_blocks, width, leaf_size).selectExpr(
-        f"explode(sequence(0, {query_blocks - 1})) AS query_block", "block AS data_block", "tree AS data"
-    )
-    tiles = query_trees.join(never_broadcast(data_trees), ["query_block", "data_block"]).select("queries", "data")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in zip(batch["queries"], batch["data"]):
-                found = dual_tree_search(*(_load(tree.as_py()) for tree in pair), k, exclude_own_id)
-                yield pa.record_batch(list(map(pa.array, found[:3])), names=["query_id", "vec_id", "score"])
-
-    best = tiles.mapInArrow(search, f"query_id long, vec_id long, score {number}")
+    cells = _Cells.of(data, data_rows, width, block_rows or math.ceil(_BLOCK_COMPONENTS / width), leaf_size)
+
+    data_trees, block_counts = cells.index(data)
+    data_trees = checkpoint(data_trees)
+    search = _Search.over(data_trees, cells.centres, block_counts, k, exclude_own_id)
+    data_blocks = never_broadcast(data_trees.selectExpr("block", "tree AS data"))
+    home = F.lit(search.home_blocks(cells.centres))[F.col("cell")]
+    probes = cells.index(queries)[0].select(home.alias("block"), F.col("tree").alias("queries"))
+    probed = probes.join(data_blocks, "block").mapInArrow(search.probe, "queries binary, floors binary, to array<long>")
+    tiles = probed.selectExpr("queries", "floors", "explode(`to`) AS block").join(data_blocks, "block")
+
+    best = tiles.mapInArrow(search.finish, f"query_id long, vec_id long, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -74,24 +78,100 @@ def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
     return _usable(vectors, "double").withColumn("embedding", F.transform("embedding", lambda x: F.floor(scale * x)))
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The top of the tree: every vector belongs to the cell of the nearest of the `centres`."""
+
+    centres: np.ndarray
+    block_rows: int
+    leaf_size: int
+
+    @classmethod
+    def of(cls, data: DataFrame, rows: int, width: int, block_rows: int, leaf_size: int) -> _Cells:
+        count, centres = min(rows // block_rows, _MOST_CELLS), np.zeros((1, width))
+        if count > 1:
+            size, draw = _SAMPLE_ROWS_PER_CELL * count, F.xxhash64("vec_id", "embedding")
+            sample = data.where(draw % max(rows // (2 * size), 1) == 0).orderBy(draw).limit(size).toArrow()
+            if len(sample):
+                centres = CoverTree.build(_points(sample["embedding"], width), np.arange(len(sample)), 1).top(count)
+        return cls(centres.astype(np.float64), block_rows, leaf_size)
+
+    def index(self, vectors: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        """Each `block` with its `cell`, its `tree` and its `reach` from the cell's centre; and each cell's blocks."""
+
+        @F.arrow_udf("int")
+        def nearest(embeddings: pa.Array) -> pa.Array:
+            closeness = _points(embeddings, self.centres.shape[1]) @ self.centres.T
+            closeness -= np.square(self.centres).sum(axis=1) / 2
+            return pa.array(closeness.argmax(axis=1), pa.int32())
+
+        placed, counts = vectors.withColumn("cell", nearest("embedding")), np.ones(len(self.centres), np.int64)
+        for cell, rows in placed.groupBy("cell").count().collect():
+            counts[cell] = max(round(rows / self.block_rows), 1)
+        first, count = (F.lit(by_cell)[F.col("cell")] for by_cell in (offsets_of(counts), counts))
+        dealt = placed.withColumn("block", first + F.pmod(F.xxhash64("vec_id", "embedding"), count)).groupBy("block")
+        trees = dealt.applyInArrow(lambda rows: self._build(rows), "block long, cell int, tree binary, reach double")
+        return trees, counts
+
+    def _build(self, rows: pa.Table) -> pa.Table:
+        points, stored = _points(rows["embedding"], self.centres.shape[1]), io.BytesIO()
+        np.savez(stored, **CoverTree.build(points, rows["vec_id"].to_numpy(), self.leaf_size)._asdict())
+        reach = np.linalg.norm(points - self.centres[rows["cell"][0].as_py()], axis=1).max()
+        address = {name: rows[name][:1] for name in ("block", "cell")}
+        return pa.table(address | {"tree": [stored.getvalue()], "reach": [reach]})
+
+
+class _Search(NamedTuple):
+    """The two passes over the cells that hold data. Each is a ball, with a run of blocks of which the first exists."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    first_blocks: np.ndarray
+    block_counts: np.ndarray
+    k: int
+    exclude_own_id: bool
+
+    @classmethod
+    def over(cls, trees: DataFrame, centres: np.ndarray, counts: np.ndarray, k: int, exclude_own_id: bool) -> _Search:
+        held = trees.groupBy("cell").agg(F.max("reach"), F.min("block")).toArrow()
+        cells, radii, firsts = (column.to_numpy() for column in held.columns)
+        return cls(centres[cells], radii, firsts, np.cumsum(counts)[cells] - firsts, k, exclude_own_id)
+
+    def home_blocks(self, query_centres: np.ndarray) -> np.ndarray:
+        if not len(self.centres):
+            return np.zeros(len(query_centres), np.int64)
+        return self.first_blocks[(query_centres @ self.centres.T).argmax(axis=1)]
+
+    def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block of queries with the `floors` of their kth scores, and the data blocks that it must go `to`."""
+        for batch in batches:
+            for stored, data in zip(batch["queries"], batch["data"]):
+                queries = _load(stored)
+                floors = dual_tree_search(queries, _load(data), self.k, self.exclude_own_id).floors
+                is_needed = may_reach(queries.points, floors, self.centres, self.radii)
+                blocks = ranges(self.first_blocks[is_needed], self.block_counts[is_needed])
+                yield pa.record_batch({"queries": [stored], "floors": [floors.tobytes()], "to": [blocks]})
+
+    def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for queries, data, floors in zip(batch["queries"], batch["data"], batch["floors"]):
+                trees = _load(queries), _load(data)
+                found = dual_tree_search(*trees, self.k, self.exclude_own_id, np.frombuffer(floors.as_py()))
+                yield pa.record_batch(list(map(pa.array, found[:3])), names=["query_id", "vec_id", "score"])
+
+
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{number}>) AS embedding")
     return rows.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('infinity'))")
 
 
-def _trees(vectors: DataFrame, blocks: int, width: int, leaf_size: int) -> DataFrame:
-    def build(rows: pa.Table) -> pa.Table:
-        embeddings = whole(rows["embedding"])
-        sizes, components = embeddings.value_lengths().to_numpy(), embeddings.flatten().to_numpy()
-        points = np.zeros((len(rows), width), components.dtype)
-        points[owners_of(sizes), ranges(0, sizes)] = components
-        stored = io.BytesIO()
-        np.savez(stored, **CoverTree.build(points, rows["vec_id"].to_numpy(), leaf_size)._asdict())
-        return pa.table({"block": rows["block"][:1], "tree": [stored.getvalue()]})
-
-    dealt = vectors.select("*", *named(block=f"int(pmod(xxhash64(vec_id, embedding), {blocks}))"))
-    return dealt.groupBy("block").applyInArrow(build, "block int, tree binary")
+def _points(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    embeddings = whole(embeddings)
+    sizes, components = embeddings.value_lengths().to_numpy(), embeddings.flatten().to_numpy()
+    points = np.zeros((len(embeddings), width), components.dtype)
+    points[owners_of(sizes), ranges(0, sizes)] = components
+    return points
 
 
-def _load(stored: bytes) -> CoverTree:
-    return CoverTree(**np.load(io.BytesIO(stored)))
+def _load(stored: pa.Scalar) -> CoverTree:
+    return CoverTree(**np.load(io.BytesIO(stored.as_py())))

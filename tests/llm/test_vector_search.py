@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from matchflow.llm import vector_search
 from matchflow.llm.cover_trees import CoverTree, dual_tree_search
 from matchflow.llm.vector_search import quantised, top_k_inner_products
 from tests.builders import frame
@@ -54,6 +55,32 @@ def test_blocks_with_ties_and_a_crowd_of_copies_equal_brute_force(spark, number,
     assert_rows(found, best_of([row for row in rows if row[0] % 4 == 0], rows, 7, exclude_own_id))
 
 
+def test_most_pairs_of_clustered_blocks_never_meet(spark, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+
+    def count_and_search(*arguments):
+        searched.add(1)
+        return dual_tree_search(*arguments)
+
+    monkeypatch.setattr(vector_search, "dual_tree_search", count_and_search)
+    points = clusters(np.random.default_rng(20), 3000, 16)
+    vectors = frame(spark, "vec_id long, embedding array<long>", enumerate(points.tolist()))
+    scores = points @ points.T - np.diag(np.full(3000, 2**40))
+    best = np.argsort(-scores, kind="stable")[:, :5].tolist()
+    expected = [(n, rank, other, scores[n, other].item()) for n in range(3000) for rank, other in enumerate(best[n], 1)]
+    assert_rows(top_k_inner_products(vectors, vectors, block_rows=50), expected)
+    assert 60 < searched.value < 0.1 * 60 * 60
+
+
+def test_scores_are_exact_up_to_64_bits_and_refused_beyond(spark):
+    rows = [(0, [2**32, 1]), (1, [2**31 - 1, 3]), (2, [2**31 - 1, 2]), (3, [2**31, 0])]
+    vectors = frame(spark, "vec_id long, embedding array<long>", rows)
+    found = top_k_inner_products(vectors.where("vec_id = 0"), vectors.where("vec_id < 3"), k=1)
+    assert_rows(found, [(0, 1, 1, 2**63 - 2**32 + 3)])
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        top_k_inner_products(vectors.where("vec_id = 0"), vectors).collect()
+
+
 def test_faulty_vectors_take_no_part_and_short_ones_are_padded(spark):
     faulty = [(5, None), (6, [1.0, None]), (7, [float("nan"), 1.0]), (8, [1.0, float("-inf")]), (None, [9.0, 9.0])]
     sound = [(0, [1.0, -0.001])] * 2 + [(1, [0.5])] * 2 + [(2, []), (3, [0.0, 1.0])]
