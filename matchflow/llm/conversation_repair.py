@@ -52,7 +52,7 @@ class Repair:
         as Keep, Rerole, Delete and Insert, and `cost` is their total.
         """
         counts = {name: f"regexp_count(outline, '{mark}')" for name, mark in _FAULTS.items()}
-        part = "struct(first_mark, regexp_replace(outline, '(.).', '$1') AS roles, array_join(edits.letter, '') AS audit)"
+        part = "(first_mark, regexp_replace(outline, '(.).', '$1') AS roles, array_join(edits.letter, '') AS audit)"
         # Only the first and the last turn number of a segment can recur in another.
         distinct_turns = "sum(inner_turns) + size(array_distinct(flatten(collect_set(outer_turns))))"
         span = "CAST(max(array_max(outer_turns)) AS DECIMAL(20, 0)) - min(array_min(outer_turns)) + 1"
@@ -73,8 +73,8 @@ class Repair:
 
     def turns(self) -> DataFrame:
         """The repaired turns: `conv_id`, a `place` to order them by, `role`, `text`, `edit` and the original `turn`."""
-        edits = self.segments.selectExpr("first_mark", "posexplode(edits) AS (number, edit)").where("edit.letter <> 'D'")
-        edits = edits.select("*", *named(sort_mark="first_mark + edit.row"))
+        edits = self.segments.selectExpr("first_mark", "posexplode(edits) AS (number, edit)")
+        edits = edits.where("edit.letter <> 'D'").select("*", *named(sort_mark="first_mark + edit.row"))
         return self.rows.join(never_broadcast(edits), "sort_mark").select(
             "conv_id",
             *named(

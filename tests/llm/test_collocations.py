@@ -21,7 +21,7 @@ LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def corpus() -> list[tuple]:
     rng = random.Random(30)
-    sayings = ["New York", "new\tYORK  city hall", "salt and pepper", "ÉTÉ été 😀 ￮", "a b c d e f g", "no\xa0break here"]
+    sayings = ["New York", "new\tYORK  city hall", "salt and pepper", "ÉTÉ été 😀 ￮", "a b c d e f g", "no\xa0break it"]
     texts = [" ".join(rng.choice([*sayings, *prose(rng, 12)]) for _ in range(30)) for _ in range(60)]
     texts += [*ODD_TEXTS * 4, "la " * 20_000, *(f"left{mark}right " * 5 for mark in ".,;:!?\n\x0b\x0c\r")]
     rows = [(number, rng.choice(["en", "en", "fr", "und", None]), text) for number, text in enumerate(texts)]
@@ -42,11 +42,12 @@ def counted(rows: list[tuple], least: int, most_words: int) -> dict[tuple[str, s
 def ranked(counts: dict[tuple[str, str], int], top: int, nested_percent: int) -> list[tuple]:
     scored = []
     for (lang, phrase), count in counts.items():
-        around = (n for (other_lang, other), n in counts.items() if other_lang == lang and f" {phrase} " in f" {other} ")
+        around = (n for (its_lang, other), n in counts.items() if its_lang == lang and f" {phrase} " in f" {other} ")
         if " " not in phrase or sum(100 * n >= nested_percent * count for n in around) > 1:
             continue
         parts, total = phrase.split(" "), counts[lang, ""]
-        sides = [(k, counts[lang, " ".join(parts[:k])], counts[lang, " ".join(parts[k:])]) for k in range(1, len(parts))]
+        cuts = range(1, len(parts))
+        sides = [(k, counts[lang, " ".join(parts[:k])], counts[lang, " ".join(parts[k:])]) for k in cuts]
         score, cut, head, tail = min((1000 * count * total // (head * tail), k, head, tail) for k, head, tail in sides)
         scored.append((lang, phrase, count, head, tail, total, cut, score))
     scored.sort(key=lambda row: (-row[-1], -row[2], row[1].encode()))
