@@ -10,7 +10,8 @@ what keeps a great crowd of near copies from costing the square of its size.
 A text is lower-cased in A-Z and split into words. Its set is its distinct runs of `shingle_words` words, or
 the whole sequence if it is shorter. A null or wordless text has an empty set and links to nothing. Shingles
 are told apart by hashes of 56 bits. Rows are taken as they come: a repeated row is a copy like any other,
-and a null `doc_id` names a group only if no member has another.
+and a null `doc_id` names a group only if no member has another. A very long text keeps all its shingles, and
+enlarges the one block that it falls in.
 """
 
 from __future__ import annotations

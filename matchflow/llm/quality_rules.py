@@ -76,7 +76,8 @@ def apply_quality_rules(
     | `n_repeat_words` | words in eight-word windows that the text holds twice or more       |
 
     Each row is judged alone, so there is no shuffle, and repeated rows get the same verdict. A null text
-    counts as empty: its measures are zero, and the default rules find it too short.
+    counts as empty: its measures are zero, and the default rules find it too short. A very long text is measured
+    whole, for which its task holds all its words at once.
     """
     stop_words = " ".join(STOP_WORDS.values()).split() if stop_words is None else stop_words
     text = F.coalesce(F.col("text"), F.lit(""))

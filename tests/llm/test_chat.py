@@ -66,7 +66,8 @@ def test_hostile_texts_and_a_huge_conversation_read_back_exactly(spark, template
     scraps = [*template.controls, *(control[:-1] for control in template.controls), *"\\\\<>[]|/s$\n😀 "]
 
     def said() -> tuple[str, str]:
-        role = rng.choice(["user", "assistant", "assistant", "system", "human", "bot", "".join(rng.choices(scraps, k=2))])
+        odd_role = rng.choice(["human", "bot", "".join(rng.choices(scraps, k=2)), "".join(rng.choices(scraps, k=2))])
+        role = rng.choice(["user", "assistant", "assistant", "system", odd_role, odd_role])
         return role, "".join(rng.choices(scraps, k=rng.randrange(12)))
 
     def sha(text: str) -> str:
