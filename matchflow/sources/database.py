@@ -251,7 +251,7 @@ class DatabaseTable:
         return True
 
 
-def write_together(contents: Mapping[DatabaseTable, DataFrame], *, append: bool = False) -> list[int]:
+def write_together(contents: Mapping[DatabaseTable, DataFrame], *, append: bool = False) -> dict[DatabaseTable, int]:
     """Replace, or append to, tables of one database in a single transaction. Returns the rows sent to each."""
     database, spark = next((table, rows.sparkSession) for table, rows in contents.items())
     with ExitStack() as side_tables:
@@ -260,7 +260,7 @@ def write_together(contents: Mapping[DatabaseTable, DataFrame], *, append: bool
         database.transact(spark, *(sql for move in moves for sql in move))
     for table, side in loaded.items():
         logger.info("%s %s: %d rows", "Appended to" if append else "Replaced", table.full_name, side.row_count)
-    return [side.row_count for side in loaded.values()]
+    return {table: side.row_count for table, side in loaded.items()}
 
 
 def identifier(name: str) -> str:

@@ -5,13 +5,15 @@ Each reads its input as a file stream into a new warehouse, and returns the tabl
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchflow.functions.columns import named, timestamp_literal
 from matchflow.layers.silver import count_key_points
 from matchflow.settings import FIXED_RUN, RunSettings
-from matchflow.sources.datasets import stream_dataset
+from matchflow.sources.datasets import read_datasets, stream_dataset
 from matchflow.sources.warehouse import Warehouse
 from matchflow.streaming import loading, matches, monitoring, scores
 from matchflow.streaming.runner import BatchMerge, run_stream
@@ -28,6 +30,21 @@ def incremental_load(spark: SparkSession, data_dir: str, settings: RunSettings =
     return stored.join(counts, "id", "left").fillna(0, ["point_count", "match_point_count"])
 
 
+def incremental_rewrites(spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Load the files landed before `cut` as one batch and the rest as another; when each match was last written.
+
+    A match's silver row, and its points, keep the first batch's time unless a refetch really changed them.
+    """
+    warehouse, is_early = Warehouse.scratch(spark), f"landed_at < {timestamp_literal(cut)}"
+    files = loading.both_feeds(*read_datasets(spark, data_dir, "match_files", "score_files"))
+    loading.load_files(warehouse, files.where(is_early), 0, RunSettings(cut))
+    loading.load_files(warehouse, files.where(f"NOT {is_early}"), 1, FIXED_RUN)
+    about_points = named(point_count="count(*)", points_written_at="max(created_at)")
+    points = warehouse.silver_points.read().groupBy(*named(id="match_id")).agg(*about_points)
+    written = warehouse.silver_matches.read().select("id", *named(match_written_at="created_at"))
+    return written.join(points, "id", "left").fillna(0, ["point_count"])
+
+
 def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current score of every match."""
     return scores.scoreboard(_drain(stream_dataset(spark, data_dir, "score_docs"), scores.update_scoreboard)).read()
