@@ -49,7 +49,7 @@ class LastDocuments:
         flags = named(is_changed="NOT digest <=> stored.digest", is_first="stored IS NULL")
         news = checkpoint(newer.select(*_DIGEST_COLUMNS, *flags))
         if not (changed := news.where("is_changed")).isEmpty():
-            rows = lookup_join(digested, changed.select(*FILE_ORDER), FILE_ORDER, "semi")
+            rows = lookup_join(digested, changed, _DIGEST_COLUMNS, "semi").dropDuplicates(["id"])
             self.contents.replace_keys(changed.select("id"), rows)
         return news
 
