@@ -142,6 +142,16 @@ class Blocks:
 
         return Messages(self.apply(send, _MESSAGE, *answers), form)
 
+    def tell(self, rows: DataFrame, order: str, schema: pa.Schema) -> Messages:
+        """Rows that name their `block`, as an answer to it with the columns of `schema`, sorted by `order`."""
+        form = _Format(schema, self._compress)
+
+        def send(own: pa.Table) -> pa.Table:
+            address = own["block"][:1].to_numpy(), np.zeros(1), np.array([len(own)])
+            return form.pack(own.sort_by(order).select(schema.names).columns, *address)
+
+        return Messages(self._grouped(rows, "block").applyInArrow(send, _MESSAGE), form)
+
     def gather(self, questions: Messages, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each bucket's questions, with their `bucket`."""
         asked = questions.form

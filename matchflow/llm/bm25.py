@@ -1,28 +1,30 @@
-"""Exact BM25 search over a corpus: each shard has an inverted index, and the best hits of all shards are merged."""
+"""One shard of a BM25 inverted index, and the exact scores and best hits of many queries in it."""
 
 from __future__ import annotations
 
 import io
-import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
 
 from matchflow.llm.arrays import offsets_of, owners_of, ranges
 
 # The customary BM25 constants: how soon repeats of a term stop counting, and how much length is discounted.
 K1, B = 1.2, 0.75
 
+# A hit is one integer, of which the least is the best: a document's number, less its score in the bits above.
+MOST_NUMBER = (1 << 32) - 1
+NO_HIT = MOST_NUMBER + 1
+
 # Sums of multiples of this are exact in any order, so that copies tie whichever shards they are in.
 _WEIGHT_STEP = 2.0**-28
+# Lists are padded to whole rows of this many postings, which NumPy gathers far faster than single ones.
+_ROW_POSTINGS = 8
 _QUERIES_AT_ONCE = 64
 # About so many cells of a matrix product take the time of one step through a list of postings.
-_CELLS_PER_POSTING = 200
-_MOST_CELLS_STORED_PER_POSTING = 32
-_MERGES_AT_ONCE = 16
+_CELLS_PER_POSTING = 64
+_MOST_CELLS_STORED_PER_POSTING = 16
 
 
 class CorpusSize(NamedTuple):
@@ -38,143 +40,151 @@ class Queries(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, term_lists: list[np.ndarray]) -> Queries:
+    def of(cls, term_lists: Sequence[np.ndarray]) -> Queries:
         terms, places = np.unique(np.concatenate(term_lists), return_inverse=True)
         return cls(terms, places.astype(np.int32), offsets_of([len(own) for own in term_lists]))
 
 
-class ShardIndex:
+class ShardIndex(NamedTuple):
     """The postings of a shard, by term.
 
-    `postings` are the documents, terms and counts, in order of document. `lengths` are in the unit of the
-    corpus's mean, and `frequencies` say how many documents of the whole corpus hold each term. The ascending
-    `keys` name the terms alike in all shards.
+    Each term has one of the ascending `keys`, which name it alike in all shards, its `rarity` in the corpus, and a
+    list of documents with their counts. Each document has its length `damping`, its `tokens`, and its `number` in
+    the corpus.
     """
 
-    def __init__(
-        self,
+    keys: np.ndarray
+    rarity: np.ndarray
+    list_sizes: np.ndarray
+    list_docs: np.ndarray
+    list_counts: np.ndarray
+    damping: np.ndarray
+    tokens: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def build(
+        cls,
         postings: tuple[np.ndarray, ...],
-        lengths: np.ndarray,
+        keys: np.ndarray,
         frequencies: np.ndarray,
+        lengths: np.ndarray,
+        tokens: np.ndarray,
         corpus: CorpusSize,
-        keys: np.ndarray,
-    ) -> None:
+    ) -> ShardIndex:
+        """Index documents, terms and counts. `frequencies` say how many documents of the corpus hold each term."""
         # A term that only one document of the corpus holds leads to no neighbour.
         is_shared = frequencies > 1
         docs, terms, counts = (column[is_shared[postings[1]]] for column in postings)
         by_term = np.sort((terms << 32) | np.arange(len(terms))) & 0xFFFFFFFF
-        self._keys, self._frequencies = keys[is_shared], _narrow(frequencies[is_shared])
-        self._list_sizes = _narrow(np.bincount(terms, minlength=len(keys))[is_shared])
-        self._list_docs, self._list_counts = _narrow(docs[by_term]), _narrow(counts[by_term])
-        self._damping = K1 * (1 - B + B * lengths / max(corpus.mean_length, 1))
-        self._documents = corpus.documents
+        held = frequencies[is_shared].astype(float)
+        rarity = np.log1p(np.maximum(corpus.documents - held + 0.5, 0.5) / (held + 0.5))
+        damping = K1 * (1 - B + B * lengths / max(corpus.mean_length, 1))
+        lists = np.bincount(terms, minlength=len(keys))[is_shared], docs[by_term], counts[by_term]
+        of_terms = keys[is_shared], rarity.astype(np.float32), *map(_narrow, lists)
+        return cls(*of_terms, damping.astype(np.float32), tokens.astype(np.uint32), np.arange(len(tokens)))
 
-    def to_bytes(self) -> bytes:
-        np.savez(stored := io.BytesIO(), **vars(self))
-        return stored.getvalue()
+    @classmethod
+    def merge(cls, parts: Sequence[ShardIndex]) -> ShardIndex:
+        """One index of the documents of all parts."""
+        firsts = offsets_of([len(part.numbers) for part in parts]).astype(np.uint32)
+        shifted = (part._replace(list_docs=part.list_docs + first) for part, first in zip(parts, firsts))
+        stacked = cls(*map(np.concatenate, zip(*shifted)))
+        by_key = np.argsort(stacked.keys, kind="stable")
+        keys, openers = np.unique(stacked.keys[by_key], return_index=True)
+        entries = ranges(offsets_of(stacked.list_sizes)[by_key], stacked.list_sizes[by_key])
+        return stacked._replace(
+            keys=keys,
+            rarity=stacked.rarity[by_key[openers]],
+            list_sizes=_narrow(np.add.reduceat(stacked.list_sizes[by_key], openers, dtype=np.int64)),
+            list_docs=_narrow(stacked.list_docs[entries]),
+            list_counts=stacked.list_counts[entries],
+        )
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> ShardIndex:
-        index = cls.__new__(cls)
-        vars(index).update(np.load(io.BytesIO(stored)))
-        return index
-
-    def terms(self, chosen: np.ndarray) -> list[np.ndarray]:
-        """The keys of all shared terms of each document in the mask."""
-        entries = np.flatnonzero(chosen.take(self._list_docs))
-        keys = self._keys[np.searchsorted(offsets_of(self._list_sizes), entries, "right") - 1]
-        docs = self._list_docs[entries]
+        source = io.BytesIO(stored)
+        return cls(*(np.load(source) for _ in cls._fields))
+
+    def to_bytes(self) -> bytes:
+        stored = io.BytesIO()
+        for part in self:
+            np.save(stored, part)
+        return stored.getvalue()
+
+    def without(self, numbers: np.ndarray) -> ShardIndex:
+        """The index of the documents that do not have one of these numbers."""
+        stays = ~np.isin(self.numbers, numbers)
+        is_live = stays.take(self.list_docs)
+        sizes = np.add.reduceat(is_live, offsets_of(self.list_sizes)[:-1], dtype=self.list_sizes.dtype)
+        places = (np.cumsum(stays) - 1).astype(self.list_docs.dtype)
+        of_terms = (column[sizes > 0] for column in (self.keys, self.rarity, sizes))
+        of_docs = (column[stays] for column in (self.damping, self.tokens, self.numbers))
+        return ShardIndex(*of_terms, places.take(self.list_docs[is_live]), self.list_counts[is_live], *of_docs)
+
+    def terms(self, numbers: np.ndarray) -> dict[int, np.ndarray]:
+        """The keys of all shared terms of each document here that has one of these numbers."""
+        chosen = np.isin(self.numbers, numbers)
+        entries = np.flatnonzero(chosen.take(self.list_docs))
+        keys = self.keys[np.searchsorted(offsets_of(self.list_sizes), entries, "right") - 1]
+        docs = self.list_docs[entries]
         ends = np.cumsum(np.bincount(docs, minlength=len(chosen))[chosen])
-        return np.split(keys[np.argsort(docs, kind="stable")], ends)[:-1]
+        return dict(zip(self.numbers[chosen].tolist(), np.split(keys[np.argsort(docs, kind="stable")], ends)))
 
-    def scores(self, queries: Queries, unused: np.ndarray) -> Iterator[np.ndarray]:
-        """The score of every unused document: a row for each query, a few rows at a time.
+    def scores(self, queries: Queries) -> Iterator[np.ndarray]:
+        """For each query in turn, the single-precision score of every document.
 
         Terms that many queries and documents hold are added by a matrix product, the others through their lists.
         """
-        height, width = len(queries.offsets) - 1, int(unused.sum())
-        terms, docs, weights = self._postings(queries.terms, unused)
-        sizes = np.bincount(terms, minlength=len(queries.terms))
-        starts = offsets_of(sizes)
+        height, width = len(queries.offsets) - 1, len(self.numbers)
+        lists = np.searchsorted(self.keys, queries.terms)
+        sizes = np.append(self.list_sizes, 0)[lists] * (np.pad(self.keys, (0, 1))[lists] == queries.terms)
         is_common = sizes * np.bincount(queries.places) * _CELLS_PER_POSTING > height * width
         is_common &= sizes * _MOST_CELLS_STORED_PER_POSTING > width
-        slots, in_matrix = np.cumsum(is_common) - 1, is_common[terms]
+        docs, weights, first_rows = self._padded_lists()
+        first_rows, row_counts = first_rows[lists], -(-sizes // _ROW_POSTINGS) * ~is_common
+        common, slots = ranges(first_rows[is_common] * _ROW_POSTINGS, sizes[is_common]), np.cumsum(is_common) - 1
         matrix = np.zeros((is_common.sum(), width))
-        matrix[slots[terms[in_matrix]], docs[in_matrix]] = weights[in_matrix]
-        sizes[is_common] = 0
+        matrix[owners_of(sizes[is_common]), docs.ravel()[common]] = weights.ravel()[common]
 
         for first in range(0, height, _QUERIES_AT_ONCE):
             bounds = queries.offsets[first : first + _QUERIES_AT_ONCE + 1]
-            rows, asked = owners_of(np.diff(bounds)), queries.places[bounds[0] : bounds[-1]].astype(np.intp)
-            common, listed = np.flatnonzero(is_common[asked]), np.flatnonzero(sizes[asked] > 0)
-            holds = np.zeros((len(bounds) - 1, len(matrix)))
-            holds[rows[common], slots[asked[common]]] = 1
-            scores = holds @ matrix
-            lengths = sizes[asked[listed]]
-            hits = ranges(starts[asked[listed]], lengths)
-            np.add.at(scores.reshape(-1), np.repeat(rows[listed] * width, lengths) + docs[hits], weights[hits])
-            yield scores
-
-    def _postings(self, keys: np.ndarray, unused: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The postings in order of term: their places among the `keys` and among the unused, and their weights."""
-        own = np.searchsorted(self._keys, keys)
-        found = np.flatnonzero(own < len(self._keys))
-        found = found[self._keys[own[found]] == keys[found]]
-        own = own[found]
-        entries = ranges(offsets_of(self._list_sizes)[own], self._list_sizes[own])
-        live = np.flatnonzero(unused.take(self._list_docs[entries]))
-        lists, entries = owners_of(self._list_sizes[own])[live], entries[live]
-        docs, counts = self._list_docs[entries].astype(np.intp), self._list_counts[entries]
-        held = self._frequencies[own].astype(float)
-        rarity = np.log1p(np.maximum(self._documents - held + 0.5, 0.5) / (held + 0.5))
-        weights = rarity[lists] * counts * (K1 + 1) / (counts + self._damping[docs])
-        return found[lists], (np.cumsum(unused) - 1)[docs], np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
-
-
-class CorpusIndex:
-    """All `shards`, as pairs of a block and its index. `numbers` gives each block's documents their corpus numbers."""
-
-    def __init__(self, shards: RDD, numbers: dict[int, np.ndarray]) -> None:
-        shared = shards.context.broadcast(numbers)
-        self._shards = shards.map(lambda shard: (shared.value[shard[0]], shard[1]))
-
-    def neighbours(self, seeds: list[int], unused: np.ndarray, depth: int) -> np.ndarray:
-        """For each seed, the corpus's best `depth` unused documents in order. Ties go to the smaller number."""
-        request = self._shards.context.broadcast((self._queries(seeds), np.packbits(unused)))
-        no_hits = np.empty((len(seeds), 0), np.int64)
-
-        def search(shards: Iterator[tuple[np.ndarray, ShardIndex]]) -> Iterator[np.ndarray]:
-            queries, is_unused = request.value[0], np.unpackbits(request.value[1]).view(bool)
-            yield no_hits
-            for numbers, index in shards:
-                if (live := is_unused[numbers]).any():
-                    yield np.vstack([_best(depth, _hits(rows, numbers[live])) for rows in index.scores(queries, live)])
-
-        levels = max(math.ceil(math.log(self._shards.getNumPartitions(), _MERGES_AT_ONCE)), 1)
-        try:
-            hits = self._shards.mapPartitions(search).treeReduce(partial(_best, depth), levels)
-        finally:
-            request.destroy()
-        return np.sort(hits) & 0xFFFFFFFF
-
-    def _queries(self, seeds: list[int]) -> Queries:
-        def terms(shard: tuple[np.ndarray, ShardIndex]) -> Iterator[tuple[int, np.ndarray]]:
-            numbers, index = shard
-            is_seed = np.isin(numbers, seeds)
-            return zip(numbers[is_seed].tolist(), index.terms(is_seed))
-
-        found = self._shards.flatMap(terms).collectAsMap()
-        return Queries.of([found[seed] for seed in seeds])
-
-
-def _hits(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """Single-precision scores and document numbers as one integer each, of which the least is the best."""
-    return numbers - (scores.astype(np.float32).view(np.int32).astype(np.int64) << 32)
-
-
-def _best(depth: int, *hits: np.ndarray) -> np.ndarray:
-    merged = np.hstack(hits)
-    return np.partition(merged, depth)[:, :depth].copy() if merged.shape[1] > depth else merged
+            asked = queries.places[bounds[0] : bounds[-1]].astype(np.intp)
+            in_matrix, holds = np.flatnonzero(is_common[asked]), np.zeros((len(bounds) - 1, len(matrix)))
+            holds[owners_of(np.diff(bounds))[in_matrix], slots[asked[in_matrix]]] = 1
+            counts = row_counts[asked]
+            rows = np.split(ranges(first_rows[asked], counts), offsets_of(counts)[bounds[1:-1] - bounds[0]])
+            for scores, own in zip(holds @ matrix, rows):
+                scores += np.bincount(docs.take(own, axis=0).ravel(), weights.take(own, axis=0).ravel(), width)
+                yield scores.astype(np.float32)
+
+    def _padded_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of documents and of their BM25 weights, and the row at which each list begins."""
+        counts = self.list_counts.astype(np.float32)
+        steps = np.repeat(self.rarity * ((K1 + 1) / _WEIGHT_STEP), self.list_sizes)
+        steps *= counts / (counts + self.damping.take(self.list_docs))
+        first_rows = offsets_of(-(-self.list_sizes.astype(np.int64) // _ROW_POSTINGS))
+        docs, weights = (np.zeros((first_rows[-1], _ROW_POSTINGS), kind) for kind in (self.list_docs.dtype, np.float32))
+        places = ranges(first_rows[:-1] * _ROW_POSTINGS, self.list_sizes)
+        docs.ravel()[places], weights.ravel()[places] = self.list_docs, np.ceil(steps) * _WEIGHT_STEP
+        return docs, weights, first_rows
+
+
+class BestHits:
+    """The `depth` best `hits` of each query in the shards that were added so far, in no order."""
+
+    def __init__(self, queries: Queries, depth: int) -> None:
+        self.queries = queries
+        self.hits = np.full((len(queries.offsets) - 1, depth), NO_HIT)
+
+    def add(self, shard: ShardIndex) -> None:
+        for best, scores in zip(self.hits, shard.scores(self.queries)):
+            # The bits of scores, none of which is negative, sort as the scores do. The worst hit kept is last.
+            bits = scores.view(np.int32)
+            rivals = np.flatnonzero(bits >= -(int(best[-1]) >> 32))
+            merged = np.concatenate([best, shard.numbers[rivals] - (bits[rivals].astype(np.int64) << 32)])
+            merged.partition(len(best) - 1)
+            best[:] = merged[: len(best)]
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

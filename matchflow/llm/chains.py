@@ -1,53 +1,81 @@
 """Choosing the order in which documents fill training sequences.
 
 A chain is a run of sequences. Its seed's best unused neighbours in the corpus fill the window, and the one that
-opens the next window is the next seed. All chains advance side by side, so one search serves many seeds. They
-then choose in turn, and a chain whose hits are all taken asks again, so none settles for a worse neighbour.
+opens the next window is the next seed. The chains advance side by side, so one search serves many seeds. They then
+choose in turn, and a chain whose hits are all taken asks again, so none settles for a worse neighbour.
+
+The submitting process hands out the hits. All that it holds, collects and broadcasts is bounded by the limits
+below, which change how many searches there are and never what a seed may find.
 """
 
 from __future__ import annotations
 
 import math
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from matchflow.llm.bm25 import CorpusIndex
+from matchflow.llm.corpus_index import CorpusIndex
 
 # Longer chains need less padding, and more searches one after another.
 _SEQUENCES_PER_CHAIN = 64
 _MOST_CHAINS = 2048
-# How many hits a search fetches. A seed that needs more gets them from the next search.
-_LEAST_DEPTH, _MOST_HITS = 64, 1 << 20
+# The tokens of the seeds, and the hits, of one search. A seed that needs more hits gets them from the next.
+_MOST_SEED_TOKENS = 1 << 22
+_LEAST_DEPTH, _MOST_HITS = 64, 1 << 19
+# The documents that are placed before they are handed on and removed from the index.
+_MOST_PENDING = 1 << 16
 
 
 @dataclass
 class _Chain:
     number: int
     seed: int = 0
+    seed_tokens: int = 0
     written: int = 0
 
 
-def chain_documents(index: CorpusIndex, doc_tokens: np.ndarray, window: int) -> np.ndarray:
-    """A row for each document: its chain, and the number of tokens before it there."""
-    count = min(math.ceil(doc_tokens.sum() / (window * _SEQUENCES_PER_CHAIN)), _MOST_CHAINS, len(doc_tokens))
-    chains = [_Chain(number) for number in range(count)]
-    places, unused = np.empty((len(doc_tokens), 2), np.int64), np.ones(len(doc_tokens), bool)
+def chain_documents(index: CorpusIndex, documents: int, tokens: int, window: int) -> Iterator[np.ndarray]:
+    """Rows of a document's number, its chain and the tokens before it there, in batches and in the order of choice."""
+    count = min(math.ceil(tokens / (window * _SEQUENCES_PER_CHAIN)), _MOST_CHAINS, documents)
+    chains, taken, pending = deque(map(_Chain, range(count))), set(), []
 
-    def fill(chain: _Chain, hits: np.ndarray) -> int:
+    def fill(chain: _Chain, numbers: np.ndarray, sizes: np.ndarray) -> int:
         """Take the unused hits until one opens a sequence. Returns how far down the hits that went."""
-        for rank in np.flatnonzero(unused[hits]).tolist():
-            doc, start = int(hits[rank]), chain.written
-            places[doc], unused[doc] = (chain.number, start), False
-            chain.written += int(doc_tokens[doc])
-            if (chain.written - 1) // window * window >= start:
-                chain.seed = doc
-                return rank + 1
-        return len(hits)
-
-    reached = [fill(chain, np.array([chain.number])) for chain in chains]
-    while unused.any():
-        depth = int(np.clip(2 * np.quantile(reached, 0.9), _LEAST_DEPTH, _MOST_HITS // count))
-        found = index.neighbours([chain.seed for chain in chains], unused, depth)
-        reached = [fill(chain, hits) for chain, hits in zip(chains, found)]
-    return places
+        for rank, (number, size) in enumerate(zip(numbers.tolist(), sizes.tolist()), 1):
+            if size and number not in taken:
+                taken.add(number)
+                pending.append((number, chain.number, start := chain.written))
+                chain.written += size
+                if (chain.written - 1) // window * window >= start:
+                    chain.seed, chain.seed_tokens = number, size
+                    return rank
+        return len(numbers)
+
+    reached = [fill(*opening) for opening in zip(chains, *(row.T for row in index.first_documents(count)))]
+    stored = documents
+    while len(pending) < stored:
+        wave, placed_before = _next_wave(chains), len(pending)
+        depth = int(np.clip(2 * np.quantile(reached, 0.9), _LEAST_DEPTH, _MOST_HITS // len(wave)))
+        found = index.neighbours([chain.seed for chain in wave], np.fromiter(taken, np.int64), depth)
+        reached = [fill(*turn) for turn in zip(wave, *found)]
+
+        # Rewriting the index pays once half of it is taken, unless the end is only a few searches away.
+        unused = stored - len(pending)
+        if len(pending) >= _MOST_PENDING or 8 * (len(pending) - placed_before) < unused <= len(pending):
+            seeds = {chain.seed for chain in chains}
+            index.remove(np.fromiter(taken - seeds, np.int64), unused / documents)
+            yield np.array(pending)
+            stored, taken, pending = unused, seeds, []
+    if pending:
+        yield np.array(pending)
+
+
+def _next_wave(chains: deque[_Chain]) -> list[_Chain]:
+    """The chains whose turn it is, which then go to the back."""
+    seed_tokens = np.cumsum([chain.seed_tokens for chain in chains])
+    wave = list(chains)[: max(np.searchsorted(seed_tokens, _MOST_SEED_TOKENS, "right"), 1)]
+    chains.rotate(-len(wave))
+    return wave

@@ -1,6 +1,6 @@
 """Packing documents into training sequences so that each sequence holds lexically related texts.
 
-Every block of documents is one shard with its own BM25 inverted index; document frequencies and the mean
+A few blocks of documents make one shard of a BM25 inverted index; document frequencies and the mean
 length are those of the whole corpus. A seed document opens a sequence, all shards are searched for its best
 unused neighbours, and they fill the window in that order. The neighbour that overflows is cut, and its rest
 seeds the next sequence, so only the last sequence of such a chain needs padding.
@@ -12,7 +12,7 @@ word of the corpus is therefore tokenised once, by the bucket that also adds up
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from contextlib import closing
 from functools import partial
 from pathlib import Path
 
@@ -38,13 +38,20 @@ from matchflow.llm.arrays import (
     whole,
 )
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
-from matchflow.llm.bm25 import CorpusIndex, CorpusSize, ShardIndex
+from matchflow.llm.bm25 import MOST_NUMBER, CorpusSize, ShardIndex
 from matchflow.llm.chains import chain_documents
+from matchflow.llm.corpus_index import CorpusIndex
 from matchflow.llm.staging import staged_steps
 from matchflow.llm.words import hash_strings, readable, terms_of
+from matchflow.operators.checkpoints import checkpoint
+from matchflow.operators.joins import never_broadcast
+from matchflow.operators.sequences import number_marked, sort_and_mark
+from matchflow.session import scratch_path
+from matchflow.sources.files import temporary_folder
 
 _QUESTION = pa.schema({"word": pa.large_string(), "documents": pa.int32()})
 _ANSWER = pa.schema({"ids": pa.large_binary(), "documents": pa.float32()})
+_PLACE = pa.schema({"chain": pa.int64(), "before": pa.int64()})
 # The characters that end a word. Those that special tokens are spelt with are not among them.
 _WORD_ENDS = frozenset(" \n.,;:!?#$%&*)\"")
 _IS_WORD_END = np.isin(np.arange(256), [ord(character) for character in _WORD_ENDS])
@@ -68,23 +75,24 @@ def pack_by_retrieval(
     Every row is packed, also one that is repeated or has a null id. A null or empty text is just `end_id`,
     and a long one runs over as many sequences as it needs.
 
-    The search runs during the call, and its work grows with the square of the corpus. The submitting process
-    holds each document's id, token count and place, but no text.
+    The search runs during the call. It is exact, so its work grows with the square of the corpus; what any one
+    process holds does not grow. Pack a corpus of many millions of documents in parts, such as by source.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     tokenizer = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
     rows = docs.select("doc_id", readable("text").alias("text"))
     blocks = Blocks(rows, shard_bytes, compress=True)
+    if blocks.documents > MOST_NUMBER:
+        raise ValueError(f"One search cannot rank more than {MOST_NUMBER} documents; pack the corpus in parts")
     corpus = CorpusSize(blocks.documents, blocks.text_bytes / max(blocks.documents, 1))
 
     answers = blocks.answer(blocks.ask(_report_words, _QUESTION), partial(_encode_words, tokenizer), _ANSWER)
     id_type = dict(rows.dtypes)["doc_id"]
-    indexed = f"block int, doc_ids array<{id_type}>, doc_tokens array<long>, postings binary"
-    places = _place_documents(blocks.apply(partial(_index_shard, corpus), indexed, answers), window)
-    packer = _ShardPacker(docs.sparkSession.sparkContext.broadcast(places), window, end_id)
-    numbers = ", ".join(f"{name} long" for name in _PIECE_NUMBERS)
-    return blocks.apply(packer.pack, f"doc_id {id_type}, {numbers}, token_bytes binary", answers)
+    indexed = f"block int, doc_ids array<{id_type}>, tokens long, postings binary"
+    places = _place_documents(blocks, blocks.apply(partial(_index_block, corpus), indexed, answers), window)
+    schema = ", ".join([f"doc_id {id_type}", *(f"{name} long" for name in _PIECE_NUMBERS), "token_bytes binary"])
+    return blocks.apply(partial(_cut_pieces, window, end_id), schema, answers, blocks.tell(places, "row", _PLACE))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -130,8 +138,11 @@ class _ShardWords:
 
         self.is_first_spelling = np.ones(len(self.hashes), bool)
         self.is_first_spelling[1:] = self.hashes[1:] != self.hashes[:-1]
+
+    @property
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         term_of = np.cumsum(self.is_first_spelling, dtype=np.int32) - 1
-        self.postings = count_pairs(owners_of(np.diff(self.offsets)), term_of[self.places])
+        return count_pairs(owners_of(np.diff(self.offsets)), term_of[self.places])
 
     @property
     def vocabulary(self) -> pa.Array:
@@ -169,54 +180,53 @@ def _encode_words(tokenizer: Broadcast, questions: pa.Table) -> list:
     return [binaries(ids.values.to_numpy(), ids.offsets.to_numpy()).take(places), documents[terms]]
 
 
-def _index_shard(corpus: CorpusSize, docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """One row with the shard's index, and the ids and token counts of its documents."""
+def _index_block(corpus: CorpusSize, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """One row with the block's index, the ids of its documents, and its number of tokens."""
     shard = _ShardWords(docs["text"])
     frequencies = answers["documents"].to_numpy()[shard.is_first_spelling]
     keys = hash_strings(terms_of(shard.vocabulary.filter(shard.is_first_spelling)))
-    index = ShardIndex(shard.postings, shard.text_bytes, frequencies, corpus, keys)
     word_tokens = pc.binary_length(answers["ids"]).to_numpy() // 4
     doc_tokens = np.diff(offsets_of(word_tokens[shard.places])[shard.offsets]) + 1
-    lists = [pa.ListArray.from_arrays([0, len(docs)], own) for own in (whole(docs["doc_id"]), pa.array(doc_tokens))]
-    columns = [docs["block"][:1], *lists, pa.array([index.to_bytes()])]
-    return pa.table(columns, names=["block", "doc_ids", "doc_tokens", "postings"])
-
-
-def _place_documents(shards: DataFrame, window: int) -> dict[int, np.ndarray]:
-    """For each block, the chain of each document and its place there."""
-    spark = shards.sparkSession
-    with staged_steps(spark) as stage:
-        shards = stage(shards)
-        listed = shards.drop("postings").toArrow().sort_by("block")
-        if not len(listed):
-            return {}
-        by_id = pc.sort_indices(pc.list_flatten(listed["doc_ids"])).to_numpy()
-        ends = np.cumsum(pc.list_value_length(listed["doc_ids"]).to_numpy())
-        numbers = dict(zip(listed["block"].to_pylist(), np.split(inverse_of(by_id), ends)))
-        stored = shards.select("block", "postings").coalesce(spark.sparkContext.defaultParallelism)
-        index = CorpusIndex(stored.rdd.mapValues(ShardIndex.from_bytes), numbers)
-        places = chain_documents(index, pc.list_flatten(listed["doc_tokens"]).to_numpy()[by_id], window)
-    return {block: places[own] for block, own in numbers.items()}
-
-
-@dataclass(frozen=True)
-class _ShardPacker:
-    places: Broadcast
-    window: int
-    end_id: int
-
-    def pack(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = _ShardWords(docs["text"])
-        data, word_bounds = flat_bytes(answers["ids"].take(shard.places))
-        text_bounds = word_bounds[shard.offsets] // 4
-        ids = np.insert(data.view("<u4"), text_bounds[1:], self.end_id)
-        doc_tokens = np.diff(text_bounds) + 1
-
-        chain, before = self.places.value[docs["block"][0].as_py()].T
-        first, last = before // self.window, (before + doc_tokens - 1) // self.window
-        doc, sequence = owners_of(last - first + 1), ranges(first, last - first + 1)
-        begin = np.maximum(before[doc], sequence * self.window)
-        length = np.minimum((before + doc_tokens)[doc], (sequence + 1) * self.window) - begin
-        numbers = (begin - before[doc], length, doc_tokens[doc], (chain[doc] << 32) + sequence, begin % self.window)
-        columns = [docs["doc_id"].take(doc), *numbers, binaries(ids, offsets_of(length)).cast(pa.binary())]
-        return pa.table(columns, names=["doc_id", *_PIECE_NUMBERS, "token_bytes"])
+    index = ShardIndex.build(shard.postings, keys, frequencies, shard.text_bytes, doc_tokens, corpus)
+    doc_ids = pa.ListArray.from_arrays([0, len(docs)], whole(docs["doc_id"]))
+    columns = [docs["block"][:1], doc_ids, [doc_tokens.sum()], [index.to_bytes()]]
+    return pa.table(columns, names=["block", "doc_ids", "tokens", "postings"])
+
+
+def _place_documents(blocks: Blocks, indexes: DataFrame, window: int) -> DataFrame:
+    """For the document in each `block` and `row`, its `chain` and the number of tokens `before` it there."""
+    spark = indexes.sparkSession
+    if not blocks.documents:
+        return spark.createDataFrame([], "block int, row int, chain long, before long")
+    with (
+        closing(CorpusIndex(spark, blocks.count)) as index,
+        temporary_folder(spark, scratch_path(spark, "places")) as folder,
+    ):
+        with staged_steps(spark) as stage:
+            indexes = stage(indexes)
+            listed = indexes.selectExpr("block", "posexplode(doc_ids) AS (row, doc_id)")
+            by_id = sort_and_mark(listed.selectExpr("*", "isnull(doc_id) AS last"), ["last", "doc_id", "block", "row"])
+            numbers, _ = number_marked(checkpoint(by_id.select("block", "row", "sort_mark")), "number")
+            index.fill(indexes.select("block", "postings"), numbers)
+            tokens = indexes.agg(F.sum("tokens")).first()[0]
+        for batch in chain_documents(index, blocks.documents, tokens, window):
+            placed = spark.createDataFrame(pa.table(list(batch.T), names=["number", *_PLACE.names]))
+            placed.coalesce(1).write.mode("append").parquet(folder)
+        return checkpoint(numbers.join(never_broadcast(spark.read.parquet(folder)), "number").drop("number"))
+
+
+def _cut_pieces(window: int, end_id: int, docs: pa.Table, answers: pa.Table, places: pa.Table) -> pa.Table:
+    shard = _ShardWords(docs["text"])
+    data, word_bounds = flat_bytes(answers["ids"].take(shard.places))
+    text_bounds = word_bounds[shard.offsets] // 4
+    ids = np.insert(data.view("<u4"), text_bounds[1:], end_id)
+    doc_tokens = np.diff(text_bounds) + 1
+
+    chain, before = (column.to_numpy() for column in places.columns)
+    first, last = before // window, (before + doc_tokens - 1) // window
+    doc, sequence = owners_of(last - first + 1), ranges(first, last - first + 1)
+    begin = np.maximum(before[doc], sequence * window)
+    length = np.minimum((before + doc_tokens)[doc], (sequence + 1) * window) - begin
+    numbers = (begin - before[doc], length, doc_tokens[doc], (chain[doc] << 32) + sequence, begin % window)
+    columns = [docs["doc_id"].take(doc), *numbers, binaries(ids, offsets_of(length)).cast(pa.binary())]
+    return pa.table(columns, names=["doc_id", *_PIECE_NUMBERS, "token_bytes"])

@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.session import session_setting
+from matchflow.session import scratch_path, session_setting
 from matchflow.sources.files import staging_area
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops an action's shuffle files as soon as it ends."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def keep_step(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store rows that a lazy result will need as Parquet in the shared folder, where they stay."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, purpose)
+    with releasing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -22,7 +33,7 @@ def staged_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
     with staging_area(spark) as store:
 
         def stage(rows: DataFrame) -> DataFrame:
-            with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+            with releasing_shuffles(spark):
                 return store(rows)
 
         yield stage

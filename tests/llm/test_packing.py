@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from matchflow.llm import chains, corpus_index, packing
 from matchflow.llm.arrays import count_pairs
-from matchflow.llm.bm25 import CorpusIndex, CorpusSize, Queries, ShardIndex
+from matchflow.llm.bm25 import MOST_NUMBER, BestHits, CorpusSize, Queries, ShardIndex
+from matchflow.llm.corpus_index import CorpusIndex
 from matchflow.llm.datasets import BYTE_BPE_FILE, tokenizer_file
 from matchflow.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.builders import frame
@@ -53,16 +55,20 @@ def test_sequences_keep_to_one_topic(spark):
     assert topic_counts[1] > 0.9 * topic_counts.total()
 
 
-def test_scores_are_bm25_with_the_corpus_s_frequencies(spark):
+def test_scores_are_bm25_with_the_corpus_s_frequencies():
     postings = count_pairs(np.array([0, 0, 1, 1, 2, 3]), np.array([0, 1, 0, 0, 1, 2]))
-    keys = np.arange(3)
-    index = ShardIndex(postings, np.array([2, 2, 1, 1]), np.array([10.0, 500.0, 1.0]), CorpusSize(1000, 2), keys)
+    lengths, frequencies = np.array([2, 2, 1, 1]), np.array([10.0, 500.0, 1.0])
+    index = ShardIndex.build(postings, np.arange(3), frequencies, lengths, lengths, CorpusSize(1000, 2))
     rarities = [math.log(1 + (1000 - held + 0.5) / (held + 0.5)) for held in (10, 500)]
     expected = [rarities[0] * 2 * 2.2 / (2 + 1.2), rarities[1] * 2.2 / (1 + 1.2 * 0.625), 0]
-    is_seed = np.arange(4) == 0
-    assert next(index.scores(Queries.of(index.terms(is_seed)), ~is_seed))[0] == pytest.approx(expected)
-    corpus = CorpusIndex(spark.sparkContext.parallelize([(0, index)], 2), {0: np.arange(4)})
-    assert corpus.neighbours([0], np.array([False, False, True, True]), 4).tolist() == [[2, 3]]
+    query = Queries.of([index.terms([0])[0]])
+    assert next(index.without([0]).scores(query)) == pytest.approx(expected)
+    parts = [ShardIndex.from_bytes(index.without(gone).to_bytes()) for gone in ([0, 2, 3], [0, 1, 2, 3], [0, 1])]
+    assert next(ShardIndex.merge(parts).scores(query)) == pytest.approx(expected)
+
+    best = BestHits(query, 2)
+    best.add(parts[2])
+    assert (np.sort(best.hits) & MOST_NUMBER).tolist() == [[2, 3]]
 
 
 def order_of(spark, texts, window, **options):
@@ -70,7 +76,7 @@ def order_of(spark, texts, window, **options):
     return sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
 
-def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark):
+def random_texts_and_their_scores():
     rng = random.Random(11)
     words = [first + second for first in "bcdfghjklm" for second in "aeiouy"]
     texts = [" ".join(rng.choices(words, range(1, 61), k=rng.randint(2, 20))) for _ in range(150)]
@@ -82,6 +88,45 @@ def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark):
         damping = 1.2 * (0.25 + 0.75 * len(texts[doc]) / mean)
         return sum(rarity[term] * counts[doc][term] * 2.2 / (counts[doc][term] + damping) for term in counts[seed])
 
+    return texts, score
+
+
+def test_competing_chains_each_get_their_best_from_a_bounded_state(spark, monkeypatch):
+    (texts, score), window, choices, requests = random_texts_and_their_scores(), 48, [], []
+    limits = {"_SEQUENCES_PER_CHAIN": 4, "_LEAST_DEPTH": 6, "_MOST_PENDING": 40, "_MOST_SEED_TOKENS": 200}
+    for limit, value in limits.items():
+        monkeypatch.setattr(chains, limit, value)
+    monkeypatch.setattr(corpus_index, "_MOST_HITS_COLLECTED", 0)
+    neighbours = CorpusIndex.neighbours
+
+    def note_and_search(index, seeds, taken, depth):
+        requests.append((len(seeds), len(taken)))
+        return neighbours(index, seeds, taken, depth)
+
+    def note_choices(*arguments):
+        for batch in chains.chain_documents(*arguments):
+            choices.extend(batch.tolist())
+            yield batch
+
+    monkeypatch.setattr(CorpusIndex, "neighbours", note_and_search)
+    monkeypatch.setattr(packing, "chain_documents", note_choices)
+    pieces = order_of(spark, texts, window, shard_bytes=700)
+    openers = {piece.sequence_id: piece.doc_id for piece in pieces if piece.offset == 0}
+    starts = {piece.doc_id: (piece.sequence_id, piece.offset) for piece in pieces if piece.start == 0}
+
+    unused = set(range(len(texts)))
+    for number, chain, before in choices:
+        assert starts[number - 1] == ((chain << 32) + before // window, before % window)
+        if before:
+            seed = openers[(chain << 32) + (before - 1) // window]
+            assert score(seed, number - 1) == pytest.approx(max(score(seed, doc) for doc in unused))
+        unused.remove(number - 1)
+    chain_count, (wave_sizes, taken_sizes) = len({chain for _, chain, _ in choices}), zip(*requests)
+    assert not unused and 5 < min(wave_sizes) < chain_count and max(taken_sizes) < 40 + chain_count
+
+
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark):
+    texts, score = random_texts_and_their_scores()
     seed, unused = 0, set(range(1, len(texts)))
     for piece in order_of(spark, texts, 256, shard_bytes=700)[1:]:
         if piece.start == 0:
