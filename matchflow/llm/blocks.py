@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from matchflow.llm.arrays import binaries, flat_bytes, offsets_of
+from matchflow.llm.memory import after_release
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
@@ -122,10 +123,10 @@ class Blocks:
         def with_answers(docs: pa.Table, inbox: pa.Table) -> pa.Table:
             inbox = inbox.sort_by("bucket")
             tables = [form.unpack(inbox.filter(pc.equal(inbox["topic"], topic))) for topic, form in enumerate(forms)]
-            return function(in_order(docs), *tables)
+            return after_release(function(in_order(docs), *tables))
 
         if not answers:
-            return self._blocks.applyInArrow(lambda docs: function(in_order(docs)), schema)
+            return self._blocks.applyInArrow(lambda docs: after_release(function(in_order(docs))), schema)
         topics = [answer.rows.withColumn("topic", F.lit(topic)) for topic, answer in enumerate(answers)]
         inboxes = self._grouped(reduce(DataFrame.unionByName, topics), "block")
         return self._blocks.cogroup(inboxes).applyInArrow(with_answers, schema)
@@ -157,7 +158,7 @@ class Blocks:
         asked = questions.form
 
         def read(inbox: pa.Table) -> pa.Table:
-            rows = function(asked.unpack(inbox))
+            rows = after_release(function(asked.unpack(inbox)))
             return rows.append_column("bucket", pa.repeat(inbox["bucket"][0], len(rows)))
 
         return self._grouped(questions.rows, "bucket").applyInArrow(read, f"{schema}, bucket int")
@@ -169,7 +170,7 @@ class Blocks:
         asked, form = questions.form, _Format(schema, self._compress)
 
         def reply(inbox: pa.Table, *known: pa.Table) -> pa.Table:
-            columns = function(asked.unpack(inbox), *known)
+            columns = after_release(function(asked.unpack(inbox), *known))
             return form.pack(columns, *(inbox[name].to_numpy() for name in ("block", "bucket", "size")))
 
         buckets = self._grouped(questions.rows, "bucket")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import slices
+from matchflow.llm.memory import after_release
 from matchflow.llm.words import WORD_PATTERN, readable
 from matchflow.operators.joins import never_broadcast
 
@@ -35,17 +36,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
 
 
 def collect_vectors(rows: DataFrame, vector: str) -> dict[str, np.ndarray]:
-    """The columns of a bounded table of numbers. `vector` holds packed single-precision ones, and becomes a matrix.
-
-    Arrow's allocator would keep several times the table's size for the life of the process, so it is told to let go.
-    """
+    """The columns of a bounded table of numbers. `vector` holds packed 32-bit ones, and becomes a matrix."""
     table = rows.toArrow()
     columns = {name: np.array(table[name]) for name in table.column_names if name != vector}
     packed = b"".join(item.as_buffer() for item in table[vector])
     columns[vector] = np.frombuffer(packed, np.float32).reshape(len(table), -1 if packed else 0)
     del table
-    pa.default_memory_pool().release_unused()
-    return columns
+    return after_release(columns)
 
 
 def score_column(score: Callable[[pa.Array], np.ndarray]) -> Column:
@@ -53,7 +50,7 @@ def score_column(score: Callable[[pa.Array], np.ndarray]) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([score(texts[run]) for run in slices(texts)]), pa.float64())
+        return after_release(pa.array(np.concatenate([score(texts[run]) for run in slices(texts)]), pa.float64()))
 
     # Otherwise Catalyst would copy the function into a filter on its result, and score every text twice.
     return scores.asNondeterministic()(readable("text"))
