@@ -2,8 +2,8 @@
 
 Documents are dealt by hash into blocks of a few megabytes, and shuffled once. Each block sends its
 *distinct* keys to the buckets that own them, each bucket answers, and the answers are cogrouped with the
-block again. Keys travel as packed arrays, one row per block and bucket, and answers come back in the order
-asked, so they need not repeat the keys.
+block again. Keys travel as packed arrays (see `messages`), and answers come back in the order asked, so they need
+not repeat the keys.
 
 No group is unbounded: copies of a text have different ids and so spread over the blocks, and a key that is
 in every document still reaches its bucket only once per block.
@@ -11,7 +11,6 @@ in every document still reaches its bucket only once per block.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -20,66 +19,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from matchflow.llm.arrays import binaries, flat_bytes, offsets_of
+from matchflow.llm.arrays import offsets_of
 from matchflow.llm.memory import after_release
+from matchflow.llm.messages import MESSAGE, RUN, Format, Mail, Route, compressed, decompressed
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
 _LEAST_BLOCK_BYTES = 1024 * 1024
 _ROW_BYTES = 64
 _MOST_BLOCKS_PER_TASK = 64
-_MESSAGE = "block int, bucket int, size int, parts array<binary>"
-
-
-class _Format(NamedTuple):
-    """How tables of one `schema`, of numbers and binaries, are cut into messages and put together again."""
-
-    schema: pa.Schema
-    compress: bool
-
-    def pack(self, columns: list, blocks: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> pa.Table:
-        """Messages of these sizes. A number column is one part of each, and a binary column two."""
-        cuts, parts = offsets_of(sizes), []
-        for column in pa.table(columns, schema=self.schema).columns:
-            if pa.types.is_primitive(column.type):
-                parts.append(binaries(column.to_numpy(), cuts))
-            else:
-                data, offsets = flat_bytes(column)
-                parts += [binaries(np.diff(offsets).astype(np.int32), cuts), binaries(data, offsets[cuts])]
-        by_message = np.arange(len(parts) * len(sizes)).reshape(len(parts), len(sizes)).T.ravel()
-        values = pa.concat_arrays(parts).take(by_message).cast(pa.binary())
-        nested = pa.ListArray.from_arrays(
-            len(parts) * np.arange(len(sizes) + 1), _compressed(values) if self.compress else values
-        )
-        numbers = [column.astype(np.int32) for column in (blocks, buckets, sizes)]
-        return pa.table([*numbers, nested], names=["block", "bucket", "size", "parts"])
-
-    def unpack(self, messages: pa.Table) -> pa.Table:
-        numbers = itertools.count()
-
-        def next_part() -> np.ndarray:
-            parts = pc.list_element(messages["parts"], next(numbers))
-            return flat_bytes(_decompressed(parts) if self.compress else parts)[0]
-
-        def next_column(kind: pa.DataType) -> np.ndarray | pa.Array:
-            if pa.types.is_primitive(kind):
-                return next_part().view(kind.to_pandas_dtype())
-            offsets = offsets_of(next_part().view(np.int32))
-            return binaries(next_part(), offsets).view(kind)
-
-        return pa.table([next_column(kind) for kind in self.schema.types], schema=self.schema)
 
 
 class Messages(NamedTuple):
     """Tables on their way between blocks and buckets."""
 
     rows: DataFrame
-    form: _Format
+    form: Format
 
 
 class KeyCounts(NamedTuple):
@@ -107,7 +66,7 @@ class Blocks:
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(size / block_bytes), min(partitions, math.ceil(size / _LEAST_BLOCK_BYTES)))
         self.tasks = min(self.count, max(partitions, self.count // _MOST_BLOCKS_PER_TASK))
-        self._compress = compress
+        self._compress, self._route = compress, Route.among(self.count)
         rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
         self._blocks = self._grouped(_with_compressed_texts(rows) if compress else rows, "block")
 
@@ -117,80 +76,79 @@ class Blocks:
 
         def in_order(docs: pa.Table) -> pa.Table:
             if compress:
-                docs = docs.drop_columns("text").append_column("text", _decompressed(docs["text"]).view(pa.string()))
+                docs = docs.drop_columns("text").append_column("text", decompressed(docs["text"]).view(pa.string()))
             return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
         def with_answers(docs: pa.Table, inbox: pa.Table) -> pa.Table:
-            inbox = inbox.sort_by("bucket")
-            tables = [form.unpack(inbox.filter(pc.equal(inbox["topic"], topic))) for topic, form in enumerate(forms)]
+            received = (form.unpack(inbox.filter(pc.equal(inbox["topic"], topic))) for topic, form in enumerate(forms))
+            tables = [mail.sorted_by(mail.runs["bucket"]).table for mail in received]
             return after_release(function(in_order(docs), *tables))
 
         if not answers:
             return self._blocks.applyInArrow(lambda docs: after_release(function(in_order(docs))), schema)
         topics = [answer.rows.withColumn("topic", F.lit(topic)) for topic, answer in enumerate(answers)]
-        inboxes = self._grouped(reduce(DataFrame.unionByName, topics), "block")
+        inboxes = self._grouped(reduce(DataFrame.unionByName, topics), "address")
         return self._blocks.cogroup(inboxes).applyInArrow(with_answers, schema)
 
     def ask(self, function: Callable[..., tuple[np.ndarray, list]], schema: pa.Schema, *answers: Messages) -> Messages:
         """Send out the columns that `function` returns for each block, routed by its ascending 64-bit hashes."""
-        count, form = self.count, _Format(schema, self._compress)
+        count, form = self.count, self._format(schema)
 
         def send(docs: pa.Table, *tables: pa.Table) -> pa.Table:
             hashes, columns = function(docs, *tables)
             buckets, sizes = np.unique(((hashes >> 32) * np.uint64(count)) >> 32, return_counts=True)
-            senders = np.full(len(buckets), docs["block"][0].as_py())
-            return form.pack(columns, senders, buckets, sizes)
+            runs = np.rec.fromarrays([np.full(len(buckets), docs["block"][0].as_py()), buckets, sizes], RUN)
+            return form.pack(Mail(pa.table(columns, schema=schema), runs), "bucket")
 
-        return Messages(self.apply(send, _MESSAGE, *answers), form)
+        return self._relayed(self.apply(send, MESSAGE, *answers), form, "bucket")
 
     def tell(self, rows: DataFrame, order: str, schema: pa.Schema) -> Messages:
         """Rows that name their `block`, as an answer to it with the columns of `schema`, sorted by `order`."""
-        form = _Format(schema, self._compress)
+        form = self._format(schema)
 
         def send(own: pa.Table) -> pa.Table:
-            address = own["block"][:1].to_numpy(), np.zeros(1), np.array([len(own)])
-            return form.pack(own.sort_by(order).select(schema.names).columns, *address)
+            runs = np.array([(own["block"][0].as_py(), 0, len(own))], RUN)
+            return form.pack(Mail(own.sort_by(order).select(schema.names).cast(schema), runs), "block", form.route.hops)
 
-        return Messages(self._grouped(rows, "block").applyInArrow(send, _MESSAGE), form)
+        return Messages(self._grouped(rows, "block").applyInArrow(send, MESSAGE), form)
 
     def gather(self, questions: Messages, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each bucket's questions, with their `bucket`."""
         asked = questions.form
 
         def read(inbox: pa.Table) -> pa.Table:
-            rows = after_release(function(asked.unpack(inbox)))
-            return rows.append_column("bucket", pa.repeat(inbox["bucket"][0], len(rows)))
+            rows = after_release(function(asked.unpack(inbox).table))
+            return rows.append_column("bucket", pa.repeat(inbox["address"][0], len(rows)))
 
-        return self._grouped(questions.rows, "bucket").applyInArrow(read, f"{schema}, bucket int")
+        return self._grouped(questions.rows, "address").applyInArrow(read, f"{schema}, bucket int")
 
     def answer(
         self, questions: Messages, function: Callable[..., list], schema: pa.Schema, facts: DataFrame | None = None
     ) -> Messages:
         """Answer each bucket's questions, row for row. `function` also gets the bucket's rows of `facts`, if any."""
-        asked, form = questions.form, _Format(schema, self._compress)
+        asked, form = questions.form, self._format(schema)
 
         def reply(inbox: pa.Table, *known: pa.Table) -> pa.Table:
-            columns = after_release(function(asked.unpack(inbox), *known))
-            return form.pack(columns, *(inbox[name].to_numpy() for name in ("block", "bucket", "size")))
+            table, runs = asked.unpack(inbox)
+            return form.pack(Mail(pa.table(after_release(function(table, *known)), schema=schema), runs), "block")
 
-        buckets = self._grouped(questions.rows, "bucket")
+        buckets = self._grouped(questions.rows, "address")
         if facts is None:
-            return Messages(buckets.applyInArrow(lambda inbox: reply(inbox), _MESSAGE), form)
+            return self._relayed(buckets.applyInArrow(lambda inbox: reply(inbox), MESSAGE), form, "block")
         informed = buckets.cogroup(self._grouped(facts, "bucket"))
-        return Messages(informed.applyInArrow(lambda inbox, known: reply(inbox, known), _MESSAGE), form)
+        return self._relayed(informed.applyInArrow(lambda inbox, known: reply(inbox, known), MESSAGE), form, "block")
 
     def sift(self, questions: Messages, function: Callable[[pa.Table], np.ndarray]) -> Messages:
         """Send each block back those of its questions that `function` marks among all that a bucket got."""
         form = questions.form
 
         def reply(inbox: pa.Table) -> pa.Table:
-            asked = form.unpack(inbox)
-            is_kept = function(asked)
-            sizes = np.diff(offsets_of(is_kept)[offsets_of(inbox["size"].to_numpy())])
-            addresses = (inbox[name].to_numpy()[sizes > 0] for name in ("block", "bucket"))
-            return form.pack(asked.filter(is_kept).columns, *addresses, sizes[sizes > 0])
+            table, runs = form.unpack(inbox)
+            is_kept, runs = function(table), runs.copy()
+            runs["size"] = np.diff(offsets_of(is_kept)[offsets_of(runs["size"])])
+            return form.pack(Mail(table.filter(is_kept), runs[runs["size"] > 0]), "block")
 
-        return Messages(self._grouped(questions.rows, "bucket").applyInArrow(reply, _MESSAGE), form)
+        return self._relayed(self._grouped(questions.rows, "address").applyInArrow(reply, MESSAGE), form, "block")
 
     def count_keys(self, function: Callable[..., KeyCounts], tag_type: pa.DataType, *answers: Messages) -> Messages:
         """The `total` over all blocks of each key that `function` reports.
@@ -210,6 +168,19 @@ class Blocks:
         questions = self.ask(report, pa.schema({"tag": tag_type, "count": pa.int32()}), *answers)
         return self.answer(questions, add_up, pa.schema({"total": pa.float32()}))
 
+    def _format(self, schema: pa.Schema) -> Format:
+        return Format(schema, self._compress, self._route)
+
+    def _relayed(self, sent: DataFrame, form: Format, towards: str) -> Messages:
+        """Messages that have made their first hop, taken through any others."""
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda inbox: form.pack(form.unpack(inbox), towards, hop)
+
+        for hop in range(2, self._route.hops + 1):
+            sent = self._grouped(sent, "address").applyInArrow(relay(hop), MESSAGE)
+        return Messages(sent, form)
+
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
         return rows.repartitionById(self.tasks, key).groupBy(key)
 
@@ -218,16 +189,7 @@ def _with_compressed_texts(rows: DataFrame) -> DataFrame:
     place = rows.columns.index("text")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.set_column(place, "text", _compressed(batch[place])) for batch in batches)
+        return (batch.set_column(place, "text", compressed(batch[place])) for batch in batches)
 
     fields = [StructField("text", BinaryType()) if field.name == "text" else field for field in rows.schema]
     return rows.mapInArrow(compress, StructType(fields))
-
-
-def _compressed(items: pa.Array) -> pa.Array:
-    compress = zstandard.ZstdCompressor().compress
-    return pa.array([compress(item.as_py() or b"") for item in items.cast(pa.binary())], pa.binary())
-
-
-def _decompressed(frames: pa.ChunkedArray) -> pa.Array:
-    return pa.array(list(map(zstandard.ZstdDecompressor().decompress, frames.to_pylist())), pa.binary())

@@ -36,7 +36,7 @@ class PreTokens(NamedTuple):
 class PreTokenizer:
     """The steps of a tokenizer before its model, and the number of pieces that the model then makes.
 
-    The usual byte-level rule is applied to many texts at once by NumPy, some fifty times faster than by the
+    The usual byte-level rule is applied to many texts at once by NumPy, some thirty times faster than by the
     library. Any other rule is left to the library.
     """
 
