@@ -26,10 +26,10 @@ from matchflow.functions.columns import named, totals
 from matchflow.llm import edit_paths
 from matchflow.llm.arrays import distinct
 from matchflow.llm.edit_paths import BLANK, DUPLICATE, SOUND, TRUNCATED, Edge, EditCosts
+from matchflow.llm.staging import keep_step
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import never_broadcast
 from matchflow.operators.sequences import sort_and_mark
-from matchflow.session import scratch_path
 
 SEGMENT_ROWS = 512
 
@@ -135,9 +135,7 @@ def _store_in_order(rows: DataFrame) -> DataFrame:
             is_truncated=r"text NOT RLIKE r'[.!?]\s*+\z'",
         ),
     )
-    path = scratch_path(rows.sparkSession, "conversations")
-    described.write.parquet(path)
-    return rows.sparkSession.read.schema(described.schema).parquet(path)
+    return keep_step(described, "conversations")
 
 
 def _outline_segments(ordered: DataFrame, segment_rows: int) -> DataFrame:

@@ -28,6 +28,7 @@ from matchflow.session import session_setting
 # Larger shards cost more memory, and smaller ones more time for each pair of a query and a document.
 _MOST_BLOCKS_PER_SHARD = 5
 _MOST_HITS_COLLECTED = 1 << 20
+_PIECE_BYTES = 1 << 19
 _HITS = "slice int, hits binary, tokens binary"
 
 
@@ -52,7 +53,7 @@ class CorpusIndex:
 
         def merge(parts: pa.Table, places: pa.Table) -> pa.Table:
             in_order = places.sort_by([("block", "ascending"), ("row", "ascending")])["number"].to_numpy()
-            merged = after_release(ShardIndex.merge(list(_indexes(parts.sort_by("block").to_batches()))))
+            merged = after_release(ShardIndex.merge(list(_indexes(parts.sort_by("block")))))
             return pa.table({"shard": parts["shard"][:1], "postings": [merged._replace(numbers=in_order).to_bytes()]})
 
         both = self._regrouped(indexes, "block", 1).cogroup(self._regrouped(numbers, "block", 1))
@@ -62,7 +63,7 @@ class CorpusIndex:
         """Write the shards anew without these documents, and fewer of them once less of the corpus is left."""
 
         def merge(parts: pa.Table) -> pa.Table:
-            merged = after_release(ShardIndex.merge([index.without(numbers) for index in _indexes(parts.to_batches())]))
+            merged = after_release(ShardIndex.merge([index.without(numbers) for index in _indexes(parts)]))
             return pa.table({"shard": parts["shard"][:1], "postings": [merged.to_bytes()]})
 
         self._store(self._regrouped(self._shards, "shard", share_left).applyInArrow(merge, self._shards.schema))
@@ -73,7 +74,7 @@ class CorpusIndex:
 
     def neighbours(self, seeds: Sequence[int], taken: np.ndarray, depth: int) -> Neighbours:
         """For each seed, the best `depth` documents that are not `taken`. Ties go to the smaller number."""
-        with _shard_by_shard(self._spark):
+        with _piece_by_piece(self._spark):
             found = self._on_shards(partial(_terms_of, np.array(seeds)), "number long, terms binary").toArrow()
         terms = dict(zip(*found.to_pydict().values()))
         return self._search(Queries.of([np.frombuffer(terms[seed], np.uint64) for seed in seeds]), taken, depth)
@@ -86,7 +87,7 @@ class CorpusIndex:
         request = self._spark.sparkContext.broadcast((tuple(queries), taken))
         are_few = self._tasks * len(queries.offsets) * depth <= _MOST_HITS_COLLECTED
         try:
-            with releasing_shuffles(self._spark), _shard_by_shard(self._spark):
+            with releasing_shuffles(self._spark), _piece_by_piece(self._spark):
                 found = self._on_shards(partial(_search_shards, request, depth, 1 if are_few else self._tasks), _HITS)
                 if are_few:
                     merged = _merge_hits(depth, found.toArrow())
@@ -99,7 +100,11 @@ class CorpusIndex:
         return after_release(Neighbours(hits & MOST_NUMBER, tokens))
 
     def _on_shards(self, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        return self._shards.select("postings").coalesce(self._tasks).mapInArrow(function, schema)
+        """Shards reach Python in pieces, as the JVM would keep the large off-heap buffers that whole ones need."""
+        starts = f"explode(sequence(0, length(postings) - 1, {_PIECE_BYTES})) AS start"
+        piece = f"substring(postings, start + 1, {_PIECE_BYTES})", f"start + {_PIECE_BYTES} >= length(postings)"
+        pieces = self._shards.selectExpr("postings", starts).selectExpr(*piece).toDF("piece", "is_last")
+        return pieces.coalesce(self._tasks).mapInArrow(function, schema)
 
     def _regrouped(self, rows: DataFrame, key: str, share_left: float) -> GroupedData:
         """Every task gets a power of two of shards, so they stay alike in size as they are merged in pairs."""
@@ -112,17 +117,26 @@ class CorpusIndex:
             self._shards = self._storage.enter_context(staged_steps(self._spark))(shards)
 
 
-def _shard_by_shard(spark: SparkSession) -> AbstractContextManager[None]:
-    """A shard takes megabytes, so it should be a batch by itself."""
+def _piece_by_piece(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1")
 
 
-def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[ShardIndex]:
-    return (ShardIndex.from_bytes(stored.as_py()) for batch in batches for stored in batch["postings"])
+def _indexes(parts: pa.Table) -> Iterator[ShardIndex]:
+    return (ShardIndex.from_bytes(stored.as_py()) for stored in parts["postings"])
+
+
+def _pieced_together(batches: Iterator[pa.RecordBatch]) -> Iterator[ShardIndex]:
+    pieces = []
+    for batch in batches:
+        for piece, is_last in zip(*batch.to_pydict().values()):
+            pieces.append(piece)
+            if is_last:
+                index, pieces = ShardIndex.from_bytes(b"".join(pieces)), []
+                yield index
 
 
 def _terms_of(seeds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for index in _indexes(batches):
+    for index in _pieced_together(batches):
         if terms := index.terms(seeds):
             yield pa.record_batch({"number": list(terms), "terms": [keys.tobytes() for keys in terms.values()]})
 
@@ -132,7 +146,7 @@ def _search_shards(
 ) -> Iterator[pa.RecordBatch]:
     queries, taken = request.value
     best, sizes = BestHits(Queries(*queries), depth), [np.zeros(1, np.uint64)]
-    for index in _indexes(batches):
+    for index in _pieced_together(batches):
         index = index.without(taken)
         best.add(index)
         sizes.append(index.numbers.astype(np.uint64) << 32 | index.tokens)

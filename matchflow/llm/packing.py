@@ -41,7 +41,7 @@ from matchflow.llm.blocks import BLOCK_BYTES, Blocks
 from matchflow.llm.bm25 import MOST_NUMBER, CorpusSize, ShardIndex
 from matchflow.llm.chains import chain_documents
 from matchflow.llm.corpus_index import CorpusIndex
-from matchflow.llm.staging import staged_steps
+from matchflow.llm.staging import keep_step, staged_steps
 from matchflow.llm.words import hash_strings, readable, terms_of
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import never_broadcast
@@ -88,6 +88,7 @@ def pack_by_retrieval(
     corpus = CorpusSize(blocks.documents, blocks.text_bytes / max(blocks.documents, 1))
 
     answers = blocks.answer(blocks.ask(_report_words, _QUESTION), partial(_encode_words, tokenizer), _ANSWER)
+    answers = answers._replace(rows=keep_step(answers.rows, "words"))
     id_type = dict(rows.dtypes)["doc_id"]
     indexed = f"block int, doc_ids array<{id_type}>, tokens long, postings binary"
     places = _place_documents(blocks, blocks.apply(partial(_index_block, corpus), indexed, answers), window)
