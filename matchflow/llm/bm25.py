@@ -17,14 +17,12 @@ K1, B = 1.2, 0.75
 MOST_NUMBER = (1 << 32) - 1
 NO_HIT = MOST_NUMBER + 1
 
-# Sums of multiples of this are exact in any order, so that copies tie whichever shards they are in.
-_WEIGHT_STEP = 2.0**-28
 # Lists are padded to whole rows of this many postings, which NumPy gathers far faster than single ones.
 _ROW_POSTINGS = 8
-_QUERIES_AT_ONCE = 64
+_QUERIES_AT_ONCE = 128
 # About so many cells of a matrix product take the time of one step through a list of postings.
-_CELLS_PER_POSTING = 64
-_MOST_CELLS_STORED_PER_POSTING = 16
+_CELLS_PER_POSTING = 100
+_MOST_CELLS_STORED_PER_POSTING = 32
 
 
 class CorpusSize(NamedTuple):
@@ -135,6 +133,7 @@ class ShardIndex(NamedTuple):
         """For each query in turn, the single-precision score of every document.
 
         Terms that many queries and documents hold are added by a matrix product, the others through their lists.
+        That choice differs from shard to shard, so the scores of copies may differ in their last bits.
         """
         height, width = len(queries.offsets) - 1, len(self.numbers)
         lists = np.searchsorted(self.keys, queries.terms)
@@ -144,29 +143,29 @@ class ShardIndex(NamedTuple):
         docs, weights, first_rows = self._padded_lists()
         first_rows, row_counts = first_rows[lists], -(-sizes // _ROW_POSTINGS) * ~is_common
         common, slots = ranges(first_rows[is_common] * _ROW_POSTINGS, sizes[is_common]), np.cumsum(is_common) - 1
-        matrix = np.zeros((is_common.sum(), width))
+        matrix = np.zeros((is_common.sum(), width), np.float32)
         matrix[owners_of(sizes[is_common]), docs.ravel()[common]] = weights.ravel()[common]
 
         for first in range(0, height, _QUERIES_AT_ONCE):
             bounds = queries.offsets[first : first + _QUERIES_AT_ONCE + 1]
             asked = queries.places[bounds[0] : bounds[-1]].astype(np.intp)
-            in_matrix, holds = np.flatnonzero(is_common[asked]), np.zeros((len(bounds) - 1, len(matrix)))
+            in_matrix, holds = np.flatnonzero(is_common[asked]), np.zeros((len(bounds) - 1, len(matrix)), np.float32)
             holds[owners_of(np.diff(bounds))[in_matrix], slots[asked[in_matrix]]] = 1
             counts = row_counts[asked]
             rows = np.split(ranges(first_rows[asked], counts), offsets_of(counts)[bounds[1:-1] - bounds[0]])
             for scores, own in zip(holds @ matrix, rows):
-                scores += np.bincount(docs.take(own, axis=0).ravel(), weights.take(own, axis=0).ravel(), width)
-                yield scores.astype(np.float32)
+                np.add.at(scores, docs.take(own, axis=0).ravel().astype(np.intp), weights.take(own, axis=0).ravel())
+                yield scores
 
     def _padded_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of documents and of their BM25 weights, and the row at which each list begins."""
         counts = self.list_counts.astype(np.float32)
-        steps = np.repeat(self.rarity * ((K1 + 1) / _WEIGHT_STEP), self.list_sizes)
-        steps *= counts / (counts + self.damping.take(self.list_docs))
+        gains = np.repeat(self.rarity * (K1 + 1), self.list_sizes)
+        gains *= counts / (counts + self.damping.take(self.list_docs))
         first_rows = offsets_of(-(-self.list_sizes.astype(np.int64) // _ROW_POSTINGS))
         docs, weights = (np.zeros((first_rows[-1], _ROW_POSTINGS), kind) for kind in (self.list_docs.dtype, np.float32))
         places = ranges(first_rows[:-1] * _ROW_POSTINGS, self.list_sizes)
-        docs.ravel()[places], weights.ravel()[places] = self.list_docs, np.ceil(steps) * _WEIGHT_STEP
+        docs.ravel()[places], weights.ravel()[places] = self.list_docs, gains
         return docs, weights, first_rows
 
 
