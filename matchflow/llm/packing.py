@@ -41,12 +41,13 @@ from matchflow.llm.blocks import BLOCK_BYTES, Blocks
 from matchflow.llm.bm25 import MOST_NUMBER, CorpusSize, ShardIndex
 from matchflow.llm.chains import chain_documents
 from matchflow.llm.corpus_index import CorpusIndex
+from matchflow.llm.memory import after_release
 from matchflow.llm.staging import keep_step, staged_steps
 from matchflow.llm.words import hash_strings, readable, terms_of
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import never_broadcast
 from matchflow.operators.sequences import number_marked, sort_and_mark
-from matchflow.session import scratch_path
+from matchflow.session import scratch_path, session_setting
 from matchflow.sources.files import temporary_folder
 
 _QUESTION = pa.schema({"word": pa.large_string(), "documents": pa.int32()})
@@ -55,6 +56,8 @@ _PLACE = pa.schema({"chain": pa.int64(), "before": pa.int64()})
 # The characters that end a word. Those that special tokens are spelt with are not among them.
 _WORD_ENDS = frozenset(" \n.,;:!?#$%&*)\"")
 _IS_WORD_END = np.isin(np.arange(256), [ord(character) for character in _WORD_ENDS])
+# The JVM keeps the off-heap buffers that large batches need.
+_TOKENS_PER_BATCH = 1 << 17
 _PIECE_NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -131,7 +134,7 @@ class _ShardWords:
 
     def __init__(self, texts: pa.ChunkedArray) -> None:
         data, bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, bounds)
+        cuts = after_release(_word_cuts(data, bounds))
         self.text_bytes, self.offsets = np.diff(bounds), np.searchsorted(cuts, bounds)
         self._spellings, places = distinct(strings(data, cuts))
         self.hashes, self._order = sort_hashes(hash_strings(terms_of(self._spellings)))
@@ -200,6 +203,8 @@ def _place_documents(blocks: Blocks, indexes: DataFrame, window: int) -> DataFra
     if not blocks.documents:
         return spark.createDataFrame([], "block int, row int, chain long, before long")
     with (
+        # Snappy would take off-heap buffers of a whole index's size for every file, and free them only late.
+        session_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
         closing(CorpusIndex(spark, blocks.count)) as index,
         temporary_folder(spark, scratch_path(spark, "places")) as folder,
     ):
@@ -217,10 +222,11 @@ def _place_documents(blocks: Blocks, indexes: DataFrame, window: int) -> DataFra
 
 
 def _cut_pieces(window: int, end_id: int, docs: pa.Table, answers: pa.Table, places: pa.Table) -> pa.Table:
-    shard = _ShardWords(docs["text"])
+    shard = after_release(_ShardWords(docs["text"]))
     data, word_bounds = flat_bytes(answers["ids"].take(shard.places))
     text_bounds = word_bounds[shard.offsets] // 4
     ids = np.insert(data.view("<u4"), text_bounds[1:], end_id)
+    del shard, data, word_bounds
     doc_tokens = np.diff(text_bounds) + 1
 
     chain, before = (column.to_numpy() for column in places.columns)
@@ -230,4 +236,5 @@ def _cut_pieces(window: int, end_id: int, docs: pa.Table, answers: pa.Table, pla
     length = np.minimum((before + doc_tokens)[doc], (sequence + 1) * window) - begin
     numbers = (begin - before[doc], length, doc_tokens[doc], (chain[doc] << 32) + sequence, begin % window)
     columns = [docs["doc_id"].take(doc), *numbers, binaries(ids, offsets_of(length)).cast(pa.binary())]
-    return pa.table(columns, names=["doc_id", *_PIECE_NUMBERS, "token_bytes"])
+    pieces = pa.table(columns, names=["doc_id", *_PIECE_NUMBERS, "token_bytes"])
+    return pa.Table.from_batches(pieces.to_batches(max(_TOKENS_PER_BATCH // window, 1)))
