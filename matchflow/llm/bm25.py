@@ -19,9 +19,11 @@ NO_HIT = MOST_NUMBER + 1
 
 # Lists are padded to whole rows of this many postings, which NumPy gathers far faster than single ones.
 _ROW_POSTINGS = 8
-_QUERIES_AT_ONCE = 128
+_IS_FILLED = np.tri(_ROW_POSTINGS + 1, _ROW_POSTINGS, -1, np.float32)
+# Work is done in steps whose arrays fit the processor's cache, and reuse the memory of the step before.
+_ROWS_AT_ONCE, _QUERIES_AT_ONCE = 1 << 13, 256
 # About so many cells of a matrix product take the time of one step through a list of postings.
-_CELLS_PER_POSTING = 100
+_CELLS_PER_POSTING = 170
 _MOST_CELLS_STORED_PER_POSTING = 32
 
 
@@ -140,11 +142,9 @@ class ShardIndex(NamedTuple):
         sizes = np.append(self.list_sizes, 0)[lists] * (np.pad(self.keys, (0, 1))[lists] == queries.terms)
         is_common = sizes * np.bincount(queries.places) * _CELLS_PER_POSTING > height * width
         is_common &= sizes * _MOST_CELLS_STORED_PER_POSTING > width
-        docs, weights, first_rows = self._padded_lists()
-        first_rows, row_counts = first_rows[lists], -(-sizes // _ROW_POSTINGS) * ~is_common
-        common, slots = ranges(first_rows[is_common] * _ROW_POSTINGS, sizes[is_common]), np.cumsum(is_common) - 1
-        matrix = np.zeros((is_common.sum(), width), np.float32)
-        matrix[owners_of(sizes[is_common]), docs.ravel()[common]] = weights.ravel()[common]
+        matrix, slots = self._matrix(lists[is_common]), np.cumsum(is_common) - 1
+        row_counts = _rows_for(sizes) * ~is_common
+        (docs, weights), first_rows = self._padded(lists[row_counts > 0]), offsets_of(row_counts)
 
         for first in range(0, height, _QUERIES_AT_ONCE):
             bounds = queries.offsets[first : first + _QUERIES_AT_ONCE + 1]
@@ -157,16 +157,27 @@ class ShardIndex(NamedTuple):
                 np.add.at(scores, docs.take(own, axis=0).ravel().astype(np.intp), weights.take(own, axis=0).ravel())
                 yield scores
 
-    def _padded_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows of documents and of their BM25 weights, and the row at which each list begins."""
-        counts = self.list_counts.astype(np.float32)
-        gains = np.repeat(self.rarity * (K1 + 1), self.list_sizes)
-        gains *= counts / (counts + self.damping.take(self.list_docs))
-        first_rows = offsets_of(-(-self.list_sizes.astype(np.int64) // _ROW_POSTINGS))
-        docs, weights = (np.zeros((first_rows[-1], _ROW_POSTINGS), kind) for kind in (self.list_docs.dtype, np.float32))
-        places = ranges(first_rows[:-1] * _ROW_POSTINGS, self.list_sizes)
-        docs.ravel()[places], weights.ravel()[places] = self.list_docs, gains
-        return docs, weights, first_rows
+    def _matrix(self, lists: np.ndarray) -> np.ndarray:
+        """For each of these lists, its term's BM25 weight in every document."""
+        (docs, weights), matrix = self._padded(lists), np.zeros((len(lists), len(self.numbers)), np.float32)
+        cuts = offsets_of(_rows_for(self.list_sizes[lists]))[1:-1]
+        for row, own_docs, own_weights in zip(matrix, np.split(docs, cuts), np.split(weights, cuts)):
+            np.add.at(row, own_docs.ravel().astype(np.intp), own_weights.ravel())
+        return matrix
+
+    def _padded(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """These lists in turn, as rows of documents and of their BM25 weights. What pads a row weighs nothing."""
+        bounds, row_counts = offsets_of(self.list_sizes), _rows_for(self.list_sizes[lists])
+        terms = np.repeat(lists, row_counts)
+        starts = bounds[terms] + _ROW_POSTINGS * ranges(0, row_counts)
+        docs, counts = (_rows_from(postings, starts) for postings in (self.list_docs, self.list_counts))
+        weights = _IS_FILLED.take(bounds[terms + 1] - starts, axis=0, mode="clip")
+        for first in range(0, len(terms), _ROWS_AT_ONCE):
+            step = slice(first, first + _ROWS_AT_ONCE)
+            gains = np.repeat(self.rarity[terms[step]] * (K1 + 1), _ROW_POSTINGS).reshape(-1, _ROW_POSTINGS)
+            held = counts[step].astype(np.float32)
+            weights[step] *= gains * (held / (held + self.damping.take(docs[step])))
+        return docs, weights
 
 
 class BestHits:
@@ -179,12 +190,25 @@ class BestHits:
     def add(self, shard: ShardIndex) -> None:
         for best, scores in zip(self.hits, shard.scores(self.queries)):
             # The bits of scores, none of which is negative, sort as the scores do. The worst hit kept is last.
-            bits = scores.view(np.int32)
-            rivals = np.flatnonzero(bits >= -(int(best[-1]) >> 32))
+            bits, bar = scores.view(np.int32), -(int(best[-1]) >> 32)
+            if bar <= 0 and len(bits) > len(best):
+                bar = np.partition(bits, -len(best))[-len(best)]
+            (rivals,) = (bits >= bar).nonzero()
             merged = np.concatenate([best, shard.numbers[rivals] - (bits[rivals].astype(np.int64) << 32)])
             merged.partition(len(best) - 1)
             best[:] = merged[: len(best)]
 
 
+def _rows_for(sizes: np.ndarray) -> np.ndarray:
+    return -(-sizes.astype(np.int64) // _ROW_POSTINGS)
+
+
+def _rows_from(postings: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The row of postings that begins at each start, fetched as a single value."""
+    padded, row = np.pad(postings, (0, _ROW_POSTINGS)), f"V{_ROW_POSTINGS * postings.itemsize}"
+    row_from = np.ndarray(len(postings), row, padded, strides=padded.strides)
+    return row_from[starts].view(postings.dtype).reshape(-1, _ROW_POSTINGS)
+
+
 def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

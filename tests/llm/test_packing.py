@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from matchflow.llm import chains, corpus_index, packing
+from matchflow.llm import bm25, chains, corpus_index, packing
 from matchflow.llm.arrays import count_pairs
 from matchflow.llm.bm25 import MOST_NUMBER, BestHits, CorpusSize, Queries, ShardIndex
 from matchflow.llm.corpus_index import CorpusIndex
@@ -71,6 +71,29 @@ def test_scores_are_bm25_with_the_corpus_s_frequencies():
     assert (np.sort(best.hits) & MOST_NUMBER).tolist() == [[2, 3]]
 
 
+def test_lists_and_matrix_together_give_the_plain_scores_and_best_hits(monkeypatch):
+    monkeypatch.setattr(bm25, "_ROWS_AT_ONCE", 100)
+    rng = np.random.default_rng(12)
+    counts = rng.poisson(8 / np.arange(1, 1501), (700, 1500))
+    counts[5, 900], counts[6] = 300, 0
+    docs, terms = counts.nonzero()
+    held, lengths = np.count_nonzero(counts, axis=0), counts.sum(1)
+    postings, corpus = (docs, terms, counts[docs, terms]), CorpusSize(700, lengths.mean())
+    index = ShardIndex.build(postings, np.arange(1500), held, lengths, lengths, corpus)
+
+    rarity = np.log(1 + (700 - held + 0.5) / (held + 0.5)) * (held > 1)
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())[:, None])
+    expected, queries = (counts[:300] > 0) @ weights.T, Queries.of([np.flatnonzero(row) for row in counts[:300]])
+    np.testing.assert_allclose(list(index.scores(queries)), expected, rtol=1e-5)
+
+    best = BestHits(queries, 10)
+    for others in (np.arange(4, 700), np.r_[:4, 400:700], np.arange(400), np.arange(700)):
+        best.add(index.without(others))
+    found = np.sort(best.hits) & MOST_NUMBER
+    np.testing.assert_allclose(np.take_along_axis(expected, found, 1), -np.sort(-expected)[:, :10], rtol=1e-5)
+    assert found[6].tolist() == [*range(10)]
+
+
 def order_of(spark, texts, window, **options):
     packed = pack_by_retrieval(documents(spark, texts), tokenizer_file(BYTE_BPE_FILE), window, **options)
     return sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
