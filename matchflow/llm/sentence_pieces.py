@@ -1,43 +1,29 @@
 """Encoding a corpus with a SentencePiece model, and decoding it again.
 
-A normalised text falls into *words* wherever two characters meet that are neighbours in no piece, as before
-a space or between a letter and a comma. No segmentation can cross such a place, so each distinct word of the
-corpus goes through the lattice just once, and documents are put together from their words' ids.
+No segmentation can cross the ends of a word (see `piece_words`), so each distinct word of the corpus goes through
+the lattice just once, and documents are put together from their words' ids.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-
-from matchflow.llm.arrays import (
-    binaries,
-    distinct,
-    flat_bytes,
-    inverse_of,
-    offsets_of,
-    slices,
-    sort_hashes,
-    strings,
-    whole,
-)
+
+from matchflow.llm.arrays import binaries, distinct, flat_bytes, inverse_of, offsets_of, sort_hashes, whole
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
 from matchflow.llm.lattice import segment_words
 from matchflow.llm.piece_models import SPACE_MARK, PieceModel
+from matchflow.llm.piece_words import PieceWords
 from matchflow.llm.words import hash_strings, readable
 
 _QUESTION = pa.schema({"word": pa.large_string()})
 _ANSWER = pa.schema({"ids": pa.large_binary()})
-_SPLIT_BYTES = 128 * 1024
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 2 * BLOCK_BYTES) -> DataFrame:
@@ -47,9 +33,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 2 * BLO
     one that is repeated or has a null id.
     """
     blocks = Blocks(docs.select("doc_id", readable("text").alias("text")), block_bytes, compress=True)
-    neighbours = sorted({(ord(a), ord(b)) for piece in model.ids for a, b in pairwise(piece)})
-    shipped = docs.sparkSession.sparkContext.broadcast((model.proto, neighbours))
-    encoder = _BlockEncoder(shipped, model.only_marks_spaces())
+    encoder = _BlockEncoder(PieceWords.of(docs.sparkSession, model))
 
     questions = blocks.ask(encoder.report_words, _QUESTION)
     words = blocks.gather(questions, encoder.lattice_words, "word string")
@@ -75,8 +59,7 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 class _BlockEncoder:
     """What blocks and buckets do on either side of the lattice."""
 
-    model: Broadcast
-    only_marks_spaces: bool
+    words: PieceWords
 
     def report_words(self, docs: pa.Table) -> tuple[np.ndarray, list]:
         vocabulary, _, _ = self._split(docs["text"])
@@ -99,50 +82,16 @@ class _BlockEncoder:
         offsets = bounds[word_offsets] // ids.itemsize
 
         # Without byte pieces, a run of unknown characters is a single unknown id.
-        unknown = np.flatnonzero(ids == self._processor.unk_id())
+        unknown = np.flatnonzero(ids == self.words.processor.unk_id())
         repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
         ids, offsets = np.delete(ids, repeats).astype(np.int32), offsets - np.searchsorted(repeats, offsets)
         return pa.table({"doc_id": docs["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)})
 
     def _split(self, texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The block's distinct words, each word's place among them, and where each text's words begin."""
-        texts = whole(texts)
-        parts = [self._words(texts[run].to_pylist()) for run in slices(texts, _SPLIT_BYTES)]
-        words, counts = zip(*parts)
-        return *distinct(pa.concat_arrays(words)), offsets_of(np.concatenate(counts))
-
-    def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """The words of some texts, and how many each text has."""
-        if self.only_marks_spaces:
-            normalised = [f" {text}".replace(" ", SPACE_MARK) if text else "" for text in texts]
-        else:
-            normalised = [self._processor.normalize(text) for text in texts]
-        bounds, joined = offsets_of(np.array([len(text) for text in normalised])), "".join(normalised)
-        letter_of, are_neighbours = self._alphabet
-        letters = letter_of.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
-
-        is_cut = np.ones(len(letters) + 1, bool)
-        is_cut[1:-1] = ~are_neighbours.take(letters[:-1] * len(are_neighbours) + letters[1:])
-        is_cut[bounds] = True
-        cuts, data = np.flatnonzero(is_cut), np.frombuffer(joined.encode(), np.uint8)
-        first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        return strings(data, first_bytes[cuts]), np.diff(np.searchsorted(cuts, bounds))
-
-    @cached_property
-    def _alphabet(self) -> tuple[np.ndarray, np.ndarray]:
-        """A small number for every code point, and which two numbers are neighbours in some piece."""
-        pairs = np.array(self.model.value[1], np.int64).reshape(-1, 2)
-        code_points = np.unique(pairs)
-        letter_of = np.zeros(0x110000, np.int32)
-        letter_of[code_points] = np.arange(1, len(code_points) + 1)
-        are_neighbours = np.zeros((len(code_points) + 1,) * 2, bool)
-        are_neighbours[letter_of[pairs[:, 0]], letter_of[pairs[:, 1]]] = True
-        return letter_of, are_neighbours
-
-    @cached_property
-    def _processor(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model.value[0])
+        found = self.words.split(texts)
+        return *distinct(found.strings), offsets_of(found.counts)
 
     @cached_property
     def _ids_type(self) -> pa.ListType:
-        return pa.list_(pa.from_numpy_dtype(np.min_scalar_type(self._processor.get_piece_size())))
+        return pa.list_(pa.from_numpy_dtype(np.min_scalar_type(self.words.processor.get_piece_size())))

@@ -11,25 +11,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import count_pairs, distinct, inverse_of, owners_of, sort_hashes, whole
 from matchflow.llm.blocks import BLOCK_BYTES, Blocks
+from matchflow.llm.piece_models import PieceModel
+from matchflow.llm.piece_words import PieceWords
 from matchflow.llm.pre_tokens import PreTokenizer
 from matchflow.llm.words import hash_strings, readable
 
+Splitter = PreTokenizer | PieceWords
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The `doc_id`, `n_bytes` and `n_tokens` of every row's whole `text`.
 
-    `tokenizer_file` is in the format of `tokenizers`, and is read where the job is submitted. The counts equal that
-    library's without added tokens, truncation or padding; a special token spelt out in a text counts as one.
+    `tokenizer_file` is a SentencePiece `.model` or in the format of `tokenizers`, and is read where the job is
+    submitted. The counts equal that library's without added tokens, truncation or padding. So a special token spelt
+    out in a text counts as one for `tokenizers`, and as ordinary text for SentencePiece.
 
     A null or empty text has no bytes and no tokens, and broken UTF-8 is counted as U+FFFD. Repeated rows and null
     ids stay. A very long text makes a block of its own, and needs about 30 times its size in memory.
     """
-    splitter = PreTokenizer.load(docs.sparkSession, tokenizer_file)
+    splitter = _load_splitter(docs.sparkSession, tokenizer_file)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     rows = docs.select("doc_id", n_bytes.alias("n_bytes"), readable("text").alias("text"))
     blocks = Blocks(rows, block_bytes, compress=True)
@@ -40,18 +45,22 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, block_bytes: int = BLOCK_
     return blocks.apply(partial(_sum_pieces, splitter), schema, answers)
 
 
-def _list_pre_tokens(splitter: PreTokenizer, docs: pa.Table) -> tuple[np.ndarray, list]:
+def _load_splitter(spark: SparkSession, path: str) -> Splitter:
+    return PieceWords.of(spark, PieceModel(path)) if path.endswith(".model") else PreTokenizer.load(spark, path)
+
+
+def _list_pre_tokens(splitter: Splitter, docs: pa.Table) -> tuple[np.ndarray, list]:
     vocabulary, _ = distinct(splitter.split(docs["text"]).strings)
     hashes, order = sort_hashes(hash_strings(vocabulary))
     return hashes, [vocabulary.take(order)]
 
 
-def _count_pieces(splitter: PreTokenizer, questions: pa.Table) -> list:
+def _count_pieces(splitter: Splitter, questions: pa.Table) -> list:
     vocabulary, places = distinct(whole(questions["pre_token"]))
     return [splitter.count_pieces(vocabulary)[places]]
 
 
-def _sum_pieces(splitter: PreTokenizer, docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _sum_pieces(splitter: Splitter, docs: pa.Table, answers: pa.Table) -> pa.Table:
     found = splitter.split(docs["text"])
     vocabulary, places = distinct(found.strings)
     _, asked_order = sort_hashes(hash_strings(vocabulary))

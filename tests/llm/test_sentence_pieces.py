@@ -10,6 +10,7 @@ from matchflow.llm.datasets import PIECE_MODEL_FILE, tokenizer_file
 from matchflow.llm.lattice import segment_words
 from matchflow.llm.piece_models import PieceModel
 from matchflow.llm.sentence_pieces import decode_pieces, encode_pieces
+from matchflow.llm.token_counts import count_tokens
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -57,6 +58,8 @@ def test_unigram_ids_equal_the_library_s(spark, tmp_path):
     texts = ["".join(rng.choices("aaabbbccc xy", k=size)) for size in range(80)] + ["abcba" * 200]
     assert not model.is_bpe
     assert_rows(encode_pieces(documents(spark, texts), model), enumerate(model.processor.encode(texts)))
+    counts = count_tokens(documents(spark, texts), str(tmp_path / "unigram.model")).select("doc_id", "n_tokens")
+    assert_rows(counts, enumerate(map(len, model.processor.encode(texts))))
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, model):

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from matchflow.llm.datasets import BYTE_BPE_FILE, tokenizer_file
+from matchflow.llm.datasets import BYTE_BPE_FILE, PIECE_MODEL_FILE, tokenizer_file
 from matchflow.llm.pre_tokens import PreTokenizer
 from matchflow.llm.token_counts import count_tokens
 from tests.builders import frame
@@ -46,6 +47,18 @@ def test_counts_are_those_of_the_library(spark, name):
     assert_rows(count_tokens(frame(spark, "doc_id long, text string", rows), tokenizer_file(name), 10_000), expected)
 
 
+def test_counts_are_those_of_sentencepiece(spark):
+    rng, path = random.Random(32), tokenizer_file(PIECE_MODEL_FILE)
+    texts = [*ODD_TEXTS, "<s> a </s><unk>", "  ▁two  spaces ", "𝔘𝔫😀", "e" * 10_000, " ".join(prose(rng, 20_000))]
+    texts += ["".join(rng.choices(AWKWARD_PARTS, k=40)) for _ in range(100)]
+    rows, encode = [*enumerate(texts), (3, texts[3]), (None, "no id")], SentencePieceProcessor(model_file=path).encode
+    expected = [(n, len((text or "").encode()), len(encode(text or ""))) for n, text in rows]
+    docs = frame(spark, "doc_id long, text string", rows)
+    assert_rows(count_tokens(docs, path, 10_000), expected)
+    assert_rows(count_tokens(documents(spark, [None, ""]), path), [(0, 0, 0), (1, 0, 0)])
+    assert count_tokens(docs.limit(0), path).isEmpty()
+
+
 def test_each_distinct_pre_token_is_encoded_once(spark, monkeypatch):
     encoded, count_pieces = spark.sparkContext.accumulator(0), PreTokenizer.count_pieces
 
