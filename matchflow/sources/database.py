@@ -113,19 +113,24 @@ class DatabaseTable:
         so neither a hot key, a retried task nor another writer can unbalance them or lose or double a row. With one
         connection no side table is needed, which suits a login that may only read.
         """
+        return self.query_together(spark, sql)[0]
+
+    def query_together(self, spark: SparkSession, *queries: str) -> list[DataFrame]:
+        """`query` for several queries, which all see the same state of the database.
+
+        That takes side tables. With one connection there are none, and each query sees the state of its own moment.
+        """
         if self.connections == 1:
-            return checkpoint(self._scan(spark, f"({sql}) selected"))
-        number = identifier(_SNAPSHOT_ROW)
-        numbered = f"SELECT ROW_NUMBER() OVER () AS {number}, selected.* FROM ({sql}) selected"
-        with self._side_table_name(spark, "snapshot") as snapshot:
-            self.transact(spark, f"CREATE TABLE {snapshot} AS {numbered} WITH NO DATA")
-            # Derby has no versions of rows, and shows a statement one state only by keeping writers out.
-            self.transact(spark, f"INSERT INTO {snapshot} {numbered}", serializable=self._is_derby)
-            self._index(spark, snapshot, _SNAPSHOT_ROW)
-            row_count = self._count(spark, snapshot)
-            share = max(-(-row_count // self.connections), _LEAST_ROWS_PER_CONNECTION)
-            cuts = list(range(share + 1, row_count + 1, share))
-            return checkpoint(self._scan_ranges(spark, snapshot, number, cuts).drop(_SNAPSHOT_ROW))
+            return [checkpoint(self._scan(spark, f"({sql}) selected")) for sql in queries]
+        numbered = f"SELECT ROW_NUMBER() OVER () AS {identifier(_SNAPSHOT_ROW)}, selected.* FROM"
+        with ExitStack() as side_tables:
+            names = [side_tables.enter_context(self._side_table_name(spark, "snapshot")) for _ in queries]
+            snapshots = [(name, f"{numbered} ({sql}) selected") for name, sql in zip(names, queries)]
+            self.transact(spark, *(f"CREATE TABLE {name} AS {sql} WITH NO DATA" for name, sql in snapshots))
+            # Derby has no versions of rows, and shows even one statement one state only by keeping writers out.
+            serializable = self._is_derby or len(queries) > 1
+            self.transact(spark, *(f"INSERT INTO {name} {sql}" for name, sql in snapshots), serializable=serializable)
+            return [self._read_snapshot(spark, name) for name in names]
 
     @contextmanager
     def side_table(self, rows: DataFrame) -> Iterator[SideTable]:
@@ -185,6 +190,13 @@ class DatabaseTable:
             if self._has_table(spark, name):
                 self.transact(spark, f"DROP TABLE {name}")
 
+    def _read_snapshot(self, spark: SparkSession, snapshot: str) -> DataFrame:
+        self._index(spark, snapshot, _SNAPSHOT_ROW)
+        row_count = self._count(spark, snapshot)
+        share = max(-(-row_count // self.connections), _LEAST_ROWS_PER_CONNECTION)
+        cuts = list(range(share + 1, row_count + 1, share))
+        return checkpoint(self._scan_ranges(spark, snapshot, identifier(_SNAPSHOT_ROW), cuts).drop(_SNAPSHOT_ROW))
+
     def _send(self, rows: DataFrame, side_table: str) -> int:
         sent = Observation()
         counted = rows.repartition(self.connections).observe(sent, *named(rows="count(*)"))
