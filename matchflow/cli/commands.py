@@ -23,8 +23,9 @@ from matchflow.streaming.runner import BatchMerge, run_stream
 
 COMMANDS: list[Command] = []
 
-_LANDED = ("--match-files", "--score-files", "--landed-as", "--run-time", "--strict")
+_LANDED = ("--match-files", "--score-files", "--landed-as", "--run-time", "--strict", "--salvage")
 _FEEDS = ("--warehouse", *_LANDED)
+_PLAYERS = ("--player-files", "--landed-as", "--strict", "--salvage")
 _DAYS = ("--first-day", "--last-day")
 _DATABASE = ("--connections", "--bronze-schema")
 _PACE = ("--every", "--files-per-batch")
@@ -59,13 +60,13 @@ def ingest_days(job: Invocation) -> None:
     ingest.ingest(job.warehouse, job.read("match_files"), job.read("score_files"), settings, job.window(settings))
 
 
-@command("load-players", "--warehouse", "--player-files", "--landed-as", "--strict")
+@command("load-players", "--warehouse", *_PLAYERS)
 def load_players(job: Invocation) -> None:
     """Load landed player files into a flat table."""
     ingest.load_players(job.warehouse, job.read("player_files"), job.settings())
 
 
-@command("validate", *_FEEDS, "--player-files")
+@command("validate", *(option for option in _FEEDS if option != "--salvage"), "--player-files")
 def validate(job: Invocation) -> None:
     """Check the landed files of all three feeds, and count the verdicts."""
     files = {feed: job.read(f"{feed.name}_files") for feed in ALL_FEEDS}
@@ -219,7 +220,7 @@ def ingest_into_database(job: Invocation) -> None:
     database.ingest_database(layers, job.read("match_files"), job.read("score_files"), settings, window)
 
 
-@command("load-players-database", *_DATABASE, "--players-table", "--player-files", "--landed-as", "--strict")
+@command("load-players-database", *_DATABASE, "--players-table", *_PLAYERS)
 def load_players_into_database(job: Invocation) -> None:
     """Load landed player files straight into a flat table of the database."""
     table = job.database_table(job.options.bronze_schema, job.options.players_table)

@@ -5,15 +5,16 @@ from __future__ import annotations
 import argparse
 import os
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.plans.database import DatabaseLayers
 from matchflow.settings import BEST_OF_THREE, DateWindow, RunSettings
-from matchflow.sources import datasets, landing, lines
+from matchflow.sources import datasets, dumps, landing, lines
 from matchflow.sources.database import DatabaseTable
+from matchflow.sources.feeds import ALL_FEEDS
 from matchflow.sources.warehouse import Warehouse
 
 DATABASE_VARIABLES = {"url": "MATCHFLOW_DB_URL", "user": "MATCHFLOW_DB_USER", "password": "MATCHFLOW_DB_PASSWORD"}
@@ -25,13 +26,15 @@ _OPTIONS = {
         for name in datasets.DATASET_SCHEMAS
     },
     "--landed-as": {
-        "choices": ("json", "bare-json", "json-lines", "bare-json-lines", "parquet"),
+        "choices": ("json", "bare-json", "json-lines", "bare-json-lines", "json-dump", "parquet"),
         "default": "json",
-        "help": "one body per file (default) or per line, `bare` if without an envelope; or a Parquet table of bodies",
+        "help": "one body per file (default) or per line, `bare` if without an envelope; envelopes too large for one "
+        "task (`json-dump`); or a Parquet table of bodies",
     },
     "--run-time": {"type": datetime.fromisoformat, "help": "stamped on the stored rows; default: now"},
     "--append": {"action": "store_true", "help": "add to the tables instead of replacing them"},
     "--strict": {"action": "store_true", "help": "fail on faulty input instead of quarantining it"},
+    "--salvage": {"action": "store_true", "help": "load the whole documents of a cut-off file or line"},
     "--sets-to-win": {"type": int, "default": BEST_OF_THREE, "help": "sets that win a match; default: 2"},
     "--first-day": {"type": date.fromisoformat, "help": "first match day to load; default: yesterday"},
     "--last-day": {"type": date.fromisoformat, "help": "last match day to load; default: yesterday"},
@@ -67,7 +70,7 @@ class Invocation:
 
     def settings(self) -> RunSettings:
         """The run settings. Without `--run-time`, each call reads the clock."""
-        given = {name: getattr(self.options, name, None) for name in ("run_time", "append", "strict", "sets_to_win")}
+        given = {setting.name: getattr(self.options, setting.name, None) for setting in fields(RunSettings)}
         return RunSettings(**{name: value for name, value in given.items() if value is not None})
 
     def window(self, settings: RunSettings) -> DateWindow:
@@ -75,6 +78,9 @@ class Invocation:
 
     def read(self, dataset: str) -> DataFrame:
         path = getattr(self.options, dataset)
+        if self._is_dump(dataset):
+            (feed,) = (feed for feed in ALL_FEEDS if dataset == f"{feed.name}_files")
+            return dumps.read_json_dumps(self.spark, path, feed)
         if self._is_json(dataset):
             read = lines.read_json_lines if self._is_by_line else landing.read_json_folder
             return self._with_envelopes(read(self.spark, path))
@@ -82,6 +88,8 @@ class Invocation:
 
     def stream(self, dataset: str) -> DataFrame:
         path, files_per_batch = getattr(self.options, dataset), self.options.files_per_batch
+        if self._is_dump(dataset):
+            raise SettingsError("A dump is read in two passes and cannot be streamed; load it with ingest")
         if self._is_json(dataset):
             stream = lines.stream_json_lines if self._is_by_line else landing.stream_json_folder
             return self._with_envelopes(stream(self.spark, path, files_per_batch))
@@ -108,6 +116,9 @@ class Invocation:
     def _is_json(self, dataset: str) -> bool:
         return dataset.endswith("_files") and self.options.landed_as != "parquet"
 
+    def _is_dump(self, dataset: str) -> bool:
+        return self._is_json(dataset) and self.options.landed_as == "json-dump"
+
     def _with_envelopes(self, files: DataFrame) -> DataFrame:
         return landing.wrap_bare_documents(files) if self.options.landed_as.startswith("bare") else files
 

@@ -26,7 +26,7 @@ from matchflow.session import run_together
 from matchflow.settings import FIXED_RUN, DateWindow, RunSettings
 from matchflow.sources.database import DatabaseTable, write_together
 from matchflow.sources.datasets import read_bronze, read_dataset, read_datasets
-from matchflow.sources.feeds import ALL_FEEDS, MATCH_FEED, SCORE_FEED
+from matchflow.sources.feeds import ALL_FEEDS, MATCH_FEED, SCORE_FEED, Feed
 from matchflow.sources.players import FULL_PROFILE_FIELDS, player_profiles
 from matchflow.sources.reports import read_report
 from matchflow.sources.warehouse import Warehouse
@@ -104,6 +104,19 @@ def scan_score_feed(spark: SparkSession, data_dir: str, settings: RunSettings =
     return bronze.unnest_sets(ingest.store_documents(Warehouse.scratch(spark), files, SCORE_FEED, settings))
 
 
+def salvaged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode both feeds, salvaging cut-off files; each document that was saved, with the length of its file's rest."""
+    warehouse, settings = Warehouse.scratch(spark), replace(FIXED_RUN, salvage=True)
+
+    def salvage(feed: Feed) -> DataFrame:
+        stored = ingest.store_documents(warehouse, read_dataset(spark, data_dir, f"{feed.name}_files"), feed, settings)
+        rests = warehouse.quarantine(f"{feed.name}_feed").read().where("reason = 'invalid_json' AND position > 0")
+        rests = rests.select("feed", *named(file_id="bigint(source_id)", rest_chars="bigint(length(content))"))
+        return lookup_join(stored, rests, ["file_id"]).select("feed", "file_id", "position", "id", "rest_chars")
+
+    return bronze.stack_batches(*run_together(spark, partial(salvage, MATCH_FEED), partial(salvage, SCORE_FEED)))
+
+
 def union_point_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored points and the points of all delivered score documents, stacked by column name."""
     stored, documents = read_datasets(spark, data_dir, "bronze_points", "score_docs")

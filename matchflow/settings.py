@@ -38,12 +38,14 @@ class RunSettings:
         append: Add to the bronze and silver tables instead of replacing them.
         strict: Fail on a faulty feed instead of quarantining the faults.
         sets_to_win: Sets that win a match.
+        salvage: Load the whole documents of a cut-off envelope, and quarantine only the rest of it.
     """
 
     run_time: datetime = field(default_factory=datetime.now)
     append: bool = False
     strict: bool = False
     sets_to_win: int = BEST_OF_THREE
+    salvage: bool = False
 
     def __post_init__(self) -> None:
         if self.sets_to_win < 1:

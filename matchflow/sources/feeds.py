@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from matchflow import schemas
 from matchflow.functions.columns import named
 from matchflow.session import scratch_path
+from matchflow.sources import mending
 from matchflow.sources.files import spread
 from matchflow.sources.lines import mark_lines, number_lines, source_name
 
@@ -42,36 +43,42 @@ PLAYER_FEED = Feed("player", ("data",), "VARIANT")
 ALL_FEEDS = (MATCH_FEED, SCORE_FEED, PLAYER_FEED)
 
 
-def open_files(files: DataFrame, feed: Feed) -> DataFrame:
+def open_files(files: DataFrame, feed: Feed, salvage: bool = False) -> DataFrame:
     """One row per file or line: `file_id`, `body`, `verdict`, the `documents`, and else the `rejected_body`.
 
     The verdict is `invalid_json`, `missing_key`, `empty` or `ok`. Spark's parser stops after the first
     JSON value, so each body is parsed as the head of a list that ends in a mark: the mark comes second
     only if the body is exactly one value. A flawless file is parsed once. Any other is taken apart
     document by document, so that a field of the wrong type costs that field and nothing else.
+
+    A body that is no JSON `is_mended` where that leaves only sound documents and the damaged text: always if it is
+    several bare documents, and with `salvage` also if it is an envelope that was cut off.
     """
-    listed_body = f"concat('[', body, ',{_END_MARK}]')"
+    listed_body = _listed("body")
     envelope = f"STRUCT<{_array_fields(feed, feed.document_type)}, end_of_landed_body BOOLEAN>"
     in_one_pass = _from_json(f"""concat('{{"items":', {listed_body}, '}}')""", f"items ARRAY<{envelope}>, _flaw STRING")
     is_flawless = "parsed._flaw IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).end_of_landed_body"
-    is_one_value = f"slice({_from_json(listed_body, 'ARRAY<STRING>')}, 2, 2) = array('{_END_MARK}')"
     verdict = """CASE WHEN NOT is_json THEN 'invalid_json' WHEN documents IS NULL THEN 'missing_key'
                       WHEN size(documents) = 0 THEN 'empty' ELSE 'ok' END"""
     documents = f"""CASE WHEN is_flawless THEN {_first_array(feed, "get(parsed.items, 0)")}
                          WHEN is_json THEN {_documents_one_by_one(feed)} END"""
-    texts = [name for name in ("body", "raw_body") if name in files.columns]
+    texts = [name for name in ("body", "raw_body", "raw_document") if name in files.columns]
     rejected_body = f"if(documents IS NULL, {texts[-1]}, NULL)"
-    return (
+    judged = (
         spread(mark_lines(files.select("file_id", *texts)), "file_id")
         .select("*", *named(parsed=in_one_pass))
         .select("*", *named(is_flawless=f"({is_flawless}) IS TRUE"))
-        .select("*", *named(is_json=f"is_flawless OR ({is_one_value}) IS TRUE"))
-        .select("file_id", *texts, "is_json", *named(documents=documents))
-        .select("file_id", "body", *named(verdict=verdict), "documents", *named(rejected_body=rejected_body))
+        .select("*", *named(is_json=f"is_flawless OR {_is_one_value('body')}"))
+    )
+    return (
+        _mend(judged, feed, salvage)
+        .select("file_id", *texts, "is_json", "is_mended", *named(documents=documents))
+        .select("*", *named(verdict=verdict, rejected_body=rejected_body))
+        .select("file_id", "body", "verdict", "documents", "rejected_body", "is_mended")
     )
 
 
-def decode(files: DataFrame, feed: Feed) -> DataFrame:
+def decode(files: DataFrame, feed: Feed, salvage: bool = False) -> DataFrame:
     """One row per document and per file without documents: `file_id`, `position`, `document`, `reason`, `content`.
 
     `position` counts from 1. `reason` says why a file or document is rejected, and `content` keeps it.
@@ -82,14 +89,16 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
     else:
         flaw, is_unusable = "missing_id", "document.id IS NULL"
     reason = f"""CASE WHEN verdict = 'empty' THEN NULL WHEN verdict <> 'ok' THEN verdict
+                      WHEN is_mended AND {is_unusable} AND NOT {_is_one_value("coalesce(item.`1`, 'null')")}
+                      THEN 'invalid_json'
                       WHEN {is_unusable} THEN '{flaw}' END"""
     # Decoding drops the very value that is at fault, so a file with a reject is read once more, as text.
     texts = f"if(exists(documents, document -> {is_unusable}), {_document_texts(feed)}, NULL)"
     items = f"arrays_zip(documents, coalesce({texts}, array()))"
     return (
-        open_files(files, feed)
-        .selectExpr("file_id", "verdict", f"{items} AS items", "rejected_body")
-        .selectExpr("file_id", "verdict", "rejected_body", "posexplode_outer(items) AS (place, item)")
+        open_files(files, feed, salvage)
+        .selectExpr("file_id", "verdict", "is_mended", f"{items} AS items", "rejected_body")
+        .selectExpr("file_id", "verdict", "is_mended", "rejected_body", "posexplode_outer(items) AS (place, item)")
         .select("*", *named(position="place + 1", document="item.documents"))
         .select("*", *named(reason=reason))
         .select(
@@ -138,6 +147,29 @@ def refuse_faults(faults: DataFrame) -> None:
     )
 
 
+def _mend(files: DataFrame, feed: Feed, salvage: bool) -> DataFrame:
+    if "raw_body" in files.columns:
+        mended = mending.wrapped_line_by_line("raw_body", _is_one_value)
+    elif salvage and "raw_document" not in files.columns:
+        mended = mending.closed_after_last_document("body", feed.array_keys)
+    else:
+        return files.select("*", *named(is_mended="false"))
+    others = [name for name in files.columns if name not in ("body", "is_json")]
+    return (
+        files.select("*", *named(mended=f"if(is_json, NULL, {mended})"))
+        .select("*", *named(is_mended=_is_one_value("mended")))
+        .select(*others, "is_mended", *named(body="if(is_mended, mended, body)", is_json="is_json OR is_mended"))
+    )
+
+
+def _listed(text: str) -> str:
+    return f"concat('[', {text}, ',{_END_MARK}]')"
+
+
+def _is_one_value(text: str) -> str:
+    return f"(slice({_from_json(_listed(text), 'ARRAY<STRING>')}, 2, 2) <=> array('{_END_MARK}'))"
+
+
 def _from_json(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', map({_STRICT_JSON}))"
 

@@ -19,6 +19,9 @@ from matchflow.functions.columns import named, quoted
 from matchflow.operators.joins import lookup_join
 from matchflow.sources.files import file_stream
 
+# The path comes as a URI, whose escapes would upset the order of names.
+SCANNED_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 # A lone return is white space in JSON, and must not end a line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = ["file", "split_start"]
@@ -73,14 +76,13 @@ def source_name(numbered: DataFrame) -> str:
 
 
 def _as_landed(lines: DataFrame) -> DataFrame:
-    # The path comes as a URI, whose escapes would upset the order of names.
-    file = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    split = f"{SCANNED_FILE} AS file, _metadata.file_block_start AS split_start"
     is_blank = r"body RLIKE r'\A[ \t\r]*+\z'"
     # Spark skips a byte order mark only at the start of a file, and files that were joined have them further on.
     unmarked = r"if(startswith(value, '\uFEFF'), substring(value, 2), value)"
     return lines.select("_metadata", *named(body=unmarked)).select(
         *named(
-            file_id=f"struct({file} AS file, _metadata.file_block_start AS split_start, {is_blank} AS is_blank)",
+            file_id=f"struct({split}, {is_blank} AS is_blank)",
             landed_at="CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
         ),
         "body",

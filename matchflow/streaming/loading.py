@@ -77,8 +77,8 @@ def load_files(warehouse: Warehouse, files: DataFrame, batch_id: int, settings:
     with staging_area(spark) as stage:
         decoded_matches, decoded_scores = run_together(
             spark,
-            lambda: stage(feeds.decode(files.where("NOT is_score"), MATCH_FEED)),
-            lambda: stage(feeds.decode(files.where("is_score"), SCORE_FEED)),
+            lambda: stage(feeds.decode(files.where("NOT is_score"), MATCH_FEED, settings.salvage)),
+            lambda: stage(feeds.decode(files.where("is_score"), SCORE_FEED, settings.salvage)),
         )
         rejects = feeds.rejects_of(decoded_matches, MATCH_FEED).union(feeds.rejects_of(decoded_scores, SCORE_FEED))
         if settings.strict:

@@ -124,6 +124,17 @@ def test_a_cut_off_line_of_an_archive_is_quarantined_alone(run, warehouse, tmp_p
     assert reject.source_id.endswith("/match/001.json:2") and reject.content == '{"id": 2, "na'
 
 
+@pytest.mark.parametrize("option", ["--salvage", "--landed-as=json-dump"])
+def test_the_whole_documents_of_a_cut_off_envelope_are_loaded(run, warehouse, tmp_path, option):
+    (tmp_path / "match" / "001.json").write_text('{"matches": [{"id": 1},{"id": 3},{"id": 2, "na')
+    scores = [{"id": 3, "sets": one_game(point)} for point in ("40:0", "0:15")]
+    (tmp_path / "score" / "001.json").write_text(json.dumps({"data": scores}, indent=2))
+    assert run("ingest", option) == SUCCEEDED
+    assert_rows(warehouse.bronze_matches.read().select("id"), [(1,), (3,)])
+    assert_rows(warehouse.bronze_points.read().select("match_id", "point_score_start"), [(3, "0:15")])
+    assert_rows(warehouse.quarantine("ingest").read().select("reason", "content"), [("invalid_json", '{"id": 2, "na')])
+
+
 def test_days_are_extracted_and_silver_is_audited(spark, run, warehouse, tmp_path):
     assert run("full-refresh") == run("extract-days", f"--output={tmp_path}/yesterday") == SUCCEEDED
     assert spark.read.parquet(f"{tmp_path}/yesterday").count() == 2
