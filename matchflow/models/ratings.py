@@ -14,8 +14,8 @@ from matchflow.layers.bronze import current_documents
 from matchflow.layers.results import dated_results, decided_matches, winners_and_losers
 from matchflow.operators.checkpoints import checkpoint, checkpoint_step
 from matchflow.operators.graphs import connected_components, describe_groups, number_nodes
-from matchflow.operators.joins import LookupJoin, lookup_join, size_in_bytes
-from matchflow.operators.solvers import STATE_ROW_BYTES, maximise, propagate
+from matchflow.operators.joins import LookupJoin, lookup_join, never_broadcast, size_in_bytes
+from matchflow.operators.solvers import maximise, propagate
 from matchflow.sources.files import staging_area
 
 ELO_START = 1500.0
@@ -24,6 +24,7 @@ ELO_STEP = 64
 FOLLOW_CHANCE = 0.85
 
 _SEATS = "stack(4, winners.first, 1, winners.second, 1, losers.first, -1, losers.second, -1) AS (player, sign)"
+_STRENGTH_ROW_BYTES = 24
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
@@ -79,16 +80,16 @@ def pair_strengths(matches: DataFrame, tolerance: float = 0.008) -> DataFrame:
     )
     pairs, meetings = number_nodes(meetings, matches="sum(matches)", wins="sum(wins)")
     meetings = checkpoint(meetings)
-    join = LookupJoin.choose(meetings.select("node"), pairs.count() * STATE_ROW_BYTES)
+    join = LookupJoin.for_loop(meetings.select("node"), pairs.count() * _STRENGTH_ROW_BYTES)
     with join.pinned(meetings, "other", "node") as meetings_with:
 
         def evaluate(state: DataFrame) -> DataFrame:
             strengths = state.select("node", "x")
             rated = join(meetings_with(strengths.toDF("other", "other_x")), strengths, ["node"])
-            return join(_log_posterior(rated), state, ["node"])
+            return _log_posterior(rated).join(never_broadcast(state), "node")
 
         best = maximise(pairs, evaluate, tolerance=tolerance)
-    return pairs.join(best, "node").selectExpr(
+    return pairs.join(never_broadcast(best), "node").selectExpr(
         "name.first AS first_player", "name.second AS second_player", "matches", "wins", "exp(x) AS strength"
     )
 

@@ -17,9 +17,6 @@ _REMEMBERED_STEPS = 3
 # Sums of many doubles differ by about this share from one order of addition to the next.
 _ROUNDING_NOISE = 1e-12
 
-# The most memory that one node takes in the rows that `maximise` hands to its function.
-STATE_ROW_BYTES = 8 * (12 + 2 * _REMEMBERED_STEPS)
-
 
 class NotConverged(RuntimeError):
     """A solver used up its steps. It fails rather than return values that are less exact than promised."""
