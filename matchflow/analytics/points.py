@@ -127,7 +127,7 @@ def key_point_rates(matches: DataFrame, points: DataFrame) -> DataFrame:
 def key_point_percentages(points: DataFrame) -> DataFrame:
     """One row: the percentage of bronze rows that refining would give each flag.
 
-    A check before a full run, at the cost of one scan with no join and no write. The figures are exact,
+    A check before a full run, at the cost of one scan and a stored row per set. The figures are exact,
     as a sample of rows would lose the set scores and a sample of matches can miss the largest.
     """
     flags = ("deuce", "tiebreak", "game_point", "set_point", "match_point")

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from matchflow.functions import scores
 from matchflow.functions.columns import listed, named, totals
 from matchflow.functions.scores import TEAMS
+from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import join_own_aggregate
 from matchflow.schemas import SET_KEY
+from matchflow.session import small_tasks
 from matchflow.settings import BEST_OF_THREE
 
 FLAGS = ("tiebreak", "deuce", "game_point", "set_point", "match_point")
@@ -86,18 +88,22 @@ def decide_sets(
     times weighs no more than any other. Every match starts at 0-0, and a set without a number is
     neither before nor after any other.
 
+    A task sorts its rows to reduce them, so the sets are computed during the call, in `small_tasks`.
+
     Args:
         match_key: The columns that tell one match from another.
         tie_break: Decides between rows at the set's last position; the greatest wins.
     """
     last = f"max(struct(game_number, point_number, {listed(tie_break)}, game_score_start, point_score_start))"
     earlier = f"PARTITION BY {listed(match_key)} ORDER BY set_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
+    sets = (
         points.groupBy(*match_key, "set_number")
         .agg(*named(last=last, **aggregates))
         .select("*", *named(winner=scores.set_winner("last.game_score_start", "last.point_score_start")))
         .select("*", *named(**sets_won("if(set_number IS NULL, 0, winner)", earlier)))
     )
+    with small_tasks(points.sparkSession):
+        return checkpoint(sets)
 
 
 def score_points(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
