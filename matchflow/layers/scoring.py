@@ -108,7 +108,12 @@ def decide_sets(
 
 def score_points(points: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
     """Every bronze point row, repeats included, with all the columns that this module describes."""
-    set_scores = decide_sets(points, _rows="count(*)").select(*SET_KEY, "sets_1", "sets_2", "_rows")
+    return score_in_sets(points, decide_sets(points, _rows="count(*)"), sets_to_win)
+
+
+def score_in_sets(points: DataFrame, sets: DataFrame, sets_to_win: int = BEST_OF_THREE) -> DataFrame:
+    """`score_points`, given each set's `sets_1`, `sets_2` and number of `_rows`."""
+    set_scores = sets.select(*SET_KEY, "sets_1", "sets_2", "_rows")
     with_sets = join_own_aggregate(points, set_scores, SET_KEY, "left").fillna(0, ["sets_1", "sets_2"])
     scored = read_scores(with_sets)
     # Spark would push a filter on a flag below the parsing, and parse again for every use of a parsed

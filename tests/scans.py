@@ -1,4 +1,4 @@
-"""Finding out which files Spark's scans really read."""
+"""Finding out which files Spark's scans really read, and how many rows it shuffles."""
 
 from __future__ import annotations
 
@@ -37,6 +37,22 @@ def scanned(result: DataFrame, path_part: str) -> Scanned:
     return Scanned(*(sum(own.apply(name).value() for own in metrics) for name in ("numFiles", "numOutputRows")))
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute the result, and add up the rows of its shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    fresh = result.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def only_readable(warehouse: Warehouse, *labels: str) -> Iterator[None]:
     """Within the block, the files of partitions with other labels are overwritten, so a job that opens one fails.

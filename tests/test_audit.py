@@ -2,11 +2,12 @@
 
 from matchflow import schemas
 from matchflow.layers.silver import refine_points
-from matchflow.quality.audit import DIFFERENCES_TABLE, audit_silver_points
+from matchflow.quality.audit import DIFFERENCES_TABLE, audit_silver_points, findings_by_match
 from matchflow.settings import FIXED_RUN, RunSettings
 from matchflow.sources.datasets import read_dataset, read_stored
 from tests.builders import LOADED, frame, point_row
 from tests.compare import assert_rows
+from tests.scans import shuffled_rows
 
 
 def test_each_kind_of_fault_is_counted_and_listed(spark, warehouse):
@@ -36,3 +37,12 @@ def test_a_sound_table_with_other_number_types_agrees_in_every_row(spark, wareho
     assert_rows(findings, bronze.groupBy("match_id").count().selectExpr("*", "0 AS a", "0 AS b", "0 AS c", "0 AS d"))
     assert warehouse.table(DIFFERENCES_TABLE).read().isEmpty()
     assert audit_silver_points(warehouse, inherited.limit(0), bronze.limit(0), FIXED_RUN).isEmpty()
+
+
+def test_findings_shuffle_only_the_match_points_and_a_row_per_match(spark):
+    copies = spark.range(0, 1000, 1, 2).selectExpr(
+        *("id DIV 500 AS match_id", "1 AS set_number", "1 AS game_number", "id AS point_number"),
+        *("id % 500 = 0 AS is_match_point", "2L AS inherited_copies", "if(id = 0, 0L, 1L) AS expected_copies"),
+    )
+    assert_rows(findings_by_match(copies), [(0, 499, 0, 499, 2, 2), (1, 500, 0, 500, 0, 0)])
+    assert shuffled_rows(findings_by_match(copies)) <= 8
