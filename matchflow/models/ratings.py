@@ -137,7 +137,8 @@ def player_prestige(matches: DataFrame, tolerance: float = 0.0009) -> DataFrame:
         tolerance=tolerance,
     )
     total = visits.selectExpr("coalesce(sum(visits), 1)").first()[0]
-    return players.join(visits, "node").selectExpr("name AS player", f"visits / {total}D AS prestige", "players_beaten")
+    visited = players.join(never_broadcast(visits), "node")
+    return visited.selectExpr("name AS player", f"visits / {total}D AS prestige", "players_beaten")
 
 
 def player_circuits(match_docs: DataFrame) -> DataFrame:

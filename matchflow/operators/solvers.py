@@ -41,7 +41,7 @@ def propagate(
         **{name: f"{offset}D + sum(weight * {name})" for name in columns},
         **{f"{name}_before": f"max(if(node = other, {name}, NULL))" for name in columns},
     )
-    with LookupJoin.choose(links.select("other"), figures["size"]).pinned(links, "other", "node") as links_with:
+    with LookupJoin.for_loop(links.select("other"), figures["size"]).pinned(links, "other", "node") as links_with:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             for _ in range(_STEPS_PER_CHECKPOINT):
                 values = links_with(values.selectExpr("node AS other", *columns)).groupBy("node").agg(*update)

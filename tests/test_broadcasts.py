@@ -35,3 +35,7 @@ def broadcasts_of(spark, monkeypatch):
 
 def test_pair_strengths_broadcast_only_the_numbering_of_the_pairs(matches, broadcasts_of):
     assert broadcasts_of(lambda: ratings.pair_strengths(matches)) == 2
+
+
+def test_prestige_broadcasts_only_to_prepare_its_links(matches, broadcasts_of):
+    assert broadcasts_of(lambda: ratings.player_prestige(matches)) == 3
