@@ -5,7 +5,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from matchflow.analytics.points import key_point_percentages
+from matchflow.plans import maintenance
 from matchflow.session import session_setting
+from matchflow.sources.tables import Table
 from tests.builders import frame, point_row
 from tests.compare import assert_rows
 
@@ -51,3 +53,16 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         earlier.__exit__(None, None, None)
         assert spark.conf.get(SPLIT_SETTING) == "1000"
     assert spark.conf.get(SPLIT_SETTING) == before
+
+
+def test_repeats_are_sought_a_few_files_at_a_time(narrow_warehouse, stored, monkeypatch):
+    seen, read = Observation(), Table.read
+    monkeypatch.setattr(Table, "read", lambda table: counting_tasks(read(table), seen))
+    assert maintenance.compact_points(narrow_warehouse).isEmpty()
+    assert seen.get["tasks"] == FILES // 2
+
+
+def test_a_mass_of_copies_is_stored_in_several_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(0, 2_000_001, 1, 1).selectExpr("0 AS id"))
+    assert len(table.read().inputFiles()) == 3 and table.read().count() == 2_000_001
