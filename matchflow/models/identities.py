@@ -16,9 +16,9 @@ from matchflow.functions.columns import named
 from matchflow.functions.names import folded_name
 from matchflow.layers.bronze import current_documents, current_matches, stack_batches
 from matchflow.layers.results import appearances
-from matchflow.operators.checkpoints import checkpoint, checkpoint_step
+from matchflow.operators.checkpoints import checkpoint, checkpoint_step, checkpoint_with
 from matchflow.operators.graphs import connected_components, find_roots
-from matchflow.operators.joins import lookup_join, never_broadcast
+from matchflow.operators.joins import LookupJoin, lookup_join, never_broadcast, size_in_bytes
 from matchflow.operators.spelling import one_edit_apart
 from matchflow.schemas import NAME_COLUMNS
 from matchflow.session import run_together
@@ -215,8 +215,12 @@ def _choose_namesakes(clues: DataFrame) -> DataFrame:
     while True:
         votes = _vote(asked, taught)
         # A seat whose clues have since become ambiguous keeps its last choice.
-        chosen, _ = checkpoint_step(votes if chosen is None else votes.union(chosen.join(votes, list(_SEAT), "anti")))
-        learned = asked.where("kind IN ('partner', 'met')").join(chosen.toDF(*_SEAT, "player_id"), list(_SEAT))
+        if chosen is not None:
+            both = votes.join(chosen.toDF(*_SEAT, "before"), list(_SEAT), "full")
+            votes = both.select(*_SEAT, *named(chosen="coalesce(chosen, before)"))
+        chosen, _ = checkpoint_step(votes)
+        bearers = never_broadcast(chosen.toDF(*_SEAT, "player_id"))
+        learned = asked.where("kind IN ('partner', 'met')").join(bearers, list(_SEAT))
         known_before = figures["lessons"]
         taught, figures = checkpoint_step(taught.union(learned.select(*lesson)).distinct(), lessons="count(*)")
         if figures["lessons"] == known_before:
@@ -230,10 +234,12 @@ def _vote(asked: DataFrame, taught: DataFrame) -> DataFrame:
         taught.groupBy(*clue)
         .agg(*named(candidate="min(player_id)", last_candidate="max(player_id)"))
         .where("candidate = last_candidate")
+        .drop("last_candidate")
     )
+    telling, figures = checkpoint_with(telling, size=size_in_bytes(telling))
     weight = f"CASE kind {' '.join(f'WHEN {kind!r} THEN {weight}' for kind, weight in CLUE_WEIGHTS.items())} END"
     return (
-        lookup_join(asked, telling, clue)
+        LookupJoin.for_loop(asked.select(*clue), figures["size"])(asked, telling, clue)
         .groupBy(*_SEAT, "candidate")
         .agg(*named(votes=f"sum({weight})"))
         .groupBy(*_SEAT)

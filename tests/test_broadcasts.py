@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from matchflow.models import ratings
+from matchflow.models import identities, ratings
 from matchflow.operators.joins import BROADCAST_LIMIT_SETTING
 from matchflow.session import session_setting
 from tests.builders import frame, match_row
@@ -39,3 +39,11 @@ def test_pair_strengths_broadcast_only_the_numbering_of_the_pairs(matches, broad
 
 def test_prestige_broadcasts_only_to_prepare_its_links(matches, broadcasts_of):
     assert broadcasts_of(lambda: ratings.player_prestige(matches)) == 3
+
+
+def test_votes_among_namesakes_do_not_broadcast_their_lessons(spark, broadcasts_of):
+    schema = "source STRING, id INT, team INT, side STRING, spelling STRING, player_id INT, kind STRING, value STRING"
+    chain = [("stored", n, 1, "drive", "ana", None, "met", f"rival {n + step}") for n in range(2) for step in (0, 1)]
+    clues = frame(spark, schema, [("documented", 9, 1, None, "ana", 7, "met", "rival 0"), *chain])
+    assert_rows(identities._choose_namesakes(clues), [(0, 1, "drive", 7), (1, 1, "drive", 7)])
+    assert broadcasts_of(lambda: identities._choose_namesakes(clues)) == 0
