@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from matchflow.analytics.points import key_point_percentages
 from matchflow.plans import maintenance
 from matchflow.session import session_setting
+from matchflow.sources.partitions import Partitioning
 from matchflow.sources.tables import Table
 from tests.builders import frame, point_row
 from tests.compare import assert_rows
@@ -66,3 +67,21 @@ def test_a_mass_of_copies_is_stored_in_several_files(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(0, 2_000_001, 1, 1).selectExpr("0 AS id"))
     assert len(table.read().inputFiles()) == 3 and table.read().count() == 2_000_001
+
+
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, False), (10, True)])
+def test_a_merge_shuffles_the_kept_rows_only_to_unite_small_files(spark, tmp_path, monkeypatch, files, is_shuffled):
+    table, plans, lay_out = Table(spark, str(tmp_path), partitioning=Partitioning("id")), [], Partitioning.lay_out
+    table.replace(spark.range(0, 10, 1, files).selectExpr("id", "'old' AS state"))
+
+    def noted(*arguments):
+        rows = lay_out(*arguments)
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(Partitioning, "lay_out", noted)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "40"):
+        table.replace_keys(spark.range(1), spark.range(1).selectExpr("id", "'new' AS state"))
+    assert ("parquet" in plans[0].partition("RebalancePartitions")[2]) == is_shuffled
+    assert_rows(table.read(), [(0, "new"), *((n, "old") for n in range(1, 10))])
+    assert len(table.read().inputFiles()) <= 2
