@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from matchflow.analytics.points import key_point_percentages
+from matchflow.analytics.points import key_point_percentages, key_point_rates
 from matchflow.plans import maintenance
 from matchflow.session import session_setting
 from matchflow.sources.partitions import Partitioning
 from matchflow.sources.tables import Table
-from tests.builders import frame, point_row
+from tests.builders import frame, match_row, point_row
 from tests.compare import assert_rows
 
 FILES = 12
@@ -85,3 +85,10 @@ def test_a_merge_shuffles_the_kept_rows_only_to_unite_small_files(spark, tmp_pat
     assert ("parquet" in plans[0].partition("RebalancePartitions")[2]) == is_shuffled
     assert_rows(table.read(), [(0, "new"), *((n, "old") for n in range(1, 10))])
     assert len(table.read().inputFiles()) <= 2
+
+
+def test_key_point_rates_read_a_few_files_at_a_time(spark, stored):
+    seen = Observation()
+    rates = key_point_rates(frame(spark, "bronze_matches", [match_row(0)]), counting_tasks(stored.read(), seen))
+    assert_rows(rates.where("level = 'category'").select("category", "point_count"), [("men", 1), (None, FILES - 1)])
+    assert seen.get["tasks"] == FILES // 2
