@@ -5,8 +5,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from matchflow.analytics.points import key_point_percentages, key_point_rates
-from matchflow.plans import maintenance
+from matchflow.plans import maintenance, refine
 from matchflow.session import session_setting
+from matchflow.settings import FIXED_RUN
 from matchflow.sources.partitions import Partitioning
 from matchflow.sources.tables import Table
 from tests.builders import frame, match_row, point_row
@@ -92,3 +93,17 @@ def test_key_point_rates_read_a_few_files_at_a_time(spark, stored):
     rates = key_point_rates(frame(spark, "bronze_matches", [match_row(0)]), counting_tasks(stored.read(), seen))
     assert_rows(rates.where("level = 'category'").select("category", "point_count"), [("men", 1), (None, FILES - 1)])
     assert seen.get["tasks"] == FILES // 2
+
+
+def test_catching_up_refines_a_few_files_at_a_time(narrow_warehouse, stored, points, monkeypatch):
+    tasks, refine_points = [], refine.refine_points
+
+    def counted(rows, settings):
+        tasks.append(rows.rdd.getNumPartitions())
+        return refine_points(rows, settings)
+
+    monkeypatch.setattr(refine, "refine_points", counted)
+    refine.catch_up_points(narrow_warehouse, FIXED_RUN)
+    stored.append(points)
+    refine.catch_up_points(narrow_warehouse, FIXED_RUN)
+    assert tasks == [FILES // 2, FILES] and narrow_warehouse.silver_points.read().count() == 2 * FILES
