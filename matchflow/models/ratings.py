@@ -49,7 +49,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
 
 def _rate_month(seats: DataFrame, ratings: DataFrame, ratings_size: int) -> DataFrame:
     """One join rates all `seats`, of which each match has four. `sign` is 1 for a winner and -1 for a loser."""
-    rated = LookupJoin.choose(seats.select("player"), ratings_size)(seats, ratings, ["player"], "left")
+    rated = LookupJoin.for_loop(seats.select("player"), ratings_size)(seats, ratings, ["player"], "left")
     winners_lead = f"sum(sign * coalesce(rating, {ELO_START}D)) OVER (PARTITION BY id) / 2"
     surprises = rated.select("player", *named(surprise=f"sign / (1 + pow(10, {winners_lead} / {ELO_SCALE}))"))
     before = f"coalesce(max(rating), {ELO_START}D)"

@@ -47,3 +47,7 @@ def test_votes_among_namesakes_do_not_broadcast_their_lessons(spark, broadcasts_
     clues = frame(spark, schema, [("documented", 9, 1, None, "ana", 7, "met", "rival 0"), *chain])
     assert_rows(identities._choose_namesakes(clues), [(0, 1, "drive", 7), (1, 1, "drive", 7)])
     assert broadcasts_of(lambda: identities._choose_namesakes(clues)) == 0
+
+
+def test_elo_ratings_are_not_broadcast_month_after_month(matches, broadcasts_of):
+    assert broadcasts_of(lambda: ratings.elo_ratings(matches)) == 1
