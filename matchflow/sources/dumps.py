@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from matchflow.functions.columns import named
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import lookup_join
+from matchflow.session import small_tasks
 from matchflow.sources.feeds import Feed
 from matchflow.sources.json_patterns import array_opening, up_to
-from matchflow.sources.lines import SCANNED_FILE
+from matchflow.sources.lines import plain_path
 
 MOST_DOCUMENT_BYTES = 64 * 1024 * 1024
 
@@ -25,6 +26,8 @@ _IN_SPLIT = "OVER (PARTITION BY file, split_start ORDER BY mark ROWS UNBOUNDED P
 # This one runs over a row for each split, which are no more than Spark lists to plan the scan.
 _IN_FILE = "OVER (PARTITION BY file ORDER BY split_start ROWS UNBOUNDED PRECEDING)"
 _PART_BYTES = 1024 * 1024
+# Escapes, plain text, and two quotes with only plain text between them change neither the depth nor what is a string.
+_WITHOUT_EFFECT = r'(?s)\\.?|(?:[^"{\\]++|"[^"{\\]*+")++'
 _OUTSIDE_OBJECTS = '[^"{]'
 _ARRAY_END = r'\]\s*+(?:\}|,\s*+"[^"]*+"\s*+:)'
 
@@ -41,7 +44,9 @@ def read_json_dumps(
     after the envelope, and a file without a record array. Damage that unbalances quotes or braces takes the rest of
     its file with it. Of such long stretches, `raw_document` has only the start.
     """
-    parts = checkpoint(_parts(_with_depths(_fragments(spark, path))))
+    # Both passes must meet the same splits, also if another thread asks for small ones meanwhile.
+    with small_tasks(spark):
+        parts = checkpoint(_parts(_with_depths(_fragments(spark, path))))
     return _documents(_pieces(parts, most_document_bytes), feed)
 
 
@@ -55,12 +60,12 @@ def _fragments(spark: SparkSession, path: str) -> DataFrame:
         .text(path)
         .select(
             *named(
-                file=SCANNED_FILE,
+                file="_metadata.file_path",
                 split_start="_metadata.file_block_start",
                 mark="monotonically_increasing_id()",
                 landed_at="CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
                 text="concat(value, '}')",
-                outline=r"""regexp_replace(value, r'(?s)\\.?|[^"{\\]++', '')""",
+                outline=f"regexp_replace(value, r'{_WITHOUT_EFFECT}', '')",
             )
         )
         .select(
@@ -139,7 +144,7 @@ def _documents(pieces: DataFrame, feed: Feed) -> DataFrame:
     raw_document = """CASE WHEN piece = array_end THEN last_elements
                            WHEN piece = last_piece AND body IS NULL THEN left(elements, length(elements) - 1)
                            ELSE elements END"""
-    file_id = "concat(file, ' #', lpad(piece - coalesce(first_piece, 1) + 1, 12, '0'))"
+    file_id = f"concat({plain_path('file')}, ' #', lpad(piece - coalesce(first_piece, 1) + 1, 12, '0'))"
     wanted = placed.where(is_wanted).select("*", *named(body=body))
     return wanted.select(*named(file_id=file_id), "landed_at", "body", *named(raw_document=raw_document))
 

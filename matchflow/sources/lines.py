@@ -19,14 +19,16 @@ from matchflow.functions.columns import named, quoted
 from matchflow.operators.joins import lookup_join
 from matchflow.sources.files import file_stream
 
-# The path comes as a URI, whose escapes would upset the order of names.
-SCANNED_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
 # A lone return is white space in JSON, and must not end a line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = ["file", "split_start"]
 
 
+def plain_path(uri: str) -> str:
+    """SQL for a scanned file's path without the escapes of its URI, which would upset the order of names."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one file, or of all files under a folder. Decode them as they are: a shuffle loses their order."""
     return _as_landed(spark.read.options(**_TEXT_OPTIONS).text(path))
@@ -76,7 +78,7 @@ def source_name(numbered: DataFrame) -> str:
 
 
 def _as_landed(lines: DataFrame) -> DataFrame:
-    split = f"{SCANNED_FILE} AS file, _metadata.file_block_start AS split_start"
+    split = f"{plain_path('_metadata.file_path')} AS file, _metadata.file_block_start AS split_start"
     is_blank = r"body RLIKE r'\A[ \t\r]*+\z'"
     # Spark skips a byte order mark only at the start of a file, and files that were joined have them further on.
     unmarked = r"if(startswith(value, '\uFEFF'), substring(value, 2), value)"

@@ -59,3 +59,9 @@ def test_damage_costs_only_its_own_document(spark, tmp_path, no_broadcast):
     files = {str(number): text for number, text in enumerate(cases)}
     found = decoded(spark, tmp_path, files, 1 << 27, most_document_bytes=200).drop("name")
     assert_rows(found, [(name, *row) for name, text in files.items() for row in cases[text]])
+
+
+def test_file_names_are_decoded_for_documents_and_not_for_every_fragment(spark, tmp_path):
+    found = decoded(spark, tmp_path, {"a+b c": json.dumps({"data": [{"id": 1, "name": "x"}]})}, 1 << 27)
+    assert_rows(found, [("a+b c", 1, 1, "x", None, None)])
+    assert {row.file.rpartition("/")[2] for row in dumps._fragments(spark, str(tmp_path)).collect()} == {"a+b%20c"}
