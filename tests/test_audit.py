@@ -41,7 +41,7 @@ def test_a_sound_table_with_other_number_types_agrees_in_every_row(spark, wareho
 
 def test_findings_shuffle_only_the_match_points_and_a_row_per_match(spark):
     copies = spark.range(0, 1000, 1, 2).selectExpr(
-        *("id DIV 500 AS match_id", "1 AS set_number", "1 AS game_number", "id AS point_number"),
+        *("id DIV 500 AS match_id", "1 AS set_number", "1 AS game_number", "id % 500 AS point_number"),
         *("id % 500 = 0 AS is_match_point", "2L AS inherited_copies", "if(id = 0, 0L, 1L) AS expected_copies"),
     )
     assert_rows(findings_by_match(copies), [(0, 499, 0, 499, 2, 2), (1, 500, 0, 500, 0, 0)])
