@@ -7,61 +7,139 @@ the observation that showed it, or null. A *leg* leads from the anchor `here` to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from matchflow.functions.columns import listed, named
+from matchflow.functions.columns import named, quoted
 from matchflow.functions.scores import FORTY
 
+# Tasks carry the code that they run, so executors need not have matchflow installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FLAWS = (None, "repeat", "out_of_order", "unreadable")
+_NO_FLAW, _REPEAT, _OUT_OF_ORDER, _UNREADABLE = range(len(_FLAWS))
+
 
 def anchor(a: str, b: str, place: str = "int(NULL)") -> str:
     return f"named_struct('a', int({a}), 'b', int({b}), 'place', {place})"
 
 
 THE_START = anchor("0", "0")
+# The last score that a judged climb surely reached.
+LAST_ANCHOR = anchor(*(f"coalesce(try_element_at({count}, -1), 0)" for count in "ab"))
+
+
+def judge_scores(
+    observed: DataFrame, climb: Sequence[str], place: str, may_loop: str = "false", least_rank: str = "1"
+) -> DataFrame:
+    """One row per climb, whose arrays `a` and `b` are the observed scores that are anchors, in order of `place`.
 
+    Each other column becomes an array too, in which the anchors' values come first, and so does the `flaw` of
+    the rest. A score is `unreadable` if it is null or comes before its `least_rank` in the climb, a `repeat` of the one
+    before, or `out_of_order` if it runs ahead of both of the next two or falls behind an earlier one. Where a game
+    `may_loop` through deuce, a score that seems to fall back has gone a lap on, and its anchor counts the laps.
 
-def judge_scores(observed: DataFrame, climb: Sequence[str], place: str, may_loop: str = "false") -> DataFrame:
-    """Give each observed score `a`, `b` either its `anchor`, or the `flaw` for which it is none.
+    A flawed score that is no repeat is a stray: it stands for some step but does not say which. The climb has its
+    number of `strays`, and each anchor the `strays_before` it.
 
-    A score is `unreadable` if it is null, a `repeat` of the one before, or `out_of_order` if it runs ahead
-    of both of the next two or falls behind an earlier one. Where a game `may_loop` through deuce, a score that
-    seems to fall back has gone a lap on, and its anchor counts the laps. All steps are running windows, so a
-    climb takes time in proportion to its length.
+    Spark partitions by the first of the `climb` columns and sorts, unless the rows already lie so. Climbs are short
+    and many, so a whole batch of them is judged at once, in time proportional to its length.
     """
-    in_order = f"PARTITION BY {listed(climb)} ORDER BY {place}"
-    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-    def at_deuce(score: str) -> str:
-        return f"({may_loop} AND least({score}.a, {score}.b) >= {FORTY})"
-
-    def falls_back(before: str, after: str) -> str:
-        return f"(({after}.a < {before}.a OR {after}.b < {before}.b) AND NOT {at_deuce(after)})"
-
-    def unless(fault: str, score: str) -> str:
-        return f"if({fault}, NULL, {score})"
-
-    # Each step keeps the score only if it has passed so far.
-    steps = [
-        {"_read": "if(a IS NULL OR b IS NULL, NULL, struct(a, b))"},
-        {"_new": unless(f"_read = last(_read, true) {earlier}", "_read")},
-        {f"_next_{ahead}": f"lead(_new, {ahead}) IGNORE NULLS OVER ({in_order})" for ahead in (1, 2)},
-        {"_timely": unless(f"{falls_back('_new', '_next_1')} AND {falls_back('_new', '_next_2')}", "_new")},
-        {"_before": f"last(_timely, true) {earlier}"},
-        {"_rising": unless(falls_back("_before", "_timely"), "_timely")},
-        {"_reached": f"struct(max(_rising.a) {earlier} AS a, max(_rising.b) {earlier} AS b)"},
-        {"_sound": unless(falls_back("_reached", "_rising"), "_rising")},
-        {"_kept": unless(f"_sound = last(_sound, true) {earlier}", "_sound")},
-        {"_laps": f"count_if({at_deuce('_kept')} AND _kept.a <> _kept.b) {earlier}"},
-    ]
-    judged = observed
-    for step in steps:
-        judged = judged.select("*", *named(**step))
-    flaw = """CASE WHEN _read IS NULL THEN 'unreadable' WHEN _kept IS NOT NULL THEN NULL
-                   WHEN _new IS NULL OR _sound IS NOT NULL THEN 'repeat' ELSE 'out_of_order' END"""
-    found = f"if(_kept IS NULL, NULL, {anchor('a + _laps', 'b + _laps', place)})"
-    return judged.select(*observed.columns, *named(anchor=found, flaw=flaw))
+    carried = [name for name in observed.columns if name not in (*climb, "a", "b")]
+    kinds = dict(observed.dtypes) | {"a": "int", "b": "int", "strays_before": "long", "flaw": "string"}
+    arrays = (f"{quoted(name)} array<{kinds[name]}>" for name in (*carried, "flaw", "a", "b", "strays_before"))
+    schema = ", ".join([*(f"{quoted(name)} {kinds[name]}" for name in climb), *arrays, "strays long"])
+    return (
+        observed.repartition(climb[0])
+        .sortWithinPartitions(*climb, place)
+        .select("*", *named(_may_loop=f"({may_loop}) IS TRUE", _least_rank=least_rank))
+        .mapInArrow(partial(_judge_batches, climb, carried), schema)
+    )
+
+
+def _judge_batches(
+    climb: Sequence[str], carried: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A batch may end in the middle of a climb, so its last one waits for the next batch."""
+    waiting = []
+    for batch in filter(len, batches):
+        if last_start := int(_bounds(batch.select(climb))[-2]):
+            yield _judge_climbs(pa.concat_batches([*waiting, batch[:last_start]]), climb, carried)
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield _judge_climbs(pa.concat_batches(waiting), climb, carried)
+
+
+def _bounds(keys: pa.RecordBatch) -> np.ndarray:
+    """The first row of each run of equal keys, and then the number of rows. Null equals null."""
+    is_bound = np.zeros(len(keys) + 1, bool)
+    is_bound[[0, -1]] = True
+    for key in keys.columns:
+        differs = pc.coalesce(pc.not_equal(key[1:], key[:-1]), pc.xor(key[1:].is_null(), key[:-1].is_null()))
+        is_bound[1:-1] |= np.asarray(differs)
+    return np.flatnonzero(is_bound)
+
+
+def _judge_climbs(rows: pa.RecordBatch, climb: Sequence[str], carried: Sequence[str]) -> pa.RecordBatch:
+    bounds = _bounds(rows.select(climb))
+    firsts = np.repeat(bounds[:-1], np.diff(bounds))
+    a, b, least_rank = (np.asarray(rows[name].fill_null(0), np.int64) for name in ("a", "b", "_least_rank"))
+    is_read = np.asarray(pc.and_(rows["a"].is_valid(), rows["b"].is_valid()))
+    is_due = np.arange(len(rows)) - firsts + 1 >= least_rank
+    at_deuce = np.asarray(rows["_may_loop"]) & (np.minimum(a, b) >= FORTY)
+    flaws = _find_flaws(firsts, a, b, at_deuce, np.flatnonzero(is_read & is_due))
+
+    is_kept = flaws == _NO_FLAW
+    laps, strays = _count_before(is_kept & at_deuce & (a != b)), _count_before(flaws > _REPEAT)
+    laps_before, strays_before = (count[:-1] - count[firsts] for count in (laps, strays))
+    anchors_first, anchor_bounds = np.argsort(2 * firsts + ~is_kept, kind="stable"), _count_before(is_kept)[bounds]
+    of_all = {name: rows[name] for name in carried} | {"flaw": pa.array(_FLAWS).take(flaws)}
+    of_anchors = {"a": np.int32(a + laps_before), "b": np.int32(b + laps_before), "strays_before": strays_before}
+    return pa.record_batch(
+        {name: rows[name].take(bounds[:-1]) for name in climb}
+        | {name: pa.ListArray.from_arrays(bounds, values.take(anchors_first)) for name, values in of_all.items()}
+        | {name: pa.ListArray.from_arrays(anchor_bounds, values[is_kept]) for name, values in of_anchors.items()}
+        | {"strays": np.diff(strays[bounds])}
+    )
+
+
+def _find_flaws(climbs: np.ndarray, a: np.ndarray, b: np.ndarray, at_deuce: np.ndarray, read: np.ndarray) -> np.ndarray:
+    """Each row's place in `_FLAWS`. Every step keeps those of the rows so far that pass it."""
+
+    def falls_back(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return (climbs[before] == climbs[after]) & ((a[after] < a[before]) | (b[after] < b[before])) & ~at_deuce[after]
+
+    def without_repeats(rows: np.ndarray) -> np.ndarray:
+        repeats = (np.diff(climbs[rows]) == 0) & (np.diff(a[rows]) == 0) & (np.diff(b[rows]) == 0)
+        return np.delete(rows, np.flatnonzero(repeats) + 1)
+
+    def is_below_its_peak(count: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        # Each climb is lifted above all before it, so one running maximum serves them all.
+        lifted = (climbs[rows] << 32) + count[rows]
+        return lifted < np.maximum.accumulate(lifted)
+
+    new = without_repeats(read)
+    timely = np.delete(new, np.flatnonzero(falls_back(new[:-2], new[1:-1]) & falls_back(new[:-2], new[2:])))
+    rising = np.delete(timely, np.flatnonzero(falls_back(timely[:-1], timely[1:])) + 1)
+    sound = rising[at_deuce[rising] | ~(is_below_its_peak(a, rising) | is_below_its_peak(b, rising))]
+
+    flaws = np.full(len(climbs), _UNREADABLE, np.int8)
+    for rows, flaw in ((read, _REPEAT), (new, _OUT_OF_ORDER), (sound, _REPEAT), (without_repeats(sound), _NO_FLAW)):
+        flaws[rows] = flaw
+    return flaws
+
+
+def _count_before(is_counted: np.ndarray) -> np.ndarray:
+    """How many counted rows come before each row, and then before the end."""
+    return np.concatenate([[0], np.cumsum(is_counted)])
 
 
 def finish(last: str, winner: str, needed_against: Callable[[str], str]) -> str:

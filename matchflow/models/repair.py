@@ -2,6 +2,8 @@
 
 It works from the outside in. The recorded games and the reported result fix each set's course, which gives
 every game its winner; each game's recorded points are then completed up to that winner.
+
+The entries are sorted once. From then on a game's entries travel in one row, so joins handle games, not points.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from matchflow.functions.scores import ADVANTAGE, FORTY, GAMES_TO_WIN_SET, POINT
 from matchflow.layers.bronze import stack_batches
 from matchflow.layers.entries import latest_entries
 from matchflow.layers.scoring import read_scores
-from matchflow.models.climbs import THE_START, fill_legs, finish, judge_scores
+from matchflow.models.climbs import LAST_ANCHOR, anchor, fill_legs, finish, judge_scores
 from matchflow.models.set_courses import is_set_over, set_courses
 from matchflow.operators.checkpoints import checkpoint
 from matchflow.operators.joins import never_broadcast
@@ -25,8 +27,6 @@ TIEBREAK_GAME = 2 * GAMES_TO_WIN_SET + 1
 
 _IS_TIEBREAK = f"(game_number = {TIEBREAK_GAME})"
 _POINTS_TO_WIN = f"if({_IS_TIEBREAK}, {POINTS_TO_WIN_TIEBREAK}, {FORTY + 1})"
-_IN_GAME = f"PARTITION BY {listed(GAME_KEY)}"
-_SO_FAR = f"OVER ({_IN_GAME} ORDER BY point_number ROWS UNBOUNDED PRECEDING)"
 _TEXTS = ("game_score_start", "point_score_start")
 
 
@@ -59,14 +59,11 @@ def repair_score_sheets(matches: DataFrame, points: DataFrame, sets_to_win: int
 
 
 def _judged_entries(points: DataFrame, sets_to_win: int) -> DataFrame:
-    """Each entry's `anchor` or `flaw`, the games it `shows` for team 1, and the game's `strays_before` it.
-
-    A stray is an entry that stands for some rally but does not say which.
-    """
+    """Per game: its entries after `judge_scores`, with the games each `shows` for team 1, and if it `is_possible`."""
     is_open = f"greatest(a, b) < {_POINTS_TO_WIN} OR abs(a - b) < 2"
     # A tie-break may last for ever, but not outrun its entries by far; such a number is a misplaced call.
-    keeps_pace = f"bigint(a) + b <= 2L * (row_number() {_SO_FAR} + {POINTS_TO_WIN_TIEBREAK})"
-    is_plausible = f"if({_IS_TIEBREAK}, {keeps_pace}, least(a, b) < {ADVANTAGE})"
+    least_rank = f"if({_IS_TIEBREAK}, (bigint(a) + b + 1) DIV 2 - {POINTS_TO_WIN_TIEBREAK}, 1)"
+    is_plausible = f"({_IS_TIEBREAK} OR least(a, b) < {ADVANTAGE})"
     # The game's number is a checksum for its score.
     games_fit = f"games_1 = game_number - 1L - games_2 AND NOT {is_set_over('games_1', 'games_2')}"
     observed = (
@@ -78,16 +75,16 @@ def _judged_entries(points: DataFrame, sets_to_win: int) -> DataFrame:
         )
     )
     is_possible = f"set_number BETWEEN 1 AND {2 * sets_to_win - 1} AND game_number BETWEEN 1 AND {TIEBREAK_GAME}"
-    return judge_scores(observed, GAME_KEY, "point_number", may_loop=f"NOT {_IS_TIEBREAK}").select(
-        *(*POINT_KEY, *_TEXTS, "shows", "anchor", "flaw"),
-        *named(is_possible=is_possible, strays_before=f"count_if(flaw <> 'repeat') {_SO_FAR}"),
-    )
+    judged = judge_scores(observed, GAME_KEY, "point_number", f"NOT {_IS_TIEBREAK}", least_rank)
+    return judged.select("*", *named(is_possible=is_possible))
 
 
 def _recorded_games(entries: DataFrame) -> DataFrame:
     """What `set_courses` needs to know of each recorded game, and its number of `strays`."""
-    facts = named(start="-mode(-shows, true)", last=f"coalesce(max(anchor), {THE_START})", strays="max(strays_before)")
-    games = entries.where("is_possible").groupBy(*GAME_KEY).agg(*facts)
+    # The start is what most entries show, and the greater where they are split.
+    votes = "if(games IS NULL, NULL, struct(size(shows) - size(array_remove(shows, games)) AS votes, games AS games))"
+    facts = named(start=f"array_max(transform(array_distinct(shows), games -> {votes})).games", last=LAST_ANCHOR)
+    games = entries.where("is_possible").select(*GAME_KEY, "strays", *facts)
     most = "greatest(last.a, last.b)"
     return games.select(
         *(*GAME_KEY, "start", "strays"),
@@ -100,17 +97,28 @@ def _recorded_games(entries: DataFrame) -> DataFrame:
 
 
 def _rallies_of(games: DataFrame, entries: DataFrame) -> DataFrame:
-    anchors = entries.where("anchor IS NOT NULL").select(*GAME_KEY, "shows", "strays_before", *named(here="anchor"))
-    starts = games.select("*", *named(here=THE_START, strays_before="0L"))
-    # Where an entry shows 0-0, it sorts after the bare start, whose leg then has no length.
-    in_order = f"OVER ({_IN_GAME} ORDER BY here)"
+    of_anchors = ("a", "b", "point_number", "shows", "strays_before")
+    anchors = entries.select(*GAME_KEY, *named(**{name: f"slice({name}, 1, size(a))" for name in of_anchors}))
     lead = f"if(no_advantage AND NOT {_IS_TIEBREAK}, 1, 2)"
-    end = finish("here", "taker", lambda other: f"greatest({_POINTS_TO_WIN}, {other} + {lead})")
-    spare = f"coalesce(lead(strays_before) {in_order}, strays) - strays_before"
+    end = finish("last", "taker", lambda other: f"greatest({_POINTS_TO_WIN}, {other} + {lead})")
+    # A game's first leg leads from the bare start, and has no length where an entry shows 0-0.
+    of_legs = {
+        **{f"here_{count}": f"array_prepend({count}, 0)" for count in "ab"},
+        **{f"next_{count}": f"array_append({count}, ending.{count})" for count in "ab"},
+        "place": "array_prepend(point_number, NULL)",
+        "shows": "array_prepend(shows, NULL)",
+        "strays_before": "array_prepend(strays_before, 0L)",
+        "strays_before_next": "array_append(strays_before, strays)",
+    }
+    ends = named(here=anchor("here_a", "here_b", "place"), next=f"nvl2(next_a, {anchor('next_a', 'next_b')}, NULL)")
     legs = (
-        stack_batches(starts, anchors.join(never_broadcast(games), list(GAME_KEY)))
-        .select("*", *named(next=f"coalesce(lead(here) {in_order}, {end})", spare=spare))
-        .where("next IS NULL OR next.a + next.b > 0")
+        games.join(never_broadcast(anchors), list(GAME_KEY), "left")
+        .select(*games.columns, *named(**{name: f"coalesce({name}, array())" for name in of_anchors}, last=LAST_ANCHOR))
+        .select("*", *named(ending=end))
+        .select(*games.columns, *named(**of_legs))
+        .selectExpr(*games.columns, f"inline(arrays_zip({listed(of_legs)}))")
+        .where("next_a IS NULL OR next_a + next_b > 0")
+        .select("*", *ends, *named(spare="strays_before_next - strays_before"))
     )
 
     calls = f"array({', '.join(repr(call) for call in POINT_CALLS)})"
@@ -138,6 +146,8 @@ def _unused_entries(entries: DataFrame, games: DataFrame, sets: DataFrame) -> Da
                      WHEN is_played IS NULL THEN 'after_the_end' ELSE flaw END"""
     return (
         entries.join(played, list(GAME_KEY), "left")
+        .where("is_played IS NULL OR element_at(flaw, -1) IS NOT NULL")
+        .selectExpr(*GAME_KEY, "is_possible", "is_played", f"inline(arrays_zip(point_number, flaw, {listed(_TEXTS)}))")
         .select(*GAME_KEY, *_TEXTS, *named(source="'unused'", entry_number="point_number", reason=reason))
         .where("reason IS NOT NULL")
         .join(sheets, "match_id", "left")

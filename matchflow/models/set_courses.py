@@ -45,13 +45,16 @@ def set_courses(games: DataFrame, matches: DataFrame, sets_to_win: int) -> DataF
 
 def _played_sets(games: DataFrame, matches: DataFrame, sets_to_win: int) -> DataFrame:
     """Per set: the anchors among its games' starts, the `evident_winner` of the last, and the score `told`."""
-    starts = judge_scores(games.select("*", *named(a="start", b="game_number - 1 - start")), SET_KEY, "game_number")
-    start = "if(anchor IS NULL, NULL, struct(set_number, game_number, anchor, evident_winner))"
+    facts = ("game_number", "evident_winner", "ends_at_deuce", "goes_past_deuce")
+    observed = games.select(*SET_KEY, *facts, *named(a="start", b="game_number - 1 - start"))
+    starts = judge_scores(observed, SET_KEY, "game_number")
+    anchors = f"transform(a, (games, rank) -> {anchor('games', 'b[rank]', 'game_number[rank]')})"
+    own = f"struct({anchors} AS anchors, get(evident_winner, size(a) - 1) AS evident_winner)"
     by_match = starts.groupBy("match_id").agg(
         *named(
-            starts=f"sort_array(collect_list({start}))",
+            starts=f"map_from_entries(collect_list(struct(set_number, {own})))",
             last_recorded="max(set_number)",
-            no_advantage="count_if(ends_at_deuce) > 1 AND count_if(goes_past_deuce) = 0",
+            no_advantage="sum(size(array_remove(ends_at_deuce, false))) > 1 AND NOT any(array_max(goes_past_deuce))",
         )
     )
     set_score = anchor("left(text, 1)", "right(text, 1)")
@@ -60,15 +63,16 @@ def _played_sets(games: DataFrame, matches: DataFrame, sets_to_win: int) -> Data
         *named(match_id="id", told=told, told_winner=winning_team())
     )
     played = f"least({2 * sets_to_win - 1}, greatest(last_recorded, array_size(told)))"
+    past_the_start = "filter(coalesce(own.anchors, array()), score -> score.a + score.b > 0)"
     sets = (
         by_match.join(reported, "match_id", "left")
         .select("*", *named(played=played, set_number=f"explode(sequence(1, {played}))"))
-        .select("*", *named(own="filter(starts, start -> start.set_number = set_number)"))
+        .select("*", *named(own="try_element_at(starts, set_number)"))
         .select(
             *(*SET_KEY, "played", "no_advantage", "told_winner"),
             *named(
-                anchors=f"array_prepend(filter(own.anchor, score -> score.a + score.b > 0), {THE_START})",
-                evident_winner="try_element_at(own, -1).evident_winner",
+                anchors=f"array_prepend({past_the_start}, {THE_START})",
+                evident_winner="own.evident_winner",
                 told="get(told, set_number - 1)",
             ),
         )
