@@ -94,6 +94,17 @@ def test_lists_and_matrix_together_give_the_plain_scores_and_best_hits(monkeypat
     assert found[6].tolist() == [*range(10)]
 
 
+def test_weights_made_in_a_task_have_the_dtype_that_numpy_adds_up_fast(spark):
+    postings, lengths = count_pairs(np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])), np.array([2, 2])
+    stored = ShardIndex.build(postings, np.arange(2), np.array([2, 2]), lengths, lengths, CorpusSize(2, 2)).to_bytes()
+
+    def has_numpy_s_own_dtype(shard):
+        _, weights = ShardIndex.from_bytes(shard)._padded(np.arange(2))
+        return weights.dtype is np.dtype(np.float32)
+
+    assert spark.sparkContext.parallelize([stored], 1).map(has_numpy_s_own_dtype).collect() == [True]
+
+
 def order_of(spark, texts, window, **options):
     packed = pack_by_retrieval(documents(spark, texts), tokenizer_file(BYTE_BPE_FILE), window, **options)
     return sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
